@@ -1,0 +1,338 @@
+"""Alternating least squares on the observed purchases.
+
+Each epoch sets every customer's vector, then every product's, to the ridge regression of its
+ratings on the other side's vectors. The penalty is the same for every vector. MLlib's ALS scales it
+by the number of ratings, takes no starting vectors and reports no loss, so it fits another model.
+
+There are two plans with the same result:
+
+* While the catalogue is small enough to broadcast, ratings are grouped by customer once and never
+  move again. An epoch is one job: each task solves its customers and at once adds them into
+  per-product sums, and only those sums are shuffled. A best seller costs no more than any product.
+* Beyond that, each half-epoch joins the ratings to the fixed side's vectors and groups them by the
+  other id. Ids with very many ratings are salted, and each piece is reduced before they meet.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.arrays import collect_sparse, dot_product, normal_vector
+from tillwise.functions.columns import total
+from tillwise.functions.matrices import (
+    add_moments,
+    list_sizes,
+    ridge_by_group,
+    ridge_from_moments,
+    to_lists,
+    to_matrix,
+)
+from tillwise.operators.factors import FactorModel
+from tillwise.operators.interactions import PAIR
+from tillwise.settings import RecommenderSettings
+from tillwise.workspace import as_lookup, checkpoint, local_frame, partitions_for
+
+logger = logging.getLogger(__name__)
+
+# Most memory that a task may spend on per-product sums: about 17,000 products at rank 30.
+MAX_MOMENT_BYTES = 128 << 20
+# Ratings of one id that are gathered in one place before the id is salted.
+MAX_GROUP_RATINGS = 100_000
+
+_PARTITION_RATINGS = (15_000, 5_000_000)
+_CHUNK_RATINGS = 200_000
+_SLAB_PRODUCTS = 8
+_ROUNDING_NOISE = 1e-12
+
+
+class EpochLoss(NamedTuple):
+    squared_error: float
+    squared_length: float
+
+
+@dataclass(frozen=True)
+class AlsFit:
+    """A fitted model and its training loss after every epoch."""
+
+    model: FactorModel
+    observed_pairs: int
+    penalty: float
+    losses: Sequence[EpochLoss]
+
+    def loss_curve(self) -> DataFrame:
+        """Per epoch: the mean squared error, and the penalised objective, which never rises."""
+        pairs = self.observed_pairs
+        rows = [
+            (epoch, pairs, error / max(pairs, 1), error + self.penalty * length)
+            for epoch, (error, length) in enumerate(self.losses, start=1)
+        ]
+        schema = "epoch int, observed_pairs bigint, mse double, objective double"
+        return local_frame(self.model.products.sparkSession, rows, schema)
+
+
+def train_als(
+    ratings: DataFrame, known_pairs: DataFrame, settings: RecommenderSettings = RecommenderSettings()
+) -> AlsFit:
+    """Fit ``ratings`` from a random start.
+
+    Every id in ``known_pairs``, which includes the rated ones, gets a vector. Ids without a rating
+    keep the small random vector that they started with.
+    """
+
+    def start(key: str) -> DataFrame:
+        seed = F.xxhash64(F.lit(settings.seed), F.lit(key), key)
+        vector = normal_vector(seed, settings.rank, settings.start_deviation)
+        return known_pairs.select(key).distinct().withColumn("features", vector)
+
+    fit = refine_als(ratings, start("product_id"), settings)
+    idle = FactorModel(
+        checkpoint(start("customer_id").join(fit.model.customers, "customer_id", "left_anti")),
+        checkpoint(start("product_id").join(fit.model.products, "product_id", "left_anti")),
+    )
+    idle_length = _squared_length(idle, settings.rank)
+    model = FactorModel(
+        fit.model.customers.unionByName(idle.customers),
+        fit.model.products.unionByName(idle.products),
+    )
+    losses = [EpochLoss(error, length + idle_length) for error, length in fit.losses]
+    return AlsFit(model, fit.observed_pairs, settings.penalty, losses)
+
+
+def refine_als(ratings: DataFrame, products: DataFrame, settings: RecommenderSettings) -> AlsFit:
+    """Run the set number of epochs from the given product vectors; zeros where there is none.
+
+    The result has a vector for exactly the customers and products that have a rating.
+    """
+    ratings = checkpoint(ratings.select(*PAIR, "interaction"))
+    pair_count, product_count = ratings.agg(F.count("*"), F.count_distinct("product_id")).first()
+    zeros = F.array_repeat(F.lit(0.0), settings.rank)
+    start = (
+        ratings.select("product_id")
+        .distinct()
+        .join(products, "product_id", "left")
+        .select("product_id", F.coalesce("features", zeros).alias("features"))
+    )
+    if pair_count == 0:
+        model = FactorModel(start.toDF("customer_id", "features"), start)
+        losses = [EpochLoss(0.0, 0.0)] * settings.epochs
+    elif product_count * (settings.rank + 1) ** 2 * 8 <= MAX_MOMENT_BYTES:
+        model, losses = _alternate_by_broadcast(ratings, pair_count, start, settings)
+    else:
+        model, losses = _alternate_by_joins(ratings, start, settings)
+    logger.info("Fitted %d ratings in %d epochs", pair_count, settings.epochs)
+    return AlsFit(model, pair_count, settings.penalty, losses)
+
+
+def fold_in_customers(ratings: DataFrame, model: FactorModel, penalty: float) -> DataFrame:
+    """Vectors for the customers that the model lacks, from their ratings of products it knows."""
+    newcomers = ratings.join(model.customers, "customer_id", "left_anti")
+    salted = _salt(checkpoint(newcomers), "customer_id", "product_id")
+    solved = _solve_side(salted, "customer_id", model.products, model.rank, penalty)
+    cleaned = F.transform(
+        "features", lambda value: F.when(F.abs(value) > _ROUNDING_NOISE, value).otherwise(0.0)
+    )
+    return solved.select(
+        "customer_id", F.col("ratings").alias("rated_products"), cleaned.alias("features")
+    )
+
+
+def _alternate_by_broadcast(
+    ratings: DataFrame, pair_count: int, start: DataFrame, settings: RecommenderSettings
+) -> tuple[FactorModel, list[EpochLoss]]:
+    spark = ratings.sparkSession
+    catalogue = start.toArrow().sort_by("product_id")
+    ids, vectors = catalogue["product_id"], to_matrix(catalogue["features"], settings.rank)
+    slots = spark.createDataFrame(pa.table({"product_id": ids, "slot": np.arange(len(ids))}))
+
+    partitions = partitions_for(spark, pair_count, *_PARTITION_RATINGS)
+    solvers = math.ceil(min(partitions / 4, len(ids) / _SLAB_PRODUCTS))
+    baskets = checkpoint(
+        ratings.join(F.broadcast(slots), "product_id")
+        .repartition(partitions, "customer_id")
+        .groupBy("customer_id")
+        .agg(collect_sparse("slot", "interaction").alias("basket"))
+        .select("customer_id", "basket.position", "basket.value")
+        .toDF("customer_id", "slots", "ratings")
+    )
+    anonymous_baskets = baskets.drop("customer_id")
+
+    losses = []
+    for epoch in range(1, settings.epochs + 1):
+        shared = spark.sparkContext.broadcast(vectors)
+        solved = (
+            anonymous_baskets.mapInArrow(
+                partial(_product_moments, shared, settings.penalty),
+                "slab bigint, moments binary, customer_length double",
+            )
+            .repartition(solvers, "slab")
+            .mapInArrow(
+                partial(_solve_products, settings.rank, settings.penalty),
+                "slab bigint, vectors array<double>, squared_error double, squared_length double",
+            )
+            .toArrow()
+            .sort_by("slab")
+        )
+        vectors = to_matrix(solved["vectors"], settings.rank)
+        losses.append(EpochLoss(*(sum(solved[name].to_pylist()) for name in EpochLoss._fields)))
+        if epoch < settings.epochs:
+            shared.destroy()
+
+    customers = baskets.mapInArrow(
+        partial(_customer_vectors, shared, settings.penalty),
+        "customer_id string, features array<double>",
+    )
+    products = spark.createDataFrame(pa.table({"product_id": ids, "features": to_lists(vectors)}))
+    return FactorModel(checkpoint(customers), products), losses
+
+
+class _SolvedBaskets(NamedTuple):
+    rows: pa.RecordBatch
+    sizes: np.ndarray
+    slots: np.ndarray
+    ratings: np.ndarray
+    vectors: np.ndarray
+
+
+def _solve_baskets(
+    products: np.ndarray, penalty: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[_SolvedBaskets]:
+    """Solve the customers of a partition, a bounded number of ratings at a time."""
+    for batch in batches:
+        step = max(len(batch) * _CHUNK_RATINGS // int(list_sizes(batch["slots"]).sum()), 1)
+        for offset in range(0, len(batch), step):
+            rows = batch.slice(offset, step)
+            sizes = list_sizes(rows["slots"])
+            slots, ratings = (rows[name].flatten().to_numpy() for name in ("slots", "ratings"))
+            vectors = ridge_by_group(np.column_stack([products[slots], ratings]), sizes, penalty)
+            yield _SolvedBaskets(rows, sizes, slots, ratings, vectors)
+
+
+def _customer_vectors(
+    products: Broadcast, penalty: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for solved in _solve_baskets(products.value, penalty, batches):
+        yield pa.record_batch(
+            {"customer_id": solved.rows["customer_id"], "features": to_lists(solved.vectors)}
+        )
+
+
+def _product_moments(
+    products: Broadcast, penalty: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A partition's share of every product's regression, in slabs of a few products."""
+    count, rank = products.value.shape
+    moments = np.zeros((count, rank + 1, rank + 1))
+    customer_length = 0.0
+    for solved in _solve_baskets(products.value, penalty, batches):
+        buyers = np.repeat(solved.vectors, solved.sizes, axis=0)
+        add_moments(moments, solved.slots, np.column_stack([buyers, solved.ratings]))
+        customer_length += float(np.square(solved.vectors).sum())
+
+    slabs = np.split(moments, range(_SLAB_PRODUCTS, count, _SLAB_PRODUCTS))
+    yield pa.record_batch(
+        {
+            "slab": np.arange(len(slabs)),
+            "moments": [slab.tobytes() for slab in slabs],
+            "customer_length": [customer_length] + [0.0] * (len(slabs) - 1),
+        }
+    )
+
+
+def _solve_products(
+    rank: int, penalty: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add up the shares of each slab as they stream by, then solve its products."""
+    moments: dict[int, np.ndarray] = defaultdict(float)
+    lengths: dict[int, float] = defaultdict(float)
+    for batch in batches:
+        for share in batch.to_pylist():
+            moments[share["slab"]] += np.frombuffer(share["moments"])
+            lengths[share["slab"]] += share["customer_length"]
+
+    rows = []
+    for slab, summed in moments.items():
+        vectors, error = ridge_from_moments(summed.reshape(-1, rank + 1, rank + 1), penalty)
+        rows.append((slab, vectors.ravel(), error, lengths[slab] + np.square(vectors).sum()))
+    if rows:
+        yield pa.record_batch(list(map(pa.array, zip(*rows))), ["slab", "vectors", *EpochLoss._fields])
+
+
+def _alternate_by_joins(
+    ratings: DataFrame, products: DataFrame, settings: RecommenderSettings
+) -> tuple[FactorModel, list[EpochLoss]]:
+    by_customer = _salt(ratings, "customer_id", "product_id")
+    by_product = _salt(ratings, "product_id", "customer_id")
+
+    def solve(salted: DataFrame, key: str, fixed: DataFrame) -> DataFrame:
+        solved = _solve_side(salted, key, fixed.hint("merge"), settings.rank, settings.penalty)
+        return checkpoint(solved.select(key, "features"))
+
+    losses = []
+    for _ in range(settings.epochs):
+        customers = solve(by_customer, "customer_id", products)
+        products = solve(by_product, "product_id", customers)
+        model = FactorModel(customers, products)
+        loss = model.loss(ratings).first()
+        losses.append(EpochLoss(loss.mse * loss.scored_pairs, _squared_length(model, settings.rank)))
+    return model, losses
+
+
+def _salt(ratings: DataFrame, key: str, other: str) -> DataFrame:
+    """Add ``piece``: null for most ids, and for those with too many ratings a part of them."""
+    heavy = (
+        ratings.groupBy(key)
+        .agg(F.ceil(F.count("*") / MAX_GROUP_RATINGS).alias("pieces"))
+        .where(F.col("pieces") > 1)
+    )
+    return ratings.join(as_lookup(heavy), key, "left").select(
+        *PAIR, "interaction", F.pmod(F.xxhash64(other), F.col("pieces")).alias("piece")
+    )
+
+
+def _solve_side(salted: DataFrame, key: str, fixed: DataFrame, rank: int, penalty: float) -> DataFrame:
+    """Solve every id of the column ``key`` against the other side's ``fixed`` vectors."""
+    width = rank + 1
+
+    @F.arrow_udf("array<double>")
+    def reduce_piece(pieces: pa.Array) -> pa.Array:
+        # The triangular factor of a QR decomposition has few rows but poses the same regression.
+        matrices = (piece.values.to_numpy().reshape(-1, width) for piece in pieces)
+        return pa.array([np.linalg.qr(matrix, mode="r").ravel() for matrix in matrices])
+
+    @F.arrow_udf("array<double>")
+    def solve(groups: pa.Array) -> pa.Array:
+        examples = to_matrix(groups, width)
+        return to_lists(ridge_by_group(examples, list_sizes(groups) // width, penalty))
+
+    (other,) = set(PAIR) - {key}
+    stacked = F.flatten(F.collect_list("examples")).alias("examples")
+    pieces = (
+        salted.join(fixed, other)
+        .withColumn("examples", F.concat("features", F.array("interaction")))
+        .groupBy(key, "piece")
+        .agg(F.count("*").alias("ratings"), stacked)
+    )
+    whole = pieces.where(F.col("piece").isNull()).drop("piece")
+    rejoined = (
+        pieces.where(F.col("piece").isNotNull())
+        .withColumn("examples", reduce_piece("examples"))
+        .groupBy(key)
+        .agg(F.sum("ratings").alias("ratings"), stacked)
+    )
+    return whole.unionByName(rejoined).select(key, "ratings", solve("examples").alias("features"))
+
+
+def _squared_length(model: FactorModel, rank: int) -> float:
+    return model.vectors().agg(total(dot_product("features", "features", rank))).first()[0]
