@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import DateSpan, calendar_columns
 from tillwise.operators.expiry import EXPIRY_FEATURES, add_expiry_features
-from tillwise.operators.history import add_lag_features, add_rolling_features, drop_warmup_rows
+from tillwise.operators.history import add_history_features, drop_warmup_rows
 from tillwise.operators.masters import add_product_attributes
 from tillwise.operators.panel import (
     SERIES,
@@ -60,11 +60,6 @@ def attributed_panel(
     return unpack_days(add_master_attributes(demand_series(sales, span), products, stores), span)
 
 
-def add_history_features(panel: DataFrame, settings: DemandSettings) -> DataFrame:
-    """Add the lags and rolling figures that ``settings`` names."""
-    return add_rolling_features(add_lag_features(panel, settings.lags), settings.windows)
-
-
 def add_date_features(frame: DataFrame, inputs: DemandInputs, span: DateSpan) -> DataFrame:
     """Add or replace the features that are known in advance: calendar, expiry and promotions."""
     return (
@@ -84,8 +79,9 @@ def demand_features(
     wanted = inputs.span if last_days is None else inputs.span.tail(last_days)
     needed = inputs.span.tail(wanted.days + settings.lookback_days)
     panel = attributed_panel(inputs.sales, inputs.products, inputs.stores, needed)
-    with_history = drop_warmup_rows(add_history_features(panel, settings), settings.lags)
-    return add_date_features(with_history.where(wanted.contains("date")), inputs, wanted).select(
+    with_history = add_history_features(panel, settings.lags, settings.windows)
+    rows = drop_warmup_rows(with_history, settings.lags).where(F.col("date") >= wanted.first)
+    return add_date_features(rows, inputs, wanted).select(
         *panel.columns,
         *calendar_columns("date"),
         *with_history.drop(*panel.columns).columns,

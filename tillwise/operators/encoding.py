@@ -25,6 +25,7 @@ class CategoryCodes:
 
     attributes: Sequence[str]
     table: DataFrame
+    is_small: bool = False
 
     @classmethod
     def fit(cls, training_rows: DataFrame, attributes: Sequence[str] = ()) -> CategoryCodes:
@@ -37,13 +38,14 @@ class CategoryCodes:
         values = texts.unpivot([], list(attributes), "attribute", "value").distinct()
         numbered, size = number_rows(values, ["value"], "code", within="attribute")
         table = numbered.withColumn("code", F.col("code").cast("int"))
-        return cls(attributes, F.broadcast(table) if size <= _MAX_BROADCAST_CODES else table)
+        return cls(attributes, table, is_small=size <= _MAX_BROADCAST_CODES)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``<attribute>_code`` for each attribute; -1 for values not seen in training."""
+        table = F.broadcast(self.table) if self.is_small else self.table
         for name in self.attributes:
             code = f"{name}_code"
-            codes = self.table.where(F.col("attribute") == name).select("value", "code")
+            codes = table.where(F.col("attribute") == name).select("value", "code")
             rows = (
                 rows.join(codes.toDF("_value", code), _as_text(name) == F.col("_value"), "left")
                 .withColumn(code, F.coalesce(code, F.lit(UNSEEN_CODE)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import DateSpan
 from tillwise.functions.columns import flag
-from tillwise.operators.panel import SERIES
+from tillwise.operators.panel import SERIES, spread_series
 
 WARNING_DAYS = (7, 14)
 NO_EXPIRY = -1
@@ -48,6 +48,7 @@ def _expiry_calendars(batches: DataFrame, span: DateSpan, respect_transfer_date:
         batches.where((expires >= 0) & (arrives <= expires) & (arrives < span.days))
         .groupBy(*SERIES, expires.alias("expires"))
         .agg(F.min(arrives).alias("arrives"))
+        .transform(spread_series)
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("expires", "arrives"))).alias("lots"))
         .withColumn("changes", _change_days(F.col("lots"), span.days))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.demand_model import PREDICTION
+from tillwise.operators.forecasts import FORECAST_KEY
 from tillwise.operators.history import in_date_order
-from tillwise.operators.panel import SERIES, SERIES_DAY, TARGET
+from tillwise.operators.panel import SERIES_DAY, TARGET
 from tillwise.workspace import local_frame
 
 ACTUAL = "actual_qty"
@@ -62,10 +63,9 @@ def residuals(scored: DataFrame) -> DataFrame:
 
 def against_actuals(past_forecast: DataFrame, panel: DataFrame) -> DataFrame:
     """Set a forecast carried forward from an earlier day beside what was then sold."""
-    keys = [*SERIES, "forecast_date"]
-    actuals = panel.select(*SERIES_DAY, TARGET).toDF(*keys, ACTUAL)
-    return past_forecast.join(actuals, keys).select(
-        *keys,
+    actuals = panel.select(*SERIES_DAY, TARGET).toDF(*FORECAST_KEY, ACTUAL)
+    return past_forecast.join(actuals, FORECAST_KEY).select(
+        *FORECAST_KEY,
         F.datediff("forecast_date", "snapshot_date").alias("horizon_day"),
         ACTUAL,
         PREDICTION,

@@ -14,11 +14,11 @@ from tillwise.functions.columns import flag, total
 from tillwise.operators.demand_features import (
     DemandInputs,
     add_date_features,
-    add_history_features,
     attributed_panel,
     carry_forward,
 )
 from tillwise.operators.demand_model import PREDICTION
+from tillwise.operators.history import add_history_features
 from tillwise.operators.ordering import exact_quantiles
 from tillwise.operators.panel import SERIES, SERIES_DAY, TARGET, product_sales
 from tillwise.settings import HORIZON_DAYS, DemandSettings
@@ -29,6 +29,7 @@ HIGH_DEMAND_SHARE = Fraction(9, 10)
 HIGH_DEMAND_FLOOR = 0.05
 
 BASELINE_WEEKS = 4
+FORECAST_KEY = [*SERIES, "forecast_date"]
 
 Predictor = Callable[[DataFrame], DataFrame]
 """Adds ``predicted_qty`` to feature rows, as `DemandModel.predict` does."""
@@ -43,6 +44,12 @@ def forecast(predict: Predictor, future_rows: DataFrame) -> DataFrame:
     )
 
 
+def flagged_forecast(predict: Predictor, snapshot: DataFrame, horizon_days: int) -> DataFrame:
+    """Forecast the days after ``snapshot`` from its feature rows, and flag high demand."""
+    predictions = forecast(predict, carry_forward(snapshot, horizon_days))
+    return flag_high_demand(predictions.select(*FORECAST_KEY, PREDICTION))
+
+
 def planned_rows(snapshot: DataFrame, inputs: DemandInputs, horizon_days: int) -> DataFrame:
     """Carry the last day's rows forward with each day's own calendar, promotions and expiry."""
     horizon = inputs.span.following(horizon_days)
@@ -70,7 +77,8 @@ def recursive_forecast(
     steps = []
     for day in range(1, settings.horizon_days + 1):
         today = planned.where(F.col("horizon_day") == day)
-        extended = add_history_features(known.unionByName(today, allowMissingColumns=True), settings)
+        series = known.unionByName(today, allowMissingColumns=True)
+        extended = add_history_features(series, settings.lags, settings.windows)
         step = checkpoint(forecast(predict, extended.where(F.col(TARGET).isNull()).drop(TARGET)))
         known = known.union(step.select(*SERIES, "forecast_date", PREDICTION))
         steps.append(step)

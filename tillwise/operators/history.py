@@ -1,6 +1,6 @@
 """Lag and rolling features. They look only at earlier rows of the same series.
 
-Offsets count rows, which are days in a panel without gaps. All of them share one sort.
+Offsets count rows, which are days in a panel without gaps. All features share one sort.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillwise.operators.panel import SERIES, TARGET
 from tillwise.settings import LAGS, ROLLING_WINDOWS
 
+STATISTICS = ("mean", "std", "max", "min")
+
 
 def in_date_order(keys: Sequence[str] = SERIES) -> WindowSpec:
     """The rows of one series from the oldest on."""
@@ -27,8 +29,7 @@ def add_lag_features(
     keys: Sequence[str] = SERIES,
 ) -> DataFrame:
     """Add ``lag_N``, the target N rows earlier; null before the series starts."""
-    series = in_date_order(keys)
-    return panel.withColumns({f"lag_{lag}": F.lag(target, lag).over(series) for lag in lags})
+    return panel.withColumns(_lag_columns(lags, target, in_date_order(keys)))
 
 
 def add_rolling_features(
@@ -40,28 +41,39 @@ def add_rolling_features(
     """Add the mean, sample deviation, maximum and minimum of the N rows before each row.
 
     On a series' first row the deviation is 0 and the others are null.
+    """
+    return add_history_features(panel, (), windows, target, keys)
+
+
+def add_history_features(
+    panel: DataFrame,
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = ROLLING_WINDOWS,
+    target: str = TARGET,
+    keys: Sequence[str] = SERIES,
+) -> DataFrame:
+    """`add_lag_features` and `add_rolling_features` together, in fewer passes.
 
     Spark re-aggregates a sliding frame in full for every row. So only one short block is slid
-    (a week, for the default windows), and the longer windows are merged from lagged blocks.
+    (a week, for the default windows), and the longer windows are pooled from lagged blocks.
     """
+    if not windows:
+        return add_lag_features(panel, lags, target, keys)
     series = in_date_order(keys)
     step = math.gcd(*windows)
-    blocks = [f"_block_{index}" for index in range(max(windows) // step)]
-    earlier = {
+    blocks = [f"_block_{offset}" for offset in range(0, max(windows), step)]
+    earlier_blocks = {
         name: F.lag(blocks[0], index * step).over(series)
         for index, name in enumerate(blocks[1:], start=1)
     }
-    features = {
-        f"rolling_{statistic}_{size}": column
-        for size in windows
-        for statistic, column in _merge_blocks(blocks[: size // step]).items()
-    }
-    return (
-        panel.withColumn(blocks[0], _summarise(target, series.rowsBetween(-step, -1)))
-        .withColumns(earlier)
-        .withColumns(features)
-        .drop(*blocks)
-    )
+    lag_columns = _lag_columns(lags, target, series)
+
+    latest_block = _summarise(target, series.rowsBetween(-step, -1))
+    rolled = panel.withColumn(blocks[0], latest_block).withColumns(earlier_blocks | lag_columns)
+    for size in windows:
+        rolled = _pool_blocks(rolled, blocks[: size // step], size)
+    added = [*lag_columns, *(name for size in windows for name in _rolling_names(size))]
+    return rolled.select(*panel.drop(*added).columns, *added)
 
 
 def drop_warmup_rows(panel: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
@@ -69,27 +81,44 @@ def drop_warmup_rows(panel: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     return panel.where(F.col(f"lag_{max(lags)}").isNotNull())
 
 
-def _summarise(target: str, frame: WindowSpec) -> Column:
-    aggregates = {"rows": F.count, "sum": F.sum, "variance": F.var_pop, "max": F.max, "min": F.min}
-    return F.struct(*(of(target).over(frame).alias(name) for name, of in aggregates.items()))
+def _lag_columns(lags: Sequence[int], target: str, series: WindowSpec) -> dict[str, Column]:
+    return {f"lag_{lag}": F.lag(target, lag).over(series) for lag in lags}
+
+
+def _rolling_names(size: int) -> list[str]:
+    return [f"rolling_{statistic}_{size}" for statistic in STATISTICS]
 
 
-def _merge_blocks(blocks: Sequence[str]) -> dict[str, Column]:
-    """Pool block summaries: the total spread is that within the blocks plus that between them."""
+def _summarise(target: str, frame: WindowSpec) -> Column:
+    rows = F.count(target).over(frame).cast("double")
+    added = F.sum(target).over(frame).cast("double")
+    return F.struct(
+        rows.alias("rows"),
+        added.alias("sum"),
+        F.try_divide(added, rows).alias("mean"),
+        F.var_pop(target).over(frame).alias("variance"),
+        F.max(target).over(frame).alias("max"),
+        F.min(target).over(frame).alias("min"),
+    )
 
-    def added(term: str) -> str:
-        return "(" + " + ".join(f"coalesce({term.format(b=block)}, 0)" for block in blocks) + ")"
 
-    def extreme(pick, field: str) -> Column:
-        return pick(F.lit(None), *(f"{block}.{field}" for block in blocks))
+def _pool_blocks(rolled: DataFrame, blocks: Sequence[str], size: int) -> DataFrame:
+    """One window's statistics. Its spread is that within its blocks plus that between them."""
+    mean, std, highest, lowest = _rolling_names(size)
 
-    rows = added("{b}.rows")
-    mean = f"try_divide({added('{b}.sum')}, {rows})"
-    spread = added("{b}.rows * ({b}.variance + pow({b}.sum / {b}.rows - " + mean + ", 2))")
-    highest, lowest = extreme(F.greatest, "max"), extreme(F.least, "min")
-    return {
-        "mean": F.expr(mean),
-        "std": F.when(highest > lowest, F.expr(f"sqrt({spread} / ({rows} - 1))")).otherwise(0.0),
-        "max": highest,
-        "min": lowest,
-    }
+    def added(term: str) -> Column:
+        return F.expr(" + ".join(f"coalesce({term.format(b=block)}, 0)" for block in blocks))
+
+    spread = added("{b}.rows * ({b}.variance + pow({b}.mean - " + mean + ", 2))")
+    deviation = F.when(F.col(highest) > F.col(lowest), F.sqrt(spread / (F.col("_rows") - 1)))
+    return (
+        rolled.withColumn("_rows", added("{b}.rows"))
+        .withColumns(
+            {
+                mean: F.try_divide(added("{b}.sum"), "_rows"),
+                highest: F.greatest(F.lit(None), *(f"{block}.max" for block in blocks)),
+                lowest: F.least(F.lit(None), *(f"{block}.min" for block in blocks)),
+            }
+        )
+        .withColumn(std, deviation.otherwise(0.0))
+    )

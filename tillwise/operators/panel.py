@@ -51,7 +51,9 @@ def daily_demand(sales: DataFrame, *aggregates: Column) -> DataFrame:
 
 def selling_pairs(sales: DataFrame) -> DataFrame:
     """The distinct product and store pairs with a sale."""
-    return product_sales(sales).select(*SERIES).distinct()
+    # Store first: a shuffle by the keys in their usual order would stand in for `spread_series`
+    # and then, being small, be coalesced into a few tasks just before the rows are multiplied.
+    return product_sales(sales).select("store_id", "product_id").distinct().select(*SERIES)
 
 
 def spread_series(frame: DataFrame) -> DataFrame:
@@ -72,16 +74,15 @@ def pack_days(daily: DataFrame, span: DateSpan, value: str, *aggregates: Column)
 def unpack_days(series: DataFrame, span: DateSpan, values: Sequence[str] = (TARGET,)) -> DataFrame:
     """Expand packed series to one row per day of ``span``, with 0 where nothing was packed."""
     constants = [name for name in series.columns if name not in (*SERIES, *values)]
-    first, *others = values
+    every_day = F.posexplode(F.array_repeat(F.lit(0), span.days)).alias("_position", "_filler")
     return (
         spread_series(series)
-        .withColumns({name: densify(name, span.days) for name in others})
-        .select("*", F.posexplode(densify(first, span.days)).alias("_position", "_value"))
+        .withColumns({name: densify(name, span.days) for name in values})
+        .select("*", every_day)
         .select(
             *SERIES,
             span.date_at("_position").alias("date"),
-            F.col("_value").alias(first),
-            *(F.get(name, "_position").alias(name) for name in others),
+            *(F.get(name, "_position").alias(name) for name in values),
             *constants,
         )
     )
@@ -99,8 +100,7 @@ def demand_panel(sales: DataFrame, span: DateSpan) -> DataFrame:
 
 def panel_keys(sales: DataFrame, span: DateSpan) -> DataFrame:
     """The rows of `demand_panel` without their quantities, which is cheaper."""
-    no_sales = F.array().cast("array<struct<position: int, value: bigint>>")
-    return unpack_days(selling_pairs(sales).withColumn(TARGET, no_sales), span).drop(TARGET)
+    return unpack_days(selling_pairs(sales), span, values=())
 
 
 def add_master_attributes(frame: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from tillwise.operators.boosting import BoostingReport
 from tillwise.operators.demand_features import DemandInputs, carry_forward, demand_features
 from tillwise.operators.demand_model import PREDICTION, DemandModel
 from tillwise.operators.forecast_errors import ACTUAL
+from tillwise.operators.forecasts import FORECAST_KEY
 from tillwise.operators.histogram import histogram
-from tillwise.operators.panel import SERIES
+from tillwise.operators.panel import TARGET
 from tillwise.operators.time_split import TimeSplit, plan_time_split
 from tillwise.settings import DemandSettings
 from tillwise.sources.outputs import Outputs
@@ -23,7 +24,6 @@ from tillwise.sources.tables import RetailTables
 from tillwise.workspace import checkpoint, local_frame, stage_as_parquet
 
 DEMAND_JOB = "demand_forecast"
-FORECAST_KEY = [*SERIES, "forecast_date"]
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ class DemandStudy:
     def metrics(self) -> DataFrame:
         """The test errors; ``baseline_rmse`` is that of always predicting the earlier mean."""
         earlier = self.features.where(F.col("date") <= self.cutoff)
-        flat_error = F.col(ACTUAL) - earlier.agg(F.avg("daily_qty")).first()[0]
+        flat_error = F.col(ACTUAL) - earlier.agg(F.avg(TARGET)).first()[0]
         return self.residuals.agg(
             *forecast_errors.regression_metrics(F.col(ACTUAL), F.col(PREDICTION)),
             forecast_errors.root_mean_square(flat_error).alias("baseline_rmse"),
@@ -99,8 +99,8 @@ class DemandStudy:
 
     def forecast(self) -> DataFrame:
         """The horizon after the last sale, predicted from the last day's features."""
-        predictions = self._forecast_from(self.inputs.span.last)
-        return forecasts.flag_high_demand(predictions.select(*FORECAST_KEY, PREDICTION))
+        snapshot = self._snapshot(self.inputs.span.last)
+        return forecasts.flagged_forecast(self.model.predict, snapshot, self.settings.horizon_days)
 
     def planned_forecast(self) -> DataFrame:
         """Like `forecast`, with each future day's own calendar, promotions and expiry dates."""
@@ -117,16 +117,13 @@ class DemandStudy:
     def backtest(self) -> DataFrame:
         """The `forecast` that would have been made at the cutoff, beside what was then sold."""
         horizon = self.split.fitting_days.following(self.settings.horizon_days)
+        rows = carry_forward(self._snapshot(self.cutoff), horizon.days)
         actuals = self.features.where(horizon.contains("date"))
-        return forecast_errors.against_actuals(self._forecast_from(self.cutoff), actuals)
+        return forecast_errors.against_actuals(forecasts.forecast(self.model.predict, rows), actuals)
 
     def _snapshot(self, day: dt.date) -> DataFrame:
         return self.features.where(F.col("date") == day)
 
-    def _forecast_from(self, day: dt.date) -> DataFrame:
-        rows = carry_forward(self._snapshot(day), self.settings.horizon_days)
-        return forecasts.forecast(self.model.predict, rows)
-
 
 def publish_demand_forecast(
     tables: RetailTables, outputs: Outputs, settings: DemandSettings = DemandSettings()
@@ -147,3 +144,14 @@ def publish_demand_forecast(
     training = {f"training.{k}": v for k, v in study.training_summary().first().asDict().items()}
     run.finish(asdict(study.settings), metrics.first().asDict() | training)
     return forecast
+
+
+def publish_saved_model_forecast(
+    tables: RetailTables, outputs: Outputs, settings: DemandSettings = DemandSettings()
+) -> DataFrame:
+    """Publish a fresh forecast from the latest saved model, without training."""
+    model = DemandModel.load(tables.spark, outputs.latest_model_folder(DEMAND_JOB))
+    snapshot = demand_features(DemandInputs.from_tables(tables), settings, last_days=1)
+    forecast = forecasts.flagged_forecast(model.predict, snapshot, settings.horizon_days)
+    outputs.publish(DEMAND_JOB, forecast)
+    return forecast

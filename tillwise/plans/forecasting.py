@@ -12,16 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import forecasts
-from tillwise.operators.demand_features import add_history_features
 from tillwise.operators.demand_model import PREDICTION
 from tillwise.operators.forecast_errors import compare_predictors
+from tillwise.operators.forecasts import FORECAST_KEY
+from tillwise.operators.history import add_history_features
 from tillwise.operators.panel import TARGET, demand_panel, demand_span
-from tillwise.plans.demand_study import (
-    DEMAND_JOB,
-    FORECAST_KEY,
-    DemandStudy,
-    publish_demand_forecast,
-)
+from tillwise.plans.demand_study import DEMAND_JOB, DemandStudy, publish_demand_forecast
 from tillwise.settings import DemandSettings
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import RetailTables
@@ -101,7 +97,7 @@ def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     span = demand_span(sales)
     test_days = span.drop_first(settings.warmup_days).tail(settings.test_days)
     panel = demand_panel(sales, span.tail(settings.test_days + settings.lookback_days))
-    test_rows = add_history_features(panel, settings).where(test_days.contains("date"))
+    test_rows = add_history_features(panel).where(test_days.contains("date"))
     predictors = {name: F.col(name) for name in NAIVE_PREDICTORS}
     return compare_predictors(test_rows, F.col(TARGET), predictors)
 

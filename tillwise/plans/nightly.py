@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.forecasts import FORECAST_KEY
 from tillwise.operators.interactions import PAIR
 from tillwise.operators.panel import SERIES
 from tillwise.plans.customers import SEGMENTS_TABLE
-from tillwise.plans.demand_study import DEMAND_JOB, FORECAST_KEY, publish_demand_forecast
+from tillwise.plans.demand_study import DEMAND_JOB, publish_demand_forecast
 from tillwise.plans.recommender_training import RECOMMENDER_JOB, publish_recommendations
 from tillwise.settings import DemandSettings, RecommenderSettings
 from tillwise.sources.outputs import Outputs

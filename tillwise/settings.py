@@ -28,7 +28,7 @@ class BoostingSettings:
     feature_share: float = 0.8
     patience: int = 50
     max_bins: int = 64
-    min_gain: float = 5e-4
+    min_gain: float = 0.002
     seed: int = SEED
 
 
