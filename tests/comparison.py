@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of DuckDB SQL over the same Parquet tables."""
+"""Comparing DataFrames with expected rows, or with DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -37,6 +37,17 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         _assert_same_column(name, actual[name], expected[name])
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as plain tuples in sorted order with nulls first."""
+    chosen = frame.select(*(columns or frame.columns))
+    return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+
+
+def column_by(frame: DataFrame, column: str, *order: str) -> list:
+    """One column's values in the order of others."""
+    return [row[column] for row in frame.orderBy(*order).collect()]
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     flat = [field for field in table.schema if not pa.types.is_list(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))

@@ -37,6 +37,12 @@ def frame(spark):
     return lambda schema, *rows: local_frame(spark, rows, schema)
 
 
+@pytest.fixture(scope="session")
+def sales_of(frame):
+    """Build a sales table from rows made by `sample_tables.sale`."""
+    return lambda *rows: frame(SCHEMAS["sales_transactions"], *rows)
+
+
 @pytest.fixture
 def session_settings(spark):
     """Change session settings for the length of one test."""

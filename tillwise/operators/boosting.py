@@ -47,7 +47,7 @@ class BoostedTrees:
 
     def predict(self, rows: DataFrame, features: Column, name: str) -> DataFrame:
         """Add the column ``name``, predicted from an array of doubles without nulls."""
-        vector = _to_vector(features, self.ensemble.numFeatures - self.feature_count, F.lit(0.0))
+        vector = _to_vector(features, self.ensemble.numFeatures - self.feature_count)
         return (
             self.ensemble.transform(rows.withColumn("_vector", vector))
             .withColumn(name, F.col("_trees") + self.intercept)
@@ -95,104 +95,101 @@ def fit_boosted_trees(
 
     Both frames are read many times and should be stored.
     """
-    spark = train.sparkSession
-    shared_folder(spark)
-    train_rows, mean, variance, example = train.agg(
-        F.count("*"), F.avg("label"), F.var_pop("label"), F.min("features")
-    ).first()
-    if not train_rows:
-        raise ValueError("There are no rows to train on.")
-
-    markers = _marker_count(len(example), settings.feature_share)
-    decoys = _decoy_rows(spark, example, markers, variance * train_rows, settings)
-    held_out = _labelled(validation, F.col("label") - mean, markers)
+    grower = _TreeGrower(train, settings)
+    held_out = grower.as_examples(validation, F.col("label") - grower.mean)
     validation_rows, baseline_mse = held_out.agg(F.count("*"), F.avg(F.pow("label", 2))).first()
     if not validation_rows:
         raise ValueError("There are no rows to validate on.")
 
-    def assemble(trees: Sequence[DecisionTreeRegressionModel]) -> BoostedTrees:
-        weight = settings.learning_rate / _GRADIENT_SCALE
-        ensemble = _ensemble(spark, trees, weight, len(example) + markers)
-        return BoostedTrees(mean, len(example), ensemble)
-
-    trees: list[DecisionTreeRegressionModel] = []
     errors: list[float] = []
-    fitted = train.withColumn("fitted", F.lit(mean))
-    while len(trees) < (goal := min(best_tree_count(errors) + settings.patience, settings.max_trees)):
-        residuals = _labelled(fitted, F.col("label") - F.col("fitted"), markers).union(decoys)
-        regressor = _regressor(settings, variance, grown=len(trees), goal=goal)
-        stage = regressor.fit(_declare_markers(residuals, len(example), markers, settings))
-        trees += stage.trees[1:]
-        model = assemble(trees)
-        errors = [math.sqrt(mse) for mse in model.ensemble.evaluateEachIteration(held_out, "squared")]
-        fitted = model.predict(train, F.col("features"), "fitted")
-        logger.info("%d trees grown, lowest validation RMSE %.4f", len(trees), min(errors))
-
-    kept = best_tree_count(errors)
-    report = BoostingReport(train_rows, validation_rows, kept, math.sqrt(baseline_mse), errors)
-    return assemble(trees[:kept]), report
-
-
-def _regressor(settings: BoostingSettings, variance: float, grown: int, goal: int) -> GBTRegressor:
-    return GBTRegressor(
-        lossType="squared",
-        maxIter=1 + goal - grown,
-        stepSize=settings.learning_rate / _GRADIENT_SCALE,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        minInfoGain=settings.min_gain * variance * _GRADIENT_SCALE**2,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        maxBins=settings.max_bins,
-        seed=settings.seed + grown,
-    )
-
-
-def _marker_count(feature_count: int, feature_share: float) -> int:
-    """Enough copies of the marker that no random choice of features can leave them all out."""
-    return next(
-        count
-        for count in itertools.count(1)
-        if math.ceil(feature_share * (feature_count + count)) > feature_count
-    )
-
-
-def _decoy_rows(
-    spark: SparkSession,
-    example: list[float],
-    markers: int,
-    squared_error: float,
-    settings: BoostingSettings,
-) -> DataFrame:
-    """One leaf's worth of rows per tree level, each level outweighing all that lie below it."""
-    levels = [
-        (example, float(level), math.sqrt(squared_error + 1) * 8**level)
-        for level in range(1, settings.max_depth + 1)
-    ]
-    schema = "features array<double>, level double, label double"
-    rows = local_frame(spark, levels * settings.min_leaf_rows, schema).coalesce(1)
-    return _labelled(rows, F.col("label"), markers, F.col("level"))
-
-
-def _labelled(
-    rows: DataFrame, label: Column, markers: int, level: Column | float = 0.0
-) -> DataFrame:
-    vector = _to_vector(F.col("features"), markers, F.lit(level))
-    return rows.select(vector.alias("features"), label.alias("label"))
-
-
-def _to_vector(features: Column, markers: int, level: Column) -> Column:
-    return array_to_vector(F.concat(features, F.array_repeat(level, markers)))
-
-
-def _declare_markers(
-    rows: DataFrame, feature_count: int, markers: int, settings: BoostingSettings
-) -> DataFrame:
-    """Make the markers categorical: thresholds of numbers come from a sample, which misses decoys."""
-    width = feature_count + markers
-    levels = settings.max_depth + 1
-    nominal = [{"idx": index, "num_vals": levels} for index in range(feature_count, width)]
-    metadata = {"ml_attr": {"num_attrs": width, "attrs": {"nominal": nominal}}}
-    return rows.withMetadata("features", metadata)
+    best = 0
+    while missing := min(best + settings.patience, settings.max_trees) - len(errors):
+        grower.grow(missing)
+        squared_errors = grower.model().ensemble.evaluateEachIteration(held_out, "squared")
+        errors = [math.sqrt(error) for error in squared_errors]
+        best = best_tree_count(errors)
+        logger.info("%d trees grown, lowest validation RMSE %.4f", len(errors), errors[best - 1])
+
+    report = BoostingReport(grower.rows, validation_rows, best, math.sqrt(baseline_mse), errors)
+    return grower.model(best), report
+
+
+class _TreeGrower:
+    """Adds shrunk trees to a model that starts from the mean label, one MLlib fit per stage."""
+
+    def __init__(self, train: DataFrame, settings: BoostingSettings) -> None:
+        self._spark = train.sparkSession
+        self._train = train
+        self._settings = settings
+        self._trees: list[DecisionTreeRegressionModel] = []
+        self.rows, self.mean, self._variance, self._some_features = train.agg(
+            F.count("*"), F.avg("label"), F.var_pop("label"), F.min("features")
+        ).first()
+        if not self.rows:
+            raise ValueError("There are no rows to train on.")
+        self._features = len(self._some_features)
+        self._width = _width_with_markers(self._features, settings.feature_share)
+        self._step = settings.learning_rate / _GRADIENT_SCALE
+        # MLlib checkpoints its running predictions only if the context has a folder for that.
+        shared_folder(self._spark)
+
+    def model(self, trees: int | None = None) -> BoostedTrees:
+        """The first ``trees`` trees, by default all, as one model."""
+        ensemble = _ensemble(self._spark, self._trees[:trees], self._step, self._width)
+        return BoostedTrees(self.mean, self._features, ensemble)
+
+    def grow(self, count: int) -> None:
+        """Fit ``count`` more trees to what the trees so far leave unexplained."""
+        settings = self._settings
+        if self._trees:
+            fitted = self.model().predict(self._train, F.col("features"), "fitted")
+        else:
+            fitted = self._train.withColumn("fitted", F.lit(self.mean))
+        examples = self.as_examples(fitted, F.col("label") - F.col("fitted")).union(self._decoys())
+        stage = GBTRegressor(
+            lossType="squared",
+            maxIter=1 + count,
+            stepSize=self._step,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=min(settings.min_leaf_rows, self.rows),
+            minInfoGain=settings.min_gain * self._variance * _GRADIENT_SCALE**2,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            maxBins=settings.max_bins,
+            seed=settings.seed + len(self._trees),
+        ).fit(examples.withMetadata("features", self._marker_metadata()))
+        self._trees += stage.trees[1:]
+
+    def as_examples(self, rows: DataFrame, label: Column, marker: Column | float = 0.0) -> DataFrame:
+        """Rows in the shape that MLlib takes. Real rows have the marker 0."""
+        vector = _to_vector(F.col("features"), self._width - self._features, marker)
+        return rows.select(vector.alias("features"), label.alias("label"))
+
+    def _decoys(self) -> DataFrame:
+        """One leaf's worth of rows per tree level, each level outweighing all that lie below it."""
+        scale = math.sqrt(self._variance * self.rows + 1)
+        levels = [
+            (self._some_features, float(level), scale * 8**level)
+            for level in range(1, self._settings.max_depth + 1)
+        ]
+        schema = "features array<double>, level double, label double"
+        rows = local_frame(self._spark, levels * self._settings.min_leaf_rows, schema).coalesce(1)
+        return self.as_examples(rows, F.col("label"), F.col("level"))
+
+    def _marker_metadata(self) -> dict:
+        """Markers are categorical, as numeric thresholds come from a sample that misses decoys."""
+        levels = self._settings.max_depth + 1
+        markers = [{"idx": n, "num_vals": levels} for n in range(self._features, self._width)]
+        return {"ml_attr": {"num_attrs": self._width, "attrs": {"nominal": markers}}}
+
+
+def _width_with_markers(features: int, feature_share: float) -> int:
+    """Room for enough copies of the marker that no random choice of features omits them all."""
+    widths = itertools.count(features + 1)
+    return next(width for width in widths if math.ceil(feature_share * width) > features)
+
+
+def _to_vector(features: Column, markers: int, marker: Column | float = 0.0) -> Column:
+    return array_to_vector(F.concat(features, F.array_repeat(F.lit(marker), markers)))
 
 
 def _ensemble(

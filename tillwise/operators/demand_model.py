@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.boosting import BoostedTrees, BoostingReport, fit_boosted_trees
@@ -49,7 +49,7 @@ class DemandModel:
             arranged = codes.apply(rows).repartition(partitions, *SERIES_DAY)
             return checkpoint(
                 arranged.sortWithinPartitions(*SERIES_DAY).select(
-                    _feature_array(codes, names).alias("features"),
+                    codes.feature_array(names, _MISSING_NUMBER).alias("features"),
                     F.col(TARGET).cast("double").alias("label"),
                 )
             )
@@ -59,7 +59,7 @@ class DemandModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_qty`` to feature rows. It is not clipped and may be negative."""
-        features = _feature_array(self.codes, self.feature_names)
+        features = self.codes.feature_array(self.feature_names, _MISSING_NUMBER)
         scored = self.trees.predict(self.codes.apply(rows), features, PREDICTION)
         return scored.select(*rows.columns, PREDICTION)
 
@@ -98,8 +98,3 @@ class DemandModel:
         ensemble = GBTRegressionModel.load(child_path(folder, "trees"))
         trees = BoostedTrees(description["intercept"], len(names), ensemble)
         return cls(names, CategoryCodes(description["categorical"], table), trees)
-
-
-def _feature_array(codes: CategoryCodes, names: Sequence[str]) -> Column:
-    missing = F.lit(_MISSING_NUMBER)
-    return F.array(*(F.coalesce(value, missing) for value in codes.numeric_columns(names)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +12,12 @@ from pyspark.sql.types import NumericType
 
 from tillwise.operators.ordering import number_rows
 from tillwise.operators.panel import SERIES_DAY, TARGET
+from tillwise.workspace import as_lookup
 
 CATEGORICAL_FEATURES = ("category", "subcategory", "brand", "price_tier", "store_type", "region")
 MISSING_CATEGORY = "nan"
 UNSEEN_CODE = -1
 
-_MAX_BROADCAST_CODES = 100_000
-
 
 @dataclass(frozen=True)
 class CategoryCodes:
@@ -25,7 +25,6 @@ class CategoryCodes:
 
     attributes: Sequence[str]
     table: DataFrame
-    is_small: bool = False
 
     @classmethod
     def fit(cls, training_rows: DataFrame, attributes: Sequence[str] = ()) -> CategoryCodes:
@@ -36,27 +35,31 @@ class CategoryCodes:
         attributes = attributes or [n for n in CATEGORICAL_FEATURES if n in training_rows.columns]
         texts = training_rows.select(*(_as_text(name).alias(name) for name in attributes))
         values = texts.unpivot([], list(attributes), "attribute", "value").distinct()
-        numbered, size = number_rows(values, ["value"], "code", within="attribute")
-        table = numbered.withColumn("code", F.col("code").cast("int"))
-        return cls(attributes, table, is_small=size <= _MAX_BROADCAST_CODES)
+        numbered = number_rows(values, ["value"], "code", within="attribute").rows
+        return cls(attributes, numbered.withColumn("code", F.col("code").cast("int")))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``<attribute>_code`` for each attribute; -1 for values not seen in training."""
-        table = F.broadcast(self.table) if self.is_small else self.table
-        for name in self.attributes:
-            code = f"{name}_code"
-            codes = table.where(F.col("attribute") == name).select("value", "code")
-            rows = (
-                rows.join(codes.toDF("_value", code), _as_text(name) == F.col("_value"), "left")
-                .withColumn(code, F.coalesce(code, F.lit(UNSEEN_CODE)))
-                .drop("_value")
-            )
-        return rows
-
-    def numeric_columns(self, names: Sequence[str]) -> list[Column]:
-        """The named features as doubles, read from rows that went through `apply`."""
+        names = [f"{attribute}_code" for attribute in self.attributes]
+        coded = rows
+        for attribute, name in zip(self.attributes, names):
+            is_match = _key(F.lit(attribute), _as_text(attribute)) == F.col(f"_{name}_key")
+            coded = coded.join(self._lookup.toDF(f"_{name}_key", name), is_match, "left")
+        codes = (F.coalesce(name, F.lit(UNSEEN_CODE)).alias(name) for name in names)
+        return coded.select(*rows.columns, *codes)
+
+    def feature_array(self, names: Sequence[str], missing: float | None = None) -> Column:
+        """The named features of rows that went through `apply`, as an array of doubles."""
+        filler = "NULL" if missing is None else f"{missing}D"
         sources = (f"{name}_code" if name in self.attributes else name for name in names)
-        return [F.col(source).cast("double") for source in sources]
+        values = (f"coalesce(double(`{source}`), {filler})" for source in sources)
+        return F.expr(f"array({', '.join(values)})")
+
+    @cached_property
+    def _lookup(self) -> DataFrame:
+        """All attributes under one key, so that their joins share a single broadcast."""
+        key = _key(F.col("attribute"), F.col("value"))
+        return as_lookup(self.table.select(key.alias("key"), "code"))
 
 
 def feature_names(features: DataFrame) -> list[str]:
@@ -71,3 +74,7 @@ def feature_names(features: DataFrame) -> list[str]:
 
 def _as_text(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(MISSING_CATEGORY))
+
+
+def _key(attribute: Column, value: Column) -> Column:
+    return F.concat(attribute, F.lit("="), value)

@@ -141,7 +141,7 @@ def demand_model_matrix(
         *SERIES_DAY,
         TARGET,
         flag(F.col("date") > days.last).alias("is_test"),
-        F.array(*codes.numeric_columns(names)).alias("features"),
+        codes.feature_array(names).alias("features"),
     )
 
 
