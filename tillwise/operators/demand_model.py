@@ -61,7 +61,7 @@ class DemandModel:
         """Add ``predicted_qty`` to feature rows. It is not clipped and may be negative."""
         features = self.codes.feature_array(self.feature_names, _MISSING_NUMBER)
         scored = self.trees.predict(self.codes.apply(rows), features, PREDICTION)
-        return scored.select(*rows.columns, PREDICTION)
+        return scored.drop(*self.codes.code_columns)
 
     def feature_importance(self, measure: str = "splits", top_n: int = 20) -> DataFrame:
         """The leading features by ``splits`` or ``gain``, with their share of the total over all."""

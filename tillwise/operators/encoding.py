@@ -38,15 +38,16 @@ class CategoryCodes:
         numbered = number_rows(values, ["value"], "code", within="attribute").rows
         return cls(attributes, numbered.withColumn("code", F.col("code").cast("int")))
 
+    @property
+    def code_columns(self) -> list[str]:
+        return [f"{attribute}_code" for attribute in self.attributes]
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``<attribute>_code`` for each attribute; -1 for values not seen in training."""
-        names = [f"{attribute}_code" for attribute in self.attributes]
-        coded = rows
-        for attribute, name in zip(self.attributes, names):
-            is_match = _key(F.lit(attribute), _as_text(attribute)) == F.col(f"_{name}_key")
-            coded = coded.join(self._lookup.toDF(f"_{name}_key", name), is_match, "left")
-        codes = (F.coalesce(name, F.lit(UNSEEN_CODE)).alias(name) for name in names)
-        return coded.select(*rows.columns, *codes)
+        for attribute, code in zip(self.attributes, self.code_columns):
+            is_match = _key(F.lit(attribute), _as_text(attribute)) == F.col("_key")
+            rows = rows.join(self._lookup.toDF("_key", code), is_match, "left").drop("_key")
+        return rows.fillna(UNSEEN_CODE, self.code_columns)
 
     def feature_array(self, names: Sequence[str], missing: float | None = None) -> Column:
         """The named features of rows that went through `apply`, as an array of doubles."""

@@ -72,8 +72,7 @@ def add_history_features(
     rolled = panel.withColumn(blocks[0], latest_block).withColumns(earlier_blocks | lag_columns)
     for size in windows:
         rolled = _pool_blocks(rolled, blocks[: size // step], size)
-    added = [*lag_columns, *(name for size in windows for name in _rolling_names(size))]
-    return rolled.select(*panel.drop(*added).columns, *added)
+    return rolled.drop(*blocks, "_rows")
 
 
 def drop_warmup_rows(panel: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
@@ -85,10 +84,6 @@ def _lag_columns(lags: Sequence[int], target: str, series: WindowSpec) -> dict[s
     return {f"lag_{lag}": F.lag(target, lag).over(series) for lag in lags}
 
 
-def _rolling_names(size: int) -> list[str]:
-    return [f"rolling_{statistic}_{size}" for statistic in STATISTICS]
-
-
 def _summarise(target: str, frame: WindowSpec) -> Column:
     rows = F.count(target).over(frame).cast("double")
     added = F.sum(target).over(frame).cast("double")
@@ -104,21 +99,19 @@ def _summarise(target: str, frame: WindowSpec) -> Column:
 
 def _pool_blocks(rolled: DataFrame, blocks: Sequence[str], size: int) -> DataFrame:
     """One window's statistics. Its spread is that within its blocks plus that between them."""
-    mean, std, highest, lowest = _rolling_names(size)
+    mean, std, highest, lowest = (f"rolling_{statistic}_{size}" for statistic in STATISTICS)
 
     def added(term: str) -> Column:
         return F.expr(" + ".join(f"coalesce({term.format(b=block)}, 0)" for block in blocks))
 
     spread = added("{b}.rows * ({b}.variance + pow({b}.mean - " + mean + ", 2))")
     deviation = F.when(F.col(highest) > F.col(lowest), F.sqrt(spread / (F.col("_rows") - 1)))
-    return (
-        rolled.withColumn("_rows", added("{b}.rows"))
-        .withColumns(
-            {
-                mean: F.try_divide(added("{b}.sum"), "_rows"),
-                highest: F.greatest(F.lit(None), *(f"{block}.max" for block in blocks)),
-                lowest: F.least(F.lit(None), *(f"{block}.min" for block in blocks)),
-            }
-        )
-        .withColumn(std, deviation.otherwise(0.0))
-    )
+    rows = added("{b}.rows")
+    without_spread = {
+        "_rows": rows,
+        mean: F.try_divide(added("{b}.sum"), rows),
+        std: F.lit(0.0),
+        highest: F.greatest(F.lit(None), *(f"{block}.max" for block in blocks)),
+        lowest: F.least(F.lit(None), *(f"{block}.min" for block in blocks)),
+    }
+    return rolled.withColumns(without_spread).withColumn(std, deviation.otherwise(F.col(std)))

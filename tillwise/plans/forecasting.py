@@ -44,11 +44,6 @@ def train_demand_model(
     return summary
 
 
-def demand_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validation error after every tree, which shows where and why training stopped."""
-    return _study(spark, data_dir).validation_curve()
-
-
 def demand_test_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual demand, prediction and their difference for each row of the held-out 60 days."""
     return _study(spark, data_dir).residuals
