@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 
 import pytest
@@ -14,18 +15,18 @@ from tillwise.workspace import local_frame
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # A zone with daylight saving, so that any dependence on the zone shows.
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # A zone with daylight saving, so that any dependence on the zone shows.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    # Started outside the repository, the workers cannot import the package, as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

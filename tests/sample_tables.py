@@ -36,7 +36,7 @@ def at(number: int, hour: int = 12, minute: int = 0) -> dt.datetime:
 
 
 def sale(transaction_id: str, when: dt.datetime, **fields) -> tuple:
-    """A row of the sales table: one unit of p1 at s1, loaded the next night, unless told otherwise."""
+    """A row of the sales table; by default one unit of p1 at s1, loaded the next night."""
     row = {
         "product_id": "p1",
         "price": 10.0,
@@ -77,10 +77,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
             ("p1", 'Rice, "best"\r\n5 kg', 0.05, 0.5, "food", "rice", " Acme ", 30),
             ("p2", "back\\slash\\", 49.99, 0.3333, "Food", "", "ยี่ห้อ", 31),
             ("p3", "#first\rline", 50.0, 0.0001, "café", "nan", None, None),
-            ("p4", "", 200.0, None, "café", None, None, 0),
+            ("p4", "", 200.0, None, "cafe\u0301", None, None, 0),
             ("p5", None, None, 0.25, None, None, None, 400),
             ("p6", '"', 0.15, 0.5, " ", "😀", "\\", 7),
-            ("p7", "﻿marked\n", 199.99, 0.125, "food", "～", "null", 90),
+            ("p7", "\ufeffmarked\n", 199.99, 0.125, "food", "～", "null", 90),
             ("late", "\ttabbed ", 12.5, 0.2, "seasonal", "new", "x", 14),
         ],
         "store_master": [
@@ -183,7 +183,7 @@ def _vectors(chance: random.Random, ids: list[str]) -> list[tuple]:
 
 def _till_lines() -> list[tuple]:
     first = [
-        "﻿" + TILL_HEADER + "\r",
+        "\ufeff" + TILL_HEADER + "\r",
         "t1,2024-03-10 02:30:00,p1,1.5,2.0,c1,,s1,o1\r",
         '"n,1",2024-02-29 23:59:59,"say ""hi""",-0.05,-2147483648,"",a," s1",',
         "",
@@ -196,6 +196,6 @@ def _till_lines() -> list[tuple]:
         "t3,2023-02-29 10:00:00,p2,x,1,c1,,s1,o1",
         "t4,2024-03-01 10:00:00,p2,1.234,1,c1,,s1,o1",
     ]
-    second = ["﻿" + TILL_HEADER, "t1,2024-03-11 09:00:00,p2,2,1,,,s1,"]
+    second = ["\ufeff" + TILL_HEADER, "t1,2024-03-11 09:00:00,p2,2,1,,,s1,"]
     files = {"export_1.csv": first, "export_2.csv": second}
     return [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]

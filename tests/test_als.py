@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of, run_sql
-from tillwise.operators import als
+from tillwise.operators.als import by_broadcast, by_joins
+from tillwise.operators.als import training as als
+from tillwise.operators.als.weighted import train_weighted_als
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.interactions import hold_out_at_random, interactions, pair_totals
 from tillwise.plans import recommender_training as training
@@ -32,7 +34,8 @@ def as_dict(factors):
 
 
 def both_sides(vectors):
-    return (as_dict(vectors.where(F.col("side") == s).drop("side")) for s in ("customer", "product"))
+    sides = (vectors.where(F.col("side") == side) for side in ("customer", "product"))
+    return [as_dict(side.drop("side")) for side in sides]
 
 
 def solve_side(ratings, side, fixed):
@@ -71,14 +74,14 @@ def assert_same_vectors(actual, expected):
 @pytest.mark.parametrize(
     "limits",
     [
-        {"_PARTITION_RATINGS": (10, 20), "_CHUNK_RATINGS": 5},
-        {"MAX_MOMENT_BYTES": 0, "MAX_GROUP_RATINGS": 6},
+        [(by_broadcast, "MAX_PARTITION_RATINGS", 5), (by_broadcast, "CHUNK_RATINGS", 5)],
+        [(by_broadcast, "MAX_MOMENT_BYTES", 0), (by_joins, "MAX_GROUP_RATINGS", 6)],
     ],
     ids=["broadcast_over_many_partitions", "joins_with_salted_ids"],
 )
 def test_both_plans_follow_the_plain_solver(spark, awkward_dir, monkeypatch, limits):
-    for name, value in limits.items():
-        monkeypatch.setattr(als, name, value)
+    for limit in limits:
+        monkeypatch.setattr(*limit)
     saved = FactorModel.load(spark, awkward_dir).products
     bought = training.interactions(spark, awkward_dir)
     fit = als.refine_als(bought, saved, RecommenderSettings(epochs=2))
@@ -168,6 +171,19 @@ def test_lists_find_held_out_purchases_better_than_chance(spark, request, folder
     assert metrics.precision_at_k > np.mean(chances)
 
 
+def test_weighted_als_scales_the_penalty_by_the_number_of_ratings(spark, awkward_dir):
+    bought = training.interactions(spark, awkward_dir)
+    model = train_weighted_als(bought, RecommenderSettings(rank=3, epochs=2))
+    customers, products = as_dict(model.customers), as_dict(model.products)
+    ratings = ratings_in(awkward_dir)
+    assert customers.keys() == {customer for customer, _ in ratings}
+
+    gradients = defaultdict(float)
+    for (c, p), rating in ratings.items():
+        gradients[c] += (customers[c] @ products[p] - rating) * products[p] + PENALTY * customers[c]
+    np.testing.assert_allclose(list(gradients.values()), 0, atol=1e-4)
+
+
 @pytest.mark.parametrize("pairs, held_out", [(0, 0), (3, 1), (14, 2), (15, 3)])
 def test_the_hold_out_has_an_exact_size(frame, pairs, held_out):
     bought = frame("customer_id string, product_id string", *[("c", f"p{n}") for n in range(pairs)])

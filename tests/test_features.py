@@ -138,7 +138,7 @@ def test_codes_follow_sorted_training_values_and_mark_unseen_ones(frame):
 
 
 def test_features_are_the_numeric_and_categorical_columns_by_name(frame):
-    schema = "store_id int, date date, daily_qty int, lag_3 int, lag_14 int, note string, brand string"
+    schema = "store_id int, daily_qty int, lag_3 int, lag_14 int, note string, brand string"
     assert feature_names(frame(schema)) == ["brand", "lag_14", "lag_3"]
 
 

@@ -48,7 +48,8 @@ def retrained_dir(spark, outputs, counts, tmp_path_factory):
 
 def test_the_published_files_are_counted(counts, retrained_dir):
     def measure(expressions, sql):
-        return tuple(run_sql(f"SELECT {expressions} FROM ({sql})", retrained_dir).to_pandas().iloc[0])
+        (row,) = run_sql(f"SELECT {expressions} FROM ({sql})", retrained_dir).to_pylist()
+        return tuple(row.values())
 
     (pairs,) = measure("count(DISTINCT (product_id, store_id))", DAILY_DEMAND)
     (buyers,) = measure("count(*)", CUSTOMER_SEGMENTS)
@@ -120,7 +121,9 @@ def test_the_saved_demand_model_repeats_the_forecast(outputs, awkward_dir):
     assert rows_of(outputs.published("demand_forecast", schema)) == before
 
 
-def test_requests_are_scored_with_the_latest_model(spark, outputs, awkward_dir, retrained_dir, tmp_path):
+def test_requests_are_scored_with_the_latest_model(
+    spark, outputs, awkward_dir, retrained_dir, tmp_path
+):
     saved = str(tmp_path / "scores")
     assert cli.main(["score", awkward_dir, outputs.folder, "--save", saved]) == 0
     scores = spark.read.parquet(saved)

@@ -59,6 +59,7 @@ SQL_OF_QUERY = {
     features.demand_model_matrix: features_sql.DEMAND_MODEL_MATRIX,
     features.latest_feature_snapshot: features_sql.LATEST_FEATURE_SNAPSHOT,
     features.forecast_horizon_inputs: features_sql.FORECAST_HORIZON_INPUTS,
+    forecasting.top_products: forecasting_sql.TOP_PRODUCTS,
     forecasting.baseline_forecast_metrics: forecasting_sql.BASELINE_FORECAST_METRICS,
     forecasting.baseline_demand_forecast: forecasting_sql.BASELINE_DEMAND_FORECAST,
     customers.customer_segments_job: customers_sql.CUSTOMER_SEGMENTS,
@@ -83,6 +84,9 @@ SQL_OF_QUERY = {
     recommender_scoring.saved_model_ranking_metrics: (
         recommender_scoring_sql.SAVED_MODEL_RANKING_METRICS
     ),
+    recommender_scoring.popularity_ranking_metrics: (
+        recommender_scoring_sql.POPULARITY_RANKING_METRICS
+    ),
     recommender_scoring.margin_protected_offers: recommender_scoring_sql.MARGIN_PROTECTED_OFFERS,
     recommender_scoring.campaign_audience: recommender_scoring_sql.CAMPAIGN_AUDIENCE,
     trade.promotion_uplift: trade_sql.PROMOTION_UPLIFT,
@@ -91,6 +95,7 @@ SQL_OF_QUERY = {
     trade.batch_sell_through: trade_sql.BATCH_SELL_THROUGH,
     trade.daily_stock_balance: trade_sql.DAILY_STOCK_BALANCE,
     trade.stockout_risk: trade_sql.STOCKOUT_RISK,
+    trade.expiring_stock_risk: trade_sql.EXPIRING_STOCK_RISK,
     jobs.stream_daily_demand: jobs_sql.DAILY_DEMAND_WITH_ROWS,
     jobs.stream_latest_transactions: jobs_sql.LATEST_TRANSACTIONS,
     jobs.stream_customer_rfm: jobs_sql.CUSTOMER_RFM,

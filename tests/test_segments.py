@@ -70,7 +70,8 @@ def test_ties_share_a_score(frame, values, scores):
 
 
 def test_all_sixty_four_scores_have_their_name(frame):
-    scored = frame("r_quartile int, f_quartile int, m_quartile int", *product(range(1, 5), repeat=3))
+    every_score = product(range(1, 5), repeat=3)
+    scored = frame("r_quartile int, f_quartile int, m_quartile int", *every_score)
     expected = sorted((score, name) for name, text in ALL_SCORES.items() for score in text.split())
     assert rows_of(segments.add_rfm_labels(scored), "rfm_score", "rfm_segment") == expected
 

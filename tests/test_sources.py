@@ -20,7 +20,8 @@ from tillwise.sources.schemas import SALE_COLUMNS, SCHEMAS
 from tillwise.sources.tables import RetailTables
 from tillwise.sources.till_exports import accepted_sales, parse_till_lines
 
-TEXTS = [" a ", "a,b", '"', '""', 'x"y', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "﻿", "ก😀", "null"]
+PUNCTUATED = [" a ", "a,b", '"', '""', 'x"y', "\\", '\\"', "#", "null"]
+TEXTS = [*PUNCTUATED, "a\nb", "a\r\nb", "\r", "a\0b", "\ufeff", "ก😀"]
 
 
 def test_csv_round_trip_keeps_every_text(spark, frame, tmp_path):
@@ -35,7 +36,7 @@ def test_csv_round_trip_keeps_every_text(spark, frame, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_columns_are_found_by_name_after_a_byte_order_mark(spark, tmp_path, line_end):
     lines = [
-        "transaction_id,total,qty,price,datetime,product_id,customer_id,promotion_id,store_id,po_id",
+        "transaction_id,sum,qty,price,datetime,product_id,customer_id,promotion_id,store_id,po_id",
         "t1,3.0,2,1.5,2024-03-10 02:30:00,p1,c1,,s1,o1",
     ]
     path = tmp_path / "till.csv"
@@ -82,8 +83,9 @@ def test_each_till_line_gets_the_first_reason_that_applies(frame):
         ],
     }
     expected = sorted((line, status) for status, lines in lines_by_status.items() for line in lines)
-    raw = frame(SCHEMAS["sales_csv_lines"], *[("f", n, line) for n, (line, _) in enumerate(expected)])
-    assert rows_of(parse_till_lines(raw), "line", "status") == expected
+    numbered = [("export.csv", number, line) for number, (line, _) in enumerate(expected)]
+    parsed = parse_till_lines(frame(SCHEMAS["sales_csv_lines"], *numbered))
+    assert rows_of(parsed, "line", "status") == expected
 
 
 def test_ingest_stores_sales_and_quarantines_the_rest(spark, awkward_dir, tmp_path):
@@ -155,7 +157,8 @@ def test_an_older_export_does_not_undo_a_newer_one(spark, awkward_dir, tmp_path)
     stored = KeyedTable(spark, str(tmp_path), ["transaction_id"])
     stored.upsert(opening_sales(tables.sales), "opening")
     for name in ("export_2.csv", "export_1.csv"):
-        stored.upsert(sales_changes(stored.read(), accepted.where(F.col("file_name") == name)), name)
+        export = accepted.where(F.col("file_name") == name)
+        stored.upsert(sales_changes(stored.read(), export), name)
     assert_matches_sql(stored.read().drop("source_line"), loading_sql.SALES_CSV_UPSERT, awkward_dir)
 
 

@@ -29,7 +29,7 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, tmp_path, monkeypat
     monkeypatch.setattr(runner, "MAX_FILES_PER_BATCH", 1)
 
     def arrive(part):
-        write_table(tmp_path / "in" / f"{source}.parquet" / f"{part}.parquet", source, rows[part::3])
+        write_table(tmp_path / f"in/{source}.parquet/{part}.parquet", source, rows[part::3])
 
     upsert = KeyedTable.upsert
 

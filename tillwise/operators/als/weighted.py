@@ -1,0 +1,53 @@
+"""MLlib's ALS as a `FactorModel`.
+
+Its penalty grows with each id's number of ratings (Zhou et al., 2008), so it fits the known
+purchases more loosely than `training.train_als`, and often ranks new ones better.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.operators.factors import FactorModel
+from tillwise.operators.interactions import dense_ids
+from tillwise.settings import RecommenderSettings
+from tillwise.workspace import checkpoint, partitions_for
+
+_BLOCK_RATINGS = (25_000, 5_000_000)
+
+
+def train_weighted_als(
+    ratings: DataFrame, settings: RecommenderSettings = RecommenderSettings()
+) -> FactorModel:
+    """A vector for each customer and product that has a rating. There must be at least one."""
+    numbered = dense_ids(ratings)
+
+    def numbers(side: str) -> DataFrame:
+        return numbered.where(F.col("side") == side).select(
+            F.col("entity_id").alias(f"{side}_id"), F.col("idx").alias(side)
+        )
+
+    def named(factors: DataFrame, side: str) -> DataFrame:
+        with_ids = factors.withColumnRenamed("id", side).join(numbers(side), side)
+        return checkpoint(with_ids.select(f"{side}_id", F.col("features").cast("array<double>")))
+
+    indexed = checkpoint(
+        ratings.join(numbers("customer"), "customer_id")
+        .join(numbers("product"), "product_id")
+        .select("customer", "product", "interaction")
+    )
+    blocks = partitions_for(ratings.sparkSession, indexed.count(), *_BLOCK_RATINGS)
+    fitted = ALS(
+        userCol="customer",
+        itemCol="product",
+        ratingCol="interaction",
+        rank=settings.rank,
+        maxIter=settings.epochs,
+        regParam=settings.penalty,
+        seed=settings.seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+    ).fit(indexed)
+    return FactorModel(named(fitted.userFactors, "customer"), named(fitted.itemFactors, "product"))

@@ -159,7 +159,9 @@ class _TreeGrower:
         ).fit(examples.withMetadata("features", self._marker_metadata()))
         self._trees += stage.trees[1:]
 
-    def as_examples(self, rows: DataFrame, label: Column, marker: Column | float = 0.0) -> DataFrame:
+    def as_examples(
+        self, rows: DataFrame, label: Column, marker: Column | float = 0.0
+    ) -> DataFrame:
         """Rows in the shape that MLlib takes. Real rows have the marker 0."""
         vector = _to_vector(F.col("features"), self._width - self._features, marker)
         return rows.select(vector.alias("features"), label.alias("label"))

@@ -64,7 +64,7 @@ class DemandModel:
         return scored.drop(*self.codes.code_columns)
 
     def feature_importance(self, measure: str = "splits", top_n: int = 20) -> DataFrame:
-        """The leading features by ``splits`` or ``gain``, with their share of the total over all."""
+        """The leading features by ``splits`` or ``gain``, with their share among all features."""
         measures = {
             "splits": (self.trees.split_counts, "bigint"),
             "gain": (self.trees.gains, "double"),

@@ -4,19 +4,28 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import dot_product
-from tillwise.functions.columns import or_zero
+from tillwise.functions.columns import or_zero, total
 from tillwise.sources.files import child_path
 from tillwise.sources.tables import RetailTables
+from tillwise.workspace import checkpoint
+
+
+class EpochLoss(NamedTuple):
+    """The two parts of the training objective, summed over all ratings and all vectors."""
+
+    squared_error: float
+    squared_length: float
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Two tables with one row per id: ``(customer_id, features)`` and ``(product_id, features)``."""
+    """One row per id in two tables, ``(customer_id, features)`` and ``(product_id, features)``."""
 
     customers: DataFrame
     products: DataFrame
@@ -33,16 +42,25 @@ class FactorModel:
 
     @property
     def product_count(self) -> int:
-        return self._product_shape[0]
+        return self._catalogue["count"]
+
+    @property
+    def product_bytes(self) -> int:
+        """The size of all product ids and vectors together."""
+        return self._catalogue["bytes"]
 
     @property
     def rank(self) -> int:
         """The length of the vectors."""
-        return self._product_shape[1]
+        return self._catalogue["rank"]
 
     @cached_property
-    def _product_shape(self) -> tuple[int, int]:
-        return self.products.agg(F.count("*"), or_zero(F.max(F.size("features")))).first()
+    def _catalogue(self) -> Row:
+        return self.products.agg(
+            F.count("*").alias("count"),
+            total(F.octet_length("product_id") + 8 * F.size("features")).alias("bytes"),
+            or_zero(F.max(F.size("features"))).alias("rank"),
+        ).first()
 
     def for_customers(self, wanted: DataFrame) -> FactorModel:
         """The same model for just the customers that appear in ``wanted``."""
@@ -54,6 +72,11 @@ class FactorModel:
         products = self.products.select(F.lit("product"), "product_id", "features")
         return customers.union(products).toDF("side", "entity_id", "features")
 
+    def squared_length(self) -> float:
+        """The sum of the squares of all elements of all vectors."""
+        elements = self.vectors().select(F.explode("features").alias("element"))
+        return elements.agg(total(F.pow("element", 2))).first()[0]
+
     def score(self, pairs: DataFrame, unknown: float | None = 0.0) -> DataFrame:
         """Add ``predicted_score`` to each row; ``unknown`` where an id has no vector."""
         customers = self.customers.select("customer_id", F.col("features").alias("_customer"))
@@ -74,3 +97,12 @@ class FactorModel:
             F.count("predicted_score").alias("scored_pairs"),
             F.avg(error * error).alias("mse"),
         )
+
+
+def popularity_model(customers: DataFrame, bought: DataFrame) -> FactorModel:
+    """A model without any taste: for everyone, a product scores its number of buyers."""
+    buyers = F.array(F.count("*").cast("double"))
+    return FactorModel(
+        customers.select("customer_id", F.array(F.lit(1.0)).alias("features")),
+        checkpoint(bought.groupBy("product_id").agg(buyers.alias("features"))),
+    )

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import total
 from tillwise.operators.demand_model import PREDICTION
 from tillwise.operators.forecasts import FORECAST_KEY
 from tillwise.operators.history import in_date_order
@@ -44,7 +45,9 @@ def regression_metrics(actual: Column, predicted: Column) -> list[Column]:
     ]
 
 
-def compare_predictors(rows: DataFrame, actual: Column, predictors: Mapping[str, Column]) -> DataFrame:
+def compare_predictors(
+    rows: DataFrame, actual: Column, predictors: Mapping[str, Column]
+) -> DataFrame:
     """`regression_metrics` with one row per named predictor, all from a single scan."""
     reports = (
         F.struct(F.lit(name).alias("predictor"), *regression_metrics(actual, predicted))
@@ -73,9 +76,9 @@ def against_actuals(past_forecast: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
-def top_products(rows: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
-    """The ``count`` products with the most ``actual_qty``, ranked; ties go to the lowest id."""
-    totals = rows.groupBy("product_id").agg(F.sum(ACTUAL).alias("total_qty"))
+def top_products(rows: DataFrame, quantity: str, count: int = TOP_PRODUCTS) -> DataFrame:
+    """The ``count`` products with the largest total, ranked; ties go to the lowest id."""
+    totals = rows.groupBy("product_id").agg(total(quantity).alias("total_qty"))
     leaders = totals.orderBy(F.desc("total_qty"), "product_id").limit(count).collect()
     return local_frame(
         rows.sparkSession,
@@ -88,7 +91,7 @@ def top_product_trends(rows: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """Daily actual and predicted totals of the best sellers among `residuals`, raw and smoothed."""
     week = in_date_order(["product_id"]).rowsBetween(1 - SMOOTHING_DAYS, 0)
     return (
-        rows.join(F.broadcast(top_products(rows, count)), "product_id")
+        rows.join(F.broadcast(top_products(rows, ACTUAL, count)), "product_id")
         .groupBy("product_id", "date", "product_rank")
         .agg(F.sum(ACTUAL).alias(ACTUAL), F.sum(PREDICTION).alias(PREDICTION))
         .withColumns(

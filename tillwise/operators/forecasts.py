@@ -93,13 +93,13 @@ def same_weekday_forecast(
     recent_weekday = F.when(recent.contains("date"), F.weekday("date"))
     per_weekday = (total(F.when(recent_weekday == day, F.col("qty"))) for day in range(7))
     date = span.following(horizon_days).date_at("ahead")
-    mean = F.get("weekday_qty", F.weekday(date)) / BASELINE_WEEKS
+    mean = F.greatest(F.get("weekday_qty", F.weekday(date)), F.lit(0)) / BASELINE_WEEKS
     return (
         product_sales(sales)
         .groupBy(*SERIES)
         .agg(F.array(*per_weekday).alias("weekday_qty"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
-        .select(*SERIES, date.alias("forecast_date"), F.greatest(mean, F.lit(0.0)).alias(PREDICTION))
+        .select(*SERIES, date.alias("forecast_date"), mean.alias(PREDICTION))
     )
 
 
@@ -112,7 +112,7 @@ def flag_high_demand(predictions: DataFrame) -> DataFrame:
 
 
 def flag_high_demand_approx(predictions: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Like `flag_high_demand` in one pass, by a ``p90_estimate`` within ``1 / accuracy`` in rank."""
+    """Like `flag_high_demand`, but by a ``p90_estimate`` within ``1 / accuracy`` in rank."""
     stored = checkpoint(predictions)
     sketch = F.percentile_approx(PREDICTION, float(HIGH_DEMAND_SHARE), accuracy)
     estimate = F.lit(stored.agg(sketch).first()[0]).cast("double")

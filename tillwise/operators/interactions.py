@@ -26,7 +26,8 @@ class QuantityMatrix(NamedTuple):
 
 def pair_totals(sales: DataFrame, *aggregates: Column) -> DataFrame:
     """Net ``total_qty`` per customer and product, over the sales that name both."""
-    return sales.dropna(subset=PAIR).groupBy(*PAIR).agg(total("qty").alias("total_qty"), *aggregates)
+    identified = sales.dropna(subset=PAIR)
+    return identified.groupBy(*PAIR).agg(total("qty").alias("total_qty"), *aggregates)
 
 
 def interactions(totals: DataFrame) -> DataFrame:

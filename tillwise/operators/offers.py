@@ -36,7 +36,7 @@ def add_product_names(offers: DataFrame, products: DataFrame) -> DataFrame:
 def margin_protected_offers(
     recommendations: DataFrame, promotions: DataFrame, segments: DataFrame
 ) -> DataFrame:
-    """Attach each product's deepest open discount, except for loyal customers who pay full price."""
+    """Attach each product's deepest open discount, but not for loyal full-price customers."""
     best = as_lookup(deepest_promotions(promotions, ["product_id"]))
     withheld = flag(F.col("promotion_id").isNotNull() & (F.col("segment") == FULL_PRICE_SEGMENT))
     granted = withheld == 0

@@ -20,7 +20,7 @@ _SKETCH_BITS = 13
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, distinct values and, for text, total characters of every column of every table."""
+    """Rows, nulls, distinct values and, for text, total characters of each table's columns."""
 
     def cells(name: str, table: DataFrame) -> DataFrame:
         # Adding zero turns -0.0 into 0.0, which is the same number with another spelling.

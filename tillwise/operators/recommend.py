@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.matrices import best_columns
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.histogram import BIN_COUNT, EqualWidthBins
+from tillwise.operators.interactions import PAIR
 from tillwise.operators.score_tiles import Tile, fits_broadcast, map_cell_tiles, map_tiles
 from tillwise.settings import SEED, TOP_K
 from tillwise.sources.schemas import SCHEMAS
@@ -26,15 +27,15 @@ _CLUSTERING_PASSES = 8
 
 
 def score_all_pairs(model: FactorModel) -> DataFrame:
-    """A ``score`` for every customer and product. The result has as many rows as both multiplied."""
+    """A ``score`` for every customer and product: as many rows as their numbers multiplied."""
 
     def list_scores(tile: Tile) -> pa.RecordBatch:
         scores = tile.scores()
         rows, columns = np.indices(scores.shape, dtype=np.int32).reshape(2, -1)
         return pa.record_batch(
             {
-                "customer_id": tile.customer_ids.take(rows),
-                "product_id": tile.product_ids.take(columns),
+                "customer_id": tile.customers.ids.take(rows),
+                "product_id": tile.products.ids.take(columns),
                 "score": scores.ravel(),
             }
         )
@@ -49,8 +50,8 @@ def score_histogram(model: FactorModel, count: int = BIN_COUNT) -> DataFrame:
         scores = tile.scores()
         return pa.record_batch({"score": [scores.min(), scores.max()]})
 
-    low, high = map_tiles(model, extremes, "score double").agg(F.min("score"), F.max("score")).first()
-    bins = EqualWidthBins.covering(low, high, count)
+    extent = map_tiles(model, extremes, "score double").agg(F.min("score"), F.max("score"))
+    bins = EqualWidthBins.covering(*extent.first(), count)
     thresholds = bins.thresholds()
 
     def tally(tile: Tile) -> pa.RecordBatch:
@@ -76,35 +77,38 @@ def approx_recommend_top_k(
     """Nearly `recommend_top_k`, scoring only the most promising part of the catalogue.
 
     Products are clustered into cells, and each customer searches the cells whose centres score best
-    for them. How many cells it takes to find ``recall`` of the true lists is measured on a sample of
-    customers. Scores are exact, and anyone whose list comes out short gets the exact search.
+    for them. How many cells it takes to find ``recall`` of the true lists is measured on a sample
+    of customers. Scores are exact, and anyone whose list comes out short gets the exact search.
     """
     if model.product_count <= max(k, 2):
         return recommend_top_k(model, bought, k)
-    bought = checkpoint(bought.select("customer_id", "product_id"))
+    bought = checkpoint(bought.select(*PAIR))
     products, centres = _cluster_products(model)
     probes = _cells_to_search(FactorModel(model.customers, products), centres, bought, k, recall)
 
-    visits = checkpoint(_best_cells(model.customers, centres, probes))
-    searchers = visits.join(model.customers, "customer_id").select("cell", "customer_id", "features")
+    visits = checkpoint(_best_cells(model.customers, centres, probes).drop("probe"))
+    searchers = visits.hint("merge").join(model.customers, "customer_id")
     best = map_cell_tiles(searchers, products, partial(_best_of_tile, k), _RANKED_SCHEMA, bought)
     length = F.count("*").over(Window.partitionBy("customer_id"))
-    full_lists = checkpoint(
-        _merge_lists(best, k).withColumn("length", length).where(F.col("length") == k).drop("length")
-    )
-    others = model.customers.join(full_lists.where(F.col("rank") == 1), "customer_id", "left_anti")
+    lists = _merge_lists(best, k).withColumn("length", length)
+    full_lists = checkpoint(lists.where(F.col("length") == k).drop("length"))
+
+    served = full_lists.where(F.col("rank") == 1)
+    others = checkpoint(model.customers.join(served, "customer_id", "left_anti"))
+    if others.isEmpty():
+        return full_lists
     return full_lists.unionByName(recommend_top_k(FactorModel(others, model.products), bought, k))
 
 
 def _best_of_tile(k: int, tile: Tile) -> pa.RecordBatch:
     rows, columns, ranks, scores = best_columns(
-        tile.customer_vectors, tile.product_vectors, tile.excluded, k
+        tile.customers.matrix, tile.products.matrix, tile.excluded, k
     )
     return pa.record_batch(
         {
-            "customer_id": tile.customer_ids.take(rows),
+            "customer_id": tile.customers.ids.take(rows),
             "rank": ranks.astype(np.int32),
-            "product_id": tile.product_ids.take(columns),
+            "product_id": tile.products.ids.take(columns),
             "raw_score": scores,
         }
     )

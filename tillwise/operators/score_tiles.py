@@ -6,7 +6,7 @@ the calculation keeps (a few best products, a few counts) leaves the task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,24 +17,32 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.matrices import list_sizes, to_matrix
 from tillwise.operators.factors import FactorModel
+from tillwise.operators.interactions import PAIR
 from tillwise.workspace import MAX_BROADCAST_BYTES, as_lookup, full_parallelism, local_frame
 
 # Customers, and products, that meet in one shuffled block.
 BLOCK_SIDE = 8192
-_TILE_SCORES = 1 << 20
+
+_BLOCK = ["cell", "row", "column"]
+_TILE_SCORES = 1 << 21
+
+
+class Vectors(NamedTuple):
+    """Ids and their vectors, row by row."""
+
+    ids: pa.Array
+    matrix: np.ndarray
 
 
 class Tile(NamedTuple):
-    """Some customers and some products, the latter in the order of their ids."""
+    """Some customers, some products in the order of their ids, and positions to pass over."""
 
-    customer_ids: pa.Array
-    customer_vectors: np.ndarray
-    product_ids: pa.Array
-    product_vectors: np.ndarray
+    customers: Vectors
+    products: Vectors
     excluded: tuple[np.ndarray, np.ndarray]
 
     def scores(self) -> np.ndarray:
-        return self.customer_vectors @ self.product_vectors.T
+        return self.customers.matrix @ self.products.matrix.T
 
 
 TileFunction = Callable[[Tile], pa.RecordBatch]
@@ -42,7 +50,7 @@ TileFunction = Callable[[Tile], pa.RecordBatch]
 
 def fits_broadcast(model: FactorModel) -> bool:
     """Whether every task can hold the whole catalogue, so that a customer is in only one tile."""
-    return model.product_count * (model.rank + 4) * 8 <= MAX_BROADCAST_BYTES
+    return model.product_bytes <= MAX_BROADCAST_BYTES
 
 
 def map_tiles(
@@ -55,16 +63,32 @@ def map_tiles(
     spark = model.customers.sparkSession
     if model.product_count == 0:
         return local_frame(spark, [], schema)
-    customers = model.customers.withColumn("cell", F.lit(0))
-    products = model.products.withColumn("cell", F.lit(0))
     if not fits_broadcast(model):
-        return map_cell_tiles(customers, products, function, schema, excluded)
+        one_cell = (side.withColumn("cell", F.lit(0)) for side in (model.customers, model.products))
+        return map_cell_tiles(*one_cell, function, schema, excluded)
+
+    shared = spark.sparkContext.broadcast(model.products.toArrow().sort_by("product_id"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        catalogue = _vectors(shared.value, "product_id")
+        for batch in batches:
+            own = _vectors(pa.table(batch), "customer_id")
+            rows = np.repeat(np.arange(len(batch)), list_sizes(batch["excluded"]))
+            yield from map(function, _tiles(own, catalogue, rows, batch["excluded"].flatten()))
 
-    catalogue = spark.sparkContext.broadcast(model.products.toArrow())
-    customers = customers.repartition(full_parallelism(spark), "customer_id")
-    return _attach_excluded(customers, products, excluded, []).mapInArrow(
-        lambda batches: map(function, _tiles(batches, catalogue.value)), schema
+    customers = model.customers.repartition(full_parallelism(spark), "customer_id")
+    if excluded is None:
+        nothing = F.array().cast("array<string>")
+        return customers.withColumn("excluded", nothing).mapInArrow(run, schema)
+
+    # Only products of the catalogue are listed, so its checked size also bounds each list.
+    lists = (
+        excluded.join(F.broadcast(model.products.select("product_id")), "product_id")
+        .repartition(full_parallelism(spark), "customer_id")
+        .groupBy("customer_id")
+        .agg(F.collect_list("product_id").alias("excluded"))
     )
+    return customers.join(lists.hint("merge"), "customer_id", "left").mapInArrow(run, schema)
 
 
 def map_cell_tiles(
@@ -76,64 +100,63 @@ def map_cell_tiles(
 ) -> DataFrame:
     """Like `map_tiles` for any size of catalogue, pairing only rows that share a ``cell``.
 
-    Both sides of a cell are hashed into as many parts as their sizes need, so a crowded cell
-    becomes more blocks and never a larger one.
+    A cell's customers are hashed into rows of blocks and its products into columns, as many as
+    their numbers need. So a crowded cell becomes more blocks and never a larger one.
     """
-
-    def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_SIDE).alias(name))
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def place(side: DataFrame, key: str, part: str) -> DataFrame:
-        return (
-            side.join(layout, "cell")
-            .repartition(full_parallelism(side.sparkSession), key)
-            .withColumn(part, F.pmod(F.xxhash64(key), F.col(f"{part}s")))
-        )
-
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        results = [function(tile) for tile in _tiles(left.to_batches(), right)]
-        return pa.Table.from_batches(results) if results else pa.table({})
-
-    layout = as_lookup(parts(customers, "rows").join(parts(products, "columns"), "cell"))
-    products = place(products, "product_id", "column")
-    customers = place(customers, "customer_id", "row").withColumn("column", every("columns"))
-    customers = _attach_excluded(customers, products, excluded, ["cell", "column"])
-
-    block = ["cell", "row", "column"]
-    left = customers.select(*block, "customer_id", "features", "excluded")
-    right = products.withColumn("row", every("rows")).select(*block, "product_id", "features")
-    return left.groupBy(*block).cogroup(right.groupBy(*block)).applyInArrow(run, schema)
-
-
-def _attach_excluded(
-    customers: DataFrame, products: DataFrame, excluded: DataFrame | None, part: list[str]
-) -> DataFrame:
-    """List each customer's excluded products per ``part`` of the catalogue, which bounds a list."""
-    if excluded is None:
-        return customers.withColumn("excluded", F.array().cast("array<string>"))
-    lists = (
-        excluded.join(products.select("product_id", *part), "product_id")
-        .groupBy("customer_id", *part)
-        .agg(F.collect_list("product_id").alias("excluded"))
+    partitions = full_parallelism(customers.sparkSession)
+    layout = as_lookup(_parts(customers, "rows").join(_parts(products, "columns"), "cell"))
+    own_row = F.pmod(F.xxhash64("customer_id"), F.col("rows")).alias("row")
+    own_column = F.pmod(F.xxhash64("product_id"), F.col("columns")).alias("column")
+
+    products = products.join(layout, "cell")
+    left = customers.join(layout, "cell").select(
+        "cell", own_row, _each_of("columns").alias("column"), "customer_id", "features"
+    )
+    right = products.repartition(partitions, "product_id").select(
+        "cell", _each_of("rows").alias("row"), own_column, "product_id", "features"
     )
-    return customers.join(lists.hint("merge"), ["customer_id", *part], "left")
-
-
-def _tiles(customers: Iterable[pa.RecordBatch], products: pa.Table) -> Iterator[Tile]:
-    if not len(products):
-        return
-    products = products.sort_by("product_id")
-    ids = products["product_id"].combine_chunks()
-    rank = len(products["features"][0])
-    vectors = to_matrix(products["features"], rank)
-    step = max(_TILE_SCORES // len(ids), 1)
-    for batch in customers:
-        for offset in range(0, len(batch), step):
-            part = batch.slice(offset, step)
-            rows = np.repeat(np.arange(len(part)), list_sizes(part["excluded"]))
-            columns = pc.index_in(part["excluded"].flatten(), ids).to_numpy()
-            own_vectors = to_matrix(part["features"], rank)
-            yield Tile(part["customer_id"], own_vectors, ids, vectors, (rows, columns))
+    # An excluded pair travels to its one block as a further row among the products.
+    right = right.withColumn("customer_id", F.lit(None).cast("string"))
+    if excluded is not None:
+        placed = excluded.select(*PAIR).join(products, "product_id")
+        pairs = placed.select("cell", own_row, own_column, *PAIR)
+        right = right.unionByName(pairs, allowMissingColumns=True)
+
+    def run(block_customers: pa.Table, others: pa.Table) -> pa.Table:
+        is_pair = others["customer_id"].is_valid()
+        block_products, barred = others.filter(pc.invert(is_pair)), others.filter(is_pair)
+        if not len(block_customers) or not len(block_products):
+            return pa.table({})
+        own = _vectors(block_customers, "customer_id")
+        catalogue = _vectors(block_products.sort_by("product_id"), "product_id")
+        rows = pc.index_in(barred["customer_id"], own.ids).fill_null(-1).to_numpy()
+        tiles = _tiles(own, catalogue, rows, barred["product_id"])
+        return pa.Table.from_batches(map(function, tiles))
+
+    left, right = (side.repartition(partitions, *_BLOCK).groupBy(*_BLOCK) for side in (left, right))
+    return left.cogroup(right).applyInArrow(run, schema)
+
+
+def _parts(side: DataFrame, name: str) -> DataFrame:
+    return side.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_SIDE).alias(name))
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _vectors(table: pa.Table, key: str) -> Vectors:
+    rank = len(table["features"][0])
+    return Vectors(table[key].combine_chunks(), to_matrix(table["features"], rank))
+
+
+def _tiles(
+    customers: Vectors, products: Vectors, excluded_rows: np.ndarray, excluded_ids: pa.Array
+) -> Iterator[Tile]:
+    excluded_columns = pc.index_in(excluded_ids, products.ids).to_numpy()
+    step = max(_TILE_SCORES // len(products.ids), 1)
+    for start in range(0, len(customers.ids), step):
+        part = slice(start, start + step)
+        inside = (excluded_rows >= part.start) & (excluded_rows < part.stop)
+        excluded = (excluded_rows[inside] - start, excluded_columns[inside])
+        yield Tile(Vectors(customers.ids[part], customers.matrix[part]), products, excluded)

@@ -33,7 +33,13 @@ NAMED_SCORES = {
     "Lost": ("111",),
 }
 # All other scores go by the sum of their digits: the first name whose least sum they reach.
-NAMES_BY_SUM = {"Loyal": 9, "Potential Loyalists": 8, "Need Attention": 6, "Hibernating": 5, "Lost": 3}
+NAMES_BY_SUM = {
+    "Loyal": 9,
+    "Potential Loyalists": 8,
+    "Need Attention": 6,
+    "Hibernating": 5,
+    "Lost": 3,
+}
 
 FULL_PRICE_SEGMENT = "loyal_full_price"
 
@@ -84,7 +90,7 @@ def add_rfm_labels(
 
 
 def add_estimated_sensitivity(scored: DataFrame) -> DataFrame:
-    """Guess ``promo_sensitivity`` from spend: 1 in the lowest quartile, down to 0 in the highest."""
+    """Guess ``promo_sensitivity`` from spend: 1 in the lowest quartile, 0 in the highest."""
     highest = F.lit(scored.agg(F.max("m_quartile")).first()[0]).cast("int")
     spend_level = F.try_divide(F.col("m_quartile") - 1, highest - 1)
     return scored.withColumn("promo_sensitivity", 1 - spend_level)
@@ -149,7 +155,8 @@ def segment_migration(sales: DataFrame, days: int) -> DataFrame:
     """
 
     def labels(segments: DataFrame, name: str) -> DataFrame:
-        return segments.select("customer_id", F.coalesce("rfm_segment", F.lit("unscored")).alias(name))
+        label = F.coalesce("rfm_segment", F.lit("unscored"))
+        return segments.select("customer_id", label.alias(name))
 
     cutoff = F.date_sub(last_sale_date(sales), days)
     before = rfm_segments(sales.where(sale_date() <= cutoff), as_of=F.date_add(cutoff, 1))

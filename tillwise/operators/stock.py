@@ -91,20 +91,14 @@ def stockout_risk(
     rate_days: int = RATE_OF_SALE_DAYS,
 ) -> DataFrame:
     """Set each pair's unexpired stock against the horizon's demand at the recent rate of sale."""
-    is_recent = F.col("age").between(0, rate_days - 1)
-    recent = (
-        product_sales(sales)
-        .withColumn("age", F.datediff(F.lit(today), "date"))
-        .groupBy(*SERIES)
-        .agg(total(F.when(is_recent, F.col("qty"))).alias("recent_qty"))
-    )
     in_stock = (
         sell_through.where(F.col("expired") == 0)
         .groupBy(*SERIES)
         .agg(F.sum("remaining_qty").alias("on_hand_qty"))
     )
     on_hand = or_zero("on_hand_qty")
-    expected = F.greatest("recent_qty", F.lit(0)) * horizon_days / rate_days
+    expected = F.col("recent_qty") * horizon_days / rate_days
+    recent = _recent_sales(sales, today, rate_days)
     return recent.join(in_stock, SERIES, "left").select(
         *SERIES,
         on_hand.alias("on_hand_qty"),
@@ -113,3 +107,46 @@ def stockout_risk(
         flag(expected > on_hand).alias("at_risk"),
         F.try_divide(horizon_days * on_hand, expected).alias("days_of_cover"),
     )
+
+
+def expiring_stock_risk(
+    sales: DataFrame,
+    sell_through: DataFrame,
+    today: dt.date | Column,
+    horizon_days: int = HORIZON_DAYS,
+    rate_days: int = RATE_OF_SALE_DAYS,
+) -> DataFrame:
+    """The stock that expires within the horizon, and how much of it will not have sold by then.
+
+    One row per pair and expiry day. Stock is taken to sell at the recent rate from tomorrow on,
+    the soonest expiry first. The waste up to any day is then the largest excess of stock over
+    demand so far, and ``surplus_qty`` is what that day adds to it.
+    """
+    expiring = (
+        sell_through.withColumn("days_left", F.datediff("expire_date", F.lit(today)))
+        .where(F.col("days_left").between(0, horizon_days) & (F.col("remaining_qty") > 0))
+        .where(F.col("product_id").isNotNull())
+        .groupBy(*SERIES, "expire_date", "days_left")
+        .agg(F.sum("remaining_qty").alias("remaining_qty"))
+    )
+    soonest_first = Window.partitionBy(*SERIES).orderBy("expire_date")
+    demand = or_zero("recent_qty") * F.col("days_left") / rate_days
+    excess = F.greatest(F.sum("remaining_qty").over(soonest_first) - demand, F.lit(0.0))
+    surplus = F.col("waste") - F.lag("waste", 1, 0.0).over(soonest_first)
+    return (
+        expiring.join(_recent_sales(sales, today, rate_days), SERIES, "left")
+        .withColumn("excess", excess)
+        .withColumn("waste", F.max("excess").over(soonest_first))
+        .select(*expiring.columns, surplus.alias("surplus_qty"))
+    )
+
+
+def _recent_sales(sales: DataFrame, today: dt.date | Column, days: int) -> DataFrame:
+    """Every selling pair's net units over the ``days`` days that end today, at least 0."""
+    recent_qty = total(F.when(F.col("age").between(0, days - 1), F.col("qty")))
+    return (
+        product_sales(sales)
+        .withColumn("age", F.datediff(F.lit(today), "date"))
+        .groupBy(*SERIES)
+        .agg(F.greatest(recent_qty, F.lit(0)).alias("recent_qty"))
+    )

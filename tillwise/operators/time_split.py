@@ -32,11 +32,11 @@ class TimeSplit:
     def label(self) -> Column:
         """``warmup``, ``train``, ``validation`` or ``test`` for a row of the panel."""
         order = ["date", *SERIES]
-        boundary = (F.lit(value).alias(name) for name, value in zip(order, self.first_validation_row))
+        cut = (F.lit(value).alias(name) for name, value in zip(order, self.first_validation_row))
         return (
             F.when(F.col("date") < self.fitting_days.first, "warmup")
             .when(F.col("date") > self.fitting_days.last, "test")
-            .when(F.struct(*order) >= F.struct(*boundary), "validation")
+            .when(F.struct(*order) >= F.struct(*cut), "validation")
             .otherwise("train")
         )
 

@@ -119,7 +119,8 @@ class DemandStudy:
         horizon = self.split.fitting_days.following(self.settings.horizon_days)
         rows = carry_forward(self._snapshot(self.cutoff), horizon.days)
         actuals = self.features.where(horizon.contains("date"))
-        return forecast_errors.against_actuals(forecasts.forecast(self.model.predict, rows), actuals)
+        past_forecast = forecasts.forecast(self.model.predict, rows)
+        return forecast_errors.against_actuals(past_forecast, actuals)
 
     def _snapshot(self, day: dt.date) -> DataFrame:
         return self.features.where(F.col("date") == day)

@@ -11,14 +11,13 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import forecasts
+from tillwise.operators import forecast_errors, forecasts
 from tillwise.operators.demand_model import PREDICTION
-from tillwise.operators.forecast_errors import compare_predictors
 from tillwise.operators.forecasts import FORECAST_KEY
 from tillwise.operators.history import add_history_features
-from tillwise.operators.panel import TARGET, demand_panel, demand_span
+from tillwise.operators.panel import TARGET, demand_panel, demand_span, product_sales
 from tillwise.plans.demand_study import DEMAND_JOB, DemandStudy, publish_demand_forecast
-from tillwise.settings import DemandSettings
+from tillwise.settings import TEST_DAYS, DemandSettings
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import RetailTables
 
@@ -85,6 +84,13 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir).backtest()
 
 
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products with the most units sold in the last 60 days."""
+    sales = RetailTables(spark, data_dir).sales
+    recent = product_sales(sales).where(demand_span(sales).tail(TEST_DAYS).contains("date"))
+    return forecast_errors.top_products(recent, "qty")
+
+
 def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors of four naive one-day-ahead forecasts: the yardsticks for the trained model."""
     settings = DemandSettings()
@@ -94,7 +100,7 @@ def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = demand_panel(sales, span.tail(settings.test_days + settings.lookback_days))
     test_rows = add_history_features(panel).where(test_days.contains("date"))
     predictors = {name: F.col(name) for name in NAIVE_PREDICTORS}
-    return compare_predictors(test_rows, F.col(TARGET), predictors)
+    return forecast_errors.compare_predictors(test_rows, F.col(TARGET), predictors)
 
 
 def baseline_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The model-free results of `tillwise.plans.forecasting`, stated in DuckDB SQL."""
 
 from tillwise.plans.features_sql import LAG_FEATURES, ROLLING_FEATURES
-from tillwise.plans.shared_sql import DEMAND_PANEL
+from tillwise.plans.shared_sql import DAILY_DEMAND, DEMAND_PANEL
 
 
 def _metrics(predictor: str) -> str:
@@ -15,6 +15,14 @@ def _metrics(predictor: str) -> str:
     """
 
 
+TOP_PRODUCTS = f"""
+SELECT (row_number() OVER (ORDER BY sum(daily_qty) DESC, product_id))::INT AS product_rank,
+       product_id, sum(daily_qty)::BIGINT AS total_qty
+FROM (FROM ({DAILY_DEMAND}) QUALIFY date > max(date) OVER () - 60)
+GROUP BY product_id
+QUALIFY product_rank <= 5
+"""
+
 BASELINE_FORECAST_METRICS = f"""
 WITH test AS MATERIALIZED (
     SELECT *

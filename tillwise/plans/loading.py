@@ -35,7 +35,9 @@ def retail_tables_csv_export_load(
     return profile_columns(dict(zip(RETAIL_SCHEMAS, loaded)))
 
 
-def sales_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate raw till lines; store the good ones as typed sales and quarantine the rest."""
     parsed = checkpoint(parse_till_lines(RetailTables(spark, data_dir).load("sales_csv_lines")))
     run = Outputs(spark, output_dir).start_run("sales_csv_ingest")
@@ -45,7 +47,9 @@ def sales_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     return parsed.drop("line")
 
 
-def sales_csv_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_csv_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge new and corrected till lines into a stored table with one row per transaction.
 
     The first run fills the table from the loaded sales. Running again changes nothing.
@@ -78,7 +82,7 @@ def merge_deliveries(stored: KeyedTable, sales: DataFrame, through: dt.date) ->
 def daily_demand_nightly_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the newest delivery, late rows included, into stored daily demand; show what changed."""
+    """Merge the newest delivery, late rows too, into stored daily demand; show what changed."""
     sales = RetailTables(spark, data_dir).sales
     stored = KeyedTable(spark, Outputs(spark, output_dir).path("daily_demand"), SERIES_DAY)
     newest = date_span(sales, F.col("load_date")).last

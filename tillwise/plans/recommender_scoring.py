@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators import offers, recommend
-from tillwise.operators.factors import FactorModel
+from tillwise.operators.factors import FactorModel, popularity_model
 from tillwise.operators.interactions import PAIR, hold_out_recent
 from tillwise.operators.ranking_metrics import evaluate_recommender
 from tillwise.operators.segments import customer_segments
@@ -63,6 +64,14 @@ def saved_model_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return evaluate_recommender(FactorModel.load(spark, data_dir), split).drop("held_out_pairs")
 
 
+def popularity_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same test for plain best-seller lists: the yardstick that a recommender has to beat."""
+    tables = RetailTables(spark, data_dir)
+    split = hold_out_recent(tables.sales, TEST_DAYS)
+    model = popularity_model(tables.load("customer_factors"), split.where(F.col("is_test") == 0))
+    return evaluate_recommender(model, split).drop("held_out_pairs")
+
+
 def margin_protected_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-5 lists with their deepest discounts, withheld from loyal full-price customers."""
     return offers.margin_protected_offers(

@@ -43,18 +43,46 @@ FROM (SELECT *, unnest(range(1, 61))::INT AS bin FROM extent) LEFT JOIN counts U
 """
 
 
-def _top_five_outside(pairs: str) -> str:
+def _top_five(scores: str, outside: str) -> str:
     return f"""
     SELECT customer_id,
            (row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id))::INT
            AS rank,
            product_id, score AS raw_score
-    FROM ({SCORE_ALL_PAIRS}) ANTI JOIN ({pairs}) USING (customer_id, product_id)
+    FROM ({scores}) ANTI JOIN ({outside}) USING (customer_id, product_id)
     QUALIFY rank <= 5
     """
 
 
-RECOMMEND_TOP_K = _top_five_outside(INTERACTIONS)
+def _ranking_metrics(scores: str) -> str:
+    return f"""
+    WITH bought AS (SELECT *, first_sale_date > {LAST_SALE_DATE} - 60 AS is_new
+                    FROM ({PAIR_TOTALS}) WHERE total_qty > 0),
+         earlier AS (FROM bought WHERE NOT is_new),
+         scores AS ({scores}),
+         tested AS (SELECT customer_id, count(*) AS relevant
+                    FROM bought SEMI JOIN customer_factors USING (customer_id)
+                    WHERE is_new GROUP BY ALL),
+         lists AS (SELECT *
+                   FROM tested
+                   LEFT JOIN ({_top_five("FROM scores", "FROM earlier")}) USING (customer_id)
+                   LEFT JOIN bought USING (customer_id, product_id)),
+         judged AS (SELECT customer_id, relevant, count(is_new) AS hits,
+                           sum(if(is_new, 1 / log2(rank + 1), 0)) AS gain
+                    FROM lists GROUP BY ALL)
+    SELECT coalesce(avg(hits / 5), 0) AS precision_at_k,
+           coalesce(avg(hits / relevant), 0) AS recall_at_k,
+           coalesce(avg(gain / list_sum([1 / log2(i + 2) FOR i IN range(least(relevant, 5))])), 0)
+           AS ndcg_at_k,
+           coalesce(avg((hits > 0)::INT), 0) AS hit_rate_at_k,
+           (SELECT count(DISTINCT product_id) FROM lists)
+           / (SELECT greatest(count(DISTINCT product_id), 1) FROM scores) AS coverage,
+           count(*) AS evaluated_users
+    FROM judged
+    """
+
+
+RECOMMEND_TOP_K = _top_five(SCORE_ALL_PAIRS, INTERACTIONS)
 
 RECOMMEND_PROMOTIONS = f"""
 SELECT customer_id, product_id, promotion_id AS recommended_promotion_id,
@@ -65,29 +93,12 @@ LEFT JOIN ({OPEN_PROMOTIONS}) USING (product_id)
 LEFT JOIN product_master USING (product_id)
 """
 
-SAVED_MODEL_RANKING_METRICS = f"""
-WITH bought AS (SELECT *, first_sale_date > {LAST_SALE_DATE} - 60 AS is_new
-                FROM ({PAIR_TOTALS}) WHERE total_qty > 0),
-     tested AS (SELECT customer_id, count(*) AS relevant
-                FROM bought SEMI JOIN customer_factors USING (customer_id)
-                WHERE is_new GROUP BY ALL),
-     lists AS (SELECT *
-               FROM tested
-               LEFT JOIN ({_top_five_outside("FROM bought WHERE NOT is_new")}) USING (customer_id)
-               LEFT JOIN bought USING (customer_id, product_id)),
-     judged AS (SELECT customer_id, relevant, count(is_new) AS hits,
-                       sum(if(is_new, 1 / log2(rank + 1), 0)) AS gain
-                FROM lists GROUP BY ALL)
-SELECT coalesce(avg(hits / 5), 0) AS precision_at_k,
-       coalesce(avg(hits / relevant), 0) AS recall_at_k,
-       coalesce(avg(gain / list_sum([1 / log2(i + 2) FOR i IN range(least(relevant, 5))])), 0)
-       AS ndcg_at_k,
-       coalesce(avg((hits > 0)::INT), 0) AS hit_rate_at_k,
-       (SELECT count(DISTINCT product_id) FROM lists)
-       / (SELECT greatest(count(*), 1) FROM product_factors) AS coverage,
-       count(*) AS evaluated_users
-FROM judged
-"""
+SAVED_MODEL_RANKING_METRICS = _ranking_metrics(SCORE_ALL_PAIRS)
+
+POPULARITY_RANKING_METRICS = _ranking_metrics("""
+SELECT customer_id, product_id, score
+FROM customer_factors, (SELECT product_id, count(*) AS score FROM earlier GROUP BY ALL)
+""")
 
 MARGIN_PROTECTED_OFFERS = f"""
 WITH best AS (

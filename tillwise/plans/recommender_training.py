@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import last_sale_date
-from tillwise.operators import als
 from tillwise.operators import interactions as purchases
+from tillwise.operators.als import training as als
+from tillwise.operators.als.weighted import train_weighted_als
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.interactions import PAIR
 from tillwise.operators.offers import add_product_names, promotion_offers
@@ -135,6 +136,12 @@ def als_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return RecommenderStudy.fit(RetailTables(spark, data_dir).sales).metrics()
 
 
+def weighted_als_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same hold-out test for MLlib's ALS, whose penalty grows with the number of ratings."""
+    split = interaction_holdout(spark, data_dir)
+    return evaluate_recommender(train_weighted_als(split.where(F.col("is_test") == 0)), split)
+
+
 def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the saved recommender with five epochs on current sales."""
     saved = FactorModel.load(spark, data_dir)
@@ -144,8 +151,8 @@ def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_in_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for the buyers whom the saved recommender does not know, without retraining."""
-    saved = FactorModel.load(spark, data_dir)
-    return als.fold_in_customers(interactions(spark, data_dir), saved, RecommenderSettings().penalty)
+    saved, bought = FactorModel.load(spark, data_dir), interactions(spark, data_dir)
+    return als.fold_in_customers(bought, saved, RecommenderSettings().penalty)
 
 
 def _fit_all_purchases(spark: SparkSession, data_dir: str) -> als.AlsFit:

@@ -49,3 +49,10 @@ def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each product's unexpired stock in each store will cover the next 14 days."""
     sold = RetailTables(spark, data_dir).sales
     return stock.stockout_risk(sold, batch_sell_through(spark, data_dir), last_sale_date(sold))
+
+
+def expiring_stock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock that expires within 14 days and the part that will not sell: what to mark down."""
+    sold = RetailTables(spark, data_dir).sales
+    lots = batch_sell_through(spark, data_dir)
+    return stock.expiring_stock_risk(sold, lots, last_sale_date(sold))

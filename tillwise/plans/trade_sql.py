@@ -107,3 +107,25 @@ SELECT product_id, store_id, coalesce(unexpired, 0)::BIGINT AS on_hand_qty, expe
        14 * on_hand_qty / nullif(expected_qty, 0) AS days_of_cover
 FROM rates LEFT JOIN stock USING (product_id, store_id)
 """
+
+EXPIRING_STOCK_RISK = f"""
+WITH RECURSIVE expiring AS MATERIALIZED (
+    SELECT product_id, store_id, expire_date, (expire_date - {LAST_SALE_DATE})::INT AS days_left,
+           sum(remaining_qty)::BIGINT AS remaining_qty, coalesce(max(expected_qty), 0) / 14 AS rate,
+           row_number() OVER (PARTITION BY product_id, store_id ORDER BY expire_date) AS turn
+    FROM ({BATCH_SELL_THROUGH}) LEFT JOIN ({STOCKOUT_RISK}) USING (product_id, store_id)
+    WHERE product_id IS NOT NULL AND remaining_qty > 0
+      AND expire_date - {LAST_SALE_DATE} BETWEEN 0 AND 14
+    GROUP BY product_id, store_id, expire_date
+), sold AS (
+    SELECT *, 0::DOUBLE AS sold_before, least(remaining_qty, rate * days_left) AS sold_after
+    FROM expiring WHERE turn = 1
+    UNION ALL
+    SELECT e.*, sold_after, least(sold_after + e.remaining_qty, e.rate * e.days_left)
+    FROM expiring e
+    JOIN sold s ON s.product_id = e.product_id AND s.store_id = e.store_id AND s.turn = e.turn - 1
+)
+SELECT product_id, store_id, expire_date, days_left, remaining_qty,
+       remaining_qty - (sold_after - sold_before) AS surplus_qty
+FROM sold
+"""

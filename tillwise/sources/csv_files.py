@@ -55,8 +55,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
     if required := [name for name in missing if name not in OPTIONAL_COLUMNS]:
         raise ValueError(f"{path} lacks the columns {', '.join(required)}")
 
-    in_file_order = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    loaded = spark.read.options(**options).schema(in_file_order).csv(path)
-    return loaded.withColumns({name: F.lit(None).cast(types[name]) for name in missing}).select(
-        *types
-    )
+    in_file_order = [StructField(name, types.get(name, StringType())) for name in header]
+    loaded = spark.read.options(**options).schema(StructType(in_file_order)).csv(path)
+    absent = {name: F.lit(None).cast(types[name]) for name in missing}
+    return loaded.withColumns(absent).select(*types)

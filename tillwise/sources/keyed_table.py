@@ -60,11 +60,11 @@ class KeyedTable:
         if len(live) == 1:
             return snapshot
 
-        reader = self._spark.read.schema(snapshot.schema)
-        changes = reduce(
-            DataFrame.unionByName,
-            (reader.parquet(self._path(c)).withColumn("_commit", F.lit(c.number)) for c in live[1:]),
-        )
+        def read_changes(commit: _Commit) -> DataFrame:
+            rows = self._spark.read.schema(snapshot.schema).parquet(self._path(commit))
+            return rows.withColumn("_commit", F.lit(commit.number))
+
+        changes = reduce(DataFrame.unionByName, map(read_changes, live[1:]))
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_commit"))
         newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self._keys]

@@ -18,11 +18,14 @@ ACCEPTED = "ok"
 _HEADER = ",".join(SALE_COLUMNS)
 _REQUIRED = ("transaction_id", "datetime", "store_id")
 
+# A byte-order mark at the start of a line, or a carriage return at its end.
+_LINE_EDGES = r"\A\uFEFF|\r\z"
 # An RFC 4180 field. The quantifiers are possessive, so very long fields need no backtracking.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_DATETIME = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
-_PRICE = r"\A-?\d+(?:\.\d\d?)?\z"
+# In each of these, the first group is the value.
+_DATETIME = r"\A((?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)\z"
+_PRICE = r"\A(-?\d+(?:\.\d\d?)?)\z"
 _QUANTITY = r"\A(-?\d+)(?:\.0)?\z"
 
 
@@ -32,17 +35,20 @@ def parse_till_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are dropped. The other statuses, of which the first that applies is
     given, are ``bad_shape``, ``missing_required``, ``bad_datetime`` and ``bad_number``.
     """
-    text = F.regexp_replace("line", "\\A\ufeff|\r\\z", "")
     raw = {name: F.col(f"raw_{name}") for name in SALE_COLUMNS}
-    typed = raw | {
-        "datetime": F.when(raw["datetime"].rlike(_DATETIME), raw["datetime"]).try_cast("timestamp_ntz"),
-        "price": F.when(raw["price"].rlike(_PRICE), raw["price"]).try_cast("double"),
-        "qty": F.regexp_extract(raw["qty"], _QUANTITY, 1).try_cast("int"),
-    }
+
+    def written_as(name: str, pattern: str, data_type: str) -> Column:
+        return F.regexp_extract(raw[name], pattern, 1).try_cast(data_type)
 
     def unreadable(name: str) -> Column:
         return raw[name].isNotNull() & F.col(name).isNull()
 
+    unquoted = {f"raw_{name}": _field_value(index) for index, name in enumerate(SALE_COLUMNS)}
+    typed = raw | {
+        "datetime": written_as("datetime", _DATETIME, "timestamp_ntz"),
+        "price": written_as("price", _PRICE, "double"),
+        "qty": written_as("qty", _QUANTITY, "int"),
+    }
     status = (
         F.when(~F.array_size("fields").eqNullSafe(len(SALE_COLUMNS)), "bad_shape")
         .when(F.concat(*(raw[name] for name in _REQUIRED)).isNull(), "missing_required")
@@ -50,19 +56,16 @@ def parse_till_lines(lines: DataFrame) -> DataFrame:
         .when(unreadable("price") | unreadable("qty"), "bad_number")
         .otherwise(ACCEPTED)
     )
+    is_accepted = F.col("status") == ACCEPTED
     return (
-        lines.withColumn("text", text)
+        lines.withColumn("text", F.regexp_replace("line", _LINE_EDGES, ""))
         .where(~F.col("text").isin("", _HEADER))
         .withColumn("fields", _split_fields(F.col("text")))
-        .withColumns({f"raw_{name}": _field_value(index) for index, name in enumerate(SALE_COLUMNS)})
+        .withColumns(unquoted)
         .withColumns(typed)
         .withColumn("status", status)
-        .select(
-            *LINE_KEY,
-            "line",
-            "status",
-            *(F.when(F.col("status") == ACCEPTED, F.col(name)).alias(name) for name in SALE_COLUMNS),
-        )
+        .withColumns({name: F.when(is_accepted, F.col(name)) for name in SALE_COLUMNS})
+        .select(*LINE_KEY, "line", "status", *SALE_COLUMNS)
     )
 
 

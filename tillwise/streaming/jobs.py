@@ -22,7 +22,7 @@ from tillwise.operators.quality import delivery_fault_counts, known_keys
 from tillwise.operators.sales import latest_versions
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import RetailTables
-from tillwise.streaming.runner import accumulate_stream, read_stream, upsert_stream
+from tillwise.streaming.runner import accumulate_stream, first_sightings, read_stream, upsert_stream
 
 
 def stream_daily_demand(
@@ -53,9 +53,9 @@ def stream_customer_rfm(
     """
     sales = read_stream(spark, data_dir, "sales_transactions")
     amounts = sales.select("customer_id", "datetime", sale_cents().alias("cents"))
-    first_sightings = card_sales(sales).select("customer_id", "transaction_id").dropDuplicates()
+    new_transactions = first_sightings(card_sales(sales).select("customer_id", "transaction_id"))
     figures = (
-        amounts.unionByName(first_sightings, allowMissingColumns=True)
+        amounts.unionByName(new_transactions, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
             F.max("datetime").alias("last_purchase"),

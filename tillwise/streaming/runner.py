@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.merging import count_changes
@@ -42,6 +43,21 @@ def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     )
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, however much later its copies come.
+
+    Unlike an aggregation, ``dropDuplicates`` shuffles every input row. Copies within an Arrow batch
+    are dropped before that, so a row that is resent endlessly cannot swamp one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+
+
 def upsert_stream(
     stream: DataFrame, folder: str, keys: Sequence[str], prepare: BatchStep = lambda rows: rows
 ) -> DataFrame:
