@@ -3,20 +3,22 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparison import column_by, rows_of
+from tests.comparison import assert_same_table, column_by, rows_of
 from tests.sample_tables import at, day, sale
 from tillwise.functions.calendar import DateSpan
 from tillwise.operators import panel
 from tillwise.operators.encoding import CategoryCodes, feature_names
 from tillwise.operators.expiry import add_expiry_features
-from tillwise.operators.history import add_history_features
+from tillwise.operators.history import add_history_features, in_date_order, next_day_features
 from tillwise.operators.promotions import add_promotion_features
 from tillwise.operators.time_split import NotEnoughHistory, plan_time_split
 from tillwise.plans.features import demand_model_matrix, demand_time_split
 from tillwise.settings import DemandSettings
 from tillwise.sources.schemas import SCHEMAS
+from tillwise.sources.tables import RetailTables
 
 SIX_DAYS = DateSpan(day(1), day(6))
 
@@ -96,6 +98,21 @@ def test_history_features_equal_pandas_for_any_target_and_keys(spark, windows):
             np.testing.assert_allclose(result[f"rolling_{statistic}_{size}"], column, rtol=1e-7)
 
 
+def test_features_from_an_array_of_earlier_days_equal_those_from_windows(spark, awkward_dir):
+    sales = RetailTables(spark, awkward_dir).sales
+    days = panel.demand_panel(sales, panel.demand_span(sales))
+    days = days.withColumn("daily_qty", F.col("daily_qty").cast("double"))
+    before = in_date_order().rowsBetween(Window.unboundedPreceding, -1)
+    from_arrays = (
+        days.withColumn("earlier", F.reverse(F.collect_list("daily_qty").over(before)))
+        .where(F.size("earlier") > 0)
+        .withColumns(next_day_features(F.col("earlier")))
+        .drop("earlier")
+    )
+    from_windows = add_history_features(days).where(F.col("lag_1").isNotNull())
+    assert_same_table(from_arrays.toArrow(), from_windows.toArrow())
+
+
 def test_a_day_does_not_affect_its_own_or_earlier_features(six_days):
     spike = F.when(F.col("date") == day(4), 99).otherwise(F.col("daily_qty"))
     plain, spiked = (

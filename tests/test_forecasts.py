@@ -79,6 +79,7 @@ def test_the_recursive_forecast_feeds_on_its_own_predictions(inputs, awkward_dir
     formula = "lag_1 / 2 + lag_3 + rolling_mean_7 - rolling_std_28 / 4 + is_weekend"
     result = forecasts.recursive_forecast(
         lambda rows: rows.withColumn("predicted_qty", F.expr(formula)),
+        forecasts.planned_rows(demand_features(inputs, last_days=1), inputs, 5),
         inputs,
         DemandSettings(horizon_days=5),
     )

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.settings import BoostingSettings
-from tillwise.workspace import local_frame, shared_folder
+from tillwise.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -91,12 +91,9 @@ def best_tree_count(errors: Sequence[float]) -> int:
 def fit_boosted_trees(
     train: DataFrame, validation: DataFrame, settings: BoostingSettings = BoostingSettings()
 ) -> tuple[BoostedTrees, BoostingReport]:
-    """Fit ``label`` from ``features`` (doubles without nulls) and keep the best number of trees.
-
-    Both frames are read many times and should be stored.
-    """
+    """Fit ``label`` from ``features`` (doubles without nulls) and keep the best number of trees."""
     grower = _TreeGrower(train, settings)
-    held_out = grower.as_examples(validation, F.col("label") - grower.mean)
+    held_out = checkpoint(grower.as_examples(validation, F.col("label") - grower.mean))
     validation_rows, baseline_mse = held_out.agg(F.count("*"), F.avg(F.pow("label", 2))).first()
     if not validation_rows:
         raise ValueError("There are no rows to validate on.")
@@ -119,19 +116,20 @@ class _TreeGrower:
 
     def __init__(self, train: DataFrame, settings: BoostingSettings) -> None:
         self._spark = train.sparkSession
-        self._train = train
+        self._train = checkpoint(train.withColumn("row", F.monotonically_increasing_id()))
         self._settings = settings
         self._trees: list[DecisionTreeRegressionModel] = []
-        self.rows, self.mean, self._variance, self._some_features = train.agg(
-            F.count("*"), F.avg("label"), F.var_pop("label"), F.min("features")
+        self.rows, self.mean, self._variance, self._features, self._first_row = self._train.agg(
+            F.count("*"),
+            F.avg("label"),
+            F.var_pop("label"),
+            F.max(F.size("features")),
+            F.min("row"),
         ).first()
         if not self.rows:
             raise ValueError("There are no rows to train on.")
-        self._features = len(self._some_features)
         self._width = _width_with_markers(self._features, settings.feature_share)
         self._step = settings.learning_rate / _GRADIENT_SCALE
-        # MLlib checkpoints its running predictions only if the context has a folder for that.
-        shared_folder(self._spark)
 
     def model(self, trees: int | None = None) -> BoostedTrees:
         """The first ``trees`` trees, by default all, as one model."""
@@ -145,7 +143,7 @@ class _TreeGrower:
             fitted = self.model().predict(self._train, F.col("features"), "fitted")
         else:
             fitted = self._train.withColumn("fitted", F.lit(self.mean))
-        examples = self.as_examples(fitted, F.col("label") - F.col("fitted")).union(self._decoys())
+        examples = self._with_decoys(fitted, F.col("label") - F.col("fitted"))
         stage = GBTRegressor(
             lossType="squared",
             maxIter=1 + count,
@@ -166,16 +164,18 @@ class _TreeGrower:
         vector = _to_vector(F.col("features"), self._width - self._features, marker)
         return rows.select(vector.alias("features"), label.alias("label"))
 
-    def _decoys(self) -> DataFrame:
-        """One leaf's worth of rows per tree level, each level outweighing all that lie below it."""
-        scale = math.sqrt(self._variance * self.rows + 1)
-        levels = [
-            (self._some_features, float(level), scale * 8**level)
-            for level in range(1, self._settings.max_depth + 1)
-        ]
-        schema = "features array<double>, level double, label double"
-        rows = local_frame(self._spark, levels * self._settings.min_leaf_rows, schema).coalesce(1)
-        return self.as_examples(rows, F.col("label"), F.col("level"))
+    def _with_decoys(self, rows: DataFrame, residual: Column) -> DataFrame:
+        """Copy the first row to a leaf's worth of decoys per level, each outweighing the last."""
+        settings, level = self._settings, F.col("level")
+        levels = F.sequence(F.lit(1), F.lit(settings.max_depth))
+        copies = F.when(F.col("row") == self._first_row, settings.min_leaf_rows).otherwise(0)
+        own_and_decoys = F.array_prepend(F.flatten(F.array_repeat(levels, copies)), 0)
+        decoy_label = math.sqrt(self._variance * self.rows + 1) * F.pow(8.0, level)
+        return self.as_examples(
+            rows.withColumn("level", F.explode(own_and_decoys)),
+            F.when(level == 0, residual).otherwise(decoy_label),
+            level.cast("double"),
+        )
 
     def _marker_metadata(self) -> dict:
         """Markers are categorical, as numeric thresholds come from a sample that misses decoys."""

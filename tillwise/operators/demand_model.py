@@ -14,7 +14,7 @@ from tillwise.operators.encoding import CategoryCodes, feature_names
 from tillwise.operators.panel import SERIES_DAY, TARGET
 from tillwise.settings import BoostingSettings
 from tillwise.sources.files import child_path, read_json, write_json
-from tillwise.workspace import checkpoint, local_frame, partitions_for
+from tillwise.workspace import local_frame, partitions_for
 
 PREDICTION = "predicted_qty"
 
@@ -47,11 +47,9 @@ class DemandModel:
             # MLlib samples its split candidates by position, so fix each row's place by its key.
             partitions = partitions_for(rows.sparkSession, rows.count(), *_PARTITION_ROWS)
             arranged = codes.apply(rows).repartition(partitions, *SERIES_DAY)
-            return checkpoint(
-                arranged.sortWithinPartitions(*SERIES_DAY).select(
-                    codes.feature_array(names, _MISSING_NUMBER).alias("features"),
-                    F.col(TARGET).cast("double").alias("label"),
-                )
+            return arranged.sortWithinPartitions(*SERIES_DAY).select(
+                codes.feature_array(names, _MISSING_NUMBER).alias("features"),
+                F.col(TARGET).cast("double").alias("label"),
             )
 
         trees, report = fit_boosted_trees(as_examples(train), as_examples(validation), settings)
@@ -59,9 +57,12 @@ class DemandModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_qty`` to feature rows. It is not clipped and may be negative."""
+        return self.predict_coded(self.codes.apply(rows))
+
+    def predict_coded(self, rows: DataFrame) -> DataFrame:
+        """`predict` for rows that have been through ``codes.apply`` already."""
         features = self.codes.feature_array(self.feature_names, _MISSING_NUMBER)
-        scored = self.trees.predict(self.codes.apply(rows), features, PREDICTION)
-        return scored.drop(*self.codes.code_columns)
+        return self.trees.predict(rows, features, PREDICTION).drop(*self.codes.code_columns)
 
     def feature_importance(self, measure: str = "splits", top_n: int = 20) -> DataFrame:
         """The leading features by ``splits`` or ``gain``, with their share among all features."""

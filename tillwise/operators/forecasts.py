@@ -9,18 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.arrays import densify
 from tillwise.functions.calendar import DateSpan
 from tillwise.functions.columns import flag, total
-from tillwise.operators.demand_features import (
-    DemandInputs,
-    add_date_features,
-    attributed_panel,
-    carry_forward,
-)
+from tillwise.operators.demand_features import DemandInputs, add_date_features, carry_forward
 from tillwise.operators.demand_model import PREDICTION
-from tillwise.operators.history import add_history_features
+from tillwise.operators.history import next_day_features
 from tillwise.operators.ordering import exact_quantiles
-from tillwise.operators.panel import SERIES, SERIES_DAY, TARGET, product_sales
+from tillwise.operators.panel import SERIES, SERIES_DAY, TARGET, demand_series, product_sales
 from tillwise.settings import HORIZON_DAYS, DemandSettings
 from tillwise.workspace import checkpoint
 
@@ -57,32 +53,37 @@ def planned_rows(snapshot: DataFrame, inputs: DemandInputs, horizon_days: int) -
 
 
 def recursive_forecast(
-    predict: Predictor, inputs: DemandInputs, settings: DemandSettings = DemandSettings()
+    predict: Predictor,
+    planned: DataFrame,
+    inputs: DemandInputs,
+    settings: DemandSettings = DemandSettings(),
 ) -> DataFrame:
-    """Forecast a day at a time; each prediction enters the next day's lags and rolling figures.
+    """Score `planned_rows` a day at a time; each prediction enters the next day's history.
 
-    Every step handles all series at once and is checkpointed, so plans stay short. The result
-    keeps the features used and numbers the days in ``horizon_day``.
+    Every series travels as one row with its recent demand and its remaining days, so a step needs
+    no shuffle. The result keeps the features used and numbers the days in ``horizon_day``.
     """
     recent = inputs.span.tail(settings.lookback_days)
-    panel = checkpoint(attributed_panel(inputs.sales, inputs.products, inputs.stores, recent))
-    last_day = panel.where(F.col("date") == recent.last)
-    planned = checkpoint(
-        planned_rows(last_day, inputs, settings.horizon_days).withColumn(
-            "horizon_day", F.datediff("date", "snapshot_date")
-        )
-    )
+    latest_first = F.reverse(densify(TARGET, recent.days)).cast("array<double>")
+    histories = demand_series(inputs.sales, recent).select(*SERIES, latest_first.alias("_history"))
+    from_history = next_day_features(F.col("_history"), settings.lags, settings.windows)
+    day = F.struct("date", *planned.drop(*SERIES_DAY, *from_history).columns)
+    schedules = planned.groupBy(*SERIES).agg(F.sort_array(F.collect_list(day)).alias("_days"))
 
-    known = panel.select(*SERIES_DAY, F.col(TARGET).cast("double"))
+    state = checkpoint(histories.join(schedules.hint("merge"), SERIES))
     steps = []
-    for day in range(1, settings.horizon_days + 1):
-        today = planned.where(F.col("horizon_day") == day)
-        series = known.unionByName(today, allowMissingColumns=True)
-        extended = add_history_features(series, settings.lags, settings.windows)
-        step = checkpoint(forecast(predict, extended.where(F.col(TARGET).isNull()).drop(TARGET)))
-        known = known.union(step.select(*SERIES, "forecast_date", PREDICTION))
-        steps.append(step)
-    return reduce(DataFrame.unionByName, steps)
+    for _ in range(settings.horizon_days):
+        today = state.select(
+            *SERIES,
+            F.inline(F.slice("_days", 1, 1)),
+            F.slice("_days", 2, settings.horizon_days).alias("_days"),
+            "_history",
+        )
+        step = checkpoint(forecast(predict, today.withColumns(from_history)))
+        state = step.withColumn("_history", F.array_prepend("_history", F.col(PREDICTION)))
+        steps.append(step.drop("_days", "_history"))
+    horizon_day = F.datediff("forecast_date", "snapshot_date")
+    return reduce(DataFrame.union, steps).withColumn("horizon_day", horizon_day)
 
 
 def same_weekday_forecast(

@@ -75,6 +75,29 @@ def add_history_features(
     return rolled.drop(*blocks, "_rows")
 
 
+def next_day_features(
+    latest_first: Column, lags: Sequence[int] = LAGS, windows: Sequence[int] = ROLLING_WINDOWS
+) -> dict[str, Column]:
+    """The same features for the one day that follows a non-empty array of doubles."""
+
+    def added(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def statistics(values: Column) -> tuple[Column, ...]:
+        rows = F.size(values)
+        # Measured from one of the values, equal values have a spread of exactly zero.
+        offsets = F.transform(values, lambda value: value - F.get(latest_first, 0))
+        squares = F.transform(offsets, lambda offset: offset * offset)
+        spread = added(squares) - F.pow(added(offsets), 2) / rows
+        deviation = F.sqrt(spread / F.greatest(rows - 1, F.lit(1)))
+        return added(values) / rows, deviation, F.array_max(values), F.array_min(values)
+
+    columns = {f"lag_{lag}": F.get(latest_first, lag - 1) for lag in lags}
+    for size in windows:
+        columns.update(zip(_rolling_names(size), statistics(F.slice(latest_first, 1, size))))
+    return columns
+
+
 def drop_warmup_rows(panel: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Drop the first rows of each series, on which the longest lag is still unknown."""
     return panel.where(F.col(f"lag_{max(lags)}").isNotNull())
@@ -84,6 +107,10 @@ def _lag_columns(lags: Sequence[int], target: str, series: WindowSpec) -> dict[s
     return {f"lag_{lag}": F.lag(target, lag).over(series) for lag in lags}
 
 
+def _rolling_names(size: int) -> list[str]:
+    return [f"rolling_{statistic}_{size}" for statistic in STATISTICS]
+
+
 def _summarise(target: str, frame: WindowSpec) -> Column:
     rows = F.count(target).over(frame).cast("double")
     added = F.sum(target).over(frame).cast("double")
@@ -99,7 +126,7 @@ def _summarise(target: str, frame: WindowSpec) -> Column:
 
 def _pool_blocks(rolled: DataFrame, blocks: Sequence[str], size: int) -> DataFrame:
     """One window's statistics. Its spread is that within its blocks plus that between them."""
-    mean, std, highest, lowest = (f"rolling_{statistic}_{size}" for statistic in STATISTICS)
+    mean, std, highest, lowest = _rolling_names(size)
 
     def added(term: str) -> Column:
         return F.expr(" + ".join(f"coalesce({term.format(b=block)}, 0)" for block in blocks))

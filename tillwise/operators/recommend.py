@@ -143,7 +143,7 @@ def _best_cells(customers: DataFrame, centres: DataFrame, count: int) -> DataFra
 def _cells_to_search(
     model: FactorModel, centres: DataFrame, bought: DataFrame, k: int, recall: float
 ) -> int:
-    """How deep in their order of cells the sampled customers find ``recall`` of their true lists."""
+    """How many of their best cells give sampled customers ``recall`` of their true lists."""
     at_random = model.customers.orderBy(F.xxhash64("customer_id"))
     sample = checkpoint(at_random.limit(_CALIBRATION_CUSTOMERS))
     their_purchases = bought.join(F.broadcast(sample), "customer_id", "left_semi")

@@ -104,15 +104,15 @@ class DemandStudy:
 
     def planned_forecast(self) -> DataFrame:
         """Like `forecast`, with each future day's own calendar, promotions and expiry dates."""
-        snapshot = self._snapshot(self.inputs.span.last)
-        rows = forecasts.planned_rows(snapshot, self.inputs, self.settings.horizon_days)
         shown = ["is_on_promo", "promo_discount", "days_until_nearest_expiry"]
-        predictions = forecasts.forecast(self.model.predict, rows)
+        predictions = forecasts.forecast(self.model.predict, self._planned_rows())
         return forecasts.flag_high_demand(predictions.select(*FORECAST_KEY, *shown, PREDICTION))
 
     def recursive_forecast(self) -> DataFrame:
         """Like `planned_forecast`, with lags and rolling figures fed by earlier predictions."""
-        return forecasts.recursive_forecast(self.model.predict, self.inputs, self.settings)
+        coded = self.model.codes.apply(self._planned_rows())
+        predict = self.model.predict_coded
+        return forecasts.recursive_forecast(predict, coded, self.inputs, self.settings)
 
     def backtest(self) -> DataFrame:
         """The `forecast` that would have been made at the cutoff, beside what was then sold."""
@@ -125,6 +125,10 @@ class DemandStudy:
     def _snapshot(self, day: dt.date) -> DataFrame:
         return self.features.where(F.col("date") == day)
 
+    def _planned_rows(self) -> DataFrame:
+        snapshot = self._snapshot(self.inputs.span.last)
+        return forecasts.planned_rows(snapshot, self.inputs, self.settings.horizon_days)
+
 
 def publish_demand_forecast(
     tables: RetailTables, outputs: Outputs, settings: DemandSettings = DemandSettings()

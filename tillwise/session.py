@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     # Iterative jobs checkpoint every step; let Spark drop the files of steps no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # A job has more generated classes than the default cache holds, and reuses many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
