@@ -7,22 +7,64 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.sample_tables import awkward_tables, write_tables
 from tillwise.operators.demand_model import DemandModel
+from tillwise.plans import forecasting
 from tillwise.plans.demand_study import DemandStudy
 from tillwise.plans.features_sql import DEMAND_TIME_SPLIT
 from tillwise.plans.forecasting_sql import BASELINE_FORECAST_METRICS
 from tillwise.plans.shared_sql import DEMAND_PANEL
 from tillwise.settings import BoostingSettings, DemandSettings
+from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import RetailTables
 
 pytestmark = pytest.mark.slow
 PAIR = ["product_id", "store_id"]
 
+FORECAST_KEY = "product_id string, store_id string, forecast_date date"
+COLUMNS_OF_QUERY = {
+    forecasting.demand_test_residuals: (
+        "product_id string, store_id string, date date, actual_qty bigint, predicted_qty double, "
+        "residual double"
+    ),
+    forecasting.demand_model_metrics: (
+        "test_rows bigint, rmse double, mae double, mape double, wmape double, r2 double, "
+        "baseline_rmse double"
+    ),
+    forecasting.demand_feature_importance: (
+        "feature string, importance bigint, importance_pct double"
+    ),
+    forecasting.demand_residual_histogram: (
+        "bin int, lower_edge double, upper_edge double, row_count bigint"
+    ),
+    forecasting.top_product_trends: (
+        "product_id string, date date, product_rank int, actual_qty bigint, predicted_qty double, "
+        "actual_mean_7 double, predicted_mean_7 double"
+    ),
+    forecasting.demand_forecast_job: f"{FORECAST_KEY}, predicted_qty double, high_demand_flag int",
+    forecasting.demand_forecast_planned_promotions: (
+        f"{FORECAST_KEY}, is_on_promo int, promo_discount int, days_until_nearest_expiry int, "
+        "predicted_qty double, high_demand_flag int"
+    ),
+    forecasting.demand_forecast_recursive: (
+        f"{FORECAST_KEY}, horizon_day int, lag_1 double, lag_14 double, rolling_mean_7 double, "
+        "predicted_qty double"
+    ),
+    forecasting.demand_forecast_backtest: (
+        f"{FORECAST_KEY}, horizon_day int, actual_qty bigint, predicted_qty double, error double"
+    ),
+}
+
 
 @pytest.fixture(scope="module")
 def study(spark, medium_dir):
     return DemandStudy.fit(RetailTables(spark, medium_dir))
 
 
+@pytest.fixture
+def already_trained(study, monkeypatch):
+    """Let the queries use the module's model instead of training one each."""
+    monkeypatch.setattr(DemandStudy, "fit", lambda *arguments: study)
+
+
 def test_training_uses_the_time_split_and_stops_after_fifty_idle_trees(study, medium_dir):
     split = run_sql(DEMAND_TIME_SPLIT, medium_dir).to_pandas().groupby("split")["daily_qty"]
     train, validation = split.get_group("train"), split.get_group("validation")
@@ -93,10 +135,20 @@ def test_the_backtest_beats_the_mean(study):
     assert (backtest["error"] ** 2).mean() < ((backtest["actual_qty"] - mean) ** 2).mean()
 
 
-def test_a_reloaded_model_predicts_the_same(spark, study, tmp_path):
-    study.model.save(str(tmp_path))
+@pytest.mark.usefixtures("already_trained")
+@pytest.mark.parametrize("query", COLUMNS_OF_QUERY)
+def test_model_queries_return_their_columns(spark, medium_dir, query):
+    result = query(spark, medium_dir)
+    assert ", ".join(f"{name} {kind}" for name, kind in result.dtypes) == COLUMNS_OF_QUERY[query]
+    assert result.dropna().count() == result.count() > 0
+
+
+@pytest.mark.usefixtures("already_trained")
+def test_a_reloaded_model_predicts_the_same(spark, study, medium_dir, tmp_path):
+    forecasting.train_demand_model(spark, medium_dir, str(tmp_path))
+    folder = Outputs(spark, str(tmp_path)).latest_model_folder("demand_forecast")
+    reloaded = DemandModel.load(spark, folder)
     rows = study.features.where(F.col("date") == study.inputs.span.last)
-    reloaded = DemandModel.load(spark, str(tmp_path))
     assert rows_of(reloaded.predict(rows)) == rows_of(study.model.predict(rows))
 
 

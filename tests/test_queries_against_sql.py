@@ -1,5 +1,7 @@
 """Every query with an exact result agrees with its SQL on ordinary, odd and missing data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -102,23 +104,31 @@ SQL_OF_QUERY = {
     jobs.stream_sale_quality_counts: jobs_sql.SALE_QUALITY_COUNTS,
     jobs.stream_pair_scoring: jobs_sql.PAIR_SCORES,
 }
-NEEDS_SALES = {features.demand_time_split}
-
-
-def each(queries):
-    return pytest.mark.parametrize("query", list(queries), ids=lambda query: query.__name__)
+CASES = [
+    (query, folder)
+    for folder in ("small_dir", "awkward_dir", "no_sales_dir")
+    for query in SQL_OF_QUERY
+    if (query, folder) != (features.demand_time_split, "no_sales_dir")
+]
 
 
-@each(SQL_OF_QUERY)
-def test_on_a_year_of_trade(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), SQL_OF_QUERY[query], small_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Run the selected cases a few at a time, as each mostly waits for tiny Spark jobs."""
 
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
 
-@each(SQL_OF_QUERY)
-def test_on_odd_rows(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), SQL_OF_QUERY[query], awkward_dir)
+    items = (item for item in request.session.items if item.path == request.path)
+    selected = [(item.callspec.params["query"], item.callspec.params["folder"]) for item in items]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (query, folder): pool.submit(compare, query, request.getfixturevalue(folder))
+        for query, folder in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each(query for query in SQL_OF_QUERY if query not in NEEDS_SALES)
-def test_without_sales(spark, no_sales_dir, query):
-    assert_matches_sql(query(spark, no_sales_dir), SQL_OF_QUERY[query], no_sales_dir)
+@pytest.mark.parametrize("query, folder", CASES)
+def test_query_agrees_with_its_sql(comparisons, query, folder):
+    comparisons[query, folder].result()

@@ -53,14 +53,14 @@ def add_moments(moments: np.ndarray, groups: np.ndarray, examples: np.ndarray) -
         moments[group] += rows.T @ rows
 
 
-def ridge_from_moments(moments: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Each group's ridge solution from its `add_moments` total, and the squared error left."""
+def ridge_from_moments(moments: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each group's ridge solution from its `add_moments` total, and its squared error."""
     rank = moments.shape[1] - 1
     gram, cross = moments[:, :rank, :rank], moments[:, :rank, rank:]
     solutions = np.linalg.solve(gram + penalty * np.eye(rank), cross)
     explained = solutions.mT @ (2 * cross - gram @ solutions)
     errors = moments[:, rank, rank] - explained[:, 0, 0]
-    return solutions[..., 0], float(np.maximum(errors, 0).sum())
+    return solutions[..., 0], np.maximum(errors, 0)
 
 
 def best_columns(

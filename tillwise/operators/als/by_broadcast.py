@@ -171,12 +171,12 @@ def _solve_products(
             lengths[share["slab"]] += share["customer_length"]
 
     for slab, summed in moments.items():
-        vectors, error = ridge_from_moments(summed.reshape(-1, rank + 1, rank + 1), penalty)
+        vectors, errors = ridge_from_moments(summed.reshape(-1, rank + 1, rank + 1), penalty)
         yield pa.record_batch(
             {
                 "slab": [slab],
                 "vectors": [vectors.ravel()],
-                "squared_error": [error],
+                "squared_error": [errors.sum()],
                 "squared_length": [lengths[slab] + np.square(vectors).sum()],
             }
         )

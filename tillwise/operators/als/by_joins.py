@@ -7,6 +7,7 @@ of cross-products, and Spark adds those up.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from tillwise.workspace import as_lookup, checkpoint
 MAX_GROUP_RATINGS = 50_000
 
 _OTHER_SIDE = {"customer_id": "product_id", "product_id": "customer_id"}
+_SOLUTION = "struct<features: array<double>, squared_error: double>"
 
 
 def alternate(
@@ -37,16 +39,18 @@ def alternate(
     salted = {key: salt(ratings, key) for key in PAIR}
 
     def half_epoch(key: str, fixed: DataFrame) -> DataFrame:
-        solved = solve_side(salted[key], key, fixed.hint("merge"), settings.rank, settings.penalty)
-        return checkpoint(solved.select(key, "features"))
+        # A checkpoint's size is only a guess to Spark, so it must not decide to broadcast one.
+        fixed = fixed.hint("merge")
+        return checkpoint(solve_side(salted[key], key, fixed, settings.rank, settings.penalty))
 
     products, losses = checkpoint(start), []
     for _ in range(settings.epochs):
-        customers = half_epoch("customer_id", products)
-        products = half_epoch("product_id", customers)
+        customers = half_epoch("customer_id", products).select("customer_id", "features")
+        solved = half_epoch("product_id", customers)
+        products = solved.select("product_id", "features")
         model = FactorModel(customers, products)
-        fit = model.loss(ratings).first()
-        losses.append(EpochLoss(fit.mse * fit.scored_pairs, model.squared_length()))
+        squared_error = solved.agg(F.sum("squared_error")).first()[0]
+        losses.append(EpochLoss(squared_error, model.squared_length()))
     return model, losses
 
 
@@ -64,23 +68,28 @@ def salt(ratings: DataFrame, key: str) -> DataFrame:
 def solve_side(
     salted: DataFrame, key: str, fixed: DataFrame, rank: int, penalty: float
 ) -> DataFrame:
-    """``(key, ratings, features)``: each id solved against the other side's ``fixed`` vectors."""
+    """Solve each id of ``key`` against the other side's ``fixed`` vectors.
+
+    Returns ``(key, ratings, features, squared_error)``.
+    """
     width = rank + 1
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf(_SOLUTION)
     def solve_examples(groups: pa.Array) -> pa.Array:
-        sizes = list_sizes(groups) // width
-        return to_lists(ridge_by_group(to_matrix(groups, width), sizes, penalty))
+        examples, sizes = to_matrix(groups, width), list_sizes(groups) // width
+        vectors = ridge_by_group(examples, sizes, penalty)
+        errors = examples[:, rank] - np.vecdot(examples[:, :rank], vectors.repeat(sizes, axis=0))
+        return _solutions(vectors, np.add.reduceat(errors**2, np.cumsum(sizes) - sizes))
 
     @F.arrow_udf("array<double>")
     def cross_products(groups: pa.Array) -> pa.Array:
         matrices = (group.values.to_numpy().reshape(-1, width) for group in groups)
         return pa.array([(matrix.T @ matrix).ravel() for matrix in matrices])
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf(_SOLUTION)
     def solve_moments(moments: pa.Array) -> pa.Array:
         stacked = to_matrix(moments, width).reshape(-1, width, width)
-        return to_lists(ridge_from_moments(stacked, penalty)[0])
+        return _solutions(*ridge_from_moments(stacked, penalty))
 
     example = F.concat("features", F.array("interaction"))
     pieces = (
@@ -98,4 +107,9 @@ def solve_side(
         .agg(collect_sparse("place", "moment").alias("moments"))
         .select(key, "ratings", solve_moments("moments.value"))
     )
-    return whole.union(rejoined).toDF(key, "ratings", "features")
+    solved = whole.union(rejoined).toDF(key, "ratings", "solution")
+    return solved.select(key, "ratings", "solution.*")
+
+
+def _solutions(vectors: np.ndarray, errors: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([to_lists(vectors), errors], ["features", "squared_error"])

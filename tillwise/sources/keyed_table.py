@@ -87,7 +87,8 @@ class KeyedTable:
         """Folders that new readers no longer need. The table itself never deletes anything."""
         live = self._live_commits()
         names = list_names(self._spark, self._folder) if live else []
-        return [child_path(self._folder, name) for name in names if name < live[0].number]
+        older = (name for name in names if name[0].isdigit() and name < live[0].number)
+        return [child_path(self._folder, name) for name in older]
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         commit = _Commit(f"{len(self._commits()):010d}", kind, uuid.uuid4().hex, label)
