@@ -150,3 +150,12 @@ def test_queries_can_be_listed_and_run_by_name(awkward_dir, capsys):
     assert "orphan_keys: Product, store and customer ids" in capsys.readouterr().out
     assert cli.main(["query", "orphan_keys", awkward_dir]) == 0
     assert "outlet" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_job_that_writes_files_must_be_told_where(awkward_dir, tmp_path, caplog):
+    command = ["query", "customer_profile_refresh_job", awkward_dir]
+    assert cli.main(command) == 1
+    assert "needs --output-dir" in caplog.text
+    assert cli.main([*command, "--output-dir", str(tmp_path)]) == 0
+    assert (tmp_path / "tables" / "customer_profiles.csv").is_dir()

@@ -12,7 +12,7 @@ from tests.sample_tables import day
 from tillwise.operators.merging import opening_sales, sales_changes
 from tillwise.plans import loading, loading_sql
 from tillwise.plans.shared_sql import DAILY_DEMAND
-from tillwise.sources import keyed_table
+from tillwise.sources import csv_files, keyed_table
 from tillwise.sources.csv_files import csv_path, read_csv, write_csv
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.outputs import Outputs
@@ -46,6 +46,22 @@ def test_csv_columns_are_found_by_name_after_a_byte_order_mark(spark, tmp_path,
     assert rows_of(tables.sales) == [("t1", when, "p1", 1.5, 2, "c1", None, "s1", "o1", None)]
 
 
+@pytest.mark.parametrize("note, is_split", [('a, "b"', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_values_span_lines(
+    spark, tmp_path, monkeypatch, session_settings, note, is_split
+):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
+    session_settings({"spark.sql.files.maxPartitionBytes": "200"})
+    quoted = note.replace('"', '""')
+    lines = ["number,note", *(f'{number},"{quoted}"' for number in range(50))]
+    path = tmp_path / "notes.csv"
+    path.write_bytes("\n".join(lines).encode("utf-8-sig"))
+
+    loaded = read_csv(spark, str(path), "number int, note string")
+    assert (loaded.rdd.getNumPartitions() > 1) == is_split
+    assert rows_of(loaded) == [(number, note) for number in range(50)]
+
+
 def test_csv_faults_are_errors(spark, tmp_path):
     path = tmp_path / "counts.csv"
     path.write_text("qty\nmany\n")

@@ -101,8 +101,13 @@ def _runs(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
-    return available_queries()[arguments.name](spark, arguments.data_dir, **options)
+    query = available_queries()[arguments.name]
+    writes_files = "output_dir" in inspect.signature(query).parameters
+    if writes_files != bool(arguments.output_dir):
+        need = "writes files and needs" if writes_files else "writes no files and takes no"
+        raise ValueError(f"{arguments.name} {need} --output-dir")
+    options = {"output_dir": arguments.output_dir} if writes_files else {}
+    return query(spark, arguments.data_dir, **options)
 
 
 def _tables(spark: SparkSession, arguments: argparse.Namespace) -> RetailTables:

@@ -20,8 +20,9 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# A file whose values may span lines is read by one task, so no file may grow large.
-_MAX_ROWS_PER_FILE = 2_000_000
+# A file whose values span lines is read by one task, so none that is written may grow large.
+_MAX_ROWS_PER_FILE = 1_000_000
+LARGE_FILE_BYTES = 256 << 20
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -48,7 +49,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = {field.name: field.dataType for field in declared}
-    options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    strict = {"mode": "FAILFAST", "enforceSchema": False}
+    options = {**_DIALECT, **strict, "multiLine": not _split_at_line_ends(spark, path)}
 
     header = spark.read.options(**options).csv(path).columns
     missing = [name for name in types if name not in header]
@@ -59,3 +61,11 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
     loaded = spark.read.options(**options).schema(StructType(in_file_order)).csv(path)
     absent = {name: F.lit(None).cast(types[name]) for name in missing}
     return loaded.withColumns(absent).select(*types)
+
+
+def _split_at_line_ends(spark: SparkSession, path: str) -> bool:
+    """Whether some file is worth several tasks, and no line ends inside a quoted value."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
