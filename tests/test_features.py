@@ -77,7 +77,7 @@ def test_nearest_expiry(frame, six_days, respect_transfer_date, days_left, warni
     assert series(rows, "days_until_nearest_expiry", "p2") == [-1] * 6
 
 
-@pytest.mark.parametrize("windows", [(7, 14, 28), (3,), (2, 5)])
+@pytest.mark.parametrize("windows", [(7, 14, 28), (3,), (2, 5), (7, 30)])
 def test_history_features_equal_pandas_for_any_target_and_keys(spark, windows):
     values = np.random.default_rng(3).normal(1e4, 2, size=(2, 40))
     values[0, [5, 6, 7, 20]] = np.nan

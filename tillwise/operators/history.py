@@ -15,6 +15,7 @@ from tillwise.operators.panel import SERIES, TARGET
 from tillwise.settings import LAGS, ROLLING_WINDOWS
 
 STATISTICS = ("mean", "std", "max", "min")
+_MAX_BLOCKS = 8
 
 
 def in_date_order(keys: Sequence[str] = SERIES) -> WindowSpec:
@@ -56,11 +57,16 @@ def add_history_features(
 
     Spark re-aggregates a sliding frame in full for every row. So only one short block is slid
     (a week, for the default windows), and the longer windows are pooled from lagged blocks.
+    Windows that share no such block are each slid on their own.
     """
-    if not windows:
-        return add_lag_features(panel, lags, target, keys)
-    series = in_date_order(keys)
     step = math.gcd(*windows)
+    if not windows or max(windows) > step * _MAX_BLOCKS:
+        panel = add_lag_features(panel, lags, target, keys)
+        for size in windows:
+            panel = add_rolling_features(panel, [size], target, keys)
+        return panel
+
+    series = in_date_order(keys)
     blocks = [f"_block_{offset}" for offset in range(0, max(windows), step)]
     earlier_blocks = {
         name: F.lag(blocks[0], index * step).over(series)

@@ -1,9 +1,9 @@
 """The demand panel: one row per product, store and day, zero-demand days included.
 
-The panel is many times larger than the days with a sale, so it is never shuffled. Sales are summed
-per day and packed into one short row per series, which holds at most one entry per calendar day
-however many sales the series has. Those rows are spread over the cluster and only then expanded.
-Windows and joins by series reuse that partitioning.
+The panel is many times larger than the days with a sale, so it is built where it is used. Sales are
+summed per day and packed into one short row per series, which holds at most one entry per calendar
+day however many sales the series has. Those rows are spread over the cluster and only then
+expanded. Windows and joins by series reuse that partitioning and need no further shuffle.
 """
 
 from __future__ import annotations
@@ -90,7 +90,9 @@ def unpack_days(series: DataFrame, span: DateSpan, values: Sequence[str] = (TARG
 
 def demand_series(sales: DataFrame, span: DateSpan) -> DataFrame:
     """Every pair that ever sold, with its demand during ``span`` packed into ``daily_qty``."""
-    return pack_days(daily_demand(sales), span, TARGET)
+    # Sales outside the span only show that a pair exists. Undated, they add up before the shuffle.
+    time_in_span = F.when(span.contains(sale_date()), F.col("datetime"))
+    return pack_days(daily_demand(sales.withColumn("datetime", time_in_span)), span, TARGET)
 
 
 def demand_panel(sales: DataFrame, span: DateSpan) -> DataFrame:

@@ -9,12 +9,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import last_sale_date, sale_date
+from tillwise.functions.calendar import DateSpan, date_span, last_sale_date, sale_date
 from tillwise.functions.columns import flag, total
 from tillwise.functions.money import from_cents, sale_cents
 from tillwise.operators.customers import card_sales, promoted_share
 from tillwise.operators.ordering import exact_quantiles
-from tillwise.workspace import checkpoint
+from tillwise.workspace import checkpoint, side_by_side
 
 MEASURES = ("recency", "frequency", "monetary")
 SCORES = ("r_quartile", "f_quartile", "m_quartile")
@@ -153,16 +153,16 @@ def segment_migration(sales: DataFrame, days: int) -> DataFrame:
 
     ``none`` stands for customers who had not bought yet, ``unscored`` for a null segment.
     """
+    history = date_span(sales, sale_date())
 
-    def labels(segments: DataFrame, name: str) -> DataFrame:
-        label = F.coalesce("rfm_segment", F.lit("unscored"))
-        return segments.select("customer_id", label.alias(name))
+    def labels_after(span: DateSpan) -> DataFrame:
+        segments = rfm_segments(sales.where(span.contains(sale_date())), span.following(1).first)
+        return segments.select("customer_id", F.coalesce("rfm_segment", F.lit("unscored")))
 
-    cutoff = F.date_sub(last_sale_date(sales), days)
-    before = rfm_segments(sales.where(sale_date() <= cutoff), as_of=F.date_add(cutoff, 1))
+    then, now = side_by_side(sales.sparkSession, labels_after, [history.drop_last(days), history])
     return (
-        labels(rfm_segments(sales), "to_segment")
-        .join(labels(before, "from_segment"), "customer_id", "left")
+        now.toDF("customer_id", "to_segment")
+        .join(then.toDF("customer_id", "from_segment"), "customer_id", "left")
         .fillna({"from_segment": "none"})
         .groupBy("from_segment", "to_segment")
         .agg(F.count("*").alias("customers"))
