@@ -81,6 +81,7 @@ def test_each_job_keeps_its_model_diagnostics_parameters_and_metrics(outputs, ou
 
     assert kept("demand_forecast") == {
         "feature_importance",
+        "forecast",
         "residual_histogram",
         "residuals",
         "top_product_trends",
@@ -88,6 +89,7 @@ def test_each_job_keeps_its_model_diagnostics_parameters_and_metrics(outputs, ou
     }
     assert kept("promotion_recommendations") == {
         "loss_curve",
+        "matrix_size",
         "offers",
         "score_histogram",
         "segment_counts",

@@ -30,6 +30,10 @@ class AlsFit:
     penalty: float
     losses: Sequence[EpochLoss]
 
+    @property
+    def final_mse(self) -> float:
+        return self.losses[-1].squared_error / max(self.observed_pairs, 1)
+
     def loss_curve(self) -> DataFrame:
         """Per epoch: the mean squared error, and the penalised objective, which never rises."""
         pairs = self.observed_pairs

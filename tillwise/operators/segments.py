@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -159,7 +160,8 @@ def segment_migration(sales: DataFrame, days: int) -> DataFrame:
         segments = rfm_segments(sales.where(span.contains(sale_date())), span.following(1).first)
         return segments.select("customer_id", F.coalesce("rfm_segment", F.lit("unscored")))
 
-    then, now = side_by_side(sales.sparkSession, labels_after, [history.drop_last(days), history])
+    spans = (history.drop_last(days), history)
+    then, now = side_by_side(sales.sparkSession, (partial(labels_after, span) for span in spans))
     return (
         now.toDF("customer_id", "to_segment")
         .join(then.toDF("customer_id", "from_segment"), "customer_id", "left")

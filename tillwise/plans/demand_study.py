@@ -137,18 +137,21 @@ def publish_demand_forecast(
     run = outputs.start_run(DEMAND_JOB)
     study = DemandStudy.fit(tables, settings)
     study.model.save(run.model_folder)
-    metrics = run.keep("metrics", study.metrics())
     run.keep("residuals", study.residuals)
-    run.keep("residual_histogram", study.residual_histogram())
-    run.keep("feature_importance", study.model.feature_importance())
-    run.keep("top_product_trends", study.top_product_trends())
-    run.keep("validation_curve", study.validation_curve())
-
-    forecast = study.forecast()
-    outputs.publish(DEMAND_JOB, forecast)
-    training = {f"training.{k}": v for k, v in study.training_summary().first().asDict().items()}
-    run.finish(asdict(study.settings), metrics.first().asDict() | training)
-    return forecast
+    kept = run.keep_all(
+        forecast=study.forecast,
+        metrics=study.metrics,
+        residual_histogram=study.residual_histogram,
+        feature_importance=study.model.feature_importance,
+        top_product_trends=study.top_product_trends,
+        validation_curve=study.validation_curve,
+    )
+    outputs.publish(DEMAND_JOB, kept["forecast"])
+
+    summary = study.training_summary().first().asDict()
+    training = {f"training.{name}": value for name, value in summary.items()}
+    run.finish(asdict(settings), kept["metrics"].first().asDict() | training)
+    return kept["forecast"]
 
 
 def publish_saved_model_forecast(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +28,11 @@ def retail_tables_csv_export_load(
     originals = RetailTables(spark, data_dir)
     exported = RetailTables(spark, outputs.tables_folder, "csv")
 
-    def round_trip(name: str) -> DataFrame:
+    def export_and_load(name: str) -> DataFrame:
         outputs.publish(name, originals.load(name))
         return exported.load(name)
 
-    loaded = side_by_side(spark, round_trip, RETAIL_SCHEMAS)
+    loaded = side_by_side(spark, (partial(export_and_load, name) for name in RETAIL_SCHEMAS))
     return profile_columns(dict(zip(RETAIL_SCHEMAS, loaded)))
 
 

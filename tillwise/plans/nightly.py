@@ -57,7 +57,7 @@ def run_nightly_batch(
         jobs.append(lambda: publish_recommendations(tables, outputs, recommender_settings))
         published += [RECOMMENDER_JOB, SEGMENTS_TABLE]
 
-    side_by_side(tables.spark, lambda job: job(), jobs)
+    side_by_side(tables.spark, jobs)
     return local_frame(
         tables.spark,
         [(name, *_count_published(outputs, name)) for name in published],

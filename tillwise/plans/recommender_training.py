@@ -62,21 +62,21 @@ def publish_recommendations(
     run = outputs.start_run(RECOMMENDER_JOB)
     study = RecommenderStudy.fit(tables.sales, settings)
     study.training.model.save(run.model_folder)
-    metrics = run.keep("metrics", study.metrics())
-    losses = run.keep("loss_curve", study.training.loss_curve())
-    run.keep("score_histogram", score_histogram(study.training.model))
-
     promotions = open_promotions(tables.promotions, last_sale_date(tables.sales))
     offers = promotion_offers(study.recommendations(), promotions)
-    offers = run.keep("offers", add_product_names(offers, tables.products))
-    outputs.publish(RECOMMENDER_JOB, offers)
-    run.keep("segment_counts", segment_counts(publish_customer_segments(tables, outputs)))
+    kept = run.keep_all(
+        offers=lambda: add_product_names(offers, tables.products),
+        segment_counts=lambda: segment_counts(publish_customer_segments(tables, outputs)),
+        metrics=study.metrics,
+        loss_curve=study.training.loss_curve,
+        score_histogram=lambda: score_histogram(study.training.model),
+        matrix_size=lambda: purchases.interaction_stats(study.totals),
+    )
+    outputs.publish(RECOMMENDER_JOB, kept["offers"])
 
-    matrix = purchases.interaction_stats(study.totals)
-    final_loss = losses.agg(F.max_by("mse", "epoch").alias("final_training_mse"))
-    figures = (frame.first().asDict() for frame in (metrics, matrix, final_loss))
-    run.finish(asdict(settings), {name: value for row in figures for name, value in row.items()})
-    return offers
+    figures = kept["metrics"].first().asDict() | kept["matrix_size"].first().asDict()
+    run.finish(asdict(settings), figures | {"final_training_mse": study.training.final_mse})
+    return kept["offers"]
 
 
 def promotion_recommendation_job(
@@ -122,7 +122,7 @@ def train_als(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     run = Outputs(spark, output_dir).start_run(RECOMMENDER_JOB)
     training = _fit_all_purchases(spark, data_dir)
     training.model.save(run.model_folder)
-    run.finish(asdict(RecommenderSettings()), training.loss_curve().tail(1)[0].asDict())
+    run.finish(asdict(RecommenderSettings()), {"final_training_mse": training.final_mse})
     return FactorModel.load(spark, run.model_folder).vectors()
 
 

@@ -12,6 +12,12 @@ TOP_K = 5
 SEED = 42
 
 
+def _require_positive(settings: object, *names: str) -> None:
+    for name in names:
+        if getattr(settings, name) <= 0:
+            raise ValueError(f"{name} must be positive, not {getattr(settings, name)}")
+
+
 @dataclass(frozen=True)
 class BoostingSettings:
     """Boosted regression trees with squared loss.
@@ -31,6 +37,9 @@ class BoostingSettings:
     min_gain: float = 0.002
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        _require_positive(self, "max_trees", "patience", "feature_share", "max_depth")
+
 
 @dataclass(frozen=True)
 class DemandSettings:
@@ -43,6 +52,11 @@ class DemandSettings:
     horizon_days: int = HORIZON_DAYS
     boosting: BoostingSettings = BoostingSettings()
 
+    def __post_init__(self) -> None:
+        _require_positive(self, "horizon_days")
+        if not self.lags or min(self.lags + self.windows) < 1:
+            raise ValueError("There must be a lag, and features may only look at earlier days.")
+
     @property
     def warmup_days(self) -> int:
         """Days at the start of the history on which some lag is still unknown."""
@@ -65,3 +79,6 @@ class RecommenderSettings:
     holdout_percent: int = 20
     top_k: int = TOP_K
     seed: int = SEED
+
+    def __post_init__(self) -> None:
+        _require_positive(self, "rank", "epochs", "penalty", "top_k")

@@ -13,14 +13,15 @@ import datetime as dt
 import logging
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.csv_files import csv_path, read_csv, write_csv
 from tillwise.sources.files import child_path, list_names, write_json
-from tillwise.workspace import new_folder
+from tillwise.workspace import new_folder, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -83,6 +84,15 @@ class JobRun:
         table.write.parquet(path)
         return table.sparkSession.read.schema(table.schema).parquet(path)
 
+    def keep_all(self, **makers: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Make and `keep` several independent tables at the same time."""
+
+        def make_and_keep(name: str) -> DataFrame:
+            return self.keep(name, makers[name]())
+
+        actions = (partial(make_and_keep, name) for name in makers)
+        return dict(zip(makers, side_by_side(self._outputs.spark, actions)))
+
     def finish(self, parameters: Mapping[str, Any], metrics: Mapping[str, float | None]) -> None:
         """Enter the run in the log, which also makes its model the latest."""
         record = {

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,6 +26,8 @@ from tillwise.sources.files import child_path
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 32 << 20
 
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach; a temporary one only on a single machine."""
@@ -94,9 +97,9 @@ def partitions_for(spark: SparkSession, rows: int, min_rows: int, max_rows: int)
     return max(per_core, math.ceil(rows / max_rows), 1)
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Submit one independent Spark action per item at once, so small ones share the cluster."""
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that small ones share the cluster."""
     shared_folder(spark)
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]
