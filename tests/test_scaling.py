@@ -9,6 +9,8 @@ from tests.comparison import assert_matches_sql
 from tests.sample_tables import at, awkward_tables, sale, write_table, write_tables
 from tillwise import workspace
 from tillwise.plans import (
+    customers,
+    customers_sql,
     data_quality,
     data_quality_sql,
     features,
@@ -17,6 +19,8 @@ from tillwise.plans import (
     preparation_sql,
     recommender_scoring,
     recommender_scoring_sql,
+    recommender_training,
+    recommender_training_sql,
     trade,
 )
 
@@ -116,6 +120,23 @@ def test_features_are_the_same_without_any_broadcast(spark, hot_key_dir):
     assert_matches_sql(result, features_sql.DEMAND_FEATURES, hot_key_dir)
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (customers.rfm_scores, customers_sql.RFM_SCORES),
+        (recommender_training.dense_ids, recommender_training_sql.DENSE_IDS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_intermediate_results_outlive_what_executors_hold(spark, awkward_dir, query, sql):
+    result = query(spark, awkward_dir)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().keySet():
+        executor.blockManager().master().removeRdd(cached, True)
+    assert_matches_sql(result, sql, awkward_dir)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert workspace.new_folder(spark, "scratch").startswith(folder)

@@ -25,8 +25,8 @@ from tillwise.operators.interactions import PAIR
 from tillwise.settings import RecommenderSettings
 from tillwise.workspace import as_lookup, checkpoint
 
-# Ratings of one id that are gathered in one place before the id is salted.
-MAX_GROUP_RATINGS = 50_000
+# Ratings of one id that are gathered in one place before the id is salted: about a megabyte.
+MAX_GROUP_RATINGS = 5_000
 
 _OTHER_SIDE = {"customer_id": "product_id", "product_id": "customer_id"}
 _SOLUTION = "struct<features: array<double>, squared_error: double>"
