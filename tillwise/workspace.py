@@ -17,9 +17,9 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillwise.sources.files import child_path
 
@@ -63,21 +63,30 @@ def stage_as_parquet(frame: DataFrame, label: str) -> DataFrame:
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:
-    """Prepare a derived table of flat rows to be the right side of a join to facts.
+    """Prepare a derived table to be the right side of a join to facts.
 
     Spark's size estimates ignore rows made by ``explode``, so the table is computed and measured.
     A small one is broadcast. A large one is sort-merge joined, and because it is now a plain scan,
     adaptive execution can split the partitions of hot keys on the fact side.
     """
-    row_bytes = F.lit(8 * (len(frame.columns) + 1))
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
     stored = checkpoint(frame)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    size = stored.agg(F.sum(_bytes_in_row(F.struct("*"), frame.schema))).first()[0] or 0
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
 
 
+def _bytes_in_row(value: Column, kind: DataType) -> Column:
+    """The room that a value takes in one of Spark's rows: a word, and its contents if they vary."""
+    word = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_in_row(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, word, lambda n, item: n + _bytes_in_row(item, kind.elementType))
+        return F.coalesce(word + total, word)
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(word + F.octet_length(value), word)
+    return word
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow avoids starting Python workers for them."""
     struct = StructType.fromDDL(schema)
