@@ -94,7 +94,8 @@ def candidate_spans(documents: DataFrame) -> DataFrame:
         _matches_by_kind(documents)
         .withColumn("next", F.slice("gaps", 2, F.size("values")))
         .withColumn("gaps", F.slice("gaps", 1, F.size("values")))
-        .select(*_TEXT, "kind", F.posexplode(F.arrays_zip("values", "gaps", "next")))
+        .withColumn("last", F.slice(F.array_prepend("values", ""), 1, F.size("values")))
+        .select(*_TEXT, "kind", F.posexplode(F.arrays_zip("last", "gaps", "values", "next")))
         .toDF(*_TEXT, "kind", "place", "match")
         .select(
             *_TEXT,
@@ -104,7 +105,7 @@ def candidate_spans(documents: DataFrame) -> DataFrame:
             F.regexp_replace(value, "[^0-9]+", "").alias("digits"),
             F.length(value).alias("size"),
             F.length("match.gaps").alias("gap"),
-            F.right("match.gaps", F.lit(_CONTEXT_CHARS)).alias("before"),
+            F.right(F.concat("match.last", "match.gaps"), F.lit(_CONTEXT_CHARS)).alias("before"),
             F.left("match.next", F.lit(_CONTEXT_CHARS)).alias("after"),
         )
         .withColumn("certain", is_certain())
