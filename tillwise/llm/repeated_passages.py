@@ -69,7 +69,7 @@ def remove_repeated_passages(
     runs = stage(_runs_in_shared_buckets(texts, min_bytes), "runs")
 
     wanted = runs.groupBy(_TEXT).agg(
-        F.collect_list(F.struct("start", "suffixes", "anchor")).alias("runs")
+        F.collect_set(F.struct("start", "suffixes", "anchor")).alias("runs")
     )
     cut = partial(_cut_segments, depth=min_bytes)
     segments = texts.join(wanted.hint("merge"), _TEXT).mapInArrow(cut, _SEGMENT)
@@ -84,7 +84,7 @@ def remove_repeated_passages(
     signed = runs.drop("anchor").withColumn("sign", F.lit(1))
     signed = signed.unionByName(stage(firsts, "firsts").withColumn("sign", F.lit(-1)))
     marks = signed.groupBy(_TEXT).agg(
-        F.collect_list(F.struct("start", "suffixes", "sign")).alias("runs")
+        F.collect_set(F.struct("start", "suffixes", "sign")).alias("runs")
     )
     marked = texts.join(marks.hint("merge"), _TEXT, "left")
     return marked.mapInArrow(partial(_cut_repeats, depth=min_bytes), _RESULT)
