@@ -22,14 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.blocks import bounds_of, owners, run_bounds, spread
-from tillwise.llm.pruned_graph import (
-    BATCH,
-    GraphSettings,
-    beam_search,
-    build_graph,
-    lift,
-    lift_queries,
-)
+from tillwise.llm.pruned_graph import BATCH, GraphSettings, build_graph, graph_searcher
 from tillwise.llm.staging import stage
 from tillwise.workspace import local_frame
 
@@ -143,7 +136,7 @@ def _build_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     vectors, ids = _matrix(rows), rows["vec_id"].to_numpy()
     _, firsts, copy_of = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
     originals, copies = np.unique(firsts[copy_of], return_counts=True)
-    edges = build_graph(lift(vectors[originals]), settings)
+    edges = build_graph(vectors[originals], settings)
     real = edges < len(edges)
     return pa.table(
         {
@@ -160,8 +153,7 @@ def _graph_proposer(nodes: pa.Table, vectors: np.ndarray, width: int) -> Callabl
     ends, degrees = _flat(nodes["edges"])
     edges = np.full((len(nodes), degrees.max()), len(nodes), np.int32)
     edges[owners(degrees), spread(0, degrees)] = ends
-    points, entries = lift(vectors), min(len(nodes), width)
-    return lambda queries: beam_search(points, edges, lift_queries(queries), entries, width)[0]
+    return graph_searcher(vectors, edges, width)
 
 
 def _exhaustive_proposer(nodes: pa.Table, vectors: np.ndarray, k: int) -> Callable:

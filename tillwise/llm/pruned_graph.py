@@ -2,10 +2,15 @@
 
 After Subramanya et al. (NeurIPS 2019). Many searches advance in step, so that NumPy works on
 matrices. The number of points stands for "no node" in every table of node numbers.
+
+An inner product is no distance, so the graph is built on the vectors' mirror images in the unit
+sphere (Zhou et al., NeurIPS 2019). There the long vectors, which win most queries, lie in the
+middle and become hubs. Vectors of equal length keep their neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +22,7 @@ BATCH = 256
 # A beam entry is one integer: the bits of its distance, then its node, then 1 once it is expanded.
 _EMPTY = np.iinfo(np.int64).max
 _NODE_MASK = (1 << 31) - 1
+_SHORTEST = 1e-3
 
 
 @dataclass(frozen=True)
@@ -36,46 +42,51 @@ class GraphSettings:
     block_queries: int = 16_384
 
 
-def lift(vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors with one more coordinate, nearest to a query where the inner product is largest."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.einsum("ij,ij->i", scaled, scaled)
-    lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-    return (lifted / np.sqrt(squares.max())).astype(np.float32)
-
-
-def lift_queries(queries: np.ndarray) -> np.ndarray:
-    """Queries in the space of `lift`."""
-    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-    unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-    return np.pad(unit, ((0, 0), (0, 1))).astype(np.float32)
-
-
-def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
-    """Each point's out-neighbours. The points are distinct unit vectors in random order.
+def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
+    """Each vector's out-neighbours. The vectors are distinct, not zero and in random order.
 
     Points join in batches. A greedy search proposes neighbours, pruning chooses among them, and the
     chosen link back. A node has room for half as many edges again before it is pruned anew.
     """
-    size = len(points)
+    size, points = len(vectors), mirrored(vectors)
     edges = np.full((size, settings.degree * 3 // 2), size, np.int32)
     joined = 1
     while joined < size:
         new = np.arange(joined, min(joined + min(1 + joined // 4, BATCH), size))
         entries = min(joined, settings.build_beam)
-        _, visited = beam_search(points, edges, points[new], entries, settings.build_beam)
+        _, visited = _beam_search(points, edges, _probes(points[new]), entries, settings.build_beam)
         edges[new, : settings.degree] = robust_prune(points, new, visited, settings)
         _link_back(points, edges, new, settings)
         joined += len(new)
     return edges
 
 
-def beam_search(
+def graph_searcher(
+    vectors: np.ndarray, edges: np.ndarray, width: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from queries to the ``width`` nodes with the largest inner products found."""
+    points, entries = _with_ones(_into_unit_ball(vectors)), min(len(vectors), width)
+
+    def search(queries: np.ndarray) -> np.ndarray:
+        probes = _with_ones(-_directions(queries))
+        return _beam_search(points, edges, probes, entries, width)[0]
+
+    return search
+
+
+def mirrored(vectors: np.ndarray) -> np.ndarray:
+    """Rows ``[y, |y|², 1]`` for the mirror images ``y = x / |x|²``."""
+    radii = 1 / np.maximum(np.linalg.norm(_into_unit_ball(vectors), axis=1), _SHORTEST)
+    return _with_ones(np.column_stack([_directions(vectors) * radii[:, None], radii**2]))
+
+
+def _beam_search(
     points: np.ndarray, edges: np.ndarray, queries: np.ndarray, entries: int, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the ``width`` nearest nodes found and all nodes expanded on the way.
 
-    The search starts from the first ``entries`` nodes and keeps expanding the nearest open one.
+    The product of a query and a point is their distance. The search starts from the first
+    ``entries`` nodes and keeps expanding the nearest open one.
     """
     size = len(points)
     seen = np.zeros((len(queries), size + 1), bool)
@@ -100,8 +111,8 @@ def beam_search(
         rows, columns = np.nonzero(~seen[active[:, None], neighbours])
         asking, fresh = active[rows], neighbours[rows, columns]
         seen[asking, fresh] = True
-        cosines = np.einsum("ij,ij->i", points.take(fresh, axis=0), queries.take(asking, axis=0))
-        beam[asking, width + columns] = _beam_entries(cosines, fresh)
+        distances = np.einsum("ij,ij->i", points.take(fresh, axis=0), queries.take(asking, axis=0))
+        beam[asking, width + columns] = _beam_entries(distances, fresh)
 
 
 def robust_prune(
@@ -114,15 +125,17 @@ def robust_prune(
     """
     size, rows = len(points), np.arange(len(nodes))
     around = points.take(candidates, axis=0, mode="clip")
-    reach = _squared_distances((around @ points[nodes][:, :, None])[:, :, 0])
+    reach = _squared_distances(around, points[nodes])
+    nearness = reach.argsort(axis=1).argsort(axis=1)
     # How much nearer to a candidate the best kept neighbour is, as a ratio of squared distances.
     shadow = np.where(candidates < size, np.float32(0), np.float32(np.inf))
     kept = np.full((len(nodes), settings.degree), size, np.int32)
     for place in range(settings.degree):
         redundant = shadow >= settings.relaxation**2
-        choice = np.where(redundant, np.inf, reach + np.float32(4) * (shadow >= 1)).argmin(axis=1)
+        tier = (shadow >= 1).view(np.int8) + redundant
+        choice = (nearness + tier * np.int32(candidates.shape[1])).argmin(axis=1)
         kept[:, place] = np.where(redundant[rows, choice], size, candidates[rows, choice])
-        apart = _squared_distances((around @ around[rows, choice][:, :, None])[:, :, 0])
+        apart = _squared_distances(around, around[rows, choice])
         beyond = reach >= reach[rows, choice][:, None]
         shadow = np.maximum(shadow, beyond * reach / apart)
         shadow[rows, choice] = np.inf
@@ -150,10 +163,33 @@ def _link_back(
     edges[targets] = lists[:, :room]
 
 
-def _squared_distances(cosines: np.ndarray) -> np.ndarray:
-    return np.maximum(2 - 2 * cosines, np.float32(1e-7))
+def _into_unit_ball(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max()
+    return scaled / np.linalg.norm(scaled, axis=1).max()
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _with_ones(matrix: np.ndarray) -> np.ndarray:
+    return np.pad(matrix, ((0, 0), (0, 1)), constant_values=1).astype(np.float32)
+
+
+def _probes(points: np.ndarray) -> np.ndarray:
+    """Rows whose product with a row of `mirrored` is the squared distance to it."""
+    return np.column_stack([-2 * points[:, :-2], points[:, -1], points[:, -2]])
+
+
+def _squared_distances(around: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return _positive((around @ _probes(centres)[:, :, None])[:, :, 0])
+
+
+def _positive(distances: np.ndarray) -> np.ndarray:
+    return np.maximum(distances, np.float32(1e-7))
 
 
-def _beam_entries(cosines: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+def _beam_entries(distances: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Positive floats sort as their bit patterns do."""
-    return _squared_distances(cosines).view(np.int32).astype(np.int64) << 32 | nodes << 1
+    return _positive(distances).view(np.int32).astype(np.int64) << 32 | nodes << 1
