@@ -26,9 +26,24 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
     From the longest piece down, the gap beside it is filled exactly by one, two or three pieces
     that are still in stock, as many times over as the stock allows. Pieces without such a
     complement are placed by best fit, in decreasing order.
+
+    Exact fills can use up short pieces that the residue needed more. So the last tenths of them are
+    handed back to best fit as far as that saves sequences.
     """
-    stock = _Stock(histogram, capacity)
-    patterns, residue = [], {}
+    exact = _exact_fills(histogram, capacity)
+
+    def completed(patterns: list[Pattern]) -> list[Pattern]:
+        residue = Counter(histogram)
+        for lengths, sequences in patterns:
+            residue.subtract({length: n * sequences for length, n in lengths.items()})
+        return patterns + _best_fit(+residue, capacity)
+
+    plans = (completed(exact[: len(exact) * tenths // 10]) for tenths in range(10, -1, -1))
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+
+
+def _exact_fills(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    stock, patterns = _Stock(histogram, capacity), []
     for longest in sorted(histogram, reverse=True):
         while stock.counts[longest]:
             if lengths := stock.exact_fill(longest):
@@ -37,9 +52,8 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
                 for length, n in lengths.items():
                     stock.take(length, n * sequences)
             else:
-                residue[longest] = int(stock.counts[longest])
-                stock.take(longest, residue[longest])
-    return patterns + _best_fit(residue, capacity)
+                stock.take(longest, stock.counts[longest])
+    return patterns
 
 
 class _Stock:
