@@ -11,23 +11,21 @@ from tillwise.llm.chat import WindowSettings, format_conversations, read_windows
 from tillwise.llm.queries import conversation_digests
 
 TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = "<s> </s> [INST] [/INST] [SYS] [/SYS] [REPLY] [ROLE] [/ROLE] & &lt; &amp; &#91; [ < s> 😀 é"
+FRAGMENTS = (
+    "<s> </s> [INST] [/INST] [SYS] [/SYS] [REPLY] [ROLE] [/ROLE] & &lt; &amp; &#91; [ < s> 😀 é"
+)
 
 
 def test_a_window_repeats_the_system_turn_and_masks_its_history(frame):
     roles = ["system", "user", "assistant", "user", "assistant", "user", "assistant"]
     turns = frame(TURNS, *((1, i, role, f"{role[0]}{i}") for i, role in enumerate(roles)))
     windows = format_conversations(turns, WindowSettings(max_tokens=50), tokens=F.lit(7))
-    assert rows_of(read_windows(windows), "part", "text", "n_tokens", "n_repeated", "targets") == [
-        (
-            0,
-            "<s>[SYS]s0[/SYS][INST]u1[/INST][REPLY]a2</s>[INST]u3[/INST][REPLY]a4</s>",
-            50,
-            0,
-            ["a2", "a4"],
-        ),
-        (1, "<s>[SYS]s0[/SYS][INST]u3[/INST][REPLY]a4</s>[INST]u5[/INST][REPLY]a6</s>", 50, 3, ["a6"]),
+    assert rows_of(windows, "part", "text") == [
+        (0, "<s>[SYS]s0[/SYS][INST]u1[/INST][REPLY]a2</s>[INST]u3[/INST][REPLY]a4</s>"),
+        (1, "<s>[SYS]s0[/SYS][INST]u3[/INST][REPLY]a4</s>[INST]u5[/INST][REPLY]a6</s>"),
     ]
+    masks = rows_of(read_windows(windows), "part", "n_tokens", "n_repeated", "targets")
+    assert masks == [(0, 50, 0, ["a2", "a4"]), (1, 50, 3, ["a6"])]
 
 
 def test_hostile_conversations_come_back_whole_within_the_budget(frame, with_clashing_columns):
@@ -60,8 +58,8 @@ def test_hostile_conversations_come_back_whole_within_the_budget(frame, with_cla
 
 def test_nulls_ties_repeats_and_a_very_long_turn(frame):
     long = "word " * 200_000
-    rows = [(1, None, "user", "z"), (1, 1, "user", None), (1, 1, None, "b"), (None, 0, "user", long)]
-    rows += [(1, 0, "assistant", "é")] * 2
+    rows = [(1, None, "user", "z"), (1, 1, "user", None), (1, 1, None, "b")]
+    rows += [(1, 0, "assistant", "é"), (1, 0, "assistant", "é"), (None, 0, "user", long)]
 
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()

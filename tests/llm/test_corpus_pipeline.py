@@ -1,6 +1,5 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
-import os
 import random
 from collections import Counter
 
@@ -21,7 +20,8 @@ def test_every_stage_takes_effect(spark, frame, with_clashing_columns, tmp_path)
     good[5] += " someone@example.org"
     junk = {i: "### ".join(words(rng, rng.randint(150, 250))) for i in range(100, 120)}
     others = {200: good[1], 201: edited(rng, good[2], 1), 202: None, 203: ""}
-    rows = [(i, text, None, ["a", "b", None][i % 3], None) for i, text in (good | junk | others).items()]
+    texts = good | junk | others
+    rows = [(i, text, None, ["a", "b", None][i % 3], None) for i, text in texts.items()]
     labels = [(i, 1) for i in range(20)] + [(i, 0) for i in range(100, 110)]
     frame(LABELS, *labels).write.parquet(str(tmp_path / "labels.parquet"))
 
@@ -34,14 +34,15 @@ def test_every_stage_takes_effect(spark, frame, with_clashing_columns, tmp_path)
     assert rows_of(filtered, "doc_id") == [(i,) for i in sorted([*good, 3, 200, 201])]
     assert rows_of(distinct, "doc_id", "text") == list(good.items())
     clean = {i: text.replace("someone@example.org", "[EMAIL]") for i, text in good.items()}
-    assert rows_of(redacted, "doc_id", "text", "n_chars") == [(i, t, len(t)) for i, t in clean.items()]
+    counted = [(i, text, len(text)) for i, text in clean.items()]
+    assert rows_of(redacted, "doc_id", "text", "n_chars") == counted
     copies = Counter(rows_of(mixed, "doc_id", "text"))
     assert set(copies) <= set(clean.items()) and max(copies.values()) > 1
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(mixed, "doc_id")
 
 
-def test_tables_with_nulls_fill_their_sequences(spark, small_dir):
-    packed = corpus_pipeline.run(spark, os.path.join(os.path.dirname(small_dir), "odd"))
+def test_tables_with_nulls_fill_their_sequences(spark, odd_dir):
+    packed = corpus_pipeline.run(spark, odd_dir)
     sizes = packed.groupBy("sequence_id").agg(F.sum("length").alias("size"))
     mean, largest = sizes.agg(F.avg("size"), F.max("size")).first()
     assert mean > 2000 and largest == 2048

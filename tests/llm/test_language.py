@@ -23,7 +23,9 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
 
 def test_a_crowded_filter_wins_nothing_by_its_false_positives(frame):
     rng = random.Random(13)
-    alphabets = {f"l{i:02}": [chr(0x4E00 + 40 * i + j) for j in range(3 + i // 2)] for i in range(11)}
+    alphabets = {
+        f"l{i:02}": [chr(0x4E00 + 40 * i + j) for j in range(3 + i // 2)] for i in range(11)
+    }
     training = [(lang, prose(rng, 3000, letters)) for lang, letters in alphabets.items()]
     model = fit_language_model(frame(LABELLED, *training), LanguageSettings(slot_bits=12))
     assert model.false_positive_rates.max() > 0.4
@@ -35,7 +37,8 @@ def test_a_crowded_filter_wins_nothing_by_its_false_positives(frame):
 
 
 def test_texts_without_letters_are_undetermined(frame, with_clashing_columns):
-    training = [("en", "the other thing"), ("th", "สวัสดี ครับ"), (None, "zzz"), ("xx", None), ("yy", "1")]
+    training = [("en", "the other thing"), ("th", "สวัสดี ครับ")]
+    training += [(None, "zzz"), ("xx", None), ("yy", "1")]
     model = fit_language_model(with_clashing_columns(frame(LABELLED, *training)))
     assert model.languages == ("en", "th")
     rows = [(None, "THE"), (1, None), (2, ""), (3, "12 ½ ́"), (4, "ครับ"), (4, "ครับ")]

@@ -42,7 +42,8 @@ def test_unusable_vectors_take_no_part(frame, with_clashing_columns):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 1.0]), (7, [1.0, 2.0]), (7, [1.0, 2.0])]
     vectors = with_clashing_columns(frame(VECTORS, *rows, (8, [-1.0, 0.0]), (9, [1.0, 1.0, 1.0])))
-    assert rows_of(search_index(build_index(vectors), vectors)) == [(7, 1, 8, -1.0), (8, 1, 7, -1.0)]
+    found = search_index(build_index(vectors), vectors)
+    assert rows_of(found) == [(7, 1, 8, -1.0), (8, 1, 7, -1.0)]
 
 
 def test_an_empty_index_finds_nothing(frame):

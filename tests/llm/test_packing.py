@@ -29,7 +29,7 @@ def texts():
     return [*odd, *noise, *sized, prose(rng, 100_000), *(prose(rng, 40 * i) for i in range(30))]
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize("name, by_word", [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_the_whole_text(frame, tokenizer_dir, name, by_word):
     path, rows = os.path.join(tokenizer_dir, name), list(enumerate(texts()))
     tokenizer, expected = Tokenizer.from_file(path), []

@@ -85,5 +85,6 @@ def test_reliabilities_are_recovered_without_labels():
     rng = np.random.default_rng(11)
     true = np.array([0.95, 0.85, 0.75, 0.65, 0.9])
     answers = rng.choice([-1, 1], (40_000, 1)) * np.where(rng.random((40_000, 5)) < true, 1, -1)
-    votes, counts = np.unique(answers * (rng.random(answers.shape) < 0.7), axis=0, return_counts=True)
+    answers *= rng.random(answers.shape) < 0.7
+    votes, counts = np.unique(answers, axis=0, return_counts=True)
     np.testing.assert_allclose(estimate_reliabilities(votes, counts), true, atol=0.02)

@@ -25,12 +25,14 @@ def counted_plainly(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-fragments = st.sampled_from(["a ", "a a a ", "b", "\n", "\r\n", "\t", "é😀", "#|", "\xa0", "\0", "x" * 9])
+fragments = st.sampled_from(
+    ["a ", "a a a ", "b", "\n", "\r\n", "\t", "é😀", "#|", "\xa0", "\0", "x" * 9]
+)
 
 
 @settings(deadline=None, max_examples=300)
@@ -54,9 +56,10 @@ def test_constraints_hold_against_the_labels():
 def test_held_out_documents_are_judged_as_labelled(spark, medium_dir):
     documents, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
-    model = fit_quality_model(documents, labels.where(~held_out), QualitySettings(max_training_rows=200))
+    bounded = QualitySettings(max_training_rows=200)
+    model = fit_quality_model(documents, labels.where(~held_out), bounded)
     judged = model.judge(documents).join(labels.where(held_out), "doc_id").where("NOT base_failed")
-    assert judged.agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.97
+    assert judged.agg(F.expr("avg(int(kept = (quality = 1)))")).first()[0] > 0.97
 
 
 def test_without_labels_only_the_rules_reject(frame, with_clashing_columns):

@@ -74,4 +74,5 @@ def test_refinement_sorts_and_groups_suffixes(text, depth):
     whole = [start for start in order if start + depth <= len(text)]
     prefixes = [text[start : start + depth] for start in whole]
     assert prefixes == sorted(prefixes)
-    assert len(set(zip(prefixes, pointers[whole]))) == len(set(prefixes)) == len(set(pointers[whole]))
+    buckets = pointers[whole]
+    assert len(set(zip(prefixes, buckets))) == len(set(prefixes)) == len(set(buckets))

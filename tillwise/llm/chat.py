@@ -89,7 +89,7 @@ def format_conversations(
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
-    """Add what a window's text says: its new ``turns`` (role, text) and its unescaped ``targets``."""
+    """Add what a window's text says: its new ``turns`` (role, text) and unescaped ``targets``."""
     marked = F.split(F.substr("text", F.lit(len(START) + 1)), _TURN_END)
     new = F.filter(marked, lambda turn, place: (place >= F.col("n_repeated")) & (turn != ""))
 
@@ -102,7 +102,8 @@ def read_windows(windows: DataFrame) -> DataFrame:
 
 
 def _render_turn() -> Column:
-    opening, closing = F.concat(F.lit("[ROLE]"), escape(F.col("role")), F.lit("[/ROLE]")), F.lit(END)
+    opening = F.concat(F.lit("[ROLE]"), escape(F.col("role")), F.lit("[/ROLE]"))
+    closing = F.lit(END)
     for role, (before, after) in MARKERS.items():
         opening = F.when(F.col("role") == role, before).otherwise(opening)
         closing = F.when(F.col("role") == role, after).otherwise(closing)
@@ -217,7 +218,7 @@ def _window_columns() -> list[Column]:
         return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
 
     shown = F.concat(F.slice(turns, 1, lead), F.slice(turns, low + 1, high - low))
-    targets = F.filter(F.sequence(first, high - 1), lambda place: turns[place]["role"] == "assistant")
+    targets = F.filter(F.sequence(first, high - 1), lambda at: turns[at]["role"] == "assistant")
     return [
         F.concat(F.lit(START), F.array_join(shown["marked"], "")).alias("text"),
         _window_size(low, high, "token_sum").alias("n_tokens"),

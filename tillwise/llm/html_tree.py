@@ -56,7 +56,7 @@ _OVERLONG_REFERENCE = re.compile("&#[0-9]{12,};?")
 
 @dataclass(eq=False)
 class Node:
-    """A block element, or a run of ``text`` whose tag is `TEXT`, or `LINK` if it is mostly links."""
+    """A block element, or a run of ``text`` whose tag is `TEXT`, or `LINK` if mostly links."""
 
     tag: str
     label: str

@@ -89,8 +89,8 @@ class LanguageModel:
             sizes = count_between(is_gram, bounds)
             hits += self._popcounts(grams, sizes)
             totals[:, 0] += sizes
-        chance = self.false_positive_rates
-        shares = np.clip((hits / np.maximum(totals, 1) - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
+        seen, chance = hits / np.maximum(totals, 1), self.false_positive_rates
+        shares = np.clip((seen - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
         chosen = np.where(has_letter, shares.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(chosen)
         return names, shares.max(axis=1) * has_letter
@@ -122,9 +122,8 @@ def fit_language_model(
 
     planes = np.zeros((-(-len(totals) // 8), 1 << settings.slot_bits), np.uint8)
     false_positive_rates = np.zeros(len(totals))
-    words = _filter_words(counts, totals, settings)
-    for number, language_words in enumerate(words):
-        bits = np.unpackbits(language_words.view(np.uint8), count=planes.shape[1], bitorder="little")
+    for number, words in enumerate(_filter_words(counts, totals, settings)):
+        bits = np.unpackbits(words.view(np.uint8), count=planes.shape[1], bitorder="little")
         planes[number // 8] |= bits << (number % 8)
         false_positive_rates[number] = bits.mean() ** len(_PROBE_SHIFTS)
     languages = tuple(row.lang for row in totals)
@@ -182,7 +181,9 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return folded[points], bounds, np.logical_or.reduceat(is_letter[points], bounds[:-1])
 
 
-def _ngrams(letters: np.ndarray, orders: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(
+    letters: np.ndarray, orders: tuple[int, ...]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per order, the hashes of the n-grams of words with their edges, and where they start."""
     in_word = letters != 0
     hashes, any_letter, unbroken = letters, in_word, np.ones(len(letters), bool)

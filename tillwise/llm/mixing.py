@@ -19,7 +19,7 @@ def repetition_rates(
     exponent: float = 0.5,
     epochs: float = 1.0,
 ) -> DataFrame:
-    """Per ``source``: its ``chars``, target ``share`` and the mean ``rate`` of copies that gives it.
+    """Per ``source``: its ``chars``, target ``share`` and the mean ``rate`` of copies for it.
 
     The mix is meant to hold ``epochs`` times the characters of the input. ``weights`` need not add
     up to 1, and a source that they omit gets none. Without them, a source weighs its size to the

@@ -18,7 +18,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +98,8 @@ def _with_component(frame: DataFrame, components: DataFrame) -> DataFrame:
 def _bucket_members(originals: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The documents of every bucket that has several, with the bucket's number of blocks."""
     width = 2 * settings.band_rows
-    keys = [F.xxhash64(F.substring("signature", 1 + i * width, width)) for i in range(settings.bands)]
+    starts = range(1, settings.bands * width, width)
+    keys = [F.xxhash64(F.substring("signature", start, width)) for start in starts]
     least_load = max(settings.block_shingles // settings.block_documents, 1)
     members = originals.select(
         "doc_id",
@@ -176,7 +176,7 @@ def _sketch(batches: Batches, settings: MinHashSettings) -> Batches:
     for block in text_blocks(batches):
         shingles, bounds = shingle_sets(block["text"], settings.shingle_words)
         minima = signatures(shingles, bounds, settings)
-        digests = [hashlib.sha256(shingles[low:high]).digest()[:16] for low, high in pairwise(bounds)]
+        digests = [hashlib.sha256(part).digest()[:16] for part in np.split(shingles, bounds[1:-1])]
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],

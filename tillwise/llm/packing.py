@@ -44,7 +44,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
@@ -71,7 +71,7 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _number_by_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, in salted lanes: most long pieces are equally long."""
+    """Number the pieces of each length from 0, in salted lanes, since one length may dominate."""
     lanes = 4 * full_parallelism(pieces.sparkSession)
     rows = pieces.select(
         F.struct("*").alias("row"),

@@ -133,11 +133,11 @@ def _gazetteer_labelers() -> list[Labeler]:
 
 
 def _context_labelers() -> list[Labeler]:
-    long_enough = F.length("digits") >= 7
+    is_long = F.length("digits") >= 7
     unit = F.col("after").rlike(rf"(?i)^ ?{_any_of(UNITS)}\b")
     return [
-        Labeler("number_cue", 1, _kind("card iban") & long_enough & _follows(NUMBER_CUES)),
-        Labeler("phone_cue", 1, _kind("card phone local_phone") & long_enough & _follows(PHONE_CUES)),
+        Labeler("number_cue", 1, _kind("card iban") & is_long & _follows(NUMBER_CUES)),
+        Labeler("phone_cue", 1, _kind("card phone local_phone") & is_long & _follows(PHONE_CUES)),
         Labeler("secret_cue", 1, _kind("secret") & _follows(SECRET_CUES)),
         Labeler("assigned", 1, _kind("secret") & F.col("before").rlike(r"""[=:] ?["']\z""")),
         Labeler("title", 1, _kind("name") & _follows(TITLES, link="")),

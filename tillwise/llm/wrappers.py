@@ -134,7 +134,9 @@ def _openings(terms: Sequence[Term]) -> list[str]:
     return [term.opening for term in terms]
 
 
-def _align_bodies(left: Sequence[Term], right: Sequence[Term], same_pages: bool) -> tuple[Term, ...]:
+def _align_bodies(
+    left: Sequence[Term], right: Sequence[Term], same_pages: bool
+) -> tuple[Term, ...]:
     if [term.label for term in left] == [term.label for term in right]:
         return tuple(align(one, other, same_pages) for one, other in zip(left, right))
     left, right = _with_groups_of(right, left), _with_groups_of(left, right)
