@@ -19,7 +19,7 @@ from tillwise.llm.staging import stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules or the trees fitted to ``labels`` reject, null and empty texts included."""
+    """Drop what the rules or the trees fitted to ``labels`` reject, null and empty texts too."""
     return fit_quality_model(docs, read_table(spark, sf_dir, "labels")).keep(docs)
 
 
@@ -34,7 +34,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which a source weighs the root of its size. Copies keep their id."""
+    """Draw a shuffled epoch in which a source weighs the root of its size. Copies keep their id."""
     return replicate(docs, repetition_rates(docs), numbered=False)
 
 
