@@ -52,22 +52,37 @@ def session_settings(spark):
 
     def change(settings):
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+def supplied(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """The supplied tables with nulls and repeated rows; failing those, the smallest ones."""
+    return supplied("odd") if os.path.isdir(supplied("odd")) else supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -8,17 +8,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, rows_of
-from tests.sample_tables import day
-from tillwise.operators.merging import opening_sales, sales_changes
-from tillwise.plans import loading, loading_sql
+from tests.sample_tables import at, day, sale, write_table
+from tillwise.operators.merging import opening_sales, sale_month, sales_changes
+from tillwise.plans import customers, features, loading, loading_sql
 from tillwise.plans.shared_sql import DAILY_DEMAND
-from tillwise.sources import csv_files, keyed_table
 from tillwise.sources.csv_files import csv_path, read_csv, write_csv
+from tillwise.sources.files import Journal
 from tillwise.sources.keyed_table import KeyedTable
-from tillwise.sources.outputs import Outputs
+from tillwise.sources.outputs import OUTPUT_ROOT_SETTING, Outputs
 from tillwise.sources.schemas import SALE_COLUMNS, SCHEMAS
-from tillwise.sources.tables import RetailTables
+from tillwise.sources.tables import RetailTables, TableFolder
 from tillwise.sources.till_exports import accepted_sales, parse_till_lines
+from tillwise.streaming.jobs import stream_daily_demand
 
 PUNCTUATED = [" a ", "a,b", '"', '""', 'x"y', "\\", '\\"', "#", "null"]
 TEXTS = [*PUNCTUATED, "a\nb", "a\r\nb", "\r", "a\0b", "\ufeff", "ก😀"]
@@ -29,7 +30,7 @@ def test_csv_round_trip_keeps_every_text(spark, frame, tmp_path):
     rows = [(text, number) for number, text in enumerate(TEXTS)]
     write_csv(frame(schema, ("stale", 0)), str(tmp_path), "notes")
     write_csv(frame(schema, *rows, *rows, ("", -1), (None, None)), str(tmp_path), "notes")
-    loaded = read_csv(spark, csv_path(str(tmp_path), "notes"), schema)
+    loaded = read_csv(spark, csv_path(str(tmp_path), "notes"), schema, crlf=False)
     assert rows_of(loaded) == [(None, None), (None, -1), *sorted(rows * 2)]
 
 
@@ -41,34 +42,76 @@ def test_csv_columns_are_found_by_name_after_a_byte_order_mark(spark, tmp_path,
     ]
     path = tmp_path / "till.csv"
     path.write_bytes(line_end.join([*lines, ""]).encode("utf-8-sig"))
-    tables = RetailTables(spark, str(tmp_path), "csv", {"sales_transactions": str(path)})
+    tables = RetailTables(spark, TableFolder("unused", "csv", {"sales_transactions": str(path)}))
     when = dt.datetime(2024, 3, 10, 2, 30)
     assert rows_of(tables.sales) == [("t1", when, "p1", 1.5, 2, "c1", None, "s1", "o1", None)]
 
 
-@pytest.mark.parametrize("note, is_split", [('a, "b"', True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_unless_values_span_lines(
-    spark, tmp_path, monkeypatch, session_settings, note, is_split
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(
+    "content",
+    [
+        "a,b\nx,1\ny,2\r\n",
+        "a,b\r\nx,1\ny,2\n",
+        'a,b\nx,"1"\r\n   \n\r\ny,"2"',
+        "\ufeffa,b\r\nx,1\r\ny,2\r\n \r\n",
+    ],
+)
+def test_record_endings_and_blank_lines_never_change_a_value(spark, tmp_path, content, multiline):
+    path = tmp_path / "mixed.csv"
+    path.write_bytes(content.encode())
+    loaded = read_csv(spark, str(path), "a string, b string", multiline)
+    assert rows_of(loaded) == [("x", "1"), ("y", "2")]
+    assert loaded.count() == 2
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_large_csv_file_is_split_unless_values_may_span_lines(
+    spark, tmp_path, session_settings, multiline
 ):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
     session_settings({"spark.sql.files.maxPartitionBytes": "200"})
-    quoted = note.replace('"', '""')
-    lines = ["number,note", *(f'{number},"{quoted}"' for number in range(50))]
+    lines = (f'{number},"a, ""b"""' + "\r" * (number % 2) for number in range(50))
     path = tmp_path / "notes.csv"
-    path.write_bytes("\n".join(lines).encode("utf-8-sig"))
+    path.write_bytes("\n".join(["number,note", *lines, ""]).encode("utf-8-sig"))
 
-    loaded = read_csv(spark, str(path), "number int, note string")
-    assert (loaded.rdd.getNumPartitions() > 1) == is_split
-    assert rows_of(loaded) == [(number, note) for number in range(50)]
+    loaded = read_csv(spark, str(path), "number int, note string", multiline)
+    assert (loaded.rdd.getNumPartitions() == 1) == multiline
+    assert rows_of(loaded) == [(number, 'a, "b"') for number in range(50)]
 
 
-def test_csv_faults_are_errors(spark, tmp_path):
+@pytest.mark.parametrize(
+    "record, multiline",
+    [("many,x", True), ("many,x", False), ("1", True), ("1,x,y", False), ('1,"x\n2"', False)],
+)
+def test_csv_faults_are_errors(spark, tmp_path, record, multiline):
     path = tmp_path / "counts.csv"
-    path.write_text("qty\nmany\n")
+    path.write_text(f"qty,note\n{record}\n")
     with pytest.raises(ValueError, match="lacks the columns price"):
-        read_csv(spark, str(path), "qty int, price double")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_csv(spark, str(path), "qty int").collect()
+        read_csv(spark, str(path), "qty int, price double", multiline)
+    with pytest.raises(Exception, match="(?i)malformed.record"):
+        read_csv(spark, str(path), "qty int", multiline).where("qty > 5").count()
+
+
+@pytest.mark.parametrize("query", [features.daily_demand, stream_daily_demand])
+def test_a_missing_parquet_column_is_an_error(spark, sales_of, tmp_path, query):
+    sales_of(sale("t", at(1))).drop("qty").write.parquet(f"{tmp_path}/sales_transactions.parquet")
+    with pytest.raises(ValueError, match="lacks the columns qty"):
+        query(spark, str(tmp_path))
+
+
+def test_runs_below_one_output_root_overwrite_and_resume(spark, tmp_path, session_settings):
+    def arrive(folder, name):
+        file = tmp_path / folder / "sales_transactions.parquet" / f"{name}.parquet"
+        write_table(file, "sales_transactions", [sale(name, at(1))])
+        customers.customer_segments_job(spark, str(tmp_path / folder))
+        return rows_of(stream_daily_demand(spark, str(tmp_path / folder)), "sales_rows")
+
+    session_settings({OUTPUT_ROOT_SETTING: str(tmp_path / "out")})
+    assert [arrive("one", "a"), arrive("one", "b"), arrive("two", "c")] == [[(1,)], [(2,)], [(1,)]]
+    one, _ = sorted((tmp_path / "out").iterdir())
+    published = Outputs(spark, str(one)).published("customer_segments", "frequency int")
+    assert rows_of(published) == [(2,)]
+    assert len(list(one.glob("streams/daily_demand/checkpoint/commits/[0-9]"))) == 2
 
 
 def till_line(**fields):
@@ -114,7 +157,7 @@ def test_ingest_stores_sales_and_quarantines_the_rest(spark, awkward_dir, tmp_pa
 
 
 def test_keyed_table_keeps_the_last_row_per_key_through_compaction(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_share=2.5)
     expected = {}
     for step, keys in enumerate([["a", None], ["b"], ["b", None], [], ["a", "c"], ["c"]]):
         table.upsert(frame("key string, step int", *[(key, step) for key in keys]), f"step.{step}")
@@ -122,9 +165,41 @@ def test_keyed_table_keeps_the_last_row_per_key_through_compaction(spark, frame,
         assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
         assert table.last_label() == f"step.{step}"
 
-    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    superseded = {Path(folder).parent.name for folder in table.superseded_folders()}
     assert len(superseded) == 4
-    assert not superseded & {Path(file).parent.name for file in table.read().inputFiles()}
+    assert not superseded & {Path(file).parents[1].name for file in table.read().inputFiles()}
+
+
+def test_compaction_leaves_untouched_months_alone(spark, frame, tmp_path):
+    schema = "date date, qty int"
+    table = KeyedTable(spark, str(tmp_path), ["date"], sale_month())
+    table.upsert(frame(schema, (day(1), 1), (day(40), 2), (day(70), 3)), "first")
+    before = set(table.read().inputFiles())
+    late = frame(schema, (day(40), 5))
+    assert rows_of(table.read(near=late)) == [(day(40), 2)]
+
+    table.upsert(late, "second")
+    after = set(table.read().inputFiles())
+    assert rows_of(table.read(), "qty") == [(1,), (3,), (5,)]
+    assert len(after) == 3
+    assert {Path(file).parent.name for file in before ^ after} == {"part=2024-02"}
+
+
+def test_a_small_change_does_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(100_000), "first")
+    for step in range(3):
+        table.upsert(spark.range(step, step + 1), "later")
+    assert not table.superseded_folders()
+    assert table.read().count() == 100_000
+
+
+def test_a_journal_finds_its_last_record(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    assert journal.last() is None
+    assert [(journal.append(f"é{n}"), journal.last()) for n in range(9)] == [
+        (n + 1, f"é{n}") for n in range(9)
+    ]
 
 
 def test_a_failed_upsert_leaves_no_trace(spark, frame, tmp_path):
@@ -145,15 +220,15 @@ def test_a_failed_upsert_leaves_no_trace(spark, frame, tmp_path):
     ids=["sales", "daily_demand"],
 )
 def test_a_merge_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path, monkeypatch, job, sql):
-    write_json = keyed_table.write_json
+    append = Journal.append
 
-    def stop_before_logging_changes(session, folder, name, commit):
-        if commit["kind"] == "changes":
+    def stop_before_recording_changes(journal, record):
+        if len(journal):
             raise InterruptedError
-        write_json(session, folder, name, commit)
+        append(journal, record)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(keyed_table, "write_json", stop_before_logging_changes)
+        patch.setattr(Journal, "append", stop_before_recording_changes)
         job(spark, awkward_dir, str(tmp_path))
     for _ in range(2):
         assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql, awkward_dir)
@@ -161,12 +236,37 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path, monk
 
 def test_missed_nights_are_caught_up(spark, awkward_dir, tmp_path):
     keys = ["product_id", "store_id", "date"]
-    stored = KeyedTable(spark, str(tmp_path), keys)
+    stored = KeyedTable(spark, str(tmp_path), keys, sale_month())
     for night in (20, 21, 90, 21, 200):
         loading.merge_deliveries(stored, RetailTables(spark, awkward_dir).sales, day(night))
     assert_matches_sql(stored.read().select(*keys, "daily_qty"), DAILY_DEMAND, awkward_dir)
 
 
+def test_a_merged_delivery_may_gain_and_lose_rows(spark, tmp_path):
+    data_dir, output_dir = tmp_path / "in", tmp_path / "out"
+
+    def deliver(name, *rows):
+        file = data_dir / "sales_transactions.parquet" / f"{name}.parquet"
+        write_table(file, "sales_transactions", rows)
+
+    def merge():
+        merged = loading.daily_demand_nightly_merge(spark, str(data_dir), str(output_dir))
+        assert_matches_sql(merged, loading_sql.DAILY_DEMAND_NIGHTLY_MERGE, str(data_dir))
+        return rows_of(merged, "date", "daily_qty")
+
+    deliver("a", sale("t1", at(1)), sale("t2", at(40), qty=2))
+    assert merge() == [(day(1), 1), (day(40), 2)]
+    deliver("b", sale("t3", at(40), qty=4), sale("t4", at(3), qty=8, load_date=day(41)))
+    deliver("c", sale("t5", at(1), qty=16))
+    assert merge() == [(day(1), 17), (day(3), 8), (day(40), 6)]
+
+    files = set(output_dir.rglob("*"))
+    assert merge() == [(day(1), 17), (day(3), 8), (day(40), 6)]
+    assert set(output_dir.rglob("*")) == files
+    deliver("b", sale("t3", at(40), qty=5))
+    assert merge() == [(day(1), 17), (day(40), 7)]
+
+
 def test_an_older_export_does_not_undo_a_newer_one(spark, awkward_dir, tmp_path):
     tables = RetailTables(spark, awkward_dir)
     accepted = accepted_sales(parse_till_lines(tables.load("sales_csv_lines")).checkpoint())

@@ -7,7 +7,6 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql
 from tests.sample_tables import awkward_tables, write_table, write_tables
-from tillwise.sources.keyed_table import KeyedTable
 from tillwise.streaming import jobs, jobs_sql, runner
 
 STREAMS = {
@@ -31,18 +30,21 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, tmp_path, monkeypat
     def arrive(part):
         write_table(tmp_path / f"in/{source}.parquet/{part}.parquet", source, rows[part::3])
 
-    upsert = KeyedTable.upsert
+    drain = runner._drain
 
-    def crash_after_storing(table, batch, label):
-        upsert(table, batch, label)
-        raise InterruptedError
+    def crash_after_storing(stream, folder, store):
+        def store_and_crash(batch, label):
+            store(batch, label)
+            raise InterruptedError
+
+        drain(stream, folder, store_and_crash)
 
     arrive(0)
     assert_matches_sql(job(spark, data_dir, output_dir), sql, data_dir)
 
     arrive(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", crash_after_storing)
+        patch.setattr(runner, "_drain", crash_after_storing)
         job(spark, data_dir, output_dir)
 
     arrive(2)
@@ -52,6 +54,19 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, tmp_path, monkeypat
 
 def test_a_stream_leaves_the_session_as_it_found_it(spark, awkward_dir):
     before = spark.conf.getAll
-    jobs.stream_daily_demand(spark, awkward_dir)
+    jobs.stream_customer_rfm(spark, awkward_dir)
     assert spark.conf.getAll == before
     assert not spark.streams.active
+
+
+def test_scores_are_only_ever_appended(spark, tmp_path):
+    tables = awkward_tables()
+    requests = tables.pop("score_requests")
+    data_dir, files = write_tables(tmp_path / "in", tables), []
+    for part in range(2):
+        file = tmp_path / f"in/score_requests.parquet/{part}.parquet"
+        write_table(file, "score_requests", requests[part::2])
+        scores = jobs.stream_pair_scoring(spark, data_dir, str(tmp_path / "out"))
+        files.append(set(scores.inputFiles()))
+    assert files[0] < files[1]
+    assert spark.read.parquet(*files[1]).count() == len(requests)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import or_zero
-from tillwise.operators.panel import SERIES_DAY, TARGET, daily_demand
+from tillwise.functions.columns import or_zero, total
+from tillwise.operators.panel import SERIES_DAY, product_sales
 from tillwise.operators.sales import latest_versions
 from tillwise.sources.schemas import SALE_COLUMNS
 from tillwise.sources.till_exports import LINE_KEY
@@ -41,20 +42,52 @@ def sales_changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def demand_changes(stored: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """``previous_qty`` (null if new) and the new ``daily_qty`` of the days that a delivery touches.
+def sale_month() -> Column:
+    """The part of a stored daily table that a ``date`` belongs to."""
+    return F.substring(F.col("date").cast("string"), 1, len("yyyy-MM"))
 
-    Stored days before the delivery's oldest sale are skipped at the scan.
+
+def demand_by_delivery(sales: DataFrame) -> DataFrame:
+    """Per product, store and day, what each load date adds to its demand: ``deliveries``."""
+    shares = product_sales(sales).groupBy(*SERIES_DAY, "load_date").agg(total("qty").alias("qty"))
+    listed = F.collect_list(F.struct("load_date", "qty")).alias("deliveries")
+    return shares.groupBy(*SERIES_DAY).agg(listed)
+
+
+def replace_deliveries(stored: DataFrame, fresh: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """The rows that change if ``fresh`` stands in for all that the load ``dates`` added before.
+
+    A day that no delivery adds to any longer is left with an empty list.
     """
-    added = daily_demand(delivery)
-    if stored is None:
-        touched = added.withColumn("previous_qty", F.lit(None).cast("long"))
-    else:
-        oldest = delivery.agg(F.min("datetime").cast("date")).scalar()
-        before = stored.where(F.col("date") >= oldest).select(*SERIES_DAY, TARGET)
-        touched = added.join(before.withColumnRenamed(TARGET, "previous_qty"), SERIES_DAY, "left")
-    merged = or_zero("previous_qty") + F.col(TARGET)
-    return touched.select(*SERIES_DAY, "previous_qty", merged.alias(TARGET))
+    others = F.filter("deliveries", lambda entry: ~entry["load_date"].isin(dates))
+    before = stored.select(*SERIES_DAY, others.alias("others"), F.size("deliveries").alias("had"))
+    merged = F.concat(*(F.coalesce(name, F.array()) for name in ("others", "deliveries")))
+    return (
+        fresh.join(before, SERIES_DAY, "full")
+        .where(F.col("deliveries").isNotNull() | (F.size("others") < F.col("had")))
+        .select(*SERIES_DAY, merged.alias("deliveries"))
+    )
+
+
+def delivered_qty(deliveries: Column) -> Column:
+    """The total of a list of deliveries; null for an empty one."""
+    summed = F.aggregate(deliveries["qty"], F.lit(0).cast("long"), lambda so_far, qty: so_far + qty)
+    return F.when(F.size(deliveries) > 0, summed)
+
+
+def version_changes(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per transaction of ``added``, the later of two `latest_versions`, seen as often as both."""
+    version = F.struct("load_date", *added.drop(*keys, "load_date", "times_seen").columns)
+    before = stored.select(*keys, version.alias("before"), F.col("times_seen").alias("seen_before"))
+    return (
+        added.join(before, list(keys), "left")
+        .select(
+            *keys,
+            F.inline(F.array(F.greatest(version, "before"))),
+            (F.col("times_seen") + or_zero("seen_before")).alias("times_seen"),
+        )
+        .select(*added.columns)
+    )
 
 
 def count_changes(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:

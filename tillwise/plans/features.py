@@ -106,7 +106,7 @@ def encode_categoricals(
 
     training_pairs = panel.selling_pairs(tables.sales.where(sale_date() <= cutoff))
     codes = CategoryCodes.fit(panel.add_master_attributes(training_pairs, *masters))
-    run = Outputs(spark, output_dir).start_run("encode_categoricals")
+    run = Outputs(spark, output_dir, data_dir).start_run("encode_categoricals")
     run.keep("category_codes", codes.table)
     run.finish({"cutoff": cutoff}, {})
 
@@ -132,7 +132,7 @@ def demand_model_matrix(
     attributed = panel.add_master_attributes(training_pairs, inputs.products, inputs.stores)
     codes = CategoryCodes.fit(attributed)
 
-    run = Outputs(spark, output_dir).start_run("demand_model_matrix")
+    run = Outputs(spark, output_dir, data_dir).start_run("demand_model_matrix")
     run.keep("category_codes", codes.table)
     run.keep("feature_names", local_frame(spark, enumerate(names), "position int, feature string"))
     run.finish({"cutoff": days.last}, {"feature_count": len(names)})

@@ -3,37 +3,56 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import date_span
-from tillwise.operators.merging import demand_changes, opening_sales, sales_changes
+from tillwise.operators.merging import (
+    delivered_qty,
+    demand_by_delivery,
+    opening_sales,
+    replace_deliveries,
+    sale_month,
+    sales_changes,
+)
 from tillwise.operators.panel import SERIES_DAY, TARGET
 from tillwise.operators.profiling import profile_columns
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.schemas import RETAIL_SCHEMAS, SALE_COLUMNS
-from tillwise.sources.tables import RetailTables
+from tillwise.sources.tables import RetailTables, TableFolder
 from tillwise.sources.till_exports import accepted_sales, parse_till_lines, rejected_lines
 from tillwise.workspace import checkpoint, side_by_side
 
 
+def export_tables(tables: RetailTables, outputs: Outputs, names: Collection[str]) -> RetailTables:
+    """Publish the named tables as CSV and open the files.
+
+    Any exported value may span lines. Exports are cut into files of bounded size, so they are read
+    in parallel all the same.
+    """
+    folder = TableFolder(outputs.tables_folder, "csv", multiline=names, crlf=False)
+    exported = RetailTables(tables.spark, folder)
+
+    def export_and_open(name: str) -> None:
+        outputs.publish(name, tables.load(name))
+        exported.load(name)
+
+    if any(tables.folder.path_of(name) == exported.folder.path_of(name) for name in names):
+        raise ValueError("An export cannot replace the files that it reads.")
+    side_by_side(tables.spark, (partial(export_and_open, name) for name in names))
+    return exported
+
+
 def retail_tables_csv_export_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the eight retail tables as CSV, load them back, and profile every loaded column."""
-    outputs = Outputs(spark, output_dir)
-    originals = RetailTables(spark, data_dir)
-    exported = RetailTables(spark, outputs.tables_folder, "csv")
-
-    def export_and_load(name: str) -> DataFrame:
-        outputs.publish(name, originals.load(name))
-        return exported.load(name)
-
-    loaded = side_by_side(spark, (partial(export_and_load, name) for name in RETAIL_SCHEMAS))
-    return profile_columns(dict(zip(RETAIL_SCHEMAS, loaded)))
+    tables, outputs = RetailTables(spark, data_dir), Outputs(spark, output_dir, data_dir)
+    return profile_columns(export_tables(tables, outputs, RETAIL_SCHEMAS).load_all())
 
 
 def sales_csv_ingest(
@@ -41,7 +60,7 @@ def sales_csv_ingest(
 ) -> DataFrame:
     """Validate raw till lines; store the good ones as typed sales and quarantine the rest."""
     parsed = checkpoint(parse_till_lines(RetailTables(spark, data_dir).load("sales_csv_lines")))
-    run = Outputs(spark, output_dir).start_run("sales_csv_ingest")
+    run = Outputs(spark, output_dir, data_dir).start_run("sales_csv_ingest")
     run.keep("accepted_sales", accepted_sales(parsed))
     run.keep("quarantine", rejected_lines(parsed))
     run.finish({"data_dir": data_dir}, dict(parsed.groupBy("status").count().collect()))
@@ -56,7 +75,8 @@ def sales_csv_upsert(
     The first run fills the table from the loaded sales. Running again changes nothing.
     """
     tables = RetailTables(spark, data_dir)
-    stored = KeyedTable(spark, Outputs(spark, output_dir).path("sales"), ["transaction_id"])
+    folder = Outputs(spark, output_dir, data_dir).path("sales")
+    stored = KeyedTable(spark, folder, ["transaction_id"])
     if stored.last_label() is None:
         stored.upsert(opening_sales(tables.sales), "loaded-sales")
     parsed = checkpoint(parse_till_lines(tables.load("sales_csv_lines")).drop("line"))
@@ -65,19 +85,25 @@ def sales_csv_upsert(
 
 
 def merge_deliveries(stored: KeyedTable, sales: DataFrame, through: dt.date) -> None:
-    """Add the deliveries up to the load date ``through`` that the daily demand table still lacks.
+    """Bring the daily demand table in line with the deliveries up to the load date ``through``.
 
-    The date is committed together with the rows, so a repeated or interrupted merge adds nothing
-    twice and a missed night is caught up.
+    Each stored day lists what every delivery added to it, and a merge replaces those entries, so
+    repeating one changes nothing. A stamp of each delivery's files is committed with the rows.
+    Deliveries with a new stamp are merged: tonight's, missed ones, and any whose rows changed.
     """
-    delivery, before = sales.where(F.col("load_date") <= through), None
-    if label := stored.last_label():
-        merged_through = dt.date.fromisoformat(label)
-        if merged_through >= through:
-            return
-        delivery, before = delivery.where(F.col("load_date") > merged_through), stored.read()
-    changes = demand_changes(before, delivery).withColumn("merged_through", F.lit(through))
-    stored.upsert(changes.sortWithinPartitions("date"), through.isoformat())
+    stamps, merged = _delivery_stamps(sales), stored.last_label()
+    known = merged or {}
+    days = [day for day in sorted({*stamps, *known}) if day <= through.isoformat()]
+    due = {day: stamps.get(day) for day in days if stamps.get(day) != known.get(day)}
+    if not due and merged is not None:
+        return
+    dates = [dt.date.fromisoformat(day) for day in due]
+    changes = demand_by_delivery(sales.where(F.col("load_date").isin(dates)))
+    if merged is not None:
+        # A delivery that was merged before may have reached months that it no longer has rows in.
+        before = stored.read(near=changes if known.keys().isdisjoint(due) else None)
+        changes = replace_deliveries(before, changes, dates)
+    stored.upsert(changes.withColumn(TARGET, delivered_qty(F.col("deliveries"))), known | due)
 
 
 def daily_demand_nightly_merge(
@@ -85,18 +111,29 @@ def daily_demand_nightly_merge(
 ) -> DataFrame:
     """Merge the newest delivery, late rows too, into stored daily demand; show what changed."""
     sales = RetailTables(spark, data_dir).sales
-    stored = KeyedTable(spark, Outputs(spark, output_dir).path("daily_demand"), SERIES_DAY)
+    folder = Outputs(spark, output_dir, data_dir).path("daily_demand")
+    stored = KeyedTable(spark, folder, SERIES_DAY, sale_month())
     newest = date_span(sales, F.col("load_date")).last
     merge_deliveries(stored, sales, newest - dt.timedelta(1))
     merge_deliveries(stored, sales, newest)
 
-    untouched = F.col("merged_through") != newest
+    earlier = F.filter("deliveries", lambda entry: entry["load_date"] < newest)
     action = (
-        F.when(untouched, "unchanged")
-        .when(F.col("previous_qty").isNull(), "inserted")
+        F.when(F.size(earlier) == F.size("deliveries"), "unchanged")
+        .when(F.size(earlier) == 0, "inserted")
         .otherwise("updated")
     )
-    previous = F.when(untouched, F.col(TARGET)).otherwise(F.col("previous_qty"))
-    return stored.read().select(
-        *SERIES_DAY, previous.alias("previous_qty"), TARGET, action.alias("action")
+    days = stored.read().where(F.col(TARGET).isNotNull())
+    return days.select(
+        *SERIES_DAY, delivered_qty(earlier).alias("previous_qty"), TARGET, action.alias("action")
     )
+
+
+def _delivery_stamps(sales: DataFrame) -> dict[str, str]:
+    """Per load date, a number that changes with the files its rows lie in. Reads one column."""
+    file = (f"_metadata.{part}" for part in ("file_path", "file_size", "file_modification_time"))
+    stamp = F.sum(F.xxhash64(*file).cast("decimal(38, 0)"))
+    stamps = dict(sales.groupBy("load_date").agg(stamp).collect())
+    if None in stamps:
+        raise ValueError("Sales without a load_date cannot be merged by delivery.")
+    return {day.isoformat(): str(stamp) for day, stamp in stamps.items()}

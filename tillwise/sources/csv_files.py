@@ -6,12 +6,12 @@ text and null are written alike, and both come back as null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tillwise.sources.files import child_path
-from tillwise.sources.schemas import OPTIONAL_COLUMNS
+from tillwise.sources.schemas import require_columns
 
 _DIALECT = {
     "header": True,
@@ -22,7 +22,9 @@ _DIALECT = {
 
 # A file whose values span lines is read by one task, so none that is written may grow large.
 _MAX_ROWS_PER_FILE = 1_000_000
-LARGE_FILE_BYTES = 256 << 20
+_SPANNING_LINES = {"multiLine": True, "lineSep": "\n"}
+_UNPARSED = "_unparsed_record"
+_STRICT = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": _UNPARSED}
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -41,31 +43,61 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> None:
     ).csv(csv_path(folder, name), mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Load the declared columns, found by their header names.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType,
+    multiline: bool = True,
+    crlf: bool = True,
+) -> DataFrame:
+    """Load the declared columns, found by their header names, by the same rules at any size.
 
-    Further columns and a byte-order mark are ignored. A missing column, or a value that does not
-    fit its type, is an error and never a silent null.
+    Records end in LF or CRLF, also mixed. Further columns, blank lines and a byte-order mark are
+    ignored. A missing column, or a record that does not fit, is an error and never a silent null.
+
+    With ``multiline``, quoted values may hold line breaks and each file is read by one task.
+    Without it, files are split among tasks and such a value is an error. Turn ``crlf`` off for
+    files from `write_csv`, so that even a last value that ends in a carriage return keeps it.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = {field.name: field.dataType for field in declared}
-    strict = {"mode": "FAILFAST", "enforceSchema": False}
-    options = {**_DIALECT, **strict, "multiLine": not _split_at_line_ends(spark, path)}
-
+    options = _DIALECT | _STRICT | (_SPANNING_LINES if multiline else {})
     header = spark.read.options(**options).csv(path).columns
-    missing = [name for name in types if name not in header]
-    if required := [name for name in missing if name not in OPTIONAL_COLUMNS]:
-        raise ValueError(f"{path} lacks the columns {', '.join(required)}")
-
-    in_file_order = [StructField(name, types.get(name, StringType())) for name in header]
-    loaded = spark.read.options(**options).schema(StructType(in_file_order)).csv(path)
-    absent = {name: F.lit(None).cast(types[name]) for name in missing}
-    return loaded.withColumns(absent).select(*types)
-
-
-def _split_at_line_ends(spark: SparkSession, path: str) -> bool:
-    """Whether some file is worth several tasks, and no line ends inside a quoted value."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    names = [*header[:-1], last := header[-1].removesuffix("\r")]
+    require_columns(path, types, names)
+
+    # Across lines the parser knows one record ending only, so the CR of a CRLF is taken off here.
+    trimmed = {last: types.get(last, StringType())} if multiline and crlf else {}
+    parsed = {name: kind for name, kind in types.items() if name not in trimmed}
+    fields = [StructField(name, parsed.get(name, StringType())) for name in [*header, _UNPARSED]]
+    reader = spark.read.options(**options).schema(StructType(fields))
+    records = reader.csv(path).toDF(*names, _UNPARSED)
+
+    absent = {name: F.lit(None).cast(types[name]) for name in types if name not in names}
+    return (
+        records.where(_is_row([name for name in types if name in names]))
+        .withColumns({name: _without_return(name, kind) for name, kind in trimmed.items()} | absent)
+        .select(*types)
+    )
+
+
+def _is_row(names: list[str]) -> Column:
+    """False for a blank line and an error for a malformed record.
+
+    Naming the file and the values keeps Spark from skipping either, so a fault is found whatever
+    a query filters on or selects.
+    """
+    values = F.struct(*names).cast("string")
+    message = "Malformed record in %s: %s read as %s"
+    return (
+        F.when(F.col(_UNPARSED).isNull(), True)
+        .when(F.col(_UNPARSED).rlike(r"^\s*$"), False)
+        .otherwise(F.raise_error(F.format_string(message, F.input_file_name(), _UNPARSED, values)))
+    )
+
+
+def _without_return(name: str, kind: DataType) -> Column:
+    text = F.nullif(F.regexp_replace(F.col(f"`{name}`"), r"\r\z", ""), F.lit(""))
+    if isinstance(kind, StringType):
+        return text
+    return F.from_csv(text, f"value {kind.simpleString()}", _DIALECT | {"mode": "FAILFAST"}).value

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,30 +17,82 @@ def child_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of that name."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the finished files in a folder; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith("."))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def write_whole(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a hidden draft, then give it its name: it appears whole or not at all."""
+    draft = child_path(folder, f".{name}-{uuid.uuid4().hex}")
+    write(draft)
+    file_system, target = _resolve(spark, child_path(folder, name))
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, draft)[1], target):
+        raise OSError(f"Could not add {name} to {folder}")
 
 
 def write_json(spark: SparkSession, folder: str, name: str, value: Any) -> None:
     """Write a new one-line JSON file, which appears whole or not at all."""
-    file_system, draft = _resolve(spark, child_path(folder, f".{name}"))
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(json.dumps(value).encode() + b"\n")
-    finally:
-        stream.close()
-    if not file_system.rename(draft, _resolve(spark, child_path(folder, name))[1]):
-        raise OSError(f"Could not write {name} in {folder}")
+
+    def write(path: str) -> None:
+        file_system, location = _resolve(spark, path)
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(json.dumps(value).encode() + b"\n")
+
+    write_whole(spark, folder, name, write)
 
 
 def read_json(spark: SparkSession, folder: str, name: str) -> Any:
     """Read a file written by `write_json`."""
-    return json.loads(spark.read.text(child_path(folder, name)).first().value)
+    file_system, location = _resolve(spark, child_path(folder, name))
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+class Journal:
+    """JSON records numbered from 1. The last is found by bisection, not by listing them all."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+
+    def __len__(self) -> int:
+        def is_missing(number: int) -> bool:
+            return not exists(self._spark, child_path(self._folder, f"{number}.json"))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def read(self, number: int) -> Any:
+        return read_json(self._spark, self._folder, f"{number}.json")
+
+    def last(self) -> Any:
+        """The latest record; None if there is none."""
+        number = len(self)
+        return self.read(number) if number else None
+
+    def append(self, record: Any) -> int:
+        """Add a record and return its number."""
+        number = len(self) + 1
+        write_json(self._spark, self._folder, f"{number}.json", record)
+        return number
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:

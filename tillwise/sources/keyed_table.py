@@ -1,108 +1,116 @@
 """A Parquet table that takes upserts, for jobs that must be able to stop at any moment.
 
-An upsert writes only its own rows, to a new folder, and then names that folder in a log. Readers
-see logged folders only, so a write that was cut short never shows, and the cost of an upsert
-follows the size of the change and not that of the table. One writer at a time is assumed.
+An upsert writes only its own rows, to a new folder, and then records in a journal which folders
+make up the table. Readers see recorded folders only, so a write that was cut short never shows.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.sources.files import child_path, list_names, write_json
+from tillwise.sources.files import Journal, child_path, list_names, size_in_bytes
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-
-
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    token: str
-    label: str
-
-    @property
-    def name(self) -> str:
-        return ".".join(self)
+# Per part of the table, the sizes of its folders by name: a snapshot, then the changes since.
+Parts = dict[str, dict[str, int]]
 
 
 class KeyedTable:
     """One current row per value of ``keys``; null is a value like any other.
 
-    After ``max_changes`` upserts the table is written out in full, which keeps reading cheap.
+    ``part`` is an expression over the keys, such as the month, that divides the table. A part is
+    rewritten once its changes reach ``compact_share`` of its size, and other parts are left alone.
+    So the cost of upserts follows the size of the changes, not the age of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        part: Column | None = None,
+        compact_share: float = 0.25,
     ) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._log = child_path(folder, "_log")
-        self._keys = list(keys)
-        self._max_changes = max_changes
+        self._spark, self._folder, self._keys = spark, folder, list(keys)
+        self._part, self._compact_share = part, compact_share
+        self._journal = Journal(spark, child_path(folder, "_journal"))
 
-    def last_label(self) -> str | None:
+    def last_label(self) -> Any:
         """The label of the latest finished upsert; None if there has been none."""
-        commits = self._commits()
-        return commits[-1].label if commits else None
+        return (self._journal.last() or {}).get("label")
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those of the parts that the rows of ``near`` fall in.
 
-    def read(self) -> DataFrame:
-        """The current rows. The result keeps showing this state while later upserts happen."""
-        live = self._live_commits()
-        if not live:
+        The result keeps showing this state while later upserts happen.
+        """
+        state = self._journal.last()
+        if state is None:
             raise FileNotFoundError(f"Nothing has been written to {self._folder} yet.")
-        snapshot = self._spark.read.parquet(self._path(live[0]))
-        if len(live) == 1:
-            return snapshot
-
-        def read_changes(commit: _Commit) -> DataFrame:
-            rows = self._spark.read.schema(snapshot.schema).parquet(self._path(commit))
-            return rows.withColumn("_commit", F.lit(commit.number))
-
-        changes = reduce(DataFrame.unionByName, map(read_changes, live[1:]))
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_commit"))
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self._keys]
-        return snapshot.join(changes, same_key, "left_anti").union(newest.select(*snapshot.columns))
-
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Replace or add ``rows``, which have distinct keys, all at once or not at all."""
-        live = self._live_commits()
-        self._commit(rows, _CHANGES if live else _SNAPSHOT, label)
-        if len(live) >= self._max_changes:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows out as one plain Parquet folder."""
-        live = self._live_commits()
-        if len(live) > 1:
-            self._commit(self.read(), _SNAPSHOT, live[-1].label)
+        if near is None or self._part is None:
+            return self._current(state, state["parts"])
+        touched = near.select(self._part).distinct().collect()
+        return self._current(state, {name for (name,) in touched})
+
+    def upsert(self, rows: DataFrame, label: Any) -> None:
+        """Replace or add ``rows``, which have distinct keys, at once with a JSON ``label``."""
+        parts: Parts = (self._journal.last() or {}).get("parts", {})
+        for name, folder in self._write(rows).items():
+            parts[name] = parts.get(name, {}) | folder
+        state = {"label": label, "schema": rows.schema.toDDL(), "parts": parts}
+        self._journal.append(state)
+
+        sizes = {name: list(folders.values()) for name, folders in parts.items()}
+        share = self._compact_share
+        if due := [name for name, (base, *changes) in sizes.items() if sum(changes) > share * base]:
+            self._journal.append(state | {"parts": parts | self._write(self._current(state, due))})
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need. The table itself never deletes anything."""
-        live = self._live_commits()
-        names = list_names(self._spark, self._folder) if live else []
-        older = (name for name in names if name[0].isdigit() and name < live[0].number)
-        return [child_path(self._folder, name) for name in older]
-
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        commit = _Commit(f"{len(self._commits()):010d}", kind, uuid.uuid4().hex, label)
-        rows.write.parquet(self._path(commit))
-        write_json(self._spark, self._log, commit.name, commit._asdict())
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".", 3)) for name in list_names(self._spark, self._log)]
-
-    def _live_commits(self) -> list[_Commit]:
-        """The latest snapshot and the changes after it."""
-        commits = self._commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[snapshots[-1] :] if snapshots else []
-
-    def _path(self, commit: _Commit) -> str:
-        return child_path(self._folder, commit.name)
+        parts: Parts = (self._journal.last() or {}).get("parts", {})
+        live = {name for folders in parts.values() for name in folders}
+        return [
+            child_path(self._folder, write, part)
+            for write in list_names(self._spark, self._folder)
+            for part in list_names(self._spark, child_path(self._folder, write))
+            if child_path(write, part) not in live
+        ]
+
+    def _write(self, rows: DataFrame) -> Parts:
+        number = len(self._journal) + 1
+        name = f"{number:010d}-{uuid.uuid4().hex}"
+        path = child_path(self._folder, name)
+        if self._part is None:
+            parted = rows.withColumn("part", F.lit("all"))
+        else:
+            parted = rows.withColumn("part", self._part).hint("rebalance", "part")
+        parted.withColumn("_write", F.lit(number)).write.parquet(path, partitionBy="part")
+        return {
+            part.removeprefix("part="): {
+                child_path(name, part): size_in_bytes(self._spark, child_path(path, part))
+            }
+            for part in list_names(self._spark, path)
+        }
+
+    def _current(self, state: dict, names: Collection[str]) -> DataFrame:
+        """Only the parts that have changes need a join."""
+
+        def scan(folders: list[str]) -> DataFrame:
+            reader = self._spark.read.schema(f"{state['schema']}, _write int")
+            return reader.parquet(*(child_path(self._folder, name) for name in folders))
+
+        parts = [list(folders) for name, folders in state["parts"].items() if name in names]
+        current = scan([base for base, *changes in parts if not changes])
+        if changed := [part for part in parts if len(part) > 1]:
+            bases = scan([base for base, *_ in changed])
+            changes = scan([name for _, *later in changed for name in later])
+            age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("_write")))
+            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            same_key = [bases[key].eqNullSafe(changes[key]) for key in self._keys]
+            current = current.union(bases.join(changes, same_key, "left_anti")).union(newest)
+        return current.drop("_write")

@@ -4,12 +4,14 @@ Below an output folder:
 
 * ``tables/<name>.csv``: the published tables, replaced by each run;
 * ``runs/<job>/<run id>/``: the model and diagnostic tables of each run, never changed afterwards;
-* ``run_log/<job>/<run id>.json``: the parameters and metrics of each run that finished.
+* ``run_log/<job>/<run id>.json``: the parameters and metrics of each run that finished;
+* ``models/<job>/``: which runs are numbered model versions, and which version is in service.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import time
 import uuid
@@ -20,11 +22,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.csv_files import csv_path, read_csv, write_csv
-from tillwise.sources.files import child_path, list_names, write_json
+from tillwise.sources.files import Journal, child_path, list_names, write_json
+from tillwise.sources.tables import TableFolder
 from tillwise.workspace import new_folder, side_by_side
 
 logger = logging.getLogger(__name__)
 
+OUTPUT_ROOT_SETTING = "spark.tillwise.outputRoot"
+
 _RUN_LOG_SCHEMA = (
     "job string, run_id string, seconds double, "
     "parameters map<string,string>, metrics map<string,double>"
@@ -32,11 +37,15 @@ _RUN_LOG_SCHEMA = (
 
 
 class Outputs:
-    """An output folder; a new one in the shared folder if none is given."""
+    """An output folder.
+
+    If none is given, each ``data_dir`` has its own below ``spark.tillwise.outputRoot``, where later
+    runs replace its tables and resume its streams. Without that setting, results go to scratch.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, data_dir: str = "") -> None:
         self.spark = spark
-        self.folder = folder or new_folder(spark, "outputs")
+        self.folder = folder or _default_folder(spark, TableFolder.of(data_dir))
         self.tables_folder = self.path("tables")
 
     def path(self, *names: str) -> str:
@@ -49,7 +58,7 @@ class Outputs:
 
     def published(self, name: str, schema: str) -> DataFrame:
         """Read the given columns of a published table back."""
-        return read_csv(self.spark, csv_path(self.tables_folder, name), schema)
+        return read_csv(self.spark, csv_path(self.tables_folder, name), schema, crlf=False)
 
     def start_run(self, job: str) -> JobRun:
         return JobRun(self, job)
@@ -61,6 +70,9 @@ class Outputs:
             raise FileNotFoundError(f"No run of {job} has finished in {self.folder}")
         return self.path("runs", job, finished[-1].removesuffix(".json"), "model")
 
+    def model_versions(self, job: str) -> ModelVersions:
+        return ModelVersions(self, job)
+
     def run_log(self) -> DataFrame:
         """One row per finished run of any job, for comparing parameters and metrics."""
         reader = self.spark.read.schema(_RUN_LOG_SCHEMA)
@@ -107,6 +119,44 @@ class JobRun:
         logger.info("%s finished in %.1f s: %s", self.job, record["seconds"], record["metrics"])
 
 
+class ModelVersions:
+    """The numbered models of a job, and the history of which one was in service."""
+
+    def __init__(self, outputs: Outputs, job: str) -> None:
+        self._runs = outputs.path("runs", job)
+        self._versions = Journal(outputs.spark, outputs.path("models", job, "versions"))
+        self._service = Journal(outputs.spark, outputs.path("models", job, "in_service"))
+
+    def register(self, run: JobRun) -> int:
+        """Give the model of a run the next version number."""
+        return self._versions.append({"run_id": run.run_id})
+
+    def put_in_service(self, version: int) -> None:
+        """Serve a version from now on. Naming an earlier one rolls back."""
+        self._service.append(self._number(version))
+
+    def folder(self, version: int | str = "serving") -> str:
+        """Where a model is saved: the ``latest``, the ``serving`` one, or one by its number."""
+        return child_path(self._runs, self._versions.read(self._number(version))["run_id"], "model")
+
+    def _number(self, version: int | str) -> int:
+        latest = len(self._versions)
+        number = {"latest": latest, "serving": self._service.last() or 0}.get(version, version)
+        if not 1 <= int(number) <= latest:
+            raise FileNotFoundError(f"There is no model version {version!r} for {self._runs}")
+        return int(number)
+
+
+def _default_folder(spark: SparkSession, data: TableFolder) -> str:
+    if root := spark.conf.get(OUTPUT_ROOT_SETTING, None):
+        name = data.rstrip("/")
+        digest = hashlib.sha256(repr((name, sorted(data.paths.items()))).encode()).hexdigest()
+        return child_path(root, f"{name.rpartition('/')[2]}-{digest[:12]}")
+    folder = new_folder(spark, "outputs")
+    logger.warning("Results go to the scratch folder %s; set %s.", folder, OUTPUT_ROOT_SETTING)
+    return folder
+
+
 def _flatten(parameters: Mapping[str, Any], prefix: str = "") -> dict[str, str]:
     flat = {}
     for name, value in parameters.items():

@@ -1,5 +1,7 @@
 """Declared columns of every input table. Nothing is inferred from the data."""
 
+from collections.abc import Collection
+
 RETAIL_SCHEMAS = {
     "product_master": (
         "product_id string, product_name string, price double, profit_margin double, "
@@ -60,5 +62,16 @@ SALE_COLUMNS = (
     "po_id",
 )
 
-# Only the incremental jobs use the delivery date, so a CSV file may come without it.
+# Only the incremental jobs use the delivery date, so a file may come without it.
 OPTIONAL_COLUMNS = frozenset({"load_date"})
+
+# Tables with names and notes, whose values may span lines in a CSV file.
+FREE_TEXT_TABLES = frozenset(
+    {"product_master", "store_master", "customer_master", "warehouse_master", "sales_csv_lines"}
+)
+
+
+def require_columns(path: str, declared: Collection[str], found: Collection[str]) -> None:
+    """Fail unless a file has all declared columns but the optional ones."""
+    if missing := [name for name in declared if name not in {*found, *OPTIONAL_COLUMNS}]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

@@ -2,48 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.csv_files import read_csv
 from tillwise.sources.files import child_path
-from tillwise.sources.schemas import RETAIL_SCHEMAS, SCHEMAS
+from tillwise.sources.schemas import FREE_TEXT_TABLES, RETAIL_SCHEMAS, SCHEMAS, require_columns
 
 FILE_FORMATS = ("parquet", "csv")
 
 
-class RetailTables:
-    """Opens ``<folder>/<table>.<format>`` with its declared schema when it is first asked for.
+class TableFolder(str):
+    """The name of a folder that also says how its tables are stored. Pass it as any ``data_dir``.
 
-    ``paths`` gives other locations for single tables.
+    ``paths`` gives other locations for single tables. ``multiline`` names the CSV tables whose
+    values may span lines, beyond those with free text; their files are not split among tasks.
+    ``crlf`` is as for `read_csv`.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
+    def __new__(
+        cls,
         folder: str,
         file_format: str = "parquet",
         paths: Mapping[str, str] | None = None,
-    ) -> None:
+        multiline: Collection[str] = (),
+        crlf: bool = True,
+    ) -> TableFolder:
         if file_format not in FILE_FORMATS:
             raise ValueError(f"Unknown file format {file_format!r}")
-        if unknown := set(paths or ()) - set(SCHEMAS):
+        if unknown := {*(paths or ()), *multiline} - set(SCHEMAS):
             raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
+        named = super().__new__(cls, folder)
+        named.file_format = file_format
+        named.paths = dict(paths or {})
+        named.multiline = FREE_TEXT_TABLES.union(multiline)
+        named.crlf = crlf
+        return named
+
+    @classmethod
+    def of(cls, folder: str) -> TableFolder:
+        """A plain name stands for a folder of Parquet tables."""
+        return folder if isinstance(folder, cls) else cls(folder)
+
+    def path_of(self, table: str) -> str:
+        return self.paths.get(table) or child_path(self, f"{table}.{self.file_format}")
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Load the declared columns. Spark would fill a missing one with nulls; here it is an error."""
+    table = spark.read.schema(schema).parquet(path)
+    try:
+        require_columns(path, table.columns, spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    return table
+
+
+class RetailTables:
+    """Opens a folder's tables with their declared schemas when they are first asked for."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._format = file_format
-        self._paths = {name: child_path(folder, f"{name}.{file_format}") for name in SCHEMAS}
-        self._paths.update(paths or {})
+        self.folder = TableFolder.of(folder)
         self._opened: dict[str, DataFrame] = {}
 
     def load(self, name: str) -> DataFrame:
         """One table, by the name it has in `SCHEMAS`."""
         if name not in self._opened:
-            path, schema = self._paths[name], SCHEMAS[name]
-            if self._format == "csv":
-                self._opened[name] = read_csv(self.spark, path, schema)
+            path, schema = self.folder.path_of(name), SCHEMAS[name]
+            if self.folder.file_format == "csv":
+                multiline = name in self.folder.multiline
+                table = read_csv(self.spark, path, schema, multiline, self.folder.crlf)
             else:
-                self._opened[name] = self.spark.read.schema(schema).parquet(path)
+                table = read_parquet(self.spark, path, schema)
+            self._opened[name] = table
         return self._opened[name]
 
     def load_all(self) -> dict[str, DataFrame]:

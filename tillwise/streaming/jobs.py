@@ -16,22 +16,33 @@ from tillwise.functions.money import from_cents, sale_cents
 from tillwise.operators.customers import card_sales
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.interactions import PAIR
+from tillwise.operators.merging import sale_month, version_changes
 from tillwise.operators.panel import SERIES_DAY, daily_demand
 from tillwise.operators.promotions import add_promotion_features
 from tillwise.operators.quality import delivery_fault_counts, known_keys
 from tillwise.operators.sales import latest_versions
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import RetailTables
-from tillwise.streaming.runner import accumulate_stream, first_sightings, read_stream, upsert_stream
+from tillwise.streaming.runner import (
+    accumulate_stream,
+    append_stream,
+    first_sightings,
+    read_stream,
+    upsert_stream,
+)
 
 
 def stream_daily_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep units and sales per product, store and day current."""
-    sales = read_stream(spark, data_dir, "sales_transactions")
-    folder = Outputs(spark, output_dir).path("streams", "daily_demand")
-    return upsert_stream(daily_demand(sales, F.count("*").alias("sales_rows")), folder, SERIES_DAY)
+    return accumulate_stream(
+        read_stream(spark, data_dir, "sales_transactions"),
+        Outputs(spark, output_dir, data_dir).path("streams", "daily_demand"),
+        SERIES_DAY,
+        lambda sales: daily_demand(sales, F.count("*").alias("sales_rows")),
+        part=sale_month(),
+    )
 
 
 def stream_latest_transactions(
@@ -39,8 +50,8 @@ def stream_latest_transactions(
 ) -> DataFrame:
     """Keep the latest version of each transaction, through repeats and later corrections."""
     sales = read_stream(spark, data_dir, "sales_transactions")
-    folder = Outputs(spark, output_dir).path("streams", "latest_transactions")
-    return upsert_stream(latest_versions(sales), folder, ["transaction_id"])
+    folder = Outputs(spark, output_dir, data_dir).path("streams", "latest_transactions")
+    return accumulate_stream(sales, folder, ["transaction_id"], latest_versions, version_changes)
 
 
 def stream_customer_rfm(
@@ -63,7 +74,7 @@ def stream_customer_rfm(
             from_cents(total("cents")).alias("monetary"),
         )
     )
-    folder = Outputs(spark, output_dir).path("streams", "customer_rfm")
+    folder = Outputs(spark, output_dir, data_dir).path("streams", "customer_rfm")
     stored = upsert_stream(figures, folder, ["customer_id"])
 
     last_day = F.col("last_purchase").cast("date")
@@ -81,7 +92,7 @@ def stream_sale_quality_counts(
     known = known_keys(masters.products, masters.stores, masters.customers)
     return accumulate_stream(
         read_stream(spark, data_dir, "sales_transactions"),
-        Outputs(spark, output_dir).path("streams", "sale_quality_counts"),
+        Outputs(spark, output_dir, data_dir).path("streams", "sale_quality_counts"),
         ["load_date"],
         lambda sales: delivery_fault_counts(sales, known, masters.promotions),
     )
@@ -101,5 +112,5 @@ def stream_pair_scoring(
         return model.score(promoted).select("request_id", *PAIR, "predicted_score", discount)
 
     requests = read_stream(spark, data_dir, "score_requests")
-    folder = Outputs(spark, output_dir).path("streams", "pair_scores")
-    return upsert_stream(requests, folder, ["request_id"], score)
+    folder = Outputs(spark, output_dir, data_dir).path("streams", "pair_scores")
+    return append_stream(requests, folder, score)

@@ -12,12 +12,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillwise.operators.merging import count_changes
-from tillwise.sources.files import child_path
+from tillwise.sources.files import child_path, exists, write_whole
 from tillwise.sources.keyed_table import KeyedTable
-from tillwise.sources.schemas import SCHEMAS
+from tillwise.sources.tables import RetailTables
+from tillwise.workspace import checkpoint
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -31,17 +32,21 @@ _STATE_DEFAULTS = {
 _STARTING = threading.Lock()
 
 BatchStep = Callable[[DataFrame], DataFrame]
+Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A Parquet table, be it one file or a growing folder, as a stream with its declared schema."""
+    tables = RetailTables(spark, data_dir)
+    if tables.folder.file_format != "parquet":
+        raise ValueError("Only Parquet tables can be read as streams.")
     # A file stream wants a folder or a pattern. A pattern that matches one name serves both cases.
-    literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", str(data_dir))
+    literal = re.sub(r"[*?\[\]{},]", r"\\\g<0>", tables.folder.path_of(table).rstrip("/"))
     return (
-        spark.readStream.schema(SCHEMAS[table])
+        spark.readStream.schema(tables.load(table).schema)
         .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
         .option("maxFileAge", "36500d")
-        .parquet(child_path(literal_folder, f"{{{table}.parquet}}"))
+        .parquet(re.sub("[^/]+$", r"{\g<0>}", literal))
     )
 
 
@@ -60,59 +65,68 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates()
 
 
-def upsert_stream(
-    stream: DataFrame, folder: str, keys: Sequence[str], prepare: BatchStep = lambda rows: rows
-) -> DataFrame:
-    """Upsert the new and changed rows of each micro-batch, and return the table.
+def upsert_stream(stream: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+    """Upsert the changed rows of a stateful stream, and return the table.
 
     A batch that is replayed after a stop writes the same rows again, which changes nothing.
     """
-
-    def store(table: KeyedTable, batch: DataFrame, label: str) -> None:
-        table.upsert(prepare(batch), label)
-
-    return _drain(stream, folder, keys, store)
+    table = KeyedTable(stream.sparkSession, child_path(folder, "table"), keys)
+    _drain(stream, folder, table.upsert)
+    return table.read()
 
 
 def accumulate_stream(
-    stream: DataFrame, folder: str, keys: Sequence[str], count: BatchStep
+    stream: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    summarise: BatchStep,
+    merge: Merge = count_changes,
+    part: Column | None = None,
 ) -> DataFrame:
-    """Add each micro-batch's ``count`` to the stored counts, and return the table.
+    """Merge the summary of each micro-batch into the stored rows, and return the table.
 
-    The batch's number is committed with its counts, so a replayed batch is recognised and skipped.
+    The table is the only state. The batch's number is committed with its rows, so a replayed batch
+    is recognised and skipped.
     """
+    table = KeyedTable(stream.sparkSession, child_path(folder, "table"), keys, part)
 
-    def store(table: KeyedTable, batch: DataFrame, label: str) -> None:
+    def store(batch: DataFrame, label: str) -> None:
         last_label = table.last_label()
         if last_label is None:
-            table.upsert(count(batch), label)
+            table.upsert(summarise(batch), label)
         elif last_label != label:
-            table.upsert(count_changes(table.read(), count(batch), keys), label)
+            added = checkpoint(summarise(batch))
+            table.upsert(merge(table.read(near=added), added, keys), label)
 
-    return _drain(stream, folder, keys, store)
+    _drain(stream, folder, store)
+    return table.read()
 
 
-def _drain(
-    stream: DataFrame,
-    folder: str,
-    keys: Sequence[str],
-    store: Callable[[KeyedTable, DataFrame, str], None],
-) -> DataFrame:
-    spark = stream.sparkSession
-    table = KeyedTable(spark, child_path(folder, "table"), keys)
+def append_stream(stream: DataFrame, folder: str, prepare: BatchStep) -> DataFrame:
+    """Add one folder per prepared micro-batch to a plain Parquet table, and return the table."""
+    spark, table = stream.sparkSession, child_path(folder, "table")
+
+    def store(batch: DataFrame, label: str) -> None:
+        if not exists(spark, child_path(table, label)):
+            write_whole(spark, table, label, prepare(batch).write.parquet)
+
+    _drain(stream, folder, store)
+    return spark.read.parquet(table, recursiveFileLookup=True)
+
+
+def _drain(stream: DataFrame, folder: str, store: Callable[[DataFrame, str], None]) -> None:
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: store(table, batch, f"batch-{number}"))
+        .foreachBatch(lambda batch, number: store(batch, f"batch-{number}"))
         .option("checkpointLocation", child_path(folder, "checkpoint"))
         .trigger(availableNow=True)
     )
-    with _state_on_disk(spark):
+    with _state_on_disk(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return table.read()
 
 
 @contextmanager
