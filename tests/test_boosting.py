@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tillwise.operators.boosting import best_tree_count, fit_boosted_trees
@@ -66,3 +67,18 @@ def test_with_nothing_to_split_the_model_predicts_the_mean(frame, labels):
 def test_training_needs_rows(frame):
     with pytest.raises(ValueError, match="no rows to train on"):
         fit_boosted_trees(frame(EXAMPLES), frame(EXAMPLES))
+
+
+@pytest.mark.parametrize("outlier", [0, 199], ids=["first", "last"])
+def test_every_leaf_holds_twenty_real_rows(frame, outlier):
+    labels = [1000.0 if row == outlier else float(row % 7) for row in range(200)]
+    rows = examples(frame, [[row == outlier, row % 7] for row in range(200)], labels)
+    model, report = fit_boosted_trees(rows, rows, BoostingSettings(max_trees=4, max_depth=3))
+
+    padding = [0] * (model.ensemble.numFeatures - 2)
+    vectors = (Vectors.dense([row == outlier, row % 7, *padding]) for row in range(200))
+    leaves = np.array([model.ensemble.predictLeaf(vector) for vector in vectors], int)
+    trees = zip(leaves.T, model.ensemble.trees)
+    sizes = [np.bincount(found, minlength=(tree.numNodes + 1) // 2).min() for found, tree in trees]
+    assert report.trees == 4 and min(sizes) >= 20
+    assert model.smallest_leaves(rows, F.col("features")) == sizes

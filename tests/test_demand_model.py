@@ -1,12 +1,20 @@
 """The trained demand model, judged on days that it has not seen."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.sample_tables import awkward_tables, write_tables
+from tillwise.operators import demand_model
+from tillwise.operators.demand_features import DemandInputs, demand_features
 from tillwise.operators.demand_model import DemandModel
+from tillwise.operators.panel import selling_pairs
+from tillwise.operators.time_split import plan_time_split
 from tillwise.plans import forecasting
 from tillwise.plans.demand_study import DemandStudy
 from tillwise.plans.features_sql import DEMAND_TIME_SPLIT
@@ -63,6 +71,7 @@ def study(spark, medium_dir):
 def already_trained(study, monkeypatch):
     """Let the queries use the module's model instead of training one each."""
     monkeypatch.setattr(DemandStudy, "fit", lambda *arguments: study)
+    monkeypatch.setattr(DemandModel, "fit", lambda *arguments: (study.model, study.report))
 
 
 def test_training_uses_the_time_split_and_stops_after_fifty_idle_trees(study, medium_dir):
@@ -72,6 +81,7 @@ def test_training_uses_the_time_split_and_stops_after_fifty_idle_trees(study, me
     assert summary[:3] == (len(train), len(validation), 47)
     assert summary.baseline_rmse == pytest.approx(((validation - train.mean()) ** 2).mean() ** 0.5)
     assert summary.validation_rmse < summary.baseline_rmse
+    assert study.earlier_mean() == pytest.approx(np.mean([*train, *validation]))
 
     curve = rows_of(study.validation_curve())
     assert [kept for _, _, kept in curve] == [1] * summary.trees + [0] * 50
@@ -130,7 +140,7 @@ def test_forecasts_follow_recent_demand(study, medium_dir, kind):
 
 def test_the_backtest_beats_the_mean(study):
     backtest = study.backtest().toPandas()
-    mean = study.features.where(F.col("date") <= study.cutoff).agg(F.avg("daily_qty")).first()[0]
+    mean = study.earlier_mean()
     assert set(backtest["horizon_day"]) == set(range(1, 15))
     assert (backtest["error"] ** 2).mean() < ((backtest["actual_qty"] - mean) ** 2).mean()
 
@@ -148,7 +158,7 @@ def test_a_reloaded_model_predicts_the_same(spark, study, medium_dir, tmp_path):
     forecasting.train_demand_model(spark, medium_dir, str(tmp_path))
     folder = Outputs(spark, str(tmp_path)).latest_model_folder("demand_forecast")
     reloaded = DemandModel.load(spark, folder)
-    rows = study.features.where(F.col("date") == study.inputs.span.last)
+    rows = study.rows_of("last")
     assert rows_of(reloaded.predict(rows)) == rows_of(study.model.predict(rows))
 
 
@@ -165,3 +175,46 @@ def test_neither_later_sales_nor_row_order_change_the_backtest(spark, awkward_di
 
     columns = [*PAIR, "forecast_date", "predicted_qty"]
     assert rows_of(altered.backtest(), *columns) == rows_of(original.backtest(), *columns)
+
+
+def test_a_snapshot_reads_only_its_own_files(study):
+    plan = study.rows_of("last")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(period" in plan
+    assert rows_of(study.rows_of("last").select("date").distinct()) == [(study.inputs.span.last,)]
+
+
+def test_features_are_not_shuffled_and_every_leaf_has_twenty_rows(spark, small_dir, monkeypatch):
+    plans, checkpoint = [], demand_model.checkpoint
+
+    def recording(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame)
+
+    monkeypatch.setattr(demand_model, "checkpoint", recording)
+    inputs = DemandInputs.from_tables(RetailTables(spark, small_dir))
+    model, _ = DemandModel.fit(inputs)
+    assert "Exchange" not in plans[-1].split("Generate posexplode")[0]
+
+    is_train = plan_time_split(selling_pairs(inputs.sales), inputs.span).label() == "train"
+    train = model.codes.apply(demand_features(inputs).where(is_train))
+    features = model.codes.feature_array(model.feature_names, -1.0)
+    assert min(model.trees.smallest_leaves(train, features)) >= 20
+
+
+def test_the_trees_do_not_depend_on_the_number_of_cores(spark, medium_dir, tmp_path):
+    here, elsewhere = str(tmp_path / "here"), str(tmp_path / "elsewhere")
+    command = [sys.executable, "-m", "tillwise", "query", "train_demand_model", medium_dir]
+    command += ["--output-dir", elsewhere, "--set", "settings.boosting.max_trees=3"]
+    command += ["--conf", "spark.master=local[3]", "--conf", "spark.sql.shuffle.partitions=5"]
+    environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+    with subprocess.Popen(command, cwd=tmp_path, env=environment) as other_session:
+        settings = DemandSettings(boosting=BoostingSettings(max_trees=3))
+        forecasting.train_demand_model(spark, medium_dir, here, settings)
+    assert other_session.returncode == 0
+
+    def splits(folder):
+        saved = Outputs(spark, folder).latest_model_folder("demand_forecast")
+        model = DemandModel.load(spark, saved)
+        return [line for line in model.trees.ensemble.toDebugString.splitlines() if "If (" in line]
+
+    assert splits(here) == splits(elsewhere)

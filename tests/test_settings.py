@@ -2,7 +2,7 @@
 
 import pytest
 
-from tillwise.settings import BoostingSettings, DemandSettings, RecommenderSettings
+from tillwise.settings import BoostingSettings, DemandSettings, RecommenderSettings, overridden
 
 
 @pytest.mark.parametrize(
@@ -20,3 +20,12 @@ from tillwise.settings import BoostingSettings, DemandSettings, RecommenderSetti
 def test_unusable_settings_are_refused(kind, values):
     with pytest.raises(ValueError):
         kind(**values)
+
+
+def test_texts_override_nested_settings():
+    texts = {"demand.lags": "1,14", "demand.boosting.learning_rate": "0.1", "quantiles": "5"}
+    demand = DemandSettings(lags=(1, 14), boosting=BoostingSettings(learning_rate=0.1))
+    defaults = {"demand": DemandSettings(), "quantiles": 4, "untouched": True}
+    assert overridden(defaults, texts) == {"demand": demand, "quantiles": 5}
+    with pytest.raises(ValueError, match="Unknown setting 'lag'"):
+        overridden(defaults, {"demand.lag": "1"})

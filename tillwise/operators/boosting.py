@@ -7,8 +7,12 @@ whatever the learning rate, which overfits so much that no later tree improves o
 So trees are grown in stages, each on the residuals of those before, for as long as the patience
 lasts. The full-weight first tree of each stage is kept away from the data: a few decoy rows with
 huge labels, told apart by marker features, take all its levels to separate. That tree leaves the
-real rows in one leaf and is thrown away. It fits the decoys exactly, so from then on their
-residuals are zero and the remaining trees are about the real rows.
+real rows in one leaf and is thrown away. It fits the decoys exactly and they weigh next to nothing,
+so the remaining trees are about the real rows.
+
+MLlib still counts the decoys towards the size of a leaf. They lie in the middle of the data, where
+leaves are large. To be sure, the real rows of every leaf are counted: a stage ends before the first
+tree with too small a leaf, and that tree is grown again without decoys.
 """
 
 from __future__ import annotations
@@ -21,8 +25,13 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressor,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +44,7 @@ logger = logging.getLogger(__name__)
 _GRADIENT_SCALE = 2
 # A relative drop in the validation error below this is rounding noise, not an improvement.
 _NOISE = 1e-9
+_DECOY_WEIGHT = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -54,6 +64,19 @@ class BoostedTrees:
             .drop("_vector", "_trees")
         )
 
+    def smallest_leaves(self, rows: DataFrame, features: Column) -> list[int]:
+        """Per tree, the number of ``rows`` in its emptiest leaf."""
+        vector = _to_vector(features, self.ensemble.numFeatures - self.feature_count)
+        with_leaves = self.ensemble.copy().setLeafCol("leaves")
+        placed = with_leaves.transform(rows.withColumn("_vector", vector))
+        leaves = placed.select(F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
+        sizes = leaves.groupBy("tree", "leaf").count()
+        reached = sorted(sizes.groupBy("tree").agg(F.count("*"), F.min("count")).collect())
+        return [
+            smallest if 2 * leaf_count - 1 == tree.numNodes else 0
+            for tree, (_, leaf_count, smallest) in zip(self.ensemble.trees, reached)
+        ]
+
     def split_counts(self) -> list[int]:
         """How many splits use each feature."""
         used = Counter(map(int, re.findall(r"If \(feature (\d+) ", self.ensemble.toDebugString)))
@@ -91,7 +114,11 @@ def best_tree_count(errors: Sequence[float]) -> int:
 def fit_boosted_trees(
     train: DataFrame, validation: DataFrame, settings: BoostingSettings = BoostingSettings()
 ) -> tuple[BoostedTrees, BoostingReport]:
-    """Fit ``label`` from ``features`` (doubles without nulls) and keep the best number of trees."""
+    """Fit ``label`` from ``features`` (doubles without nulls) and keep the best number of trees.
+
+    ``train`` is read many times and should be stored. MLlib samples its split candidates by
+    position, so the trees depend on the partitions and the order of its rows, and on nothing else.
+    """
     grower = _TreeGrower(train, settings)
     held_out = checkpoint(grower.as_examples(validation, F.col("label") - grower.mean))
     validation_rows, baseline_mse = held_out.agg(F.count("*"), F.avg(F.pow("label", 2))).first()
@@ -116,46 +143,36 @@ class _TreeGrower:
 
     def __init__(self, train: DataFrame, settings: BoostingSettings) -> None:
         self._spark = train.sparkSession
-        self._train = checkpoint(train.withColumn("row", F.monotonically_increasing_id()))
         self._settings = settings
-        self._trees: list[DecisionTreeRegressionModel] = []
-        self.rows, self.mean, self._variance, self._features, self._first_row = self._train.agg(
-            F.count("*"),
-            F.avg("label"),
-            F.var_pop("label"),
-            F.max(F.size("features")),
-            F.min("row"),
-        ).first()
-        if not self.rows:
+        if (first := train.first()) is None:
             raise ValueError("There are no rows to train on.")
+        self._features = len(first.features)
+        middle = (F.round(F.avg(F.col("features")[place])) for place in range(self._features))
+        self.rows, self.mean, self._variance, self._middle = train.agg(
+            F.count("*"), F.avg("label"), F.var_pop("label"), F.array(*middle)
+        ).first()
         self._width = _width_with_markers(self._features, settings.feature_share)
         self._step = settings.learning_rate / _GRADIENT_SCALE
+        self._trees: list[DecisionTreeRegressionModel] = []
+        # The rows with what the first ``_applied`` trees leave of their labels.
+        self._residuals = train.select("features", (F.col("label") - self.mean).alias("label"))
+        self._applied = 0
+        self._stage_limit = settings.max_trees
 
     def model(self, trees: int | None = None) -> BoostedTrees:
         """The first ``trees`` trees, by default all, as one model."""
-        ensemble = _ensemble(self._spark, self._trees[:trees], self._step, self._width)
-        return BoostedTrees(self.mean, self._features, ensemble)
+        return self._combine(self._trees[:trees], self.mean)
 
     def grow(self, count: int) -> None:
-        """Fit ``count`` more trees to what the trees so far leave unexplained."""
-        settings = self._settings
-        if self._trees:
-            fitted = self.model().predict(self._train, F.col("features"), "fitted")
-        else:
-            fitted = self._train.withColumn("fitted", F.lit(self.mean))
-        examples = self._with_decoys(fitted, F.col("label") - F.col("fitted"))
-        stage = GBTRegressor(
-            lossType="squared",
-            maxIter=1 + count,
-            stepSize=self._step,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=min(settings.min_leaf_rows, self.rows),
-            minInfoGain=settings.min_gain * self._variance * _GRADIENT_SCALE**2,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            maxBins=settings.max_bins,
-            seed=settings.seed + len(self._trees),
-        ).fit(examples.withMetadata("features", self._marker_metadata()))
-        self._trees += stage.trees[1:]
+        """Fit from one to ``count`` more trees to what the trees so far leave unexplained."""
+        count = min(count, self._stage_limit)
+        stage = self._sound_prefix(self._fit_stage(count)) if count > 1 else []
+        self._trees += stage
+        if len(stage) < count:
+            self._trees.append(self._fit_one_tree())
+            self._stage_limit = len(stage) + 1
+        # Stages regain their length by doubling, which bounds the trees that are grown in vain.
+        self._stage_limit *= 2
 
     def as_examples(
         self, rows: DataFrame, label: Column, marker: Column | float = 0.0
@@ -164,18 +181,60 @@ class _TreeGrower:
         vector = _to_vector(F.col("features"), self._width - self._features, marker)
         return rows.select(vector.alias("features"), label.alias("label"))
 
-    def _with_decoys(self, rows: DataFrame, residual: Column) -> DataFrame:
-        """Copy the first row to a leaf's worth of decoys per level, each outweighing the last."""
-        settings, level = self._settings, F.col("level")
-        levels = F.sequence(F.lit(1), F.lit(settings.max_depth))
-        copies = F.when(F.col("row") == self._first_row, settings.min_leaf_rows).otherwise(0)
-        own_and_decoys = F.array_prepend(F.flatten(F.array_repeat(levels, copies)), 0)
-        decoy_label = math.sqrt(self._variance * self.rows + 1) * F.pow(8.0, level)
-        return self.as_examples(
-            rows.withColumn("level", F.explode(own_and_decoys)),
-            F.when(level == 0, residual).otherwise(decoy_label),
-            level.cast("double"),
+    def _combine(self, trees: list[DecisionTreeRegressionModel], intercept: float) -> BoostedTrees:
+        ensemble = _ensemble(self._spark, trees, self._step, self._width)
+        return BoostedTrees(intercept, self._features, ensemble)
+
+    def _current_residuals(self) -> DataFrame:
+        """Residuals are carried from stage to stage, so each tree is applied once."""
+        if pending := self._trees[self._applied :]:
+            scored = self._combine(pending, 0.0).predict(self._residuals, F.col("features"), "fit")
+            left = (F.col("label") - F.col("fit")).alias("label")
+            self._residuals = checkpoint(scored.select("features", left))
+            self._applied = len(self._trees)
+        return self._residuals
+
+    def _tree_parameters(self) -> dict:
+        settings = self._settings
+        return {
+            "maxDepth": settings.max_depth,
+            "minInstancesPerNode": min(settings.min_leaf_rows, self.rows),
+            "minInfoGain": settings.min_gain * self._variance * _GRADIENT_SCALE**2,
+            "featureSubsetStrategy": str(float(settings.feature_share)),
+            "maxBins": settings.max_bins,
+            "seed": settings.seed + len(self._trees),
+        }
+
+    def _fit_stage(self, count: int) -> list[DecisionTreeRegressionModel]:
+        real = self.as_examples(self._current_residuals(), F.col("label"))
+        decoys = self._decoys().withColumn("weight", F.lit(_DECOY_WEIGHT))
+        examples = real.withColumn("weight", F.lit(1.0)).union(decoys)
+        boosting = GBTRegressor(
+            maxIter=1 + count, stepSize=self._step, weightCol="weight", **self._tree_parameters()
         )
+        return boosting.fit(examples.withMetadata("features", self._marker_metadata())).trees[1:]
+
+    def _fit_one_tree(self) -> DecisionTreeRegressionModel:
+        """A forest of one tree on all rows, since a plain tree cannot sample features."""
+        gradients = self.as_examples(self._current_residuals(), _GRADIENT_SCALE * F.col("label"))
+        forest = RandomForestRegressor(numTrees=1, bootstrap=False, **self._tree_parameters())
+        return forest.fit(gradients).trees[0]
+
+    def _sound_prefix(
+        self, trees: list[DecisionTreeRegressionModel]
+    ) -> list[DecisionTreeRegressionModel]:
+        """The trees before the first that has a leaf with too few real rows."""
+        least = min(self._settings.min_leaf_rows, self.rows)
+        smallest = self._combine(trees, 0.0).smallest_leaves(self._residuals, F.col("features"))
+        return trees[: next((n for n, size in enumerate(smallest) if size < least), None)]
+
+    def _decoys(self) -> DataFrame:
+        """A leaf's worth of rows per level of the first tree, each level outweighing the last."""
+        depth = self._settings.max_depth
+        copies = self._spark.range(depth * self._settings.min_leaf_rows, numPartitions=1)
+        level = F.col("id") % depth + 1.0
+        label = math.sqrt((self._variance * self.rows + 1) / _DECOY_WEIGHT) * F.pow(8.0, level)
+        return self.as_examples(copies.withColumn("features", F.lit(self._middle)), label, level)
 
     def _marker_metadata(self) -> dict:
         """Markers are categorical, as numeric thresholds come from a sample that misses decoys."""

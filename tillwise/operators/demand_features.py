@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import DateSpan, calendar_columns
+from tillwise.functions.calendar import DateSpan, calendar_columns, sale_date
 from tillwise.operators.expiry import EXPIRY_FEATURES, add_expiry_features
 from tillwise.operators.history import add_history_features, drop_warmup_rows
 from tillwise.operators.masters import add_product_attributes
@@ -42,35 +43,47 @@ class DemandInputs:
     span: DateSpan
 
     @classmethod
-    def from_tables(cls, tables: RetailTables) -> DemandInputs:
+    def from_tables(cls, tables: RetailTables, until: dt.date | None = None) -> DemandInputs:
+        """With ``until``, later sales are left out; the other tables stay whole."""
+        sales = tables.sales if until is None else tables.sales.where(sale_date() <= until)
         return cls(
-            sales=tables.sales,
+            sales=sales,
             products=add_product_attributes(tables.products),
             stores=tables.stores,
             promotions=tables.promotions,
             batches=lot_transfers(tables.orders, tables.movements),
-            span=demand_span(tables.sales),
+            span=demand_span(sales),
         )
 
 
 def attributed_panel(
-    sales: DataFrame, products: DataFrame, stores: DataFrame, span: DateSpan
+    sales: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    span: DateSpan,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The demand panel with product and store attributes, joined once per series."""
-    return unpack_days(add_master_attributes(demand_series(sales, span), products, stores), span)
+    series = add_master_attributes(demand_series(sales, span), products, stores)
+    return unpack_days(series, span, partitions=partitions)
 
 
-def add_date_features(frame: DataFrame, inputs: DemandInputs, span: DateSpan) -> DataFrame:
+def add_date_features(
+    frame: DataFrame, inputs: DemandInputs, span: DateSpan, partitions: int | None = None
+) -> DataFrame:
     """Add or replace the features that are known in advance: calendar, expiry and promotions."""
     return (
-        frame.transform(add_expiry_features, inputs.batches, span)
+        frame.transform(add_expiry_features, inputs.batches, span, partitions=partitions)
         .transform(add_promotion_features, inputs.promotions, span)
         .withColumns(calendar_columns("date"))
     )
 
 
 def demand_features(
-    inputs: DemandInputs, settings: DemandSettings = DemandSettings(), last_days: int | None = None
+    inputs: DemandInputs,
+    settings: DemandSettings = DemandSettings(),
+    last_days: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per product, store and day after the warm-up, with the target and all features.
 
@@ -78,10 +91,10 @@ def demand_features(
     """
     wanted = inputs.span if last_days is None else inputs.span.tail(last_days)
     needed = inputs.span.tail(wanted.days + settings.lookback_days)
-    panel = attributed_panel(inputs.sales, inputs.products, inputs.stores, needed)
+    panel = attributed_panel(inputs.sales, inputs.products, inputs.stores, needed, partitions)
     with_history = add_history_features(panel, settings.lags, settings.windows)
     rows = drop_warmup_rows(with_history, settings.lags).where(F.col("date") >= wanted.first)
-    return add_date_features(rows, inputs, wanted).select(
+    return add_date_features(rows, inputs, wanted, partitions).select(
         *panel.columns,
         *calendar_columns("date"),
         *with_history.drop(*panel.columns).columns,

@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.boosting import BoostedTrees, BoostingReport, fit_boosted_trees
+from tillwise.operators.demand_features import DemandInputs, demand_features
 from tillwise.operators.encoding import CategoryCodes, feature_names
-from tillwise.operators.panel import SERIES_DAY, TARGET
-from tillwise.settings import BoostingSettings
+from tillwise.operators.panel import (
+    SERIES,
+    SERIES_DAY,
+    TARGET,
+    add_master_attributes,
+    selling_pairs,
+    spread_series,
+)
+from tillwise.operators.time_split import plan_time_split
+from tillwise.settings import DemandSettings
 from tillwise.sources.files import child_path, read_json, write_json
-from tillwise.workspace import local_frame, partitions_for
+from tillwise.workspace import checkpoint, local_frame, side_by_side, training_partitions
 
 PREDICTION = "predicted_qty"
 
@@ -26,34 +36,50 @@ _PARTITION_ROWS = (20_000, 2_000_000)
 
 @dataclass(frozen=True)
 class DemandModel:
-    """The trees together with all that is needed to feed them: feature order and category codes."""
+    """The trees with all that is needed to feed them: lags, windows, feature order and codes."""
 
+    lags: tuple[int, ...]
+    windows: tuple[int, ...]
     feature_names: Sequence[str]
     codes: CategoryCodes
     trees: BoostedTrees
 
     @classmethod
     def fit(
-        cls,
-        train: DataFrame,
-        validation: DataFrame,
-        settings: BoostingSettings = BoostingSettings(),
+        cls, inputs: DemandInputs, settings: DemandSettings = DemandSettings()
     ) -> tuple[DemandModel, BoostingReport]:
-        """Fit on the ``train`` rows of the feature table, stopping early on ``validation``."""
-        names = feature_names(train)
-        codes = CategoryCodes.fit(train.unionByName(validation))
-
-        def as_examples(rows: DataFrame) -> DataFrame:
-            # MLlib samples its split candidates by position, so fix each row's place by its key.
-            partitions = partitions_for(rows.sparkSession, rows.count(), *_PARTITION_ROWS)
-            arranged = codes.apply(rows).repartition(partitions, *SERIES_DAY)
-            return arranged.sortWithinPartitions(*SERIES_DAY).select(
+        """Fit on the days before the test period, stopping early on the latest of their rows.
+
+        The features of those days are built in the partitions that training uses, which follow from
+        the data alone, and stored once. Raises `NotEnoughHistory` if no training row is left.
+        """
+        # Every pair has a row on every day, so the pairs carry exactly the rows' categories.
+        masters = inputs.products, inputs.stores
+        pairs = checkpoint(add_master_attributes(selling_pairs(inputs.sales), *masters))
+        plan_split = partial(plan_time_split, pairs, inputs.span, settings)
+        fit_codes = partial(CategoryCodes.fit, pairs)
+        split, codes = side_by_side(pairs.sparkSession, [plan_split, fit_codes])
+
+        partitions = training_partitions(split.fitting_rows, *_PARTITION_ROWS)
+        before_test = replace(inputs, span=inputs.span.drop_last(settings.test_days))
+        features = demand_features(before_test, settings, partitions=partitions)
+        names = feature_names(features)
+        arranged = spread_series(codes.apply(features), partitions).sortWithinPartitions(SERIES_DAY)
+        examples = checkpoint(
+            arranged.select(
+                *SERIES,
                 codes.feature_array(names, _MISSING_NUMBER).alias("features"),
                 F.col(TARGET).cast("double").alias("label"),
+                (split.label() == "train").alias("is_train"),
             )
+        )
+        train, validation = examples.where("is_train"), examples.where("NOT is_train")
+        trees, report = fit_boosted_trees(train, validation, settings.boosting)
+        return cls(settings.lags, settings.windows, names, codes, trees), report
 
-        trees, report = fit_boosted_trees(as_examples(train), as_examples(validation), settings)
-        return cls(names, codes, trees), report
+    def latest_features(self, inputs: DemandInputs) -> DataFrame:
+        """Each pair's row on the last day of sales, with the features that this model knows."""
+        return demand_features(inputs, DemandSettings(self.lags, self.windows), last_days=1)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_qty`` to feature rows. It is not clipped and may be negative."""
@@ -85,6 +111,8 @@ class DemandModel:
         self.trees.ensemble.save(child_path(folder, "trees"))
         self.codes.table.write.parquet(child_path(folder, "category_codes"))
         description = {
+            "lags": self.lags,
+            "windows": self.windows,
             "features": list(self.feature_names),
             "categorical": list(self.codes.attributes),
             "intercept": self.trees.intercept,
@@ -98,4 +126,5 @@ class DemandModel:
         table = spark.read.parquet(child_path(folder, "category_codes"))
         ensemble = GBTRegressionModel.load(child_path(folder, "trees"))
         trees = BoostedTrees(description["intercept"], len(names), ensemble)
-        return cls(names, CategoryCodes(description["categorical"], table), trees)
+        codes = CategoryCodes(description["categorical"], table)
+        return cls(tuple(description["lags"]), tuple(description["windows"]), names, codes, trees)

@@ -18,7 +18,11 @@ EXPIRY_FEATURES = (
 
 
 def add_expiry_features(
-    frame: DataFrame, batches: DataFrame, span: DateSpan, respect_transfer_date: bool = False
+    frame: DataFrame,
+    batches: DataFrame,
+    span: DateSpan,
+    respect_transfer_date: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add the days to the nearest expiry on or after each ``date`` in ``span``, and two warnings.
 
@@ -26,9 +30,9 @@ def add_expiry_features(
     before it reaches the store. With ``respect_transfer_date`` it counts from its transfer day on.
 
     Each series gets one array with its nearest expiry for every day. The join is therefore by
-    series alone: it adds no rows and leaves a panel partitioned and sorted as it is.
+    series alone: it adds no rows and leaves a panel of that many ``partitions`` as it is.
     """
-    calendars = _expiry_calendars(batches, span, respect_transfer_date)
+    calendars = _expiry_calendars(batches, span, respect_transfer_date, partitions)
     today = span.position_of("date")
     days_left = F.get("_nearest_expiry", today) - today
     warnings = (flag(days_left <= days) for days in WARNING_DAYS)
@@ -40,7 +44,9 @@ def add_expiry_features(
     )
 
 
-def _expiry_calendars(batches: DataFrame, span: DateSpan, respect_transfer_date: bool) -> DataFrame:
+def _expiry_calendars(
+    batches: DataFrame, span: DateSpan, respect_transfer_date: bool, partitions: int | None
+) -> DataFrame:
     """Batches that expire on the same day are merged first, so the calendar bounds each list."""
     arrives = span.position_of("available_from") if respect_transfer_date else F.lit(0)
     expires = span.position_of("available_until")
@@ -48,7 +54,7 @@ def _expiry_calendars(batches: DataFrame, span: DateSpan, respect_transfer_date:
         batches.where((expires >= 0) & (arrives <= expires) & (arrives < span.days))
         .groupBy(*SERIES, expires.alias("expires"))
         .agg(F.min(arrives).alias("arrives"))
-        .transform(spread_series)
+        .transform(spread_series, partitions)
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("expires", "arrives"))).alias("lots"))
         .withColumn("changes", _change_days(F.col("lots"), span.days))

@@ -56,9 +56,9 @@ def selling_pairs(sales: DataFrame) -> DataFrame:
     return product_sales(sales).select("store_id", "product_id").distinct().select(*SERIES)
 
 
-def spread_series(frame: DataFrame) -> DataFrame:
-    """Partition by series over the whole cluster. Spark skips this where it already holds."""
-    return frame.repartition(full_parallelism(frame.sparkSession), *SERIES)
+def spread_series(frame: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Partition by series, by default over the whole cluster. Spark skips this where it holds."""
+    return frame.repartition(partitions or full_parallelism(frame.sparkSession), *SERIES)
 
 
 def pack_days(daily: DataFrame, span: DateSpan, value: str, *aggregates: Column) -> DataFrame:
@@ -71,12 +71,17 @@ def pack_days(daily: DataFrame, span: DateSpan, value: str, *aggregates: Column)
     return spread_series(daily).groupBy(*SERIES).agg(packed, *aggregates)
 
 
-def unpack_days(series: DataFrame, span: DateSpan, values: Sequence[str] = (TARGET,)) -> DataFrame:
+def unpack_days(
+    series: DataFrame,
+    span: DateSpan,
+    values: Sequence[str] = (TARGET,),
+    partitions: int | None = None,
+) -> DataFrame:
     """Expand packed series to one row per day of ``span``, with 0 where nothing was packed."""
     constants = [name for name in series.columns if name not in (*SERIES, *values)]
     every_day = F.posexplode(F.array_repeat(F.lit(0), span.days)).alias("_position", "_filler")
     return (
-        spread_series(series)
+        spread_series(series, partitions)
         .withColumns({name: densify(name, span.days) for name in values})
         .select("*", every_day)
         .select(

@@ -27,6 +27,7 @@ class TimeSplit:
     """
 
     fitting_days: DateSpan
+    fitting_rows: int
     first_validation_row: tuple[dt.date, str, str]
 
     def label(self) -> Column:
@@ -65,4 +66,4 @@ def plan_time_split(
         )
     day, position = divmod(train_rows, pair_count)
     pair = numbered.where(F.col("position") == position).select(*SERIES).collect()[0]
-    return TimeSplit(days, (days.drop_first(day).first, *pair))
+    return TimeSplit(days, rows, (days.drop_first(day).first, *pair))

@@ -9,6 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.calendar import DateSpan
+from tillwise.functions.columns import total
 from tillwise.operators import forecast_errors, forecasts
 from tillwise.operators.boosting import BoostingReport
 from tillwise.operators.demand_features import DemandInputs, carry_forward, demand_features
@@ -16,24 +18,26 @@ from tillwise.operators.demand_model import PREDICTION, DemandModel
 from tillwise.operators.forecast_errors import ACTUAL
 from tillwise.operators.forecasts import FORECAST_KEY
 from tillwise.operators.histogram import histogram
-from tillwise.operators.panel import TARGET
-from tillwise.operators.time_split import TimeSplit, plan_time_split
-from tillwise.settings import DemandSettings
+from tillwise.operators.panel import product_sales
+from tillwise.operators.time_split import fitting_days
+from tillwise.settings import HORIZON_DAYS, DemandSettings
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import RetailTables
-from tillwise.workspace import checkpoint, local_frame, stage_as_parquet
+from tillwise.workspace import checkpoint, local_frame, side_by_side, stage_as_parquet
 
 DEMAND_JOB = "demand_forecast"
 
 
 @dataclass(frozen=True)
 class DemandStudy:
-    """A stored feature table, its time split, and the model fitted on the days before the test."""
+    """The model fitted on the days before the test, and the stored features from its last day on.
+
+    ``features`` is partitioned by ``period``, so a snapshot reads one day's files.
+    """
 
     inputs: DemandInputs
     settings: DemandSettings
     features: DataFrame
-    split: TimeSplit
     model: DemandModel
     report: BoostingReport
 
@@ -41,31 +45,30 @@ class DemandStudy:
     def fit(cls, tables: RetailTables, settings: DemandSettings = DemandSettings()) -> DemandStudy:
         """Build the features and train. Raises `NotEnoughHistory` if no training row is left."""
         inputs = DemandInputs.from_tables(tables)
-        features = stage_as_parquet(demand_features(inputs, settings), "demand-features")
-        pairs = features.where(F.col("date") == inputs.span.last)
-        split = plan_time_split(pairs, inputs.span, settings)
-        model, report = DemandModel.fit(
-            features.where(split.label() == "train"),
-            features.where(split.label() == "validation"),
-            settings.boosting,
+
+        def store_recent_features() -> DataFrame:
+            recent = demand_features(inputs, settings, last_days=settings.test_days + 1)
+            age = F.datediff(F.lit(inputs.span.last), "date")
+            period = F.when(age == 0, "last").when(age < settings.test_days, "between")
+            marked = recent.withColumn("period", period.otherwise("cutoff"))
+            return stage_as_parquet(marked, "demand-features", partition_by="period")
+
+        (model, report), features = side_by_side(
+            tables.spark, [lambda: DemandModel.fit(inputs, settings), store_recent_features]
         )
-        return cls(inputs, settings, features, split, model, report)
+        return cls(inputs, settings, features, model, report)
 
     @property
     def cutoff(self) -> dt.date:
         """The last day that the model has seen."""
-        return self.split.fitting_days.last
+        return fitting_days(self.inputs.span, self.settings).last
+
+    def rows_of(self, *periods: str) -> DataFrame:
+        """The stored features of the ``cutoff`` day, the days ``between``, or the ``last`` day."""
+        return self.features.where(F.col("period").isin(*periods)).drop("period")
 
     def training_summary(self) -> DataFrame:
-        """One row: rows, features and trees used, and the validation error against a flat mean."""
-        report = self.report
-        sizes = (report.train_rows, report.validation_rows, len(self.model.feature_names))
-        return local_frame(
-            self.features.sparkSession,
-            [(*sizes, report.trees, report.validation_rmse, report.baseline_rmse)],
-            "train_rows bigint, validation_rows bigint, feature_count int, trees int, "
-            "validation_rmse double, baseline_rmse double",
-        )
+        return training_summary(self.model, self.report)
 
     def validation_curve(self) -> DataFrame:
         """The validation error after each tree grown; ``kept`` is 1 for the trees in the model."""
@@ -79,13 +82,18 @@ class DemandStudy:
     @cached_property
     def residuals(self) -> DataFrame:
         """One-day-ahead predictions for the test days. They are computed once and stored."""
-        test_rows = self.features.where(F.col("date") > self.cutoff)
+        test_rows = self.rows_of("between", "last")
         return checkpoint(forecast_errors.residuals(self.model.predict(test_rows)))
 
+    def earlier_mean(self) -> float:
+        """The mean demand of the rows that the model was trained and validated on."""
+        in_fit = fitting_days(self.inputs.span, self.settings).contains("date")
+        units = product_sales(self.inputs.sales).where(in_fit).agg(total("qty")).first()[0]
+        return units / (self.report.train_rows + self.report.validation_rows)
+
     def metrics(self) -> DataFrame:
         """The test errors; ``baseline_rmse`` is that of always predicting the earlier mean."""
-        earlier = self.features.where(F.col("date") <= self.cutoff)
-        flat_error = F.col(ACTUAL) - earlier.agg(F.avg(TARGET)).first()[0]
+        flat_error = F.col(ACTUAL) - self.earlier_mean()
         return self.residuals.agg(
             *forecast_errors.regression_metrics(F.col(ACTUAL), F.col(PREDICTION)),
             forecast_errors.root_mean_square(flat_error).alias("baseline_rmse"),
@@ -99,7 +107,7 @@ class DemandStudy:
 
     def forecast(self) -> DataFrame:
         """The horizon after the last sale, predicted from the last day's features."""
-        snapshot = self._snapshot(self.inputs.span.last)
+        snapshot = self.rows_of("last")
         return forecasts.flagged_forecast(self.model.predict, snapshot, self.settings.horizon_days)
 
     def planned_forecast(self) -> DataFrame:
@@ -116,17 +124,14 @@ class DemandStudy:
 
     def backtest(self) -> DataFrame:
         """The `forecast` that would have been made at the cutoff, beside what was then sold."""
-        horizon = self.split.fitting_days.following(self.settings.horizon_days)
-        rows = carry_forward(self._snapshot(self.cutoff), horizon.days)
-        actuals = self.features.where(horizon.contains("date"))
+        horizon = DateSpan(self.cutoff, self.cutoff).following(self.settings.horizon_days)
+        rows = carry_forward(self.rows_of("cutoff"), horizon.days)
+        actuals = self.rows_of("between", "last").where(horizon.contains("date"))
         past_forecast = forecasts.forecast(self.model.predict, rows)
         return forecast_errors.against_actuals(past_forecast, actuals)
 
-    def _snapshot(self, day: dt.date) -> DataFrame:
-        return self.features.where(F.col("date") == day)
-
     def _planned_rows(self) -> DataFrame:
-        snapshot = self._snapshot(self.inputs.span.last)
+        snapshot = self.rows_of("last")
         return forecasts.planned_rows(snapshot, self.inputs, self.settings.horizon_days)
 
 
@@ -154,12 +159,39 @@ def publish_demand_forecast(
     return kept["forecast"]
 
 
+def train_and_save(inputs: DemandInputs, outputs: Outputs, settings: DemandSettings) -> DataFrame:
+    """Train, save the model as the latest, and return the `training_summary`."""
+    run = outputs.start_run(DEMAND_JOB)
+    model, report = DemandModel.fit(inputs, settings)
+    model.save(run.model_folder)
+    summary = training_summary(model, report)
+    run.finish(asdict(settings), summary.first().asDict())
+    return summary
+
+
+def training_summary(model: DemandModel, report: BoostingReport) -> DataFrame:
+    """One row: rows, features and trees used, and the validation error against a flat mean."""
+    sizes = (report.train_rows, report.validation_rows, len(model.feature_names))
+    return local_frame(
+        model.codes.table.sparkSession,
+        [(*sizes, report.trees, report.validation_rmse, report.baseline_rmse)],
+        "train_rows bigint, validation_rows bigint, feature_count int, trees int, "
+        "validation_rmse double, baseline_rmse double",
+    )
+
+
 def publish_saved_model_forecast(
-    tables: RetailTables, outputs: Outputs, settings: DemandSettings = DemandSettings()
+    tables: RetailTables, outputs: Outputs, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Publish a fresh forecast from the latest saved model, without training."""
+    """Publish a fresh forecast from the latest saved model alone, without training.
+
+    The returned rows also show the model's input as ``features``; the published ones do not.
+    """
     model = DemandModel.load(tables.spark, outputs.latest_model_folder(DEMAND_JOB))
-    snapshot = demand_features(DemandInputs.from_tables(tables), settings, last_days=1)
-    forecast = forecasts.flagged_forecast(model.predict, snapshot, settings.horizon_days)
-    outputs.publish(DEMAND_JOB, forecast)
+    snapshot = model.latest_features(DemandInputs.from_tables(tables))
+    rows = model.codes.apply(carry_forward(snapshot, horizon_days))
+    shown = rows.withColumn("features", model.codes.feature_array(model.feature_names))
+    scored = forecasts.forecast(model.predict_coded, shown)
+    forecast = forecasts.flag_high_demand(scored.select(*FORECAST_KEY, "features", PREDICTION))
+    outputs.publish(DEMAND_JOB, forecast.drop("features"))
     return forecast

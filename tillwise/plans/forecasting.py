@@ -6,41 +6,68 @@ Each model query trains the model afresh. To get several results from one traini
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.calendar import date_span, sale_date
 from tillwise.operators import forecast_errors, forecasts
+from tillwise.operators.demand_features import DemandInputs
 from tillwise.operators.demand_model import PREDICTION
 from tillwise.operators.forecasts import FORECAST_KEY
 from tillwise.operators.history import add_history_features
 from tillwise.operators.panel import TARGET, demand_panel, demand_span, product_sales
-from tillwise.plans.demand_study import DEMAND_JOB, DemandStudy, publish_demand_forecast
+from tillwise.plans.demand_study import (
+    DemandStudy,
+    publish_demand_forecast,
+    publish_saved_model_forecast,
+    train_and_save,
+)
 from tillwise.settings import TEST_DAYS, DemandSettings
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import RetailTables
 
 NAIVE_PREDICTORS = ("lag_1", "lag_7", "rolling_mean_7", "rolling_mean_28")
+THREE_WEEK_MODEL = DemandSettings(lags=(1, 2, 7, 21), windows=(7, 21), test_days=14)
 
 
 def demand_forecast_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: DemandSettings = DemandSettings(),
 ) -> DataFrame:
     """Train, evaluate and save the demand model, and publish its flagged 14-day forecast."""
-    return publish_demand_forecast(RetailTables(spark, data_dir), Outputs(spark, output_dir))
+    tables, outputs = RetailTables(spark, data_dir), Outputs(spark, output_dir, data_dir)
+    return publish_demand_forecast(tables, outputs, settings)
 
 
 def train_demand_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: DemandSettings = DemandSettings(),
 ) -> DataFrame:
     """Train and save the demand model, and summarise the training."""
-    run = Outputs(spark, output_dir).start_run(DEMAND_JOB)
-    study = _study(spark, data_dir)
-    study.model.save(run.model_folder)
-    summary = study.training_summary()
-    run.finish(asdict(study.settings), summary.first().asDict())
-    return summary
+    tables, outputs = RetailTables(spark, data_dir), Outputs(spark, output_dir, data_dir)
+    return train_and_save(DemandInputs.from_tables(tables), outputs, settings)
+
+
+def saved_demand_model_forecast_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: DemandSettings = THREE_WEEK_MODEL,
+    model_age_days: int = 60,
+) -> DataFrame:
+    """Train and save a model on older sales, then forecast from it alone on all sales.
+
+    This is the routine of a chain that trains now and then but forecasts every night. Pairs and
+    categories that appeared since the training are forecast too.
+    """
+    tables, outputs = RetailTables(spark, data_dir), Outputs(spark, output_dir, data_dir)
+    until = date_span(tables.sales, sale_date()).drop_last(model_age_days).last
+    train_and_save(DemandInputs.from_tables(tables, until), outputs, settings)
+    return publish_saved_model_forecast(tables, outputs, settings.horizon_days)
 
 
 def demand_test_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

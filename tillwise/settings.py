@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, is_dataclass, replace
+from typing import Any
 
 LAGS = (1, 3, 7, 14, 28)
 ROLLING_WINDOWS = (7, 14, 28)
 TEST_DAYS = 60
 HORIZON_DAYS = 14
 TOP_K = 5
+RFM_QUANTILES = 4
 SEED = 42
 
 
@@ -54,6 +57,8 @@ class DemandSettings:
 
     def __post_init__(self) -> None:
         _require_positive(self, "horizon_days")
+        if self.test_days < 0:
+            raise ValueError("test_days must not be negative.")
         if not self.lags or min(self.lags + self.windows) < 1:
             raise ValueError("There must be a lag, and features may only look at earlier days.")
 
@@ -82,3 +87,28 @@ class RecommenderSettings:
 
     def __post_init__(self) -> None:
         _require_positive(self, "rank", "epochs", "penalty", "top_k")
+
+
+def overridden(defaults: Mapping[str, Any], texts: Mapping[str, str]) -> dict[str, Any]:
+    """The values that texts such as ``settings.lags=1,7`` change, each typed like its default."""
+    changed: dict[str, Any] = {}
+    for path, text in texts.items():
+        name, _, inner = path.partition(".")
+        if name not in defaults:
+            raise ValueError(f"Unknown setting {name!r}; choose from: {', '.join(defaults)}")
+        changed[name] = _override(changed.get(name, defaults[name]), inner, text)
+    return changed
+
+
+def _override(value: Any, path: str, text: str) -> Any:
+    if is_dataclass(value):
+        own = {field.name: getattr(value, field.name) for field in fields(value)}
+        texts = {path: text} if path else dict(part.split(":", 1) for part in text.split("+"))
+        return replace(value, **overridden(own, texts))
+    if path:
+        raise ValueError(f"There is no setting {path!r} inside a plain value.")
+    if isinstance(value, tuple):
+        return tuple(_override(value[0], "", part) for part in text.split(","))
+    if isinstance(value, bool):
+        return bool(["false", "true"].index(text.lower()))
+    return text if value is None else type(value)(text)

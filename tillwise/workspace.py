@@ -54,11 +54,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage_as_parquet(frame: DataFrame, label: str) -> DataFrame:
+def stage_as_parquet(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Like `checkpoint`, for wide tables whose readers need only some columns or rows."""
     spark = frame.sparkSession
     path = new_folder(spark, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -106,6 +106,14 @@ def partitions_for(spark: SparkSession, rows: int, min_rows: int, max_rows: int)
     return max(per_core, math.ceil(rows / max_rows), 1)
 
 
+def training_partitions(rows: int, min_rows: int, max_rows: int) -> int:
+    """Partitions for a fit whose result depends on them, so they follow from the data alone.
+
+    Their number and their size grow together, until each holds ``max_rows``.
+    """
+    return math.ceil(max(math.sqrt(rows / min_rows), rows / max_rows, 2))
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time, so that small ones share the cluster."""
     shared_folder(spark)
