@@ -15,6 +15,7 @@ from tillwise.functions.columns import flag, total
 from tillwise.functions.money import from_cents, sale_cents
 from tillwise.operators.customers import card_sales, promoted_share
 from tillwise.operators.ordering import exact_quantiles
+from tillwise.settings import RFM_QUANTILES
 from tillwise.workspace import checkpoint, side_by_side
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -35,6 +36,7 @@ NAMED_SCORES = {
 }
 # All other scores go by the sum of their digits: the first name whose least sum they reach.
 NAMES_BY_SUM = {
+    "Champions": 11,
     "Loyal": 9,
     "Potential Loyalists": 8,
     "Need Attention": 6,
@@ -64,17 +66,19 @@ def rfm_values(sales: DataFrame, as_of: dt.date | Column | None = None) -> DataF
     )
 
 
-def add_rfm_scores(values: DataFrame) -> DataFrame:
-    """Score each measure from 1 to 4 by its exact quartiles; recent, frequent and high are best.
+def add_rfm_scores(values: DataFrame, quantiles: int = RFM_QUANTILES) -> DataFrame:
+    """Score each measure from 1 to ``quantiles``; recent, frequent and high are best.
 
-    Equal values always share a score, so where quartiles coincide there are fewer scores. A measure
-    that is the same for everyone says nothing and gives null.
+    The quantiles are exact. Equal values always share a score, so where quantiles coincide there
+    are fewer scores. A measure that is the same for everyone says nothing and gives null.
     """
+    if not 2 <= quantiles <= 9:
+        raise ValueError("A score is one digit, so there must be 2 to 9 quantiles.")
     stored = checkpoint(values)
-    shares = [Fraction(step, QUARTILES) for step in range(QUARTILES + 1)]
+    shares = [Fraction(step, quantiles) for step in range(quantiles + 1)]
     edges = exact_quantiles(stored, MEASURES, shares)
     recency, frequency, monetary = (_bin(name, edges[name]) for name in MEASURES)
-    return stored.withColumns(dict(zip(SCORES, (QUARTILES - recency, frequency + 1, monetary + 1))))
+    return stored.withColumns(dict(zip(SCORES, (quantiles - recency, frequency + 1, monetary + 1))))
 
 
 def add_rfm_labels(
@@ -114,14 +118,16 @@ def add_affinity_segment(customers: DataFrame) -> DataFrame:
     return customers.withColumn("segment", segment)
 
 
-def rfm_segments(sales: DataFrame, as_of: dt.date | Column | None = None) -> DataFrame:
+def rfm_segments(
+    sales: DataFrame, as_of: dt.date | Column | None = None, quantiles: int = RFM_QUANTILES
+) -> DataFrame:
     """Every buyer's RFM values, scores and named segment."""
-    return add_rfm_labels(add_rfm_scores(rfm_values(sales, as_of)))
+    return add_rfm_labels(add_rfm_scores(rfm_values(sales, as_of), quantiles))
 
 
-def customer_segments(sales: DataFrame) -> DataFrame:
+def customer_segments(sales: DataFrame, quantiles: int = RFM_QUANTILES) -> DataFrame:
     """`rfm_segments` plus the promotion-affinity segment, with sensitivity guessed from spend."""
-    return add_affinity_segment(add_estimated_sensitivity(rfm_segments(sales)))
+    return add_affinity_segment(add_estimated_sensitivity(rfm_segments(sales, None, quantiles)))
 
 
 def measured_promo_segments(sales: DataFrame) -> DataFrame:

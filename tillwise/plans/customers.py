@@ -5,26 +5,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import customers, segments
+from tillwise.plans.data_quality import data_quality_report_job
+from tillwise.plans.loading import export_tables
+from tillwise.settings import RFM_QUANTILES
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import RetailTables
 from tillwise.workspace import checkpoint
 
 SEGMENTS_TABLE = "customer_segments"
+SCORECARD_JOB = "customer_scorecard"
+SCORECARD_INPUTS = (
+    "sales_transactions",
+    "customer_master",
+    "product_master",
+    "store_master",
+    "promotion_master",
+    "purchase_orders",
+)
 MIGRATION_DAYS = 60
 
 
-def publish_customer_segments(tables: RetailTables, outputs: Outputs) -> DataFrame:
+def publish_customer_segments(
+    tables: RetailTables, outputs: Outputs, quantiles: int = RFM_QUANTILES
+) -> DataFrame:
     """Segment all buyers and publish the result."""
-    segmented = segments.customer_segments(tables.sales)
+    segmented = segments.customer_segments(tables.sales, quantiles)
     outputs.publish(SEGMENTS_TABLE, segmented)
     return segmented
 
 
 def customer_segments_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    quantiles: int = RFM_QUANTILES,
 ) -> DataFrame:
     """Publish each buyer's RFM scores, named segment and promotion-affinity segment."""
-    return publish_customer_segments(RetailTables(spark, data_dir), Outputs(spark, output_dir))
+    tables, outputs = RetailTables(spark, data_dir), Outputs(spark, output_dir, data_dir)
+    return publish_customer_segments(tables, outputs, quantiles)
+
+
+def csv_customer_scorecard_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, quantiles: int = 5
+) -> DataFrame:
+    """Check a delivery of CSV files and publish every card holder's figures, scores and segments.
+
+    Parquet tables are first exported, and only the files are read from then on. The quality report
+    is published beside the scorecard; a failed check does not stop the job. Scores are relative to
+    all buyers, and are null for a card holder who never bought.
+    """
+    tables, outputs = RetailTables(spark, data_dir), Outputs(spark, output_dir, data_dir)
+    if tables.folder.file_format != "csv":
+        tables = export_tables(tables, outputs, SCORECARD_INPUTS)
+    report = data_quality_report_job(spark, tables.folder)
+    outputs.publish("data_quality_report", report)
+
+    behaviour = customers.customer_behaviour(tables.sales)
+    profiles = customers.refresh_profiles(tables.customers, behaviour).select(
+        "customer_id",
+        "customer_name",
+        "membership_tier",
+        "total_purchases",
+        "avg_basket_size",
+        "promo_sensitivity",
+    )
+    scores = (
+        segments.customer_segments(tables.sales, quantiles)
+        .drop("rfm_score", "promo_sensitivity")
+        .withColumnsRenamed(dict(zip(segments.SCORES, ("r_score", "f_score", "m_score"))))
+    )
+    scorecard = checkpoint(profiles.join(scores, "customer_id", "left"))
+    outputs.publish(SCORECARD_JOB, scorecard)
+    return scorecard
 
 
 def customer_profile_refresh_job(
@@ -34,7 +86,7 @@ def customer_profile_refresh_job(
     tables = RetailTables(spark, data_dir)
     behaviour = customers.customer_behaviour(tables.sales)
     profiles = checkpoint(customers.refresh_profiles(tables.customers, behaviour))
-    Outputs(spark, output_dir).publish("customer_profiles", profiles)
+    Outputs(spark, output_dir, data_dir).publish("customer_profiles", profiles)
     return profiles
 
 

@@ -14,18 +14,20 @@ def _rfm_values(last_day: str) -> str:
     """
 
 
-def _quartile_bin(measure: str) -> str:
-    whole = f"round({measure} * 100)"
-    edges = f"list_distinct(quantile_cont({whole}, [0, 0.25, 0.5, 0.75, 1]) OVER ())"
+def _quantile_bin(measure: str, quantiles: int) -> str:
+    """Values are scaled so that every interpolated edge is a whole number."""
+    whole = f"round({measure} * 100) * {quantiles}"
+    shares = [step / quantiles for step in range(quantiles + 1)]
+    edges = f"list_distinct([round(q) FOR q IN quantile_cont({whole}, {shares}) OVER ()])"
     below = f"len([edge FOR edge IN {edges} IF edge < {whole}])"
     return f"if(len({edges}) > 1, greatest({below} - 1, 0), NULL)::INT"
 
 
-def _rfm_scores(values: str) -> str:
+def _rfm_scores(values: str, quantiles: int = 4) -> str:
     return f"""
-    SELECT *, 4 - {_quartile_bin("recency")} AS r_quartile,
-           1 + {_quartile_bin("frequency")} AS f_quartile,
-           1 + {_quartile_bin("monetary")} AS m_quartile
+    SELECT *, {quantiles} - {_quantile_bin("recency", quantiles)} AS r_quartile,
+           1 + {_quantile_bin("frequency", quantiles)} AS f_quartile,
+           1 + {_quantile_bin("monetary", quantiles)} AS m_quartile
     FROM ({values})
     """
 
@@ -42,6 +44,7 @@ def _rfm_labels(scores: str) -> str:
                 WHEN rfm_score IN ('121', '122', '131', '132', '211', '212') THEN 'At Risk'
                 WHEN rfm_score = '112' THEN 'Hibernating'
                 WHEN rfm_score = '111' THEN 'Lost'
+                WHEN r_quartile + f_quartile + m_quartile >= 11 THEN 'Champions'
                 WHEN r_quartile + f_quartile + m_quartile >= 9 THEN 'Loyal'
                 WHEN r_quartile + f_quartile + m_quartile = 8 THEN 'Potential Loyalists'
                 WHEN r_quartile + f_quartile + m_quartile IN (6, 7) THEN 'Need Attention'
@@ -66,6 +69,13 @@ def _affinity_segments(customers: str) -> str:
     """
 
 
+def _customer_segments(scores: str) -> str:
+    return _affinity_segments(f"""
+    SELECT *, 1 - (m_quartile - 1) / nullif(max(m_quartile) OVER () - 1, 0) AS promo_sensitivity
+    FROM ({_rfm_labels(scores)})
+    """)
+
+
 _PROMOTED_SHARE = f"{half_even('10000 * count(promotion_id)', 'count(*)')} / 10000"
 
 RFM_VALUES = _rfm_values(LAST_SALE_DATE)
@@ -74,10 +84,7 @@ RFM_SCORES = _rfm_scores(RFM_VALUES)
 
 RFM_SEGMENT_LABELS = f"SELECT customer_id, rfm_score, rfm_segment FROM ({_rfm_labels(RFM_SCORES)})"
 
-CUSTOMER_SEGMENTS = _affinity_segments(f"""
-SELECT *, 1 - (m_quartile - 1) / nullif(max(m_quartile) OVER () - 1, 0) AS promo_sensitivity
-FROM ({_rfm_labels(RFM_SCORES)})
-""")
+CUSTOMER_SEGMENTS = _customer_segments(RFM_SCORES)
 
 MEASURED_PROMO_SEGMENTS = _affinity_segments(f"""
 SELECT customer_id, count(DISTINCT transaction_id) AS frequency,
@@ -129,3 +136,18 @@ SELECT * FROM customer_master JOIN behaviour USING (customer_id)
 UNION ALL
 SELECT *, 0, 0, 0, 0, -1, 0, 0, 0, 0 FROM customer_master ANTI JOIN behaviour USING (customer_id)
 """
+
+# A CSV file cannot tell empty text from null.
+CUSTOMER_SCORECARD = f"""
+WITH sales_transactions AS (
+    SELECT nullif(COLUMNS('.*_id'), '') AS '\\0', datetime, price, qty FROM main.sales_transactions
+), customer_master AS (
+    SELECT * REPLACE (nullif(customer_id, '') AS customer_id) FROM main.customer_master
+)
+SELECT customer_id, nullif(customer_name, '') AS customer_name,
+       nullif(membership_tier, '') AS membership_tier, total_purchases, avg_basket_size,
+       profiles.promo_sensitivity, recency, frequency, monetary,
+       r_quartile AS r_score, f_quartile AS f_score, m_quartile AS m_score, rfm_segment, segment
+FROM ({CUSTOMER_PROFILES}) profiles
+LEFT JOIN ({_customer_segments(_rfm_scores(RFM_VALUES, 5))}) USING (customer_id)
+"""
