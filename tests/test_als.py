@@ -158,19 +158,27 @@ def test_the_objective_never_rises(spark, small_dir):
 
 @pytest.mark.slow
 @pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
-def test_lists_find_held_out_purchases_better_than_chance(spark, request, folder):
-    sales = RetailTables(spark, request.getfixturevalue(folder)).sales
-    study = training.RecommenderStudy.fit(sales)
-    counts = study.split.groupBy("customer_id").agg(F.sum("is_test"), F.count("*")).collect()
-    catalogue = study.training.model.product_count
+@pytest.mark.parametrize(
+    "query", [training.als_holdout_metrics, training.weighted_als_holdout_metrics]
+)
+def test_lists_find_held_out_purchases_better_than_chance(spark, request, folder, query):
+    data_dir = request.getfixturevalue(folder)
+    split = training.interaction_holdout(spark, data_dir)
+    counts = split.groupBy("customer_id").agg(F.sum("is_test"), F.count("*")).collect()
+    catalogue = training.interaction_stats(spark, data_dir).first().products
     chances = [held / max(catalogue - (bought - held), 5) for _, held, bought in counts if held]
 
-    metrics = study.metrics().first()
+    metrics = query(spark, data_dir).first()
     assert metrics.evaluated_users == len(chances)
     assert metrics.held_out_pairs == sum(bought for _, _, bought in counts) // 5
     assert metrics.precision_at_k > np.mean(chances)
 
 
+def test_without_purchases_both_solvers_score_zero(spark, no_sales_dir):
+    for query in (training.als_holdout_metrics, training.weighted_als_holdout_metrics):
+        assert rows_of(query(spark, no_sales_dir)) == [(0,) * 7]
+
+
 def test_weighted_als_scales_the_penalty_by_the_number_of_ratings(spark, awkward_dir):
     bought = training.interactions(spark, awkward_dir)
     model = train_weighted_als(bought, RecommenderSettings(rank=3, epochs=2))

@@ -1,15 +1,18 @@
 """Scoring, top-k lists, ranking metrics and offers."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.sample_tables import day
+from tillwise.functions import cells
+from tillwise.functions.matrices import best_columns
 from tillwise.operators import score_tiles
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.offers import promotion_offers
 from tillwise.operators.promotions import open_promotions
-from tillwise.operators.ranking_metrics import ranking_metrics
+from tillwise.operators.ranking_metrics import evaluate_best_sellers, ranking_metrics
 from tillwise.operators.recommend import approx_recommend_top_k, recommend_top_k, score_histogram
 from tillwise.plans import recommender_scoring as scoring
 from tillwise.plans import recommender_scoring_sql as scoring_sql
@@ -95,7 +98,7 @@ def assert_nearly_best_lists(spark, data_dir):
     assert (found["raw_score"] >= found["customer_id"].map(exact["raw_score"].min())).mean() >= 0.9
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
+@pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir", "odd_dir"])
 def test_approximate_lists_are_valid_and_nearly_the_best(spark, request, folder):
     assert_nearly_best_lists(spark, request.getfixturevalue(folder))
 
@@ -105,6 +108,34 @@ def test_approximate_lists_from_shuffled_blocks(spark, awkward_dir):
     assert_nearly_best_lists(spark, awkward_dir)
 
 
+def test_a_clustered_catalogue_is_mostly_passed_over(monkeypatch):
+    rng = np.random.default_rng(0)
+    products = np.repeat(rng.normal(size=(40, 30)), 100, axis=0) + rng.normal(size=(4000, 30)) / 10
+    customers, barred = rng.normal(size=(200, 30)), np.nonzero(rng.random((200, 4000)) < 0.1)
+    scored = []
+
+    def counting(left, right, *rest):
+        scored.append(len(left) * len(right))
+        return best_columns(left, right, *rest)
+
+    monkeypatch.setattr(cells, "best_columns", counting)
+    found = cells.Cells(products).best_columns(customers, barred, 5)
+    np.testing.assert_array_equal(found, best_columns(customers, products, barred, 5))
+    assert sum(scored) < 0.2 * 200 * 4000
+
+
+def test_best_seller_lists_of_two_customers(frame):
+    """The chart is a, b, c, d. Customer x is offered c and d, and y is offered b and c."""
+    earlier = {"v": "abc", "w": "ad", "x": "ab", "y": "a"}
+    later = {"x": "ce", "y": "d", "unknown": "a"}
+    pairs = [(c, p, 0) for c in earlier for p in earlier[c]]
+    pairs += [(c, p, 1) for c in later for p in later[c]]
+    customers = frame("customer_id string", *((name,) for name in earlier))
+    metrics = evaluate_best_sellers(customers, frame(f"{PAIRS}, is_test int", *pairs), k=2)
+    ndcg = 1 / (1 + 1 / np.log2(3)) / 2
+    assert tuple(metrics.first()) == pytest.approx((1 / 4, 1 / 4, ndcg, 1 / 2, 3 / 4, 2, 3))
+
+
 def test_ranking_metrics_of_three_customers(frame):
     lists = {"c1": "abc", "c2": "ade", "c3": "bga"}
     held_out = {"c1": "ac", "c2": "f", "c3": "ghij"}

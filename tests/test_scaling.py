@@ -4,10 +4,13 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
 from tests.sample_tables import at, awkward_tables, sale, write_table, write_tables
 from tillwise import workspace
+from tillwise.operators import score_tiles
+from tillwise.operators.als import by_joins, weighted
 from tillwise.plans import (
     customers,
     customers_sql,
@@ -24,6 +27,13 @@ from tillwise.plans import (
     trade,
 )
 
+TINY_PARTITIONS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 def final_plan(frame):
     frame.collect()
@@ -100,19 +110,36 @@ def test_scans_read_only_the_columns_they_need(spark, awkward_dir):
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_row_level_joins_split_their_hot_key(spark, hot_key_dir, session_settings, query, sql):
-    session_settings(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        }
-    )
+    session_settings(TINY_PARTITIONS)
     result = query(spark, hot_key_dir)
     joins = re.findall(r"\w*Join\S*", final_plan(result))
     assert set(joins) == {"SortMergeJoin(skew=true)"}
     assert_matches_sql(result, sql, hot_key_dir)
 
 
+@pytest.mark.usefixtures("nothing_broadcast")
+@pytest.mark.parametrize("solver", ["by_joins", "weighted"])
+def test_the_solvers_split_the_ratings_of_a_best_seller(spark, frame, session_settings, solver):
+    session_settings(TINY_PARTITIONS)
+    buyers = spark.range(5000, numPartitions=4).withColumn("customer_id", F.expr("string(id)"))
+    ratings = buyers.withColumns({"product_id": F.lit("p"), "interaction": F.lit(1.0)}).checkpoint()
+    if solver == "by_joins":
+        products = frame("product_id string, features array<double>", ("p", [1.0]), ("q", [2.0]))
+        salted = by_joins.salt(ratings, "customer_id")
+        result = by_joins.solve_side(salted, "customer_id", products, 1, 0.1)
+    else:
+        products = frame("side string, entity_id string, idx long", ("product", "p", 0))
+        numbered = products.union(buyers.select(F.lit("customer"), "customer_id", "id"))
+        result = weighted.index_ratings(ratings, numbered)
+    joins = re.findall(r"(\w*Join\S*) \[product_id", final_plan(result))
+    assert set(joins) == {"SortMergeJoin(skew=true)"}
+
+
+def test_purchases_reach_shuffled_tiles_without_a_join(spark, hot_key_dir, monkeypatch):
+    monkeypatch.setattr(score_tiles, "MAX_BROADCAST_BYTES", 0)
+    assert "Join" not in final_plan(recommender_scoring.recommend_top_k(spark, hot_key_dir))
+
+
 @pytest.mark.usefixtures("nothing_broadcast")
 def test_features_are_the_same_without_any_broadcast(spark, hot_key_dir):
     result = features.demand_features_job(spark, hot_key_dir)

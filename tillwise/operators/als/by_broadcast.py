@@ -69,7 +69,7 @@ def alternate(
         .agg(collect_sparse("slot", "interaction").alias("basket"))
         .select("customer_id", "basket.position", "basket.value")
         .toDF("customer_id", "slots", "ratings")
-    )
+    ).persist()
 
     losses = []
     for epoch in range(1, settings.epochs + 1):
@@ -81,6 +81,7 @@ def alternate(
 
     last_half_epoch = partial(_customer_vectors, shared, settings.penalty)
     customers = checkpoint(baskets.mapInArrow(last_half_epoch, SCHEMAS["customer_factors"]))
+    baskets.unpersist()
     products = spark.createDataFrame(pa.table({"product_id": ids, "features": to_lists(vectors)}))
     return FactorModel(customers, products), losses
 
@@ -143,20 +144,24 @@ def _product_moments(
     """A partition's share of every product's regression, in slabs of a few products."""
     count, rank = products.value.shape
     moments = np.zeros((count, rank + 1, rank + 1))
-    customer_length = 0.0
+    customer_length, bought = 0.0, np.zeros(count, bool)
     for solved in _solve_baskets(products.value, penalty, batches):
         buyers = np.repeat(solved.vectors, solved.sizes, axis=0)
         add_moments(moments, solved.slots, np.column_stack([buyers, solved.ratings]))
+        bought[solved.slots] = True
         customer_length += float(np.square(solved.vectors).sum())
 
-    slabs = np.split(moments, range(_SLAB_PRODUCTS, count, _SLAB_PRODUCTS))
-    yield pa.record_batch(
-        {
-            "slab": np.arange(len(slabs)),
-            "moments": [slab.tobytes() for slab in slabs],
-            "customer_length": [customer_length] + [0.0] * (len(slabs) - 1),
-        }
-    )
+    # The sums are symmetric, so one half is sent, and nothing for products without a buyer here.
+    halves = moments[:, *np.triu_indices(rank + 1)]
+    slabs = np.split(halves, range(_SLAB_PRODUCTS, count, _SLAB_PRODUCTS))
+    if used := np.unique(np.flatnonzero(bought) // _SLAB_PRODUCTS).tolist():
+        yield pa.record_batch(
+            {
+                "slab": used,
+                "moments": [slabs[number].tobytes() for number in used],
+                "customer_length": [customer_length] + [0.0] * (len(used) - 1),
+            }
+        )
 
 
 def _solve_products(
@@ -170,8 +175,12 @@ def _solve_products(
             moments[share["slab"]] += np.frombuffer(share["moments"])
             lengths[share["slab"]] += share["customer_length"]
 
+    rows, columns = np.triu_indices(rank + 1)
     for slab, summed in moments.items():
-        vectors, errors = ridge_from_moments(summed.reshape(-1, rank + 1, rank + 1), penalty)
+        halves = summed.reshape(-1, len(rows))
+        whole = np.empty((len(halves), rank + 1, rank + 1))
+        whole[:, rows, columns] = whole[:, columns, rows] = halves
+        vectors, errors = ridge_from_moments(whole, penalty)
         yield pa.record_batch(
             {
                 "slab": [slab],

@@ -1,7 +1,8 @@
 """MLlib's ALS as a `FactorModel`.
 
 Its penalty grows with each id's number of ratings (Zhou et al., 2008), so it fits the known
-purchases more loosely than `training.train_als`, and often ranks new ones better.
+purchases more loosely than `training.train_als`, and often ranks new ones better. MLlib solves each
+product in one task, so a best seller's ratings are not split as they are there.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.interactions import dense_ids
 from tillwise.settings import RecommenderSettings
-from tillwise.workspace import checkpoint, partitions_for
+from tillwise.sources.schemas import SCHEMAS
+from tillwise.workspace import as_lookup, checkpoint, local_frame, training_partitions
 
 _BLOCK_RATINGS = (25_000, 5_000_000)
 
@@ -21,24 +23,19 @@ _BLOCK_RATINGS = (25_000, 5_000_000)
 def train_weighted_als(
     ratings: DataFrame, settings: RecommenderSettings = RecommenderSettings()
 ) -> FactorModel:
-    """A vector for each customer and product that has a rating. There must be at least one."""
+    """A vector for each customer and product that has a rating."""
     numbered = dense_ids(ratings)
 
-    def numbers(side: str) -> DataFrame:
-        return numbered.where(F.col("side") == side).select(
-            F.col("entity_id").alias(f"{side}_id"), F.col("idx").alias(side)
-        )
-
     def named(factors: DataFrame, side: str) -> DataFrame:
-        with_ids = factors.withColumnRenamed("id", side).join(numbers(side), side)
+        with_ids = factors.withColumnRenamed("id", side).join(_numbers(numbered, side), side)
         return checkpoint(with_ids.select(f"{side}_id", F.col("features").cast("array<double>")))
 
-    indexed = checkpoint(
-        ratings.join(numbers("customer"), "customer_id")
-        .join(numbers("product"), "product_id")
-        .select("customer", "product", "interaction")
-    )
-    blocks = partitions_for(ratings.sparkSession, indexed.count(), *_BLOCK_RATINGS)
+    indexed = checkpoint(index_ratings(ratings, numbered))
+    count = indexed.count()
+    if not count:
+        schemas = SCHEMAS["customer_factors"], SCHEMAS["product_factors"]
+        return FactorModel(*(local_frame(ratings.sparkSession, [], schema) for schema in schemas))
+    blocks = training_partitions(count, *_BLOCK_RATINGS)
     fitted = ALS(
         userCol="customer",
         itemCol="product",
@@ -51,3 +48,17 @@ def train_weighted_als(
         numItemBlocks=blocks,
     ).fit(indexed)
     return FactorModel(named(fitted.userFactors, "customer"), named(fitted.itemFactors, "product"))
+
+
+def index_ratings(ratings: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The ratings under the numbers that `dense_ids` gave their ids."""
+    return (
+        ratings.join(as_lookup(_numbers(numbered, "customer")), "customer_id")
+        .join(as_lookup(_numbers(numbered, "product")), "product_id")
+        .select("customer", "product", "interaction")
+    )
+
+
+def _numbers(numbered: DataFrame, side: str) -> DataFrame:
+    own = numbered.where(F.col("side") == side)
+    return own.select(F.col("entity_id").alias(f"{side}_id"), F.col("idx").alias(side))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import flag, or_zero, total
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.interactions import PAIR
-from tillwise.operators.recommend import recommend_top_k
+from tillwise.operators.recommend import best_sellers_top_k, recommend_top_k
 from tillwise.settings import TOP_K
 from tillwise.workspace import checkpoint
 
@@ -63,3 +63,11 @@ def evaluate_recommender(model: FactorModel, split: DataFrame, k: int = TOP_K) -
     lists = checkpoint(recommend_top_k(tested, split.where(F.col("is_test") == 0), k))
     known_held_out = held_out.join(model.customers, "customer_id", "left_semi")
     return ranking_metrics(lists, known_held_out, tested.product_count, k)
+
+
+def evaluate_best_sellers(customers: DataFrame, split: DataFrame, k: int = TOP_K) -> DataFrame:
+    """`evaluate_recommender` for lists that know nothing but how many buyers a product has."""
+    earlier = split.where(F.col("is_test") == 0)
+    held_out = split.where(F.col("is_test") == 1).join(customers, "customer_id", "left_semi")
+    lists = checkpoint(best_sellers_top_k(held_out.select("customer_id").distinct(), earlier, k))
+    return ranking_metrics(lists, held_out, earlier.select("product_id").distinct().count(), k)

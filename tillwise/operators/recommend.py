@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
-import math
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.cells import Cells
 from tillwise.functions.matrices import best_columns
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.histogram import BIN_COUNT, EqualWidthBins
-from tillwise.operators.interactions import PAIR
-from tillwise.operators.score_tiles import Tile, fits_broadcast, map_cell_tiles, map_tiles
-from tillwise.settings import SEED, TOP_K
-from tillwise.sources.schemas import SCHEMAS
-from tillwise.workspace import checkpoint, local_frame
+from tillwise.operators.ordering import number_rows
+from tillwise.operators.score_tiles import Tile, TileFunction, fits_broadcast, map_tiles
+from tillwise.settings import TOP_K
+from tillwise.workspace import as_lookup
 
 _RANKED_SCHEMA = "customer_id string, rank int, product_id string, raw_score double"
-_CALIBRATION_CUSTOMERS = 1000
-_CLUSTERING_PASSES = 8
 
 
 def score_all_pairs(model: FactorModel) -> DataFrame:
@@ -67,43 +60,55 @@ def recommend_top_k(model: FactorModel, bought: DataFrame | None, k: int = TOP_K
     Purchases are masked before the cut, so a list is short only if the candidates run out. Ties go
     to the lowest product id.
     """
-    best = map_tiles(model, partial(_best_of_tile, k), _RANKED_SCHEMA, bought)
-    return best if fits_broadcast(model) else _merge_lists(best, k)
 
+    def search(tile: Tile) -> pa.RecordBatch:
+        matrices = tile.customers.matrix, tile.products.matrix
+        return _ranked(tile, *best_columns(*matrices, tile.excluded, k))
 
-def approx_recommend_top_k(
-    model: FactorModel, bought: DataFrame, k: int = TOP_K, recall: float = 0.95
-) -> DataFrame:
-    """Nearly `recommend_top_k`, scoring only the most promising part of the catalogue.
+    return _best_of_tiles(model, search, bought, k)
+
+
+def approx_recommend_top_k(model: FactorModel, bought: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The lists of `recommend_top_k`, scoring only the promising part of the catalogue.
+
+    Each task clusters its products into cells, and a customer passes over every cell that provably
+    cannot improve their list. The more clustered the catalogue, the less of it is scored.
+    """
+    clustered, cells = None, None
+
+    def search(tile: Tile) -> pa.RecordBatch:
+        nonlocal clustered, cells
+        if clustered is not tile.products:
+            clustered, cells = tile.products, Cells(tile.products.matrix)
+        return _ranked(tile, *cells.best_columns(tile.customers.matrix, tile.excluded, k))
 
-    Products are clustered into cells, and each customer searches the cells whose centres score best
-    for them. How many cells it takes to find ``recall`` of the true lists is measured on a sample
-    of customers. Scores are exact, and anyone whose list comes out short gets the exact search.
+    return _best_of_tiles(model, search, bought, k)
+
+
+def best_sellers_top_k(customers: DataFrame, bought: DataFrame, k: int = TOP_K) -> DataFrame:
+    """For each of the distinct ``customers``, the ``k`` unbought products with the most buyers.
+
+    Products are ranked once. Someone with b purchases needs only the first k + b of them.
     """
-    if model.product_count <= max(k, 2):
-        return recommend_top_k(model, bought, k)
-    bought = checkpoint(bought.select(*PAIR))
-    products, centres = _cluster_products(model)
-    probes = _cells_to_search(FactorModel(model.customers, products), centres, bought, k, recall)
-
-    visits = checkpoint(_best_cells(model.customers, centres, probes).drop("probe"))
-    searchers = visits.hint("merge").join(model.customers, "customer_id")
-    best = map_cell_tiles(searchers, products, partial(_best_of_tile, k), _RANKED_SCHEMA, bought)
-    length = F.count("*").over(Window.partitionBy("customer_id"))
-    lists = _merge_lists(best, k).withColumn("length", length)
-    full_lists = checkpoint(lists.where(F.col("length") == k).drop("length"))
-
-    served = full_lists.where(F.col("rank") == 1)
-    others = checkpoint(model.customers.join(served, "customer_id", "left_anti"))
-    if others.isEmpty():
-        return full_lists
-    return full_lists.unionByName(recommend_top_k(FactorModel(others, model.products), bought, k))
-
-
-def _best_of_tile(k: int, tile: Tile) -> pa.RecordBatch:
-    rows, columns, ranks, scores = best_columns(
-        tile.customers.matrix, tile.products.matrix, tile.excluded, k
+    buyers = bought.groupBy("product_id").count()
+    chart = as_lookup(number_rows(buyers, [F.desc("count"), "product_id"], "place").rows)
+    taken = bought.join(chart, "product_id").select("customer_id", "place")
+    needed = F.coalesce("count", F.lit(0)) + k
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
+    return (
+        customers.join(taken.groupBy("customer_id").count(), "customer_id", "left")
+        .select("customer_id", F.explode(F.sequence(F.lit(0), needed - 1)).alias("place"))
+        .join(taken, ["customer_id", "place"], "left_anti")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= k)
+        .join(chart, "place")
+        .select("customer_id", "rank", "product_id")
     )
+
+
+def _ranked(
+    tile: Tile, rows: np.ndarray, columns: np.ndarray, ranks: np.ndarray, scores: np.ndarray
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "customer_id": tile.customers.ids.take(rows),
@@ -114,41 +119,11 @@ def _best_of_tile(k: int, tile: Tile) -> pa.RecordBatch:
     )
 
 
-def _merge_lists(per_tile: DataFrame, k: int) -> DataFrame:
+def _best_of_tiles(
+    model: FactorModel, search: TileFunction, bought: DataFrame | None, k: int
+) -> DataFrame:
+    lists = map_tiles(model, search, _RANKED_SCHEMA, bought)
+    if fits_broadcast(model):
+        return lists
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("raw_score"), "product_id")
-    return per_tile.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
-
-
-def _cluster_products(model: FactorModel) -> tuple[DataFrame, DataFrame]:
-    """The products with their ``cell``, and the cells' centres in the shape of a product table."""
-    points = model.products.withColumn("point", array_to_vector(F.col("features")))
-    clustering = KMeans(
-        k=math.ceil(math.sqrt(model.product_count)),
-        maxIter=_CLUSTERING_PASSES,
-        initMode="random",
-        seed=SEED,
-        featuresCol="point",
-    ).fit(points)
-    cell = F.col("prediction").cast("string").alias("cell")
-    products = checkpoint(clustering.transform(points).select("product_id", "features", cell))
-    centres = [(str(n), centre.tolist()) for n, centre in enumerate(clustering.clusterCenters())]
-    return products, local_frame(products.sparkSession, centres, SCHEMAS["product_factors"])
-
-
-def _best_cells(customers: DataFrame, centres: DataFrame, count: int) -> DataFrame:
-    ranked = recommend_top_k(FactorModel(customers, centres), None, count)
-    return ranked.select("customer_id", "product_id", "rank").toDF("customer_id", "cell", "probe")
-
-
-def _cells_to_search(
-    model: FactorModel, centres: DataFrame, bought: DataFrame, k: int, recall: float
-) -> int:
-    """How many of their best cells give sampled customers ``recall`` of their true lists."""
-    at_random = model.customers.orderBy(F.xxhash64("customer_id"))
-    sample = checkpoint(at_random.limit(_CALIBRATION_CUSTOMERS))
-    their_purchases = bought.join(F.broadcast(sample), "customer_id", "left_semi")
-    true_lists = recommend_top_k(FactorModel(sample, model.products), their_purchases, k)
-    needed = true_lists.join(model.products.select("product_id", "cell"), "product_id").join(
-        _best_cells(sample, centres, model.product_count), ["customer_id", "cell"]
-    )
-    return needed.agg(F.percentile_approx("probe", recall)).first()[0] or 1
+    return lists.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)

@@ -6,6 +6,7 @@ the calculation keeps (a few best products, a few counts) leaves the task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 from tillwise.functions.matrices import list_sizes, to_matrix
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.interactions import PAIR
-from tillwise.workspace import MAX_BROADCAST_BYTES, as_lookup, full_parallelism, local_frame
+from tillwise.workspace import MAX_BROADCAST_BYTES, full_parallelism, local_frame
 
 # Customers, and products, that meet in one shuffled block.
 BLOCK_SIDE = 8192
 
-_BLOCK = ["cell", "row", "column"]
+_BLOCK = ["row", "column"]
 _TILE_SCORES = 1 << 21
 
 
@@ -64,8 +65,7 @@ def map_tiles(
     if model.product_count == 0:
         return local_frame(spark, [], schema)
     if not fits_broadcast(model):
-        one_cell = (side.withColumn("cell", F.lit(0)) for side in (model.customers, model.products))
-        return map_cell_tiles(*one_cell, function, schema, excluded)
+        return _map_shuffled_tiles(model, function, schema, excluded)
 
     shared = spark.sparkContext.broadcast(model.products.toArrow().sort_by("product_id"))
 
@@ -91,35 +91,27 @@ def map_tiles(
     return customers.join(lists.hint("merge"), "customer_id", "left").mapInArrow(run, schema)
 
 
-def map_cell_tiles(
-    customers: DataFrame,
-    products: DataFrame,
-    function: TileFunction,
-    schema: str,
-    excluded: DataFrame | None = None,
+def _map_shuffled_tiles(
+    model: FactorModel, function: TileFunction, schema: str, excluded: DataFrame | None
 ) -> DataFrame:
-    """Like `map_tiles` for any size of catalogue, pairing only rows that share a ``cell``.
-
-    A cell's customers are hashed into rows of blocks and its products into columns, as many as
-    their numbers need. So a crowded cell becomes more blocks and never a larger one.
-    """
-    partitions = full_parallelism(customers.sparkSession)
-    layout = as_lookup(_parts(customers, "rows").join(_parts(products, "columns"), "cell"))
-    own_row = F.pmod(F.xxhash64("customer_id"), F.col("rows")).alias("row")
-    own_column = F.pmod(F.xxhash64("product_id"), F.col("columns")).alias("column")
-
-    products = products.join(layout, "cell")
-    left = customers.join(layout, "cell").select(
-        "cell", own_row, _each_of("columns").alias("column"), "customer_id", "features"
+    """Customers are hashed into rows of blocks and products into columns, as many as they need."""
+    partitions = full_parallelism(model.customers.sparkSession)
+    block_rows = max(math.ceil(model.customers.count() / BLOCK_SIDE), 1)
+    block_columns = math.ceil(model.product_count / BLOCK_SIDE)
+    own_row = F.pmod(F.hash("customer_id"), F.lit(block_rows)).alias("row")
+    own_column = F.pmod(F.hash("product_id"), F.lit(block_columns)).alias("column")
+
+    left = model.customers.select(
+        own_row, _each_of(block_columns).alias("column"), "customer_id", "features"
     )
-    right = products.repartition(partitions, "product_id").select(
-        "cell", _each_of("rows").alias("row"), own_column, "product_id", "features"
+    right = model.products.repartition(partitions, "product_id").select(
+        _each_of(block_rows).alias("row"), own_column, "product_id", "features"
     )
-    # An excluded pair travels to its one block as a further row among the products.
+    # An excluded pair travels to its one block as a further row among the products. Its ids alone
+    # name that block, so the buyers of a best seller are never joined in one place.
     right = right.withColumn("customer_id", F.lit(None).cast("string"))
     if excluded is not None:
-        placed = excluded.select(*PAIR).join(products, "product_id")
-        pairs = placed.select("cell", own_row, own_column, *PAIR)
+        pairs = excluded.select(own_row, own_column, *PAIR)
         right = right.unionByName(pairs, allowMissingColumns=True)
 
     def run(block_customers: pa.Table, others: pa.Table) -> pa.Table:
@@ -137,12 +129,8 @@ def map_cell_tiles(
     return left.cogroup(right).applyInArrow(run, schema)
 
 
-def _parts(side: DataFrame, name: str) -> DataFrame:
-    return side.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_SIDE).alias(name))
-
-
-def _each_of(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
 def _vectors(table: pa.Table, key: str) -> Vectors:
@@ -153,10 +141,11 @@ def _vectors(table: pa.Table, key: str) -> Vectors:
 def _tiles(
     customers: Vectors, products: Vectors, excluded_rows: np.ndarray, excluded_ids: pa.Array
 ) -> Iterator[Tile]:
-    excluded_columns = pc.index_in(excluded_ids, products.ids).to_numpy()
+    excluded_columns = pc.index_in(excluded_ids, products.ids).fill_null(-1).to_numpy()
+    is_here = excluded_columns >= 0
     step = max(_TILE_SCORES // len(products.ids), 1)
     for start in range(0, len(customers.ids), step):
         part = slice(start, start + step)
-        inside = (excluded_rows >= part.start) & (excluded_rows < part.stop)
+        inside = (excluded_rows >= part.start) & (excluded_rows < part.stop) & is_here
         excluded = (excluded_rows[inside] - start, excluded_columns[inside])
         yield Tile(Vectors(customers.ids[part], customers.matrix[part]), products, excluded)

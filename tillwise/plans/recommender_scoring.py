@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.operators import offers, recommend
-from tillwise.operators.factors import FactorModel, popularity_model
+from tillwise.operators.factors import FactorModel
 from tillwise.operators.interactions import PAIR, hold_out_recent
-from tillwise.operators.ranking_metrics import evaluate_recommender
+from tillwise.operators.ranking_metrics import evaluate_best_sellers, evaluate_recommender
 from tillwise.operators.segments import customer_segments
 from tillwise.plans.preparation import open_promotions
 from tillwise.plans.recommender_training import interactions
@@ -46,7 +45,7 @@ def recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the five best unbought products, found without scoring the whole catalogue."""
+    """The five best unbought products, found without scoring the whole catalogue."""
     model = FactorModel.load(spark, data_dir)
     return recommend.approx_recommend_top_k(model, interactions(spark, data_dir))
 
@@ -68,8 +67,7 @@ def popularity_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same test for plain best-seller lists: the yardstick that a recommender has to beat."""
     tables = RetailTables(spark, data_dir)
     split = hold_out_recent(tables.sales, TEST_DAYS)
-    model = popularity_model(tables.load("customer_factors"), split.where(F.col("is_test") == 0))
-    return evaluate_recommender(model, split).drop("held_out_pairs")
+    return evaluate_best_sellers(tables.load("customer_factors"), split).drop("held_out_pairs")
 
 
 def margin_protected_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +21,23 @@ from tillwise.operators.ranking_metrics import evaluate_recommender
 from tillwise.operators.recommend import recommend_top_k, score_histogram
 from tillwise.operators.segments import segment_counts
 from tillwise.plans.customers import publish_customer_segments
-from tillwise.settings import RecommenderSettings
-from tillwise.sources.outputs import Outputs
+from tillwise.settings import RFM_QUANTILES, RecommenderSettings
+from tillwise.sources.outputs import JobRun, Outputs
 from tillwise.sources.tables import RetailTables
-from tillwise.workspace import checkpoint
+from tillwise.workspace import checkpoint, local_frame, side_by_side
 
 RECOMMENDER_JOB = "promotion_recommendations"
+SELECTION_JOB = "recommender_selection"
 WARM_START_EPOCHS = 5
+CANDIDATE_SETTINGS = tuple(
+    RecommenderSettings(rank=rank, penalty=penalty) for rank in (30, 10) for penalty in (0.1, 1.0)
+)
+
+_COMPARISON_SCHEMA = (
+    "run_no int, n_factors int, reg_lambda double, precision_at_k double, recall_at_k double, "
+    "ndcg_at_k double, hit_rate_at_k double, coverage double, evaluated_users bigint, "
+    "held_out_pairs bigint, final_training_mse double, selected int"
+)
 
 
 @dataclass(frozen=True)
@@ -56,7 +68,10 @@ class RecommenderStudy:
 
 
 def publish_recommendations(
-    tables: RetailTables, outputs: Outputs, settings: RecommenderSettings = RecommenderSettings()
+    tables: RetailTables,
+    outputs: Outputs,
+    settings: RecommenderSettings = RecommenderSettings(),
+    quantiles: int = RFM_QUANTILES,
 ) -> DataFrame:
     """Train, evaluate and save the recommender; publish offers and segments; log the run."""
     run = outputs.start_run(RECOMMENDER_JOB)
@@ -64,9 +79,10 @@ def publish_recommendations(
     study.training.model.save(run.model_folder)
     promotions = open_promotions(tables.promotions, last_sale_date(tables.sales))
     offers = promotion_offers(study.recommendations(), promotions)
+    publish_segments = partial(publish_customer_segments, tables, outputs, quantiles)
     kept = run.keep_all(
         offers=lambda: add_product_names(offers, tables.products),
-        segment_counts=lambda: segment_counts(publish_customer_segments(tables, outputs)),
+        segment_counts=lambda: segment_counts(publish_segments()),
         metrics=study.metrics,
         loss_curve=study.training.loss_curve,
         score_histogram=lambda: score_histogram(study.training.model),
@@ -80,10 +96,50 @@ def publish_recommendations(
 
 
 def promotion_recommendation_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RecommenderSettings = RecommenderSettings(),
 ) -> DataFrame:
     """Train the recommender and publish five new products per customer with their promotions."""
-    return publish_recommendations(RetailTables(spark, data_dir), Outputs(spark, output_dir))
+    tables, outputs = RetailTables(spark, data_dir), Outputs(spark, output_dir, data_dir)
+    return publish_recommendations(tables, outputs, settings)
+
+
+def recommender_selection_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: Sequence[RecommenderSettings] = CANDIDATE_SETTINGS,
+) -> DataFrame:
+    """Train one recommender per setting, compare them on one hold-out, and serve the best.
+
+    The first candidate draws the hold-out. Every model is logged and becomes a numbered version.
+    The one with the highest NDCG, or the earliest of equals, is put into service.
+    """
+    outputs = Outputs(spark, output_dir, data_dir)
+    totals = checkpoint(purchases.pair_totals(RetailTables(spark, data_dir).sales))
+    split = purchases.hold_out_at_random(purchases.interactions(totals), candidates[0])
+
+    def try_out(settings: RecommenderSettings) -> tuple[JobRun, dict]:
+        run = outputs.start_run(SELECTION_JOB)
+        training = als.train_als(split.where(F.col("is_test") == 0), totals, settings)
+        training.model.save(run.model_folder)
+        figures = evaluate_recommender(training.model, split, settings.top_k).first().asDict()
+        figures["final_training_mse"] = training.final_mse if training.observed_pairs else None
+        run.finish(asdict(settings), figures)
+        return run, figures
+
+    runs, results = zip(*side_by_side(spark, (partial(try_out, each) for each in candidates)))
+    best = max(range(len(runs)), key=lambda place: results[place]["ndcg_at_k"])
+    versions = outputs.model_versions(SELECTION_JOB)
+    numbers = [versions.register(run) for run in runs]
+    versions.put_in_service(numbers[best])
+    rows = [
+        (place + 1, settings.rank, float(settings.penalty), *figures.values(), int(place == best))
+        for place, (settings, figures) in enumerate(zip(candidates, results))
+    ]
+    return local_frame(spark, rows, _COMPARISON_SCHEMA)
 
 
 def customer_product_matrix(
@@ -91,7 +147,7 @@ def customer_product_matrix(
 ) -> DataFrame:
     """Total quantities as one array per customer; the products' positions are stored."""
     matrix = purchases.quantity_matrix(RetailTables(spark, data_dir).sales)
-    run = Outputs(spark, output_dir).start_run("customer_product_matrix")
+    run = Outputs(spark, output_dir, data_dir).start_run("customer_product_matrix")
     run.keep("product_positions", matrix.products)
     run.finish({"data_dir": data_dir}, {})
     return matrix.rows
@@ -119,7 +175,7 @@ def interaction_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_als(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit customer and product vectors to all purchases, save them and return them as saved."""
-    run = Outputs(spark, output_dir).start_run(RECOMMENDER_JOB)
+    run = Outputs(spark, output_dir, data_dir).start_run(RECOMMENDER_JOB)
     training = _fit_all_purchases(spark, data_dir)
     training.model.save(run.model_folder)
     run.finish(asdict(RecommenderSettings()), {"final_training_mse": training.final_mse})
@@ -138,8 +194,11 @@ def als_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_als_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same hold-out test for MLlib's ALS, whose penalty grows with the number of ratings."""
-    split = interaction_holdout(spark, data_dir)
-    return evaluate_recommender(train_weighted_als(split.where(F.col("is_test") == 0)), split)
+    settings = RecommenderSettings()
+    totals = checkpoint(purchases.pair_totals(RetailTables(spark, data_dir).sales))
+    split = purchases.hold_out_at_random(purchases.interactions(totals), settings)
+    model = train_weighted_als(split.where(F.col("is_test") == 0), settings)
+    return evaluate_recommender(model.covering(totals, settings.rank), split)
 
 
 def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
