@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.calendar import last_sale_date
-from tillwise.operators import profiling, promotions, sales, stock
+from tillwise.operators import baskets, profiling, promotions, replenishment, sales, stock
 from tillwise.operators.supply import store_batches
+from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import RetailTables
+from tillwise.workspace import checkpoint
 
 
 def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,11 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.weekday_hour_profile(RetailTables(spark, data_dir).sales)
 
 
+def basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two products are bought on the same visit, to choose bundles."""
+    return baskets.basket_affinity(RetailTables(spark, data_dir).sales)
+
+
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers of each product, per month and over the whole history."""
     return profiling.approx_product_reach(RetailTables(spark, data_dir).sales)
@@ -56,3 +63,15 @@ def expiring_stock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     sold = RetailTables(spark, data_dir).sales
     lots = batch_sell_through(spark, data_dir)
     return stock.expiring_stock_risk(sold, lots, last_sale_date(sold))
+
+
+def store_replenishment_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the transfers from warehouse lots, and the reorders, that cover the next 14 days."""
+    tables = RetailTables(spark, data_dir)
+    today = last_sale_date(tables.sales)
+    lots = replenishment.free_warehouse_stock(tables.orders, tables.movements, today)
+    plan = checkpoint(replenishment.allot_stock(stockout_risk(spark, data_dir), lots))
+    Outputs(spark, output_dir, data_dir).publish("store_replenishment", plan)
+    return plan

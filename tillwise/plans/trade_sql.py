@@ -129,3 +129,45 @@ SELECT product_id, store_id, expire_date, days_left, remaining_qty,
        remaining_qty - (sold_after - sold_before) AS surplus_qty
 FROM sold
 """
+
+BASKET_AFFINITY = """
+WITH items AS MATERIALIZED (
+    SELECT (customer_id, store_id, datetime::DATE) AS basket, product_id
+    FROM sales_transactions
+    WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
+    GROUP BY ALL
+    HAVING sum(qty) > 0
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS holding,
+           (SELECT count(DISTINCT basket) FROM items) AS baskets
+    FROM items
+)
+SELECT a.product_id, b.product_id AS other_product_id, count(*) AS shared_baskets,
+       count(*) / a.baskets AS support, count(*) / a.holding AS confidence,
+       count(*) * a.baskets / (a.holding * b.holding) AS lift
+FROM counted a JOIN counted b ON a.basket = b.basket AND a.product_id <> b.product_id
+GROUP BY a.product_id, b.product_id, a.baskets, a.holding, b.holding
+"""
+
+# Unit by unit: a product's n-th needed unit gets its n-th free one.
+STORE_REPLENISHMENT = f"""
+WITH needed AS (
+    SELECT product_id, store_id,
+           row_number() OVER (PARTITION BY product_id ORDER BY days_of_cover, store_id) AS turn
+    FROM (SELECT *, unnest(range(ceil(shortfall_qty)::BIGINT)) FROM ({STOCKOUT_RISK}))
+), lots AS (
+    SELECT *, coalesce(qty, 0) - (
+        SELECT coalesce(sum(m.qty), 0) FROM (SELECT DISTINCT * FROM stock_movements) m
+        WHERE m.po_id = o.po_id AND transfer_date <= {LAST_SALE_DATE}) AS free_qty
+    FROM purchase_orders o
+    WHERE arrival_date <= {LAST_SALE_DATE} AND expire_date > {LAST_SALE_DATE}
+), free AS (
+    SELECT product_id, po_id, warehouse_id, expire_date,
+           row_number() OVER (PARTITION BY product_id ORDER BY expire_date, po_id) AS turn
+    FROM (SELECT *, unnest(range(free_qty::BIGINT)) FROM lots)
+)
+SELECT product_id, store_id, po_id, if(po_id IS NULL, 'reorder', 'transfer') AS action,
+       warehouse_id, expire_date, count(*) AS qty
+FROM needed LEFT JOIN free USING (product_id, turn)
+GROUP BY ALL
+"""
