@@ -6,15 +6,19 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.sample_tables import awkward_tables, write_tables
 from tillwise import cli
+from tillwise.operators.demand_model import DemandModel
 from tillwise.operators.factors import FactorModel
-from tillwise.plans.customers_sql import CUSTOMER_SEGMENTS
+from tillwise.plans.customers_sql import CUSTOMER_SCORECARD, CUSTOMER_SEGMENTS
+from tillwise.plans.data_quality_sql import DATA_QUALITY_REPORT
+from tillwise.plans.features import forecast_horizon_inputs
 from tillwise.plans.loading import retail_tables_csv_export_load
-from tillwise.plans.nightly import run_nightly_batch
+from tillwise.plans.nightly import nightly_batch_run, run_nightly_batch
 from tillwise.plans.recommender_scoring_sql import RECOMMEND_PROMOTIONS, SCORED_REQUESTS
+from tillwise.plans.recommender_training import promotion_recommendation_job
 from tillwise.plans.shared_sql import DAILY_DEMAND
 from tillwise.settings import BoostingSettings, DemandSettings, RecommenderSettings
 from tillwise.sources.outputs import Outputs
-from tillwise.sources.tables import RetailTables
+from tillwise.sources.tables import RetailTables, TableFolder
 
 SHORT_TRAINING = {
     "demand_settings": DemandSettings(boosting=BoostingSettings(max_trees=3)),
@@ -109,7 +113,7 @@ def test_running_again_replaces_the_published_rows(spark, awkward_dir, outputs,
 
 def test_the_batch_also_runs_from_csv_tables(spark, small_dir, tmp_path):
     retail_tables_csv_export_load(spark, small_dir, str(tmp_path))
-    tables = RetailTables(spark, str(tmp_path / "tables"), "csv")
+    tables = RetailTables(spark, TableFolder(str(tmp_path / "tables"), "csv"))
     result = run_nightly_batch(tables, Outputs(spark), demand_only=True, **SHORT_TRAINING)
     ((name, pairs, entries, rows),) = result.collect()
     assert (name, entries, rows) == ("demand_forecast", 14 * pairs, 14 * pairs)
@@ -161,3 +165,70 @@ def test_a_job_that_writes_files_must_be_told_where(awkward_dir, tmp_path, caplo
     assert "needs --output-dir" in caplog.text
     assert cli.main([*command, "--output-dir", str(tmp_path)]) == 0
     assert (tmp_path / "tables" / "customer_profiles.csv").is_dir()
+
+
+def run_and_read(spark, folder, *command):
+    assert cli.main([*command, "--save", str(folder)]) == 0
+    return spark.read.parquet(str(folder))
+
+
+@pytest.mark.slow
+def test_the_jobs_run_with_their_full_default_settings(spark, awkward_dir, counts, tmp_path):
+    in_full = rows_of(nightly_batch_run(spark, awkward_dir, str(tmp_path)))
+    assert [row[:3] for row in in_full] == [row[:3] for row in counts]
+    assert promotion_recommendation_job(spark, awkward_dir, str(tmp_path)).count() == in_full[2][3]
+
+
+def test_single_queries_run_on_a_delivery_of_csv_files(spark, small_dir, tmp_path):
+    retail_tables_csv_export_load(spark, small_dir, str(tmp_path))
+    layout = ["--format", "csv"]
+    for table in (tmp_path / "tables").iterdir():
+        layout += ["--table", f"{table.stem}={table}"]
+    job = ["query", "csv_customer_scorecard_job", "unused", "--output-dir", str(tmp_path / "out")]
+    scorecard = run_and_read(spark, tmp_path / "saved", *job, *layout, "--set", "quantiles=5")
+    assert_matches_sql(scorecard, CUSTOMER_SCORECARD, small_dir)
+
+    query = ["query", "data_quality_report_job", str(tmp_path / "tables"), "--format", "csv"]
+    report = run_and_read(spark, tmp_path / "report", *query)
+    assert_matches_sql(report, DATA_QUALITY_REPORT, small_dir)
+    published = Outputs(spark, f"{tmp_path}/out").published("data_quality_report", report.schema)
+    assert rows_of(published) == rows_of(report)
+
+
+def test_a_model_with_other_lags_forecasts_from_its_saved_form(spark, awkward_dir, tmp_path):
+    folder = str(tmp_path / "out")
+    job = ["query", "saved_demand_model_forecast_job", awkward_dir, "--output-dir", folder]
+    first = run_and_read(spark, tmp_path / "first", *job, "--set", "settings.boosting.max_trees=3")
+    again = run_and_read(spark, tmp_path / "again", "forecast", awkward_dir, folder)
+    assert rows_of(again) == rows_of(first)
+
+    model = DemandModel.load(spark, Outputs(spark, folder).latest_model_folder("demand_forecast"))
+    assert (model.lags, model.windows, len(model.feature_names)) == ((1, 2, 7, 21), (7, 21), 42)
+    key, shared = first.columns[:3], ["day_of_week", "lag_7", "price", "rolling_max_7"]
+    values = (F.col("features")[model.feature_names.index(name)].alias(name) for name in shared)
+    usual = forecast_horizon_inputs(spark, awkward_dir)
+    assert rows_of(first.select(*key, *values)) == rows_of(usual, *key, *shared)
+    published = spark.read.csv(f"{folder}/tables/demand_forecast.csv", header=True)
+    assert published.columns == first.drop("features").columns
+
+
+def test_the_best_recommender_is_served_and_can_be_rolled_back(spark, awkward_dir, tmp_path):
+    folder = str(tmp_path / "out")
+    job = ["query", "recommender_selection_job", awkward_dir, "--output-dir", folder]
+    tried = "candidates=rank:2+epochs:2,rank:4+penalty:1+epochs:2"
+    runs = run_and_read(spark, tmp_path / "runs", *job, "--set", tried).orderBy("run_no").collect()
+    assert [run[:3] for run in runs] == [(1, 2, 0.1), (2, 4, 1.0)]
+    best, other = sorted(runs, key=lambda run: -run.ndcg_at_k)
+    assert (best.selected, other.selected) == (1, 0)
+    assert best.held_out_pairs == other.held_out_pairs
+    assert Outputs(spark, folder).run_log().count() == 2
+
+    def rank_of(version):
+        versions = Outputs(spark, folder).model_versions("recommender_selection")
+        return FactorModel.load(spark, versions.folder(version)).rank
+
+    assert [rank_of(1), rank_of("latest"), rank_of("serving")] == [2, 4, best.n_factors]
+    assert cli.main(["serve", folder, str(other.run_no)]) == 0
+    assert cli.main(["serve", folder, "3"]) == 1
+    assert rank_of("serving") == other.n_factors
+    assert cli.main(["score", awkward_dir, folder, "--version", "serving"]) == 0

@@ -23,9 +23,11 @@ from tillwise.plans import (
 )
 from tillwise.plans.demand_study import publish_saved_model_forecast
 from tillwise.session import build_session
-from tillwise.sources.outputs import Outputs
-from tillwise.sources.tables import FILE_FORMATS, RetailTables
+from tillwise.settings import HORIZON_DAYS, overridden
+from tillwise.sources.outputs import OUTPUT_ROOT_SETTING, Outputs
+from tillwise.sources.tables import FILE_FORMATS, RetailTables, TableFolder
 from tillwise.streaming import jobs
+from tillwise.workspace import local_frame
 
 logger = logging.getLogger(__name__)
 
@@ -80,20 +82,31 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _nightly(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    outputs = Outputs(spark, arguments.output_dir)
-    switches = (arguments.demand_only, arguments.promo_only)
-    return nightly.run_nightly_batch(_tables(spark, arguments), outputs, *switches)
+    switches = {"demand_only": arguments.demand_only, "promo_only": arguments.promo_only}
+    options = switches | _settings(nightly.nightly_batch_run, arguments)
+    return nightly.nightly_batch_run(spark, _data(arguments), arguments.output_dir, **options)
 
 
 def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    outputs = Outputs(spark, arguments.output_dir)
-    return publish_saved_model_forecast(_tables(spark, arguments), outputs)
+    tables, outputs = RetailTables(spark, _data(arguments)), Outputs(spark, arguments.output_dir)
+    return publish_saved_model_forecast(tables, outputs, arguments.horizon_days)
 
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     outputs = Outputs(spark, arguments.output_dir)
-    model_dir = outputs.latest_model_folder(recommender_training.RECOMMENDER_JOB)
-    return recommender_scoring.saved_model_scoring_job(spark, arguments.data_dir, model_dir)
+    if arguments.version:
+        versions = outputs.model_versions(recommender_training.SELECTION_JOB)
+        model_dir = versions.folder(arguments.version)
+    else:
+        model_dir = outputs.latest_model_folder(recommender_training.RECOMMENDER_JOB)
+    return recommender_scoring.saved_model_scoring_job(spark, _data(arguments), model_dir)
+
+
+def _serve(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    outputs = Outputs(spark, arguments.output_dir)
+    versions = outputs.model_versions(recommender_training.SELECTION_JOB)
+    versions.put_in_service(arguments.version)
+    return local_frame(spark, [(arguments.version, versions.folder())], "version int, model string")
 
 
 def _runs(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -102,16 +115,27 @@ def _runs(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     query = available_queries()[arguments.name]
-    writes_files = "output_dir" in inspect.signature(query).parameters
-    if writes_files != bool(arguments.output_dir):
-        need = "writes files and needs" if writes_files else "writes no files and takes no"
-        raise ValueError(f"{arguments.name} {need} --output-dir")
-    options = {"output_dir": arguments.output_dir} if writes_files else {}
-    return query(spark, arguments.data_dir, **options)
+    options = _settings(query, arguments)
+    if "output_dir" not in inspect.signature(query).parameters:
+        if arguments.output_dir:
+            raise ValueError(f"{arguments.name} writes no files and takes no --output-dir")
+    elif arguments.output_dir or spark.conf.get(OUTPUT_ROOT_SETTING, None):
+        options["output_dir"] = arguments.output_dir
+    else:
+        raise ValueError(f"{arguments.name} needs --output-dir or {OUTPUT_ROOT_SETTING}")
+    return query(spark, _data(arguments), **options)
+
 
+def _data(arguments: argparse.Namespace) -> TableFolder:
+    paths = dict(arguments.table)
+    return TableFolder(arguments.data_dir, arguments.format, paths, arguments.multiline)
 
-def _tables(spark: SparkSession, arguments: argparse.Namespace) -> RetailTables:
-    return RetailTables(spark, arguments.data_dir, arguments.format, dict(arguments.table))
+
+def _settings(job: Callable, arguments: argparse.Namespace) -> dict:
+    """The job's keyword arguments that ``--set`` changes."""
+    parameters = inspect.signature(job).parameters.values()
+    defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
+    return overridden(defaults, dict(arguments.set))
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -135,6 +159,16 @@ def _parser() -> argparse.ArgumentParser:
     layout = argparse.ArgumentParser(add_help=False)
     layout.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     layout.add_argument("--table", metavar="NAME=PATH", help="a table kept elsewhere", **repeatable)
+    layout.add_argument(
+        "--multiline",
+        metavar="NAME",
+        action="append",
+        default=[],
+        help="a CSV table, other than a master, whose values may span lines",
+    )
+
+    tuning = argparse.ArgumentParser(add_help=False)
+    tuning.add_argument("--set", metavar="NAME=VALUE", help="a setting of the job", **repeatable)
 
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -144,15 +178,23 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    batch = command("nightly", _nightly, "train both models and publish", folders, layout)
+    batch = command("nightly", _nightly, "train both models and publish", folders, layout, tuning)
     batch.add_argument("--demand-only", action="store_true", help="leave out the recommender")
     batch.add_argument("--promo-only", action="store_true", help="leave out the forecast")
 
-    command("forecast", _forecast, "forecast with the latest demand model", folders, layout)
-    command("score", _score, "score requests with the latest recommender", folders)
+    forecast = command("forecast", _forecast, "forecast with the latest model", folders, layout)
+    forecast.add_argument("--horizon-days", type=int, default=HORIZON_DAYS)
+
+    score = command("score", _score, "score requests with a saved recommender", folders, layout)
+    score.add_argument("--version", help="latest, serving or a number; else the nightly model")
+
+    serve = command("serve", _serve, "mark a version of the recommender as the one in service")
+    serve.add_argument("output_dir")
+    serve.add_argument("version", type=int)
+
     command("runs", _runs, "show the latest finished runs").add_argument("output_dir")
 
-    query = command("query", _query, "run one query or job by name")
+    query = command("query", _query, "run one query or job by name", layout, tuning)
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data_dir", help="folder of the input tables")
     query.add_argument("--output-dir", help="for jobs that write files")

@@ -11,7 +11,7 @@ from tillwise.operators.panel import SERIES
 from tillwise.plans.customers import SEGMENTS_TABLE
 from tillwise.plans.demand_study import DEMAND_JOB, publish_demand_forecast
 from tillwise.plans.recommender_training import RECOMMENDER_JOB, publish_recommendations
-from tillwise.settings import DemandSettings, RecommenderSettings
+from tillwise.settings import RFM_QUANTILES, DemandSettings, RecommenderSettings
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import RetailTables
 from tillwise.workspace import local_frame, side_by_side
@@ -30,10 +30,14 @@ def nightly_batch_run(
     output_dir: str | None = None,
     demand_only: bool = False,
     promo_only: bool = False,
+    demand: DemandSettings = DemandSettings(),
+    recommender: RecommenderSettings = RecommenderSettings(),
+    quantiles: int = RFM_QUANTILES,
 ) -> DataFrame:
     """Run the nightly batch and count what each published table holds."""
-    tables, outputs = RetailTables(spark, data_dir), Outputs(spark, output_dir)
-    return run_nightly_batch(tables, outputs, demand_only, promo_only)
+    tables, outputs = RetailTables(spark, data_dir), Outputs(spark, output_dir, data_dir)
+    switches = demand_only, promo_only
+    return run_nightly_batch(tables, outputs, *switches, demand, recommender, quantiles)
 
 
 def run_nightly_batch(
@@ -43,6 +47,7 @@ def run_nightly_batch(
     promo_only: bool = False,
     demand_settings: DemandSettings = DemandSettings(),
     recommender_settings: RecommenderSettings = RecommenderSettings(),
+    quantiles: int = RFM_QUANTILES,
 ) -> DataFrame:
     """Load all tables, run the two jobs side by side and count the published files as read back.
 
@@ -54,7 +59,8 @@ def run_nightly_batch(
         jobs.append(lambda: publish_demand_forecast(tables, outputs, demand_settings))
         published += [DEMAND_JOB]
     if not demand_only:
-        jobs.append(lambda: publish_recommendations(tables, outputs, recommender_settings))
+        settings = recommender_settings, quantiles
+        jobs.append(lambda: publish_recommendations(tables, outputs, *settings))
         published += [RECOMMENDER_JOB, SEGMENTS_TABLE]
 
     side_by_side(tables.spark, jobs)
