@@ -65,6 +65,7 @@ SQL_OF_QUERY = {
     forecasting.baseline_forecast_metrics: forecasting_sql.BASELINE_FORECAST_METRICS,
     forecasting.baseline_demand_forecast: forecasting_sql.BASELINE_DEMAND_FORECAST,
     customers.customer_segments_job: customers_sql.CUSTOMER_SEGMENTS,
+    customers.csv_customer_scorecard_job: customers_sql.CUSTOMER_SCORECARD,
     customers.customer_profile_refresh_job: customers_sql.CUSTOMER_PROFILES,
     customers.customer_behaviour: customers_sql.CUSTOMER_BEHAVIOUR,
     customers.rfm_values: customers_sql.RFM_VALUES,
@@ -98,6 +99,8 @@ SQL_OF_QUERY = {
     trade.daily_stock_balance: trade_sql.DAILY_STOCK_BALANCE,
     trade.stockout_risk: trade_sql.STOCKOUT_RISK,
     trade.expiring_stock_risk: trade_sql.EXPIRING_STOCK_RISK,
+    trade.store_replenishment_job: trade_sql.STORE_REPLENISHMENT,
+    trade.basket_affinity: trade_sql.BASKET_AFFINITY,
     jobs.stream_daily_demand: jobs_sql.DAILY_DEMAND_WITH_ROWS,
     jobs.stream_latest_transactions: jobs_sql.LATEST_TRANSACTIONS,
     jobs.stream_customer_rfm: jobs_sql.CUSTOMER_RFM,
@@ -106,7 +109,7 @@ SQL_OF_QUERY = {
 }
 CASES = [
     (query, folder)
-    for folder in ("small_dir", "awkward_dir", "no_sales_dir")
+    for folder in ("small_dir", "odd_dir", "awkward_dir", "no_sales_dir")
     for query in SQL_OF_QUERY
     if (query, folder) != (features.demand_time_split, "no_sales_dir")
 ]
