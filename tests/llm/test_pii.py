@@ -70,6 +70,7 @@ def test_the_classifier_adds_spans_and_leaves_harmless_ones(frame):
 
 def test_redaction_keeps_every_row_and_column(frame, with_clashing_columns):
     rows = [(None, "é a@b.cd é"), (1, None), (2, ""), (3, "a@b.cd"), (3, "a@b.cd"), (3, "clean")]
+    rows.append((4, "😀 é a@b.cd\n" * 50_000 + "long " * 5000 + "a@b.cd"))
     documents = with_clashing_columns(frame(TEXTS, *rows))
     redacted = redact_personal_data(documents)
     assert redacted.dtypes == documents.dtypes

@@ -28,6 +28,7 @@ OTHER_NUMBER = "number"
 KINDS = (*SHAPES, OTHER_NUMBER)
 
 _CONTEXT_CHARS = 40
+_CHUNK_CHARS = 4096
 _LENGTH_STEPS = (8, 16, 32)
 # ``version`` is a hash of the text, which tells apart rows that share an id or have none.
 _TEXT = ["doc_id", "version"]
@@ -72,14 +73,19 @@ def redact_personal_data(documents: DataFrame, min_probability: float = 0.5) ->
     found = F.sort_array(F.collect_list(F.struct("end", "start", "covered", "kind")))
     text = F.col("row.text")
 
-    def up_to_end(cut: Column) -> Column:
-        lead = F.substr(text, cut["covered"] + 1, cut["start"] - cut["covered"])
-        replaced = F.concat(lead, F.lit("["), F.upper(cut["kind"]), F.lit("]"))
-        return F.when(cut["start"] >= cut["covered"], replaced).otherwise("")
+    def redacted(chunks: Column) -> Column:
+        def up_to_end(cut: Column) -> Column:
+            lead = _between(chunks, cut["covered"], cut["start"])
+            replaced = F.concat(lead, F.lit("["), F.upper(cut["kind"]), F.lit("]"))
+            return F.when(cut["start"] >= cut["covered"], replaced).otherwise("")
 
-    tail = F.substr(text, F.element_at("found", -1)["end"] + 1)
-    redacted = F.concat(F.array_join(F.transform("found", up_to_end), ""), tail)
-    row = F.col("row").withField("text", F.coalesce(redacted, text))
+        tail = F.substr(text, F.element_at("found", -1)["end"] + 1)
+        return F.concat(F.array_join(F.transform("found", up_to_end), ""), tail)
+
+    # As the element of an array, the text is cut into chunks once and not once per span.
+    chunked = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0))
+    new_text = F.when(F.col("found").isNull(), text).otherwise(F.transform(chunked, redacted)[0])
+    row = F.col("row").withField("text", new_text)
     return _join_by_text(documents, cuts, found).select(row.alias("row")).select("row.*")
 
 
@@ -139,6 +145,13 @@ def fit_span_classifier(candidates: DataFrame) -> SpanClassifier:
     return SpanClassifier(by_name, tuple(weights.tolist()))
 
 
+def _between(chunks: Column, start: Column, end: Column) -> Column:
+    """A stretch of a chunked text. Finding an offset in UTF-8 scans from the start of a string."""
+    first, last = (F.floor(offset / _CHUNK_CHARS).cast("int") for offset in (start, end))
+    around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+    return F.substr(around, start % _CHUNK_CHARS + 1, end - start)
+
+
 def _matches_by_kind(documents: DataFrame) -> DataFrame:
     """Per text and kind that occurs in it: the matched ``values`` and the ``gaps`` around them."""
     signs = sorted({shape.sign for shape in SHAPES.values()})

@@ -79,7 +79,8 @@ NUMBER_CUES = "account acct card carte compte cuenta iban karte konto passport s
 PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 SECRET_CUES = "auth bearer credential credentials key passwd password pwd secret token"
 TITLES = "dear doña dr frau herr madame mme monsieur mr mrs ms prof señor señora sr sra"
-CATALOGUE_CUES = "build checksum commit doi ean hash invoice isbn md5 order sha1 sha256 sku version"
+DIGEST_CUES = "checksum commit hash md5 sha1 sha256"
+CATALOGUE_CUES = f"build doi ean invoice isbn order sku version {DIGEST_CUES}"
 UNITS = "bytes dollars eur euros gb kg km mb meters miles ms seconds usd years"
 
 
@@ -142,6 +143,7 @@ def _context_labelers() -> list[Labeler]:
         Labeler("assigned", 1, _kind("secret") & F.col("before").rlike(r"""[=:] ?["']\z""")),
         Labeler("title", 1, _kind("name") & _follows(TITLES, link="")),
         Labeler("catalogue_cue", -1, _kind("card ip secret") & _follows(CATALOGUE_CUES)),
+        Labeler("digest", -1, _value("secret", "^(?:[0-9a-f]{8}){4,8}$") & _follows(DIGEST_CUES)),
         Labeler("quantity", -1, _kind("card local_phone") & unit),
         Labeler("in_path", -1, _kind("card secret") & F.col("before").endswith("/")),
     ]
