@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 TEXT, LINK = "#text", "#link"
@@ -64,6 +65,14 @@ class Node:
     text: str = ""
     children: list[Node] = field(default_factory=list)
 
+    def runs(self) -> Iterator[tuple[Node, Node]]:
+        """The runs of text below this node, each after its parent, in page order."""
+        for child in self.children:
+            if child.text:
+                yield self, child
+            else:
+                yield from child.runs()
+
 
 def parse_page(page: str) -> Node:
     """The root of a page's blocks, without scripts, styles, controls and hidden elements.

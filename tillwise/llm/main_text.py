@@ -19,9 +19,9 @@ def main_text(page: Node, wrapper: Term, min_template_pages: int) -> str:
     """The blocks of the page's article, joined by line breaks.
 
     Matching the page against the wrapper puts each run of text in a slot. A slot that held the same
-    text on ``min_template_pages`` pages and never another is part of the template. The article is
-    the element around most of what varies, where a run weighs what its slot holds on average, so a
-    short article still beats a long advert.
+    text on ``min_template_pages`` pages, beside different articles, is part of the template. The
+    article is the element around most of what varies, where a run weighs what its slot holds on
+    average, so a short article still beats a long advert.
     """
     matched = align(wrapper, expression_of(page, as_evidence=False))
     slots = {run: term.slot for term in matched.terms() if term.slot for run in term.runs}
@@ -29,11 +29,11 @@ def main_text(page: Node, wrapper: Term, min_template_pages: int) -> str:
     template = {
         run
         for run, slot in slots.items()
-        if slot.digest is not None and slot.pages >= min_template_pages
+        if slot.digest is not None and slot.story is None and slot.pages >= min_template_pages
     }
     # If the article itself never varies, the host serves copies, and sameness tells nothing.
     marked = [*_outermost(page, "article")] or [*_outermost(page, "main")] or [page]
-    if all(run in template or run.tag == LINK for part in marked for _, run in _runs(part)):
+    if all(run in template or run.tag == LINK for part in marked for _, run in part.runs()):
         template = set()
 
     weights: dict[Node, float] = {}
@@ -41,21 +41,12 @@ def main_text(page: Node, wrapper: Term, min_template_pages: int) -> str:
     article = _article(page, weights)
     return "\n".join(
         run.text
-        for parent, run in _runs(article)
+        for parent, run in article.runs()
         if (run not in template or parent.tag == "h1")
         and (run.tag == TEXT or parent.tag in _PARAGRAPHS or article.tag == "article")
     )
 
 
-def _runs(node: Node) -> Iterator[tuple[Node, Node]]:
-    """The runs of text below a node, each after its parent, in page order."""
-    for child in node.children:
-        if child.text:
-            yield node, child
-        else:
-            yield from _runs(child)
-
-
 def _outermost(node: Node, tag: str) -> Iterator[Node]:
     for child in node.children:
         if child.tag == tag:
@@ -65,7 +56,7 @@ def _outermost(node: Node, tag: str) -> Iterator[Node]:
 
 
 def _prose_chars(node: Node) -> int:
-    return sum(len(run.text) for _, run in _runs(node) if run.tag == TEXT)
+    return sum(len(run.text) for _, run in node.runs() if run.tag == TEXT)
 
 
 def _remove_furniture(node: Node, page_chars: int) -> None:

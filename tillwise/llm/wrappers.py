@@ -25,12 +25,16 @@ _LISTED = frozenset({TEXT, LINK, "p", "li", "tr"})
 
 
 class Slot(NamedTuple):
-    """What was seen at one place for text. ``digest`` is None once two values differed."""
+    """What was seen at one place for text.
+
+    ``digest`` is None once two values differed, and ``story`` once the pages' articles did.
+    """
 
     pages: int
     values: int
     chars: int
     digest: int | None
+    story: int | None
 
 
 class Term(NamedTuple):
@@ -61,17 +65,14 @@ class Term(NamedTuple):
         return name + body + ("", "?", "+", "*")[self.optional + 2 * self.repeated]
 
 
-def expression_of(node: Node, as_evidence: bool = True) -> Term:
-    """A page's own expression. Unless it is ``as_evidence``, it adds nothing to any slot."""
-    if node.text:
-        slot = Slot(1, 1, len(node.text), zlib.crc32(node.text.encode())) if as_evidence else None
-        return Term(node.label, slot=slot, runs=() if as_evidence else (node,))
-    terms = [(child.tag in _LISTED, expression_of(child, as_evidence)) for child in node.children]
-    body: list[Term] = []
-    for (listed, _), alike in groupby(terms, lambda entry: (entry[0], entry[1].opening)):
-        found = [term for _, term in alike]
-        body += [_repetition(found)] if listed and len(found) > 1 else found
-    return Term(node.label, tuple(body))
+def expression_of(page: Node, as_evidence: bool = True) -> Term:
+    """A page's own expression: with slots if it is ``as_evidence``, and else with its runs."""
+    if not as_evidence:
+        return _expression(page, None)
+    runs = list(page.runs())
+    titles = [run.text for parent, run in runs if parent.tag == "h1"]
+    longest = max((run.text for _, run in runs), key=len, default="")
+    return _expression(page, zlib.crc32("".join([*titles, longest]).encode()))
 
 
 def align(one: Term, other: Term, same_pages: bool = False) -> Term:
@@ -109,6 +110,20 @@ def from_json(stored: str) -> Term:
     return build(json.loads(stored))
 
 
+def _expression(node: Node, story: int | None) -> Term:
+    if node.text and story is None:
+        return Term(node.label, runs=(node,))
+    if node.text:
+        digest = zlib.crc32(node.text.encode())
+        return Term(node.label, slot=Slot(1, 1, len(node.text), digest, story))
+    terms = [(child.tag in _LISTED, _expression(child, story)) for child in node.children]
+    body: list[Term] = []
+    for (listed, _), alike in groupby(terms, lambda entry: (entry[0], entry[1].opening)):
+        found = [term for _, term in alike]
+        body += [_repetition(found)] if listed and len(found) > 1 else found
+    return Term(node.label, tuple(body))
+
+
 def _seen_on(term: Term, min_pages: int) -> Term:
     parts = (_seen_on(part, min_pages) for part in term.body)
     frequent = (part for part in parts if part.body or (part.slot and part.slot.pages >= min_pages))
@@ -120,7 +135,8 @@ def _joint_slot(one: Slot | None, other: Slot | None, same_pages: bool) -> Slot
         return one or other
     pages = max(one.pages, other.pages) if same_pages else one.pages + other.pages
     digest = one.digest if one.digest == other.digest else None
-    return Slot(pages, one.values + other.values, one.chars + other.chars, digest)
+    story = one.story if one.story == other.story else None
+    return Slot(pages, one.values + other.values, one.chars + other.chars, digest, story)
 
 
 def _repetition(copies: Sequence[Term]) -> Term:
