@@ -35,7 +35,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     slots = local_frame(spark, _slots(plan_sequences(histogram, capacity)), _SLOT)
 
-    placed = _number_by_length(stored).join(as_lookup(slots), "length")
+    placed = _number_by_length(stored, histogram).join(as_lookup(slots), "length")
     return placed.where("number >= low AND number < high").select(
         "row.*",
         F.expr("first_sequence + (number - low) DIV copies").alias("sequence_id"),
@@ -70,13 +70,15 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
         first_sequence += sequences
 
 
-def _number_by_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, in salted lanes, since one length may dominate."""
-    lanes = 4 * full_parallelism(pieces.sparkSession)
-    rows = pieces.select(
-        F.struct("*").alias("row"),
-        F.col("length").cast("long"),
-        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes)).alias("lane"),
+def _number_by_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. A frequent length is salted into several lanes."""
+    lane_size = sum(histogram.values()) // (4 * full_parallelism(pieces.sparkSession)) + 1
+    needs = [(length, count // lane_size + 1) for length, count in histogram.items()]
+    lanes = local_frame(pieces.sparkSession, needs, "length long, lanes long")
+    rows = (
+        pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"))
+        .join(F.broadcast(lanes), "length")
+        .withColumn("lane", F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.col("lanes")))
     )
     running = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     sizes = rows.groupBy("length", "lane").count()
