@@ -74,7 +74,7 @@ def remove_repeated_passages(
     )
     cut = partial(_cut_segments, depth=min_bytes)
     segments = texts.join(wanted.hint("merge"), _TEXT).mapInArrow(cut, _SEGMENT)
-    distinct = stage(_earliest_copies(segments), "segments")
+    distinct = stage(_earliest_copies(stage(segments, "segments")), "distinct-segments")
     firsts = (
         _split_crowded_buckets(distinct, min_bytes, max_bucket_runs)
         .repartition("anchor")

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 
 from tillwise.workspace import stage_as_parquet
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def stage(frame: DataFrame, label: str) -> DataFrame:
@@ -16,9 +19,14 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     once. A job of several phases then needs the disk of its largest phase, not of their sum.
     """
     settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name, None) for name in _WHILE_WRITING}
     try:
+        for name, value in _WHILE_WRITING.items():
+            settings.set(name, value)
         return stage_as_parquet(frame, label)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            if value is None:
+                settings.unset(name)
+            else:
+                settings.set(name, value)
