@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparison import rows_of
 from tests.llm.made_up import TEXTS, WORD, edited, prose
+from tillwise.llm import near_duplicates
 from tillwise.llm.components import connected_components
 from tillwise.llm.minhash import MinHashSettings
 from tillwise.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -56,6 +57,18 @@ def test_groups_equal_those_of_all_pairs(frame, with_clashing_columns, settings)
     assert rows_of(groups) == all_pairs(rows, settings)
 
 
+def test_edited_copies_and_a_shared_template_need_no_tiles_across_blocks(frame, monkeypatch):
+    """The copies are linked with their original only, and the template's users with nobody."""
+    rng = random.Random(15)
+    original, template = prose(rng, 300), prose(rng, 250)
+    texts = [f"{original} {prose(rng, 50)}" for _ in range(400)] + [original]
+    rows = list(enumerate(texts + [f"{template} {prose(rng, 50)}" for _ in range(400)]))
+    monkeypatch.delattr(near_duplicates, "seats_across_blocks")
+    settings = MinHashSettings(block_documents=16)
+    groups = near_duplicate_groups(frame(TEXTS, *rows), settings)
+    assert rows_of(groups) == all_pairs(rows, settings)
+
+
 def test_the_threshold_itself_links(frame):
     letters = string.ascii_lowercase
     rows = [(1, " ".join(letters[:20])), (2, " ".join(letters[:17])), (3, " ".join(letters[4:20]))]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.staging import stage
+from tillwise.workspace import as_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("lower").alias("lowest"))
+    """Stored, because only then can adaptive execution split a hub's side of the join."""
+    return as_lookup(edges.groupBy("node").agg(F.min("lower").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

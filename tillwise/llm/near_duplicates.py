@@ -8,9 +8,8 @@
    forest, never its pairs.
 4. Large-star and small-star steps turn the links into components.
 
-The blocks of a large bucket overlap, so a mass of near copies is connected in linear time. Whatever
-that leaves outside a bucket's main component is then compared with all of its blocks, so no link
-is lost to the cutting.
+No bucket is capped: `bucket_tiles` says how the large ones are settled. Documents that share a long
+template but little else are first ruled out by an exact bound, and so are never paired.
 """
 
 from __future__ import annotations
@@ -21,10 +20,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.blocks import binary_array, text_blocks, whole_groups
+from tillwise.llm.bucket_tiles import (
+    BUCKET,
+    bucket_members,
+    seats_across_blocks,
+    seats_in_blocks,
+    unsettled_buckets,
+)
 from tillwise.llm.components import connected_components
 from tillwise.llm.minhash import MinHashSettings, Tiles, shingle_sets, signatures
 from tillwise.llm.staging import stage
@@ -34,7 +40,6 @@ Batches = Iterator[pa.RecordBatch]
 
 _SKETCH = "doc_id long, n_shingles long, fingerprint binary, signature binary"
 _SEAT = "doc_id long, tile long, band int, side int, component long, signature binary"
-_BUCKET = ["band", "bucket"]
 
 
 def near_duplicate_groups(
@@ -60,11 +65,18 @@ def near_duplicate_groups(
     copies = linkable.join(firsts, "fingerprint").select("doc_id", "first")
 
     confirm = partial(_confirmed_links, originals=originals, texts=texts, settings=settings)
-    members = stage(_bucket_members(originals, settings), "buckets")
-    components = connected_components(confirm(_seats_in_blocks(members)).union(copies))
-    open_seats = stage(_seats_across_blocks(members, components, settings), "seats")
-    if not open_seats.isEmpty():
-        components = connected_components(confirm(open_seats).union(components))
+    members = stage(bucket_members(originals, settings), "buckets")
+    components = connected_components(confirm(seats_in_blocks(members)).union(copies))
+
+    placed = stage(_with_component(members.where(F.col("blocks") > 1), components), "cut-buckets")
+    unsettled = unsettled_buckets(placed, settings)
+    if not unsettled.where(F.col("stray_blocks") > 1).isEmpty():
+        in_doubt = placed.join(unsettled, BUCKET, "left_semi")
+        placed = stage(_without_loners(in_doubt, originals, texts, settings), "cut-buckets")
+        unsettled = unsettled_buckets(placed, settings)
+    if not unsettled.isEmpty():
+        seats = stage(seats_across_blocks(placed, unsettled), "seats")
+        components = connected_components(confirm(seats).union(components))
 
     return _with_component(sketches, components).select(
         "doc_id",
@@ -95,69 +107,40 @@ def _with_component(frame: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _bucket_members(originals: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The documents of every bucket that has several, with the bucket's number of blocks."""
-    width = 2 * settings.band_rows
-    starts = range(1, settings.bands * width, width)
-    keys = [F.xxhash64(F.substring("signature", start, width)) for start in starts]
-    least_load = max(settings.block_shingles // settings.block_documents, 1)
-    members = originals.select(
-        "doc_id",
-        F.greatest("n_shingles", F.lit(least_load)).alias("load"),
-        F.posexplode(F.array(*keys)).alias(*_BUCKET),
-    )
-    sizes = members.groupBy(_BUCKET).agg(
-        F.count("*").alias("size"), _blocks_for(F.sum("load"), settings).alias("blocks")
-    )
-    return members.join(as_lookup(sizes.where(F.col("size") > 1).drop("size")), _BUCKET)
-
-
-def _blocks_for(load: Column, settings: MinHashSettings) -> Column:
-    return F.ceil(load / settings.block_shingles)
-
-
-def _random_block(blocks: str, draw: int = 0) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "band", F.lit(draw)), F.col(blocks))
-
-
-def _seats_in_blocks(members: DataFrame) -> DataFrame:
-    """Each member sits in two random blocks of its bucket, which ties the blocks together."""
-    blocks = F.array_distinct(F.array(_random_block("blocks", 1), _random_block("blocks", 2)))
-    return members.withColumn("block", F.explode(blocks)).select(
-        "doc_id",
-        F.xxhash64(*_BUCKET, "block").alias("tile"),
-        "band",
-        F.lit(0).alias("side"),
-        F.col("doc_id").alias("component"),
-    )
-
-
-def _seats_across_blocks(
-    members: DataFrame, components: DataFrame, settings: MinHashSettings
+def _without_loners(
+    members: DataFrame, originals: DataFrame, texts: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
-    """In buckets that were cut, the strays from the main component meet all other members."""
-    placed = _with_component(members.where(F.col("blocks") > 1), components)
-    parts = placed.groupBy(*_BUCKET, "component").agg(F.sum("load").alias("load"))
-    layouts = parts.groupBy(_BUCKET).agg(
-        F.max(F.struct("load", "component"))["component"].alias("main"),
-        _blocks_for(F.max("load"), settings).alias("main_blocks"),
-        _blocks_for(F.sum("load") - F.max("load"), settings).alias("stray_blocks"),
+    """Drop the bucket members with too many shingles of their own to be linked with any other.
+
+    A set of n shingles, u of which no other member has, shares at most n - u with a partner. Their
+    union holds at least n, plus the partner's own shingles.
+    """
+    ids = as_lookup(members.select("doc_id").distinct())
+    holder = F.xxhash64("fingerprint").alias("holder")
+    list_sets = partial(_list_sets, width=settings.shingle_words)
+    own_shingles = (
+        texts.join(ids, "doc_id", "left_semi")
+        .mapInArrow(list_sets, "fingerprint binary, shingles array<long>")
+        .select(holder, F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("holder").alias("holder"), F.max("holder").alias("last_holder"))
+        .where(F.col("holder") == F.col("last_holder"))
+        .groupBy("holder")
+        .count()
     )
-    is_main, strays = F.col("component") == F.col("main"), F.col("stray_blocks")
-    own_block = F.when(is_main, strays + _random_block("main_blocks"))
-    blocks_met = F.when(is_main, strays).otherwise(strays + F.col("main_blocks"))
-    return (
-        placed.join(layouts.where(strays > 0), _BUCKET)
-        .withColumn("own", own_block.otherwise(_random_block("stray_blocks")))
-        .withColumn("met", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
-        .select(
-            "doc_id",
-            F.xxhash64(*_BUCKET, F.least("own", "met"), F.greatest("own", "met")).alias("tile"),
-            "band",
-            F.signum(F.col("own") - F.col("met")).cast("int").alias("side"),
-            "component",
-        )
+    size, own = F.col("n_shingles"), F.coalesce("count", F.lit(0))
+    slack = 100 * (size - own) - settings.min_percent * size
+    bounds = (
+        originals.join(ids, "doc_id", "left_semi")
+        .select("doc_id", size, holder)
+        .join(own_shingles.hint("merge"), "holder", "left")
+        .groupBy("doc_id")
+        .agg(F.min(own).alias("own"), F.max(slack).alias("slack"))
     )
+    bounded = members.join(as_lookup(bounds), "doc_id")
+    least_own = as_lookup(bounded.groupBy(BUCKET).agg(F.min("own").alias("least_own")))
+    may_link = F.col("slack") >= settings.min_percent * F.col("least_own")
+    return bounded.join(least_own, BUCKET).where(may_link).select(*members.columns)
 
 
 def _confirmed_links(
@@ -172,16 +155,26 @@ def _confirmed_links(
     return by_tile(texts.join(plausible, "doc_id"), _verify_sets, "node long, other long")
 
 
+def _fingerprints(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    return [hashlib.sha256(part).digest()[:16] for part in np.split(shingles, bounds[1:-1])]
+
+
+def _list_sets(batches: Batches, width: int) -> Batches:
+    for block in text_blocks(batches):
+        shingles, bounds = shingle_sets(block["text"], width)
+        sets = pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
+        yield pa.record_batch({"fingerprint": _fingerprints(shingles, bounds), "shingles": sets})
+
+
 def _sketch(batches: Batches, settings: MinHashSettings) -> Batches:
     for block in text_blocks(batches):
         shingles, bounds = shingle_sets(block["text"], settings.shingle_words)
         minima = signatures(shingles, bounds, settings)
-        digests = [hashlib.sha256(part).digest()[:16] for part in np.split(shingles, bounds[1:-1])]
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_shingles": np.diff(bounds),
-                "fingerprint": digests,
+                "fingerprint": _fingerprints(shingles, bounds),
                 "signature": binary_array(minima, np.arange(len(block) + 1) * minima[0].nbytes),
             }
         )
