@@ -45,6 +45,7 @@ _GRADIENT_SCALE = 2
 # A relative drop in the validation error below this is rounding noise, not an improvement.
 _NOISE = 1e-9
 _DECOY_WEIGHT = 2.0**-30
+_TREES_PER_CHECKPOINT = 18
 
 
 @dataclass(frozen=True)
@@ -67,15 +68,7 @@ class BoostedTrees:
     def smallest_leaves(self, rows: DataFrame, features: Column) -> list[int]:
         """Per tree, the number of ``rows`` in its emptiest leaf."""
         vector = _to_vector(features, self.ensemble.numFeatures - self.feature_count)
-        with_leaves = self.ensemble.copy().setLeafCol("leaves")
-        placed = with_leaves.transform(rows.withColumn("_vector", vector))
-        leaves = placed.select(F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
-        sizes = leaves.groupBy("tree", "leaf").count()
-        reached = sorted(sizes.groupBy("tree").agg(F.count("*"), F.min("count")).collect())
-        return [
-            smallest if 2 * leaf_count - 1 == tree.numNodes else 0
-            for tree, (_, leaf_count, smallest) in zip(self.ensemble.trees, reached)
-        ]
+        return _smallest_leaves(self.ensemble, rows.withColumn("_vector", vector))
 
     def split_counts(self) -> list[int]:
         """How many splits use each feature."""
@@ -155,13 +148,13 @@ class _TreeGrower:
         self._step = settings.learning_rate / _GRADIENT_SCALE
         self._trees: list[DecisionTreeRegressionModel] = []
         # The rows with what the first ``_applied`` trees leave of their labels.
-        self._residuals = train.select("features", (F.col("label") - self.mean).alias("label"))
+        self._residuals = self.as_examples(train, F.col("label") - self.mean)
         self._applied = 0
         self._stage_limit = settings.max_trees
 
     def model(self, trees: int | None = None) -> BoostedTrees:
         """The first ``trees`` trees, by default all, as one model."""
-        return self._combine(self._trees[:trees], self.mean)
+        return BoostedTrees(self.mean, self._features, self._combine(self._trees[:trees]))
 
     def grow(self, count: int) -> None:
         """Fit from one to ``count`` more trees to what the trees so far leave unexplained."""
@@ -181,16 +174,15 @@ class _TreeGrower:
         vector = _to_vector(F.col("features"), self._width - self._features, marker)
         return rows.select(vector.alias("features"), label.alias("label"))
 
-    def _combine(self, trees: list[DecisionTreeRegressionModel], intercept: float) -> BoostedTrees:
-        ensemble = _ensemble(self._spark, trees, self._step, self._width)
-        return BoostedTrees(intercept, self._features, ensemble)
+    def _combine(self, trees: list[DecisionTreeRegressionModel]) -> GBTRegressionModel:
+        return _ensemble(self._spark, trees, self._step, self._width)
 
     def _current_residuals(self) -> DataFrame:
         """Residuals are carried from stage to stage, so each tree is applied once."""
         if pending := self._trees[self._applied :]:
-            scored = self._combine(pending, 0.0).predict(self._residuals, F.col("features"), "fit")
-            left = (F.col("label") - F.col("fit")).alias("label")
-            self._residuals = checkpoint(scored.select("features", left))
+            scored = self._combine(pending).transform(self._residuals.toDF("_vector", "label"))
+            left = scored.select("_vector", F.col("label") - F.col("_trees"))
+            self._residuals = checkpoint(left.toDF("features", "label"))
             self._applied = len(self._trees)
         return self._residuals
 
@@ -206,17 +198,20 @@ class _TreeGrower:
         }
 
     def _fit_stage(self, count: int) -> list[DecisionTreeRegressionModel]:
-        real = self.as_examples(self._current_residuals(), F.col("label"))
         decoys = self._decoys().withColumn("weight", F.lit(_DECOY_WEIGHT))
-        examples = real.withColumn("weight", F.lit(1.0)).union(decoys)
+        examples = self._current_residuals().withColumn("weight", F.lit(1.0)).union(decoys)
         boosting = GBTRegressor(
-            maxIter=1 + count, stepSize=self._step, weightCol="weight", **self._tree_parameters()
+            maxIter=1 + count,
+            stepSize=self._step,
+            weightCol="weight",
+            checkpointInterval=_TREES_PER_CHECKPOINT,
+            **self._tree_parameters(),
         )
         return boosting.fit(examples.withMetadata("features", self._marker_metadata())).trees[1:]
 
     def _fit_one_tree(self) -> DecisionTreeRegressionModel:
         """A forest of one tree on all rows, since a plain tree cannot sample features."""
-        gradients = self.as_examples(self._current_residuals(), _GRADIENT_SCALE * F.col("label"))
+        gradients = self._current_residuals().withColumn("label", _GRADIENT_SCALE * F.col("label"))
         forest = RandomForestRegressor(numTrees=1, bootstrap=False, **self._tree_parameters())
         return forest.fit(gradients).trees[0]
 
@@ -225,7 +220,7 @@ class _TreeGrower:
     ) -> list[DecisionTreeRegressionModel]:
         """The trees before the first that has a leaf with too few real rows."""
         least = min(self._settings.min_leaf_rows, self.rows)
-        smallest = self._combine(trees, 0.0).smallest_leaves(self._residuals, F.col("features"))
+        smallest = _smallest_leaves(self._combine(trees), self._residuals.toDF("_vector", "label"))
         return trees[: next((n for n, size in enumerate(smallest) if size < least), None)]
 
     def _decoys(self) -> DataFrame:
@@ -243,6 +238,17 @@ class _TreeGrower:
         return {"ml_attr": {"num_attrs": self._width, "attrs": {"nominal": markers}}}
 
 
+def _smallest_leaves(ensemble: GBTRegressionModel, rows: DataFrame) -> list[int]:
+    placed = ensemble.copy().setLeafCol("leaves").transform(rows)
+    leaves = placed.select(F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
+    sizes = leaves.groupBy("tree", "leaf").count()
+    reached = sorted(sizes.groupBy("tree").agg(F.count("*"), F.min("count")).collect())
+    return [
+        smallest if 2 * leaf_count - 1 == tree.numNodes else 0
+        for tree, (_, leaf_count, smallest) in zip(ensemble.trees, reached)
+    ]
+
+
 def _width_with_markers(features: int, feature_share: float) -> int:
     """Room for enough copies of the marker that no random choice of features omits them all."""
     widths = itertools.count(features + 1)
