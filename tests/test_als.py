@@ -1,8 +1,12 @@
 """Alternating least squares against a plain one-id-at-a-time solver."""
 
 import math
+import os
+import subprocess
+import sys
 from collections import defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -174,6 +178,14 @@ def test_lists_find_held_out_purchases_better_than_chance(spark, request, folder
     assert metrics.precision_at_k > np.mean(chances)
 
 
+def test_training_can_be_the_first_work_of_a_session(awkward_dir, tmp_path):
+    command = [sys.executable, "-m", "tillwise", "query", "recommender_selection_job", awkward_dir]
+    command += ["--output-dir", str(tmp_path), "--set", "candidates=epochs:1"]
+    command += ["--conf", "spark.master=local[2]", "--conf", "spark.sql.shuffle.partitions=2"]
+    environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True)
+
+
 def test_without_purchases_both_solvers_score_zero(spark, no_sales_dir):
     for query in (training.als_holdout_metrics, training.weighted_als_holdout_metrics):
         assert rows_of(query(spark, no_sales_dir)) == [(0,) * 7]

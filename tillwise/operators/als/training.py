@@ -14,7 +14,7 @@ from tillwise.operators.als import by_broadcast, by_joins
 from tillwise.operators.factors import EpochLoss, FactorModel
 from tillwise.operators.interactions import PAIR
 from tillwise.settings import RecommenderSettings
-from tillwise.workspace import checkpoint, local_frame
+from tillwise.workspace import checkpoint, local_frame, stage_as_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -59,12 +59,16 @@ def train_als(
     def start(key: str) -> DataFrame:
         seed = F.xxhash64(F.lit(settings.seed), F.lit(key), key)
         vector = normal_vector(seed, settings.rank, settings.start_deviation)
-        return known_pairs.select(key).distinct().withColumn("features", vector)
+        # Written out, as the optimiser can otherwise infer a broken filter from the formula of
+        # the vectors when they are joined by their id. A checkpoint would remember that formula.
+        vectors = known_pairs.select(key).distinct().withColumn("features", vector)
+        return stage_as_parquet(vectors, "start-vectors")
 
-    fit = refine_als(ratings, start("product_id"), settings)
+    products = start("product_id")
+    fit = refine_als(ratings, products, settings)
     idle = FactorModel(
         checkpoint(start("customer_id").join(fit.model.customers, "customer_id", "left_anti")),
-        checkpoint(start("product_id").join(fit.model.products, "product_id", "left_anti")),
+        checkpoint(products.join(fit.model.products, "product_id", "left_anti")),
     )
     idle_length = idle.squared_length()
     model = FactorModel(
