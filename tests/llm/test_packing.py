@@ -58,6 +58,13 @@ def test_sequences_are_gapless_and_nearly_as_few_as_possible(frame, with_clashin
     assert len(sequences) <= 1.06 * sum(row[2] for row in rows) / 2048
 
 
+def test_places_do_not_depend_on_the_number_of_partitions(frame, session_settings):
+    pieces = frame(PIECES, *((i, 0, (300, 724, 1024)[i % 3]) for i in range(900)))
+    expected = rows_of(pack_pieces(pieces))
+    session_settings({"spark.sql.shuffle.partitions": "37"})
+    assert rows_of(pack_pieces(pieces.repartition(5))) == expected
+
+
 def test_assembled_sequences_give_the_pieces_back(frame):
     packed = pack_pieces(word_pieces(frame(TEXTS, (1, "a b"), (2, None), (3, "c d e"))))
     (sequence,) = assemble_sequences(packed).collect()

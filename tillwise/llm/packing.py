@@ -17,6 +17,7 @@ from tillwise.llm.staging import stage
 from tillwise.workspace import as_lookup, full_parallelism, local_frame
 
 _SLOT = "length long, low long, high long, copies long, first_sequence long, first_offset long"
+_DRAW_BITS = 31
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -24,8 +25,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Sequences are numbered from 0, and their pieces follow one another without gaps from offset 0.
     Other columns are carried along; earlier ones with those two names are replaced. Every row gets
-    a place of its own, also a repeated one or one without an id. A length that is null or outside
-    1 to ``capacity`` is an error.
+    a place of its own, also a repeated one or one without an id, and the places are the same on any
+    cluster. A length that is null or outside 1 to ``capacity`` is an error.
     """
     spark = pieces.sparkSession
     stored = stage(pieces.drop("sequence_id", "offset"), "pieces")
@@ -71,19 +72,24 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _number_by_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. A frequent length is salted into several lanes."""
+    """Number the pieces of each length from 0, in the order of a hash of their ids.
+
+    A frequent length is cut into several lanes. Each is a range of the hash, so how many there are
+    changes no number.
+    """
     lane_size = sum(histogram.values()) // (4 * full_parallelism(pieces.sparkSession)) + 1
     needs = [(length, count // lane_size + 1) for length, count in histogram.items()]
     lanes = local_frame(pieces.sparkSession, needs, "length long, lanes long")
+    draw = F.shiftrightunsigned(F.xxhash64("row.doc_id", "row.piece"), 64 - _DRAW_BITS)
     rows = (
         pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"))
         .join(F.broadcast(lanes), "length")
-        .withColumn("lane", F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.col("lanes")))
+        .withColumn("lane", F.shiftright(draw * F.col("lanes"), _DRAW_BITS))
     )
     running = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     sizes = rows.groupBy("length", "lane").count()
     starts = sizes.select("length", "lane", (running - F.col("count")).alias("before"))
-    in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")
+    in_lane = Window.partitionBy("length", "lane").orderBy(draw, "row.doc_id", "row.piece")
     number = F.col("before") + F.row_number().over(in_lane) - 1
     joined = rows.join(as_lookup(starts), ["length", "lane"])
     return joined.select("row", "length", number.alias("number"))
