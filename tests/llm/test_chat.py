@@ -4,6 +4,7 @@ import hashlib
 import random
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
@@ -56,6 +57,29 @@ def test_hostile_conversations_come_back_whole_within_the_budget(frame, with_cla
     assert any(window.section and not window.part and window.n_repeated > 1 for window in found)
 
 
+def test_gaps_between_turn_numbers_change_no_window(frame):
+    def windows(number_of):
+        roles = ["system", *["user", "assistant"] * 20]
+        rows = [(n, number_of(i), roles[i], f"turn {i}") for n in (5, 41) for i in range(n)]
+        settings = WindowSettings(max_tokens=40, section_turns=16)
+        return rows_of(format_conversations(frame(TURNS, *rows), settings))
+
+    assert windows(lambda place: 1000 * place - 7000) == windows(lambda place: place)
+
+
+@pytest.mark.parametrize("conv_id, turn", [(1, 3), (None, None)])
+def test_a_conversation_of_tied_turns_is_cut_into_bounded_sections(
+    frame, session_settings, conv_id, turn
+):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = sorted(["again"] * 300 + [f"reply {number}" for number in range(200)])
+    turns = frame(TURNS, *((conv_id, turn, "assistant", text) for text in texts)).repartition(6)
+    windows = read_windows(format_conversations(turns, WindowSettings(section_turns=32)))
+    found = windows.orderBy("section", "part").collect()
+    assert [len(window.turns) for window in found] == [32] * 15 + [20]
+    assert [target for window in found for target in window.targets] == texts
+
+
 def test_nulls_ties_repeats_and_a_very_long_turn(frame):
     long = "word " * 200_000
     rows = [(1, None, "user", "z"), (1, 1, "user", None), (1, 1, None, "b")]

@@ -4,8 +4,9 @@ A window reads ``<s>[SYS]...[/SYS][INST]...[/INST][REPLY]...</s>``; any other ro
 ``[ROLE]name[/ROLE]...</s>``. Inside names and texts, the first character of a control string is
 written as an HTML character reference, so no text can pose as a turn.
 
-Texts are shuffled once, in sections of consecutive turn numbers, so even an endless conversation is
-spread over many tasks. Windows do not cross sections, but their system turn and history do.
+A conversation is formatted in sections of a bounded number of turns. Most have one section and are
+shuffled once. A longer one is first sorted over many tasks, whatever its turn numbers, and then
+cut. Windows do not cross sections, but their system turn and history do.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.workspace import as_lookup, checkpoint
+
 START, END, REPLY = "<s>", "</s>", "[REPLY]"
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": (REPLY, END)}
 MARKER_TOKENS = 3
@@ -27,6 +30,7 @@ _ESCAPES = (
 )
 _TURN_END = r"\[/SYS\]|\[/INST\]|</s>"
 _LAST_TURN = 2**63 - 1
+_TURN_ORDER = ["turn", "role", "text", "tokens"]
 _SECTION = ["conv_id", "section"]
 
 
@@ -72,7 +76,8 @@ def format_conversations(
     ``tokens`` gives each turn's true count; by default it is estimated. A turn too long for any
     window gets one of its own, over the budget; nothing is cut off. A null role or text is empty, a
     null turn comes last, ties go by role and text, and repeated rows are repeated turns. Rows
-    without a ``conv_id`` form one conversation. Other columns are ignored.
+    without a ``conv_id`` form one conversation. Only the order of the turn numbers matters, not
+    their gaps. Other columns are ignored. ``turns`` is read three times and should be stored.
     """
     counted = estimated_tokens(F.col("text")) if tokens is None else tokens
     rows = turns.select(
@@ -81,9 +86,8 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
         (F.greatest(counted, F.lit(0)).cast("long") + MARKER_TOKENS).alias("tokens"),
-    ).withColumn("home", F.floor(F.col("turn") / settings.section_turns))
-
-    dealt = _with_history(rows, settings).unionByName(_system_copies(rows))
+    )
+    dealt = _dealt_into_sections(rows, settings)
     spans = _sections(dealt).select("*", F.posexplode(_spans(settings)).alias("part", "span"))
     return spans.select(*_SECTION, "part", *_window_columns())
 
@@ -122,31 +126,48 @@ def _parse_turn(marked: Column) -> Column:
     return parsed
 
 
-def _with_history(rows: DataFrame, settings: WindowSettings) -> DataFrame:
-    """Every turn in its home section, and the last turns of a section also in the next."""
-    to_end = settings.section_turns - F.pmod("turn", F.lit(settings.section_turns))
-    carried = (to_end <= settings.history_turns) & (F.col("role") != "system")
-    sections = F.sequence("home", F.col("home") + carried.cast("long"))
-    return rows.withColumn("section", F.explode(sections))
-
+def _dealt_into_sections(rows: DataFrame, settings: WindowSettings) -> DataFrame:
+    """Every turn in its ``home`` section, and again in each later ``section`` that repeats it."""
+    needed = F.ceil(F.count("*") / settings.section_turns).alias("n_sections")
+    sizes = rows.groupBy(F.col("conv_id").alias("owner")).agg(needed)
+    long_ones = as_lookup(sizes.where(F.col("n_sections") > 1))
+    is_long = F.col("conv_id").eqNullSafe(F.col("owner"))
+    whole = rows.join(long_ones, is_long, "left_anti").withColumns(
+        {"n_sections": F.lit(1), "home": F.lit(0), "section": F.lit(0)}
+    )
 
-def _system_copies(rows: DataFrame) -> DataFrame:
-    """The system turn that opens a conversation, once for each of its later sections."""
-    opening = F.min("first").over(Window.partitionBy("owner"))
-    later = (
-        rows.groupBy(F.col("conv_id").alias("owner"), F.col("home").alias("section"))
-        .agg(F.min("turn").alias("first"))
-        .withColumn("opening", opening)
-        .where(F.col("first") > F.col("opening"))
+    turn, home, is_system = F.col("turn"), F.col("home"), F.col("role") == "system"
+    is_history = settings.section_turns - turn % settings.section_turns <= settings.history_turns
+    last_section = (
+        F.when(is_system & (turn == 0), F.col("n_sections") - 1)
+        .when(~is_system & is_history, home + 1)
+        .otherwise(home)
     )
-    systems = (
-        rows.where(F.col("role") == "system")
-        .groupBy("conv_id")
-        .agg(F.min(F.struct("turn", "role", "text", "tokens", "home")).alias("earliest"))
-        .select("conv_id", "earliest.*")
+    cut = (
+        _renumbered(rows.join(long_ones, is_long).drop("owner"))
+        .withColumn("home", F.floor(turn / settings.section_turns))
+        .withColumn("section", F.explode(F.sequence(home, last_section)))
+    )
+    return whole.unionByName(cut)
+
+
+def _renumbered(rows: DataFrame) -> DataFrame:
+    """The rows with ``turn`` counting from 0 in each conversation, without gaps or ties.
+
+    Each sorted partition counts for itself, and is then shifted by the turns in those before it.
+    Identical rows are told apart by the partition that they came from, so they spread too.
+    """
+    share = F.struct("conv_id", F.spark_partition_id().alias("partition"))
+    ordered = checkpoint(
+        rows.withColumn("origin", F.spark_partition_id())
+        .orderBy("conv_id", *_TURN_ORDER, "origin")
+        .withColumns({"share": share, "serial": F.monotonically_increasing_id()})
     )
-    opens = F.col("conv_id").eqNullSafe(F.col("owner")) & (F.col("turn") == F.col("opening"))
-    return systems.join(later, opens).select(*rows.columns, "section")
+    shares = ordered.groupBy("share").agg(F.max("serial").alias("last"), F.count("*").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy("share.conv_id").orderBy("share.partition"))
+    shifts = as_lookup(shares.select("share", (so_far - 1 - F.col("last")).alias("shift")))
+    shifted = ordered.join(shifts, "share").withColumn("turn", F.col("serial") + F.col("shift"))
+    return shifted.select(*rows.columns)
 
 
 def _sections(rows: DataFrame) -> DataFrame:
@@ -154,7 +175,7 @@ def _sections(rows: DataFrame) -> DataFrame:
 
     The first ``carried`` turns come from earlier sections. ``lead`` is 1 after a system turn.
     """
-    so_far = Window.partitionBy(_SECTION).orderBy("turn", "role", "text", "tokens")
+    so_far = Window.partitionBy(_SECTION).orderBy(_TURN_ORDER)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = (
         rows.repartition(*_SECTION)
