@@ -17,6 +17,10 @@ FRAGMENTS = (
 )
 
 
+def digest(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_a_window_repeats_the_system_turn_and_masks_its_history(frame):
     roles = ["system", "user", "assistant", "user", "assistant", "user", "assistant"]
     turns = frame(TURNS, *((1, i, role, f"{role[0]}{i}") for i, role in enumerate(roles)))
@@ -85,9 +89,6 @@ def test_nulls_ties_repeats_and_a_very_long_turn(frame):
     rows = [(1, None, "user", "z"), (1, 1, "user", None), (1, 1, None, "b")]
     rows += [(1, 0, "assistant", "é"), (1, 0, "assistant", "é"), (None, 0, "user", long)]
 
-    def digest(text):
-        return hashlib.sha256(text.encode()).hexdigest()
-
     found = conversation_digests(frame(TURNS, *rows)).drop("formatted_chars", "n_windows")
     assert rows_of(found) == [
         (None, 1, digest(f"user\n{long}\n"), 0, digest("")),
@@ -95,5 +96,12 @@ def test_nulls_ties_repeats_and_a_very_long_turn(frame):
     ]
 
 
+def test_digests_cover_conversations_of_one_section_and_of_several(frame):
+    sizes = (256, 257, 600)
+    rows = [(size, i, "assistant", f"{i},") for size in sizes for i in range(size)]
+    found = rows_of(conversation_digests(frame(TURNS, *rows)), "conv_id", "n_turns", "loss_sha256")
+    assert found == [(size, size, digest("".join(f"{i}," for i in range(size)))) for size in sizes]
+
+
 def test_no_turns_make_no_windows(frame):
     assert rows_of(conversation_digests(frame(TURNS))) == []

@@ -31,7 +31,7 @@ _ESCAPES = (
 _TURN_END = r"\[/SYS\]|\[/INST\]|</s>"
 _LAST_TURN = 2**63 - 1
 _TURN_ORDER = ["turn", "role", "text", "tokens"]
-_SECTION = ["conv_id", "section"]
+_SECTION = ["conv_id", "n_sections", "section"]
 
 
 @dataclass(frozen=True)
@@ -68,10 +68,11 @@ def format_conversations(
 ) -> DataFrame:
     """Cut rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows of whole turns.
 
-    Returns ``conv_id``, ``section`` and ``part`` (which order a conversation's windows), ``text``,
-    ``n_tokens``, ``n_repeated`` and ``loss_spans``. A window begins with ``n_repeated`` turns that
-    an earlier one holds: the opening system turn and as much history as fits. The loss spans (code
-    points, end exclusive) cover the other assistant texts, so each is a target exactly once.
+    Returns ``conv_id``, its ``n_sections``, ``section`` and ``part`` (which order a conversation's
+    windows), ``text``, ``n_tokens``, ``n_repeated`` and ``loss_spans``. A window begins with
+    ``n_repeated`` turns that an earlier one holds: the opening system turn and as much history as
+    fits. The loss spans (code points, end exclusive) cover the other assistant texts, so each is a
+    target exactly once.
 
     ``tokens`` gives each turn's true count; by default it is estimated. A turn too long for any
     window gets one of its own, over the budget; nothing is cut off. A null role or text is empty, a

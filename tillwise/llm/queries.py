@@ -64,6 +64,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read the windows back, and digest each one's turns and targets.
 
     SHA-256 cannot be taken in parts, so unlike the formatting this holds a conversation in one row.
+    The windows of a section already lie together, so only those of longer conversations move.
     """
 
     def lines(turn: Column) -> Column:
@@ -75,15 +76,15 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.array_join(F.transform("turns", lines), "").alias("turns"),
         F.array_join("targets", "").alias("targets"),
     )
-    conversations = (
-        read_windows(format_conversations(turns))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(window)).alias("windows"),
-        )
+    totals = (
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.sort_array(F.collect_list(window)).alias("windows"),
     )
+    windows = read_windows(format_conversations(turns))
+    in_place = windows.where("n_sections = 1").groupBy("conv_id", "n_sections", "section")
+    gathered = windows.where("n_sections > 1").groupBy("conv_id").agg(*totals)
+    conversations = in_place.agg(*totals).select(*gathered.columns).union(gathered)
     targets = F.array_join("windows.targets", "")
     return conversations.select(
         "conv_id",
