@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -52,24 +51,22 @@ def tokenize_into_pieces(
     of a batch once, which is several times faster. It gives the same ids for tokenizers that drop
     white space and never join a letter to a following full stop or comma.
     """
-    context = documents.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker keeps a broadcast value between tasks, so it builds the vocabulary only once.
+    tokenizer = documents.sparkSession.sparkContext.broadcast(_load(tokenizer_file))
     encode = _encode_by_word if by_word else _encode_whole
 
     def pieces(batches: Batches) -> Batches:
-        tokenizer = None
         for batch in text_blocks(batches, _VOCABULARY_BYTES):
-            tokenizer = tokenizer or _load(definition.value)
             blocks = list(text_blocks([batch]))
-            for block, (ids, bounds) in zip(blocks, encode(tokenizer, blocks)):
+            for block, (ids, bounds) in zip(blocks, encode(tokenizer.value, blocks)):
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _cut(block["doc_id"], ended, np.diff(bounds) + 1, max_tokens)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, _PIECE)
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
+def _load(tokenizer_file: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
