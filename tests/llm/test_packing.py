@@ -26,7 +26,20 @@ def texts():
     odd = [None, "", " \n", "It's ΣΑΣ. é ́a,b.!! İ ~ a~", "x<|endoftext|>. 😀\xa0ไทย\x1c1.5"]
     noise = ["".join(rng.choices("aAé'st.,!~ \n\t ́ß9", k=300)) for _ in range(30)]
     sized = [" ".join(["cat"] * count) for count in (2046, 2047, 2048, 4095)]
-    return [*odd, *noise, *sized, prose(rng, 100_000), *(prose(rng, 40 * i) for i in range(30))]
+    sized += [prose(rng, 100_000), *(prose(rng, 40 * i) for i in range(30))]
+    return [*odd, *noise, *sized, *every_character(rng)]
+
+
+def every_character(rng):
+    """Made-up words: each character up to Hangul alone, between letters, and among others."""
+    characters = list(map(chr, range(0x1200)))
+    letters = [character for character in characters[:0x600] if character.isalpha()]
+    return [
+        " ".join(characters),
+        " ".join(f"A{character}s {character}'s b{character}." for character in characters),
+        " ".join("".join(rng.choices(letters, k=rng.randint(2, 6))) for _ in range(20_000)),
+        " ".join("".join(rng.choices(characters, k=3)) for _ in range(5_000)),
+    ]
 
 
 @pytest.mark.parametrize("name, by_word", [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
@@ -41,6 +54,21 @@ def test_pieces_hold_the_ids_of_the_whole_text(frame, tokenizer_dir, name, by_wo
     assert rows_of(tokenize_into_pieces(frame(TEXTS, *rows), path, by_word=by_word)) == expected
 
 
+def test_a_word_added_to_the_vocabulary_keeps_its_id(frame, tokenizer_dir, tmp_path):
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, WORD_TOKENIZER))
+    tokenizer.add_tokens(["zorblat"])
+    tokenizer.save(path := str(tmp_path / "extended.json"))
+    text = "one zorblat and two zorblats"
+    (piece,) = tokenize_into_pieces(frame(TEXTS, (1, text)), path, by_word=True).collect()
+    expected = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    assert np.frombuffer(piece.token_ids, "<u4").tolist() == expected
+
+
+def test_texts_without_any_word_are_one_end_id_each(frame):
+    pieces = word_pieces(frame(TEXTS, (1, None), (2, ""), (3, " \n")))
+    assert rows_of(pieces) == [(doc_id, 0, 0, 1, bytes(4)) for doc_id in (1, 2, 3)]
+
+
 def test_sequences_are_gapless_and_nearly_as_few_as_possible(frame, with_clashing_columns):
     rng = random.Random(6)
     lengths = [min(2048, 1 + int(rng.lognormvariate(6.3, 1))) for _ in range(3000)] + [700] * 1500

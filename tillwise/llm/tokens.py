@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,6 +34,8 @@ _ID_TYPE = np.dtype("<u4")
 _VOCABULARY_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
+# Latin, Greek and Cyrillic. Unicode composition never joins two of these letters.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 
 def tokenize_into_pieces(
@@ -49,7 +53,8 @@ def tokenize_into_pieces(
 
     ``tokenizer_file`` is read once, on the calling machine. ``by_word`` encodes each distinct word
     of a batch once, which is several times faster. It gives the same ids for tokenizers that drop
-    white space and never join a letter to a following full stop or comma.
+    white space, normalise letter by letter, never split a run of letters and never join one to a
+    following full stop or comma.
     """
     # A worker keeps a broadcast value between tasks, so it builds the vocabulary only once.
     tokenizer = documents.sparkSession.sparkContext.broadcast(_load(tokenizer_file))
@@ -101,38 +106,82 @@ def _encode_whole(tokenizer: Tokenizer, blocks: list[pa.RecordBatch]) -> Iterato
 
 
 def _encode_by_word(tokenizer: Tokenizer, blocks: list[pa.RecordBatch]) -> Iterator[Encoded]:
-    words, word_bounds = zip(*(_split_words(block["text"]) for block in blocks))
-    coded = pa.concat_arrays(words).dictionary_encode()
-    ids, sizes = _encode_words(tokenizer, coded.dictionary.cast(pa.string()))
-    starts = bounds_of(sizes)
-    block_ends = np.cumsum([len(block_words) for block_words in words])
-    for codes, bounds in zip(np.split(coded.indices.to_numpy(), block_ends), word_bounds):
-        yield ids[spread(starts[codes], sizes[codes])], bounds_of(sizes[codes])[bounds]
-
-
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words are numbered per block first, so only each block's distinct words are held."""
+    coded, word_bounds = zip(*(_split_words(block["text"]) for block in blocks))
+    distinct = pa.concat_arrays([words.dictionary for words in coded]).dictionary_encode()
+    ids, starts, sizes = _encode_distinct(tokenizer, distinct.dictionary.cast(pa.string()))
+    block_ends = np.cumsum([len(words.dictionary) for words in coded])
+    numberings = np.split(distinct.indices.to_numpy(), block_ends)
+    for words, numbering, bounds in zip(coded, numberings, word_bounds):
+        codes = words.indices.to_numpy()
+        word_starts, word_sizes = starts[numbering][codes], sizes[numbering][codes]
+        yield ids[spread(word_starts, word_sizes)], bounds_of(word_sizes)[bounds]
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts, with closing punctuation split off, and the bounds between texts."""
     data, bounds = raw_bytes(texts)
     closing = in_range(data[:-1], "a", "z") & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     starts, ends = find_words(data, np.concatenate([bounds, np.flatnonzero(closing) + 1]))
     words = binary_array(data[~is_blank(data)], bounds_of(ends - starts))
-    return words, np.searchsorted(starts, bounds)
+    return words.dictionary_encode(), np.searchsorted(starts, bounds)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Encoded:
-    """Like `_encode`, but in few calls: many words are joined, and parted again at a separator.
+def _encode_distinct(
+    tokenizer: Tokenizer, words: pa.Array
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all words, where those of each word start, and how many it has.
 
-    Where the separator's id also turns up inside a word, those words are encoded one by one.
+    Normalising and splitting take most of a tokenizer's time. A word of letters alone needs
+    neither, so it is spelled from a table and handed straight to the tokenizer's model.
     """
-    separator, _ = _encode(tokenizer, [_SEPARATOR])
-    parts = [_encode(tokenizer, [])]
+    spellings = _letter_spellings(tokenizer)
+    is_mixed = pc.binary_length(pc.utf8_ltrim(words, "".join(spellings))).to_numpy() > 0
+    table = str.maketrans(spellings)
+    parts = [
+        _encode(tokenizer, []),
+        *(_encode_letters(tokenizer, some, table) for some in _in_calls(words.filter(~is_mixed))),
+        *(_encode_mixed(tokenizer, some) for some in _in_calls(words.filter(is_mixed))),
+    ]
+    ids, sizes = map(np.concatenate, zip(*parts))
+    places = np.argsort(np.argsort(is_mixed, kind="stable"), kind="stable")
+    return ids, bounds_of(sizes)[places], sizes[places]
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the model is shown for each letter that the tokenizer leaves inside a word."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
+    if normalizer is None or splitter is None or any(token.content.isalpha() for token in added):
+        return {}
+    spellings = {}
+    for letter in _LETTERS:
+        shown = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))
+        if len(shown) == 1 and (inside := re.fullmatch("a(.+)a", shown[0][0])):
+            spellings[letter] = inside[1]
+    return spellings
+
+
+def _in_calls(words: pa.Array) -> Iterator[list[str]]:
     for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        ids, _ = _encode(tokenizer, [f" {_SEPARATOR} ".join([*some, ""])])
-        ends = np.flatnonzero(ids == separator[0]) if len(separator) == 1 else ()
-        if len(ends) == len(some):
-            parts.append((np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
-        else:
-            parts.append(_encode(tokenizer, some))
-    ids, sizes = zip(*parts)
-    return np.concatenate(ids), np.concatenate(sizes)
+        yield words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+
+
+def _encode_letters(tokenizer: Tokenizer, words: list[str], table: dict[int, str]) -> Encoded:
+    model = tokenizer.model
+    tokens = [model.tokenize(word.translate(table)) for word in words]
+    ids = np.array([token.id for of_word in tokens for token in of_word], _ID_TYPE)
+    return ids, np.fromiter(map(len, tokens), np.int64)
+
+
+def _encode_mixed(tokenizer: Tokenizer, words: list[str]) -> Encoded:
+    """Like `_encode`, but in one call: the words are joined, and parted again at a separator.
+
+    Where the separator's id also turns up inside a word, they are encoded one by one.
+    """
+    separator, _ = _encode(tokenizer, [_SEPARATOR])
+    ids, _ = _encode(tokenizer, [f" {_SEPARATOR} ".join([*words, ""])])
+    ends = np.flatnonzero(ids == separator[0]) if len(separator) == 1 else ()
+    if len(ends) != len(words):
+        return _encode(tokenizer, words)
+    return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
