@@ -84,6 +84,13 @@ def test_one_row_of_each_group_stays(frame, with_clashing_columns):
     assert rows_of(kept, "doc_id") == [(None,), (1,), (3,), (4,), (5,)]
 
 
+def test_documents_with_distinct_ids_are_filtered_in_one_pass(spark, frame, tmp_path):
+    frame(TEXTS, (1, "a b"), (2, "A b"), (3, "c")).write.parquet(path := str(tmp_path / "texts"))
+    kept = drop_near_duplicates(spark.read.parquet(path))
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    assert rows_of(kept) == [(1, "a b"), (3, "c")]
+
+
 def test_an_empty_table_has_no_groups(frame):
     assert rows_of(near_duplicate_groups(frame(TEXTS))) == []
 

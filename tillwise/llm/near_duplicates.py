@@ -97,8 +97,10 @@ def drop_near_duplicates(
     verdicts = groups.groupBy(F.col("doc_id").alias("id"), "kept").count()
     affected = as_lookup(verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
     is_affected = documents["doc_id"] == affected["id"]
-    repeated = documents.join(affected.where("kept"), is_affected, "left_semi")
     untouched = documents.join(affected, is_affected, "left_anti")
+    if affected.where("kept").isEmpty():
+        return untouched
+    repeated = documents.join(affected.where("kept"), is_affected, "left_semi")
     return untouched.union(repeated.dropDuplicates(["doc_id"]))
 
 
@@ -146,13 +148,17 @@ def _without_loners(
 def _confirmed_links(
     seats: DataFrame, originals: DataFrame, texts: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
+    """Texts are picked by their ids alone, a far smaller lookup than the seats with signatures."""
+
     def by_tile(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
         in_tiles = rows.repartition("tile").sortWithinPartitions("tile", "doc_id")
         return in_tiles.mapInArrow(partial(work, settings=settings), schema)
 
     signed = seats.join(originals.select("doc_id", "signature").hint("merge"), "doc_id")
-    plausible = as_lookup(by_tile(signed, _verify_signatures, _SEAT))
-    return by_tile(texts.join(plausible, "doc_id"), _verify_sets, "node long, other long")
+    plausible = stage(by_tile(signed, _verify_signatures, _SEAT), "plausible")
+    wanted = texts.join(as_lookup(plausible.select("doc_id").distinct()), "doc_id", "left_semi")
+    seated = wanted.join(plausible.hint("merge"), "doc_id")
+    return by_tile(seated, _verify_sets, "node long, other long")
 
 
 def _fingerprints(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
