@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.comparison import rows_of
 from tests.llm.made_up import TEXTS, prose
+from tillwise.llm import staging, tokens
 from tillwise.llm.packing import assemble_sequences, pack_pieces
 from tillwise.llm.packing_plan import plan_sequences
 from tillwise.llm.queries import WORD_TOKENIZER, word_pieces
@@ -64,6 +65,15 @@ def test_a_word_added_to_the_vocabulary_keeps_its_id(frame, tokenizer_dir, tmp_p
     assert np.frombuffer(piece.token_ids, "<u4").tolist() == expected
 
 
+def test_ids_do_not_depend_on_how_many_texts_share_a_vocabulary(frame, monkeypatch):
+    documents = frame(TEXTS, *enumerate(texts()), (None, "no id")).coalesce(1)
+    expected = rows_of(word_pieces(documents))
+    monkeypatch.setattr(staging, "BATCH_BYTES", 2_000)
+    monkeypatch.setattr(tokens, "_VOCABULARY_BYTES", 30_000)
+    with staging.small_batches(documents.sparkSession):
+        assert rows_of(word_pieces(documents)) == expected
+
+
 def test_texts_without_any_word_are_one_end_id_each(frame):
     pieces = word_pieces(frame(TEXTS, (1, None), (2, ""), (3, " \n")))
     assert rows_of(pieces) == [(doc_id, 0, 0, 1, bytes(4)) for doc_id in (1, 2, 3)]

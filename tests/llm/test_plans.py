@@ -2,12 +2,14 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from tests.comparison import rows_of
 from tillwise import workspace
 from tillwise.llm import pii, queries
 from tillwise.llm.queries import read_table
+from tillwise.llm.staging import BATCH_BYTES, small_batches
 
 NATIVE_PLANS = {
     "chat": lambda spark, folder: queries.conversation_digests(
@@ -25,6 +27,17 @@ def test_no_python_runs_on_the_executors(spark, small_dir, name):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def measure(batches):
+        yield pa.record_batch({"bytes": [batch.nbytes for batch in batches]})
+
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat(id % 10, 100000) AS text")
+    with small_batches(spark):
+        sizes = [size for (size,) in texts.mapInArrow(measure, "bytes long").collect()]
+    assert sum(sizes) >= 20_000_000
+    assert max(sizes) < 1.1 * BATCH_BYTES
+
+
 @pytest.mark.parametrize(
     "query",
     [

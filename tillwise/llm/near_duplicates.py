@@ -33,7 +33,7 @@ from tillwise.llm.bucket_tiles import (
 )
 from tillwise.llm.components import connected_components
 from tillwise.llm.minhash import MinHashSettings, Tiles, shingle_sets, signatures
-from tillwise.llm.staging import stage
+from tillwise.llm.staging import small_batches, stage
 from tillwise.workspace import as_lookup
 
 Batches = Iterator[pa.RecordBatch]
@@ -53,31 +53,10 @@ def near_duplicate_groups(
     id has no component and is kept. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    sketches = stage(texts.mapInArrow(partial(_sketch, settings=settings), _SKETCH), "sketches")
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    originals = stage(
-        linkable.groupBy("fingerprint", "n_shingles", "signature").agg(
-            F.min("doc_id").alias("doc_id")
-        ),
-        "originals",
-    )
-    firsts = originals.select("fingerprint", F.col("doc_id").alias("first"))
-    copies = linkable.join(firsts, "fingerprint").select("doc_id", "first")
-
-    confirm = partial(_confirmed_links, originals=originals, texts=texts, settings=settings)
-    members = stage(bucket_members(originals, settings), "buckets")
-    components = connected_components(confirm(seats_in_blocks(members)).union(copies))
-
-    placed = stage(_with_component(members.where(F.col("blocks") > 1), components), "cut-buckets")
-    unsettled = unsettled_buckets(placed, settings)
-    if not unsettled.where(F.col("stray_blocks") > 1).isEmpty():
-        in_doubt = placed.join(unsettled, BUCKET, "left_semi")
-        placed = stage(_without_loners(in_doubt, originals, texts, settings), "cut-buckets")
-        unsettled = unsettled_buckets(placed, settings)
-    if not unsettled.isEmpty():
-        seats = stage(seats_across_blocks(placed, unsettled), "seats")
-        components = connected_components(confirm(seats).union(components))
-
+    sketched = texts.mapInArrow(partial(_sketch, settings=settings), _SKETCH)
+    with small_batches(documents.sparkSession):
+        sketches = stage(sketched, "sketches")
+        components = _linked_components(sketches, texts, settings)
     return _with_component(sketches, components).select(
         "doc_id",
         "n_shingles",
@@ -104,6 +83,35 @@ def drop_near_duplicates(
     return untouched.union(repeated.dropDuplicates(["doc_id"]))
 
 
+def _linked_components(
+    sketches: DataFrame, texts: DataFrame, settings: MinHashSettings
+) -> DataFrame:
+    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    originals = stage(
+        linkable.groupBy("fingerprint", "n_shingles", "signature").agg(
+            F.min("doc_id").alias("doc_id")
+        ),
+        "originals",
+    )
+    firsts = originals.select("fingerprint", F.col("doc_id").alias("first"))
+    copies = linkable.join(firsts, "fingerprint").select("doc_id", "first")
+
+    confirm = partial(_confirmed_links, originals=originals, texts=texts, settings=settings)
+    members = stage(bucket_members(originals, settings), "buckets")
+    components = connected_components(confirm(seats_in_blocks(members)).union(copies))
+
+    placed = stage(_with_component(members.where(F.col("blocks") > 1), components), "cut-buckets")
+    unsettled = unsettled_buckets(placed, settings)
+    if not unsettled.where(F.col("stray_blocks") > 1).isEmpty():
+        in_doubt = placed.join(unsettled, BUCKET, "left_semi")
+        placed = stage(_without_loners(in_doubt, originals, texts, settings), "cut-buckets")
+        unsettled = unsettled_buckets(placed, settings)
+    if not unsettled.isEmpty():
+        seats = stage(seats_across_blocks(placed, unsettled), "seats")
+        components = connected_components(confirm(seats).union(components))
+    return components
+
+
 def _with_component(frame: DataFrame, components: DataFrame) -> DataFrame:
     joined = frame.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))

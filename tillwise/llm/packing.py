@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.packing_plan import Pattern, plan_sequences
-from tillwise.llm.staging import stage
+from tillwise.llm.staging import small_batches, stage
 from tillwise.workspace import as_lookup, full_parallelism, local_frame
 
 _SLOT = "length long, low long, high long, copies long, first_sequence long, first_offset long"
@@ -29,7 +29,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     cluster. A length that is null or outside 1 to ``capacity`` is an error.
     """
     spark = pieces.sparkSession
-    stored = stage(pieces.drop("sequence_id", "offset"), "pieces")
+    with small_batches(spark):
+        stored = stage(pieces.drop("sequence_id", "offset"), "pieces")
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(valid_length).count().collect())
     if None in histogram:

@@ -1,11 +1,16 @@
-"""Ending one phase of a job with a table in the shared folder."""
+"""Ending one phase of a job with a table in the shared folder, and bounding its memory."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.workspace import stage_as_parquet
 
+BATCH_BYTES = 4 << 20
+
 _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -18,15 +23,29 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     Nothing reads the shuffles behind a written table again, so Spark is asked to release them at
     once. A job of several phases then needs the disk of its largest phase, not of their sum.
     """
-    settings = frame.sparkSession.conf
-    before = {name: settings.get(name, None) for name in _WHILE_WRITING}
-    try:
-        for name, value in _WHILE_WRITING.items():
-            settings.set(name, value)
+    with _overridden(frame.sparkSession, _WHILE_WRITING):
         return stage_as_parquet(frame, label)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run inside hand rows to Python in batches of about `BATCH_BYTES`.
+
+    By default a batch holds 10,000 rows however long their texts, and each task keeps several
+    copies of it outside the executor's heap.
+    """
+    return _overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
         for name, value in before.items():
             if value is None:
-                settings.unset(name)
+                spark.conf.unset(name)
             else:
-                settings.set(name, value)
+                spark.conf.set(name, value)

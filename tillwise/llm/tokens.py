@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from tillwise.llm.blocks import (
 
 Batches = Iterator[pa.RecordBatch]
 Encoded = tuple[np.ndarray, np.ndarray]
+# Document ids, the token ids of all those documents end to end, and the bounds between them.
+EncodedBlock = tuple[pa.Array, np.ndarray, np.ndarray]
 
 _PIECE = "doc_id long, piece int, start long, length long, token_ids binary"
 _ID_TYPE = np.dtype("<u4")
@@ -38,6 +41,14 @@ _SEPARATOR = "~"
 _LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 
+class _Words(NamedTuple):
+    """The words of a block of texts, and the ``bounds`` between the texts."""
+
+    doc_ids: pa.Array
+    words: pa.DictionaryArray
+    bounds: np.ndarray
+
+
 def tokenize_into_pieces(
     documents: DataFrame,
     tokenizer_file: str,
@@ -52,20 +63,17 @@ def tokenize_into_pieces(
     32-bit numbers. Every row is a document of its own, whatever its id; other columns are ignored.
 
     ``tokenizer_file`` is read once, on the calling machine. ``by_word`` encodes each distinct word
-    of a batch once, which is several times faster. It gives the same ids for tokenizers that drop
-    white space, normalise letter by letter, never split a run of letters and never join one to a
-    following full stop or comma.
+    of many texts once, which is several times faster. It gives the same ids for tokenizers that
+    drop white space, normalise letter by letter, never split a run of letters and never join one to
+    a following full stop or comma.
     """
     # A worker keeps a broadcast value between tasks, so it builds the vocabulary only once.
     tokenizer = documents.sparkSession.sparkContext.broadcast(_load(tokenizer_file))
     encode = _encode_by_word if by_word else _encode_whole
 
     def pieces(batches: Batches) -> Batches:
-        for batch in text_blocks(batches, _VOCABULARY_BYTES):
-            blocks = list(text_blocks([batch]))
-            for block, (ids, bounds) in zip(blocks, encode(tokenizer.value, blocks)):
-                ended = np.insert(ids, bounds[1:], end_id)
-                yield _cut(block["doc_id"], ended, np.diff(bounds) + 1, max_tokens)
+        for doc_ids, ids, bounds in encode(tokenizer.value, text_blocks(batches)):
+            yield _cut(doc_ids, np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, _PIECE)
 
@@ -99,32 +107,43 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
     return np.fromiter(chain.from_iterable(encodings), _ID_TYPE, sizes.sum()), sizes
 
 
-def _encode_whole(tokenizer: Tokenizer, blocks: list[pa.RecordBatch]) -> Iterator[Encoded]:
+def _encode_whole(tokenizer: Tokenizer, blocks: Batches) -> Iterator[EncodedBlock]:
     for block in blocks:
         ids, sizes = _encode(tokenizer, block["text"].fill_null("").to_pylist())
-        yield ids, bounds_of(sizes)
+        yield block["doc_id"], ids, bounds_of(sizes)
+
+
+def _encode_by_word(tokenizer: Tokenizer, blocks: Batches) -> Iterator[EncodedBlock]:
+    """Blocks wait as numbered words, without their texts, to share one vocabulary."""
+    waiting, held = [], 0
+    for block in map(_split_words, blocks):
+        waiting.append(block)
+        held += block.doc_ids.nbytes + block.words.nbytes + block.bounds.nbytes
+        if held >= _VOCABULARY_BYTES:
+            yield from _encode_together(tokenizer, waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield from _encode_together(tokenizer, waiting)
 
 
-def _encode_by_word(tokenizer: Tokenizer, blocks: list[pa.RecordBatch]) -> Iterator[Encoded]:
-    """Words are numbered per block first, so only each block's distinct words are held."""
-    coded, word_bounds = zip(*(_split_words(block["text"]) for block in blocks))
-    distinct = pa.concat_arrays([words.dictionary for words in coded]).dictionary_encode()
+def _encode_together(tokenizer: Tokenizer, blocks: list[_Words]) -> Iterator[EncodedBlock]:
+    dictionaries = [block.words.dictionary for block in blocks]
+    distinct = pa.concat_arrays(dictionaries).dictionary_encode()
     ids, starts, sizes = _encode_distinct(tokenizer, distinct.dictionary.cast(pa.string()))
-    block_ends = np.cumsum([len(words.dictionary) for words in coded])
-    numberings = np.split(distinct.indices.to_numpy(), block_ends)
-    for words, numbering, bounds in zip(coded, numberings, word_bounds):
+    numberings = np.split(distinct.indices.to_numpy(), np.cumsum(list(map(len, dictionaries))))
+    for (doc_ids, words, bounds), numbering in zip(blocks, numberings):
         codes = words.indices.to_numpy()
         word_starts, word_sizes = starts[numbering][codes], sizes[numbering][codes]
-        yield ids[spread(word_starts, word_sizes)], bounds_of(word_sizes)[bounds]
+        yield doc_ids, ids[spread(word_starts, word_sizes)], bounds_of(word_sizes)[bounds]
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts, with closing punctuation split off, and the bounds between texts."""
-    data, bounds = raw_bytes(texts)
+def _split_words(block: pa.RecordBatch) -> _Words:
+    """Closing punctuation is split off. The ids are copied: a slice would keep its batch alive."""
+    data, bounds = raw_bytes(block["text"])
     closing = in_range(data[:-1], "a", "z") & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     starts, ends = find_words(data, np.concatenate([bounds, np.flatnonzero(closing) + 1]))
-    words = binary_array(data[~is_blank(data)], bounds_of(ends - starts))
-    return words.dictionary_encode(), np.searchsorted(starts, bounds)
+    words = binary_array(data[~is_blank(data)], bounds_of(ends - starts)).dictionary_encode()
+    return _Words(pa.concat_arrays([block["doc_id"]]), words, np.searchsorted(starts, bounds))
 
 
 def _encode_distinct(
