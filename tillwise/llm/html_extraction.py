@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.html_tree import parse_page
 from tillwise.llm.main_text import main_text
-from tillwise.llm.wrappers import Term, align, expression_of, from_json, to_json, trimmed
+from tillwise.llm.wrappers import Term, align, expression_of, from_json, to_json
 from tillwise.workspace import as_lookup
 
 Batches = Iterator[pa.RecordBatch]
@@ -30,20 +30,20 @@ _PARTIAL_WRAPPER = "host string, part long, wrapper string"
 _ROWS_PER_BATCH = 256
 
 
-def infer_wrappers(pages: DataFrame, max_terms: int = 1000) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and its ``wrapper`` as JSON, from every page that has a ``url`` and ``html``.
 
-    A wrapper that outgrows ``max_terms`` forgets its rarest parts. Pages lose no text by that:
-    what a wrapper does not cover is judged by the page's own markup.
+    A wrapper covers every part of every page. What pages have in common is held once, so it grows
+    with the variety of a host's markup.
     """
     hosted = pages.select(_host().alias("host"), "html").dropna()
-    partials = hosted.mapInArrow(partial(_sum_by_shape, max_terms=max_terms), _PARTIAL_WRAPPER)
+    partials = hosted.mapInArrow(_sum_by_shape, _PARTIAL_WRAPPER)
     for groups in _GROUPS_PER_HOST:
         partials = (
             partials.withColumn("group", F.pmod("part", F.lit(groups)))
             .repartition("host", "group")
             .sortWithinPartitions("host", "group", "part")
-            .mapInArrow(partial(_align_groups, max_terms=max_terms), _PARTIAL_WRAPPER)
+            .mapInArrow(_align_groups, _PARTIAL_WRAPPER)
         )
     return partials.drop("part")
 
@@ -77,18 +77,18 @@ def _as_batches(rows: Iterator[tuple[str, int, Term]]) -> Batches:
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _sum_by_shape(batches: Batches, max_terms: int) -> Batches:
+def _sum_by_shape(batches: Batches) -> Batches:
     for batch in batches:
         sums: dict[tuple[str, int], Term] = {}
         for host, page in zip(batch["host"].to_pylist(), batch["html"]):
-            expression = trimmed(expression_of(parse_page(page.as_py())), max_terms)
+            expression = expression_of(parse_page(page.as_py()))
             digest = hashlib.blake2b(str(expression).encode(), digest_size=8).digest()
             key = host, int.from_bytes(digest, signed=True)
             sums[key] = align(sums[key], expression) if key in sums else expression
         yield from _as_batches((*key, expression) for key, expression in sums.items())
 
 
-def _align_groups(batches: Batches, max_terms: int) -> Batches:
+def _align_groups(batches: Batches) -> Batches:
     """Merge each sorted group as a stream. Equal shapes are added up before others are aligned."""
 
     def merged(rows: Iterator[dict]) -> Term:
@@ -96,7 +96,7 @@ def _align_groups(batches: Batches, max_terms: int) -> Batches:
             reduce(align, (from_json(row["wrapper"]) for row in same_part))
             for _, same_part in groupby(rows, itemgetter("part"))
         )
-        return reduce(lambda wrapper, part: trimmed(align(wrapper, part), max_terms), parts)
+        return reduce(align, parts)
 
     rows = (row for batch in batches for row in batch.to_pylist())
     groups = groupby(rows, itemgetter("host", "group"))

@@ -7,12 +7,14 @@ of elements becomes a repeated group if it echoes what stands before it, or else
 
 from __future__ import annotations
 
+import heapq
 import json
 import zlib
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
+from difflib import Match, SequenceMatcher
 from functools import reduce
 from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from tillwise.llm.html_tree import LINK, TEXT, Node
@@ -87,14 +89,6 @@ def align(one: Term, other: Term, same_pages: bool = False) -> Term:
     )
 
 
-def trimmed(wrapper: Term, max_terms: int) -> Term:
-    """The wrapper without the parts seen on the fewest pages, as far as needed to fit."""
-    min_pages = 2
-    while wrapper.body and sum(1 for _ in wrapper.terms()) > max_terms:
-        wrapper, min_pages = _seen_on(wrapper, min_pages), 2 * min_pages
-    return wrapper
-
-
 def to_json(wrapper: Term) -> str:
     """The stored form of a wrapper."""
     return json.dumps(wrapper, separators=(",", ":"))
@@ -124,12 +118,6 @@ def _expression(node: Node, story: int | None) -> Term:
     return Term(node.label, tuple(body))
 
 
-def _seen_on(term: Term, min_pages: int) -> Term:
-    parts = (_seen_on(part, min_pages) for part in term.body)
-    frequent = (part for part in parts if part.body or (part.slot and part.slot.pages >= min_pages))
-    return term._replace(body=tuple(frequent))
-
-
 def _joint_slot(one: Slot | None, other: Slot | None, same_pages: bool) -> Slot | None:
     if one is None or other is None:
         return one or other
@@ -159,24 +147,52 @@ def _align_bodies(
     merged: list[Term] = []
     next_left = next_right = 0
     for at_left, at_right in [*_matches(left, right), (len(left), len(right))]:
-        _resolve_mismatch(merged, left[next_left:at_left])
-        _resolve_mismatch(merged, right[next_right:at_right])
+        # No page orders one side's surplus against the other's. Going by label gives alternative
+        # layouts the same order in every wrapper, so that they meet again instead of piling up.
+        sides = left[next_left:at_left], right[next_right:at_right]
+        if any(sides):
+            _resolve_mismatch(merged, [*heapq.merge(*sides, key=attrgetter("label"))])
         if at_left < len(left):
             merged.append(align(left[at_left], right[at_right], same_pages))
         next_left, next_right = at_left + 1, at_right + 1
     return tuple(merged)
 
 
+class _Matcher(SequenceMatcher):
+    """Matches names however often they occur.
+
+    From 200 names on, the base class either skips frequent ones or visits every pair of them.
+    Spelling each name as one character lets string search find the longest match instead.
+    """
+
+    def __init__(self, left: Sequence[str], right: Sequence[str]) -> None:
+        shared = {name: chr(code) for code, name in enumerate({*left} & {*right}, 2)}
+        one = "".join(shared.get(name, "\0") for name in left)
+        other = "".join(shared.get(name, "\1") for name in right)
+        super().__init__(None, one, other, autojunk=False)
+
+    def find_longest_match(self, alo: int, ahi: int, blo: int, bhi: int) -> Match:
+        best, i = Match(alo, blo, 0), alo
+        while i + (size := best.size + 1) <= ahi:
+            if (j := self.b.find(self.a[i : i + size], blo, bhi)) < 0:
+                i += 1
+                continue
+            while i + size < ahi and j + size < bhi and self.a[i + size] == self.b[j + size]:
+                size += 1
+            best = Match(i, j, size)
+        return best
+
+
 def _matches(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[int, int]]:
     """Pairs of places that correspond: by their openings, and between those by their labels."""
-    stretches = SequenceMatcher(None, _openings(left), _openings(right)).get_opcodes()
+    stretches = _Matcher(_openings(left), _openings(right)).get_opcodes()
     for verdict, left_low, left_high, right_low, right_high in stretches:
         if verdict == "equal":
             yield from zip(range(left_low, left_high), range(right_low, right_high))
         elif verdict == "replace":
             sides = left[left_low:left_high], right[right_low:right_high]
             labels = ([term.label for term in side] for side in sides)
-            for i, j, size in SequenceMatcher(None, *labels).get_matching_blocks():
+            for i, j, size in _Matcher(*labels).get_matching_blocks():
                 yield from ((left_low + i + step, right_low + j + step) for step in range(size))
 
 
