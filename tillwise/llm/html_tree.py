@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 TEXT, LINK = "#text", "#link"
-MAX_DEPTH = 60
 
 # HTML element names, by the way they are laid out.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -65,20 +64,29 @@ class Node:
     text: str = ""
     children: list[Node] = field(default_factory=list)
 
+    def below(self, stop_at: str | None = None) -> Iterator[tuple[Node, Node]]:
+        """The nodes below, each after its parent, in page order; none inside a ``stop_at`` tag."""
+        path = [(self, iter(self.children))]
+        while path:
+            parent, children = path[-1]
+            for child in children:
+                yield parent, child
+                if child.children and child.tag != stop_at:
+                    path.append((child, iter(child.children)))
+                    break
+            else:
+                path.pop()
+
     def runs(self) -> Iterator[tuple[Node, Node]]:
         """The runs of text below this node, each after its parent, in page order."""
-        for child in self.children:
-            if child.text:
-                yield self, child
-            else:
-                yield from child.runs()
+        return ((parent, node) for parent, node in self.below() if node.text)
 
 
 def parse_page(page: str) -> Node:
     """The root of a page's blocks, without scripts, styles, controls and hidden elements.
 
     Inline markup dissolves into its text, and ``br`` ends a run. Character references are decoded
-    and white space is collapsed. Elements below `MAX_DEPTH` hand their text to their ancestor.
+    and white space is collapsed. Blocks may nest to any depth.
     """
     builder, position = _TreeBuilder(), 0
     while token := _TOKEN.search(page, position):
@@ -130,11 +138,9 @@ class _TreeBuilder:
         node = parent and _element(tag, attributes, bool(self._open["article"]))
         if node is None or (node.is_furniture and tag not in _BLOCKS):
             self._push(tag, None)
-        elif tag in _BLOCKS and len(self._stack) <= MAX_DEPTH:
+        elif tag in _BLOCKS:
             parent.children.append(node)
             self._push(tag, node)
-        elif tag in _BLOCKS:
-            self._push(tag, None if node.is_furniture else parent)
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS or tag == "a":
@@ -160,7 +166,7 @@ class _TreeBuilder:
         tag, node = self._stack.pop()
         self._open[tag] -= 1
         parent = self._stack[-1][1]
-        if node is not None and node is not parent and not node.children:
+        if node is not None and not node.children:
             parent.children.pop()
         return tag
 

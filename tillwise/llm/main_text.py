@@ -36,9 +36,7 @@ def main_text(page: Node, wrapper: Term, min_template_pages: int) -> str:
     if all(run in template or run.tag == LINK for part in marked for _, run in part.runs()):
         template = set()
 
-    weights: dict[Node, float] = {}
-    _weigh(page, slots, template, weights)
-    article = _article(page, weights)
+    article = _article(page, _weights(page, slots, template))
     return "\n".join(
         run.text
         for parent, run in article.runs()
@@ -48,18 +46,14 @@ def main_text(page: Node, wrapper: Term, min_template_pages: int) -> str:
 
 
 def _outermost(node: Node, tag: str) -> Iterator[Node]:
-    for child in node.children:
-        if child.tag == tag:
-            yield child
-        elif child.children:
-            yield from _outermost(child, tag)
+    return (child for _, child in node.below(stop_at=tag) if child.tag == tag)
 
 
 def _prose_chars(node: Node) -> int:
     return sum(len(run.text) for _, run in node.runs() if run.tag == TEXT)
 
 
-def _remove_furniture(node: Node, page_chars: int) -> None:
+def _remove_furniture(page: Node, page_chars: int) -> None:
     """Drop marked furniture, but not a form or layout element that encloses the article."""
 
     def encloses_article(child: Node) -> bool:
@@ -67,22 +61,33 @@ def _remove_furniture(node: Node, page_chars: int) -> None:
         is_most = child.tag in _LAYOUT and has_title and 2 * _prose_chars(child) > page_chars
         return is_most or child.tag == "main" or any(_outermost(child, "main"))
 
-    node.children = [c for c in node.children if not c.is_furniture or encloses_article(c)]
-    for child in node.children:
-        if child.children:
-            _remove_furniture(child, page_chars)
+    waiting = [page]
+    while waiting:
+        node = waiting.pop()
+        node.children = [c for c in node.children if not c.is_furniture or encloses_article(c)]
+        waiting += [child for child in node.children if child.children]
 
 
-def _weigh(
-    node: Node, slots: dict[Node, Slot], template: set[Node], weights: dict[Node, float]
-) -> float:
-    if node.tag != TEXT or node in template:
-        weights[node] = sum(_weigh(child, slots, template, weights) for child in node.children)
-    elif slot := slots.get(node):
-        weights[node] = slot.chars / slot.values
-    else:
-        weights[node] = len(node.text)
-    return weights[node]
+def _weights(page: Node, slots: dict[Node, Slot], template: set[Node]) -> dict[Node, float]:
+    weights: dict[Node, float] = {}
+    for node in reversed([page, *(node for _, node in page.below())]):
+        if node.tag != TEXT or node in template:
+            weights[node] = sum(map(weights.get, node.children))
+        elif slot := slots.get(node):
+            weights[node] = slot.chars / slot.values
+        else:
+            weights[node] = len(node.text)
+    return weights
+
+
+def _opens_unclosed_lines(node: Node, weights: dict[Node, float]) -> bool:
+    """Whether like blocks of varying text nest three deep, as lines without end tags do."""
+    line = node
+    for _ in range(3):
+        if line.label != node.label or not any(run.text and weights[run] for run in line.children):
+            return False
+        line = line.children[-1]
+    return True
 
 
 def _article(page: Node, weights: dict[Node, float]) -> Node:
@@ -100,6 +105,7 @@ def _article(page: Node, weights: dict[Node, float]) -> Node:
         has_paragraphs = any(child.tag in _PARAGRAPHS and weights[child] for child in node.children)
         has_twin = "." in heaviest.label or heaviest.tag in ("section", "tr")
         has_twin &= sum(child.label == heaviest.label for child in node.children) > 1
+        has_twin |= _opens_unclosed_lines(node, weights)
         if (has_paragraphs or has_twin) and not any(_outermost(heaviest, "h1")):
             break
         node = heaviest

@@ -3,6 +3,8 @@
 After Crescenzi, Mecca and Merialdo (VLDB 2001). A page is the most specific expression of itself.
 Aligning two expressions gives one that covers both: differing text becomes a slot, and a surplus
 of elements becomes a repeated group if it echoes what stands before it, or else optional.
+
+Pages may nest deeper than Python's stack allows, so recursive steps yield their calls to `_finish`.
 """
 
 from __future__ import annotations
@@ -10,12 +12,11 @@ from __future__ import annotations
 import heapq
 import json
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from difflib import Match, SequenceMatcher
-from functools import reduce
 from itertools import groupby
 from operator import attrgetter
-from typing import NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 from tillwise.llm.html_tree import LINK, TEXT, Node
 
@@ -25,6 +26,9 @@ MAX_GROUP_TERMS = 4
 # Neighbours of these kinds are a list in any template, so they are folded before aligning.
 _LISTED = frozenset({TEXT, LINK, "p", "li", "tr"})
 
+_Result = TypeVar("_Result")
+_Step = Generator[Generator, Any, _Result]
+
 
 class Slot(NamedTuple):
     """What was seen at one place for text.
@@ -52,7 +56,11 @@ class Term(NamedTuple):
     @property
     def opening(self) -> str:
         """The tokens up to the first text, by which two terms are recognised as the same thing."""
-        return f"{self.label} {self.body[0].opening}" if self.body else self.label
+        term, opening = self, self.label
+        while term.body:
+            term = term.body[0]
+            opening += f" {term.label}"
+        return opening
 
     def terms(self) -> Iterator[Term]:
         """This term and all inside it."""
@@ -62,62 +70,107 @@ class Term(NamedTuple):
             waiting.extend(term.body)
 
     def __str__(self) -> str:
-        name = "" if self.label == GROUP else self.label
-        body = f"({' '.join(map(str, self.body))})" if self.body else ""
-        return name + body + ("", "?", "+", "*")[self.optional + 2 * self.repeated]
+        tokens: list[str] = []
+        waiting: list[Term | str] = [self]
+        while waiting:
+            if isinstance(term := waiting.pop(), str):
+                tokens.append(term)
+                continue
+            name = "" if term.label == GROUP else term.label
+            count = ("", "?", "+", "*")[term.optional + 2 * term.repeated]
+            tokens.append(name + ("(" if term.body else count))
+            for place, part in enumerate(reversed(term.body)):
+                waiting += " " if place else f"){count}", part
+        return "".join(tokens)
 
 
 def expression_of(page: Node, as_evidence: bool = True) -> Term:
     """A page's own expression: with slots if it is ``as_evidence``, and else with its runs."""
     if not as_evidence:
-        return _expression(page, None)
+        return _finish(_expression(page, None))
     runs = list(page.runs())
     titles = [run.text for parent, run in runs if parent.tag == "h1"]
     longest = max((run.text for _, run in runs), key=len, default="")
-    return _expression(page, zlib.crc32("".join([*titles, longest]).encode()))
+    return _finish(_expression(page, zlib.crc32("".join([*titles, longest]).encode())))
 
 
 def align(one: Term, other: Term, same_pages: bool = False) -> Term:
     """The expression that covers two with the same label."""
-    return Term(
-        one.label,
-        _align_bodies(one.body, other.body, same_pages) if one.body or other.body else (),
-        one.repeated or other.repeated,
-        one.optional or other.optional,
-        _joint_slot(one.slot, other.slot, same_pages),
-        one.runs + other.runs,
-    )
+    return _finish(_align(one, other, same_pages))
 
 
 def to_json(wrapper: Term) -> str:
-    """The stored form of a wrapper."""
-    return json.dumps(wrapper, separators=(",", ":"))
+    """The stored form of a wrapper: a flat list of its terms, each with the length of its body."""
+    flat = [(t.label, len(t.body), t.repeated, t.optional, t.slot) for t in wrapper.terms()]
+    return json.dumps(flat, separators=(",", ":"))
 
 
 def from_json(stored: str) -> Term:
     """The inverse of `to_json`."""
-
-    def build(fields: list) -> Term:
-        label, body, repeated, optional, slot, _ = fields
-        return Term(label, tuple(map(build, body)), repeated, optional, slot and Slot(*slot))
-
-    return build(json.loads(stored))
+    built: list[Term] = []
+    for label, size, repeated, optional, slot in reversed(json.loads(stored)):
+        body = slice(len(built) - size, None)
+        built[body] = [Term(label, tuple(built[body]), repeated, optional, slot and Slot(*slot))]
+    return built[0]
+
+
+def _finish(step: _Step[_Result]) -> _Result:
+    """Finish a step, answering each step that it yields with the result of that one."""
+    stack, result = [step], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            stack.pop()
+            result = finished.value
+    return result
 
 
-def _expression(node: Node, story: int | None) -> Term:
-    if node.text and story is None:
-        return Term(node.label, runs=(node,))
-    if node.text:
-        digest = zlib.crc32(node.text.encode())
-        return Term(node.label, slot=Slot(1, 1, len(node.text), digest, story))
-    terms = [(child.tag in _LISTED, _expression(child, story)) for child in node.children]
+def _expression(node: Node, story: int | None) -> _Step[Term]:
+    terms = []
+    for child in node.children:
+        term = _place_for(child, story) if child.text else (yield _expression(child, story))
+        terms.append((child.tag in _LISTED, term))
+    if len(terms) == 1:
+        return Term(node.label, (term,))
     body: list[Term] = []
-    for (listed, _), alike in groupby(terms, lambda entry: (entry[0], entry[1].opening)):
+    for listed, alike in groupby(terms, lambda entry: entry[0] and entry[1].opening):
         found = [term for _, term in alike]
-        body += [_repetition(found)] if listed and len(found) > 1 else found
+        body += [(yield _repetition(found))] if listed and len(found) > 1 else found
     return Term(node.label, tuple(body))
 
 
+def _place_for(run: Node, story: int | None) -> Term:
+    if story is None:
+        return Term(run.label, runs=(run,))
+    return Term(run.label, slot=Slot(1, 1, len(run.text), zlib.crc32(run.text.encode()), story))
+
+
+def _align(one: Term, other: Term, same_pages: bool) -> _Step[Term]:
+    if [term.label for term in one.body] == [term.label for term in other.body]:
+        body = []
+        for left, right in zip(one.body, other.body):
+            if left.body or right.body:
+                body.append((yield _align(left, right, same_pages)))
+            else:
+                body.append(_joint_term(left, right, (), same_pages))
+    else:
+        body = yield _align_bodies(one.body, other.body, same_pages)
+    return _joint_term(one, other, body, same_pages)
+
+
+def _joint_term(one: Term, other: Term, body: Sequence[Term], same_pages: bool) -> Term:
+    return Term(
+        one.label,
+        tuple(body),
+        one.repeated or other.repeated,
+        one.optional or other.optional,
+        _joint_slot(one.slot, other.slot, same_pages),
+        one.runs + other.runs,
+    )
+
+
 def _joint_slot(one: Slot | None, other: Slot | None, same_pages: bool) -> Slot | None:
     if one is None or other is None:
         return one or other
@@ -127,11 +180,13 @@ def _joint_slot(one: Slot | None, other: Slot | None, same_pages: bool) -> Slot
     return Slot(pages, one.values + other.values, one.chars + other.chars, digest, story)
 
 
-def _repetition(copies: Sequence[Term]) -> Term:
+def _repetition(copies: Sequence[Term]) -> _Step[Term]:
     """One repeated term for neighbours that are alike. Halving keeps long lists cheap."""
     if len(copies) > 2:
-        copies = [_repetition(copies[: len(copies) // 2]), _repetition(copies[len(copies) // 2 :])]
-    return reduce(lambda one, other: align(one, other, True), copies)._replace(repeated=True)
+        half = len(copies) // 2
+        copies = [(yield _repetition(copies[:half])), (yield _repetition(copies[half:]))]
+    term = (yield _align(*copies, True)) if len(copies) == 2 else copies[0]
+    return term._replace(repeated=True)
 
 
 def _openings(terms: Sequence[Term]) -> list[str]:
@@ -140,9 +195,7 @@ def _openings(terms: Sequence[Term]) -> list[str]:
 
 def _align_bodies(
     left: Sequence[Term], right: Sequence[Term], same_pages: bool
-) -> tuple[Term, ...]:
-    if [term.label for term in left] == [term.label for term in right]:
-        return tuple(align(one, other, same_pages) for one, other in zip(left, right))
+) -> _Step[list[Term]]:
     left, right = _with_groups_of(right, left), _with_groups_of(left, right)
     merged: list[Term] = []
     next_left = next_right = 0
@@ -151,11 +204,11 @@ def _align_bodies(
         # layouts the same order in every wrapper, so that they meet again instead of piling up.
         sides = left[next_left:at_left], right[next_right:at_right]
         if any(sides):
-            _resolve_mismatch(merged, [*heapq.merge(*sides, key=attrgetter("label"))])
+            yield _resolve_mismatch(merged, [*heapq.merge(*sides, key=attrgetter("label"))])
         if at_left < len(left):
-            merged.append(align(left[at_left], right[at_right], same_pages))
+            merged.append((yield _align(left[at_left], right[at_right], same_pages)))
         next_left, next_right = at_left + 1, at_right + 1
-    return tuple(merged)
+    return merged
 
 
 class _Matcher(SequenceMatcher):
@@ -208,23 +261,23 @@ def _with_groups_of(known: Sequence[Term], terms: Sequence[Term]) -> list[Term]:
     return result
 
 
-def _resolve_mismatch(merged: list[Term], surplus: Sequence[Term]) -> None:
+def _resolve_mismatch(merged: list[Term], surplus: Sequence[Term]) -> _Step[None]:
     """Append terms that only one side has, as repeats of the end of ``merged`` or as optional."""
     place = 0
     while place < len(surplus):
-        used = _absorb_repeat(merged, surplus[place : place + MAX_GROUP_TERMS])
+        used = yield _absorb_repeat(merged, surplus[place : place + MAX_GROUP_TERMS])
         if not used:
             merged.append(surplus[place]._replace(optional=True))
         place += used or 1
 
 
-def _absorb_repeat(merged: list[Term], ahead: Sequence[Term]) -> int:
+def _absorb_repeat(merged: list[Term], ahead: Sequence[Term]) -> _Step[int]:
     """Fold the first terms of ``ahead`` into the end of ``merged`` if they echo it; count them."""
     openings = _openings(ahead)
     if merged and merged[-1].label == GROUP:
         size = len(merged[-1].body)
         if openings[:size] == _openings(merged[-1].body):
-            merged[-1] = _repetition([merged[-1], Term(GROUP, tuple(ahead[:size]))])
+            merged[-1] = yield _repetition([merged[-1], Term(GROUP, tuple(ahead[:size]))])
             return size
     for size in range(1, min(len(merged), len(ahead)) + 1):
         if size > 1 and any(term.label == GROUP for term in ahead[:size]):
@@ -232,6 +285,6 @@ def _absorb_repeat(merged: list[Term], ahead: Sequence[Term]) -> int:
         if openings[:size] == _openings(merged[-size:]):
             squares = merged[-size:], ahead[:size]
             units = [Term(GROUP, tuple(square)) if size > 1 else square[0] for square in squares]
-            merged[-size:] = [_repetition(units)]
+            merged[-size:] = [(yield _repetition(units))]
             return size
     return 0
