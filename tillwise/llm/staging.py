@@ -11,6 +11,7 @@ from tillwise.workspace import stage_as_parquet
 
 BATCH_BYTES = 4 << 20
 
+_WIDE_ROWS_PER_READ = 4
 _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -36,6 +37,14 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return _overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
 
 
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Like `small_batches`, for rows of megabytes: Parquet is also read a few rows at a time."""
+    few_rows = {"spark.sql.parquet.columnarReaderBatchSize": str(_WIDE_ROWS_PER_READ)}
+    with small_batches(spark), _overridden(spark, few_rows):
+        yield
+
+
 @contextmanager
 def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
