@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their own working columns and results.
 _WORKING_NAMES = (
-    "anchor band bucket component copy count draw features found host kept kind label lane number "
-    "offset part rank row score section sequence_id shard shuffle_key spans start tokens version"
+    "anchor band bucket code component copy count draw error features found host kept kind label "
+    "lane n_tokens number offset pair part rank row score section sequence_id shard shuffle_key "
+    "size spans start tokens version words"
 )
 
 

@@ -6,11 +6,13 @@ is what one needs to audit a run or compare two.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.byte_tokenizers import load_byte_level, load_sentencepiece
 from tillwise.llm.chat import format_conversations, read_windows
 from tillwise.llm.html_extraction import extract_main_text, infer_wrappers
 from tillwise.llm.language import fit_language_model
@@ -18,15 +20,24 @@ from tillwise.llm.minhash import MinHashSettings
 from tillwise.llm.mixing import repetition_rates, replicate
 from tillwise.llm.near_duplicates import near_duplicate_groups
 from tillwise.llm.neighbours import build_index, search_index
+from tillwise.llm.ngram_model import NgramModel
 from tillwise.llm.packing import pack_pieces
 from tillwise.llm.pii import find_personal_data
 from tillwise.llm.pii_labelers import CHECKED_KINDS
 from tillwise.llm.quality import fit_quality_model
 from tillwise.llm.repeated_passages import remove_repeated_passages
+from tillwise.llm.staging import stage
+from tillwise.llm.token_alignment import align_tokens
+from tillwise.llm.token_links import count_links, summarise_links
 from tillwise.llm.tokens import tokenize_into_pieces
+from tillwise.llm.vector_codes import fit_codebooks
+from tillwise.llm.word_lanes import encode_corpus
 from tillwise.sources.files import child_path
+from tillwise.workspace import as_lookup
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,7 +47,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def word_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of up to 2,048 ids of the word tokenizer, whose folder defaults to TOKENIZER_DIR."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    path = _tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     return tokenize_into_pieces(documents, path, by_word=True)
 
 
@@ -151,3 +162,53 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source weighs the square root of its size."""
     documents = read_table(spark, data_dir, "documents")
     return replicate(documents, repetition_rates(documents))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, with its error, that of its label, and the codebooks' digest."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(embeddings)
+    codes = stage(codebooks.encode(embeddings).select("vec_id", "label", "code", "error"), "codes")
+    by_label = codes.groupBy(F.col("label").alias("own_label"))
+    label_errors = as_lookup(by_label.agg(F.try_sum("error").alias("label_error")))
+    listed = ",".join(map(str, codebooks.entries.ravel()))
+    return codes.join(label_errors, F.col("label").eqNullSafe(F.col("own_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def aligned_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How every document's byte-level tokens meet its pieces, and how usual those links are."""
+    aligned = align_tokens(
+        read_table(spark, data_dir, "documents"),
+        load_byte_level(_tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)),
+        load_sentencepiece(_tokenizer_file(PIECE_TOKENIZER, tokenizer_dir)),
+    )
+    return summarise_links(aligned, count_links(aligned))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability by trigrams that never saw the tenth marked ``held_out``."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    training, unseen = (encode_corpus(documents.where(part)) for part in (~held_out, held_out))
+    model = NgramModel.fit(training)
+    return model.score(training.union(unseen)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
