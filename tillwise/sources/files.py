@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -38,6 +38,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and delete that folder on leaving."""
+    folder = child_path(parent, f"scratch-{uuid.uuid4().hex}")
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def write_whole(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a hidden draft, then give it its name: it appears whole or not at all."""
     draft = child_path(folder, f".{name}-{uuid.uuid4().hex}")

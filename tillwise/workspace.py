@@ -11,8 +11,9 @@ import math
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,13 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tillwise.sources.files import child_path
+from tillwise.sources.files import child_path, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 32 << 20
 
 Result = TypeVar("Result")
 
+# A property of the calling thread, which `side_by_side` hands on like any other.
+_OPEN_SCRATCH = "tillwise.scratch"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach; a temporary one only on a single machine."""
@@ -45,7 +49,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return child_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    parent = spark.sparkContext.getLocalProperty(_OPEN_SCRATCH) or shared_folder(spark)
+    return child_path(parent, f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Tables that are staged inside go to one new folder, which is deleted on leaving.
+
+    Write or collect what you need before then. Checkpoints are not affected: Spark removes them
+    itself if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        before = spark.sparkContext.getLocalProperty(_OPEN_SCRATCH)
+        spark.sparkContext.setLocalProperty(_OPEN_SCRATCH, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_OPEN_SCRATCH, before)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
