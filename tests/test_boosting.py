@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from tillwise.operators.boosting import best_tree_count, fit_boosted_trees
+from tillwise.operators import boosting
+from tillwise.operators.boosting import BoostedTrees, best_tree_count, fit_boosted_trees
 from tillwise.settings import BoostingSettings
 
 EXAMPLES = "features array<double>, label double"
@@ -20,6 +21,22 @@ def rmse_of(model, rows):
     return scored.agg(F.sqrt(F.avg(F.pow(F.col("label") - F.col("predicted"), 2)))).first()[0]
 
 
+def counted_smallest_leaves(model, rows, features):
+    """Per tree, the rows in its emptiest leaf, by sending every row down every tree."""
+    padding = F.array_repeat(F.lit(0.0), model.ensemble.numFeatures - model.feature_count)
+    vectors = rows.select(array_to_vector(F.concat(features, padding)).alias("_vector"))
+    placed = model.ensemble.copy().setLeafCol("leaves").transform(vectors)
+    leaves = np.array(placed.select(vector_to_array("leaves")).collect(), int)[:, 0]
+    trees = zip(leaves.T, model.ensemble.trees)
+    return [np.bincount(found, minlength=(tree.numNodes + 1) // 2).min() for found, tree in trees]
+
+
+def noisy(frame, rows, seed):
+    chance = np.random.default_rng(seed)
+    features = chance.uniform(size=(rows, 4))
+    return examples(frame, features, 4 * (features[:, 2] > 0.5) + chance.normal(size=rows))
+
+
 @pytest.mark.parametrize(
     "errors, best", [([], 0), ([2.0, 3.0], 1), ([3.0, 4.0, 2.0, 2.0], 3), ([1.0, 1 - 1e-15], 1)]
 )
@@ -36,13 +53,7 @@ def test_every_tree_of_every_stage_takes_one_learning_rate_step(frame):
 
 
 def test_training_stops_when_patience_runs_out_and_keeps_the_best_trees(frame):
-    chance = np.random.default_rng(0)
-
-    def noisy(rows):
-        features = chance.uniform(size=(rows, 4))
-        return examples(frame, features, 4 * (features[:, 2] > 0.5) + chance.normal(size=rows))
-
-    train, validation = noisy(600), noisy(300)
+    train, validation = noisy(frame, 600, seed=0), noisy(frame, 300, seed=1)
     settings = BoostingSettings(learning_rate=0.4, max_depth=3, patience=4)
     model, report = fit_boosted_trees(train, validation, settings)
 
@@ -75,10 +86,36 @@ def test_every_leaf_holds_twenty_real_rows(frame, outlier):
     rows = examples(frame, [[row == outlier, row % 7] for row in range(200)], labels)
     model, report = fit_boosted_trees(rows, rows, BoostingSettings(max_trees=4, max_depth=3))
 
-    padding = [0] * (model.ensemble.numFeatures - 2)
-    vectors = (Vectors.dense([row == outlier, row % 7, *padding]) for row in range(200))
-    leaves = np.array([model.ensemble.predictLeaf(vector) for vector in vectors], int)
-    trees = zip(leaves.T, model.ensemble.trees)
-    sizes = [np.bincount(found, minlength=(tree.numNodes + 1) // 2).min() for found, tree in trees]
+    sizes = counted_smallest_leaves(model, rows, F.col("features"))
     assert report.trees == 4 and min(sizes) >= 20
-    assert model.smallest_leaves(rows, F.col("features")) == sizes
+    assert model.smallest_leaves(rows.sparkSession) == sizes
+
+
+def test_only_kept_trees_are_checked_and_the_features_are_not_rewritten(frame, monkeypatch):
+    checked, stored, check = [], [], BoostedTrees.smallest_leaves
+
+    def counting(model, spark):
+        checked.append(model.ensemble.getNumTrees)
+        return check(model, spark)
+
+    monkeypatch.setattr(BoostedTrees, "smallest_leaves", counting)
+    monkeypatch.setattr(boosting, "checkpoint", lambda rows: stored.append(rows.count()) or rows)
+    settings = BoostingSettings(learning_rate=0.4, max_depth=1, patience=6)
+    model, report = fit_boosted_trees(noisy(frame, 600, 0), noisy(frame, 300, 1), settings)
+    assert sum(checked) == report.trees == len(report.validation_curve) - 6
+    assert stored == [report.validation_rows]
+    assert model.ensemble.numFeatures == 4 + 3
+
+
+def test_long_trainings_store_their_residuals_and_take_the_same_steps(frame, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_REWRITE", 2)
+    test_every_tree_of_every_stage_takes_one_learning_rate_step(frame)
+
+
+def test_a_stage_whose_first_tree_misses_the_markers_is_dropped(frame, monkeypatch):
+    monkeypatch.setattr(boosting, "_MARKER_MISS", 0.9)
+    step = examples(frame, [[0] * 9, [1] * 9] * 50, [10.0, 30.0] * 50)
+    settings = BoostingSettings(max_trees=3, feature_share=0.3, min_gain=1e-9)
+    model, report = fit_boosted_trees(step, step, settings)
+    assert model.ensemble.numFeatures == 9 + 1
+    assert report.validation_curve == pytest.approx([10 * 0.95**trees for trees in range(1, 4)])

@@ -10,14 +10,13 @@ huge labels, told apart by marker features, take all its levels to separate. Tha
 real rows in one leaf and is thrown away. It fits the decoys exactly and they weigh next to nothing,
 so the remaining trees are about the real rows.
 
-MLlib still counts the decoys towards the size of a leaf. They lie in the middle of the data, where
-leaves are large. To be sure, the real rows of every leaf are counted: a stage ends before the first
-tree with too small a leaf, and that tree is grown again without decoys.
+MLlib still counts the decoys towards the size of a leaf. It also records each leaf's weight, which
+is its number of real rows, so the trees that are to be kept are checked without a pass over the
+data. The first with too small a leaf is grown again without decoys, and training goes on from it.
 """
 
 from __future__ import annotations
 
-import itertools
 import logging
 import math
 import re
@@ -25,7 +24,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     GBTRegressionModel,
@@ -36,7 +35,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.settings import BoostingSettings
-from tillwise.workspace import checkpoint
+from tillwise.sources.files import child_path
+from tillwise.workspace import checkpoint, new_folder, scratch
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +46,10 @@ _GRADIENT_SCALE = 2
 _NOISE = 1e-9
 _DECOY_WEIGHT = 2.0**-30
 _TREES_PER_CHECKPOINT = 18
+# Fewer trees than this are cheaper to apply as the rows are read than to store their residuals.
+_TREES_PER_REWRITE = 100
+# The chance that a node's random choice of features may omit every copy of the marker.
+_MARKER_MISS = 0.01
 
 
 @dataclass(frozen=True)
@@ -59,20 +63,21 @@ class BoostedTrees:
     def predict(self, rows: DataFrame, features: Column, name: str) -> DataFrame:
         """Add the column ``name``, predicted from an array of doubles without nulls."""
         vector = _to_vector(features, self.ensemble.numFeatures - self.feature_count)
-        return (
-            self.ensemble.transform(rows.withColumn("_vector", vector))
-            .withColumn(name, F.col("_trees") + self.intercept)
-            .drop("_vector", "_trees")
-        )
-
-    def smallest_leaves(self, rows: DataFrame, features: Column) -> list[int]:
-        """Per tree, the number of ``rows`` in its emptiest leaf."""
-        vector = _to_vector(features, self.ensemble.numFeatures - self.feature_count)
-        return _smallest_leaves(self.ensemble, rows.withColumn("_vector", vector))
+        scored = self.ensemble.transform(rows.withColumn("_vector", vector))
+        return scored.withColumn(name, F.col("_trees") + self.intercept).drop("_vector", "_trees")
+
+    def smallest_leaves(self, spark: SparkSession) -> list[int]:
+        """Per tree, the training rows in its emptiest leaf, from the model's own table of nodes."""
+        with scratch(spark):
+            self.ensemble.save(folder := new_folder(spark, "trees"))
+            nodes = spark.read.parquet(child_path(folder, "data"))
+            leaves = nodes.where("nodeData.leftChild < 0").groupBy("treeID")
+            lightest = leaves.agg(F.min(F.col("nodeData.impurityStats")[0])).collect()
+        return [round(weight) for _, weight in sorted(lightest)]
 
     def split_counts(self) -> list[int]:
         """How many splits use each feature."""
-        used = Counter(map(int, re.findall(r"If \(feature (\d+) ", self.ensemble.toDebugString)))
+        used = Counter(_split_features(self.ensemble))
         return [used[index] for index in range(self.feature_count)]
 
     def gains(self) -> list[float]:
@@ -113,17 +118,17 @@ def fit_boosted_trees(
     position, so the trees depend on the partitions and the order of its rows, and on nothing else.
     """
     grower = _TreeGrower(train, settings)
-    held_out = checkpoint(grower.as_examples(validation, F.col("label") - grower.mean))
+    held_out = checkpoint(grower.examples(validation, F.col("label") - grower.mean))
     validation_rows, baseline_mse = held_out.agg(F.count("*"), F.avg(F.pow("label", 2))).first()
     if not validation_rows:
         raise ValueError("There are no rows to validate on.")
 
-    errors: list[float] = []
-    best = 0
+    errors, best = [], 0
     while missing := min(best + settings.patience, settings.max_trees) - len(errors):
         grower.grow(missing)
-        squared_errors = grower.model().ensemble.evaluateEachIteration(held_out, "squared")
-        errors = [math.sqrt(error) for error in squared_errors]
+        errors = grower.errors_on(held_out)
+        if grower.regrow_unsound(best_tree_count(errors)):
+            errors = grower.errors_on(held_out)
         best = best_tree_count(errors)
         logger.info("%d trees grown, lowest validation RMSE %.4f", len(errors), errors[best - 1])
 
@@ -144,47 +149,59 @@ class _TreeGrower:
         self.rows, self.mean, self._variance, self._middle = train.agg(
             F.count("*"), F.avg("label"), F.var_pop("label"), F.array(*middle)
         ).first()
-        self._width = _width_with_markers(self._features, settings.feature_share)
+        omitted = max(1 - settings.feature_share, _MARKER_MISS)
+        self._width = self._features + math.ceil(math.log(_MARKER_MISS, omitted))
         self._step = settings.learning_rate / _GRADIENT_SCALE
         self._trees: list[DecisionTreeRegressionModel] = []
         # The rows with what the first ``_applied`` trees leave of their labels.
-        self._residuals = self.as_examples(train, F.col("label") - self.mean)
-        self._applied = 0
+        self._residuals = self.examples(train, F.col("label") - self.mean)
+        self._applied = self._sound = 0
         self._stage_limit = settings.max_trees
 
-    def model(self, trees: int | None = None) -> BoostedTrees:
-        """The first ``trees`` trees, by default all, as one model."""
-        return BoostedTrees(self.mean, self._features, self._combine(self._trees[:trees]))
+    def model(self, trees: int | None = None, skipped: int = 0) -> BoostedTrees:
+        """The first ``trees`` trees, by default all, without the ``skipped`` ones as one model."""
+        ensemble = _ensemble(self._spark, self._trees[skipped:trees], self._step, self._width)
+        return BoostedTrees(self.mean, self._features, ensemble)
+
+    def errors_on(self, examples: DataFrame) -> list[float]:
+        """The root mean square error after each tree."""
+        return [*map(math.sqrt, self.model().ensemble.evaluateEachIteration(examples, "squared"))]
 
     def grow(self, count: int) -> None:
         """Fit from one to ``count`` more trees to what the trees so far leave unexplained."""
         count = min(count, self._stage_limit)
-        stage = self._sound_prefix(self._fit_stage(count)) if count > 1 else []
-        self._trees += stage
-        if len(stage) < count:
-            self._trees.append(self._fit_one_tree())
-            self._stage_limit = len(stage) + 1
+        self._trees += (count > 1 and self._fit_stage(count)) or [self._fit_one_tree()]
         # Stages regain their length by doubling, which bounds the trees that are grown in vain.
         self._stage_limit *= 2
 
-    def as_examples(
-        self, rows: DataFrame, label: Column, marker: Column | float = 0.0
-    ) -> DataFrame:
+    def regrow_unsound(self, kept: int) -> bool:
+        """If one of the first ``kept`` trees has too small a leaf, end with a new one there."""
+        checked, least = self._sound, min(self._settings.min_leaf_rows, self.rows)
+        sizes = self.model(kept, checked).smallest_leaves(self._spark) if kept > checked else []
+        passed = next((place for place, size in enumerate(sizes) if size < least), len(sizes))
+        if failed := passed < len(sizes):
+            del self._trees[checked + passed :]
+            self._trees.append(self._fit_one_tree())
+            self._stage_limit = 2 * (passed + 1)
+        self._sound += passed + failed
+        return failed
+
+    def examples(self, rows: DataFrame, label: Column, marker: Column | float = 0.0) -> DataFrame:
         """Rows in the shape that MLlib takes. Real rows have the marker 0."""
         vector = _to_vector(F.col("features"), self._width - self._features, marker)
         return rows.select(vector.alias("features"), label.alias("label"))
 
-    def _combine(self, trees: list[DecisionTreeRegressionModel]) -> GBTRegressionModel:
-        return _ensemble(self._spark, trees, self._step, self._width)
-
     def _current_residuals(self) -> DataFrame:
-        """Residuals are carried from stage to stage, so each tree is applied once."""
-        if pending := self._trees[self._applied :]:
-            scored = self._combine(pending).transform(self._residuals.toDF("_vector", "label"))
-            left = scored.select("_vector", F.col("label") - F.col("_trees"))
-            self._residuals = checkpoint(left.toDF("features", "label"))
-            self._applied = len(self._trees)
-        return self._residuals
+        """The rows with the labels that all trees leave. Only checked trees are ever stored."""
+        if (settled := self._sound) >= self._applied + _TREES_PER_REWRITE:
+            self._residuals, self._applied = checkpoint(self._residuals_after(settled)), settled
+        return self._residuals_after(len(self._trees))
+
+    def _residuals_after(self, trees: int) -> DataFrame:
+        if trees == self._applied:
+            return self._residuals
+        pending = self.model(trees, self._applied).ensemble.setFeaturesCol("features")
+        return pending.transform(self._residuals).selectExpr("features", "label - _trees AS label")
 
     def _tree_parameters(self) -> dict:
         settings = self._settings
@@ -198,6 +215,7 @@ class _TreeGrower:
         }
 
     def _fit_stage(self, count: int) -> list[DecisionTreeRegressionModel]:
+        """No trees in the rare case that the first one missed the markers on some level."""
         decoys = self._decoys().withColumn("weight", F.lit(_DECOY_WEIGHT))
         examples = self._current_residuals().withColumn("weight", F.lit(1.0)).union(decoys)
         boosting = GBTRegressor(
@@ -207,7 +225,9 @@ class _TreeGrower:
             checkpointInterval=_TREES_PER_CHECKPOINT,
             **self._tree_parameters(),
         )
-        return boosting.fit(examples.withMetadata("features", self._marker_metadata())).trees[1:]
+        first, *rest = boosting.fit(examples.withMetadata("features", self._marker_kinds())).trees
+        on_markers = sum(feature >= self._features for feature in _split_features(first))
+        return rest if on_markers == first.numNodes // 2 == self._settings.max_depth else []
 
     def _fit_one_tree(self) -> DecisionTreeRegressionModel:
         """A forest of one tree on all rows, since a plain tree cannot sample features."""
@@ -215,44 +235,23 @@ class _TreeGrower:
         forest = RandomForestRegressor(numTrees=1, bootstrap=False, **self._tree_parameters())
         return forest.fit(gradients).trees[0]
 
-    def _sound_prefix(
-        self, trees: list[DecisionTreeRegressionModel]
-    ) -> list[DecisionTreeRegressionModel]:
-        """The trees before the first that has a leaf with too few real rows."""
-        least = min(self._settings.min_leaf_rows, self.rows)
-        smallest = _smallest_leaves(self._combine(trees), self._residuals.toDF("_vector", "label"))
-        return trees[: next((n for n, size in enumerate(smallest) if size < least), None)]
-
     def _decoys(self) -> DataFrame:
         """A leaf's worth of rows per level of the first tree, each level outweighing the last."""
         depth = self._settings.max_depth
         copies = self._spark.range(depth * self._settings.min_leaf_rows, numPartitions=1)
         level = F.col("id") % depth + 1.0
         label = math.sqrt((self._variance * self.rows + 1) / _DECOY_WEIGHT) * F.pow(8.0, level)
-        return self.as_examples(copies.withColumn("features", F.lit(self._middle)), label, level)
+        return self.examples(copies.withColumn("features", F.lit(self._middle)), label, level)
 
-    def _marker_metadata(self) -> dict:
+    def _marker_kinds(self) -> dict:
         """Markers are categorical, as numeric thresholds come from a sample that misses decoys."""
         levels = self._settings.max_depth + 1
         markers = [{"idx": n, "num_vals": levels} for n in range(self._features, self._width)]
         return {"ml_attr": {"num_attrs": self._width, "attrs": {"nominal": markers}}}
 
 
-def _smallest_leaves(ensemble: GBTRegressionModel, rows: DataFrame) -> list[int]:
-    placed = ensemble.copy().setLeafCol("leaves").transform(rows)
-    leaves = placed.select(F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
-    sizes = leaves.groupBy("tree", "leaf").count()
-    reached = sorted(sizes.groupBy("tree").agg(F.count("*"), F.min("count")).collect())
-    return [
-        smallest if 2 * leaf_count - 1 == tree.numNodes else 0
-        for tree, (_, leaf_count, smallest) in zip(ensemble.trees, reached)
-    ]
-
-
-def _width_with_markers(features: int, feature_share: float) -> int:
-    """Room for enough copies of the marker that no random choice of features omits them all."""
-    widths = itertools.count(features + 1)
-    return next(width for width in widths if math.ceil(feature_share * width) > features)
+def _split_features(model: GBTRegressionModel | DecisionTreeRegressionModel) -> list[int]:
+    return [*map(int, re.findall(r"If \(feature (\d+) ", model.toDebugString))]
 
 
 def _to_vector(features: Column, markers: int, marker: Column | float = 0.0) -> Column:
