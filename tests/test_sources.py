@@ -99,6 +99,16 @@ def test_a_missing_parquet_column_is_an_error(spark, sales_of, tmp_path, query):
         query(spark, str(tmp_path))
 
 
+def test_parquet_columns_come_in_their_declared_order_and_types(spark, sales_of, tmp_path):
+    sales = sales_of(sale("t", at(1)))
+    for kind in ("int", "short"):
+        stored = sales.select(*sales.columns[::-1], F.lit(1).alias("extra"))
+        stored = stored.withColumn("qty", F.col("qty").cast(kind))
+        stored.write.parquet(f"{tmp_path}/{kind}/sales_transactions.parquet")
+        loaded = RetailTables(spark, f"{tmp_path}/{kind}").sales
+        assert (loaded.dtypes, rows_of(loaded)) == (sales.dtypes, rows_of(sales))
+
+
 def test_runs_below_one_output_root_overwrite_and_resume(spark, tmp_path, session_settings):
     def arrive(folder, name):
         file = tmp_path / folder / "sales_transactions.parquet" / f"{name}.parquet"
@@ -176,7 +186,7 @@ def test_compaction_leaves_untouched_months_alone(spark, frame, tmp_path):
     table.upsert(frame(schema, (day(1), 1), (day(40), 2), (day(70), 3)), "first")
     before = set(table.read().inputFiles())
     late = frame(schema, (day(40), 5))
-    assert rows_of(table.read(near=late)) == [(day(40), 2)]
+    assert rows_of(table.read(matching=late)) == [(day(40), 2)]
 
     table.upsert(late, "second")
     after = set(table.read().inputFiles())
@@ -237,8 +247,9 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path, monk
 def test_missed_nights_are_caught_up(spark, awkward_dir, tmp_path):
     keys = ["product_id", "store_id", "date"]
     stored = KeyedTable(spark, str(tmp_path), keys, sale_month())
+    sales = RetailTables(spark, awkward_dir).sales
     for night in (20, 21, 90, 21, 200):
-        loading.merge_deliveries(stored, RetailTables(spark, awkward_dir).sales, day(night))
+        loading.merge_deliveries(stored, sales, loading.delivery_stamps(sales), day(night))
     assert_matches_sql(stored.read().select(*keys, "daily_qty"), DAILY_DEMAND, awkward_dir)
 
 
@@ -266,6 +277,14 @@ def test_a_merged_delivery_may_gain_and_lose_rows(spark, tmp_path):
     deliver("b", sale("t3", at(40), qty=5))
     assert merge() == [(day(1), 17), (day(40), 7)]
 
+    deliver("d", sale("t6", at(70), qty=32), sale("t7", at(1), qty=64, load_date=day(71)))
+    assert merge() == [(day(1), 81), (day(40), 7), (day(70), 32)]
+    deliver("d")
+    assert merge() == [(day(1), 17), (day(40), 7)]
+    for name in "abc":
+        deliver(name)
+    assert merge() == []
+
 
 def test_an_older_export_does_not_undo_a_newer_one(spark, awkward_dir, tmp_path):
     tables = RetailTables(spark, awkward_dir)

@@ -52,6 +52,22 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, tmp_path, monkeypat
     assert_matches_sql(job(spark, data_dir, output_dir), sql, data_dir)
 
 
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_stream_is_empty_until_its_first_file_arrives(spark, tmp_path, job):
+    source, sql = STREAMS[job]
+    tables = awkward_tables()
+    rows = tables.pop(source)
+    data_dir, output_dir = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
+    (tmp_path / f"in/{source}.parquet").mkdir()
+    nothing = job(spark, data_dir, output_dir)
+    assert nothing.collect() == []
+
+    write_table(tmp_path / f"in/{source}.parquet/0.parquet", source, rows)
+    filled = job(spark, data_dir, output_dir)
+    assert filled.dtypes == nothing.dtypes
+    assert_matches_sql(filled, sql, data_dir)
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, awkward_dir):
     before = spark.conf.getAll
     jobs.stream_customer_rfm(spark, awkward_dir)

@@ -69,6 +69,11 @@ def replace_deliveries(stored: DataFrame, fresh: DataFrame, dates: Sequence[dt.d
     )
 
 
+def delivered_on(dates: Sequence[dt.date]) -> Column:
+    """Whether a delivery with one of the load ``dates`` has added to a stored day."""
+    return F.exists("deliveries", lambda entry: entry["load_date"].isin(dates))
+
+
 def delivered_qty(deliveries: Column) -> Column:
     """The total of a list of deliveries; null for an empty one."""
     summed = F.aggregate(deliveries["qty"], F.lit(0).cast("long"), lambda so_far, qty: so_far + qty)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import date_span
+from tillwise.functions.calendar import EMPTY_SPAN
 from tillwise.operators.merging import (
+    delivered_on,
     delivered_qty,
     demand_by_delivery,
     opening_sales,
@@ -80,30 +81,48 @@ def sales_csv_upsert(
     if stored.last_label() is None:
         stored.upsert(opening_sales(tables.sales), "loaded-sales")
     parsed = checkpoint(parse_till_lines(tables.load("sales_csv_lines")).drop("line"))
-    stored.upsert(sales_changes(stored.read(), accepted_sales(parsed)), "till-exports")
+    accepted = accepted_sales(parsed)
+    stored.upsert(sales_changes(stored.read(matching=accepted), accepted), "till-exports")
     return stored.read().select(*SALE_COLUMNS, "origin")
 
 
-def merge_deliveries(stored: KeyedTable, sales: DataFrame, through: dt.date) -> None:
+def delivery_stamps(sales: DataFrame) -> dict[str, str]:
+    """Per load date, a number that changes with the files its rows lie in. Reads one column."""
+    file = (f"_metadata.{part}" for part in ("file_path", "file_size", "file_modification_time"))
+    stamp = F.sum(F.xxhash64(*file).cast("decimal(38, 0)"))
+    stamps = dict(sales.groupBy("load_date").agg(stamp).collect())
+    if None in stamps:
+        raise ValueError("Sales without a load_date cannot be merged by delivery.")
+    return {day.isoformat(): str(stamp) for day, stamp in stamps.items()}
+
+
+def merge_deliveries(
+    stored: KeyedTable, sales: DataFrame, stamps: Mapping[str, str], through: dt.date
+) -> None:
     """Bring the daily demand table in line with the deliveries up to the load date ``through``.
 
     Each stored day lists what every delivery added to it, and a merge replaces those entries, so
-    repeating one changes nothing. A stamp of each delivery's files is committed with the rows.
-    Deliveries with a new stamp are merged: tonight's, missed ones, and any whose rows changed.
+    repeating one changes nothing. The `delivery_stamps` are committed with the rows. Deliveries
+    with a new stamp are merged: tonight's, missed ones, and any whose rows changed. A delivery that
+    has been withdrawn is taken out again, whatever its date.
     """
-    stamps, merged = _delivery_stamps(sales), stored.last_label()
+    merged = stored.last_label()
     known = merged or {}
-    days = [day for day in sorted({*stamps, *known}) if day <= through.isoformat()]
-    due = {day: stamps.get(day) for day in days if stamps.get(day) != known.get(day)}
+    arrived = {day: stamp for day, stamp in stamps.items() if day <= through.isoformat()}
+    after = {day: stamp for day, stamp in known.items() if day in stamps} | arrived
+    due = sorted(day for day in {*known, *after} if known.get(day) != after.get(day))
     if not due and merged is not None:
         return
     dates = [dt.date.fromisoformat(day) for day in due]
     changes = demand_by_delivery(sales.where(F.col("load_date").isin(dates)))
     if merged is not None:
-        # A delivery that was merged before may have reached months that it no longer has rows in.
-        before = stored.read(near=changes if known.keys().isdisjoint(due) else None)
-        changes = replace_deliveries(before, changes, dates)
-    stored.upsert(changes.withColumn(TARGET, delivered_qty(F.col("deliveries"))), known | due)
+        touched = changes = checkpoint(changes)
+        if not known.keys().isdisjoint(due):
+            # A delivery that was merged before may have added to days that it now has no rows for.
+            earlier = stored.read().where(delivered_on(dates))
+            touched = changes.union(earlier.select(*changes.columns))
+        changes = replace_deliveries(stored.read(matching=touched), changes, dates)
+    stored.upsert(changes.withColumn(TARGET, delivered_qty(F.col("deliveries"))), after)
 
 
 def daily_demand_nightly_merge(
@@ -113,9 +132,10 @@ def daily_demand_nightly_merge(
     sales = RetailTables(spark, data_dir).sales
     folder = Outputs(spark, output_dir, data_dir).path("daily_demand")
     stored = KeyedTable(spark, folder, SERIES_DAY, sale_month())
-    newest = date_span(sales, F.col("load_date")).last
-    merge_deliveries(stored, sales, newest - dt.timedelta(1))
-    merge_deliveries(stored, sales, newest)
+    stamps = delivery_stamps(sales)
+    newest = max(map(dt.date.fromisoformat, stamps), default=EMPTY_SPAN.last)
+    merge_deliveries(stored, sales, stamps, newest - dt.timedelta(1))
+    merge_deliveries(stored, sales, stamps, newest)
 
     earlier = F.filter("deliveries", lambda entry: entry["load_date"] < newest)
     action = (
@@ -127,13 +147,3 @@ def daily_demand_nightly_merge(
     return days.select(
         *SERIES_DAY, delivered_qty(earlier).alias("previous_qty"), TARGET, action.alias("action")
     )
-
-
-def _delivery_stamps(sales: DataFrame) -> dict[str, str]:
-    """Per load date, a number that changes with the files its rows lie in. Reads one column."""
-    file = (f"_metadata.{part}" for part in ("file_path", "file_size", "file_modification_time"))
-    stamp = F.sum(F.xxhash64(*file).cast("decimal(38, 0)"))
-    stamps = dict(sales.groupBy("load_date").agg(stamp).collect())
-    if None in stamps:
-        raise ValueError("Sales without a load_date cannot be merged by delivery.")
-    return {day.isoformat(): str(stamp) for day, stamp in stamps.items()}

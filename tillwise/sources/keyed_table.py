@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.sources.files import Journal, child_path, list_names, size_in_bytes
+from tillwise.workspace import as_lookup
 
 # Per part of the table, the sizes of its folders by name: a snapshot, then the changes since.
 Parts = dict[str, dict[str, int]]
@@ -44,18 +45,14 @@ class KeyedTable:
         """The label of the latest finished upsert; None if there has been none."""
         return (self._journal.last() or {}).get("label")
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those of the parts that the rows of ``near`` fall in.
-
-        The result keeps showing this state while later upserts happen.
-        """
-        state = self._journal.last()
-        if state is None:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now: all, or just those with the keys of the ``matching`` rows."""
+        if (state := self._journal.last()) is None:
             raise FileNotFoundError(f"Nothing has been written to {self._folder} yet.")
-        if near is None or self._part is None:
-            return self._current(state, state["parts"])
-        touched = near.select(self._part).distinct().collect()
-        return self._current(state, {name for (name,) in touched})
+        wanted = None if matching is None else as_lookup(matching.select(self._keys).distinct())
+        if wanted is None or self._part is None:
+            return self._current(state, state["parts"], wanted)
+        return self._current(state, matching.agg(F.collect_set(self._part)).first()[0], wanted)
 
     def upsert(self, rows: DataFrame, label: Any) -> None:
         """Replace or add ``rows``, which have distinct keys, at once with a JSON ``label``."""
@@ -68,7 +65,8 @@ class KeyedTable:
         sizes = {name: list(folders.values()) for name, folders in parts.items()}
         share = self._compact_share
         if due := [name for name, (base, *changes) in sizes.items() if sum(changes) > share * base]:
-            self._journal.append(state | {"parts": parts | self._write(self._current(state, due))})
+            compacted = self._write(self._current(state, due, None))
+            self._journal.append(state | {"parts": parts | compacted})
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need. The table itself never deletes anything."""
@@ -85,9 +83,8 @@ class KeyedTable:
         number = len(self._journal) + 1
         name = f"{number:010d}-{uuid.uuid4().hex}"
         path = child_path(self._folder, name)
-        if self._part is None:
-            parted = rows.withColumn("part", F.lit("all"))
-        else:
+        parted = rows.withColumn("part", F.lit("all"))
+        if self._part is not None:
             parted = rows.withColumn("part", self._part).hint("rebalance", "part")
         parted.withColumn("_write", F.lit(number)).write.parquet(path, partitionBy="part")
         return {
@@ -97,12 +94,16 @@ class KeyedTable:
             for part in list_names(self._spark, path)
         }
 
-    def _current(self, state: dict, names: Collection[str]) -> DataFrame:
-        """Only the parts that have changes need a join."""
+    def _current(self, state: dict, names: Collection[str], wanted: DataFrame | None) -> DataFrame:
+        """Scans keep only the ``wanted`` keys, and only the parts that have changes need a join."""
 
         def scan(folders: list[str]) -> DataFrame:
             reader = self._spark.read.schema(f"{state['schema']}, _write int")
-            return reader.parquet(*(child_path(self._folder, name) for name in folders))
+            rows = reader.parquet(*(child_path(self._folder, name) for name in folders))
+            return rows if wanted is None else by_key(rows, wanted, "left_semi")
+
+        def by_key(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+            return rows.join(others, [rows[key].eqNullSafe(others[key]) for key in self._keys], how)
 
         parts = [list(folders) for name, folders in state["parts"].items() if name in names]
         current = scan([base for base, *changes in parts if not changes])
@@ -111,6 +112,5 @@ class KeyedTable:
             changes = scan([name for _, *later in changed for name in later])
             age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("_write")))
             newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-            same_key = [bases[key].eqNullSafe(changes[key]) for key in self._keys]
-            current = current.union(bases.join(changes, same_key, "left_anti")).union(newest)
+            current = current.union(by_key(bases, changes, "left_anti")).union(newest)
         return current.drop("_write")

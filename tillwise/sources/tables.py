@@ -6,6 +6,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwise.sources.csv_files import read_csv
 from tillwise.sources.files import child_path
@@ -52,13 +53,18 @@ class TableFolder(str):
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Load the declared columns. Spark would fill a missing one with nulls; here it is an error."""
-    table = spark.read.schema(schema).parquet(path)
+    declared = StructType.fromDDL(schema)
     try:
-        require_columns(path, table.columns, spark.read.parquet(path).columns)
+        stored = spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    return table
+    else:
+        require_columns(path, declared.names, stored.columns)
+        if set(declared) <= set(stored.schema):
+            return stored.select(*declared.names)
+    # Only a folder without files, or one with other types, is listed a second time.
+    return spark.read.schema(declared).parquet(path)
 
 
 class RetailTables:

@@ -1,7 +1,8 @@
 """Reading a table as a stream of files, and keeping a stored table current from it.
 
 A run takes in the files that have arrived since the last one and then stops. Its checkpoint and its
-table share one folder, so the next run in that folder resumes exactly where this one ended.
+table share one folder, so the next run in that folder resumes exactly where this one ended. Until
+the first file arrives, every table is empty.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillwise.operators.merging import count_changes
-from tillwise.sources.files import child_path, exists, write_whole
+from tillwise.sources.files import child_path, exists, list_names, write_whole
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.tables import RetailTables
 from tillwise.workspace import checkpoint
@@ -72,7 +73,7 @@ def upsert_stream(stream: DataFrame, folder: str, keys: Sequence[str]) -> DataFr
     """
     table = KeyedTable(stream.sparkSession, child_path(folder, "table"), keys)
     _drain(stream, folder, table.upsert)
-    return table.read()
+    return _no_rows(stream) if table.last_label() is None else table.read()
 
 
 def accumulate_stream(
@@ -86,7 +87,7 @@ def accumulate_stream(
     """Merge the summary of each micro-batch into the stored rows, and return the table.
 
     The table is the only state. The batch's number is committed with its rows, so a replayed batch
-    is recognised and skipped.
+    is recognised and skipped. Only the stored rows that share a key with the batch are shuffled.
     """
     table = KeyedTable(stream.sparkSession, child_path(folder, "table"), keys, part)
 
@@ -96,10 +97,10 @@ def accumulate_stream(
             table.upsert(summarise(batch), label)
         elif last_label != label:
             added = checkpoint(summarise(batch))
-            table.upsert(merge(table.read(near=added), added, keys), label)
+            table.upsert(merge(table.read(matching=added), added, keys), label)
 
     _drain(stream, folder, store)
-    return table.read()
+    return summarise(_no_rows(stream)) if table.last_label() is None else table.read()
 
 
 def append_stream(stream: DataFrame, folder: str, prepare: BatchStep) -> DataFrame:
@@ -111,9 +112,15 @@ def append_stream(stream: DataFrame, folder: str, prepare: BatchStep) -> DataFra
             write_whole(spark, table, label, prepare(batch).write.parquet)
 
     _drain(stream, folder, store)
+    if not list_names(spark, table):
+        return prepare(_no_rows(stream))
     return spark.read.parquet(table, recursiveFileLookup=True)
 
 
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
+
+
 def _drain(stream: DataFrame, folder: str, store: Callable[[DataFrame, str], None]) -> None:
     writer = (
         stream.writeStream.outputMode("update")
