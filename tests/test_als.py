@@ -4,7 +4,7 @@ import math
 import os
 import subprocess
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from pathlib import Path
 
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of, run_sql
 from tillwise.operators.als import by_broadcast, by_joins
 from tillwise.operators.als import training as als
-from tillwise.operators.als.weighted import train_weighted_als
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.interactions import hold_out_at_random, interactions, pair_totals
 from tillwise.plans import recommender_training as training
@@ -42,30 +41,32 @@ def both_sides(vectors):
     return [as_dict(side.drop("side")) for side in sides]
 
 
-def solve_side(ratings, side, fixed):
+def solve_side(ratings, side, fixed, weighted=False):
     examples = defaultdict(list)
     for pair, rating in ratings.items():
         examples[pair[side]].append((fixed[pair[1 - side]], rating))
     solved = {}
     for key, rows in examples.items():
         inputs, targets = map(np.array, zip(*rows))
-        ridge = PENALTY * np.eye(inputs.shape[1])
+        ridge = PENALTY * (len(rows) if weighted else 1) * np.eye(inputs.shape[1])
         solved[key] = np.linalg.solve(inputs.T @ inputs + ridge, inputs.T @ targets)
     return solved
 
 
-def loss_of(ratings, customers, products):
+def loss_of(ratings, customers, products, weighted=False):
     error = sum((rating - customers[c] @ products[p]) ** 2 for (c, p), rating in ratings.items())
-    length = sum(vector @ vector for vector in [*customers.values(), *products.values()])
+    length = 0
+    for vectors, counts in zip((customers, products), map(Counter, zip(*ratings))):
+        length += sum((counts[key] if weighted else 1) * v @ v for key, v in vectors.items())
     return error / len(ratings), error + PENALTY * length
 
 
-def alternate(ratings, saved_products, epochs):
+def alternate(ratings, saved_products, epochs, weighted=False):
     products, losses = defaultdict(lambda: np.zeros(30), saved_products), []
     for _ in range(epochs):
-        customers = solve_side(ratings, CUSTOMER, products)
-        products = solve_side(ratings, PRODUCT, customers)
-        losses.append(loss_of(ratings, customers, products))
+        customers = solve_side(ratings, CUSTOMER, products, weighted)
+        products = solve_side(ratings, PRODUCT, customers, weighted)
+        losses.append(loss_of(ratings, customers, products, weighted))
     return customers, products, losses
 
 
@@ -83,14 +84,15 @@ def assert_same_vectors(actual, expected):
     ],
     ids=["broadcast_over_many_partitions", "joins_with_salted_ids"],
 )
-def test_both_plans_follow_the_plain_solver(spark, awkward_dir, monkeypatch, limits):
+@pytest.mark.parametrize("weighted", [False, True], ids=["plain", "weighted"])
+def test_both_plans_follow_the_plain_solver(spark, awkward_dir, monkeypatch, limits, weighted):
     for limit in limits:
         monkeypatch.setattr(*limit)
     saved = FactorModel.load(spark, awkward_dir).products
     bought = training.interactions(spark, awkward_dir)
-    fit = als.refine_als(bought, saved, RecommenderSettings(epochs=2))
+    fit = als.refine_als(bought, saved, RecommenderSettings(epochs=2, weighted_penalty=weighted))
 
-    customers, products, losses = alternate(ratings_in(awkward_dir), as_dict(saved), epochs=2)
+    customers, products, losses = alternate(ratings_in(awkward_dir), as_dict(saved), 2, weighted)
     assert_same_vectors(as_dict(fit.model.customers), customers)
     assert_same_vectors(as_dict(fit.model.products), products)
     np.testing.assert_allclose([row[2:] for row in rows_of(fit.loss_curve())], losses, rtol=1e-9)
@@ -193,15 +195,24 @@ def test_without_purchases_both_solvers_score_zero(spark, no_sales_dir):
 
 def test_weighted_als_scales_the_penalty_by_the_number_of_ratings(spark, awkward_dir):
     bought = training.interactions(spark, awkward_dir)
-    model = train_weighted_als(bought, RecommenderSettings(rank=3, epochs=2))
+    settings = RecommenderSettings(rank=3, epochs=2, weighted_penalty=True)
+    model = als.train_als(bought, bought, settings).model
     customers, products = as_dict(model.customers), as_dict(model.products)
     ratings = ratings_in(awkward_dir)
     assert customers.keys() == {customer for customer, _ in ratings}
 
     gradients = defaultdict(float)
     for (c, p), rating in ratings.items():
-        gradients[c] += (customers[c] @ products[p] - rating) * products[p] + PENALTY * customers[c]
-    np.testing.assert_allclose(list(gradients.values()), 0, atol=1e-4)
+        gradients[p] += (customers[c] @ products[p] - rating) * customers[c] + PENALTY * products[p]
+    np.testing.assert_allclose(list(gradients.values()), 0, atol=1e-9)
+
+
+@pytest.mark.slow
+def test_selection_finds_a_better_setting_and_every_run_fits(spark, medium_dir, tmp_path):
+    runs = sorted(training.recommender_selection_job(spark, medium_dir, str(tmp_path)).collect())
+    assert runs[1].precision_at_k > runs[0].precision_at_k
+    variance = np.var(list(ratings_in(medium_dir).values()))
+    assert all(0 < run.final_training_mse < variance / 4 for run in runs)
 
 
 @pytest.mark.parametrize("pairs, held_out", [(0, 0), (3, 1), (14, 2), (15, 3)])

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.sample_tables import day
-from tillwise.functions import cells
-from tillwise.functions.matrices import best_columns
 from tillwise.operators import score_tiles
+from tillwise.operators.catalogue_index import CatalogueIndex, IndexSettings
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.offers import promotion_offers
 from tillwise.operators.promotions import open_promotions
 from tillwise.operators.ranking_metrics import evaluate_best_sellers, ranking_metrics
-from tillwise.operators.recommend import approx_recommend_top_k, recommend_top_k, score_histogram
+from tillwise.operators.recommend import recommend_top_k, score_histogram
 from tillwise.plans import recommender_scoring as scoring
 from tillwise.plans import recommender_scoring_sql as scoring_sql
 from tillwise.plans.recommender_training_sql import INTERACTIONS
@@ -44,7 +43,11 @@ def test_unknown_ids_score_zero(frame, model_of):
     assert rows_of(model.score(pairs)) == [(None, "p", 0.0), ("c", "P", 0.0), ("c", "p", 11.0)]
 
 
-@pytest.mark.parametrize("search", [recommend_top_k, approx_recommend_top_k])
+def search_by_index(model, bought, k):
+    return CatalogueIndex.build(model).top_k(model.customers, bought, k)
+
+
+@pytest.mark.parametrize("search", [recommend_top_k, search_by_index])
 def test_lists_run_short_rather_than_offer_bought_products(frame, model_of, search):
     model = model_of({"all": [1.0], "most": [1.0]}, {"a": [3.0], "b": [2.0], "c": [-1.0]})
     bought = frame(PAIRS, *[("all", name) for name in "abcx"], ("most", "a"), ("most", "b"))
@@ -63,6 +66,7 @@ def test_equal_vectors_tie_exactly_and_go_by_id(model_of):
 def test_a_model_without_products_gives_nothing(model_of):
     model = model_of({"c": [1.0]}, {})
     assert recommend_top_k(model, None).isEmpty()
+    assert search_by_index(model, None, 5).isEmpty()
     assert score_histogram(model).isEmpty()
 
 
@@ -80,8 +84,8 @@ def test_shuffled_blocks_give_the_same_results(spark, awkward_dir, query, sql):
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
-def assert_nearly_best_lists(spark, data_dir):
-    found = scoring.approx_recommend_top_k(spark, data_dir).toPandas()
+def assert_nearly_best_lists(lists, data_dir):
+    found = lists.toPandas()
     exact = run_sql(scoring_sql.RECOMMEND_TOP_K, data_dir).to_pandas().groupby("customer_id")
     candidates = run_sql(
         f"FROM ({scoring_sql.SCORE_ALL_PAIRS}) ANTI JOIN ({INTERACTIONS}) "
@@ -100,28 +104,15 @@ def assert_nearly_best_lists(spark, data_dir):
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir", "odd_dir"])
 def test_approximate_lists_are_valid_and_nearly_the_best(spark, request, folder):
-    assert_nearly_best_lists(spark, request.getfixturevalue(folder))
-
-
-@pytest.mark.usefixtures("large_catalogue")
-def test_approximate_lists_from_shuffled_blocks(spark, awkward_dir):
-    assert_nearly_best_lists(spark, awkward_dir)
-
-
-def test_a_clustered_catalogue_is_mostly_passed_over(monkeypatch):
-    rng = np.random.default_rng(0)
-    products = np.repeat(rng.normal(size=(40, 30)), 100, axis=0) + rng.normal(size=(4000, 30)) / 10
-    customers, barred = rng.normal(size=(200, 30)), np.nonzero(rng.random((200, 4000)) < 0.1)
-    scored = []
+    data_dir = request.getfixturevalue(folder)
+    assert_nearly_best_lists(scoring.approx_recommend_top_k(spark, data_dir), data_dir)
 
-    def counting(left, right, *rest):
-        scored.append(len(left) * len(right))
-        return best_columns(left, right, *rest)
 
-    monkeypatch.setattr(cells, "best_columns", counting)
-    found = cells.Cells(products).best_columns(customers, barred, 5)
-    np.testing.assert_array_equal(found, best_columns(customers, products, barred, 5))
-    assert sum(scored) < 0.2 * 200 * 4000
+def test_approximate_lists_from_blocks_smaller_than_a_list(spark, awkward_dir):
+    model = FactorModel.load(spark, awkward_dir)
+    index = CatalogueIndex.build(model, IndexSettings(cell_products=2, block_side=2))
+    lists = index.top_k(model.customers, scoring.interactions(spark, awkward_dir))
+    assert_nearly_best_lists(lists, awkward_dir)
 
 
 def test_best_seller_lists_of_two_customers(frame):

@@ -1,7 +1,9 @@
 """The shape of the plans when no table is small enough to broadcast and one key is hot."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql
 from tests.sample_tables import at, awkward_tables, sale, write_table, write_tables
 from tillwise import workspace
+from tillwise.functions.matrices import Penalty
 from tillwise.operators import score_tiles
-from tillwise.operators.als import by_joins, weighted
+from tillwise.operators.als import by_joins
 from tillwise.plans import (
     customers,
     customers_sql,
@@ -118,22 +121,23 @@ def test_row_level_joins_split_their_hot_key(spark, hot_key_dir, session_setting
 
 
 @pytest.mark.usefixtures("nothing_broadcast")
-@pytest.mark.parametrize("solver", ["by_joins", "weighted"])
-def test_the_solvers_split_the_ratings_of_a_best_seller(spark, frame, session_settings, solver):
+@pytest.mark.parametrize("weighted", [False, True], ids=["plain", "weighted"])
+def test_the_solver_splits_the_ratings_of_a_best_seller(spark, frame, session_settings, weighted):
     session_settings(TINY_PARTITIONS)
     buyers = spark.range(5000, numPartitions=4).withColumn("customer_id", F.expr("string(id)"))
     ratings = buyers.withColumns({"product_id": F.lit("p"), "interaction": F.lit(1.0)}).checkpoint()
-    if solver == "by_joins":
-        products = frame("product_id string, features array<double>", ("p", [1.0]), ("q", [2.0]))
-        salted = by_joins.salt(ratings, "customer_id")
-        result = by_joins.solve_side(salted, "customer_id", products, 1, 0.1)
-    else:
-        products = frame("side string, entity_id string, idx long", ("product", "p", 0))
-        numbered = products.union(buyers.select(F.lit("customer"), "customer_id", "id"))
-        result = weighted.index_ratings(ratings, numbered)
+    products = frame("product_id string, features array<double>", ("p", [1.0]), ("q", [2.0]))
+    salted, penalty = by_joins.salt(ratings, "customer_id"), Penalty(0.1, weighted)
+    result = by_joins.solve_side(salted, "customer_id", products, 1, penalty)
     joins = re.findall(r"(\w*Join\S*) \[product_id", final_plan(result))
     assert set(joins) == {"SortMergeJoin(skew=true)"}
 
+    pieces = by_joins.salt(ratings.union(ratings).union(ratings), "product_id")
+    assert pieces.groupBy("piece").count().agg(F.max("count")).first()[0] < 6000
+    ones = buyers.select("customer_id", F.array(F.lit(1.0)).alias("features"))
+    (solved,) = by_joins.solve_side(pieces, "product_id", ones, 1, penalty).collect()
+    assert solved.features == pytest.approx([1 / 1.1 if weighted else 15_000 / 15_000.1])
+
 
 def test_purchases_reach_shuffled_tiles_without_a_join(spark, hot_key_dir, monkeypatch):
     monkeypatch.setattr(score_tiles, "MAX_BROADCAST_BYTES", 0)
@@ -170,6 +174,22 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_leaving_a_scratch_releases_its_tables_and_nothing_else(spark):
+    def staged(label):
+        table = workspace.stage_as_parquet(spark.range(3), label)
+        return Path(urlparse(table.inputFiles()[0]).path)
+
+    before = staged("before")
+    with pytest.raises(InterruptedError), workspace.scratch(spark):
+        inside = [staged("direct"), *workspace.side_by_side(spark, [lambda: staged("thread")])]
+        with workspace.scratch(spark):
+            nested = staged("nested")
+        assert all(file.exists() for file in inside) and not nested.exists()
+        raise InterruptedError
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and staged("after").parents[1] == before.parents[1]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,74 +2,104 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from tillwise.functions.matrices import best_columns
+from tillwise.functions.matrices import Ranked, best_columns
 
-_CLUSTERING_PASSES = 5
-_CLUSTERING_ROWS = 8192
+_SCORES_AT_ONCE = 1 << 21
+_ROUNDING = 1e-9
 
 
-class Cells:
-    """Vectors grouped by k-means into about the root of their number of cells.
+class Cells(NamedTuple):
+    """Groups of vectors: each one's centre, farthest distance from it, and greatest length."""
 
-    No vector of a cell scores more than its centre does plus the query's length times the cell's
-    radius, nor more than that length times the cell's longest vector.
-    """
+    centres: np.ndarray
+    radii: np.ndarray
+    lengths: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Cells:
+        return Cells(*(column[chosen] for column in self))
 
-    def __init__(self, vectors: np.ndarray) -> None:
-        self._vectors = vectors
-        self._centres = vectors[:: math.isqrt(len(vectors))]
-        for _ in range(_CLUSTERING_PASSES):
-            self._members = self._nearest_to_each_centre()
-            self._centres = np.array([vectors[members].mean(axis=0) for members in self._members])
-        cells = [vectors[members] for members in self._members]
-        self._radii = np.array([_longest(cell - cell.mean(axis=0)) for cell in cells])
-        self._lengths = np.array([_longest(cell) for cell in cells])
-
-    def best_columns(
-        self, queries: np.ndarray, barred: tuple[np.ndarray, np.ndarray], count: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """As `matrices.best_columns`. After its most promising cell, a query visits only those
-        whose bound reaches the last place of its list so far.
+    def ceilings(self, queries: np.ndarray) -> np.ndarray:
+        """Per query and cell, a score that no vector of the cell exceeds.
+
+        None scores more than the centre does plus the query's length times the radius, nor more
+        than that length times the cell's longest vector.
         """
         lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-        reach = lengths * self._lengths
-        bounds = np.minimum(queries @ self._centres.T + lengths * self._radii, reach) + 1e-9 * reach
-        is_barred = np.zeros((len(queries), len(self._vectors)), bool)
-        is_barred[barred] = True
-        values = np.full((len(queries), count), -np.inf)
-        columns = np.zeros(values.shape, int)
-
-        def visit(members: np.ndarray, asking: np.ndarray) -> None:
-            closed = np.nonzero(is_barred[np.ix_(asking, members)])
-            rows, found, ranks, scores = best_columns(
-                queries[asking], self._vectors[members], closed, count
-            )
-            both_values = np.pad(values[asking], ((0, 0), (0, count)), constant_values=-np.inf)
-            both_columns = np.pad(columns[asking], ((0, 0), (0, count)))
-            both_values[rows, -ranks], both_columns[rows, -ranks] = scores, members[found]
-            order = np.lexsort((both_columns, -both_values))[:, :count]
-            values[asking] = np.take_along_axis(both_values, order, axis=1)
-            columns[asking] = np.take_along_axis(both_columns, order, axis=1)
-
-        first = bounds.argmax(axis=1)
-        for cell in np.unique(first):
-            visit(self._members[cell], np.flatnonzero(first == cell))
-        for cell in np.argsort(-bounds.mean(axis=0)):
-            if len(asking := np.flatnonzero((bounds[:, cell] >= values[:, -1]) & (first != cell))):
-                visit(self._members[cell], asking)
-        rows, places = np.nonzero(values > -np.inf)
-        return rows, columns[rows, places], places + 1, values[rows, places]
-
-    def _nearest_to_each_centre(self) -> list[np.ndarray]:
-        handicap = np.square(self._centres).sum(axis=1) / 2
-        chunks = np.array_split(self._vectors, math.ceil(len(self._vectors) / _CLUSTERING_ROWS))
-        cells = np.concatenate([(rows @ self._centres.T - handicap).argmax(1) for rows in chunks])
-        return [np.flatnonzero(cells == cell) for cell in np.unique(cells)]
-
-
-def _longest(vectors: np.ndarray) -> float:
-    return np.linalg.norm(vectors, axis=1).max()
+        around, reach = queries @ self.centres.T + lengths * self.radii, lengths * self.lengths
+        return np.minimum(around, reach) + _ROUNDING * reach
+
+
+def row_slices(rows: int, width: int) -> Iterator[slice]:
+    """Slices of rows that keep a matrix of that width within a few megabytes."""
+    step = max(_SCORES_AT_ONCE // width, 1)
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each vector, the centre at the least distance."""
+    handicap, nearest = np.square(centres).sum(axis=1) / 2, np.empty(len(vectors), np.int32)
+    for some in row_slices(len(vectors), len(centres)):
+        nearest[some] = (vectors[some] @ centres.T - handicap).argmax(axis=1)
+    return nearest
+
+
+def neighbourhoods(centres: np.ndarray, sizes: np.ndarray, limit: int) -> list[np.ndarray]:
+    """Halve the cells along their widest axis until each part is one cell or within ``limit``."""
+    waiting, parts = [np.flatnonzero(sizes)], []
+    while waiting:
+        part = waiting.pop()
+        if len(part) == 1 or sizes[part].sum() <= limit:
+            parts.append(part)
+        else:
+            ordered = part[np.argsort(centres[part, centres[part].var(axis=0).argmax()])]
+            half = np.searchsorted(np.cumsum(sizes[ordered]), sizes[part].sum() / 2)
+            waiting += np.split(ordered, [max(half, 1)])
+    return parts
+
+
+def best_in_cells(
+    queries: np.ndarray,
+    floors: np.ndarray,
+    vectors: np.ndarray,
+    cell_of: np.ndarray,
+    cells: Cells,
+    barred: tuple[np.ndarray, np.ndarray],
+    count: int,
+) -> Ranked:
+    """Like `best_columns`, scoring a cell only for the queries whose list it could improve.
+
+    That takes a ceiling above both the query's floor and the last place of its list so far. Each
+    query begins with the cell whose centre it scores highest.
+    """
+    ceilings, first = cells.ceilings(queries), (queries @ cells.centres.T).argmax(axis=1)
+    values = np.full((len(queries), count), -np.inf)
+    columns = np.zeros(values.shape, int)
+    barred_rows, barred_columns = barred
+    barred_cells = cell_of[barred_columns]
+
+    def score(asking: np.ndarray, cell: int, members: np.ndarray) -> None:
+        here = np.flatnonzero(barred_cells == cell)
+        here = here[np.isin(barred_rows[here], asking)]
+        closed = asking.searchsorted(barred_rows[here]), members.searchsorted(barred_columns[here])
+        rows, found, ranks, scores = best_columns(queries[asking], vectors[members], closed, count)
+        both_values = np.pad(values[asking], ((0, 0), (0, count)), constant_values=-np.inf)
+        both_columns = np.pad(columns[asking], ((0, 0), (0, count)))
+        both_values[rows, -ranks], both_columns[rows, -ranks] = scores, members[found]
+        order = np.lexsort((both_columns, -both_values))[:, :count]
+        values[asking] = np.take_along_axis(both_values, order, axis=1)
+        columns[asking] = np.take_along_axis(both_columns, order, axis=1)
+
+    for is_first in (True, False):
+        for cell in range(len(cells.centres)):
+            is_open = ceilings[:, cell] > np.maximum(values[:, -1], floors)
+            asking = np.flatnonzero(is_open & ((first == cell) == is_first))
+            members = np.flatnonzero(cell_of == cell)
+            for some in row_slices(len(asking), len(members)):
+                score(asking[some], cell, members)
+    rows, places = np.nonzero(values > -np.inf)
+    return Ranked(rows, columns[rows, places], places + 1, values[rows, places])

@@ -2,11 +2,37 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+class Penalty(NamedTuple):
+    """What a regression pays for its squared length: ``strength`` once, or once per example."""
+
+    strength: float
+    per_example: bool = False
+
+    def weights(self, examples: np.ndarray) -> np.ndarray:
+        """How often each regression pays, given its number of examples."""
+        return examples if self.per_example else np.ones_like(examples)
+
+    def squared_length(self, solutions: np.ndarray, examples: np.ndarray) -> float:
+        """The sum that ``strength`` multiplies."""
+        return float(self.weights(examples) @ np.square(solutions).sum(axis=1))
+
+
+class Ranked(NamedTuple):
+    """Entries of a matrix, each with its rank from 1 within its row."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    ranks: np.ndarray
+    values: np.ndarray
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """All numbers of a column of lists, as rows of ``width``."""
     return pc.list_flatten(lists).to_numpy().reshape(-1, width)
@@ -23,7 +49,7 @@ def list_sizes(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
-def ridge_by_group(examples: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
+def ridge_by_group(examples: np.ndarray, sizes: np.ndarray, penalty: Penalty) -> np.ndarray:
     """Solve one ridge regression for each run of ``sizes`` consecutive ``[inputs, target]`` rows.
 
     Groups of equal size are solved together. With fewer rows than inputs, as for most customers,
@@ -36,7 +62,7 @@ def ridge_by_group(examples: np.ndarray, sizes: np.ndarray, penalty: float) -> n
         groups = np.flatnonzero(sizes == size)
         stacked = examples[starts[groups, None] + np.arange(size)]
         inputs, targets = stacked[..., :rank], stacked[..., rank:]
-        ridge = penalty * np.eye(min(size, rank))
+        ridge = penalty.strength * penalty.weights(size) * np.eye(min(size, rank))
         if size < rank:
             solved = inputs.mT @ np.linalg.solve(inputs @ inputs.mT + ridge, targets)
         else:
@@ -53,11 +79,14 @@ def add_moments(moments: np.ndarray, groups: np.ndarray, examples: np.ndarray) -
         moments[group] += rows.T @ rows
 
 
-def ridge_from_moments(moments: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def ridge_from_moments(
+    moments: np.ndarray, sizes: np.ndarray, penalty: Penalty
+) -> tuple[np.ndarray, np.ndarray]:
     """Each group's ridge solution from its `add_moments` total, and its squared error."""
     rank = moments.shape[1] - 1
     gram, cross = moments[:, :rank, :rank], moments[:, :rank, rank:]
-    solutions = np.linalg.solve(gram + penalty * np.eye(rank), cross)
+    ridges = penalty.strength * penalty.weights(sizes)[:, None, None] * np.eye(rank)
+    solutions = np.linalg.solve(gram + ridges, cross)
     explained = solutions.mT @ (2 * cross - gram @ solutions)
     errors = moments[:, rank, rank] - explained[:, 0, 0]
     return solutions[..., 0], np.maximum(errors, 0)
@@ -65,8 +94,8 @@ def ridge_from_moments(moments: np.ndarray, penalty: float) -> tuple[np.ndarray,
 
 def best_columns(
     left: np.ndarray, right: np.ndarray, barred: tuple[np.ndarray, np.ndarray], count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column, rank and value of the ``count`` largest entries per row of ``left @ right.T``.
+) -> Ranked:
+    """The ``count`` largest entries per row of ``left @ right.T``.
 
     ``barred`` entries are never chosen, and ties go to the lowest column. The matrix product only
     finds the contenders, since its last digits vary with the shape of the batch. They are then
@@ -86,4 +115,4 @@ def best_columns(
     order = np.lexsort((columns, -values, rows))
     ranks = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
     chosen = order[ranks <= count]
-    return rows[chosen], columns[chosen], ranks[ranks <= count], values[chosen]
+    return Ranked(rows[chosen], columns[chosen], ranks[ranks <= count], values[chosen])

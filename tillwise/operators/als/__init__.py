@@ -1,9 +1,9 @@
 """Alternating least squares (ALS) on the observed purchases.
 
 Each epoch sets every customer's vector, then every product's, to the ridge regression of its
-ratings on the other side's vectors. The penalty is the same for every vector. MLlib's ALS scales it
-by the number of ratings, takes no starting vectors and reports no loss, so it fits another model;
-`weighted` offers that one.
+ratings on the other side's vectors. The penalty is the same for every vector, or grows with its
+number of ratings. MLlib's ALS fits only the second kind, takes no starting vectors, reports no loss
+and solves a best seller from all its ratings in one task.
 
 `training` is the way in. It picks one of two plans with the same result: `by_broadcast` while the
 catalogue is small enough for every task to hold, and `by_joins` beyond that.

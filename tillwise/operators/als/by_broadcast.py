@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import collect_sparse
 from tillwise.functions.matrices import (
+    Penalty,
     add_moments,
     list_sizes,
     ridge_by_group,
@@ -53,7 +54,7 @@ def fits(product_count: int, rank: int) -> bool:
 def alternate(
     ratings: DataFrame, pair_count: int, start: DataFrame, settings: RecommenderSettings
 ) -> tuple[FactorModel, list[EpochLoss]]:
-    """Run the epochs from ``start``, which has a vector for exactly the rated products."""
+    """Run the epochs from ``start``, which has each rated product's vector and ``ratings``."""
     spark = ratings.sparkSession
     catalogue = start.toArrow().sort_by("product_id")
     ids, vectors = catalogue["product_id"], to_matrix(catalogue["features"], settings.rank)
@@ -71,15 +72,16 @@ def alternate(
         .toDF("customer_id", "slots", "ratings")
     ).persist()
 
-    losses = []
+    penalty = Penalty(settings.penalty, settings.weighted_penalty)
+    buyers, losses = catalogue["ratings"].to_numpy(), []
     for epoch in range(1, settings.epochs + 1):
         shared = spark.sparkContext.broadcast(vectors)
-        vectors, loss = _run_epoch(baskets, shared, solvers, settings)
+        vectors, loss = _run_epoch(baskets, shared, buyers, solvers, penalty)
         losses.append(loss)
         if epoch < settings.epochs:
             shared.destroy()
 
-    last_half_epoch = partial(_customer_vectors, shared, settings.penalty)
+    last_half_epoch = partial(_customer_vectors, shared, penalty)
     customers = checkpoint(baskets.mapInArrow(last_half_epoch, SCHEMAS["customer_factors"]))
     baskets.unpersist()
     products = spark.createDataFrame(pa.table({"product_id": ids, "features": to_lists(vectors)}))
@@ -87,24 +89,25 @@ def alternate(
 
 
 def _run_epoch(
-    baskets: DataFrame, products: Broadcast, solvers: int, settings: RecommenderSettings
+    baskets: DataFrame, products: Broadcast, buyers: np.ndarray, solvers: int, penalty: Penalty
 ) -> tuple[np.ndarray, EpochLoss]:
+    rank = products.value.shape[1]
     solved = (
         baskets.drop("customer_id")
         .mapInArrow(
-            partial(_product_moments, products, settings.penalty),
+            partial(_product_moments, products, penalty),
             "slab bigint, moments binary, customer_length double",
         )
         .repartition(solvers, "slab")
         .mapInArrow(
-            partial(_solve_products, settings.rank, settings.penalty),
+            partial(_solve_products, rank, buyers, penalty),
             "slab bigint, vectors array<double>, squared_error double, squared_length double",
         )
         .toArrow()
         .sort_by("slab")
     )
     loss = EpochLoss(*(sum(solved[name].to_pylist()) for name in EpochLoss._fields))
-    return to_matrix(solved["vectors"], settings.rank), loss
+    return to_matrix(solved["vectors"], rank), loss
 
 
 class _SolvedBaskets(NamedTuple):
@@ -116,7 +119,7 @@ class _SolvedBaskets(NamedTuple):
 
 
 def _solve_baskets(
-    products: np.ndarray, penalty: float, batches: Iterator[pa.RecordBatch]
+    products: np.ndarray, penalty: Penalty, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[_SolvedBaskets]:
     """Solve the customers of a partition, a bounded number of ratings at a time."""
     for batch in batches:
@@ -130,7 +133,7 @@ def _solve_baskets(
 
 
 def _customer_vectors(
-    products: Broadcast, penalty: float, batches: Iterator[pa.RecordBatch]
+    products: Broadcast, penalty: Penalty, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for solved in _solve_baskets(products.value, penalty, batches):
         yield pa.record_batch(
@@ -139,7 +142,7 @@ def _customer_vectors(
 
 
 def _product_moments(
-    products: Broadcast, penalty: float, batches: Iterator[pa.RecordBatch]
+    products: Broadcast, penalty: Penalty, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A partition's share of every product's regression, in slabs of a few products."""
     count, rank = products.value.shape
@@ -149,7 +152,7 @@ def _product_moments(
         buyers = np.repeat(solved.vectors, solved.sizes, axis=0)
         add_moments(moments, solved.slots, np.column_stack([buyers, solved.ratings]))
         bought[solved.slots] = True
-        customer_length += float(np.square(solved.vectors).sum())
+        customer_length += penalty.squared_length(solved.vectors, solved.sizes)
 
     # The sums are symmetric, so one half is sent, and nothing for products without a buyer here.
     halves = moments[:, *np.triu_indices(rank + 1)]
@@ -165,7 +168,7 @@ def _product_moments(
 
 
 def _solve_products(
-    rank: int, penalty: float, batches: Iterator[pa.RecordBatch]
+    rank: int, buyers: np.ndarray, penalty: Penalty, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Add up the shares of each slab as they stream by, then solve its products."""
     moments: dict[int, np.ndarray] = defaultdict(float)
@@ -180,12 +183,13 @@ def _solve_products(
         halves = summed.reshape(-1, len(rows))
         whole = np.empty((len(halves), rank + 1, rank + 1))
         whole[:, rows, columns] = whole[:, columns, rows] = halves
-        vectors, errors = ridge_from_moments(whole, penalty)
+        sizes = buyers[slab * _SLAB_PRODUCTS :][: len(whole)]
+        vectors, errors = ridge_from_moments(whole, sizes, penalty)
         yield pa.record_batch(
             {
                 "slab": [slab],
                 "vectors": [vectors.ravel()],
                 "squared_error": [errors.sum()],
-                "squared_length": [lengths[slab] + np.square(vectors).sum()],
+                "squared_length": [lengths[slab] + penalty.squared_length(vectors, sizes)],
             }
         )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import collect_sparse
 from tillwise.functions.matrices import (
+    Penalty,
     list_sizes,
     ridge_by_group,
     ridge_from_moments,
@@ -37,21 +38,23 @@ def alternate(
 ) -> tuple[FactorModel, list[EpochLoss]]:
     """Run the epochs from ``start``, which has a vector for every rated product."""
     salted = {key: salt(ratings, key) for key in PAIR}
+    penalty = Penalty(settings.penalty, settings.weighted_penalty)
+    squares = F.aggregate("features", F.lit(0.0), lambda so_far, value: so_far + value * value)
+    length = F.sum(squares * (F.col("ratings") if penalty.per_example else 1))
 
     def half_epoch(key: str, fixed: DataFrame) -> DataFrame:
         # A checkpoint's size is only a guess to Spark, so it must not decide to broadcast one.
-        fixed = fixed.hint("merge")
-        return checkpoint(solve_side(salted[key], key, fixed, settings.rank, settings.penalty))
+        fixed = fixed.select(_OTHER_SIDE[key], "features").hint("merge")
+        return checkpoint(solve_side(salted[key], key, fixed, settings.rank, penalty))
 
     products, losses = checkpoint(start), []
     for _ in range(settings.epochs):
-        customers = half_epoch("customer_id", products).select("customer_id", "features")
-        solved = half_epoch("product_id", customers)
-        products = solved.select("product_id", "features")
-        model = FactorModel(customers, products)
-        squared_error = solved.agg(F.sum("squared_error")).first()[0]
-        losses.append(EpochLoss(squared_error, model.squared_length()))
-    return model, losses
+        customers = half_epoch("customer_id", products)
+        products = half_epoch("product_id", customers)
+        squared_error, product_length = products.agg(F.sum("squared_error"), length).first()
+        losses.append(EpochLoss(squared_error, customers.agg(length).first()[0] + product_length))
+    sides = (side.select(key, "features") for side, key in zip((customers, products), PAIR))
+    return FactorModel(*sides), losses
 
 
 def salt(ratings: DataFrame, key: str) -> DataFrame:
@@ -66,7 +69,7 @@ def salt(ratings: DataFrame, key: str) -> DataFrame:
 
 
 def solve_side(
-    salted: DataFrame, key: str, fixed: DataFrame, rank: int, penalty: float
+    salted: DataFrame, key: str, fixed: DataFrame, rank: int, penalty: Penalty
 ) -> DataFrame:
     """Solve each id of ``key`` against the other side's ``fixed`` vectors.
 
@@ -87,9 +90,9 @@ def solve_side(
         return pa.array([(matrix.T @ matrix).ravel() for matrix in matrices])
 
     @F.arrow_udf(_SOLUTION)
-    def solve_moments(moments: pa.Array) -> pa.Array:
+    def solve_moments(moments: pa.Array, sizes: pa.Array) -> pa.Array:
         stacked = to_matrix(moments, width).reshape(-1, width, width)
-        return _solutions(*ridge_from_moments(stacked, penalty))
+        return _solutions(*ridge_from_moments(stacked, sizes.to_numpy(), penalty))
 
     example = F.concat("features", F.array("interaction"))
     pieces = (
@@ -105,7 +108,7 @@ def solve_side(
         .agg(F.sum("ratings").alias("ratings"), F.sum("moment").alias("moment"))
         .groupBy(key, "ratings")
         .agg(collect_sparse("place", "moment").alias("moments"))
-        .select(key, "ratings", solve_moments("moments.value"))
+        .select(key, "ratings", solve_moments("moments.value", "ratings"))
     )
     solved = whole.union(rejoined).toDF(key, "ratings", "solution")
     return solved.select(key, "ratings", "solution.*")

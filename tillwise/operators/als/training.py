@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import normal_vector
+from tillwise.functions.matrices import Penalty
 from tillwise.operators.als import by_broadcast, by_joins
 from tillwise.operators.factors import EpochLoss, FactorModel
 from tillwise.operators.interactions import PAIR
@@ -70,7 +71,7 @@ def train_als(
         checkpoint(start("customer_id").join(fit.model.customers, "customer_id", "left_anti")),
         checkpoint(products.join(fit.model.products, "product_id", "left_anti")),
     )
-    idle_length = idle.squared_length()
+    idle_length = 0.0 if settings.weighted_penalty else idle.squared_length()
     model = FactorModel(
         fit.model.customers.unionByName(idle.customers),
         fit.model.products.unionByName(idle.products),
@@ -88,13 +89,14 @@ def refine_als(ratings: DataFrame, products: DataFrame, settings: RecommenderSet
     pair_count, product_count = ratings.agg(F.count("*"), F.count_distinct("product_id")).first()
     zeros = F.array_repeat(F.lit(0.0), settings.rank)
     start = (
-        ratings.select("product_id")
-        .distinct()
+        ratings.groupBy("product_id")
+        .agg(F.count("*").alias("ratings"))
         .join(products, "product_id", "left")
-        .select("product_id", F.coalesce("features", zeros).alias("features"))
+        .select("product_id", "ratings", F.coalesce("features", zeros).alias("features"))
     )
     if pair_count == 0:
-        model = FactorModel(start.toDF("customer_id", "features"), start)
+        nothing = start.drop("ratings")
+        model = FactorModel(nothing.toDF("customer_id", "features"), nothing)
         losses = [EpochLoss(0.0, 0.0)] * settings.epochs
     elif by_broadcast.fits(product_count, settings.rank):
         model, losses = by_broadcast.alternate(ratings, pair_count, start, settings)
@@ -108,7 +110,8 @@ def fold_in_customers(ratings: DataFrame, model: FactorModel, penalty: float) ->
     """Vectors for the customers that the model lacks, from their ratings of products it knows."""
     newcomers = ratings.join(model.customers, "customer_id", "left_anti")
     salted = by_joins.salt(checkpoint(newcomers), "customer_id")
-    solved = by_joins.solve_side(salted, "customer_id", model.products, model.rank, penalty)
+    plain = Penalty(penalty)
+    solved = by_joins.solve_side(salted, "customer_id", model.products, model.rank, plain)
     cleaned = F.transform(
         "features", lambda value: F.when(F.abs(value) > _ROUNDING_NOISE, value).otherwise(0.0)
     )

@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import dot_product
 from tillwise.functions.columns import or_zero, total
-from tillwise.operators.interactions import PAIR
 from tillwise.sources.files import child_path
 from tillwise.sources.tables import RetailTables
-from tillwise.workspace import checkpoint
 
 
 class EpochLoss(NamedTuple):
@@ -67,16 +65,6 @@ class FactorModel:
         """The same model for just the customers that appear in ``wanted``."""
         return FactorModel(self.customers.join(wanted, "customer_id", "left_semi"), self.products)
 
-    def covering(self, pairs: DataFrame, rank: int) -> FactorModel:
-        """The model with a vector for exactly the ids in ``pairs``: zeros where it had none."""
-        vector = F.coalesce("features", F.array_repeat(F.lit(0.0), rank))
-
-        def filled(known: DataFrame, key: str) -> DataFrame:
-            wanted = pairs.select(key).distinct()
-            return checkpoint(wanted.join(known, key, "left").withColumn("features", vector))
-
-        return FactorModel(*map(filled, (self.customers, self.products), PAIR))
-
     def vectors(self) -> DataFrame:
         """Both tables in one: ``(side, entity_id, features)``."""
         customers = self.customers.select(F.lit("customer"), "customer_id", "features")

@@ -7,16 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.cells import Cells
-from tillwise.functions.matrices import best_columns
+from tillwise.functions.matrices import Ranked, best_columns
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.histogram import BIN_COUNT, EqualWidthBins
 from tillwise.operators.ordering import number_rows
-from tillwise.operators.score_tiles import Tile, TileFunction, fits_broadcast, map_tiles
+from tillwise.operators.score_tiles import Tile, fits_broadcast, map_tiles
 from tillwise.settings import TOP_K
 from tillwise.workspace import as_lookup
 
-_RANKED_SCHEMA = "customer_id string, rank int, product_id string, raw_score double"
+RANKED_SCHEMA = "customer_id string, rank int, product_id string, raw_score double"
 
 
 def score_all_pairs(model: FactorModel) -> DataFrame:
@@ -62,27 +61,11 @@ def recommend_top_k(model: FactorModel, bought: DataFrame | None, k: int = TOP_K
     """
 
     def search(tile: Tile) -> pa.RecordBatch:
-        matrices = tile.customers.matrix, tile.products.matrix
-        return _ranked(tile, *best_columns(*matrices, tile.excluded, k))
+        best = best_columns(tile.customers.matrix, tile.products.matrix, tile.excluded, k)
+        return named_lists(tile.customers.ids, tile.products.ids, best)
 
-    return _best_of_tiles(model, search, bought, k)
-
-
-def approx_recommend_top_k(model: FactorModel, bought: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The lists of `recommend_top_k`, scoring only the promising part of the catalogue.
-
-    Each task clusters its products into cells, and a customer passes over every cell that provably
-    cannot improve their list. The more clustered the catalogue, the less of it is scored.
-    """
-    clustered, cells = None, None
-
-    def search(tile: Tile) -> pa.RecordBatch:
-        nonlocal clustered, cells
-        if clustered is not tile.products:
-            clustered, cells = tile.products, Cells(tile.products.matrix)
-        return _ranked(tile, *cells.best_columns(tile.customers.matrix, tile.excluded, k))
-
-    return _best_of_tiles(model, search, bought, k)
+    lists = map_tiles(model, search, RANKED_SCHEMA, bought)
+    return lists if fits_broadcast(model) else best_of_lists(lists, k)
 
 
 def best_sellers_top_k(customers: DataFrame, bought: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -106,24 +89,19 @@ def best_sellers_top_k(customers: DataFrame, bought: DataFrame, k: int = TOP_K)
     )
 
 
-def _ranked(
-    tile: Tile, rows: np.ndarray, columns: np.ndarray, ranks: np.ndarray, scores: np.ndarray
-) -> pa.RecordBatch:
+def named_lists(customers: pa.Array, products: pa.Array, best: Ranked) -> pa.RecordBatch:
+    """Inside a task: ranked places of a score matrix as rows of `RANKED_SCHEMA`."""
     return pa.record_batch(
         {
-            "customer_id": tile.customers.ids.take(rows),
-            "rank": ranks.astype(np.int32),
-            "product_id": tile.products.ids.take(columns),
-            "raw_score": scores,
+            "customer_id": customers.take(best.rows),
+            "rank": best.ranks.astype(np.int32),
+            "product_id": products.take(best.columns),
+            "raw_score": best.values,
         }
     )
 
 
-def _best_of_tiles(
-    model: FactorModel, search: TileFunction, bought: DataFrame | None, k: int
-) -> DataFrame:
-    lists = map_tiles(model, search, _RANKED_SCHEMA, bought)
-    if fits_broadcast(model):
-        return lists
+def best_of_lists(lists: DataFrame, k: int) -> DataFrame:
+    """One list per customer from their lists of several parts of the catalogue."""
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("raw_score"), "product_id")
     return lists.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)

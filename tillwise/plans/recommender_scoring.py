@@ -1,10 +1,15 @@
-"""Using a saved recommender, whose two factor tables lie beside the retail tables."""
+"""Using a saved recommender.
+
+Its two factor tables lie in ``model_dir``, such as the folder of a model version, or by default
+beside the retail tables.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import offers, recommend
+from tillwise.operators.catalogue_index import CatalogueIndex
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.interactions import PAIR, hold_out_recent
 from tillwise.operators.ranking_metrics import evaluate_best_sellers, evaluate_recommender
@@ -23,44 +28,51 @@ def saved_model_scoring_job(
     return FactorModel.load(spark, model_dir or data_dir).score(requests)
 
 
-def saved_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_loss(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How well the saved recommender reproduces current purchases: the sign to refit it."""
-    return FactorModel.load(spark, data_dir).loss(interactions(spark, data_dir))
+    return FactorModel.load(spark, model_dir or data_dir).loss(interactions(spark, data_dir))
 
 
-def score_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_all_pairs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The score of every customer for every product."""
-    return recommend.score_all_pairs(FactorModel.load(spark, data_dir))
+    return recommend.score_all_pairs(FactorModel.load(spark, model_dir or data_dir))
 
 
-def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_histogram(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The scores of all customers for all products, in 60 bins."""
-    return recommend.score_histogram(FactorModel.load(spark, data_dir))
+    return recommend.score_histogram(FactorModel.load(spark, model_dir or data_dir))
 
 
-def recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_top_k(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The five best-scoring products that each customer has not bought."""
-    model = FactorModel.load(spark, data_dir)
+    model = FactorModel.load(spark, model_dir or data_dir)
     return recommend.recommend_top_k(model, interactions(spark, data_dir))
 
 
-def approx_recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_recommend_top_k(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The five best unbought products, found without scoring the whole catalogue."""
-    model = FactorModel.load(spark, data_dir)
-    return recommend.approx_recommend_top_k(model, interactions(spark, data_dir))
+    model = FactorModel.load(spark, model_dir or data_dir)
+    return CatalogueIndex.build(model).top_k(model.customers, interactions(spark, data_dir))
 
 
-def recommend_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_promotions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The top-5 lists as named offers, with every running or upcoming promotion."""
-    lists = recommend_top_k(spark, data_dir)
+    lists = recommend_top_k(spark, data_dir, model_dir)
     offered = offers.promotion_offers(lists, open_promotions(spark, data_dir))
     return offers.add_product_names(offered, RetailTables(spark, data_dir).products)
 
 
-def saved_model_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_ranking_metrics(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The top-5 lists judged by the products that customers first bought in the last 60 days."""
     split = hold_out_recent(RetailTables(spark, data_dir).sales, TEST_DAYS)
-    return evaluate_recommender(FactorModel.load(spark, data_dir), split).drop("held_out_pairs")
+    model = FactorModel.load(spark, model_dir or data_dir)
+    return evaluate_recommender(model, split).drop("held_out_pairs")
 
 
 def popularity_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,16 +82,20 @@ def popularity_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_best_sellers(tables.load("customer_factors"), split).drop("held_out_pairs")
 
 
-def margin_protected_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_protected_offers(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The top-5 lists with their deepest discounts, withheld from loyal full-price customers."""
     return offers.margin_protected_offers(
-        recommend_top_k(spark, data_dir),
+        recommend_top_k(spark, data_dir, model_dir),
         open_promotions(spark, data_dir),
         customer_segments(RetailTables(spark, data_dir).sales),
     )
 
 
-def campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_audience(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The offers and customers that the top-5 lists give each running or upcoming campaign."""
-    lists = recommend_top_k(spark, data_dir)
+    lists = recommend_top_k(spark, data_dir, model_dir)
     return offers.campaign_audience(lists, open_promotions(spark, data_dir))

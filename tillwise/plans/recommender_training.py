@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import last_sale_date
 from tillwise.operators import interactions as purchases
 from tillwise.operators.als import training as als
-from tillwise.operators.als.weighted import train_weighted_als
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.interactions import PAIR
 from tillwise.operators.offers import add_product_names, promotion_offers
@@ -28,6 +27,7 @@ from tillwise.workspace import checkpoint, local_frame, side_by_side
 
 RECOMMENDER_JOB = "promotion_recommendations"
 SELECTION_JOB = "recommender_selection"
+RECOMMENDER = "recommender"
 WARM_START_EPOCHS = 5
 CANDIDATE_SETTINGS = tuple(
     RecommenderSettings(rank=rank, penalty=penalty) for rank in (30, 10) for penalty in (0.1, 1.0)
@@ -73,7 +73,10 @@ def publish_recommendations(
     settings: RecommenderSettings = RecommenderSettings(),
     quantiles: int = RFM_QUANTILES,
 ) -> DataFrame:
-    """Train, evaluate and save the recommender; publish offers and segments; log the run."""
+    """Train, evaluate and save the recommender; publish offers and segments; log the run.
+
+    The model becomes the next version and, since its offers are now out, the one in service.
+    """
     run = outputs.start_run(RECOMMENDER_JOB)
     study = RecommenderStudy.fit(tables.sales, settings)
     study.training.model.save(run.model_folder)
@@ -92,6 +95,8 @@ def publish_recommendations(
 
     figures = kept["metrics"].first().asDict() | kept["matrix_size"].first().asDict()
     run.finish(asdict(settings), figures | {"final_training_mse": study.training.final_mse})
+    versions = outputs.model_versions(RECOMMENDER)
+    versions.put_in_service(versions.register(run))
     return kept["offers"]
 
 
@@ -132,7 +137,7 @@ def recommender_selection_job(
 
     runs, results = zip(*side_by_side(spark, (partial(try_out, each) for each in candidates)))
     best = max(range(len(runs)), key=lambda place: results[place]["ndcg_at_k"])
-    versions = outputs.model_versions(SELECTION_JOB)
+    versions = outputs.model_versions(RECOMMENDER)
     numbers = [versions.register(run) for run in runs]
     versions.put_in_service(numbers[best])
     rows = [
@@ -187,25 +192,28 @@ def als_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_all_purchases(spark, data_dir).loss_curve()
 
 
-def als_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_holdout_metrics(
+    spark: SparkSession, data_dir: str, settings: RecommenderSettings = RecommenderSettings()
+) -> DataFrame:
     """Train on four fifths of the purchases and judge the top-5 lists by the rest."""
-    return RecommenderStudy.fit(RetailTables(spark, data_dir).sales).metrics()
+    return RecommenderStudy.fit(RetailTables(spark, data_dir).sales, settings).metrics()
 
 
 def weighted_als_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same hold-out test for MLlib's ALS, whose penalty grows with the number of ratings."""
-    settings = RecommenderSettings()
-    totals = checkpoint(purchases.pair_totals(RetailTables(spark, data_dir).sales))
-    split = purchases.hold_out_at_random(purchases.interactions(totals), settings)
-    model = train_weighted_als(split.where(F.col("is_test") == 0), settings)
-    return evaluate_recommender(model.covering(totals, settings.rank), split)
+    """The same hold-out test with a penalty that grows with each vector's number of ratings."""
+    return als_holdout_metrics(spark, data_dir, RecommenderSettings(weighted_penalty=True))
+
+
+def refresh(saved: FactorModel, bought: DataFrame) -> als.AlsFit:
+    """A few more epochs on the ``bought`` pairs, from a saved model's product vectors."""
+    rank = saved.rank or RecommenderSettings.rank
+    return als.refine_als(bought, saved.products, RecommenderSettings(rank, WARM_START_EPOCHS))
 
 
-def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_warm_start(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Refresh the saved recommender with five epochs on current sales."""
-    saved = FactorModel.load(spark, data_dir)
-    settings = RecommenderSettings(epochs=WARM_START_EPOCHS)
-    return als.refine_als(interactions(spark, data_dir), saved.products, settings).model.vectors()
+    saved = FactorModel.load(spark, model_dir or data_dir)
+    return refresh(saved, interactions(spark, data_dir)).model.vectors()
 
 
 def fold_in_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,11 @@ class DemandSettings:
 
 @dataclass(frozen=True)
 class RecommenderSettings:
-    """Matrix factorisation, its hold-out test and the length of the offer lists."""
+    """Matrix factorisation, its hold-out test and the length of the offer lists.
+
+    With ``weighted_penalty``, a vector pays ``penalty`` once for each of its ratings (Zhou et al.,
+    2008). That fits the known purchases more loosely, and often ranks new ones better.
+    """
 
     rank: int = 30
     epochs: int = 50
@@ -84,6 +88,7 @@ class RecommenderSettings:
     holdout_percent: int = 20
     top_k: int = TOP_K
     seed: int = SEED
+    weighted_penalty: bool = False
 
     def __post_init__(self) -> None:
         _require_positive(self, "rank", "epochs", "penalty", "top_k")

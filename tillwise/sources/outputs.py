@@ -5,7 +5,7 @@ Below an output folder:
 * ``tables/<name>.csv``: the published tables, replaced by each run;
 * ``runs/<job>/<run id>/``: the model and diagnostic tables of each run, never changed afterwards;
 * ``run_log/<job>/<run id>.json``: the parameters and metrics of each run that finished;
-* ``models/<job>/``: which runs are numbered model versions, and which version is in service.
+* ``models/<model>/``: which runs made its numbered versions, and which version is in service.
 """
 
 from __future__ import annotations
@@ -70,8 +70,8 @@ class Outputs:
             raise FileNotFoundError(f"No run of {job} has finished in {self.folder}")
         return self.path("runs", job, finished[-1].removesuffix(".json"), "model")
 
-    def model_versions(self, job: str) -> ModelVersions:
-        return ModelVersions(self, job)
+    def model_versions(self, model: str) -> ModelVersions:
+        return ModelVersions(self, model)
 
     def run_log(self) -> DataFrame:
         """One row per finished run of any job, for comparing parameters and metrics."""
@@ -120,30 +120,33 @@ class JobRun:
 
 
 class ModelVersions:
-    """The numbered models of a job, and the history of which one was in service."""
+    """The numbered versions of a model, from any job, and the history of which was in service."""
 
-    def __init__(self, outputs: Outputs, job: str) -> None:
-        self._runs = outputs.path("runs", job)
-        self._versions = Journal(outputs.spark, outputs.path("models", job, "versions"))
-        self._service = Journal(outputs.spark, outputs.path("models", job, "in_service"))
+    def __init__(self, outputs: Outputs, model: str) -> None:
+        self._outputs, self._model = outputs, model
+        self._versions = Journal(outputs.spark, outputs.path("models", model, "versions"))
+        self._service = Journal(outputs.spark, outputs.path("models", model, "in_service"))
 
     def register(self, run: JobRun) -> int:
         """Give the model of a run the next version number."""
-        return self._versions.append({"run_id": run.run_id})
+        return self._versions.append({"job": run.job, "run_id": run.run_id})
 
     def put_in_service(self, version: int) -> None:
-        """Serve a version from now on. Naming an earlier one rolls back."""
-        self._service.append(self._number(version))
+        """Serve a version from now on. Naming an earlier one rolls back; no version is touched."""
+        self._service.append(self.number(version))
 
     def folder(self, version: int | str = "serving") -> str:
-        """Where a model is saved: the ``latest``, the ``serving`` one, or one by its number."""
-        return child_path(self._runs, self._versions.read(self._number(version))["run_id"], "model")
+        """Where the model of a version is saved."""
+        run = self._versions.read(self.number(version))
+        return self._outputs.path("runs", run["job"], run["run_id"], "model")
 
-    def _number(self, version: int | str) -> int:
+    def number(self, version: int | str = "serving") -> int:
+        """Which version is the ``latest`` or the ``serving`` one. A number stands for itself."""
         latest = len(self._versions)
-        number = {"latest": latest, "serving": self._service.last() or 0}.get(version, version)
-        if not 1 <= int(number) <= latest:
-            raise FileNotFoundError(f"There is no model version {version!r} for {self._runs}")
+        number = str({"latest": latest, "serving": self._service.last()}.get(version, version))
+        if not (number.isdecimal() and 1 <= int(number) <= latest):
+            place = self._outputs.folder
+            raise FileNotFoundError(f"There is no {self._model} version {version!r} in {place}")
         return int(number)
 
 
