@@ -8,8 +8,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tests.comparison import assert_matches_sql, rows_of, run_sql
+from tests.comparison import assert_matches_sql, assert_same_table, rows_of, run_sql
 from tests.sample_tables import awkward_tables, write_tables
+from tests.test_boosting import counted_smallest_leaves
 from tillwise.operators import demand_model
 from tillwise.operators.demand_features import DemandInputs, demand_features
 from tillwise.operators.demand_model import DemandModel
@@ -162,6 +163,21 @@ def test_a_reloaded_model_predicts_the_same(spark, study, medium_dir, tmp_path):
     assert rows_of(reloaded.predict(rows)) == rows_of(study.model.predict(rows))
 
 
+@pytest.mark.parametrize(
+    "query, own",
+    [
+        (forecasting.demand_model_metrics, DemandStudy.metrics),
+        (forecasting.demand_forecast_backtest, DemandStudy.backtest),
+        (forecasting.demand_feature_importance, lambda study: study.model.feature_importance()),
+    ],
+    ids=["metrics", "backtest", "importance"],
+)
+def test_queries_take_a_saved_model(spark, study, medium_dir, tmp_path, monkeypatch, query, own):
+    study.model.save(str(tmp_path))
+    monkeypatch.delattr(DemandModel, "fit")
+    assert_same_table(query(spark, medium_dir, str(tmp_path)).toArrow(), own(study).toArrow())
+
+
 def test_neither_later_sales_nor_row_order_change_the_backtest(spark, awkward_dir, tmp_path):
     settings = DemandSettings(boosting=BoostingSettings(max_trees=4))
     original = DemandStudy.fit(RetailTables(spark, awkward_dir), settings)
@@ -198,7 +214,7 @@ def test_features_are_not_shuffled_and_every_leaf_has_twenty_rows(spark, small_d
     is_train = plan_time_split(selling_pairs(inputs.sales), inputs.span).label() == "train"
     train = model.codes.apply(demand_features(inputs).where(is_train))
     features = model.codes.feature_array(model.feature_names, -1.0)
-    assert min(model.trees.smallest_leaves(train, features)) >= 20
+    assert min(counted_smallest_leaves(model.trees, train, features)) >= 20
 
 
 def test_the_trees_do_not_depend_on_the_number_of_cores(spark, medium_dir, tmp_path):

@@ -78,6 +78,12 @@ def test_the_published_offers_are_those_of_the_saved_model(outputs, retrained_di
     assert_matches_sql(offers.fillna({"product_id": ""}), expected, retrained_dir)
 
 
+@pytest.mark.usefixtures("counts")
+def test_the_model_behind_the_published_offers_is_in_service(outputs):
+    serving = outputs.model_versions("recommender").folder()
+    assert serving == outputs.latest_model_folder("promotion_recommendations")
+
+
 @pytest.mark.usefixtures("counts")
 def test_each_job_keeps_its_model_diagnostics_parameters_and_metrics(outputs, output_dir):
     def kept(job):
@@ -224,7 +230,7 @@ def test_the_best_recommender_is_served_and_can_be_rolled_back(spark, awkward_di
     assert Outputs(spark, folder).run_log().count() == 2
 
     def rank_of(version):
-        versions = Outputs(spark, folder).model_versions("recommender_selection")
+        versions = Outputs(spark, folder).model_versions("recommender")
         return FactorModel.load(spark, versions.folder(version)).rank
 
     assert [rank_of(1), rank_of("latest"), rank_of("serving")] == [2, 4, best.n_factors]

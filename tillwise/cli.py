@@ -18,16 +18,18 @@ from tillwise.plans import (
     nightly,
     preparation,
     recommender_scoring,
+    recommender_serving,
     recommender_training,
     trade,
 )
-from tillwise.plans.demand_study import publish_saved_model_forecast
+from tillwise.plans.demand_evaluation import evaluate_saved_model
+from tillwise.plans.demand_study import DEMAND_JOB, publish_saved_model_forecast
 from tillwise.session import build_session
-from tillwise.settings import HORIZON_DAYS, overridden
+from tillwise.settings import HORIZON_DAYS, TEST_DAYS, overridden
 from tillwise.sources.outputs import OUTPUT_ROOT_SETTING, Outputs
 from tillwise.sources.tables import FILE_FORMATS, RetailTables, TableFolder
 from tillwise.streaming import jobs
-from tillwise.workspace import local_frame
+from tillwise.workspace import local_frame, scratch
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +42,7 @@ _QUERY_MODULES = (
     customers,
     recommender_training,
     recommender_scoring,
+    recommender_serving,
     trade,
     jobs,
     nightly,
@@ -70,11 +73,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
-        result = arguments.run(build_session(dict(arguments.conf)), arguments)
-        if arguments.save:
-            result.write.parquet(arguments.save)
-        else:
-            result.show(truncate=False)
+        with scratch(spark := build_session(dict(arguments.conf))):
+            result = arguments.run(spark, arguments)
+            if arguments.save:
+                result.write.parquet(arguments.save)
+            else:
+                result.show(truncate=False)
     except Exception:
         logger.exception("%s failed", arguments.command)
         return 1
@@ -92,10 +96,22 @@ def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return publish_saved_model_forecast(tables, outputs, arguments.horizon_days)
 
 
+def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    tables, outputs = RetailTables(spark, _data(arguments)), Outputs(spark, arguments.output_dir)
+    model_dir = arguments.model_dir or outputs.latest_model_folder(DEMAND_JOB)
+    return evaluate_saved_model(tables, outputs, model_dir, arguments.days).orderBy("week")
+
+
+def _offers(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    tables, outputs = RetailTables(spark, _data(arguments)), Outputs(spark, arguments.output_dir)
+    models_dir = arguments.models_dir or outputs.folder
+    return recommender_serving.publish_offers(tables, outputs, models_dir, arguments.version)
+
+
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     outputs = Outputs(spark, arguments.output_dir)
     if arguments.version:
-        versions = outputs.model_versions(recommender_training.SELECTION_JOB)
+        versions = outputs.model_versions(recommender_training.RECOMMENDER)
         model_dir = versions.folder(arguments.version)
     else:
         model_dir = outputs.latest_model_folder(recommender_training.RECOMMENDER_JOB)
@@ -104,7 +120,7 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _serve(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     outputs = Outputs(spark, arguments.output_dir)
-    versions = outputs.model_versions(recommender_training.SELECTION_JOB)
+    versions = outputs.model_versions(recommender_training.RECOMMENDER)
     versions.put_in_service(arguments.version)
     return local_frame(spark, [(arguments.version, versions.folder())], "version int, model string")
 
@@ -185,6 +201,14 @@ def _parser() -> argparse.ArgumentParser:
     forecast = command("forecast", _forecast, "forecast with the latest model", folders, layout)
     forecast.add_argument("--horizon-days", type=int, default=HORIZON_DAYS)
 
+    evaluate = command("evaluate", _evaluate, "judge a saved demand model", folders, layout)
+    evaluate.add_argument("--model-dir", help="a saved demand model; else the latest one")
+    evaluate.add_argument("--days", type=int, default=TEST_DAYS, help="how many recent days count")
+
+    offers = command("offers", _offers, "publish offers from a saved recommender", folders, layout)
+    offers.add_argument("--version", default="serving", help="latest, serving or a number")
+    offers.add_argument("--models-dir", help="where the versions are saved; else output_dir")
+
     score = command("score", _score, "score requests with a saved recommender", folders, layout)
     score.add_argument("--version", help="latest, serving or a number; else the nightly model")
 

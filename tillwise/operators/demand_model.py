@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from typing import Any
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tillwise.operators.panel import (
 )
 from tillwise.operators.time_split import plan_time_split
 from tillwise.settings import DemandSettings
-from tillwise.sources.files import child_path, read_json, write_json
+from tillwise.sources.files import child_path, exists, read_json, write_json
 from tillwise.workspace import checkpoint, local_frame, side_by_side, training_partitions
 
 PREDICTION = "predicted_qty"
@@ -36,13 +37,17 @@ _PARTITION_ROWS = (20_000, 2_000_000)
 
 @dataclass(frozen=True)
 class DemandModel:
-    """The trees with all that is needed to feed them: lags, windows, feature order and codes."""
+    """The trees with all that is needed to feed them: lags, windows, feature order and codes.
+
+    ``parameters`` records the settings that it was trained with.
+    """
 
     lags: tuple[int, ...]
     windows: tuple[int, ...]
     feature_names: Sequence[str]
     codes: CategoryCodes
     trees: BoostedTrees
+    parameters: Mapping[str, Any]
 
     @classmethod
     def fit(
@@ -75,7 +80,7 @@ class DemandModel:
         )
         train, validation = examples.where("is_train"), examples.where("NOT is_train")
         trees, report = fit_boosted_trees(train, validation, settings.boosting)
-        return cls(settings.lags, settings.windows, names, codes, trees), report
+        return cls(settings.lags, settings.windows, names, codes, trees, asdict(settings)), report
 
     def latest_features(self, inputs: DemandInputs) -> DataFrame:
         """Each pair's row on the last day of sales, with the features that this model knows."""
@@ -116,15 +121,20 @@ class DemandModel:
             "features": list(self.feature_names),
             "categorical": list(self.codes.attributes),
             "intercept": self.trees.intercept,
+            "parameters": self.parameters,
         }
         write_json(self.codes.table.sparkSession, folder, "model.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DemandModel:
+        """Read a saved model. Raises `FileNotFoundError` if the folder holds none."""
+        if not exists(spark, child_path(folder, "model.json")):
+            raise FileNotFoundError(f"There is no saved demand model in {folder}")
         description = read_json(spark, folder, "model.json")
         names = description["features"]
         table = spark.read.parquet(child_path(folder, "category_codes"))
         ensemble = GBTRegressionModel.load(child_path(folder, "trees"))
         trees = BoostedTrees(description["intercept"], len(names), ensemble)
         codes = CategoryCodes(description["categorical"], table)
-        return cls(tuple(description["lags"]), tuple(description["windows"]), names, codes, trees)
+        lags, windows = tuple(description["lags"]), tuple(description["windows"])
+        return cls(lags, windows, names, codes, trees, description.get("parameters", {}))

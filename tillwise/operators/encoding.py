@@ -49,6 +49,10 @@ class CategoryCodes:
             rows = rows.join(self._lookup.toDF("_key", code), is_match, "left").drop("_key")
         return rows.fillna(UNSEEN_CODE, self.code_columns)
 
+    def has_unseen(self) -> Column:
+        """Whether a row that went through `apply` has any value that training never saw."""
+        return F.array_contains(F.array(*self.code_columns), UNSEEN_CODE)
+
     def feature_array(self, names: Sequence[str], missing: float | None = None) -> Column:
         """The named features of rows that went through `apply`, as an array of doubles."""
         filler = "NULL" if missing is None else f"{missing}D"

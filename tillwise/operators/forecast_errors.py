@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.calendar import DateSpan
 from tillwise.functions.columns import total
 from tillwise.operators.demand_model import PREDICTION
 from tillwise.operators.forecasts import FORECAST_KEY
@@ -18,6 +19,8 @@ ACTUAL = "actual_qty"
 TOP_PRODUCTS = 5
 SMOOTHING_DAYS = 7
 
+_WEEK_DAYS = 7
+
 
 def root_mean_square(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
@@ -56,11 +59,34 @@ def compare_predictors(
     return rows.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
-def residuals(scored: DataFrame) -> DataFrame:
+def residuals(scored: DataFrame, *carried: Column | str) -> DataFrame:
     """Actual, predicted and actual minus predicted demand of scored feature rows."""
     residual = F.col(TARGET) - F.col(PREDICTION)
     return scored.select(
-        *SERIES_DAY, F.col(TARGET).alias(ACTUAL), PREDICTION, residual.alias("residual")
+        *SERIES_DAY, F.col(TARGET).alias(ACTUAL), PREDICTION, residual.alias("residual"), *carried
+    )
+
+
+def weekly_metrics(rows: DataFrame, days: DateSpan) -> DataFrame:
+    """The errors in each ``week`` of ``days``, from 1, and in all of them as week 0.
+
+    Takes `residuals` with ``is_unseen`` and a rival prediction ``baseline_qty``. One scan serves
+    all rows, so the weeks add up to the whole.
+    """
+    actual, week = F.col(ACTUAL), (days.position_of("date") / _WEEK_DAYS).cast("int") + 1
+    test_rows, *errors = regression_metrics(actual, F.col(PREDICTION))
+    return (
+        rows.withColumn("week", week)
+        .rollup("week")
+        .agg(
+            test_rows,
+            F.count_if("is_unseen").alias("unseen_rows"),
+            F.sum(ACTUAL).alias(ACTUAL),
+            F.sum(PREDICTION).alias(PREDICTION),
+            *errors,
+            root_mean_square(actual - F.col("baseline_qty")).alias("baseline_rmse"),
+        )
+        .fillna({"week": 0})
     )
 
 

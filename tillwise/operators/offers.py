@@ -11,15 +11,17 @@ from tillwise.operators.segments import FULL_PRICE_SEGMENT
 from tillwise.workspace import as_lookup
 
 
-def promotion_offers(recommendations: DataFrame, promotions: DataFrame) -> DataFrame:
+def promotion_offers(recommendations: DataFrame, promotions: DataFrame, *carried: str) -> DataFrame:
     """One row per recommended product and open promotion of it, scored ``1 / rank``.
 
-    A product without a promotion is still offered, once, at discount 0.
+    A product without a promotion is still offered, once, at discount 0. The ``carried`` columns of
+    the recommendations are kept too.
     """
     has_promotion = F.col("promotion_id").isNotNull()
     return recommendations.join(promotions, "product_id", "left").select(
         "customer_id",
         "product_id",
+        *carried,
         F.col("promotion_id").alias("recommended_promotion_id"),
         F.when(has_promotion, F.col("discount")).otherwise(0).alias("discount"),
         F.col("promotion_type").alias("promo_type"),

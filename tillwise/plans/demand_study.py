@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,37 +30,38 @@ DEMAND_JOB = "demand_forecast"
 
 @dataclass(frozen=True)
 class DemandStudy:
-    """The model fitted on the days before the test, and the stored features from its last day on.
+    """A model, and the stored features from the last day before the test period on.
 
-    ``features`` is partitioned by ``period``, so a snapshot reads one day's files.
+    ``features`` is partitioned by ``period``, so a snapshot reads one day's files. There is a
+    ``report`` only if the study trained the model itself.
     """
 
     inputs: DemandInputs
     settings: DemandSettings
     features: DataFrame
     model: DemandModel
-    report: BoostingReport
+    report: BoostingReport | None = None
 
     @classmethod
     def fit(cls, tables: RetailTables, settings: DemandSettings = DemandSettings()) -> DemandStudy:
         """Build the features and train. Raises `NotEnoughHistory` if no training row is left."""
         inputs = DemandInputs.from_tables(tables)
-
-        def store_recent_features() -> DataFrame:
-            recent = demand_features(inputs, settings, last_days=settings.test_days + 1)
-            age = F.datediff(F.lit(inputs.span.last), "date")
-            period = F.when(age == 0, "last").when(age < settings.test_days, "between")
-            marked = recent.withColumn("period", period.otherwise("cutoff"))
-            return stage_as_parquet(marked, "demand-features", partition_by="period")
-
-        (model, report), features = side_by_side(
-            tables.spark, [lambda: DemandModel.fit(inputs, settings), store_recent_features]
-        )
+        steps = (partial(step, inputs, settings) for step in (DemandModel.fit, _recent_features))
+        (model, report), features = side_by_side(tables.spark, steps)
         return cls(inputs, settings, features, model, report)
 
+    @classmethod
+    def of_saved_model(
+        cls, tables: RetailTables, model_dir: str, settings: DemandSettings = DemandSettings()
+    ) -> DemandStudy:
+        """Build the features by a saved model's own lags and windows. Fits nothing."""
+        model, inputs = DemandModel.load(tables.spark, model_dir), DemandInputs.from_tables(tables)
+        settings = replace(settings, lags=model.lags, windows=model.windows)
+        return cls(inputs, settings, _recent_features(inputs, settings), model)
+
     @property
     def cutoff(self) -> dt.date:
-        """The last day that the model has seen."""
+        """The last day before the test period."""
         return fitting_days(self.inputs.span, self.settings).last
 
     def rows_of(self, *periods: str) -> DataFrame:
@@ -86,10 +87,10 @@ class DemandStudy:
         return checkpoint(forecast_errors.residuals(self.model.predict(test_rows)))
 
     def earlier_mean(self) -> float:
-        """The mean demand of the rows that the model was trained and validated on."""
-        in_fit = fitting_days(self.inputs.span, self.settings).contains("date")
-        units = product_sales(self.inputs.sales).where(in_fit).agg(total("qty")).first()[0]
-        return units / (self.report.train_rows + self.report.validation_rows)
+        """The mean demand of the rows between the warm-up and the test period."""
+        days = fitting_days(self.inputs.span, self.settings)
+        sales = product_sales(self.inputs.sales).where(days.contains("date"))
+        return sales.agg(total("qty")).first()[0] / max(self.rows_of("last").count() * days.days, 1)
 
     def metrics(self) -> DataFrame:
         """The test errors; ``baseline_rmse`` is that of always predicting the earlier mean."""
@@ -195,3 +196,11 @@ def publish_saved_model_forecast(
     forecast = forecasts.flag_high_demand(scored.select(*FORECAST_KEY, "features", PREDICTION))
     outputs.publish(DEMAND_JOB, forecast.drop("features"))
     return forecast
+
+
+def _recent_features(inputs: DemandInputs, settings: DemandSettings) -> DataFrame:
+    recent = demand_features(inputs, settings, last_days=settings.test_days + 1)
+    age = F.datediff(F.lit(inputs.span.last), "date")
+    period = F.when(age == 0, "last").when(age < settings.test_days, "between")
+    marked = recent.withColumn("period", period.otherwise("cutoff"))
+    return stage_as_parquet(marked, "demand-features", partition_by="period")

@@ -1,7 +1,7 @@
 """Demand forecasts and the evaluation of the demand model.
 
-Each model query trains the model afresh. To get several results from one training, use
-`DemandStudy` directly.
+A query that takes a ``model_dir`` uses the model saved there and fits nothing. Without one, it
+trains a model with its ``settings``. To get several results from one model, use `DemandStudy`.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import date_span, sale_date
 from tillwise.operators import forecast_errors, forecasts
 from tillwise.operators.demand_features import DemandInputs
-from tillwise.operators.demand_model import PREDICTION
+from tillwise.operators.demand_model import PREDICTION, DemandModel
 from tillwise.operators.forecasts import FORECAST_KEY
 from tillwise.operators.history import add_history_features
 from tillwise.operators.panel import TARGET, demand_panel, demand_span, product_sales
+from tillwise.plans.demand_evaluation import evaluate_saved_model
 from tillwise.plans.demand_study import (
+    DEMAND_JOB,
     DemandStudy,
     publish_demand_forecast,
     publish_saved_model_forecast,
@@ -65,50 +67,110 @@ def saved_demand_model_forecast_job(
     categories that appeared since the training are forecast too.
     """
     tables, outputs = RetailTables(spark, data_dir), Outputs(spark, output_dir, data_dir)
-    until = date_span(tables.sales, sale_date()).drop_last(model_age_days).last
-    train_and_save(DemandInputs.from_tables(tables, until), outputs, settings)
+    _train_on_older_sales(tables, outputs, settings, model_age_days)
     return publish_saved_model_forecast(tables, outputs, settings.horizon_days)
 
 
-def demand_test_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_demand_model_evaluation_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: DemandSettings = THREE_WEEK_MODEL,
+    model_age_days: int = 60,
+) -> DataFrame:
+    """Train and save a model on older sales, then judge it alone on the newer ones, week by week.
+
+    Errors that grow from week to week, or that fall behind the baseline's, call for a refit.
+    """
+    tables, outputs = RetailTables(spark, data_dir), Outputs(spark, output_dir, data_dir)
+    _train_on_older_sales(tables, outputs, settings, model_age_days)
+    model_dir = outputs.latest_model_folder(DEMAND_JOB)
+    return evaluate_saved_model(tables, outputs, model_dir, model_age_days)
+
+
+def demand_test_residuals(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: DemandSettings = DemandSettings(),
+) -> DataFrame:
     """Actual demand, prediction and their difference for each row of the held-out 60 days."""
-    return _study(spark, data_dir).residuals
+    return _study(spark, data_dir, model_dir, settings).residuals
 
 
-def demand_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_model_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: DemandSettings = DemandSettings(),
+) -> DataFrame:
     """RMSE, MAE, MAPE, WMAPE and R² of the demand model on the held-out 60 days."""
-    return _study(spark, data_dir).metrics()
+    return _study(spark, data_dir, model_dir, settings).metrics()
 
 
-def demand_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: DemandSettings = DemandSettings(),
+) -> DataFrame:
     """The 20 features that the demand model splits on most often."""
-    return _study(spark, data_dir).model.feature_importance()
+    if model_dir:
+        return DemandModel.load(spark, model_dir).feature_importance()
+    inputs = DemandInputs.from_tables(RetailTables(spark, data_dir))
+    return DemandModel.fit(inputs, settings)[0].feature_importance()
 
 
-def demand_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_residual_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: DemandSettings = DemandSettings(),
+) -> DataFrame:
     """The demand model's test errors in 60 bins."""
-    return _study(spark, data_dir).residual_histogram()
+    return _study(spark, data_dir, model_dir, settings).residual_histogram()
 
 
-def top_product_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_product_trends(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: DemandSettings = DemandSettings(),
+) -> DataFrame:
     """Actual against predicted daily demand for the five best sellers of the test period."""
-    return _study(spark, data_dir).top_product_trends()
+    return _study(spark, data_dir, model_dir, settings).top_product_trends()
 
 
-def demand_forecast_planned_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast_planned_promotions(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: DemandSettings = DemandSettings(),
+) -> DataFrame:
     """A 14-day forecast in which campaigns start and end, and batches expire, as planned."""
-    return _study(spark, data_dir).planned_forecast()
+    return _study(spark, data_dir, model_dir, settings).planned_forecast()
 
 
-def demand_forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast_recursive(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: DemandSettings = DemandSettings(),
+) -> DataFrame:
     """A 14-day forecast made a day at a time, each day building on the predictions before it."""
     shown = ["horizon_day", "lag_1", "lag_14", "rolling_mean_7"]
-    return _study(spark, data_dir).recursive_forecast().select(*FORECAST_KEY, *shown, PREDICTION)
+    study = _study(spark, data_dir, model_dir, settings)
+    return study.recursive_forecast().select(*FORECAST_KEY, *shown, PREDICTION)
 
 
-def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: DemandSettings = DemandSettings(),
+) -> DataFrame:
     """The 14-day forecast replayed from the training cutoff, beside what was then sold."""
-    return _study(spark, data_dir).backtest()
+    return _study(spark, data_dir, model_dir, settings).backtest()
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,5 +205,17 @@ def approx_high_demand_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.flag_high_demand_approx(predictions)
 
 
-def _study(spark: SparkSession, data_dir: str) -> DemandStudy:
-    return DemandStudy.fit(RetailTables(spark, data_dir))
+def _study(
+    spark: SparkSession, data_dir: str, model_dir: str | None, settings: DemandSettings
+) -> DemandStudy:
+    tables = RetailTables(spark, data_dir)
+    if model_dir:
+        return DemandStudy.of_saved_model(tables, model_dir, settings)
+    return DemandStudy.fit(tables, settings)
+
+
+def _train_on_older_sales(
+    tables: RetailTables, outputs: Outputs, settings: DemandSettings, age_days: int
+) -> None:
+    until = date_span(tables.sales, sale_date()).drop_last(age_days).last
+    train_and_save(DemandInputs.from_tables(tables, until), outputs, settings)

@@ -1,7 +1,12 @@
 """The model-free results of `tillwise.plans.forecasting`, stated in DuckDB SQL."""
 
 from tillwise.plans.features_sql import LAG_FEATURES, ROLLING_FEATURES
-from tillwise.plans.shared_sql import DAILY_DEMAND, DEMAND_PANEL
+from tillwise.plans.shared_sql import (
+    DAILY_DEMAND,
+    DEMAND_PANEL,
+    LAST_SALE_DATE,
+    PRODUCTS_WITH_ATTRIBUTES,
+)
 
 
 def _metrics(predictor: str) -> str:
@@ -48,3 +53,34 @@ SELECT *, (predicted_qty >= (SELECT greatest(quantile_cont(predicted_qty, 0.9),
                              FROM predicted))::INT AS high_demand_flag
 FROM predicted
 """
+
+# The columns of the saved model's evaluation that do not depend on its trees.
+WEEKLY_BASELINE_ERRORS = f"""
+WITH categories AS MATERIALIZED (
+    SELECT product_id, store_id, attribute, coalesce(value, 'nan') AS value, trained
+    FROM (
+        SELECT product_id, store_id, category, subcategory, price_tier, store_type, region,
+               min(date) <= {LAST_SALE_DATE} - 60 AS trained
+        FROM ({DAILY_DEMAND})
+        LEFT JOIN ({PRODUCTS_WITH_ATTRIBUTES}) USING (product_id)
+        LEFT JOIN store_master USING (store_id)
+        GROUP BY ALL
+    ) UNPIVOT INCLUDE NULLS
+      (value FOR attribute IN (category, subcategory, price_tier, store_type, region))
+), pairs AS (
+    SELECT product_id, store_id, NOT bool_and(seen) AS unseen
+    FROM (SELECT *, bool_or(trained) OVER (PARTITION BY attribute, value) AS seen FROM categories)
+    GROUP BY ALL
+), days AS (
+    SELECT *, (date - max(date) OVER () + 59) // 7 + 1 AS number,
+           daily_qty - avg(daily_qty) OVER (PARTITION BY product_id, store_id ORDER BY date
+                                            ROWS BETWEEN 21 PRECEDING AND 1 PRECEDING) AS error
+    FROM ({DEMAND_PANEL}) JOIN pairs USING (product_id, store_id)
+    QUALIFY date > max(date) OVER () - 60
+)
+SELECT coalesce(number, 0)::INT AS week, count(*) AS test_rows,
+       count(*) FILTER (unseen) AS unseen_rows, sum(daily_qty)::BIGINT AS actual_qty,
+       sqrt(avg(error * error)) AS baseline_rmse
+FROM days
+GROUP BY ROLLUP (number)
+"""
