@@ -100,6 +100,7 @@ SQL_OF_QUERY = {
     trade.stockout_risk: trade_sql.STOCKOUT_RISK,
     trade.expiring_stock_risk: trade_sql.EXPIRING_STOCK_RISK,
     trade.store_replenishment_job: trade_sql.STORE_REPLENISHMENT,
+    trade.stockout_lost_sales_job: trade_sql.STOCKOUT_LOST_SALES,
     trade.basket_affinity: trade_sql.BASKET_AFFINITY,
     jobs.stream_daily_demand: jobs_sql.DAILY_DEMAND_WITH_ROWS,
     jobs.stream_latest_transactions: jobs_sql.LATEST_TRANSACTIONS,

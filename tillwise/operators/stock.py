@@ -23,6 +23,14 @@ from tillwise.operators.panel import (
 from tillwise.settings import HORIZON_DAYS
 
 RATE_OF_SALE_DAYS = 28
+LOT_IN_STORE = ["po_id", "store_id"]
+
+
+def store_deliveries(movements: DataFrame, today: dt.date | Column) -> DataFrame:
+    """The movements that have reached a store by today, each once."""
+    arrived = F.col("store_id").isNotNull() & (F.col("transfer_date") <= F.lit(today))
+    columns = "stock_movement_id", *LOT_IN_STORE, "transfer_date", "qty"
+    return movements.where(arrived).select(*columns).distinct()
 
 
 def batch_sell_through(
@@ -30,25 +38,19 @@ def batch_sell_through(
 ) -> DataFrame:
     """Units delivered, sold and left per lot and store, and the cost of what expired unsold."""
     today = F.lit(today)
-    lot_in_store = ["po_id", "store_id"]
-    delivered = (
-        movements.where(F.col("store_id").isNotNull() & (F.col("transfer_date") <= today))
-        .select("stock_movement_id", *lot_in_store, "qty")
-        .distinct()
-        .groupBy(*lot_in_store)
-        .agg(total("qty").alias("delivered_qty"))
-    )
-    sold = sales.groupBy(*lot_in_store).agg(F.sum("qty").alias("sold_qty"))
+    deliveries = store_deliveries(movements, today)
+    delivered = deliveries.groupBy(*LOT_IN_STORE).agg(total("qty").alias("delivered_qty"))
+    sold = sales.groupBy(*LOT_IN_STORE).agg(F.sum("qty").alias("sold_qty"))
     lots = orders.select("po_id", "product_id", "expire_date", "po_price_per_unit")
 
     remaining = F.greatest(F.col("delivered_qty") - or_zero("sold_qty"), F.lit(0))
     expired = F.col("expire_date") < today
     waste = from_cents(remaining * to_cents("po_price_per_unit"))
     return (
-        delivered.join(sold, lot_in_store, "left")
+        delivered.join(sold, LOT_IN_STORE, "left")
         .join(lots, "po_id")
         .select(
-            *lot_in_store,
+            *LOT_IN_STORE,
             "product_id",
             "expire_date",
             "delivered_qty",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.calendar import last_sale_date
 from tillwise.operators import baskets, profiling, promotions, replenishment, sales, stock
+from tillwise.operators.lost_sales import sellable_periods, stockout_spells, value_lost_sales
 from tillwise.operators.supply import store_batches
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import RetailTables
@@ -75,3 +76,15 @@ def store_replenishment_job(
     plan = checkpoint(replenishment.allot_stock(stockout_risk(spark, data_dir), lots))
     Outputs(spark, output_dir, data_dir).publish("store_replenishment", plan)
     return plan
+
+
+def stockout_lost_sales_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every past spell without sellable stock, with the units and revenue that it lost."""
+    tables = RetailTables(spark, data_dir)
+    today = last_sale_date(tables.sales)
+    sellable = sellable_periods(tables.orders, tables.movements, tables.sales, today)
+    spells = checkpoint(value_lost_sales(stockout_spells(tables.sales, sellable), tables.products))
+    Outputs(spark, output_dir, data_dir).publish("stockout_lost_sales", spells)
+    return spells

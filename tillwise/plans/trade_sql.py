@@ -171,3 +171,41 @@ SELECT product_id, store_id, po_id, if(po_id IS NULL, 'reorder', 'transfer') AS
 FROM needed LEFT JOIN free USING (product_id, turn)
 GROUP BY ALL
 """
+
+# Day by day: every lot of a pair is tested on every date between the pair's first and last sale.
+STOCKOUT_LOST_SALES = f"""
+WITH days AS MATERIALIZED (
+    SELECT p.*
+    FROM ({DEMAND_PANEL}) p
+    JOIN (SELECT product_id, store_id, min(date) AS first_sale, max(date) AS last_sale
+          FROM ({DAILY_DEMAND}) GROUP BY ALL) USING (product_id, store_id)
+    WHERE date BETWEEN first_sale AND last_sale
+), delivered AS (
+    SELECT product_id, store_id, date, po_id, coalesce(sum(qty), 0) AS units
+    FROM days JOIN ({STORE_BATCHES}) USING (product_id, store_id)
+    WHERE date BETWEEN available_from AND coalesce(available_until, date)
+    GROUP BY ALL
+), stocked AS MATERIALIZED (
+    FROM days SEMI JOIN (
+        FROM delivered d
+        WHERE units > (SELECT coalesce(sum(s.qty), 0) FROM sales_transactions s
+                       WHERE s.po_id = d.po_id AND s.store_id = d.store_id
+                         AND s.datetime::DATE < d.date)
+    ) USING (product_id, store_id, date)
+), spells AS (
+    SELECT product_id, store_id, min(date) AS start_date, max(date) AS end_date,
+           count(*)::INT AS days, sum(daily_qty)::BIGINT AS sold_qty
+    FROM (SELECT *, row_number() OVER (PARTITION BY product_id, store_id ORDER BY date) AS turn
+          FROM days ANTI JOIN stocked USING (product_id, store_id, date))
+    GROUP BY product_id, store_id, date - turn::INT
+), usual AS (
+    SELECT product_id, store_id, sum(daily_qty) AS units, count(*) AS dates
+    FROM stocked GROUP BY ALL
+)
+SELECT spells.*, units / dates AS usual_daily_qty,
+       greatest(days * units - sold_qty * dates, 0) / dates AS lost_qty,
+       lost_qty * price AS lost_revenue
+FROM spells
+LEFT JOIN usual USING (product_id, store_id)
+LEFT JOIN product_master USING (product_id)
+"""
