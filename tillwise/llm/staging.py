@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.workspace import stage_as_parquet
+from tillwise.workspace import new_folder, scratch, stage_as_parquet
 
 BATCH_BYTES = 4 << 20
 
@@ -28,6 +28,16 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
         return stage_as_parquet(frame, label)
 
 
+def stage_and_release(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like `stage` for the result of ``build``. The tables staged on the way to it are released."""
+    path = new_folder(spark, label)
+    with scratch(spark):
+        frame = build()
+        with _overridden(spark, _WHILE_WRITING):
+            frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Jobs that run inside hand rows to Python in batches of about `BATCH_BYTES`.
 
