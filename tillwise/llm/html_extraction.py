@@ -1,15 +1,16 @@
 """The main text of web pages, by wrappers that are inferred from all pages of each host.
 
-Pages of the same shape are summed up where they are read. The shapes of a host are then aligned in
-a tree of salted groups, so a host with a third of the crawl spreads over thousands of tasks. Only
-expressions are shuffled for that, never HTML.
+The pages are read three times: to count each host's habits, to align them into its wrapper, and to
+match them against it. Pages of the same shape are summed up where they are read. The shapes of a
+host are then aligned in a tree of salted groups, so a host with a third of the crawl spreads over
+thousands of tasks. Only counts and expressions are shuffled for that, never HTML.
 """
 
 from __future__ import annotations
 
-import hashlib
+import json
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import lru_cache, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -17,58 +18,114 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.host_habits import Habits, digest_of, traits_of
 from tillwise.llm.html_tree import parse_page
 from tillwise.llm.main_text import main_text
+from tillwise.llm.per_host import Batches, HostPages, map_with_known
+from tillwise.llm.staging import small_batches, stage, stage_and_release
 from tillwise.llm.wrappers import Term, align, expression_of, from_json, to_json
-from tillwise.workspace import as_lookup
-
-Batches = Iterator[pa.RecordBatch]
 
 # Into how many groups a host's expressions are merged, level by level.
 _GROUPS_PER_HOST = (4096, 64, 1)
 _PARTIAL_WRAPPER = "host string, part long, wrapper string"
+_TRAITS = "host string, story string, names array<string>, texts array<string>"
 _ROWS_PER_BATCH = 256
+_PARSED_HOSTS = 1024
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``wrapper`` as JSON, from every page that has a ``url`` and ``html``.
+def infer_wrappers(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """A stored table of each ``host``, its recurring ``names`` and its ``wrapper`` as JSON.
 
-    A wrapper covers every part of every page. What pages have in common is held once, so it grows
-    with the variety of a host's markup.
+    It is learned from every page that has a host in its ``url`` and an ``html``. A name or text
+    recurs if it is on ``min_share`` of a host's pages, and those are not all copies of one article.
+    A wrapper covers every part of every page, and grows with the kinds of element on a host, not
+    with its pages. Without pages there are no rows.
     """
-    hosted = pages.select(_host().alias("host"), "html").dropna()
-    partials = hosted.mapInArrow(_sum_by_shape, _PARTIAL_WRAPPER)
-    for groups in _GROUPS_PER_HOST:
-        partials = (
-            partials.withColumn("group", F.pmod("part", F.lit(groups)))
-            .repartition("host", "group")
-            .sortWithinPartitions("host", "group", "part")
-            .mapInArrow(_align_groups, _PARTIAL_WRAPPER)
-        )
-    return partials.drop("part")
-
-
-def extract_main_text(
-    pages: DataFrame, wrappers: DataFrame, min_template_pages: int = 4
-) -> DataFrame:
+    spark = pages.sparkSession
+    hosted = pages.select(_host(), "url", "html").where("host != '' AND html IS NOT NULL")
+
+    def wrappers() -> DataFrame:
+        habits = stage(_habits(hosted, min_share), "habits")
+        known = _as_known(habits, "names", "stock")
+        partials = map_with_known(hosted, known, _sum_by_shape, _PARTIAL_WRAPPER)
+        for groups in _GROUPS_PER_HOST:
+            partials = (
+                partials.withColumn("group", F.pmod("part", F.lit(groups)))
+                .repartition("host", "group")
+                .sortWithinPartitions("host", "group", "part")
+                .mapInArrow(_align_groups, _PARTIAL_WRAPPER)
+            )
+        named = partials.join(habits.hint("merge"), "host", "left")
+        return named.select("host", "names", "wrapper")
+
+    with small_batches(spark):
+        return stage_and_release(spark, wrappers, "wrappers")
+
+
+def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Per row: ``page_id``, ``url``, the article's ``text`` and its ``n_chars``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left
-    out, and so is text that a host's template repeats. Blocks are joined by line breaks. Null HTML
-    or a page without an article gives an empty text. A page without a host or a wrapper is judged
-    by its markup alone. Every row is extracted, repeated or not; other columns are ignored.
+    out. Blocks are joined by line breaks. Pages of any length and depth are read whole. Null HTML
+    or a page without an article gives an empty text, and an empty table no rows. A page without a
+    host or a wrapper is judged by itself alone. Every row is extracted, repeated or not; other
+    columns are ignored.
     """
-    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
-    extract = partial(_extract, min_template_pages=min_template_pages)
-    texts = hosted.join(as_lookup(wrappers), "host", "left").mapInArrow(
-        extract, "page_id long, url string, text string"
-    )
+    hosted = pages.select(_host(), F.col("page_id").cast("long"), "url", "html")
+    known = _as_known(wrappers, "names", "wrapper")
+    texts = map_with_known(hosted, known, _extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def _host() -> Column:
+    """Empty where there is none."""
     authority = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-    return F.nullif(F.lower(F.regexp_extract("url", authority, 1)), F.lit(""))
+    return F.coalesce(F.lower(F.regexp_extract("url", authority, 1)), F.lit("")).alias("host")
+
+
+def _habits(hosted: DataFrame, min_share: float) -> DataFrame:
+    """Per host its recurring ``names`` with their pages, and its ``stock`` texts."""
+
+    def of_kind(kind: str, values: Column | str) -> Column:
+        return F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
+
+    def listed(kind: str, entry: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, entry)))
+
+    items = of_kind("page", F.lit([""])), of_kind("name", "names"), of_kind("text", "texts")
+    stories_differ = (F.min("story") != F.max("story")).alias("stories_differ")
+    recurring = stage(
+        hosted.mapInArrow(_traits, _TRAITS)
+        .select("host", F.xxhash64("story").alias("story"), F.inline(F.concat(*items)))
+        .groupBy("host", "kind", "value")
+        .agg(F.count("*").alias("pages"), stories_differ)
+        .where("stories_differ"),
+        "recurring",
+    )
+    totals = recurring.where("kind = 'page'").select("host", F.col("pages").alias("total"))
+    return (
+        recurring.join(totals.hint("merge"), "host")
+        .where(F.col("pages") >= min_share * F.col("total"))
+        .groupBy("host")
+        .agg(
+            listed("name", F.struct(F.col("value").alias("name"), "pages")).alias("names"),
+            listed("text", F.col("value")).alias("stock"),
+        )
+    )
+
+
+def _as_known(hosts: DataFrame, names: str, other: str) -> DataFrame:
+    known = F.to_json(F.struct(F.map_from_entries(names).alias(names), other))
+    return hosts.select("host", known.alias("known"))
+
+
+def _traits(batches: Batches) -> Batches:
+    texts = pa.list_(pa.string())
+    for batch in filter(len, batches):
+        pages = (parse_page(page.as_py()) for page in batch["html"])
+        story, names, digests = zip(*map(traits_of, pages))
+        lists = {"names": pa.array(names, texts), "texts": pa.array(digests, texts)}
+        yield pa.record_batch({"host": batch["host"], "story": story} | lists)
 
 
 def _as_batches(rows: Iterator[tuple[str, int, Term]]) -> Batches:
@@ -77,15 +134,18 @@ def _as_batches(rows: Iterator[tuple[str, int, Term]]) -> Batches:
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _sum_by_shape(batches: Batches) -> Batches:
-    for batch in batches:
-        sums: dict[tuple[str, int], Term] = {}
-        for host, page in zip(batch["host"].to_pylist(), batch["html"]):
-            expression = expression_of(parse_page(page.as_py()))
-            digest = hashlib.blake2b(str(expression).encode(), digest_size=8).digest()
-            key = host, int.from_bytes(digest, signed=True)
-            sums[key] = align(sums[key], expression) if key in sums else expression
-        yield from _as_batches((*key, expression) for key, expression in sums.items())
+def _sum_by_shape(host_pages: HostPages) -> Batches:
+    read_habits = lru_cache(_PARSED_HOSTS)(Habits.from_json)
+
+    def shapes(known: str | None, pages: pa.RecordBatch) -> Iterator[tuple[str, int, Term]]:
+        host, sums = pages["host"][0].as_py(), {}
+        for page in pages["html"]:
+            expression = expression_of(parse_page(page.as_py()), read_habits(known))
+            shape = int(digest_of(str(expression)), 16) >> 1
+            sums[shape] = align(sums[shape], expression) if shape in sums else expression
+        return ((host, *entry) for entry in sums.items())
+
+    return _as_batches(row for each in host_pages for row in shapes(*each))
 
 
 def _align_groups(batches: Batches) -> Batches:
@@ -103,15 +163,14 @@ def _align_groups(batches: Batches) -> Batches:
     return _as_batches((*key, merged(members)) for key, members in groups)
 
 
-def _extract(batches: Batches, min_template_pages: int) -> Batches:
-    for batch in batches:
-        hosts = batch["host"].fill_null("").to_pylist()
-        texts = [""] * len(batch)
-        for _, same_host in groupby(sorted(enumerate(hosts), key=itemgetter(1)), itemgetter(1)):
-            rows = [row for row, _ in same_host]
-            stored = batch["wrapper"][rows[0]].as_py()
-            wrapper = from_json(stored) if stored else Term("")
-            for row in rows:
-                page = parse_page(batch["html"][row].as_py() or "")
-                texts[row] = main_text(page, wrapper, min_template_pages)
-        yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+def _extract(host_pages: HostPages) -> Batches:
+    @lru_cache(_PARSED_HOSTS)
+    def read(known: str | None) -> tuple[Term, Habits]:
+        wrapper = from_json(json.loads(known)["wrapper"]) if known else Term("")
+        return wrapper, Habits.from_json(known)
+
+    def texts_of(known: str | None, pages: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [main_text(parse_page(page.as_py() or ""), *read(known)) for page in pages["html"]]
+        return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+    return (texts_of(*each) for each in host_pages)

@@ -8,6 +8,8 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+from tillwise.llm.furniture import FURNITURE, NEUTRAL, mark_of
+
 TEXT, LINK = "#text", "#link"
 
 # HTML element names, by the way they are laid out.
@@ -30,17 +32,7 @@ _ENDS = {
     "th": {"p", "td", "th"},
     "tr": {"p", "td", "th", "tr"},
 }
-
-# Elements, and words in class, id and role attributes, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "disqus foot footer gdpr login masthead menu menubar modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply respond share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
+_SOURCE_CODE = ("code", "pre")
 
 _TOKEN = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <(?:[!?]|/(?![a-zA-Z]))[^>]*>?
@@ -48,19 +40,20 @@ _TOKEN = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile("[0-9]+[a-zA-Z]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{12,};?")
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Node:
-    """A block element, or a run of ``text`` whose tag is `TEXT`, or `LINK` if mostly links."""
+    """A block element, or a run of ``text`` whose tag is `TEXT`, or `LINK` if mostly links.
+
+    ``names`` are an element's classes and id, and ``mark`` is what `furniture` makes of them.
+    """
 
     tag: str
-    label: str
-    is_furniture: bool = False
+    names: tuple[str, ...] = ()
+    mark: str = NEUTRAL
     text: str = ""
     children: list[Node] = field(default_factory=list)
 
@@ -77,6 +70,10 @@ class Node:
             else:
                 path.pop()
 
+    def outermost(self, tag: str) -> Iterator[Node]:
+        """The elements below with this tag that lie in no other such."""
+        return (node for _, node in self.below(stop_at=tag) if node.tag == tag)
+
     def runs(self) -> Iterator[tuple[Node, Node]]:
         """The runs of text below this node, each after its parent, in page order."""
         return ((parent, node) for parent, node in self.below() if node.text)
@@ -111,7 +108,7 @@ class _TreeBuilder:
     """A stack of open elements. Those whose text is not shown have no node."""
 
     def __init__(self) -> None:
-        self._root = Node("", "")
+        self._root = Node("")
         self._stack: list[tuple[str, Node | None]] = [("", self._root)]
         self._open: Counter[str] = Counter()
         self._run: list[str] = []
@@ -136,7 +133,9 @@ class _TreeBuilder:
         self._in_link |= tag == "a" and "href" in attributes.lower()
         parent = self._stack[-1][1]
         node = parent and _element(tag, attributes, bool(self._open["article"]))
-        if node is None or (node.is_furniture and tag not in _BLOCKS):
+        if node and node.mark and any(self._open[name] for name in _SOURCE_CODE):
+            node.mark = NEUTRAL
+        if node is None or (node.mark == FURNITURE and tag not in _BLOCKS):
             self._push(tag, None)
         elif tag in _BLOCKS:
             parent.children.append(node)
@@ -175,29 +174,21 @@ class _TreeBuilder:
         if self._run and parent is not None:
             if text := " ".join("".join(self._run).split()):
                 kind = LINK if 3 * self._link_chars >= 2 * len(text) else TEXT
-                parent.children.append(Node(kind, kind, text=text))
+                parent.children.append(Node(kind, text=text))
             self._run, self._link_chars = [], 0
 
 
 def _element(tag: str, attributes: str, in_article: bool) -> Node | None:
-    """The node that a start tag opens, labelled by its first class; None if it shows no prose."""
+    """The node that a start tag opens; None if it shows no prose."""
     if tag in _NOT_PROSE:
         return None
+    if not attributes:
+        return Node(tag, mark=mark_of(tag, "", "", in_article))
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return None
+    classes, role = values.get("class", ""), values.get("role", "")
     identifier = "" if tag in HEADINGS else values.get("id", "")
-    names = [
-        [word.lower() for word in _NAME_WORD.findall(name)]
-        for name in f"{values.get('class', '')} {identifier} {values.get('role', '')}".split()
-        if not name.startswith(_DESCRIBING_PREFIXES) and not _GENERATED_NAME.search(name)
-    ]
-    words = {tag}.union(*names)
-    is_furniture = (
-        tag in _FURNITURE_TAGS
-        or not words.isdisjoint(_FURNITURE_WORDS)
-        or ("header" in words and not in_article and tag not in HEADINGS)
-    )
-    label = ".".join([tag, *names[0]]) if names else tag
-    role = values.get("role")
-    return Node(role if role in ("article", "main") else tag, label, is_furniture)
+    mark = mark_of(tag, f"{classes} {role}", identifier, in_article or tag in HEADINGS)
+    names = tuple(f"{classes} {identifier}".split())
+    return Node(role if role in ("article", "main") else tag, names, mark)

@@ -1,112 +1,323 @@
-"""Choosing the article of one page, by its markup and by what its host's wrapper has seen."""
+"""Choosing the article of one page by what its host's wrapper has seen in each slot.
+
+Matching the page against the wrapper puts each run of text in a slot. Text that a slot holds on
+most of its pages is *template*; the rest is the page's *own*. A slot weighs the own text that it
+holds on an average page. The article is the element around most of that weight, so its place
+follows from the wrapper and is the same on all pages of a layout, however short one's article is.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+from tillwise.llm.furniture import SUSPECT, words_of
+from tillwise.llm.host_habits import Habits, digest_of
 from tillwise.llm.html_tree import HEADINGS, LINK, TEXT, Node
 from tillwise.llm.wrappers import Slot, Term, align, expression_of
 
+Run = tuple[Node, Node]
+
 _PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
 _LAYOUT = frozenset("article center div form main section table tbody td tr".split())
+_PLAIN_CONTAINERS = frozenset({"", "article", "center", "div", "form", "main", "section"})
+_RECORDS = frozenset({"article", "div", "li"})
+# Words in the tag or names of an element that holds an article's title and lead, its body, or what
+# readers said about it.
+_OPENING_WORDS = frozenset("head header heading headline hero hgroup intro lead title".split())
+_BODY_WORDS = frozenset("article body content entry main story".split())
+_THREAD_WORDS = frozenset("discussion feedback reactions responses thread".split())
+# Less prose than this beside a title is a byline or a date, not a post.
+_BYLINE_CHARS = 48
 
-# The part of a page's varying text that a marked article, or a plain container, must hold.
+# The part of the weight that a marked article, or a plain container, must hold.
 _LANDMARK_SHARE = 0.25
 _CONTAINER_SHARE = 0.6
+# The chance that the next page has a text too, above which it is template or a sure notice.
+_TEMPLATE_CHANCE = 0.5
+_NOTICE_CHANCE = 0.79
+
+
+def main_text(page: Node, wrapper: Term, habits: Habits = Habits()) -> str:
+    """The blocks of the page's article, joined by line breaks. Prunes ``page`` on the way."""
+    reading = _Reading(page, align(wrapper, expression_of(page, habits, as_evidence=False)))
+    reading.remove_furniture()
+    reading.find_title()
+    reading.remove_comments()
+    return "\n".join(run.text for _, run in reading.runs_of(reading.article()))
+
+
+def _chance(hits: int, slot: Slot) -> float:
+    """Laplace's rule of succession, which asks as much of three pages as of thousands."""
+    return (hits + 1) / (slot.pages + 2)
+
+
+def _words_of(element: Node) -> set[str]:
+    return {element.tag}.union(*map(words_of, element.names))
+
+
+class _Reading:
+    """One page, with what the wrapper says about its runs."""
+
+    def __init__(self, page: Node, matched: Term) -> None:
+        self._page = page
+        self._parents = {node: parent for parent, node in page.below()}
+        self._template: dict[Node, float] = {}
+        self._run_weights: dict[Node, float] = {}
+        self._slots: dict[Node, Slot] = {}
+        self._title: Node | None = None
+        for term in matched.terms():
+            if term.runs:
+                self._read_slot(term)
+        self._weigh()
+
+    def _read_slot(self, term: Term) -> None:
+        """Where the wrapper has no slot, the page is its own evidence."""
+        slot = term.slot or Slot(1, len(term.runs), sum(len(run.text) for run in term.runs), {})
+        chances, own_chars, fixed_pages = {}, slot.chars, 0
+        for digest, (pages, length) in slot.stock.items():
+            if pages > 1 and (chance := _chance(pages, slot)) > _TEMPLATE_CHANCE:
+                chances[digest], fixed_pages = chance, fixed_pages + pages
+            else:
+                own_chars += pages * length
+        # A slot that mostly holds its one template text is template in its variants too.
+        usual = _chance(fixed_pages, slot) if slot.values == slot.pages else 0
+        for run in term.runs if chances else ():
+            if chance := chances.get(digest_of(run.text), usual):
+                self._template[run] = chance
+        own = [run for run in term.runs if run.tag == TEXT and run not in self._template]
+        self._run_weights |= {run: max(own_chars / slot.pages, 1) / len(own) for run in own}
+        self._slots |= dict.fromkeys(term.runs, slot)
+
+    def _weigh(self) -> None:
+        """The weight of every node, and its ``prose``: the part of that outside headings."""
+        self._weights, self._prose = {}, {}
+        for node in reversed([self._page, *(node for _, node in self._page.below())]):
+            if node.text:
+                self._weights[node] = self._prose[node] = self._run_weights.get(node, 0)
+            else:
+                self._weights[node] = sum(map(self._weights.get, node.children))
+                below = () if node.tag in HEADINGS else node.children
+                self._prose[node] = sum(map(self._prose.get, below))
+
+    def remove_furniture(self) -> None:
+        """Drop marked elements, but never the article, a part of it, or an element around it.
+
+        They are judged against the prose found outside them, and the merely suspect ones first.
+        """
+        cleared, marked, cleared_prose = [self._page], [], 0.0
+        while cleared or marked:
+            while cleared:
+                parent = cleared.pop()
+                for child in parent.children:
+                    if not child.text:
+                        (marked if child.mark else cleared).append(child)
+                    elif parent.tag not in HEADINGS:
+                        cleared_prose += self._prose[child]
+            judged = {node for node in marked if node.mark == SUSPECT} or {*marked}
+            cleared = [n for n in marked if n in judged and self._holds_article(n, cleared_prose)]
+            marked = [node for node in marked if node not in judged]
+            self._remove(judged - {*cleared})
+        self._weigh()
+
+    def _holds_article(self, node: Node, cleared_prose: float) -> bool:
+        if node.tag not in _LAYOUT or not self._prose[node]:
+            return node.tag == "main" or any(node.outermost("main"))
+        tags = {node.tag, *(inner.tag for _, inner in node.below())}
+        if "main" in tags or ("h1" in tags and self._prose[node] > cleared_prose):
+            return True
+        if node.mark != SUSPECT:
+            return "article" in tags and not cleared_prose
+        first = node.children[0]
+        is_section = node.tag == "section" or (first.tag in HEADINGS and self._weights[first])
+        is_most = _LANDMARK_SHARE * self._prose[node] > cleared_prose and "p" in tags
+        return "article" in tags or is_most or bool(is_section and LINK not in tags)
+
+    def _remove(self, nodes: set[Node]) -> None:
+        for parent in {self._parents[node] for node in nodes}:
+            parent.children = [child for child in parent.children if child not in nodes]
+
+    def find_title(self) -> None:
+        """The title is the first ``h1`` of the page's own.
+
+        Where it is template instead and heads paragraphs of which just a few vary, or a marked
+        article has no own text, the host mostly serves copies. There sameness tells nothing.
+        """
+        page = self._page
+        headings = list(page.outermost("h1"))
+        marked = [*page.outermost("article")] or [*page.outermost("main")] or [page]
+        copied = [] if any(map(self._weights.get, marked)) else marked
+        if not any(map(self._weights.get, headings)):
+            copied += filter(self._is_near_copy, map(self._parents.get, headings))
+        for run in (run for part in copied for _, run in part.runs()):
+            if self._template.pop(run, None) and run.tag == TEXT:
+                self._run_weights[run] = len(run.text)
+        if copied:
+            self._weigh()
+        self._title = next(filter(self._weights.get, headings), None)
+
+    def _is_near_copy(self, node: Node) -> bool:
+        varies = [bool(self._weights[child]) for child in node.children if child.tag == "p"]
+        return 0 < 2 * sum(varies) <= len(varies)
 
+    def _around(self, node: Node | None) -> Iterator[Node]:
+        """The node and the elements around it, from the inside out."""
+        while node is not None:
+            yield node
+            node = self._parents.get(node)
 
-def main_text(page: Node, wrapper: Term, min_template_pages: int) -> str:
-    """The blocks of the page's article, joined by line breaks.
-
-    Matching the page against the wrapper puts each run of text in a slot. A slot that held the same
-    text on ``min_template_pages`` pages, beside different articles, is part of the template. The
-    article is the element around most of what varies, where a run weighs what its slot holds on
-    average, so a short article still beats a long advert.
-    """
-    matched = align(wrapper, expression_of(page, as_evidence=False))
-    slots = {run: term.slot for term in matched.terms() if term.slot for run in term.runs}
-    _remove_furniture(page, _prose_chars(page))
-    template = {
-        run
-        for run, slot in slots.items()
-        if slot.digest is not None and slot.story is None and slot.pages >= min_template_pages
-    }
-    # If the article itself never varies, the host serves copies, and sameness tells nothing.
-    marked = [*_outermost(page, "article")] or [*_outermost(page, "main")] or [page]
-    if all(run in template or run.tag == LINK for part in marked for _, run in part.runs()):
-        template = set()
-
-    article = _article(page, _weights(page, slots, template))
-    return "\n".join(
-        run.text
-        for parent, run in article.runs()
-        if (run not in template or parent.tag == "h1")
-        and (run.tag == TEXT or parent.tag in _PARAGRAPHS or article.tag == "article")
-    )
-
-
-def _outermost(node: Node, tag: str) -> Iterator[Node]:
-    return (child for _, child in node.below(stop_at=tag) if child.tag == tag)
-
-
-def _prose_chars(node: Node) -> int:
-    return sum(len(run.text) for _, run in node.runs() if run.tag == TEXT)
-
-
-def _remove_furniture(page: Node, page_chars: int) -> None:
-    """Drop marked furniture, but not a form or layout element that encloses the article."""
-
-    def encloses_article(child: Node) -> bool:
-        has_title = any(_outermost(child, "h1")) and any(_outermost(child, "p"))
-        is_most = child.tag in _LAYOUT and has_title and 2 * _prose_chars(child) > page_chars
-        return is_most or child.tag == "main" or any(_outermost(child, "main"))
-
-    waiting = [page]
-    while waiting:
-        node = waiting.pop()
-        node.children = [c for c in node.children if not c.is_furniture or encloses_article(c)]
-        waiting += [child for child in node.children if child.children]
-
-
-def _weights(page: Node, slots: dict[Node, Slot], template: set[Node]) -> dict[Node, float]:
-    weights: dict[Node, float] = {}
-    for node in reversed([page, *(node for _, node in page.below())]):
-        if node.tag != TEXT or node in template:
-            weights[node] = sum(map(weights.get, node.children))
-        elif slot := slots.get(node):
-            weights[node] = slot.chars / slot.values
-        else:
-            weights[node] = len(node.text)
-    return weights
-
-
-def _opens_unclosed_lines(node: Node, weights: dict[Node, float]) -> bool:
-    """Whether like blocks of varying text nest three deep, as lines without end tags do."""
-    line = node
-    for _ in range(3):
-        if line.label != node.label or not any(run.text and weights[run] for run in line.children):
+    def _post(self) -> Node | None:
+        """The smallest element with the title and own prose, unless it just opens an article."""
+        for node in self._around(self._title):
+            if self._prose[node] >= _BYLINE_CHARS and not _words_of(node) & _OPENING_WORDS:
+                return node
+        return None
+
+    def remove_comments(self) -> None:
+        """Drop the lists of like records that follow the post."""
+        if (post := self._post()) is None:
+            return
+        around = list(self._around(post))
+        articles = [place for place, node in enumerate(around) if node.tag == "article"]
+        after: list[Node] = []
+        for node in around[articles[0] if articles else 0 : -1]:
+            siblings = self._parents[node].children
+            after += siblings[siblings.index(node) + 1 :]
+        threads = {n for n in after if self._records_in(n) or self._is_surely_thread(n, False)}
+
+        *earlier, last = filter(self._prose.get, post.children)
+        if earlier and self._is_surely_thread(last, in_article=bool(articles)):
+            threads.add(last)
+        if threads:
+            self._remove(threads)
+            self._weigh()
+
+    def _is_surely_thread(self, node: Node, in_article: bool) -> bool:
+        """Within the post, records may also be its steps, and a discussion its last section."""
+        records = self._records_in(node)
+        if _words_of(node) & _THREAD_WORDS:
+            return bool(records) or not (in_article or self._is_headed(node))
+        is_signed = not in_article and all(map(self._is_signed, records))
+        return bool(records) and (records[0].tag == "article" or is_signed)
+
+    def _records_in(self, node: Node) -> list[Node]:
+        """The two or more like elements without a subheading that hold all of the node's prose."""
+        holders = [node]
+        while len(holders) == 1 and not _words_of(holders[0]) & _BODY_WORDS:
+            holders = [*filter(self._prose.get, holders[0].children)]
+        kinds = {holder.tag for holder in holders}
+        if len(holders) < 2 or len(kinds) > 1 or not kinds <= _RECORDS:
+            return []
+        is_titled = any(inner.tag in ("h2", "h3") for each in holders for _, inner in each.below())
+        return [] if is_titled else holders
+
+    def _is_signed(self, record: Node) -> bool:
+        """Whether a record opens with a varying line that is short beside its longest."""
+        first, *others = (run for _, run in record.runs())
+        longest = max((len(run.text) for run in others), default=0)
+        return first not in self._template and 2 * len(first.text) < longest
+
+    def article(self) -> Node:
+        """Go down from the marked article or the page until paragraphs begin or weight divides."""
+        node, weights, titled = self._page, self._weights, {*self._around(self._title)}
+        for tag in ("main", "article"):
+            marked = [*filter(weights.get, node.outermost(tag))]
+            best = max(marked, key=lambda part: (part in titled, weights[part]), default=node)
+            if best in titled or weights[best] >= _LANDMARK_SHARE * weights[node]:
+                node = best
+        while node.tag != "article" and weights[node]:
+            heaviest = max(node.children, key=weights.get)
+            with_title = next((child for child in node.children if child in titled), heaviest)
+            holds_most = weights[heaviest] >= _CONTAINER_SHARE * weights[node]
+            if self._has_body(with_title, beside=heaviest):
+                node = with_title
+            elif heaviest.tag not in _LAYOUT or not holds_most:
+                break
+            elif heaviest not in titled and self._goes_on_beside(heaviest):
+                break
+            else:
+                node = heaviest
+        return node
+
+    def _has_body(self, titled: Node, beside: Node) -> bool:
+        """Whether the title's element has a run of paragraphs, and a heavier one just a block."""
+
+        def has_repeats(node: Node) -> bool:
+            own = (run for parent, run in node.runs() if self._prose[parent] and self._prose[run])
+            return any(self._slots[run].values > self._slots[run].pages for run in own)
+
+        if titled is beside or titled is not self._post() or self._are_twins(titled, beside):
             return False
-        line = line.children[-1]
-    return True
-
-
-def _article(page: Node, weights: dict[Node, float]) -> Node:
-    """Go down from the marked article, or the page, until paragraphs begin or the text divides."""
-    node = page
-    for tag in ("main", "article"):
-        heaviest = max(_outermost(node, tag), key=weights.get, default=node)
-        has_title = any(_outermost(heaviest, "h1"))
-        if has_title or weights[heaviest] >= _LANDMARK_SHARE * weights[node]:
-            node = heaviest
-    while node.tag != "article" and weights[node]:
-        heaviest = max(node.children, key=weights.get)
-        if heaviest.tag not in _LAYOUT or weights[heaviest] < _CONTAINER_SHARE * weights[node]:
-            break
-        has_paragraphs = any(child.tag in _PARAGRAPHS and weights[child] for child in node.children)
-        has_twin = "." in heaviest.label or heaviest.tag in ("section", "tr")
-        has_twin &= sum(child.label == heaviest.label for child in node.children) > 1
-        has_twin |= _opens_unclosed_lines(node, weights)
-        if (has_paragraphs or has_twin) and not any(_outermost(heaviest, "h1")):
-            break
-        node = heaviest
-    return node
+        return has_repeats(titled) and not (has_repeats(beside) or _words_of(beside) & _BODY_WORDS)
+
+    def _are_twins(self, one: Node, other: Node) -> bool:
+        is_named = {*one.names} & {*other.names} or one.tag in ("section", "tr")
+        are_titled = all(n.children and n.children[0].tag in HEADINGS for n in (one, other))
+        return one.tag == other.tag and bool((is_named or are_titled) and self._weights[other])
+
+    def _goes_on_beside(self, child: Node) -> bool:
+        """Whether the article has more parts than this: paragraphs, twins, or unclosed lines."""
+        node = self._parents[child]
+        others = [other for other in node.children if other is not child and self._weights[other]]
+        if any(other.tag in _PARAGRAPHS or self._are_twins(child, other) for other in others):
+            return True
+        line = node
+        for _ in range(3):
+            has_text = any(run.text and self._weights[run] for run in line.children)
+            if (line.tag, line.names) != (node.tag, node.names) or not has_text:
+                return False
+            line = line.children[-1]
+        return True
+
+    def runs_of(self, article: Node) -> list[Run]:
+        """The article's runs, after its title and lead if those stand outside it.
+
+        Headings, cells and list items stay even if every article has them. So do such paragraphs,
+        except for a few sure notices before or after all own text.
+        """
+
+        def belongs(parent: Node, run: Node) -> bool:
+            if run in self._template and parent.tag in _PLAIN_CONTAINERS:
+                return False
+            return run.tag == TEXT or parent.tag in _PARAGRAPHS or article.tag == "article"
+
+        runs = [entry for entry in article.runs() if belongs(*entry)]
+        notices = self._notices(article) if self._template else set()
+        if len(notices) > sum(run not in self._template for _, run in runs):
+            notices = {run for run in notices if run.tag == LINK or not self._is_beside_own(run)}
+        return [*self._opening(article), *(entry for entry in runs if entry[1] not in notices)]
+
+    def _notices(self, article: Node) -> set[Node]:
+        """The runs of the blocks at either end of the article that hold nothing but template."""
+        # A constant ``h1`` outside a marked article names the site.
+        notices, headings = set(), HEADINGS if article.tag == "article" else HEADINGS - {"h1"}
+        for blocks in (article.children, reversed(article.children)):
+            for block in blocks:
+                runs = [block] if block.text else [run for _, run in block.runs()]
+                opens_article = blocks is article.children and block.tag in headings
+                if opens_article or any(self._template.get(r, 0) <= _NOTICE_CHANCE for r in runs):
+                    break
+                notices.update(runs)
+        return notices
+
+    def _is_beside_own(self, run: Node) -> bool:
+        """Whether the run shares its slot with texts that vary."""
+        return self._slots[run].chars > 0
+
+    def _opening(self, article: Node) -> Iterator[Run]:
+        """The own headings and paragraphs from a title outside the article up to its start."""
+        title = self._title
+        if title is None or article in self._around(title) or any(article.outermost("h1")):
+            return
+        opening: list[Run] = []
+        for parent, node in self._page.below():
+            if node is article:
+                break
+            is_own = node.text and self._weights[node] and parent.tag in _PARAGRAPHS
+            if is_own and (opening or title in self._around(node)):
+                opening.append((parent, node))
+        # Seen on one page only, an ``h1`` before an article's own heading may name the site.
+        if opening and (self._slots[opening[0][1]].pages > 1 or not self._is_headed(article)):
+            yield from opening
+
+    def _is_headed(self, article: Node) -> bool:
+        return any(parent.tag in HEADINGS for parent, _ in [*article.runs()][:1])

@@ -1,8 +1,12 @@
 """Union-free regular expressions over page tokens, and their inference by alignment.
 
 After Crescenzi, Mecca and Merialdo (VLDB 2001). A page is the most specific expression of itself.
-Aligning two expressions gives one that covers both: differing text becomes a slot, and a surplus
-of elements becomes a repeated group if it echoes what stands before it, or else optional.
+Aligning two expressions gives one that covers both: text becomes a slot, and a surplus of elements
+becomes a repeated group if it echoes its neighbours, or else optional.
+
+Elements that turn up as a surplus in several places have no place of their own, like the blocks of
+an article. They become a *mix*, ``(a? b? c?)+``, which covers every order of them. So a wrapper
+holds each kind of element a bounded number of times, however many pages it has seen.
 
 Pages may nest deeper than Python's stack allows, so recursive steps yield their calls to `_finish`.
 """
@@ -11,40 +15,40 @@ from __future__ import annotations
 
 import heapq
 import json
-import zlib
-from collections.abc import Generator, Iterator, Sequence
+from collections import Counter
+from collections.abc import Generator, Iterator, Mapping, Sequence
 from difflib import Match, SequenceMatcher
 from itertools import groupby
-from operator import attrgetter
+from operator import add, attrgetter
 from typing import Any, NamedTuple, TypeVar
 
+from tillwise.llm.host_habits import Habits, digest_of
 from tillwise.llm.html_tree import LINK, TEXT, Node
 
-GROUP = "#group"
-MAX_GROUP_TERMS = 4
+GROUP, MIX = "#group", "#mix"
 
 # Neighbours of these kinds are a list in any template, so they are folded before aligning.
-_LISTED = frozenset({TEXT, LINK, "p", "li", "tr"})
+_LISTED = frozenset({TEXT, LINK, "p", "li", "tr", "section"})
 
 _Result = TypeVar("_Result")
 _Step = Generator[Generator, Any, _Result]
 
 
 class Slot(NamedTuple):
-    """What was seen at one place for text.
+    """What was seen at one place for text: on how many ``pages``, how many ``values``.
 
-    ``digest`` is None once two values differed, and ``story`` once the pages' articles did.
+    ``stock`` has the pages and length of each of the host's stock texts that stood here, by its
+    digest. ``chars`` adds up all other texts.
     """
 
     pages: int
     values: int
     chars: int
-    digest: int | None
-    story: int | None
+    stock: Mapping[str, Sequence[int]]
 
 
 class Term(NamedTuple):
-    """An element or `GROUP` around a ``body``, or a place for text that holds a page's ``runs``."""
+    """An element, `GROUP` or `MIX` around a ``body``, or a place that holds a page's ``runs``."""
 
     label: str
     body: tuple[Term, ...] = ()
@@ -56,12 +60,19 @@ class Term(NamedTuple):
     @property
     def opening(self) -> str:
         """The tokens up to the first text, by which two terms are recognised as the same thing."""
+        if self.label == GROUP:
+            return f"({', '.join(_openings(self.body))})"
         term, opening = self, self.label
-        while term.body:
+        while term.body and term.label != MIX:
             term = term.body[0]
-            opening += f" {term.label}"
+            opening += "" if term.label == GROUP else f" {term.label}"
         return opening
 
+    @property
+    def members(self) -> tuple[Term, ...]:
+        """What a group or mix holds; any other term stands for itself."""
+        return self.body if self.label in (GROUP, MIX) else (self,)
+
     def terms(self) -> Iterator[Term]:
         """This term and all inside it."""
         waiting = [self]
@@ -76,7 +87,7 @@ class Term(NamedTuple):
             if isinstance(term := waiting.pop(), str):
                 tokens.append(term)
                 continue
-            name = "" if term.label == GROUP else term.label
+            name = "" if term.label in (GROUP, MIX) else term.label
             count = ("", "?", "+", "*")[term.optional + 2 * term.repeated]
             tokens.append(name + ("(" if term.body else count))
             for place, part in enumerate(reversed(term.body)):
@@ -84,19 +95,14 @@ class Term(NamedTuple):
         return "".join(tokens)
 
 
-def expression_of(page: Node, as_evidence: bool = True) -> Term:
+def expression_of(page: Node, habits: Habits = Habits(), as_evidence: bool = True) -> Term:
     """A page's own expression: with slots if it is ``as_evidence``, and else with its runs."""
-    if not as_evidence:
-        return _finish(_expression(page, None))
-    runs = list(page.runs())
-    titles = [run.text for parent, run in runs if parent.tag == "h1"]
-    longest = max((run.text for _, run in runs), key=len, default="")
-    return _finish(_expression(page, zlib.crc32("".join([*titles, longest]).encode())))
+    return _finish(_expression(page, habits, as_evidence))
 
 
-def align(one: Term, other: Term, same_pages: bool = False) -> Term:
+def align(one: Term, other: Term) -> Term:
     """The expression that covers two with the same label."""
-    return _finish(_align(one, other, same_pages))
+    return _finish(_align(one, other, False))
 
 
 def to_json(wrapper: Term) -> str:
@@ -127,28 +133,35 @@ def _finish(step: _Step[_Result]) -> _Result:
     return result
 
 
-def _expression(node: Node, story: int | None) -> _Step[Term]:
+def _expression(node: Node, habits: Habits, as_evidence: bool) -> _Step[Term]:
     terms = []
     for child in node.children:
-        term = _place_for(child, story) if child.text else (yield _expression(child, story))
+        if not child.text:
+            term = yield _expression(child, habits, as_evidence)
+        elif as_evidence:
+            term = Term(child.tag, slot=_slot_of(child.text, habits))
+        else:
+            term = Term(child.tag, runs=(child,))
         terms.append((child.tag in _LISTED, term))
     if len(terms) == 1:
-        return Term(node.label, (term,))
+        return Term(habits.label_of(node), (term,))
     body: list[Term] = []
     for listed, alike in groupby(terms, lambda entry: entry[0] and entry[1].opening):
         found = [term for _, term in alike]
         body += [(yield _repetition(found))] if listed and len(found) > 1 else found
-    return Term(node.label, tuple(body))
+    return Term(habits.label_of(node), tuple(body))
 
 
-def _place_for(run: Node, story: int | None) -> Term:
-    if story is None:
-        return Term(run.label, runs=(run,))
-    return Term(run.label, slot=Slot(1, 1, len(run.text), zlib.crc32(run.text.encode()), story))
+def _slot_of(text: str, habits: Habits) -> Slot:
+    if habits.stock and (digest := digest_of(text)) in habits.stock:
+        return Slot(1, 1, 0, {digest: (1, len(text))})
+    return Slot(1, 1, len(text), {})
 
 
 def _align(one: Term, other: Term, same_pages: bool) -> _Step[Term]:
-    if [term.label for term in one.body] == [term.label for term in other.body]:
+    if one.label == MIX:
+        body = yield _align_mixes(one.body, other.body, same_pages)
+    elif _labels(one.body) == _labels(other.body):
         body = []
         for left, right in zip(one.body, other.body):
             if left.body or right.body:
@@ -174,41 +187,73 @@ def _joint_term(one: Term, other: Term, body: Sequence[Term], same_pages: bool)
 def _joint_slot(one: Slot | None, other: Slot | None, same_pages: bool) -> Slot | None:
     if one is None or other is None:
         return one or other
-    pages = max(one.pages, other.pages) if same_pages else one.pages + other.pages
-    digest = one.digest if one.digest == other.digest else None
-    story = one.story if one.story == other.story else None
-    return Slot(pages, one.values + other.values, one.chars + other.chars, digest, story)
+    count = max if same_pages else add
+    stock = one.stock or other.stock
+    if one.stock and other.stock:
+        stock = {**one.stock, **other.stock}
+        for digest in one.stock.keys() & other.stock.keys():
+            (pages, length), (more, _) = one.stock[digest], other.stock[digest]
+            stock[digest] = count(pages, more), length
+    sums = one.values + other.values, one.chars + other.chars
+    return Slot(count(one.pages, other.pages), *sums, stock)
+
+
+def _merged(copies: Sequence[Term]) -> _Step[Term]:
+    """One term for several of the same pages that are alike. Halving keeps long lists cheap."""
+    if len(copies) > 2:
+        half = len(copies) // 2
+        copies = [(yield _merged(copies[:half])), (yield _merged(copies[half:]))]
+    return (yield _align(*copies, True)) if len(copies) == 2 else copies[0]
 
 
 def _repetition(copies: Sequence[Term]) -> _Step[Term]:
-    """One repeated term for neighbours that are alike. Halving keeps long lists cheap."""
-    if len(copies) > 2:
-        half = len(copies) // 2
-        copies = [(yield _repetition(copies[:half])), (yield _repetition(copies[half:]))]
-    term = (yield _align(*copies, True)) if len(copies) == 2 else copies[0]
-    return term._replace(repeated=True)
+    term = yield _merged(copies)
+    return term._replace(repeated=True, optional=all(copy.optional for copy in copies))
+
+
+def _mix_of(terms: Sequence[Term]) -> _Step[Term]:
+    """A mix that holds each kind among the terms once, in the order of their openings."""
+    kinds: dict[str, list[Term]] = {}
+    for term in terms:
+        for member in term.members:
+            kinds.setdefault(member.opening, []).append(member)
+    body = []
+    for opening in sorted(kinds):
+        body.append((yield _merged(kinds[opening]))._replace(repeated=False, optional=True))
+    return Term(MIX, tuple(body), repeated=True)
 
 
 def _openings(terms: Sequence[Term]) -> list[str]:
     return [term.opening for term in terms]
 
 
+def _labels(terms: Sequence[Term]) -> list[str]:
+    """A group is known by all that it holds."""
+    return [term.opening if term.label == GROUP else term.label for term in terms]
+
+
 def _align_bodies(
     left: Sequence[Term], right: Sequence[Term], same_pages: bool
 ) -> _Step[list[Term]]:
-    left, right = _with_groups_of(right, left), _with_groups_of(left, right)
-    merged: list[Term] = []
+    left, right = (yield _bracketed(left, right)), (yield _bracketed(right, left))
+    merged: list[tuple[Term, bool]] = []
     next_left = next_right = 0
     for at_left, at_right in [*_matches(left, right), (len(left), len(right))]:
         # No page orders one side's surplus against the other's. Going by label gives alternative
         # layouts the same order in every wrapper, so that they meet again instead of piling up.
         sides = left[next_left:at_left], right[next_right:at_right]
-        if any(sides):
-            yield _resolve_mismatch(merged, [*heapq.merge(*sides, key=attrgetter("label"))])
+        merged += ((term, True) for term in heapq.merge(*sides, key=attrgetter("label")))
         if at_left < len(left):
-            merged.append((yield _align(left[at_left], right[at_right], same_pages)))
+            merged.append(((yield _align(left[at_left], right[at_right], same_pages)), False))
         next_left, next_right = at_left + 1, at_right + 1
-    return merged
+    return (yield _with_mix((yield _resolve_mismatches(merged))))
+
+
+def _align_mixes(left: Sequence[Term], right: Sequence[Term], same_pages: bool) -> _Step[tuple]:
+    merged, unmatched = list(left), dict(enumerate(right))
+    for at_left, at_right in _matches(left, right):
+        merged[at_left] = yield _align(left[at_left], unmatched.pop(at_right), same_pages)
+    return (yield _mix_of([*merged, *unmatched.values()])).body
 
 
 class _Matcher(SequenceMatcher):
@@ -244,13 +289,22 @@ def _matches(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[int,
             yield from zip(range(left_low, left_high), range(right_low, right_high))
         elif verdict == "replace":
             sides = left[left_low:left_high], right[right_low:right_high]
-            labels = ([term.label for term in side] for side in sides)
-            for i, j, size in _Matcher(*labels).get_matching_blocks():
+            for i, j, size in _Matcher(*map(_labels, sides)).get_matching_blocks():
                 yield from ((left_low + i + step, right_low + j + step) for step in range(size))
 
 
-def _with_groups_of(known: Sequence[Term], terms: Sequence[Term]) -> list[Term]:
-    """Bracket the stretches of ``terms`` that spell a group found among ``known``."""
+def _bracketed(terms: Sequence[Term], known: Sequence[Term]) -> _Step[list[Term]]:
+    """The terms, with brackets around what spells a mix or group that is already ``known``."""
+    if mix := next((term for term in known if term.label == MIX), None):
+        kinds = set(_openings(mix.body))
+        labels = {MIX, *{*_labels(mix.body)} - {*_labels(known)}}
+        inside = [
+            place
+            for place, term in enumerate(terms)
+            if any(part.label in labels or part.opening in kinds for part in (term, *term.members))
+        ]
+        terms = yield _mixed_between(terms, inside)
+
     groups = {tuple(_openings(term.body)) for term in known if term.label == GROUP}
     sizes = sorted({len(group) for group in groups}, reverse=True)
     openings, result, place = tuple(_openings(terms)), [], 0
@@ -261,30 +315,73 @@ def _with_groups_of(known: Sequence[Term], terms: Sequence[Term]) -> list[Term]:
     return result
 
 
-def _resolve_mismatch(merged: list[Term], surplus: Sequence[Term]) -> _Step[None]:
-    """Append terms that only one side has, as repeats of the end of ``merged`` or as optional."""
-    place = 0
-    while place < len(surplus):
-        used = yield _absorb_repeat(merged, surplus[place : place + MAX_GROUP_TERMS])
-        if not used:
-            merged.append(surplus[place]._replace(optional=True))
-        place += used or 1
-
-
-def _absorb_repeat(merged: list[Term], ahead: Sequence[Term]) -> _Step[int]:
-    """Fold the first terms of ``ahead`` into the end of ``merged`` if they echo it; count them."""
-    openings = _openings(ahead)
-    if merged and merged[-1].label == GROUP:
-        size = len(merged[-1].body)
-        if openings[:size] == _openings(merged[-1].body):
-            merged[-1] = yield _repetition([merged[-1], Term(GROUP, tuple(ahead[:size]))])
-            return size
-    for size in range(1, min(len(merged), len(ahead)) + 1):
-        if size > 1 and any(term.label == GROUP for term in ahead[:size]):
+def _mixed_between(terms: Sequence[Term], places: Sequence[int]) -> _Step[list[Term]]:
+    """The terms, with one mix for all from the first to the last of the ``places``."""
+    if not places:
+        return list(terms)
+    first, last = places[0], places[-1] + 1
+    return [*terms[:first], (yield _mix_of(terms[first:last])), *terms[last:]]
+
+
+def _with_mix(terms: Sequence[Term]) -> _Step[list[Term]]:
+    """Gather the kinds that are optional or grouped in several places into the body's one mix."""
+    loose = {
+        place: set(_openings(term.members))
+        for place, term in enumerate(terms)
+        if term.optional or term.label in (GROUP, MIX)
+    }
+    seen = Counter(kind for kinds in loose.values() for kind in kinds)
+    restless = {place for place, kinds in loose.items() if any(seen[kind] > 1 for kind in kinds)}
+    mixes = {place for place in loose if restless and terms[place].label == MIX}
+    return (yield _mixed_between(terms, sorted(restless | mixes)))
+
+
+def _resolve_mismatches(merged: Sequence[tuple[Term, bool]]) -> _Step[list[Term]]:
+    """Turn the terms that only one side has into repeats of their neighbours, or else options."""
+    terms = [term._replace(optional=True) if is_surplus else term for term, is_surplus in merged]
+    kinds, resolved, done = _openings(terms), [], 0
+    for place, (_, is_surplus) in enumerate(merged):
+        if is_surplus and place >= done and (size := _period(kinds, merged, place, done)):
+            low, high = _extent(kinds, place, size, done)
+            records = (terms[start : start + size] for start in range(low, high, size))
+            repeats = yield _repetition([_record(record) for record in records])
+            resolved += [*terms[done:low], repeats]
+            done = high
+    return resolved + terms[done:]
+
+
+def _record(terms: Sequence[Term]) -> Term:
+    """A group is optional as a whole, and only if all of it is."""
+    if len(terms) == 1:
+        return terms[0]
+    if all(term.optional for term in terms):
+        return Term(GROUP, tuple(term._replace(optional=False) for term in terms), optional=True)
+    return Term(GROUP, tuple(terms))
+
+
+def _period(kinds: list[str], merged: Sequence[tuple[Term, bool]], place: int, done: int) -> int:
+    """The fewest surplus terms from ``place`` on that echo those before or after them; else 0."""
+
+    def echoes(other: int) -> bool:
+        in_range = done <= other <= len(kinds) - size
+        return in_range and all(kinds[place + at] == kinds[other + at] for at in range(size))
+
+    for size in range(1, len(merged) - place + 1):
+        term, is_surplus = merged[place + size - 1]
+        is_bracket = term.label in (GROUP, MIX)
+        if is_surplus and (size == 1 or not is_bracket):
+            if echoes(place - size) or echoes(place + size):
+                return size
+        if is_bracket or not is_surplus:
             break
-        if openings[:size] == _openings(merged[-size:]):
-            squares = merged[-size:], ahead[:size]
-            units = [Term(GROUP, tuple(square)) if size > 1 else square[0] for square in squares]
-            merged[-size:] = [(yield _repetition(units))]
-            return size
     return 0
+
+
+def _extent(kinds: list[str], place: int, size: int, done: int) -> tuple[int, int]:
+    """Where the whole records of that size around ``place`` begin and end."""
+    low, high = place, place + size
+    while low > done and kinds[low - 1] == kinds[low - 1 + size]:
+        low -= 1
+    while high < len(kinds) and kinds[high] == kinds[high - size]:
+        high += 1
+    return low, high - (high - low) % size
