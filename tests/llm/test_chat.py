@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from itertools import groupby
 
 import pytest
@@ -61,6 +62,53 @@ def test_hostile_conversations_come_back_whole_within_the_budget(frame, with_cla
     assert any(window.section and not window.part and window.n_repeated > 1 for window in found)
 
 
+def windows_turn_by_turn(turns, settings):
+    """The numbers of each window's repeated and new turns, from ``(role, tokens)`` pairs."""
+
+    def size(numbers):
+        return sum(turns[number][1] + 3 for number in numbers)
+
+    lead, windows = [0] * (turns[0][0] == "system"), []
+    for number in range(len(turns)):
+        if windows and size([*sum(windows[-1], []), number]) <= settings.max_tokens:
+            windows[-1][1].append(number)
+            continue
+        history = [*range(max(number - settings.history_turns, len(lead)), number)]
+        room = min(settings.history_tokens, settings.max_tokens - size([*lead, number]))
+        while history and size(history) > room:
+            history.pop(0)
+        windows.append((lead + history if number else [], [number]))
+    return windows
+
+
+def test_sections_never_place_a_break(frame):
+    rng = random.Random(9)
+    roles, counts = ["user", "assistant", "assistant", "system"], [0, 0, 0, 1, 2, 9, 30, 70]
+    given = {
+        conv_id: [(first, tokens), *zip(rng.choices(roles, k=size), rng.choices(counts, k=size))]
+        for conv_id, (first, tokens, size) in enumerate(
+            [("system", 5, 1500), ("user", 0, 700), ("system", 99, 300), ("system", 0, 0)]
+        )
+    } | {4: [("assistant", 0)] * 257}
+    rows = [(c, n, role, f"{n}", size) for c in given for n, (role, size) in enumerate(given[c])]
+    turns = frame(f"{TURNS}, size int", *rows)
+
+    def windows(section_turns):
+        settings = WindowSettings(60, history_tokens=20, section_turns=section_turns)
+        found = format_conversations(turns, settings, F.col("size"))
+        columns = "conv_id", "text", "n_tokens", "n_repeated", "loss_spans"
+        return found.orderBy("conv_id", "section", "part").select(*columns).collect()
+
+    unsplit = windows(10_000)
+    assert [(w.n_repeated, [*map(int, re.findall(r"\d+", w.text))]) for w in unsplit] == [
+        (len(repeated), repeated + new)
+        for turns in given.values()
+        for repeated, new in windows_turn_by_turn(turns, WindowSettings(60, history_tokens=20))
+    ]
+    for section_turns in (1, 16, 256):
+        assert windows(section_turns) == unsplit
+
+
 def test_gaps_between_turn_numbers_change_no_window(frame):
     def windows(number_of):
         roles = ["system", *["user", "assistant"] * 20]
@@ -78,9 +126,11 @@ def test_a_conversation_of_tied_turns_is_cut_into_bounded_sections(
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = sorted(["again"] * 300 + [f"reply {number}" for number in range(200)])
     turns = frame(TURNS, *((conv_id, turn, "assistant", text) for text in texts)).repartition(6)
-    windows = read_windows(format_conversations(turns, WindowSettings(section_turns=32)))
+    settings = WindowSettings(max_tokens=128, history_turns=0, section_turns=32)
+    windows = read_windows(format_conversations(turns, settings, tokens=F.lit(1)))
     found = windows.orderBy("section", "part").collect()
     assert [len(window.turns) for window in found] == [32] * 15 + [20]
+    assert [window.section for window in found] == list(range(16))
     assert [target for window in found for target in window.targets] == texts
 
 

@@ -5,8 +5,9 @@ A window reads ``<s>[SYS]...[/SYS][INST]...[/INST][REPLY]...</s>``; any other ro
 written as an HTML character reference, so no text can pose as a turn.
 
 A conversation is formatted in sections of a bounded number of turns. Most have one section and are
-shuffled once. A longer one is first sorted over many tasks, whatever its turn numbers, and then
-cut. Windows do not cross sections, but their system turn and history do.
+shuffled once. For a longer one, the end of a window that would open at each turn is found from the
+token counts alone, and those ends are followed from the first turn. Its sections then begin where
+windows do, so they spread the work and never place a break.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.llm.hops import follow_hops
 from tillwise.workspace import as_lookup, checkpoint
 
 START, END, REPLY = "<s>", "</s>", "[REPLY]"
@@ -32,11 +34,16 @@ _TURN_END = r"\[/SYS\]|\[/INST\]|</s>"
 _LAST_TURN = 2**63 - 1
 _TURN_ORDER = ["turn", "role", "text", "tokens"]
 _SECTION = ["conv_id", "n_sections", "section"]
+# Without their texts, the turns of this many sections fit one row.
+_SECTIONS_PER_STRETCH = 16
 
 
 @dataclass(frozen=True)
 class WindowSettings:
-    """A window holds ``max_tokens``, of which the history limits say how much may be repeated."""
+    """A window holds ``max_tokens``, of which the history limits say how much may be repeated.
+
+    ``section_turns`` says about how many turns are formatted in one row; it changes no window.
+    """
 
     max_tokens: int = 2048
     history_turns: int = 2
@@ -78,7 +85,8 @@ def format_conversations(
     window gets one of its own, over the budget; nothing is cut off. A null role or text is empty, a
     null turn comes last, ties go by role and text, and repeated rows are repeated turns. Rows
     without a ``conv_id`` form one conversation. Only the order of the turn numbers matters, not
-    their gaps. Other columns are ignored. ``turns`` is read three times and should be stored.
+    their gaps. Other columns are ignored, and an empty table gives no windows. ``turns`` is read
+    three times and should be stored.
     """
     counted = estimated_tokens(F.col("text")) if tokens is None else tokens
     rows = turns.select(
@@ -128,28 +136,65 @@ def _parse_turn(marked: Column) -> Column:
 
 
 def _dealt_into_sections(rows: DataFrame, settings: WindowSettings) -> DataFrame:
-    """Every turn in its ``home`` section, and again in each later ``section`` that repeats it."""
+    """Every turn in its own ``section``, and again in each later one where it ``is_repeat``."""
     needed = F.ceil(F.count("*") / settings.section_turns).alias("n_sections")
     sizes = rows.groupBy(F.col("conv_id").alias("owner")).agg(needed)
     long_ones = as_lookup(sizes.where(F.col("n_sections") > 1))
     is_long = F.col("conv_id").eqNullSafe(F.col("owner"))
     whole = rows.join(long_ones, is_long, "left_anti").withColumns(
-        {"n_sections": F.lit(1), "home": F.lit(0), "section": F.lit(0)}
+        {"n_sections": F.lit(1).cast("long"), "section": F.lit(0).cast("long")}
     )
-
-    turn, home, is_system = F.col("turn"), F.col("home"), F.col("role") == "system"
-    is_history = settings.section_turns - turn % settings.section_turns <= settings.history_turns
-    last_section = (
-        F.when(is_system & (turn == 0), F.col("n_sections") - 1)
-        .when(~is_system & is_history, home + 1)
-        .otherwise(home)
+    whole = whole.withColumn("is_repeat", F.lit(False))
+    if (most_sections := long_ones.agg(F.max("n_sections")).first()[0]) is None:
+        return whole
+
+    numbered = _renumbered(rows.join(long_ones, is_long).drop("owner"))
+    windows = _window_hops(numbered, settings, most_sections * settings.section_turns)
+    first, turn = F.col("first"), F.col("turn")
+    history = F.greatest(first - settings.history_turns, F.lit(0))
+    places = (
+        windows.groupBy("chain", F.floor(first / settings.section_turns).alias("section"))
+        .agg(F.min("first").alias("first"), F.max("next").alias("next"))
+        .withColumn("turns", F.array_union(F.sequence(history, F.col("next") - 1), F.lit([0])))
+        .select("chain", "section", "first", F.explode("turns").alias("turn"))
     )
     cut = (
-        _renumbered(rows.join(long_ones, is_long).drop("owner"))
-        .withColumn("home", F.floor(turn / settings.section_turns))
-        .withColumn("section", F.explode(F.sequence(home, last_section)))
+        numbered.withColumn("chain", F.struct("conv_id"))
+        .join(places.hint("merge"), ["chain", "turn"])
+        .where((turn >= history) | (F.col("role") == "system"))
+        .withColumn("is_repeat", turn < first)
+    )
+    return whole.unionByName(cut.drop("chain", "first"))
+
+
+def _window_hops(numbered: DataFrame, settings: WindowSettings, most_turns: int) -> DataFrame:
+    """Per window of each ``chain``, its ``first`` new turn and that of the ``next`` window.
+
+    A stretch of token counts comes with the system turn, the history before it, and as many turns
+    after it as the budget could hold.
+    """
+    ahead = settings.max_tokens // MARKER_TOKENS
+    stretch = max(_SECTIONS_PER_STRETCH * settings.section_turns, ahead)
+    turn, section, carried = F.col("turn"), F.col("section"), F.col("carried")
+    leads = (turn == 0) & (F.col("role") == "system")
+    reach = F.when(leads, F.col("n_sections") * settings.section_turns)
+    bounds = F.greatest(turn - ahead, F.lit(0)), reach.otherwise(turn + settings.history_turns)
+    counts = (
+        numbered.withColumns({"text": F.lit(""), "role": F.when(leads, "system").otherwise("")})
+        .withColumn("section", F.explode(F.sequence(*(F.floor(end / stretch) for end in bounds))))
+        .withColumn("is_repeat", turn < section * stretch)
     )
-    return whole.unionByName(cut)
+
+    def hop(span: Column) -> Column:
+        first, high = (section * stretch + span[name] - carried for name in ("first", "high"))
+        since_start = _before(span["first"], "token_sum") - _before(carried, "token_sum")
+        may_enter = (since_start <= settings.max_tokens).alias("may_enter")
+        return F.struct(first.alias("first"), high.alias("next"), may_enter)
+
+    own = F.sequence(carried, F.least(carried + stretch, F.size("turns")) - 1)
+    hops = F.transform(F.transform(own, lambda first: _opened_at(first, settings)), hop)
+    stretches = _sections(counts).select(F.struct("conv_id").alias("chain"), hops.alias("hops"))
+    return follow_hops(stretches, stretch, most_turns)
 
 
 def _renumbered(rows: DataFrame) -> DataFrame:
@@ -174,7 +219,8 @@ def _renumbered(rows: DataFrame) -> DataFrame:
 def _sections(rows: DataFrame) -> DataFrame:
     """Per section its ordered ``turns``, with prefix sums of their tokens and characters.
 
-    The first ``carried`` turns come from earlier sections. ``lead`` is 1 after a system turn.
+    The first ``carried`` turns come from earlier sections. ``lead`` is 1 if the conversation opens
+    with a system turn, which then opens the section too.
     """
     so_far = Window.partitionBy(_SECTION).orderBy(_TURN_ORDER)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -187,9 +233,10 @@ def _sections(rows: DataFrame) -> DataFrame:
     entry = F.struct("token_sum", "char_sum", "role", "marked")
     sections = summed.groupBy(_SECTION).agg(
         F.sort_array(F.collect_list(entry)).alias("turns"),
-        F.count_if(F.col("home") != F.col("section")).cast("int").alias("carried"),
+        F.count_if("is_repeat").cast("int").alias("carried"),
+        ((F.col("n_sections") == 1) | (F.min("turn") == 0)).alias("has_opening"),
     )
-    lead = (F.col("turns")[0]["role"] == "system").cast("int")
+    lead = (F.col("has_opening") & (F.col("turns")[0]["role"] == "system")).cast("int")
     return sections.where(F.size("turns") > F.col("carried")).withColumn("lead", lead)
 
 
@@ -202,32 +249,40 @@ def _window_size(low: Column, high: Column, prefix_sum: str) -> Column:
     return _before(F.col("lead"), prefix_sum) + _before(high, prefix_sum) - _before(low, prefix_sum)
 
 
-def _spans(settings: WindowSettings) -> Column:
-    """A section's windows: history from ``low``, new turns from ``first`` up to ``high``."""
+def _opened_at(first: Column, settings: WindowSettings) -> Column:
+    """The window whose new turns begin at ``first``: history from ``low``, turns up to ``high``."""
 
     def fits(low: Column, high: Column) -> Column:
         return _window_size(low, high, "token_sum") <= settings.max_tokens
 
-    def opened_at(first: Column) -> Column:
-        def allowed(low: Column) -> Column:
-            history = _before(first, "token_sum") - _before(low, "token_sum")
-            is_short = history <= settings.history_tokens
-            return (low >= F.col("lead")) & is_short & fits(low, first + 1)
+    def allowed(low: Column) -> Column:
+        history = _before(first, "token_sum") - _before(low, "token_sum")
+        return (low >= F.col("lead")) & (history <= settings.history_tokens) & fits(low, first + 1)
+
+    def filled(low: Column) -> Column:
+        def bisect(high: Column, step: Column) -> Column:
+            has_room = (high + step <= F.size("turns")) & fits(low, high + step)
+            return F.when(has_room, high + step).otherwise(high)
 
-        earliest = F.array_min(F.filter(F.sequence(first - settings.history_turns, first), allowed))
-        low = F.coalesce(earliest, F.greatest(first, F.col("lead")))
-        return F.array(F.struct(low.alias("low"), first.alias("first"), (first + 1).alias("high")))
+        bits = min((settings.max_tokens // MARKER_TOKENS).bit_length(), 30)
+        high = F.aggregate(F.lit([1 << bit for bit in range(bits, -1, -1)]), first + 1, bisect)
+        return F.struct(low.alias("low"), first.alias("first"), high.alias("high"))
+
+    earliest = F.array_min(F.filter(F.sequence(first - settings.history_turns, first), allowed))
+    # As the element of an array, the start of the history is worked out once and not at each step.
+    return F.transform(F.array(F.coalesce(earliest, F.greatest(first, F.col("lead")))), filled)[0]
+
+
+def _spans(settings: WindowSettings) -> Column:
+    """A section's windows, each opened where the one before it ends."""
 
-    def add_turn(spans: Column, place: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
-        grown = F.array(last.withField("high", place + 1))
-        return F.when(
-            last.isNotNull() & fits(last["low"], place + 1),
-            F.concat(F.slice(spans, 1, F.size(spans) - 1), grown),
-        ).otherwise(F.concat(spans, opened_at(place)))
+    def add_window(spans: Column, place: Column) -> Column:
+        is_covered = place < F.try_element_at(spans, F.lit(-1))["high"]
+        opened = F.concat(spans, F.array(_opened_at(place, settings)))
+        return F.when(is_covered, spans).otherwise(opened)
 
     none = F.array().cast("array<struct<low: int, first: int, high: int>>")
-    return F.aggregate(F.sequence("carried", F.size("turns") - 1), none, add_turn)
+    return F.aggregate(F.sequence("carried", F.size("turns") - 1), none, add_window)
 
 
 def _window_columns() -> list[Column]:
