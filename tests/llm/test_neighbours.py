@@ -3,11 +3,15 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import rows_of
+from tests.stage_counts import counted_rows
 from tillwise.llm.neighbours import build_index, recall, search_exactly, search_index
 from tillwise.llm.pruned_graph import GraphSettings, mirrored, robust_prune
+from tillwise.llm.queries import nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -19,21 +23,66 @@ def test_recall_against_brute_force(frame, clusters):
     if clusters:
         matrix += 5 * rng.normal(size=(clusters, 32))[rng.integers(clusters, size=4000)]
     vectors = frame(VECTORS, *enumerate(matrix.tolist()))
-    settings = GraphSettings(search_beam=48, shard_vectors=2000, block_queries=80)
+    settings = GraphSettings(search_beam=48, min_shard_vectors=1000)
     index, queries = build_index(vectors, settings), vectors.where("vec_id % 20 = 0")
 
     scores = matrix[::20] @ matrix.T
     scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
-    truth = search_exactly(index, queries, 20, settings)
+    truth = search_exactly(index, queries, 20)
     assert [row[2] for row in rows_of(truth)] == np.argsort(-scores)[:, :20].ravel().tolist()
     found = search_index(index, queries, 20, settings)
     assert recall(found, truth) >= 0.95
     assert all(math.isclose(score, scores[query // 20, i]) for query, _, i, score in rows_of(found))
 
 
+def recall_against_numpy(found, matrix, queries):
+    """``queries`` maps ids to vectors; the ids of ``matrix`` are its rows."""
+    hits = set(rows_of(found, "query_id", "vec_id"))
+    best = {query: np.argsort(-matrix @ vector)[:21] for query, vector in queries.items()}
+    truth = {(query, i) for query, ids in best.items() for i in ids[ids != query][:20]}
+    return len(hits & truth) / len(truth)
+
+
+@pytest.mark.parametrize("lengths", ["as given", "one outlier", "many magnitudes"])
+def test_the_query_finds_the_neighbours_in_the_given_table(spark, medium_dir, tmp_path, lengths):
+    given = pq.read_table(f"{medium_dir}/../sf0.1/embeddings.parquet").sort_by("vec_id")
+    matrix = np.array(given["embedding"].to_pylist())
+    if lengths == "one outlier":
+        matrix[7] *= 1e7
+    elif lengths == "many magnitudes":
+        matrix *= 10.0 ** np.random.default_rng(1).choice([-150, -4, 0, 0, 0, 3], (len(matrix), 1))
+    table = pa.table({"vec_id": np.arange(len(matrix)), "embedding": matrix.tolist()})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    queries = {i: matrix[i] for i in range(0, len(matrix), 20)}
+    assert recall_against_numpy(nearest_neighbours(spark, str(tmp_path)), matrix, queries) >= 0.95
+
+
+@pytest.mark.slow
+def test_the_beam_widens_for_a_large_shard_of_many_dimensions(spark):
+    matrix = np.random.default_rng(2).normal(size=(16_384 + 300, 256))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = spark.createDataFrame(pa.table({"vec_id": range(len(matrix)), "embedding": [*matrix]}))
+    index = build_index(rows.where("vec_id < 16384"), GraphSettings(min_shard_vectors=16_384))
+    assert rows_of(index.select("shard").distinct()) == [(0,)]
+    found = search_index(index, rows.where("vec_id >= 16384"))
+    queries = dict(enumerate(matrix[16_384:], start=16_384))
+    assert recall_against_numpy(found, matrix[:16_384], queries) >= 0.9
+
+
+def test_the_index_is_shuffled_once_however_many_queries_there_are(spark):
+    def on_a_circle(count):
+        return spark.range(count).selectExpr("id AS vec_id", "array(cos(id), sin(id)) AS embedding")
+
+    index, narrow = build_index(on_a_circle(3000)), GraphSettings(search_beam=8)
+    with counted_rows(spark) as rows:
+        assert len(search_index(index, on_a_circle(40_000), 1, narrow).toArrow()) == 40_000
+    # A query is shuffled to drop repeats, then to the one shard, and then its hit is.
+    assert 0 <= rows["shuffled"] - 3000 - 3 * 40_000 < 100
+
+
 def test_copies_tie_to_the_smaller_id(frame):
     rows = [(i, [3.0, 0.0] if i % 3 == 0 else [math.cos(i), math.sin(i)]) for i in range(900)]
-    vectors, settings = frame(VECTORS, *rows), GraphSettings(shard_vectors=400)
+    vectors, settings = frame(VECTORS, *rows), GraphSettings(min_shard_vectors=100)
     found = search_index(build_index(vectors, settings), vectors.where("vec_id = 3"), 4, settings)
     assert rows_of(found) == [(3, 1, 0, 9.0), (3, 2, 6, 9.0), (3, 3, 9, 9.0), (3, 4, 12, 9.0)]
 

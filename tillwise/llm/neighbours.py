@@ -1,48 +1,58 @@
 """Nearest neighbours by inner product, in robust-pruned graphs over random shards.
 
-Vectors are dealt into shards by a hash of their id, so no cluster or mass of copies can overload a
-task. Each shard gets a graph of its own. Blocks of queries search every shard, and the best of all
-shards are kept.
+Vectors of about the same length are dealt into shards by a hash of their id, so no cluster or mass
+of copies can overload a task, and no outlier distorts the graph of the others. Each shard gets a
+graph of its own. A task loads a graph once, all queries stream past it, and the best of all shards
+are kept.
 
 All functions take tables of ``vec_id`` and ``embedding`` and ignore other columns. A row takes no
 part if its id is null, or its vector is null, empty, all zero or holds a null or non-finite number.
-Of several vectors under one id the smallest counts. Vectors only meet others of the same length.
+Of several vectors under one id the smallest counts. Vectors only meet others with as many
+components. An empty table, of vectors or of queries, gives no rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.blocks import bounds_of, owners, run_bounds, spread
-from tillwise.llm.pruned_graph import BATCH, GraphSettings, build_graph, graph_searcher
+from tillwise.llm.pruned_graph import BATCH, GraphSearcher, GraphSettings, build_graph
 from tillwise.llm.staging import stage
-from tillwise.workspace import local_frame
+from tillwise.workspace import as_lookup, local_frame
 
-# Takes a shard's rows and vectors; gives a function from queries to their candidate nodes.
-Proposer = Callable[[pa.Table, np.ndarray], Callable[[np.ndarray], np.ndarray]]
+Batches = Iterator[pa.RecordBatch]
+# Takes a shard's rows, its vectors and the first queries; gives a function from queries to their
+# candidate nodes.
+Proposer = Callable[[pa.Table, np.ndarray, np.ndarray], Callable[[np.ndarray], np.ndarray]]
 
 _NODE = "shard int, node int, vec_ids array<long>, embedding array<double>, edges array<int>"
 _HIT = "query_id long, vec_id long, score double"
+_KIND = ["dimensions", "octave"]
 
 
 def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
     """The graphs as a table that can be stored: one node per distinct vector of each shard."""
-    usable = stage(_usable(vectors), "vectors")
+    usable = stage(_usable(vectors).withColumn("octave", _octave_of_length()), "vectors")
     layout, shards = [], 0
-    for dimensions, count in sorted(usable.groupBy("dimensions").count().collect()):
-        layout.append((dimensions, shards, math.ceil(count / settings.shard_vectors)))
-        shards += layout[-1][-1]
-    ranges = local_frame(vectors.sparkSession, layout, "dimensions int, first int, shards int")
+    for dimensions, octave, count in sorted(usable.groupBy(_KIND).count().collect()):
+        by_memory = math.ceil(count * dimensions * 8 / settings.max_shard_bytes)
+        needed = max(round(math.sqrt(count / settings.min_shard_vectors)), by_memory)
+        layout.append((dimensions, octave, shards, needed))
+        shards += needed
+    schema = "dimensions int, octave int, first int, shards int"
+    ranges = as_lookup(local_frame(vectors.sparkSession, layout, schema))
     shard = (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shards"))).cast("int")
-    dealt = usable.join(F.broadcast(ranges), "dimensions").select(
+    dealt = usable.join(ranges, _KIND).select(
         shard.alias("shard"), F.hash("vec_id").alias("turn"), "vec_id", "embedding"
     )
 
@@ -61,15 +71,12 @@ def search_index(
     The score is the inner product of the original vectors in double precision, and ties go to the
     smaller id. A query never finds its own id, and gets all candidates if there are fewer than k.
     """
-    width = max(settings.search_beam, k + 1)
-    return _search(index, queries, k, settings, partial(_graph_proposer, width=width))
+    return _search(index, queries, k, partial(_graph_proposer, k=k, settings=settings))
 
 
-def search_exactly(
-    index: DataFrame, queries: DataFrame, k: int = 20, settings: GraphSettings = GraphSettings()
-) -> DataFrame:
+def search_exactly(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """Like `search_index`, but scores every vector: the truth to measure `recall` against."""
-    return _search(index, queries, k, settings, partial(_exhaustive_proposer, k=k))
+    return _search(index, queries, k, partial(_exhaustive_proposer, k=k))
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
@@ -91,31 +98,33 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _search(
-    index: DataFrame, queries: DataFrame, k: int, settings: GraphSettings, proposer: Proposer
-) -> DataFrame:
-    asked = stage(_usable(queries), "queries")
-    blocks = max(math.ceil(asked.count() / settings.block_queries), 1)
-    # One row per length of vector, since the shards of one length have consecutive numbers.
-    ranges = (
+def _octave_of_length() -> Column:
+    """The nearest power of two. Dividing by the largest component keeps the squares in range."""
+
+    def given(largest: Column) -> Column:
+        squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x / largest) ** 2)
+        return F.rint(F.log2(largest) + F.log2(squares) / 2).cast("int")
+
+    return F.transform(F.array(F.array_max(F.transform("embedding", F.abs))), given)[0]
+
+
+def _search(index: DataFrame, queries: DataFrame, k: int, proposer: Proposer) -> DataFrame:
+    # One row per number of components, since the shards of one have consecutive numbers.
+    ranges = as_lookup(
         index.where(F.col("node") == 0)
         .groupBy(F.size("embedding").alias("dimensions"))
         .agg(F.min("shard").alias("first"), F.max("shard").alias("last"))
     )
-    questions = asked.join(F.broadcast(ranges), "dimensions").select(
-        F.explode(F.sequence("first", "last")).alias("shard"),
-        F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block"),
-        "vec_id",
-        "embedding",
+    shards = (ranges.agg(F.max("last")).first()[0] or 0) + 1
+    asked = stage(_usable(queries), "queries").join(ranges, "dimensions")
+    each_shard = F.explode(F.sequence("first", "last")).alias("shard")
+    hits = (
+        index.unionByName(asked.select(each_shard, "vec_id", "embedding"), allowMissingColumns=True)
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("shard", F.asc_nulls_last("node"), F.xxhash64("vec_id"))
+        .mapInArrow(partial(_search_shards, k=k, proposer=proposer), _HIT)
     )
-    graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-    def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(nodes, block, k, proposer)
-
-    tiles = graphs.groupBy("shard", "block").cogroup(questions.groupBy("shard", "block"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    hits = tiles.applyInArrow(search, _HIT)
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -149,14 +158,18 @@ def _build_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     )
 
 
-def _graph_proposer(nodes: pa.Table, vectors: np.ndarray, width: int) -> Callable:
+def _graph_proposer(
+    nodes: pa.Table, vectors: np.ndarray, first: np.ndarray, k: int, settings: GraphSettings
+) -> Callable:
     ends, degrees = _flat(nodes["edges"])
     edges = np.full((len(nodes), degrees.max()), len(nodes), np.int32)
     edges[owners(degrees), spread(0, degrees)] = ends
-    return graph_searcher(vectors, edges, width)
+    searcher = GraphSearcher(vectors, edges, max(settings.search_beam, k + 1))
+    searcher.widen_until(settings.min_recall, first[: settings.probe_queries], k + 1)
+    return searcher.search
 
 
-def _exhaustive_proposer(nodes: pa.Table, vectors: np.ndarray, k: int) -> Callable:
+def _exhaustive_proposer(nodes: pa.Table, vectors: np.ndarray, _: np.ndarray, k: int) -> Callable:
     def propose(queries: np.ndarray) -> np.ndarray:
         scores = queries @ vectors.T
         cutoff = np.sort(scores, axis=1)[:, [-min(k + 1, len(nodes))]]
@@ -165,26 +178,51 @@ def _exhaustive_proposer(nodes: pa.Table, vectors: np.ndarray, k: int) -> Callab
     return propose
 
 
-def _search_shard(nodes: pa.Table, block: pa.Table, k: int, proposer: Proposer) -> pa.Table:
+def _search_shards(batches: Batches, k: int, proposer: Proposer) -> Batches:
+    """The rows come shard by shard: its nodes in order, then its queries in a random order."""
+
+    def runs() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+        for batch in batches:
+            is_query = batch["node"].is_null().to_numpy(zero_copy_only=False)
+            keys = 2 * batch["shard"].to_numpy() + is_query
+            for low, high in pairwise(run_bounds(keys)):
+                yield divmod(keys[low], 2), batch.slice(low, high - low)
+
+    for (_, are_queries), entries in groupby(runs(), itemgetter(0)):
+        rows = map(itemgetter(1), entries)
+        if not are_queries:
+            nodes = pa.Table.from_batches(rows)
+        else:
+            yield from _search_shard(nodes, _in_full_batches(rows), k, proposer)
+
+
+def _in_full_batches(batches: Batches) -> Batches:
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        *full, last = (rows.slice(first, BATCH) for first in range(0, len(rows), BATCH))
+        yield from full
+        waiting = [last]
+    yield from waiting
+
+
+def _search_shard(nodes: pa.Table, batches: Batches, k: int, proposer: Proposer) -> Batches:
     """Score the proposed nodes exactly and keep each query's best ``k`` ids."""
-    hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(nodes) and len(block):
-        nodes = nodes.sort_by("node")
-        vectors, (ids, copies) = _matrix(nodes), _flat(nodes["vec_ids"])
-        propose, id_starts = proposer(nodes, vectors), bounds_of(copies)
-        for first in range(0, len(block), BATCH):
-            batch = block.slice(first, BATCH)
-            queries = _matrix(batch)
-            proposed = propose(queries)
-            asking, found = np.nonzero(proposed < len(nodes))[0], proposed[proposed < len(nodes)]
-            scores = np.zeros(len(found))
-            for query_axis, vector_axis in zip(queries.T, vectors.T):
-                scores += query_axis[asking] * vector_axis[found]
-            offered = np.minimum(copies[found], k + 1)
-            query_ids = np.repeat(batch["vec_id"].to_numpy()[asking], offered)
-            vec_ids = ids[spread(id_starts[found], offered)]
-            hits.append(_best(query_ids, vec_ids, np.repeat(scores, offered), k))
-    return pa.table(list(map(np.concatenate, zip(*hits))), ["query_id", "vec_id", "score"])
+    vectors, (ids, copies) = _matrix(nodes), _flat(nodes["vec_ids"])
+    propose, id_starts = None, bounds_of(copies)
+    for batch in batches:
+        queries = _matrix(batch)
+        propose = propose or proposer(nodes, vectors, queries)
+        proposed = propose(queries)
+        asking, found = np.nonzero(proposed < len(nodes))[0], proposed[proposed < len(nodes)]
+        scores = np.zeros(len(found))
+        for query_axis, vector_axis in zip(queries.T, vectors.T):
+            scores += query_axis[asking] * vector_axis[found]
+        offered = np.minimum(copies[found], k + 1)
+        query_ids = np.repeat(batch["vec_id"].to_numpy()[asking], offered)
+        vec_ids = ids[spread(id_starts[found], offered)]
+        best = _best(query_ids, vec_ids, np.repeat(scores, offered), k)
+        yield pa.record_batch(list(best), ["query_id", "vec_id", "score"])
 
 
 def _best(

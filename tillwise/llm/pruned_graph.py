@@ -10,7 +10,6 @@ middle and become hubs. Vectors of equal length keep their neighbours.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,16 +29,21 @@ class GraphSettings:
     """How dense the graphs are and how widely they are searched.
 
     Pruning keeps ``degree`` edges of a node. An edge is redundant if a kept neighbour is nearer to
-    its end by the factor ``relaxation``. A wider ``search_beam`` buys recall with time. One task
-    holds about ``shard_vectors`` vectors and ``block_queries`` queries.
+    its end by the factor ``relaxation``. A shard is searched with ``search_beam``, widened until
+    the first ``probe_queries`` queries find ``min_recall`` of their true neighbours in it.
+
+    Shards grow in number and in size with the table, from ``min_shard_vectors`` until the vectors
+    of one take ``max_shard_bytes``. A task needs about eight times that.
     """
 
     degree: int = 32
     relaxation: float = 1.2
     build_beam: int = 64
     search_beam: int = 128
-    shard_vectors: int = 16_384
-    block_queries: int = 16_384
+    min_recall: float = 0.95
+    probe_queries: int = 64
+    min_shard_vectors: int = 4096
+    max_shard_bytes: int = 64 << 20
 
 
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
@@ -61,17 +65,36 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
     return edges
 
 
-def graph_searcher(
-    vectors: np.ndarray, edges: np.ndarray, width: int
-) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from queries to the ``width`` nodes with the largest inner products found."""
-    points, entries = _with_ones(_into_unit_ball(vectors)), min(len(vectors), width)
+class GraphSearcher:
+    """Beam search for the largest inner products in one graph, with a beam of ``width``."""
+
+    def __init__(self, vectors: np.ndarray, edges: np.ndarray, width: int) -> None:
+        # What all vectors share changes no order, and would use up the precision of their products.
+        scaled = _into_unit_ball(vectors)
+        self._points = (scaled - scaled.mean(axis=0)).astype(np.float32)
+        self._edges, self.width = edges, width
+
+    def search(self, queries: np.ndarray) -> np.ndarray:
+        """Per query, the nodes with the largest products found. A beam as wide holds them all."""
+        if self.width >= len(self._points):
+            return np.tile(np.arange(len(self._points)), (len(queries), 1))
+        probes = -_directions(queries).astype(np.float32)
+        return _beam_search(self._points, self._edges, probes, self.width, self.width)[0]
+
+    def widen_until(self, min_recall: float, queries: np.ndarray, k: int) -> None:
+        """Widen the beam until it finds that share of these queries' true ``k`` best nodes."""
+        if self.width >= len(self._points):
+            return
+        products = _directions(queries).astype(np.float32) @ self._points.T
+        is_best = products >= np.partition(products, -k, axis=1)[:, [-k]]
+        is_best = np.pad(is_best, ((0, 0), (0, 1)))
 
-    def search(queries: np.ndarray) -> np.ndarray:
-        probes = _with_ones(-_directions(queries))
-        return _beam_search(points, edges, probes, entries, width)[0]
+        def recall() -> float:
+            hits = np.take_along_axis(is_best, self.search(queries), axis=1).sum(axis=1)
+            return np.minimum(hits, k).mean() / k
 
-    return search
+        while self.width < len(self._points) and recall() < min_recall:
+            self.width += (self.width + 1) // 2
 
 
 def mirrored(vectors: np.ndarray) -> np.ndarray:
@@ -85,8 +108,8 @@ def _beam_search(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the ``width`` nearest nodes found and all nodes expanded on the way.
 
-    The product of a query and a point is their distance. The search starts from the first
-    ``entries`` nodes and keeps expanding the nearest open one.
+    The lower the product of a query and a point, the nearer they are. The search starts from the
+    first ``entries`` nodes and keeps expanding the nearest open one.
     """
     size = len(points)
     seen = np.zeros((len(queries), size + 1), bool)
@@ -191,5 +214,6 @@ def _positive(distances: np.ndarray) -> np.ndarray:
 
 
 def _beam_entries(distances: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Positive floats sort as their bit patterns do."""
-    return _positive(distances).view(np.int32).astype(np.int64) << 32 | nodes << 1
+    """Floats sort as their bit patterns do, once those of the negative ones are reversed."""
+    bits = distances.view(np.int32)
+    return (bits ^ (bits >> 31 & 0x7FFFFFFF)).astype(np.int64) << 32 | nodes << 1
