@@ -2,13 +2,17 @@
 
 import math
 from collections import Counter
+from functools import reduce
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tillwise.llm.mixing import repetition_rates, replicate
+from tillwise.llm.queries import mixed_documents
 
 SOURCED = "doc_id long, source string, text string"
 
@@ -42,6 +46,34 @@ def test_the_draw_depends_on_the_seed_alone(documents):
     assert rows_of(replicate(documents, rates, seed=1), "doc_id", "copy") != first
 
 
+def test_one_seed_gives_one_order_on_any_cluster(documents, session_settings):
+    rates = repetition_rates(documents)
+    epoch = replicate(documents, rates).collect()
+    assert [row.shuffle_key for row in epoch] == sorted(row.shuffle_key for row in epoch)
+    session_settings({"spark.sql.shuffle.partitions": "37"})
+    assert replicate(documents.repartition(3), rates).collect() == epoch
+
+
+def test_the_given_table_against_inverting_the_distribution_row_by_row(spark, odd_dir):
+    def spark_hash(*values):
+        return reduce(lambda seed, value: xxhash.xxh64_intdigest(value, seed), values, 42)
+
+    rows, chars = pq.read_table(f"{odd_dir}/documents.parquet").to_pylist(), Counter()
+    for row in rows:
+        chars[row["source"]] += len(row["text"] or "")
+    expected = []
+    for row in filter(lambda row: chars[row["source"]], rows):
+        rate = chars.total() / sum(map(math.sqrt, chars.values())) / math.sqrt(chars[row["source"]])
+        draw = spark_hash(bytes(4), str(row["doc_id"]).encode())
+        copy, left = 0, (draw >> 11) / 2**53
+        while (left := left - math.exp(-rate) * rate**copy / math.factorial(copy)) >= 0:
+            key = spark_hash(draw.to_bytes(8, "little"), copy.to_bytes(4, "little"))
+            expected.append((key ^ 1 << 63, row["doc_id"], copy))
+            copy += 1
+    epoch = mixed_documents(spark, odd_dir).select("doc_id", "copy").collect()
+    assert list(map(tuple, epoch)) == [entry[1:] for entry in sorted(expected)]
+
+
 def test_nulls_repeats_and_rates_whose_probabilities_underflow(frame, with_clashing_columns):
     rows = [(None, None, "ab"), (1, "a", "c"), (1, "a", "c"), (2, "a", None), (3, "silent", "")]
     documents = with_clashing_columns(frame(SOURCED, *rows))

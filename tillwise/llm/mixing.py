@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.workspace import as_lookup, checkpoint
+from tillwise.workspace import as_lookup, checkpoint, full_parallelism
 
 # Beyond this many standard deviations, a Poisson tail is below the precision of a double.
 _TAIL = 9
@@ -49,11 +49,12 @@ def replicate(
 
     The number inverts the distribution at a hash of ``seed`` and ``doc_id``, so it is the same on
     every run and retry. A row without an id is hashed by its text. Rows that share an id draw alike
-    and are each repeated. The copies are dealt over all partitions and sorted by a second hash,
-    so reading the result in order gives a random permutation, whatever a source's size.
+    and are each repeated. The copies are sorted globally by a second hash, so one seed gives one
+    random order on any cluster, whatever a source's size.
 
-    All columns are carried along. If ``numbered``, ``copy`` (from 0) and ``shuffle_key`` are added,
-    in place of any columns with those names.
+    All columns are carried along, and texts of any length whole. An empty table gives no rows.
+    If ``numbered``, ``copy`` (from 0) and ``shuffle_key`` are added, in place of any columns with
+    those names.
     """
     identity = F.coalesce(F.col("doc_id").cast("string"), F.col("text"))
     rows = documents.select(
@@ -66,7 +67,11 @@ def replicate(
         .select("row", "draw", F.posexplode(F.array_repeat(F.lit(0), count)).alias("copy", "zero"))
         .select("row", "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))
     )
-    shuffled = copies.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
+    # Hashes are uniform, so equal ranges of them balance without the sampling pass of a sort.
+    ranges = full_parallelism(documents.sparkSession)
+    own_range = F.shiftright((F.shiftright("shuffle_key", 32) + (1 << 31)) * ranges, 32)
+    dealt = copies.repartitionById(ranges, own_range.cast("int"))
+    shuffled = dealt.sortWithinPartitions("shuffle_key", "row.text")
     added = ["copy", "shuffle_key"] if numbered else []
     carried = [F.col("row")[name].alias(name) for name in documents.drop(*added).columns]
     return shuffled.select(*carried, *added)
