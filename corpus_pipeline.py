@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
-the last return the columns that they were given. An empty table passes through all of them.
+the last return the columns that they were given, further ones included, whatever their names. All
+work on whole texts of any length, and an empty table passes through all of them.
 """
 
 from __future__ import annotations
@@ -15,31 +16,51 @@ from tillwise.llm.packing import pack_pieces
 from tillwise.llm.pii import redact_personal_data
 from tillwise.llm.quality import fit_quality_model
 from tillwise.llm.queries import read_table, word_pieces
-from tillwise.llm.staging import stage
+from tillwise.llm.staging import stage_and_release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules or the trees fitted to ``labels`` reject, null and empty texts too."""
+    """Drop what the rules or the trees fitted to ``labels`` reject.
+
+    Null and empty texts go. A long text is judged as a whole, repeated rows are judged alike, and
+    further columns of any name pass unchanged.
+    """
     return fit_quality_model(docs, read_table(spark, sf_dir, "labels")).keep(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep one row with the smallest id."""
+    """Of documents linked by 80% of their five-word shingles, keep one row with the smallest id.
+
+    Null and empty texts are linked with nothing and stay. All shingles of a long text count, one of
+    several repeated rows stays, and further columns of any name pass unchanged.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and recount ``n_chars``. Every row stays."""
+    """Replace personal data by placeholders and recount ``n_chars``.
+
+    Every row stays, repeated or not. A null or empty text stays as it is, a long one is searched to
+    its end, and further columns of any name pass unchanged.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a shuffled epoch in which a source weighs the root of its size. Copies keep their id."""
+    """Draw a shuffled epoch in which a source weighs the root of its size. Copies keep their id.
+
+    Null and empty texts are drawn like any other, unless their whole source has no text. A long
+    text is copied whole, repeated rows draw alike, and further columns of any name pass unchanged.
+    """
     return replicate(docs, repetition_rates(docs), numbered=False)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids of every row, each copy anew, their place in a sequence of 2,048."""
+    """Give the token ids of every row, each copy anew, their place in a sequence of 2,048.
+
+    The sequences are numbered in a shuffled order. A null or empty text is one end id, a long one
+    is cut into pieces, and further columns of any name are ignored.
+    """
     return pack_pieces(word_pieces(docs))
 
 
@@ -53,8 +74,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to ``documents``, writing each result to the shared folder for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+    """Apply `STAGES` to ``documents``, writing each result to the shared folder for the next.
+
+    Once a result is written, the one before it and all working tables are released.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, apply) = stages
+        return stage_and_release(spark, lambda: apply(spark, after(earlier), sf_dir), name)
+
+    return after(STAGES)

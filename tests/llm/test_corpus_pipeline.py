@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -41,8 +43,52 @@ def test_every_stage_takes_effect(spark, frame, with_clashing_columns, tmp_path)
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(mixed, "doc_id")
 
 
-def test_tables_with_nulls_fill_their_sequences(spark, odd_dir):
+@pytest.fixture(scope="module")
+def odd_documents(frame, with_clashing_columns):
+    """Rows that the first stage would have removed, a long text, and a repeated row."""
+    # A made-up address.
+    long = f"{prose(random.Random(15), 60_000)} someone@example.org"
+    texts = {i: [None, "", " \n"][i % 3] for i in range(30)} | {30: long, 31: "short"}
+    rows = [(i, text, None, None, None) for i, text in texts.items()]
+    return stage(with_clashing_columns(frame(DOCUMENTS, *rows, rows[-1])), "odd")
+
+
+def apply_stage(name, documents):
+    return dict(corpus_pipeline.STAGES)[name](documents.sparkSession, documents, "unused")
+
+
+def test_deduplication_keeps_every_text_without_words(odd_documents):
+    assert rows_of(apply_stage("minhash_near_dedup", odd_documents)) == rows_of(odd_documents)[:-1]
+
+
+def test_redaction_leaves_texts_without_words_and_reaches_the_end_of_a_long_one(odd_documents):
+    redacted = apply_stage("pii_redaction", odd_documents)
+    clean = F.replace("text", F.lit("someone@example.org"), F.lit("[EMAIL]"))
+    expected = odd_documents.withColumns({"text": clean, "n_chars": F.length(clean)})
+    assert rows_of(redacted) == rows_of(expected)
+
+
+def test_mixing_draws_texts_without_words_like_any_other(odd_documents):
+    mixed = rows_of(apply_stage("source_mixing", odd_documents))
+    filled = apply_stage("source_mixing", odd_documents.withColumn("text", F.lit("words")))
+    assert [row[:1] for row in mixed] == rows_of(filled, "doc_id")
+    assert set(mixed) <= set(rows_of(odd_documents)) and {None, ""} <= {row[1] for row in mixed}
+
+
+def test_packing_gives_a_text_without_words_its_end_id(odd_documents):
+    packed = apply_stage("best_fit_packing", odd_documents)
+    wordless = rows_of(packed.where("doc_id < 30"), "doc_id", "token_ids")
+    assert wordless == [(i, bytes(4)) for i in range(30)]
+    assert packed.where("doc_id = 30").count() > 30 and packed.where("doc_id = 31").count() == 2
+    assert packed.select("sequence_id", "offset").distinct().count() == packed.count()
+
+
+def test_tables_with_nulls_fill_their_sequences_and_leave_only_the_result(spark, odd_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("_SUCCESS"))
     packed = corpus_pipeline.run(spark, odd_dir)
+    (left,) = set(shared.rglob("_SUCCESS")) - before
+    assert left.parent.name.startswith("best_fit_packing")
     sizes = packed.groupBy("sequence_id").agg(F.sum("length").alias("size"))
     mean, largest = sizes.agg(F.avg("size"), F.max("size")).first()
     assert mean > 2000 and largest == 2048

@@ -3,7 +3,7 @@
 import os
 import random
 from collections import Counter
-from itertools import accumulate, groupby
+from itertools import accumulate, combinations, groupby, permutations
 
 import numpy as np
 import pytest
@@ -103,6 +103,31 @@ def test_places_do_not_depend_on_the_number_of_partitions(frame, session_setting
     assert rows_of(pack_pieces(pieces.repartition(5))) == expected
 
 
+def test_copies_are_no_closer_than_chance_and_sequences_come_in_no_order(frame):
+    rng = np.random.default_rng(7)
+    lengths = np.minimum(1 + rng.lognormal(6.4, 0.9, 6000).astype(int), 2048).tolist()
+    rows = [(i, 0, lengths[i]) for i in np.repeat(range(6000), rng.poisson(1, 6000)).tolist()]
+    packed = pack_pieces(frame(PIECES, *rows).repartition(4)).toPandas()
+    count = packed["sequence_id"].nunique()
+    assert count <= packed["length"].sum() // 2048 + 2
+    assert sorted(set(packed["sequence_id"])) == list(range(count))
+
+    copies = packed.groupby("doc_id")["sequence_id"].agg(list)
+    gaps = np.array([abs(a - b) for places in copies for a, b in combinations(places, 2)])
+    by_chance = 3 * len(gaps) / count
+    assert (gaps <= 1).sum() <= by_chance + 4 * by_chance**0.5
+    longest = packed.groupby("sequence_id")["length"].max()
+    assert abs(np.corrcoef(longest.index, longest)[0, 1]) < 0.05
+
+
+def test_a_mass_of_copies_gets_the_same_places_from_any_partitions_but_not_any_seed(frame):
+    pieces = frame(PIECES, *((i % 3 and i, 0, 512) for i in range(600)), *[(None, 0, 512)] * 8)
+    expected = rows_of(pack_pieces(pieces))
+    assert len({row[3:] for row in expected}) == 608
+    assert rows_of(pack_pieces(pieces.repartition(7))) == expected
+    assert rows_of(pack_pieces(pieces, seed=1)) != expected
+
+
 def test_assembled_sequences_give_the_pieces_back(frame):
     packed = pack_pieces(word_pieces(frame(TEXTS, (1, "a b"), (2, None), (3, "c d e"))))
     (sequence,) = assemble_sequences(packed).collect()
@@ -135,3 +160,24 @@ def test_a_plan_uses_each_piece_once(histogram):
         assert sequences > 0 and 0 < sum(lengths.elements()) <= 40
         used.update({length: copies * sequences for length, copies in lengths.items()})
     assert used == histogram
+
+
+def fewest_by_trying_every_order(lengths, capacity):
+    def sequences(order):
+        count = room = 0
+        for length in order:
+            if length > room:
+                count, room = count + 1, capacity
+            room -= length
+        return count
+
+    return min(map(sequences, set(permutations(lengths))))
+
+
+def test_plans_of_few_pieces_against_trying_every_order():
+    rng, excess = random.Random(3), []
+    for _ in range(300):
+        lengths = rng.choices(range(2, 16), k=7)
+        planned = sum(sequences for _, sequences in plan_sequences(Counter(lengths), 20))
+        excess.append(planned - fewest_by_trying_every_order(lengths, 20))
+    assert set(excess) <= {0, 1} and sum(excess) <= 3

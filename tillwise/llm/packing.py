@@ -1,15 +1,17 @@
 """Packing pieces of token ids into as few training sequences as possible.
 
 One plan is made for the whole corpus from the histogram of piece lengths. The pieces of each length
-are then numbered in parallel, and a piece's number tells it its place in the plan.
+are then numbered in parallel, in a random order, and a piece's number tells it its place in the
+plan. Only ids and lengths are shuffled for that; the token ids are joined on at the end.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.packing_plan import Pattern, plan_sequences
@@ -18,31 +20,46 @@ from tillwise.workspace import as_lookup, full_parallelism, local_frame
 
 _SLOT = "length long, low long, high long, copies long, first_sequence long, first_offset long"
 _DRAW_BITS = 31
+_PIECE = ["doc_id", "piece", "length"]
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, seed: int = 0) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, ``piece`` and ``length``.
 
     Sequences are numbered from 0, and their pieces follow one another without gaps from offset 0.
+    ``seed`` shuffles both, so reading the sequences in order goes by neither length nor document,
+    and the copies of a piece lie as far apart as any two pieces.
+
     Other columns are carried along; earlier ones with those two names are replaced. Every row gets
     a place of its own, also a repeated one or one without an id, and the places are the same on any
-    cluster. A length that is null or outside 1 to ``capacity`` is an error.
+    cluster. A length that is null or outside 1 to ``capacity`` is an error. An empty table gives no
+    rows.
     """
     spark = pieces.sparkSession
+    rows = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("row"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.spark_partition_id().alias("origin"),
+    )
     with small_batches(spark):
-        stored = stage(pieces.drop("sequence_id", "offset"), "pieces")
+        stored = stage(rows, "pieces")
+    length = F.col("row.length").cast("long").alias("length")
+    slim = stored.select("row.doc_id", "row.piece", length, "serial", "origin")
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(stored.groupBy(valid_length).count().collect())
+    histogram = dict(slim.groupBy(valid_length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    slots = local_frame(spark, _slots(plan_sequences(histogram, capacity)), _SLOT)
+    plan = plan_sequences(histogram, capacity)
 
-    placed = _number_by_length(stored, histogram).join(as_lookup(slots), "length")
-    return placed.where("number >= low AND number < high").select(
-        "row.*",
-        F.expr("first_sequence + (number - low) DIV copies").alias("sequence_id"),
+    numbered = _number_by_length(_with_draws(slim, seed), histogram)
+    planned = F.expr("first_sequence + (number - low) DIV copies")
+    places = _with_slots(numbered, plan, histogram).select(
+        "serial",
+        _scattered(planned, sum(pattern.sequences for pattern in plan), seed).alias("sequence_id"),
         F.expr("first_offset + (number - low) % copies * length").alias("offset"),
     )
+    return stored.join(as_lookup(places), "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -72,25 +89,65 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
         first_sequence += sequences
 
 
+def _with_slots(numbered: DataFrame, plan: list[Pattern], histogram: dict[int, int]) -> DataFrame:
+    """A length's numbers are cut into as many bands as it has slots, so a piece meets about two."""
+    spark, slots = numbered.sparkSession, list(_slots(plan))
+    counts = Counter(length for length, *_ in slots)
+    widths = {length: histogram[length] // count for length, count in counts.items()}
+    banded = (
+        (band, length, low, high, *rest)
+        for length, low, high, *rest in slots
+        for band in range(low // widths[length], (high - 1) // widths[length] + 1)
+    )
+    own_widths = F.broadcast(local_frame(spark, widths.items(), "length long, width long"))
+    return (
+        numbered.join(own_widths, "length")
+        .withColumn("band", F.expr("number DIV width"))
+        .join(as_lookup(local_frame(spark, banded, f"band long, {_SLOT}")), ["length", "band"])
+        .where("number >= low AND number < high")
+    )
+
+
+def _scattered(number: Column, count: int, seed: int) -> Column:
+    """A permutation of the numbers below ``count`` that spreads any run of them over all."""
+    stride = round(count * _GOLDEN_SECTION)
+    while math.gcd(stride, count) != 1:
+        stride += 1
+    return F.pmod((number.cast("decimal(19, 0)") + seed) * stride, F.lit(count or 1)).cast("long")
+
+
+def _with_draws(pieces: DataFrame, seed: int) -> DataFrame:
+    """Each ``serial`` and ``length`` with a ``draw``: a hash of its ids and of which copy it is.
+
+    Copies count within the partition that they came from, after those of earlier partitions, so a
+    mass of them is never sorted in one task.
+    """
+    share = F.struct(*_PIECE, "origin").alias("share")
+    so_far = F.sum("count").over(Window.partitionBy(_PIECE).orderBy("origin"))
+    sizes = pieces.groupBy(*_PIECE, "origin").count()
+    earlier = sizes.select(share, (so_far - F.col("count")).alias("earlier")).where("earlier > 0")
+    within = F.row_number().over(Window.partitionBy("share").orderBy("serial"))
+    copy = F.coalesce("earlier", F.lit(0)) + within
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "piece", copy), 64 - _DRAW_BITS)
+    joined = pieces.select("*", share).join(earlier.hint("merge"), "share", "left")
+    return stage(joined.select("serial", "length", "doc_id", "piece", draw.alias("draw")), "draws")
+
+
 def _number_by_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0, in the order of a hash of their ids.
+    """Number the pieces of each length from 0, in the order of their draws.
 
-    A frequent length is cut into several lanes. Each is a range of the hash, so how many there are
+    A frequent length is cut into several lanes. Each is a range of the draw, so how many there are
     changes no number.
     """
     lane_size = sum(histogram.values()) // (4 * full_parallelism(pieces.sparkSession)) + 1
     needs = [(length, count // lane_size + 1) for length, count in histogram.items()]
     lanes = local_frame(pieces.sparkSession, needs, "length long, lanes long")
-    draw = F.shiftrightunsigned(F.xxhash64("row.doc_id", "row.piece"), 64 - _DRAW_BITS)
-    rows = (
-        pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"))
-        .join(F.broadcast(lanes), "length")
-        .withColumn("lane", F.shiftright(draw * F.col("lanes"), _DRAW_BITS))
-    )
+    lane = F.shiftright(F.col("draw") * F.col("lanes"), _DRAW_BITS)
+    rows = pieces.join(F.broadcast(lanes), "length").withColumn("lane", lane)
     running = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     sizes = rows.groupBy("length", "lane").count()
     starts = sizes.select("length", "lane", (running - F.col("count")).alias("before"))
-    in_lane = Window.partitionBy("length", "lane").orderBy(draw, "row.doc_id", "row.piece")
+    in_lane = Window.partitionBy("length", "lane").orderBy("draw", "doc_id", "piece")
     number = F.col("before") + F.row_number().over(in_lane) - 1
     joined = rows.join(as_lookup(starts), ["length", "lane"])
-    return joined.select("row", "length", number.alias("number"))
+    return joined.select("serial", "length", number.alias("number"))

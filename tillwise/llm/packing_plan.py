@@ -6,8 +6,9 @@ The work and the size of the plan depend on the capacity, not on the number of p
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections import Counter
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,24 +30,75 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
 
     Exact fills can use up short pieces that the residue needed more. So the last tenths of them are
     handed back to best fit as far as that saves sequences.
+
+    Pieces of one length are often copies of each other, which should not share a sequence. So fills
+    of different lengths are preferred unless that costs a sequence, and remaining repeats are
+    traded away.
     """
-    exact = _exact_fills(histogram, capacity)
+    return _with_repeats_traded(_fewest_sequences(histogram, capacity))
+
 
+def _fewest_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     def completed(patterns: list[Pattern]) -> list[Pattern]:
         residue = Counter(histogram)
         for lengths, sequences in patterns:
             residue.subtract({length: n * sequences for length, n in lengths.items()})
         return patterns + _best_fit(+residue, capacity)
 
-    plans = (completed(exact[: len(exact) * tenths // 10]) for tenths in range(10, -1, -1))
-    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+    fewest_possible = -(-sum(length * n for length, n in histogram.items()) // capacity)
+    plans: dict[int, list[Pattern]] = {}
+    for varied in (True, False):
+        exact = _exact_fills(histogram, capacity, varied)
+        for tenths in range(10, -1, -1):
+            plan = completed(exact[: len(exact) * tenths // 10])
+            plans.setdefault(sum(pattern.sequences for pattern in plan), plan)
+            if fewest_possible in plans:
+                return plan
+    return plans[min(plans)]
 
 
-def _exact_fills(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+def _with_repeats_traded(plan: list[Pattern]) -> list[Pattern]:
+    """A sequence that repeats a length gives several different pieces for one of their total.
+
+    Both sequences stay as full as they were. The one that takes the pieces has none of their
+    lengths, and trades only once.
+    """
+    crowded = [pattern for pattern in plan if max(pattern.lengths.values()) > 1]
+    varied = [pattern for pattern in plan if max(pattern.lengths.values()) == 1]
+    untraded, traded, holders = [pattern.sequences for pattern in varied], [], defaultdict(list)
+    for number, pattern in enumerate(varied):
+        for length in pattern.lengths:
+            holders[length].append(number)
+
+    def offers(lengths: Counter[int]) -> Iterator[tuple[Counter[int], int]]:
+        (commonest, repeats), *others = lengths.most_common()
+        others = [length for length, _ in others] if repeats > 1 else []
+        for added in chain((others[:n] for n in range(len(others), 1, -1)), zip(others)):
+            given = Counter([commonest, *added])
+            for taker in () if sum(given) in lengths else holders[sum(given)]:
+                if untraded[taker] and given.keys().isdisjoint(varied[taker].lengths):
+                    yield given, taker
+
+    while crowded:
+        lengths, sequences = pattern = crowded.pop()
+        if (offer := next(offers(lengths), None)) is None:
+            traded.append(pattern)
+            continue
+        given, taker = offer
+        got, count = Counter([sum(given)]), min(sequences, untraded[taker])
+        untraded[taker] -= count
+        traded.append(Pattern(varied[taker].lengths - got + given, count))
+        crowded += [Pattern(lengths, sequences - count)] if count < sequences else []
+        crowded.append(Pattern(lengths - given + got, count))
+    return traded + [Pattern(lengths, left) for (lengths, _), left in zip(varied, untraded) if left]
+
+
+def _exact_fills(histogram: Mapping[int, int], capacity: int, varied: bool) -> list[Pattern]:
     stock, patterns = _Stock(histogram, capacity), []
     for longest in sorted(histogram, reverse=True):
         while stock.counts[longest]:
-            if lengths := stock.exact_fill(longest):
+            lengths = varied and stock.exact_fill(longest, np.minimum(stock.counts, 1))
+            if lengths := lengths or stock.exact_fill(longest, stock.counts):
                 sequences = min(int(stock.counts[length]) // n for length, n in lengths.items())
                 patterns.append(Pattern(lengths, sequences))
                 for length, n in lengths.items():
@@ -81,9 +133,9 @@ class _Stock:
             affected = self._sums[k, uses * length :]
             affected -= ways * self._sums[k - uses, : len(affected)]
 
-    def exact_fill(self, longest: int) -> Counter[int] | None:
-        """Lengths in stock that include ``longest`` and add up to the capacity."""
-        free, chosen = self.counts.copy(), Counter()
+    def exact_fill(self, longest: int, allowed: np.ndarray) -> Counter[int] | None:
+        """Lengths, none more often than ``allowed``, that fill a sequence with ``longest``."""
+        free, chosen = allowed.copy(), Counter()
         gap, length = self._capacity, longest
         while True:
             copies = int(min(free[length], max(gap // length - 3, 1)))
