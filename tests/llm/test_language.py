@@ -1,13 +1,16 @@
 """Language filters on held-out texts."""
 
 import random
+import unicodedata
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm.made_up import TEXTS, prose
-from tillwise.llm.language import LanguageSettings, fit_language_model
+from tillwise.llm.language import MAX_LANGUAGES, LanguageSettings, fit_language_model
 from tillwise.llm.queries import document_languages, read_table
 
 LABELLED = "lang string, text string"
@@ -21,6 +24,43 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
     assert accuracy > 0.98 and 0 <= lowest <= highest <= 1
 
 
+def ngrams_of(text):
+    letters = (c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in text or "")
+    words = [f" {word} " for word in "".join(letters).split()]
+    return [word[i : i + n] for word in words for n in (2, 3, 4) for i in range(len(word) - n + 1)]
+
+
+def test_the_filters_decide_as_exact_sets_of_ngrams_do(spark, small_dir):
+    documents = read_table(spark, small_dir, "documents")
+    rows = document_languages(spark, small_dir).join(documents, "doc_id").collect()
+    counts = defaultdict(Counter)
+    for row in rows:
+        if row.lang and not row.held_out:
+            counts[row.lang].update(ngrams_of(row.text))
+    shares = defaultdict(dict)
+    for lang, total in {lang: grams.total() for lang, grams in counts.items()}.items():
+        for gram, count in counts[lang].items():
+            shares[gram][lang] = count / total
+    typical = {
+        gram: [lang for lang, share in of.items() if share >= max(2e-6, max(of.values()) / 4)]
+        for gram, of in shares.items()
+    }
+
+    for row in filter(lambda row: row.lang_pred != "und", rows):
+        grams = ngrams_of(row.text)
+        hits = Counter(lang for gram in grams for lang in typical.get(gram, ()))
+        assert hits[row.lang_pred] == max(hits.values(), default=0)
+        assert row.score == pytest.approx(hits[row.lang_pred] / len(grams), abs=0.002)
+
+
+def test_more_languages_than_the_filters_hold_are_refused(frame):
+    training = frame(LABELLED, *((f"l{number}", "word") for number in range(MAX_LANGUAGES + 1)))
+    with pytest.raises(ValueError, match=f"more than {MAX_LANGUAGES}"):
+        fit_language_model(training)
+    fewer = fit_language_model(training.where("lang != 'l0'"), LanguageSettings(slot_bits=8))
+    assert len(fewer.languages) == MAX_LANGUAGES
+
+
 def test_a_crowded_filter_wins_nothing_by_its_false_positives(frame):
     rng = random.Random(13)
     alphabets = {

@@ -66,7 +66,8 @@ class LanguageModel:
 
         The score is the estimated share of the text's n-grams that the language contains. Ties go
         to the language with more training text. A text that is null or has no letter, and any text
-        if no language was learned, is ``und`` with score 0. Other columns are ignored.
+        if no language was learned, is ``und`` with score 0. Texts of any length count whole, and
+        repeated rows each get their row. Other columns are ignored; an empty table gives no rows.
         """
         model = documents.sparkSession.sparkContext.broadcast(vars(self))
 
@@ -110,7 +111,10 @@ class LanguageModel:
 def fit_language_model(
     documents: DataFrame, settings: LanguageSettings = LanguageSettings()
 ) -> LanguageModel:
-    """Count the n-grams of all rows that have a ``lang`` and a ``text``, and fill the filters."""
+    """Count the n-grams of all rows that have a ``lang`` and a ``text``, and fill the filters.
+
+    Every task holds the filters, so more than `MAX_LANGUAGES` values of ``lang`` are an error.
+    """
     labelled = documents.select("lang", "text").dropna()
     count = partial(_count_ngrams, orders=settings.orders)
     partial_counts = labelled.mapInArrow(count, "lang string, gram long, n long")

@@ -50,7 +50,8 @@ def near_duplicate_groups(
     Words are the runs between ASCII white space, with A-Z in lower case. A text with fewer words
     than a shingle has one shingle. A null or wordless text has none and is linked with nothing.
     Rows that share a ``doc_id`` count as one document with the links of them all; a row without an
-    id has no component and is kept. Other columns are ignored.
+    id has no component and is kept. Texts of any length count whole. Other columns are ignored, and
+    an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketched = texts.mapInArrow(partial(_sketch, settings=settings), _SKETCH)

@@ -52,7 +52,8 @@ def find_personal_data(documents: DataFrame, min_probability: float = 0.5) -> Da
 
     A span has ``kind``, ``start``, ``end`` (code points, end exclusive), ``certain`` and
     ``probability``. An uncertain span inside another is left out. A null text has no spans. Each
-    row is searched in its own text, whatever its id; other columns are ignored.
+    row is searched in its own text, to the end however long and whatever its id. Other columns are
+    ignored, and an empty table gives no rows.
     """
     kind_order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("kind_order")
     span = F.struct("kind", "start", "end", "certain", "probability").alias("span")
@@ -67,7 +68,7 @@ def redact_personal_data(documents: DataFrame, min_probability: float = 0.5) ->
     """All rows, with each span in ``text`` replaced by its kind, such as ``[EMAIL]``.
 
     Overlapping spans become one placeholder. Texts without spans, null ones included, and all
-    other columns stay as they are.
+    other columns stay as they are. The time is linear in the length of a text.
     """
     cuts = _accepted_spans(documents, min_probability).where(F.col("end") > F.col("covered"))
     found = F.sort_array(F.collect_list(F.struct("end", "start", "covered", "kind")))

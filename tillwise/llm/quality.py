@@ -56,7 +56,8 @@ class QualityModel:
         Words are the runs between ASCII white space. ``n_repeat_words`` counts those inside any
         five-word window that the text holds twice. ``base_failed`` marks too few words or too many
         repeated ones; a null or empty text therefore fails. Each row is judged by its own text,
-        whatever its id, and other columns are ignored.
+        whole however long and whatever its id. Other columns are ignored, and an empty table gives
+        no rows.
         """
 
         def report(batches: Batches) -> Batches:

@@ -61,7 +61,9 @@ def remove_repeated_passages(
 
     A null text is empty. Identical rows get the same result; different texts under one id are
     ordered by a checksum. A row without an id takes no part and stays whole. Other columns are
-    ignored. ``max_bucket_runs`` bounds a task's memory and does not change the result.
+    ignored. Texts of any length count whole, and an empty table gives no rows.
+
+    ``max_bucket_runs`` bounds a task's memory and does not change the result.
     ``documents`` is read three times and should be a stored table.
     """
     if min_bytes < 1:
