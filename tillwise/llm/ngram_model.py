@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.backoff_automaton import ROOT, BackoffAutomaton, Ngrams
 from tillwise.llm.blocks import bounds_of, run_bounds
 from tillwise.llm.packets import pack_fixed, pack_small, unpack_fixed, unpack_small
-from tillwise.llm.staging import stage, wide_rows
+from tillwise.llm.staging import stage, stage_and_release, wide_rows
 from tillwise.llm.word_lanes import EMPTY, END, Batches, Lane
 from tillwise.sources.files import child_path, read_json, write_json
 
@@ -109,9 +109,11 @@ class NgramModel:
         def merge(tallies: pa.Table) -> pa.Table:
             return _shard_rows(layout, *_added_up(*_read_shard(tallies)))
 
-        with wide_rows(corpus.sparkSession):
-            merged = layout.by_shard(layout.in_passes(count, "tallies")).applyInArrow(merge, _SHARD)
-            return cls(stage(merged, "ngrams"), tokens, settings)
+        def shards() -> DataFrame:
+            return layout.by_shard(layout.in_passes(count, "tallies")).applyInArrow(merge, _SHARD)
+
+        with wide_rows(spark := corpus.sparkSession):
+            return cls(stage_and_release(spark, shards, "ngrams"), tokens, settings)
 
     def score(self, corpus: DataFrame) -> DataFrame:
         """Per document of a table made by `encode_corpus`, its log-probability to base 10.
@@ -134,10 +136,13 @@ class NgramModel:
         def score_lane(lane: pa.Table, answers: pa.Table) -> pa.Table:
             return _score_lane(lane, answers, settings)
 
-        with wide_rows(corpus.sparkSession):
+        def scores() -> DataFrame:
             lanes, sides = max(corpus.count(), 1), (corpus, layout.in_passes(fetch, "answers"))
             left, right = (side.repartition(lanes, "lane").groupBy("lane") for side in sides)
-            return stage(left.cogroup(right).applyInArrow(score_lane, _SCORES), "scores")
+            return left.cogroup(right).applyInArrow(score_lane, _SCORES)
+
+        with wide_rows(spark := corpus.sparkSession):
+            return stage_and_release(spark, scores, "scores")
 
     def save(self, folder: str) -> None:
         """Write the model to a folder that does not hold one yet."""
