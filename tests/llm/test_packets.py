@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillwise.llm.blocks import bounds_of
+from tillwise.llm.blocks import bounds_of, sorted_keys
 from tillwise.llm.packets import pack_fixed, pack_small, unpack_fixed, unpack_small
 
 numbers = st.integers(0, 300) | st.integers(0, 2**63 - 1)
@@ -23,3 +23,12 @@ def test_packets_unpack_alone_and_together(lists):
 
 def test_small_numbers_take_one_byte():
     assert pack_small(np.array([0, 127, 128]), [0, 2, 3]).to_pylist() == [b"\x00\x7f", b"\x80\x01"]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1), max_size=40))
+def test_keys_that_differ_only_in_their_lowest_bits_are_sorted(values):
+    keys = np.array(values, np.uint64)
+    ordered, order = sorted_keys(keys)
+    assert ordered.tolist() == sorted(values)
+    assert order.tolist() == np.argsort(keys, kind="stable").tolist()

@@ -18,12 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tillwise.llm.blocks import sorted_keys
 from tillwise.llm.word_lanes import END
 
 ROOT = 0
 
 # A state depends on the last few tokens alone, so stretches of a text can be walked side by side.
-_STRETCH = 128
+_STRETCH = 32
 
 
 class Ngrams(NamedTuple):
@@ -58,8 +59,8 @@ class BackoffAutomaton:
         labels = np.append((ngrams.histories * alphabet + ngrams.words)[1:], unknown)
         unknown_weights = np.full(len(unknown), backoffs[ROOT] * probabilities[ROOT])
 
-        arcs = np.argsort(labels)
-        self._labels = np.append(labels[arcs], np.iinfo(np.int64).max)
+        labels, arcs = sorted_keys(labels)
+        self._labels = np.append(labels, np.iinfo(np.int64).max)
         self._weights = np.log10(np.append(probabilities[1:], unknown_weights))[arcs]
         self._targets = np.append(targets[1:], np.full(len(unknown), ROOT))[arcs]
         # Whatever came before an end, the next document starts afresh.
@@ -69,18 +70,20 @@ class BackoffAutomaton:
         """The next state after reading a word in each state, and the weight of the way there."""
         arcs, weights = words.copy(), np.zeros(len(words))
         asking = np.flatnonzero(states != ROOT)
-        # Sorted questions keep the searches among the arcs within the processor's cache.
-        asking = asking[np.argsort(states[asking])]
         states = states[asking]
         while len(asking):
-            labels = states * self._alphabet + words[asking]
+            # Sorted questions keep the searches among the arcs within the processor's cache.
+            labels, order = sorted_keys(states * self._alphabet + words[asking])
             found = np.searchsorted(self._labels, labels)
-            fails = self._labels[found] != labels
-            arcs[asking[~fails]] = found[~fails]
-            asking, states = asking[fails], states[fails]
+            has_arc = self._labels[found] == labels
+            hits, misses = np.flatnonzero(has_arc), order[np.flatnonzero(~has_arc)]
+            arcs[asking[order[hits]]] = found[hits]
+
+            asking, states = asking[misses], states[misses]
             weights[asking] += self._failure_weights[states]
             states = self._failure_targets[states]
-            asking, states = asking[states != ROOT], states[states != ROOT]
+            above_root = np.flatnonzero(states != ROOT)
+            asking, states = asking[above_root], states[above_root]
         return self._targets[arcs], weights + self._weights[arcs]
 
     def traverse(self, words: np.ndarray) -> np.ndarray:

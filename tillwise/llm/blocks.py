@@ -57,6 +57,27 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def sorted_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whole numbers from 0 up in sorted order, and where each came from.
+
+    Sorting values is several times faster than sorting places. So each place rides in the low bits
+    of its key, and the few keys that only those bits would have told apart are settled afterwards.
+    """
+    spare = 64 - max(int(keys.max(initial=0)).bit_length(), 1)
+    mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys.view(np.uint64) << np.uint64(spare)
+    packed &= ~mask
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= mask
+    order = packed.view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, order
+    settled = np.argsort(ordered, kind="stable")
+    return ordered.take(settled), order.take(settled)
+
+
 def spread(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + size``, one after the other."""
     bounds = bounds_of(sizes)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.backoff_automaton import ROOT, BackoffAutomaton, Ngrams
-from tillwise.llm.blocks import bounds_of, run_bounds
+from tillwise.llm.blocks import bounds_of, owners, run_bounds, sorted_keys, spread
 from tillwise.llm.packets import pack_fixed, pack_small, unpack_fixed, unpack_small
 from tillwise.llm.staging import stage, stage_and_release, wide_rows
 from tillwise.llm.word_lanes import EMPTY, END, Batches, Lane
@@ -67,11 +67,12 @@ class _Layout:
     width: int
 
     def in_pass(self, keys: np.ndarray, number: int) -> np.ndarray:
-        return _range_of(keys, self.passes) == number
+        low, high = (-(-(edge << 32) // self.passes) << 32 for edge in (number, number + 1))
+        return (keys >= np.uint64(low)) & (keys <= np.uint64(high - 1))
 
     def deal(self, keys: np.ndarray) -> tuple[dict[str, pa.Array], np.ndarray]:
         """Sorted keys as one packet per shard, and the bounds between the packets."""
-        shards = _range_of(keys, self.passes * self.width)
+        shards = (keys >> np.uint64(32)) * np.uint64(self.passes * self.width) >> np.uint64(32)
         bounds = run_bounds(shards)
         packets = {"shard": shards[bounds[:-1]].astype(np.int32), "keys": pack_fixed(keys, bounds)}
         return packets, bounds
@@ -79,10 +80,6 @@ class _Layout:
     def by_shard(self, packets: DataFrame) -> GroupedData:
         return packets.repartitionById(self.width, F.col("shard")).groupBy("shard")
 
-    def in_passes(self, one_pass: Callable[[int], DataFrame], label: str) -> DataFrame:
-        parts = [stage(one_pass(number), label) for number in range(self.passes)]
-        return reduce(DataFrame.union, parts)
-
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -110,7 +107,7 @@ class NgramModel:
             return _shard_rows(layout, *_added_up(*_read_shard(tallies)))
 
         def shards() -> DataFrame:
-            return layout.by_shard(layout.in_passes(count, "tallies")).applyInArrow(merge, _SHARD)
+            return layout.by_shard(_in_passes(layout, count)).applyInArrow(merge, _SHARD)
 
         with wide_rows(spark := corpus.sparkSession):
             return cls(stage_and_release(spark, shards, "ngrams"), tokens, settings)
@@ -137,7 +134,7 @@ class NgramModel:
             return _score_lane(lane, answers, settings)
 
         def scores() -> DataFrame:
-            lanes, sides = max(corpus.count(), 1), (corpus, layout.in_passes(fetch, "answers"))
+            lanes, sides = max(corpus.count(), 1), (corpus, _in_passes(layout, fetch))
             left, right = (side.repartition(lanes, "lane").groupBy("lane") for side in sides)
             return left.cogroup(right).applyInArrow(score_lane, _SCORES)
 
@@ -165,19 +162,28 @@ def _layout(tokens: int, settings: NgramSettings) -> _Layout:
     return _Layout(passes, math.ceil(shards / passes))
 
 
-def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
-    return (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+def _in_passes(layout: _Layout, one_pass: Callable[[int], DataFrame]) -> DataFrame:
+    parts = [stage(one_pass(number), "pass") for number in range(layout.passes)]
+    return reduce(DataFrame.union, parts)
 
 
 def _rows(batches: Batches) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
+def _before(table: np.ndarray, cells: np.ndarray, words: int) -> np.ndarray:
+    """In a table shaped like `Lane.ngram_keys`: one line up and some words back, or else 0."""
+    width = table.shape[1]
+    lines = cells // width
+    wraps = cells - lines * width < words
+    return table.take(cells - words - width * ~wraps, mode="clip") * (lines > 0)
+
+
 def _added_up(keys: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
     """The distinct keys in order, and each figure's sum for them."""
-    order = np.argsort(keys)
-    starts = run_bounds(keys[order])[:-1]
-    return [keys[order[starts]], *(np.add.reduceat(values[order], starts) for values in figures)]
+    keys, order = sorted_keys(keys)
+    starts = run_bounds(keys)[:-1]
+    return [keys[starts], *(np.add.reduceat(values[order], starts) for values in figures)]
 
 
 def _shard_rows(layout: _Layout, keys: np.ndarray, *figures: np.ndarray) -> pa.Table:
@@ -194,11 +200,10 @@ def _sightings(batches: Batches, order: int, layout: _Layout, number: int) -> Ba
     for row in _rows(batches):
         keys = Lane.of(row).ngram_keys(order)
         cells = np.flatnonzero(layout.in_pass(keys, number) & (keys != EMPTY))
-        cells = cells[np.argsort(keys.take(cells))]
-        runs = run_bounds(keys.take(cells))
-        lines, places = np.divmod(cells[runs[:-1]], keys.shape[1])
-        packets, bounds = layout.deal(keys[lines, places])
-        histories = np.where(lines > 0, keys[lines - 1, places - 1], EMPTY)
+        ordered, origins = sorted_keys(keys.take(cells))
+        runs = run_bounds(ordered)
+        packets, bounds = layout.deal(ordered.take(runs[:-1]))
+        histories = _before(keys, cells.take(origins.take(runs[:-1])), words=1)
         packets["histories"] = pack_fixed(histories, bounds)
         yield pa.record_batch(packets | {"counts": pack_small(np.diff(runs), bounds)})
 
@@ -206,12 +211,12 @@ def _sightings(batches: Batches, order: int, layout: _Layout, number: int) -> Ba
 def _tally(sightings: pa.Table, layout: _Layout, discount: float) -> pa.Table:
     """The counts of one shard's n-grams, and what these add to their histories in other shards."""
     keys, histories = (unpack_fixed(sightings[name], np.uint64) for name in ("keys", "histories"))
-    order = np.argsort(keys)
-    starts = run_bounds(keys[order])[:-1]
+    keys, order = sorted_keys(keys)
+    starts = run_bounds(keys)[:-1]
     counts = np.add.reduceat(unpack_small(sightings["counts"])[order], starts)
     histories = histories[order[starts]]
     known = np.flatnonzero((counts > discount) | (histories == EMPTY))
-    keys, histories, counts = keys[order[starts[known]]], histories[known], counts[known]
+    keys, histories, counts = keys[starts[known]], histories[known], counts[known]
 
     histories, followed, followers = _added_up(histories, counts, np.ones_like(counts))
     # The empty n-gram occurs before every token.
@@ -226,8 +231,9 @@ def _tally(sightings: pa.Table, layout: _Layout, discount: float) -> pa.Table:
 
 def _questions(batches: Batches, order: int, layout: _Layout, number: int) -> Batches:
     for row in _rows(batches):
-        keys = np.append(EMPTY, Lane.of(row).ngram_keys(order))
-        keys = np.sort(keys[np.flatnonzero(layout.in_pass(keys, number))])
+        keys = Lane.of(row).ngram_keys(order)
+        keys = keys.take(np.flatnonzero(layout.in_pass(keys, number)))
+        keys = np.sort(keys if number else np.append(keys, EMPTY))
         packets, bounds = layout.deal(keys[run_bounds(keys)[:-1]])
         yield pa.record_batch(packets | {"lane": pa.repeat(row["lane"][0], len(bounds) - 1)})
 
@@ -259,17 +265,21 @@ def _known_ngrams(lane: Lane, answers: pa.Table, order: int) -> Ngrams:
     if not counts[ROOT]:
         return Ngrams(*np.zeros((len(Ngrams._fields), 1), np.int64))
 
-    # Cell 0 is the empty n-gram; the others are those of `ngram_keys`, line after line.
-    keys = np.append(EMPTY, lane.ngram_keys(order))
-    cells = np.argsort(keys)
-    runs, known = run_bounds(keys[cells]), np.flatnonzero(counts)
-    numbers = np.empty(len(keys), np.int32)
-    numbers[cells] = np.repeat(np.cumsum(counts > 0, dtype=np.int32) - 1, np.diff(runs))
-    numbers = numbers[1:].reshape(order, -1)
-    lines, places = np.divmod(cells[runs[known[1:]]] - 1, len(lane.codes))
-    shorter = (np.where(lines > 0, numbers[lines - 1, places - back], ROOT) for back in (1, 0))
-    structure = (np.append(0, column) for column in (lines + 1, lane.codes[places], *shorter))
-    return Ngrams(*structure, counts[known], followed, followers)
+    keys = lane.ngram_keys(order)
+    ordered, cells = sorted_keys(np.append(keys, EMPTY))
+    runs, known = run_bounds(ordered), np.flatnonzero(counts)
+    sizes = runs.take(known + 1) - runs.take(known)
+    numbers = np.zeros(len(cells), np.int32)
+    numbers[cells.take(spread(runs.take(known), sizes))] = owners(sizes)
+
+    # Any one occurrence of a known n-gram shows what it is made of.
+    examples, numbers = cells.take(runs.take(known[1:])), numbers[:-1].reshape(keys.shape)
+    made_of = (
+        examples // len(lane.codes) + 1,
+        lane.codes.take(examples, mode="wrap"),
+        *(_before(numbers, examples, words) for words in (1, 0)),
+    )
+    return Ngrams(*(np.append(0, column) for column in made_of), counts[known], followed, followers)
 
 
 def _score_lane(row: pa.Table, answers: pa.Table, settings: NgramSettings) -> pa.Table:

@@ -1,6 +1,6 @@
 """Many numbers as one binary value, so that a shuffle moves a few wide rows, not billions of thin.
 
-Each function packs ``values`` into one packet per pair of neighbouring ``bounds``. Packets can be
+Given ``bounds``, a function makes one packet per pair of neighbouring bounds. Such packets can be
 laid end to end, so a whole column of them is unpacked at once.
 """
 
@@ -53,6 +53,20 @@ def unpack_small(packets: Packets) -> np.ndarray:
     return values
 
 
+def pack_planes(values: np.ndarray) -> pa.Array:
+    """32-bit numbers as one packet: all their first bytes, then all second ones, and so on.
+
+    Of mostly small numbers, that compresses as well as `pack_small` and is much quicker to read.
+    """
+    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return pa.array([planes.tobytes()])
+
+
+def unpack_planes(packet: Packets) -> np.ndarray:
+    """The inverse of `pack_planes`."""
+    return np.column_stack(_bytes_of(packet).reshape(4, -1)).view("<u4").ravel().astype(np.int64)
+
+
 def _bytes_of(packets: Packets) -> np.ndarray:
     whole = packets.combine_chunks() if isinstance(packets, pa.ChunkedArray) else packets
     return raw_bytes(whole)[0]

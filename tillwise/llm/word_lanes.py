@@ -24,7 +24,7 @@ from tillwise.llm.blocks import (
     raw_bytes,
     text_blocks,
 )
-from tillwise.llm.packets import pack_fixed, pack_small, unpack_fixed, unpack_small
+from tillwise.llm.packets import pack_fixed, pack_planes, unpack_fixed, unpack_planes
 from tillwise.llm.staging import small_batches, stage
 
 Batches = Iterator[pa.RecordBatch]
@@ -46,7 +46,7 @@ class Lane(NamedTuple):
 
     @classmethod
     def of(cls, row: pa.RecordBatch | pa.Table) -> Lane:
-        return cls(unpack_fixed(row["words"], np.uint64), unpack_small(row["codes"]))
+        return cls(unpack_fixed(row["words"], np.uint64), unpack_planes(row["codes"]))
 
     def ngram_keys(self, order: int) -> np.ndarray:
         """In row n - 1, the key of the n-gram that ends at each token.
@@ -59,7 +59,9 @@ class Lane(NamedTuple):
         too_early = np.empty(0, np.int64)
         openings = np.append(0, np.flatnonzero(self.codes[:-1] == END) + 1)
         for row in range(1, order):
-            keys[row] = np.roll(keys[row - 1], 1) * GOLDEN + keys[0]
+            keys[row, 0], keys[row, 1:] = keys[row - 1, -1], keys[row - 1, :-1]
+            keys[row] *= GOLDEN
+            keys[row] += keys[0]
             keys[row, too_early] = EMPTY
             too_early = np.append(openings, (too_early + 1) % len(self.codes))
         return keys
@@ -100,7 +102,7 @@ def _fingerprints(texts: pa.Array) -> np.ndarray:
 
 
 def _lane_row(doc_ids: list[pa.Array], tokens: list[np.ndarray]) -> pa.RecordBatch:
-    """Frequent words get the low numbers, which take the fewest bytes."""
+    """Frequent words get the low numbers, which compress best."""
     numbered = pa.array(np.concatenate(tokens)).dictionary_encode()
     words, codes = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
     ranking = np.lexsort((-np.bincount(codes), words != _END_FINGERPRINT))
@@ -110,6 +112,6 @@ def _lane_row(doc_ids: list[pa.Array], tokens: list[np.ndarray]) -> pa.RecordBat
             "n_tokens": [len(codes)],
             "doc_ids": pa.ListArray.from_arrays([0, len(ids)], ids),
             "words": pack_fixed(words[ranking], [0, len(words)]),
-            "codes": pack_small(np.argsort(ranking).take(codes), [0, len(codes)]),
+            "codes": pack_planes(np.argsort(ranking).take(codes)),
         }
     )
