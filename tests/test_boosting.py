@@ -75,6 +75,16 @@ def test_with_nothing_to_split_the_model_predicts_the_mean(frame, labels):
     assert report.trees == 1
 
 
+def test_trees_that_cannot_split_count_towards_the_patience_without_being_grown(frame, monkeypatch):
+    stages, fit = [], boosting.GBTRegressor.fit
+    monkeypatch.setattr(boosting.GBTRegressor, "fit", lambda *both: stages.append(1) or fit(*both))
+    step = examples(frame, [[0], [1]] * 50, [10.0, 30.0] * 50)
+    settings = BoostingSettings(learning_rate=0.5, patience=5, feature_share=1.0, min_gain=0.05)
+    _, report = fit_boosted_trees(step, step, settings)
+    assert report.validation_curve == pytest.approx([5, 2.5] + [1.25] * 6)
+    assert (report.trees, len(stages)) == (3, 1)
+
+
 def test_training_needs_rows(frame):
     with pytest.raises(ValueError, match="no rows to train on"):
         fit_boosted_trees(frame(EXAMPLES), frame(EXAMPLES))

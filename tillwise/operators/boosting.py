@@ -169,6 +169,12 @@ class _TreeGrower:
 
     def grow(self, count: int) -> None:
         """Fit from one to ``count`` more trees to what the trees so far leave unexplained."""
+        # A bare root leaves the residuals as they are. If no feature at all can split it, then no
+        # choice of features can, and every further tree is that same root.
+        if self._trees and not self._trees[-1].depth:
+            if not (root := self._fit_one_tree(maxDepth=1, featureSubsetStrategy="all")).depth:
+                self._trees += [root] * count
+                return
         count = min(count, self._stage_limit)
         self._trees += (count > 1 and self._fit_stage(count)) or [self._fit_one_tree()]
         # Stages regain their length by doubling, which bounds the trees that are grown in vain.
@@ -203,7 +209,7 @@ class _TreeGrower:
         pending = self.model(trees, self._applied).ensemble.setFeaturesCol("features")
         return pending.transform(self._residuals).selectExpr("features", "label - _trees AS label")
 
-    def _tree_parameters(self) -> dict:
+    def _parameters(self) -> dict:
         settings = self._settings
         return {
             "maxDepth": settings.max_depth,
@@ -218,21 +224,16 @@ class _TreeGrower:
         """No trees in the rare case that the first one missed the markers on some level."""
         decoys = self._decoys().withColumn("weight", F.lit(_DECOY_WEIGHT))
         examples = self._current_residuals().withColumn("weight", F.lit(1.0)).union(decoys)
-        boosting = GBTRegressor(
-            maxIter=1 + count,
-            stepSize=self._step,
-            weightCol="weight",
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-            **self._tree_parameters(),
-        )
+        boosting = GBTRegressor(maxIter=1 + count, stepSize=self._step, **self._parameters())
+        boosting.setWeightCol("weight").setCheckpointInterval(_TREES_PER_CHECKPOINT)
         first, *rest = boosting.fit(examples.withMetadata("features", self._marker_kinds())).trees
         on_markers = sum(feature >= self._features for feature in _split_features(first))
         return rest if on_markers == first.numNodes // 2 == self._settings.max_depth else []
 
-    def _fit_one_tree(self) -> DecisionTreeRegressionModel:
+    def _fit_one_tree(self, **changes: int | str) -> DecisionTreeRegressionModel:
         """A forest of one tree on all rows, since a plain tree cannot sample features."""
         gradients = self._current_residuals().withColumn("label", _GRADIENT_SCALE * F.col("label"))
-        forest = RandomForestRegressor(numTrees=1, bootstrap=False, **self._tree_parameters())
+        forest = RandomForestRegressor(numTrees=1, bootstrap=False, **self._parameters() | changes)
         return forest.fit(gradients).trees[0]
 
     def _decoys(self) -> DataFrame:
