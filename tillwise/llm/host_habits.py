@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from tillwise.llm.furniture import FURNITURE
-from tillwise.llm.html_tree import TEXT, Node
+from tillwise.llm.html_tree import LINK, TEXT, Node
 
 
 class Habits(NamedTuple):
@@ -34,11 +34,15 @@ class Habits(NamedTuple):
 
 
 class Traits(NamedTuple):
-    """A page's distinct names and digests of texts. Copies of an article share their ``story``."""
+    """A page's distinct names and digests of texts, and its ``outline``: its blocks without text.
+
+    Copies of an article share their ``story``.
+    """
 
     story: str
     names: list[str]
     texts: list[str]
+    outline: str
 
 
 def digest_of(text: str) -> str:
@@ -47,14 +51,29 @@ def digest_of(text: str) -> str:
 
 
 def traits_of(page: Node) -> Traits:
-    """What `Habits` are counted from."""
-    names, texts, story, in_furniture = set(), set(), [], set()
+    """All that `Habits` and wrappers are learned from."""
+    names, texts, story, outline, in_furniture = set(), set(), [], [], set()
     for parent, node in page.below():
-        names.update(node.names)
-        if node.mark == FURNITURE or parent in in_furniture:
-            in_furniture.add(node)
         if node.text:
             texts.add(digest := digest_of(node.text))
-            if node.tag == TEXT and node not in in_furniture:
+            outline.append((node.tag, len(node.text), digest))
+            if node.tag == TEXT and parent not in in_furniture:
                 story.append(digest)
-    return Traits(digest_of("".join(story or sorted(texts))), sorted(names), sorted(texts))
+        else:
+            names.update(node.names)
+            outline.append((node.tag, len(node.children), node.mark, *node.names))
+            if node.mark == FURNITURE or parent in in_furniture:
+                in_furniture.add(node)
+    listed = json.dumps(outline, separators=(",", ":"))
+    return Traits(digest_of("".join(story or sorted(texts))), list(names), list(texts), listed)
+
+
+def blanked_page(outline: str) -> Node:
+    """The page that an outline was taken from, with blanks for its texts."""
+    later: list[Node] = []
+    for tag, size, detail, *names in reversed(json.loads(outline)):
+        if tag in (TEXT, LINK):
+            later.append(Node(tag, text=" " * size, digest=detail))
+        else:
+            later[-size:] = [Node(tag, tuple(names), detail, children=later[: -size - 1 : -1])]
+    return Node("", children=later[::-1])

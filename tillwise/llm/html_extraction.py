@@ -1,9 +1,9 @@
 """The main text of web pages, by wrappers that are inferred from all pages of each host.
 
-The pages are read three times: to count each host's habits, to align them into its wrapper, and to
-match them against it. Pages of the same shape are summed up where they are read. The shapes of a
-host are then aligned in a tree of salted groups, so a host with a third of the crawl spreads over
-thousands of tasks. Only counts and expressions are shuffled for that, never HTML.
+The HTML is read twice: for outlines of the pages, from which each host's habits are counted and its
+wrapper is aligned, and then to match each page against that wrapper. Pages of the same shape are
+summed up where they are read. The shapes of a host are then aligned in a tree of salted groups, so
+a host with a third of the crawl spreads over thousands of tasks.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.host_habits import Habits, digest_of, traits_of
+from tillwise.llm.host_habits import Habits, blanked_page, digest_of, traits_of
 from tillwise.llm.html_tree import parse_page
-from tillwise.llm.main_text import main_text
+from tillwise.llm.main_text import main_text, settled
 from tillwise.llm.per_host import Batches, HostPages, map_with_known
 from tillwise.llm.staging import small_batches, stage, stage_and_release
 from tillwise.llm.wrappers import Term, align, expression_of, from_json, to_json
@@ -28,9 +28,10 @@ from tillwise.llm.wrappers import Term, align, expression_of, from_json, to_json
 # Into how many groups a host's expressions are merged, level by level.
 _GROUPS_PER_HOST = (4096, 64, 1)
 _PARTIAL_WRAPPER = "host string, part long, wrapper string"
-_TRAITS = "host string, story string, names array<string>, texts array<string>"
+_TRAITS = "host string, story string, names array<string>, texts array<string>, outline string"
 _ROWS_PER_BATCH = 256
 _PARSED_HOSTS = 1024
+_WAITING_SHAPE_CHARS = 1 << 20
 
 
 def infer_wrappers(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -42,12 +43,14 @@ def infer_wrappers(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
     with its pages. Without pages there are no rows.
     """
     spark = pages.sparkSession
-    hosted = pages.select(_host(), "url", "html").where("host != '' AND html IS NOT NULL")
+    hosted = pages.select(_host(), "html").where("host != '' AND html IS NOT NULL")
 
     def wrappers() -> DataFrame:
-        habits = stage(_habits(hosted, min_share), "habits")
-        known = _as_known(habits, "names", "stock")
-        partials = map_with_known(hosted, known, _sum_by_shape, _PARTIAL_WRAPPER)
+        serial = F.monotonically_increasing_id()
+        traits = stage(hosted.mapInArrow(_traits, _TRAITS).withColumn("serial", serial), "traits")
+        habits = stage(_habits(traits, min_share), "habits")
+        outlines, known = traits.select("host", "serial", "outline"), _as_known(habits, "stock")
+        partials = map_with_known(outlines, known, _sum_by_shape, _PARTIAL_WRAPPER)
         for groups in _GROUPS_PER_HOST:
             partials = (
                 partials.withColumn("group", F.pmod("part", F.lit(groups)))
@@ -72,7 +75,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     columns are ignored.
     """
     hosted = pages.select(_host(), F.col("page_id").cast("long"), "url", "html")
-    known = _as_known(wrappers, "names", "wrapper")
+    known = _as_known(wrappers, "wrapper")
     texts = map_with_known(hosted, known, _extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -83,7 +86,7 @@ def _host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract("url", authority, 1)), F.lit("")).alias("host")
 
 
-def _habits(hosted: DataFrame, min_share: float) -> DataFrame:
+def _habits(traits: DataFrame, min_share: float) -> DataFrame:
     """Per host its recurring ``names`` with their pages, and its ``stock`` texts."""
 
     def of_kind(kind: str, values: Column | str) -> Column:
@@ -95,8 +98,7 @@ def _habits(hosted: DataFrame, min_share: float) -> DataFrame:
     items = of_kind("page", F.lit([""])), of_kind("name", "names"), of_kind("text", "texts")
     stories_differ = (F.min("story") != F.max("story")).alias("stories_differ")
     recurring = stage(
-        hosted.mapInArrow(_traits, _TRAITS)
-        .select("host", F.xxhash64("story").alias("story"), F.inline(F.concat(*items)))
+        traits.select("host", F.xxhash64("story").alias("story"), F.inline(F.concat(*items)))
         .groupBy("host", "kind", "value")
         .agg(F.count("*").alias("pages"), stories_differ)
         .where("stories_differ"),
@@ -114,8 +116,9 @@ def _habits(hosted: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def _as_known(hosts: DataFrame, names: str, other: str) -> DataFrame:
-    known = F.to_json(F.struct(F.map_from_entries(names).alias(names), other))
+def _as_known(hosts: DataFrame, column: str) -> DataFrame:
+    """Each host's names and one more column as a JSON text."""
+    known = F.to_json(F.struct(F.map_from_entries("names").alias("names"), column))
     return hosts.select("host", known.alias("known"))
 
 
@@ -123,9 +126,9 @@ def _traits(batches: Batches) -> Batches:
     texts = pa.list_(pa.string())
     for batch in filter(len, batches):
         pages = (parse_page(page.as_py()) for page in batch["html"])
-        story, names, digests = zip(*map(traits_of, pages))
+        story, names, digests, outline = zip(*map(traits_of, pages))
         lists = {"names": pa.array(names, texts), "texts": pa.array(digests, texts)}
-        yield pa.record_batch({"host": batch["host"], "story": story} | lists)
+        yield pa.record_batch({"host": batch["host"], "story": story, **lists, "outline": outline})
 
 
 def _as_batches(rows: Iterator[tuple[str, int, Term]]) -> Batches:
@@ -137,15 +140,21 @@ def _as_batches(rows: Iterator[tuple[str, int, Term]]) -> Batches:
 def _sum_by_shape(host_pages: HostPages) -> Batches:
     read_habits = lru_cache(_PARSED_HOSTS)(Habits.from_json)
 
-    def shapes(known: str | None, pages: pa.RecordBatch) -> Iterator[tuple[str, int, Term]]:
-        host, sums = pages["host"][0].as_py(), {}
-        for page in pages["html"]:
-            expression = expression_of(parse_page(page.as_py()), read_habits(known))
-            shape = int(digest_of(str(expression)), 16) >> 1
-            sums[shape] = align(sums[shape], expression) if shape in sums else expression
-        return ((host, *entry) for entry in sums.items())
+    def summed() -> Iterator[tuple[str, int, Term]]:
+        sums, held = {}, 0
+        for known, pages in host_pages:
+            host, habits = pages["host"][0].as_py(), read_habits(known)
+            for outline in pages["outline"].to_pylist():
+                expression = expression_of(blanked_page(outline), habits)
+                key = host, int(digest_of(shape := str(expression)), 16) >> 1
+                held += 0 if key in sums else len(shape)
+                sums[key] = align(sums[key], expression) if key in sums else expression
+            if held >= _WAITING_SHAPE_CHARS:
+                yield from ((*key, total) for key, total in sums.items())
+                sums, held = {}, 0
+        yield from ((*key, total) for key, total in sums.items())
 
-    return _as_batches(row for each in host_pages for row in shapes(*each))
+    return _as_batches(summed())
 
 
 def _align_groups(batches: Batches) -> Batches:
@@ -166,7 +175,7 @@ def _align_groups(batches: Batches) -> Batches:
 def _extract(host_pages: HostPages) -> Batches:
     @lru_cache(_PARSED_HOSTS)
     def read(known: str | None) -> tuple[Term, Habits]:
-        wrapper = from_json(json.loads(known)["wrapper"]) if known else Term("")
+        wrapper = from_json(json.loads(known)["wrapper"], settled) if known else Term("")
         return wrapper, Habits.from_json(known)
 
     def texts_of(known: str | None, pages: pa.RecordBatch) -> pa.RecordBatch:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -40,7 +40,9 @@ _TOKEN = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in _UNPARSED}
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{12,};?")
 
 
@@ -48,13 +50,15 @@ _OVERLONG_REFERENCE = re.compile("&#[0-9]{12,};?")
 class Node:
     """A block element, or a run of ``text`` whose tag is `TEXT`, or `LINK` if mostly links.
 
-    ``names`` are an element's classes and id, and ``mark`` is what `furniture` makes of them.
+    ``names`` are an element's classes and id, and ``mark`` is what `furniture` makes of them. A
+    run that has been blanked keeps the length and the ``digest`` of its text.
     """
 
     tag: str
     names: tuple[str, ...] = ()
     mark: str = NEUTRAL
     text: str = ""
+    digest: str = ""
     children: list[Node] = field(default_factory=list)
 
     def below(self, stop_at: str | None = None) -> Iterator[tuple[Node, Node]]:
@@ -98,7 +102,7 @@ def parse_page(page: str) -> Node:
         elif tag not in _UNPARSED:
             builder.open(tag, attributes)
         elif not attributes.endswith("/"):
-            end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(page, position)
+            end = _END_TAGS[tag].search(page, position)
             position = end.start() if end else len(page)
     builder.add_text(page[position:])
     return builder.finish()
@@ -110,7 +114,7 @@ class _TreeBuilder:
     def __init__(self) -> None:
         self._root = Node("")
         self._stack: list[tuple[str, Node | None]] = [("", self._root)]
-        self._open: Counter[str] = Counter()
+        self._open: dict[str, int] = defaultdict(int)
         self._run: list[str] = []
         self._link_chars = 0
         self._in_link = False
@@ -126,20 +130,27 @@ class _TreeBuilder:
             if tag in ("br", "hr"):
                 self._end_run()
             return
-        if tag in _BLOCKS:
-            self._end_run()
+        is_block = tag in _BLOCKS
+        if is_block:
+            if self._run:
+                self._end_run()
             while self._stack[-1][0] in _ENDS.get(tag, ("p",)):
                 self._pop()
-        self._in_link |= tag == "a" and "href" in attributes.lower()
+        elif tag == "a" and "href" in attributes.lower():
+            self._in_link = True
+
         parent = self._stack[-1][1]
-        node = parent and _element(tag, attributes, bool(self._open["article"]))
-        if node and node.mark and any(self._open[name] for name in _SOURCE_CODE):
-            node.mark = NEUTRAL
-        if node is None or (node.mark == FURNITURE and tag not in _BLOCKS):
+        if parent is None or tag in _NOT_PROSE:
             self._push(tag, None)
-        elif tag in _BLOCKS:
-            parent.children.append(node)
-            self._push(tag, node)
+        elif is_block or (attributes and _TELLING_ATTRIBUTE.search(attributes)):
+            node = _element(tag, attributes, bool(self._open["article"]))
+            if node and node.mark and any(self._open[name] for name in _SOURCE_CODE):
+                node.mark = NEUTRAL
+            if node is None or (node.mark == FURNITURE and not is_block):
+                self._push(tag, None)
+            elif is_block:
+                parent.children.append(node)
+                self._push(tag, node)
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS or tag == "a":
@@ -161,7 +172,8 @@ class _TreeBuilder:
         self._open[tag] += 1
 
     def _pop(self) -> str:
-        self._end_run()
+        if self._run:
+            self._end_run()
         tag, node = self._stack.pop()
         self._open[tag] -= 1
         parent = self._stack[-1][1]
@@ -179,9 +191,7 @@ class _TreeBuilder:
 
 
 def _element(tag: str, attributes: str, in_article: bool) -> Node | None:
-    """The node that a start tag opens; None if it shows no prose."""
-    if tag in _NOT_PROSE:
-        return None
+    """The node that a start tag opens; None if it is hidden."""
     if not attributes:
         return Node(tag, mark=mark_of(tag, "", "", in_article))
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

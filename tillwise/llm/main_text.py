@@ -8,7 +8,7 @@ follows from the wrapper and is the same on all pages of a layout, however short
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from tillwise.llm.furniture import SUSPECT, words_of
 from tillwise.llm.host_habits import Habits, digest_of
@@ -46,9 +46,21 @@ def main_text(page: Node, wrapper: Term, habits: Habits = Habits()) -> str:
     return "\n".join(run.text for _, run in reading.runs_of(reading.article()))
 
 
-def _chance(hits: int, slot: Slot) -> float:
-    """Laplace's rule of succession, which asks as much of three pages as of thousands."""
-    return (hits + 1) / (slot.pages + 2)
+def settled(slot: Sequence) -> Slot:
+    """The slot with only its template in stock. Other stock texts count as the pages' own."""
+    pages, values, chars, stock = slot
+    template = {}
+    for digest, (hits, length) in stock.items():
+        if hits > 1 and _chance(hits, pages) > _TEMPLATE_CHANCE:
+            template[digest] = hits, length
+        else:
+            chars += hits * length
+    return Slot(pages, values, chars, template)
+
+
+def _chance(hits: int, pages: int) -> float:
+    """Laplace's rule of succession: one rule for hosts of any size."""
+    return (hits + 1) / (pages + 2)
 
 
 def _words_of(element: Node) -> set[str]:
@@ -73,19 +85,14 @@ class _Reading:
     def _read_slot(self, term: Term) -> None:
         """Where the wrapper has no slot, the page is its own evidence."""
         slot = term.slot or Slot(1, len(term.runs), sum(len(run.text) for run in term.runs), {})
-        chances, own_chars, fixed_pages = {}, slot.chars, 0
-        for digest, (pages, length) in slot.stock.items():
-            if pages > 1 and (chance := _chance(pages, slot)) > _TEMPLATE_CHANCE:
-                chances[digest], fixed_pages = chance, fixed_pages + pages
-            else:
-                own_chars += pages * length
+        pages, values, chars, template = settled(slot)
         # A slot that mostly holds its one template text is template in its variants too.
-        usual = _chance(fixed_pages, slot) if slot.values == slot.pages else 0
-        for run in term.runs if chances else ():
-            if chance := chances.get(digest_of(run.text), usual):
-                self._template[run] = chance
+        usual = sum(hits for hits, _ in template.values()) if values == pages else 0
+        for run in term.runs if template else ():
+            if hits := template.get(digest_of(run.text), (usual,))[0]:
+                self._template[run] = _chance(hits, pages)
         own = [run for run in term.runs if run.tag == TEXT and run not in self._template]
-        self._run_weights |= {run: max(own_chars / slot.pages, 1) / len(own) for run in own}
+        self._run_weights |= {run: max(chars / pages, 1) / len(own) for run in own}
         self._slots |= dict.fromkeys(term.runs, slot)
 
     def _weigh(self) -> None:

@@ -36,7 +36,7 @@ def map_with_known(
     needed = F.ceil(F.count("*") / _PAGES_PER_SHARE).alias("shares")
     large = workspace.as_lookup(pages.groupBy("host").agg(needed).where("shares > 1"))
     shares = F.coalesce("shares", F.lit(1))
-    own = F.pmod(F.xxhash64(*pages.drop("html").columns), shares)
+    own = F.pmod(F.xxhash64(*pages.columns), shares)
     each = F.explode(F.sequence(F.lit(0), shares - 1))
     dealt, heads = (
         rows.join(large, "host", "left").withColumn("share", share)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections import Counter
-from collections.abc import Generator, Iterator, Mapping, Sequence
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from difflib import Match, SequenceMatcher
 from itertools import groupby
 from operator import add, attrgetter
@@ -111,12 +111,13 @@ def to_json(wrapper: Term) -> str:
     return json.dumps(flat, separators=(",", ":"))
 
 
-def from_json(stored: str) -> Term:
+def from_json(stored: str, make_slot: Callable[[list], Slot] = Slot._make) -> Term:
     """The inverse of `to_json`."""
     built: list[Term] = []
     for label, size, repeated, optional, slot in reversed(json.loads(stored)):
         body = slice(len(built) - size, None)
-        built[body] = [Term(label, tuple(built[body]), repeated, optional, slot and Slot(*slot))]
+        term = Term(label, tuple(built[body]), repeated, optional, slot and make_slot(slot))
+        built[body] = [term]
     return built[0]
 
 
@@ -139,7 +140,7 @@ def _expression(node: Node, habits: Habits, as_evidence: bool) -> _Step[Term]:
         if not child.text:
             term = yield _expression(child, habits, as_evidence)
         elif as_evidence:
-            term = Term(child.tag, slot=_slot_of(child.text, habits))
+            term = Term(child.tag, slot=_slot_of(child, habits))
         else:
             term = Term(child.tag, runs=(child,))
         terms.append((child.tag in _LISTED, term))
@@ -152,10 +153,10 @@ def _expression(node: Node, habits: Habits, as_evidence: bool) -> _Step[Term]:
     return Term(habits.label_of(node), tuple(body))
 
 
-def _slot_of(text: str, habits: Habits) -> Slot:
-    if habits.stock and (digest := digest_of(text)) in habits.stock:
-        return Slot(1, 1, 0, {digest: (1, len(text))})
-    return Slot(1, 1, len(text), {})
+def _slot_of(run: Node, habits: Habits) -> Slot:
+    if (digest := run.digest or digest_of(run.text)) in habits.stock:
+        return Slot(1, 1, 0, {digest: (1, len(run.text))})
+    return Slot(1, 1, len(run.text), {})
 
 
 def _align(one: Term, other: Term, same_pages: bool) -> _Step[Term]:
