@@ -8,6 +8,7 @@ from tests.llm.made_up import prose
 
 MENU = "<div><a href=/>Home</a> <a href=/about>About</a></div>"
 TERMS = "Our terms apply to every visit. " * 60
+SIGNED = "<div><div>{name}</div><p>{said}</p></div>"
 
 
 class Page:
@@ -104,7 +105,7 @@ HOSTS = {
     ),
     "thread-in-the-post": lambda p: (
         f"{MENU}<div>{p.block('h1', 5)}{p.block('p', 12)}<div><h3>Replies</h3><div>"
-        f"{p.comments('<div><div>{name}</div><p>{said}</p></div>', 2)}</div></div></div>"
+        f"{p.comments(SIGNED, 2)}</div></div></div>"
     ),
     "nested-comments": lambda p: (
         f"<article>{p.post()}<section>{p.comments('<article><p>{said}</article>')}</section>"
@@ -135,6 +136,12 @@ HOSTS = {
         f"{MENU}<div>{p.block('h1', 5)}{p.block('p', 15)}</div>"
         f"<ol>{p.comments('<li><b>{name}</b> {said}', 2)}</ol>"
     ),
+    "comments-beside-the-post": lambda p: f"{MENU}<div>{p.post()}</div>{p.comments(SIGNED, 0)}",
+    "comments-end-the-post": lambda p: f"<div>{p.post()}<h3>Said</h3>{p.comments(SIGNED, 1)}</div>",
+    "adverts-take-turns": lambda p: (
+        f"<div><p>{p.rng.choice(['Buy hats. ', 'Buy cars. ', 'Buy cats. ']) * 60}</p></div>"
+        f"<div>{p.post(2)}</div>"
+    ),
     "paper": lambda p: (
         f"<div>{p.post()}<div id=discussion>{p.block('h2', 'Discussion')}{p.paragraphs()}</div>"
     ),

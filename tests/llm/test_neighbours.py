@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import rows_of
+from tests.conftest import supplied
 from tests.stage_counts import counted_rows
 from tillwise.llm.neighbours import build_index, recall, search_exactly, search_index
 from tillwise.llm.pruned_graph import GraphSettings, mirrored, robust_prune
@@ -44,8 +45,8 @@ def recall_against_numpy(found, matrix, queries):
 
 
 @pytest.mark.parametrize("lengths", ["as given", "one outlier", "many magnitudes"])
-def test_the_query_finds_the_neighbours_in_the_given_table(spark, medium_dir, tmp_path, lengths):
-    given = pq.read_table(f"{medium_dir}/../sf0.1/embeddings.parquet").sort_by("vec_id")
+def test_the_query_finds_the_neighbours_in_the_given_table(spark, tmp_path, lengths):
+    given = pq.read_table(f"{supplied('sf0.1')}/embeddings.parquet").sort_by("vec_id")
     matrix = np.array(given["embedding"].to_pylist())
     if lengths == "one outlier":
         matrix[7] *= 1e7

@@ -9,6 +9,8 @@ follows from the wrapper and is the same on all pages of a layout, however short
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import takewhile
 
 from tillwise.llm.furniture import SUSPECT, words_of
 from tillwise.llm.host_habits import Habits, digest_of
@@ -21,6 +23,7 @@ _PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
 _LAYOUT = frozenset("article center div form main section table tbody td tr".split())
 _PLAIN_CONTAINERS = frozenset({"", "article", "center", "div", "form", "main", "section"})
 _RECORDS = frozenset({"article", "div", "li"})
+_BYLINES = frozenset({"address", "div", "li", "p"})
 # Words in the tag or names of an element that holds an article's title and lead, its body, or what
 # readers said about it.
 _OPENING_WORDS = frozenset("head header heading headline hero hgroup intro lead title".split())
@@ -47,11 +50,15 @@ def main_text(page: Node, wrapper: Term, habits: Habits = Habits()) -> str:
 
 
 def settled(slot: Sequence) -> Slot:
-    """The slot with only its template in stock. Other stock texts count as the pages' own."""
+    """The slot with only its template in stock. Other stock texts count as the pages' own.
+
+    A few stock texts that take turns in a slot of their own, as adverts do, are all template.
+    """
     pages, values, chars, stock = slot
-    template = {}
+    stocked, template = sum(hits for hits, _ in stock.values()), {}
+    take_turns = values == pages and _chance(stocked - len(stock), pages) > _NOTICE_CHANCE
     for digest, (hits, length) in stock.items():
-        if hits > 1 and _chance(hits, pages) > _TEMPLATE_CHANCE:
+        if take_turns or (hits > 1 and _chance(hits, pages) > _TEMPLATE_CHANCE):
             template[digest] = hits, length
         else:
             chars += hits * length
@@ -77,6 +84,7 @@ class _Reading:
         self._run_weights: dict[Node, float] = {}
         self._slots: dict[Node, Slot] = {}
         self._title: Node | None = None
+        self._post: Node | None = None
         for term in matched.terms():
             if term.runs:
                 self._read_slot(term)
@@ -144,7 +152,7 @@ class _Reading:
             parent.children = [child for child in parent.children if child not in nodes]
 
     def find_title(self) -> None:
-        """The title is the first ``h1`` of the page's own.
+        """The title is the page's first own ``h1``, and the post the least around it with prose.
 
         Where it is template instead and heads paragraphs of which just a few vary, or a marked
         article has no own text, the host mostly serves copies. There sameness tells nothing.
@@ -161,6 +169,7 @@ class _Reading:
         if copied:
             self._weigh()
         self._title = next(filter(self._weights.get, headings), None)
+        self._post = next(filter(self._is_post, self._around(self._title)), None)
 
     def _is_near_copy(self, node: Node) -> bool:
         varies = [bool(self._weights[child]) for child in node.children if child.tag == "p"]
@@ -172,16 +181,13 @@ class _Reading:
             yield node
             node = self._parents.get(node)
 
-    def _post(self) -> Node | None:
-        """The smallest element with the title and own prose, unless it just opens an article."""
-        for node in self._around(self._title):
-            if self._prose[node] >= _BYLINE_CHARS and not _words_of(node) & _OPENING_WORDS:
-                return node
-        return None
+    def _is_post(self, node: Node) -> bool:
+        """Whether an element around the title has own prose, and does not just open an article."""
+        return self._prose[node] >= _BYLINE_CHARS and not _words_of(node) & _OPENING_WORDS
 
     def remove_comments(self) -> None:
         """Drop the lists of like records that follow the post."""
-        if (post := self._post()) is None:
+        if (post := self._post) is None:
             return
         around = list(self._around(post))
         articles = [place for place, node in enumerate(around) if node.tag == "article"]
@@ -190,21 +196,22 @@ class _Reading:
             siblings = self._parents[node].children
             after += siblings[siblings.index(node) + 1 :]
         threads = {n for n in after if self._records_in(n) or self._is_surely_thread(n, False)}
-
-        *earlier, last = filter(self._prose.get, post.children)
-        if earlier and self._is_surely_thread(last, in_article=bool(articles)):
-            threads.add(last)
-        if threads:
+        _, *further = filter(self._prose.get, post.children)
+        is_thread = partial(self._is_surely_thread, in_article=bool(articles))
+        if threads := threads | {*takewhile(is_thread, reversed(further))}:
             self._remove(threads)
             self._weigh()
 
     def _is_surely_thread(self, node: Node, in_article: bool) -> bool:
         """Within the post, records may also be its steps, and a discussion its last section."""
+        if node.text or node.tag in _PARAGRAPHS:
+            return False
         records = self._records_in(node)
         if _words_of(node) & _THREAD_WORDS:
             return bool(records) or not (in_article or self._is_headed(node))
-        is_signed = not in_article and all(map(self._is_signed, records))
-        return bool(records) and (records[0].tag == "article" or is_signed)
+        if records and records[0].tag == "article":
+            return True
+        return not in_article and all(map(self._is_signed, records or [node]))
 
     def _records_in(self, node: Node) -> list[Node]:
         """The two or more like elements without a subheading that hold all of the node's prose."""
@@ -218,10 +225,15 @@ class _Reading:
         return [] if is_titled else holders
 
     def _is_signed(self, record: Node) -> bool:
-        """Whether a record opens with a varying line that is short beside its longest."""
-        first, *others = (run for _, run in record.runs())
-        longest = max((len(run.text) for run in others), default=0)
-        return first not in self._template and 2 * len(first.text) < longest
+        """Whether the element opens with a varying byline that the wrapper has seen repeated."""
+        own = [(parent, run) for parent, run in record.runs() if run not in self._template]
+        if len(own) < 2 or record.tag not in _RECORDS or _words_of(record) & _BODY_WORDS:
+            return False
+        (parent, first), longest = own[0], max((run for _, run in own), key=lambda r: len(r.text))
+        byline = self._slots[first]
+        if parent.tag not in _BYLINES or byline is self._slots[longest]:
+            return False
+        return byline.values > byline.pages and len(first.text) < _BYLINE_CHARS
 
     def article(self) -> Node:
         """Go down from the marked article or the page until paragraphs begin or weight divides."""
@@ -235,7 +247,7 @@ class _Reading:
             heaviest = max(node.children, key=weights.get)
             with_title = next((child for child in node.children if child in titled), heaviest)
             holds_most = weights[heaviest] >= _CONTAINER_SHARE * weights[node]
-            if self._has_body(with_title, beside=heaviest):
+            if self._is_whole_article(with_title):
                 node = with_title
             elif heaviest.tag not in _LAYOUT or not holds_most:
                 break
@@ -245,16 +257,21 @@ class _Reading:
                 node = heaviest
         return node
 
-    def _has_body(self, titled: Node, beside: Node) -> bool:
-        """Whether the title's element has a run of paragraphs, and a heavier one just a block."""
+    def _is_whole_article(self, titled: Node) -> bool:
+        """Whether the title's element has a run of paragraphs, and only single boxes follow it."""
 
         def has_repeats(node: Node) -> bool:
             own = (run for parent, run in node.runs() if self._prose[parent] and self._prose[run])
             return any(self._slots[run].values > self._slots[run].pages for run in own)
 
-        if titled is beside or titled is not self._post() or self._are_twins(titled, beside):
+        def is_box(node: Node) -> bool:
+            goes_on = self._are_twins(titled, node) or _words_of(node) & _BODY_WORDS
+            return node.tag in _LAYOUT and not goes_on and not has_repeats(node)
+
+        if titled is not self._post or not has_repeats(titled):
             return False
-        return has_repeats(titled) and not (has_repeats(beside) or _words_of(beside) & _BODY_WORDS)
+        siblings = self._parents[titled].children
+        return all(map(is_box, filter(self._weights.get, siblings[siblings.index(titled) + 1 :])))
 
     def _are_twins(self, one: Node, other: Node) -> bool:
         is_named = {*one.names} & {*other.names} or one.tag in ("section", "tr")
