@@ -47,6 +47,10 @@ def test_long_texts_reach_python_in_small_batches(spark):
         queries.personal_data_spans,
         queries.repeated_bytes,
         queries.mixed_documents,
+        queries.nearest_neighbours,
+        queries.vector_codes,
+        queries.aligned_tokens,
+        queries.language_model_scores,
     ],
     ids=lambda query: query.__name__,
 )
