@@ -1,6 +1,8 @@
 """Counting the rows that Spark moves, from the record that the session keeps of its stages."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+
+from py4j.protocol import Py4JJavaError
 
 
 @contextmanager
@@ -11,6 +13,8 @@ def counted_rows(spark):
     yield totals
     context.listenerBus().waitUntilEmpty()
     for number in range(first, context.dagScheduler().nextStageId()):
-        stage = context.statusStore().lastStageAttempt(number)
-        totals["read"] += stage.inputRecords()
-        totals["shuffled"] += stage.shuffleWriteRecords()
+        # A long session soon forgets the stages that were skipped, which moved nothing.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(number)
+            totals["read"] += stage.inputRecords()
+            totals["shuffled"] += stage.shuffleWriteRecords()

@@ -68,7 +68,7 @@ def test_a_night_stamps_the_history_once_and_shuffles_its_own_days(
         table = loading.daily_demand_nightly_merge(spark, *folders)
 
     # One pass over the load dates, and one over the stored month.
-    assert len(stamped) == 1 and rows["read"] < 2.1 * STORED_SALES
+    assert len(stamped) == 1 and STORED_SALES < rows["read"] < 2.1 * STORED_SALES
     assert rows["shuffled"] < 100
     changed = rows_of(table.where(F.col("action") != "unchanged"), "action", "daily_qty")
     assert changed == [("inserted", 1), ("updated", 5)]
