@@ -24,6 +24,7 @@ from tillwise.llm.main_text import main_text, settled
 from tillwise.llm.per_host import Batches, HostPages, map_with_known
 from tillwise.llm.staging import small_batches, stage, stage_and_release
 from tillwise.llm.wrappers import Term, align, expression_of, from_json, to_json
+from tillwise.workspace import as_lookup
 
 # Into how many groups a host's expressions are merged, level by level.
 _GROUPS_PER_HOST = (4096, 64, 1)
@@ -105,14 +106,12 @@ def _habits(traits: DataFrame, min_share: float) -> DataFrame:
         "recurring",
     )
     totals = recurring.where("kind = 'page'").select("host", F.col("pages").alias("total"))
-    return (
-        recurring.join(totals.hint("merge"), "host")
-        .where(F.col("pages") >= min_share * F.col("total"))
-        .groupBy("host")
-        .agg(
-            listed("name", F.struct(F.col("value").alias("name"), "pages")).alias("names"),
-            listed("text", F.col("value")).alias("stock"),
-        )
+    # Stored, because only then can adaptive execution split a large host's side of the join.
+    is_frequent = F.col("pages") >= min_share * F.col("total")
+    frequent = stage(recurring.join(as_lookup(totals), "host").where(is_frequent), "frequent")
+    return frequent.groupBy("host").agg(
+        listed("name", F.struct(F.col("value").alias("name"), "pages")).alias("names"),
+        listed("text", F.col("value")).alias("stock"),
     )
 
 
