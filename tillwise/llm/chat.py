@@ -139,15 +139,13 @@ def _dealt_into_sections(rows: DataFrame, settings: WindowSettings) -> DataFrame
     """Every turn in its own ``section``, and again in each later one where it ``is_repeat``."""
     needed = F.ceil(F.count("*") / settings.section_turns).alias("n_sections")
     sizes = rows.groupBy(F.col("conv_id").alias("owner")).agg(needed)
-    long_ones = as_lookup(sizes.where(F.col("n_sections") > 1))
-    is_long = F.col("conv_id").eqNullSafe(F.col("owner"))
-    whole = rows.join(long_ones, is_long, "left_anti").withColumns(
-        {"n_sections": F.lit(1).cast("long"), "section": F.lit(0).cast("long")}
-    )
-    whole = whole.withColumn("is_repeat", F.lit(False))
-    if (most_sections := long_ones.agg(F.max("n_sections")).first()[0]) is None:
-        return whole
+    sizes = checkpoint(sizes.where(F.col("n_sections") > 1))
+    undivided = {"n_sections": F.expr("1L"), "section": F.expr("0L"), "is_repeat": F.lit(False)}
+    if (most_sections := sizes.agg(F.max("n_sections")).first()[0]) is None:
+        return rows.withColumns(undivided)
 
+    long_ones, is_long = as_lookup(sizes), F.col("conv_id").eqNullSafe(F.col("owner"))
+    whole = rows.join(long_ones, is_long, "left_anti").withColumns(undivided)
     numbered = _renumbered(rows.join(long_ones, is_long).drop("owner"))
     windows = _window_hops(numbered, settings, most_sections * settings.section_turns)
     first, turn = F.col("first"), F.col("turn")

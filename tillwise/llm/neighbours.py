@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.blocks import bounds_of, owners, run_bounds, spread
 from tillwise.llm.pruned_graph import BATCH, GraphSearcher, GraphSettings, build_graph
 from tillwise.llm.staging import stage
-from tillwise.workspace import as_lookup, local_frame
+from tillwise.workspace import as_lookup, checkpoint, local_frame
 
 Batches = Iterator[pa.RecordBatch]
 # Takes a shard's rows, its vectors and the first queries; gives a function from queries to their
@@ -110,13 +110,13 @@ def _octave_of_length() -> Column:
 
 def _search(index: DataFrame, queries: DataFrame, k: int, proposer: Proposer) -> DataFrame:
     # One row per number of components, since the shards of one have consecutive numbers.
-    ranges = as_lookup(
+    ranges = checkpoint(
         index.where(F.col("node") == 0)
         .groupBy(F.size("embedding").alias("dimensions"))
         .agg(F.min("shard").alias("first"), F.max("shard").alias("last"))
     )
     shards = (ranges.agg(F.max("last")).first()[0] or 0) + 1
-    asked = stage(_usable(queries), "queries").join(ranges, "dimensions")
+    asked = stage(_usable(queries), "queries").join(as_lookup(ranges), "dimensions")
     each_shard = F.explode(F.sequence("first", "last")).alias("shard")
     hits = (
         index.unionByName(asked.select(each_shard, "vec_id", "embedding"), allowMissingColumns=True)
