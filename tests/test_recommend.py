@@ -108,11 +108,11 @@ def test_approximate_lists_are_valid_and_nearly_the_best(spark, request, folder)
     assert_nearly_best_lists(scoring.approx_recommend_top_k(spark, data_dir), data_dir)
 
 
-def test_approximate_lists_from_blocks_smaller_than_a_list(spark, awkward_dir):
-    model = FactorModel.load(spark, awkward_dir)
-    index = CatalogueIndex.build(model, IndexSettings(cell_products=2, block_side=2))
-    lists = index.top_k(model.customers, scoring.interactions(spark, awkward_dir))
-    assert_nearly_best_lists(lists, awkward_dir)
+@pytest.mark.parametrize("folder, cell, block", [("awkward_dir", 2, 2), ("odd_dir", 16, 128)])
+def test_approximate_lists_from_small_blocks(spark, request, folder, cell, block):
+    data_dir, settings = request.getfixturevalue(folder), IndexSettings(cell, block_side=block)
+    lists = scoring.approx_recommend_top_k(spark, data_dir, settings=settings)
+    assert_nearly_best_lists(lists, data_dir)
 
 
 def test_best_seller_lists_of_two_customers(frame):

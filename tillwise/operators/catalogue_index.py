@@ -32,7 +32,7 @@ from tillwise.functions.cells import (
 from tillwise.functions.matrices import to_matrix
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.interactions import PAIR
-from tillwise.operators.recommend import RANKED_SCHEMA, best_of_lists, named_lists
+from tillwise.operators.recommend import RANKED_SCHEMA, best_of_lists, named_lists, recommend_top_k
 from tillwise.settings import TOP_K
 from tillwise.workspace import as_lookup, checkpoint, full_parallelism, local_frame
 
@@ -166,6 +166,15 @@ class CatalogueIndex:
         return by_sitting(visitors).cogroup(by_sitting(offered)).applyInArrow(search, RANKED_SCHEMA)
 
 
+def indexed_top_k(
+    model: FactorModel, bought: DataFrame, k: int = TOP_K, settings: IndexSettings = IndexSettings()
+) -> DataFrame:
+    """Every customer's list, through an index unless a single block would hold all products."""
+    if model.product_count <= settings.block_side:
+        return recommend_top_k(model, bought, k)
+    return CatalogueIndex.build(model, settings).top_k(model.customers, bought, k)
+
+
 def _fit_centres(model: FactorModel, settings: IndexSettings) -> np.ndarray:
     """K-means on a sample that is drawn by a hash of the ids; its lowest draws are the start."""
     most = min(2 * math.isqrt(model.product_count), _MAX_CENTRE_BYTES // (8 * model.rank))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import offers, recommend
-from tillwise.operators.catalogue_index import CatalogueIndex
+from tillwise.operators.catalogue_index import IndexSettings, indexed_top_k
 from tillwise.operators.factors import FactorModel
 from tillwise.operators.interactions import PAIR, hold_out_recent
 from tillwise.operators.ranking_metrics import evaluate_best_sellers, evaluate_recommender
@@ -50,11 +50,14 @@ def recommend_top_k(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 
 def approx_recommend_top_k(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: IndexSettings = IndexSettings(),
 ) -> DataFrame:
-    """The five best unbought products, found without scoring the whole catalogue."""
+    """The five best unbought products, found without scoring all of a large catalogue."""
     model = FactorModel.load(spark, model_dir or data_dir)
-    return CatalogueIndex.build(model).top_k(model.customers, interactions(spark, data_dir))
+    return indexed_top_k(model, interactions(spark, data_dir), settings=settings)
 
 
 def recommend_promotions(
