@@ -2,7 +2,9 @@
 
 import hashlib
 import math
+import sys
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -24,13 +26,17 @@ def nearest(book, part):
     return distances.index(min(distances)), min(distances)
 
 
+def as_long(number):
+    return number if number < 2**63 else None
+
+
 def report_by_full_search(rows):
     """The rows of `vector_codes`, in Python's own whole numbers."""
     kept = sorted(
         (row for row in rows if row[1] and all(x is not None and math.isfinite(x) for x in row[1])),
         key=lambda row: row[:2],
     )
-    whole = [[math.floor(256 * x) for x in vector] for _, vector, _ in kept]
+    whole = [[math.floor(256 * Fraction(x)) for x in vector] for _, vector, _ in kept]
     width = len(whole[0]) // 16
     books, found = [], []
     for first in range(0, 16 * width, width):
@@ -51,17 +57,19 @@ def report_by_full_search(rows):
     by_label = Counter()
     for (*_, label), error in zip(kept, errors):
         by_label[label] += error
-    report = zip(kept, codes, errors)
-    return sorted((row[0], code, error, by_label[row[2]], digest) for row, code, error in report)
+    return sorted(
+        (vec_id, code, as_long(error), as_long(by_label[label]), digest)
+        for (vec_id, _, label), code, error in zip(kept, codes, errors)
+    )
 
 
 points = st.lists(st.lists(st.integers(-4, 4), min_size=3, max_size=3), min_size=1, max_size=30)
 
 
 @settings(deadline=None, max_examples=300)
-@given(points, points)
-def test_the_search_is_exact_among_ties_and_copies(book, parts):
-    found = OrchardCodebook(np.array(book)).nearest(np.array(parts))
+@given(points, points, st.sampled_from([np.int64, object]))
+def test_the_search_is_exact_among_ties_and_copies(book, parts, kind):
+    found = OrchardCodebook(np.array(book, kind)).nearest(np.array(parts, kind))
     assert list(zip(found.entries, found.distances)) == [nearest(book, part) for part in parts]
 
 
@@ -116,6 +124,22 @@ def test_no_usable_vector_gives_no_rows(spark, frame, tmp_path, rows):
     assert rows_of(vector_codes(spark, str(tmp_path))) == []
 
 
-def test_a_vector_beyond_whole_numbers_is_refused(frame):
-    with pytest.raises(ValueError, match="too long"):
-        fit_codebooks(frame(VECTORS, (1, [1e30] * 16, 0)))
+@pytest.mark.parametrize(
+    "factors",
+    [{3: 1e7, 70: 3e6, 71: 2e7}, {5: 1e30, 80: -1e12, 90: 1e307}, dict.fromkeys(range(100), 1e9)],
+    ids=["around the limit", "outliers", "all long"],
+)
+def test_vectors_beyond_64_bits_against_a_full_search(spark, frame, tmp_path, factors):
+    matrix = np.random.default_rng(6).uniform(-1, 1, (100, 32))
+    matrix[list(factors)] *= np.array([*factors.values()])[:, None]
+    rows = [(i, row, i % 5) for i, row in enumerate(matrix.tolist())]
+    frame(VECTORS, *rows).repartition(3).write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert rows_of(vector_codes(spark, str(tmp_path))) == report_by_full_search(rows)
+
+
+def test_the_largest_double_survives_saving_and_decoding(spark, frame, tmp_path):
+    vectors = frame(VECTORS, (1, [sys.float_info.max, -1e30], 0))
+    fit_codebooks(vectors, CodeSettings(parts=2)).save(spark, str(tmp_path))
+    codebooks = Codebooks.load(spark, str(tmp_path))
+    decoded = codebooks.encode(vectors).select("error", codebooks.decode(F.col("code")))
+    assert tuple(decoded.first()) == (0, [sys.float_info.max, -1e30])

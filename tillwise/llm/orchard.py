@@ -7,12 +7,11 @@ entry so far. Many searches advance in step, so that NumPy works on whole column
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 
-_BEYOND_REACH = np.iinfo(np.int64).max
-
 
 class Nearest(NamedTuple):
     """Per point: the entry, its squared distance, and how many entries were measured."""
@@ -23,7 +22,10 @@ class Nearest(NamedTuple):
 
 
 class OrchardCodebook:
-    """Entries of whole numbers, each with its list of neighbours."""
+    """Entries of whole numbers, each with its list of neighbours.
+
+    Entries and points are both 64-bit integers, or both Python's own where distances need more.
+    """
 
     def __init__(self, entries: np.ndarray) -> None:
         self._entries = entries
@@ -31,7 +33,8 @@ class OrchardCodebook:
         self._neighbours = np.argsort(apart, axis=1, kind="stable")
         # Twice a distance is four times its square. Quarters, rounded up, cannot overflow.
         quarters = -(-np.sort(apart, axis=1) // 4)
-        self._reach = np.pad(quarters, ((0, 0), (0, 1)), constant_values=_BEYOND_REACH)
+        beyond = math.inf if entries.dtype == object else np.iinfo(np.int64).max
+        self._reach = np.column_stack([quarters, np.full(len(entries), beyond, entries.dtype)])
         self._axis = np.ptp(entries, axis=0).argmax()
         self._along_axis = np.argsort(entries[:, self._axis], kind="stable")
 

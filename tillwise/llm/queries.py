@@ -165,12 +165,16 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every embedding as 16 bytes, with its error, that of its label, and the codebooks' digest."""
+    """Every embedding as 16 bytes, with its error, that of its label, and the codebooks' digest.
+
+    An error or a sum of errors that exceeds 64 bits is null.
+    """
     embeddings = read_table(spark, data_dir, "embeddings")
     codebooks = fit_codebooks(embeddings)
     codes = stage(codebooks.encode(embeddings).select("vec_id", "label", "code", "error"), "codes")
     by_label = codes.groupBy(F.col("label").alias("own_label"))
-    label_errors = as_lookup(by_label.agg(F.try_sum("error").alias("label_error")))
+    total = F.when(F.count("error") == F.count("code"), F.try_sum("error"))
+    label_errors = as_lookup(by_label.agg(total.alias("label_error")))
     listed = ",".join(map(str, codebooks.entries.ravel()))
     return codes.join(label_errors, F.col("label").eqNullSafe(F.col("own_label"))).select(
         "vec_id",

@@ -5,13 +5,18 @@ and add up their own parts, so only codebook-sized sums are shuffled, however ma
 entry. Whole numbers make the result the same in any order and on any cluster.
 
 All functions take tables of ``vec_id`` and ``embedding``. A row whose vector is null or holds a
-null or non-finite number is dropped. Repeated rows and ids each count.
+null or non-finite number is dropped. Any finite number takes part exactly, however large. Repeated
+rows and ids each count.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +30,10 @@ from tillwise.sources.files import read_json, write_json
 
 Batches = Iterator[pa.RecordBatch]
 
-# Between parts whose squared length is below this, a squared distance fits 64 bits.
-_MAX_SQUARED_LENGTH = 2.2e18
+# Between parts of up to four times this length, a squared distance fits 64 bits.
+_SHORT = 1 << 28
+_LARGEST = np.iinfo(np.int64).max
+_DIGIT_BITS = 32
 _FILE = "codebooks.json"
 
 
@@ -46,7 +53,7 @@ class CodeSettings:
 
 @dataclass(frozen=True)
 class Codebooks:
-    """``entries`` holds whole numbers by part, entry and position within the part."""
+    """``entries`` holds Python's integers by part, entry and position within the part."""
 
     entries: np.ndarray
     scale: int
@@ -61,15 +68,15 @@ class Codebooks:
 
         @F.arrow_udf("struct<code: binary, error: long>")
         def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            books = list(map(OrchardCodebook, self.entries))
-            return (self._encode_batch(books, embeddings) for embeddings in batches)
+            searches = self._searches()
+            return (self._encode_batch(searches, embeddings) for embeddings in batches)
 
         found = coded(_components())
         return _usable(vectors).withColumns({"code": found["code"], "error": found["error"]})
 
     def decode(self, code: Column) -> Column:
         """The vector that a code stands for, at the middle of each step of the scale."""
-        centres = (self.entries + 0.5) / self.scale
+        centres = ((2 * self.entries + 1) / (2 * self.scale)).astype(float)
 
         @F.arrow_udf("array<double>")
         def decoded(codes: pa.Array) -> pa.Array:
@@ -95,43 +102,56 @@ class Codebooks:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Codebooks:
         stored = read_json(spark, folder, _FILE)
-        return cls(np.array(stored["values"], np.int64).reshape(stored["shape"]), stored["scale"])
+        return cls(np.array(stored["values"], object).reshape(stored["shape"]), stored["scale"])
 
-    def _encode_batch(self, books: list[OrchardCodebook], embeddings: pa.Array) -> pa.Array:
+    def _searches(self) -> list[_PartSearch]:
+        return [_PartSearch(entries, self.scale) for entries in self.entries]
+
+    def _encode_batch(self, searches: list[_PartSearch], embeddings: pa.Array) -> pa.Array:
         fits = pc.list_value_length(embeddings).to_numpy() == (self.dimensions or -1)
-        codes = np.zeros((len(embeddings), len(books)), np.uint8)
-        errors = np.zeros(codes.shape, np.int64)
-        if fits.any():
-            parts = _parts(embeddings.filter(fits), len(books), self.scale)
-            for place, (book, points) in enumerate(zip(books, parts)):
-                codes[fits, place], errors[fits, place], _ = book.nearest(points)
-        packed = binary_array(codes.ravel(), np.arange(len(codes) + 1) * len(books))
-        overflows = (errors.cumsum(axis=1) < 0).any(axis=1)
-        found = pc.if_else(fits, packed, None), pa.array(errors.sum(axis=1), mask=~fits | overflows)
-        return pa.StructArray.from_arrays(found, ["code", "error"])
+        codes = np.zeros((len(embeddings), len(searches)), np.uint8)
+        errors, fitting = np.zeros(codes.shape, np.int64), np.flatnonzero(fits)
+        unknown = ~fits
+        for place, found in _assignments(searches, embeddings.filter(fits)):
+            rows = fitting[found.rows]
+            codes[rows, place] = found.entries
+            errors[rows, place] = np.minimum(found.distances, _LARGEST)
+            unknown[rows] |= found.distances > _LARGEST
+        unknown |= (errors.cumsum(axis=1) < 0).any(axis=1)
+        packed = binary_array(codes.ravel(), np.arange(len(codes) + 1) * len(searches))
+        columns = pc.if_else(fits, packed, None), pa.array(errors.sum(axis=1), mask=unknown)
+        return pa.StructArray.from_arrays(columns, ["code", "error"])
 
     def _partial_sums(self, batches: Batches) -> Batches:
         """Per number of the codebooks: the sum and count of the components assigned to it."""
-        books = list(map(OrchardCodebook, self.entries))
-        sums, counts = np.zeros_like(self.entries), np.zeros_like(self.entries)
-        for batch in filter(len, batches):
-            for place, points in enumerate(_parts(batch["embedding"], len(books), self.scale)):
-                chosen = books[place].nearest(points).entries
-                np.add.at(sums[place], chosen, points)
-                counts[place] += np.bincount(chosen, minlength=counts.shape[1])[:, None]
+        searches = self._searches()
+        sums, counts = np.zeros_like(self.entries), np.zeros(self.entries.shape, np.int64)
+        for batch in batches:
+            for place, found in _assignments(searches, batch["embedding"]):
+                added = np.zeros(sums[place].shape, found.points.dtype)
+                np.add.at(added, found.entries, found.points)
+                sums[place] += added
+                counts[place] += np.bincount(found.entries, minlength=counts.shape[1])[:, None]
         used = np.flatnonzero(counts)
-        yield pa.record_batch({"place": used, "sum": sums.flat[used], "count": counts.flat[used]})
+        digits = pa.array(map(_digits, sums.flat[used]), pa.list_(pa.int64()))
+        yield pa.record_batch({"place": used, "digits": digits, "count": counts.flat[used]})
 
     def _refined(self, vectors: DataFrame) -> Codebooks:
         totals = (
             vectors.select("embedding")
-            .mapInArrow(self._partial_sums, "place long, sum long, count long")
-            .groupBy("place")
-            .agg(F.sum(F.col("sum").cast("decimal(38, 0)")), F.sum("count"))
+            .mapInArrow(self._partial_sums, "place long, digits array<long>, count long")
+            .select("place", "count", F.posexplode("digits").alias("power", "digit"))
+            .groupBy("place", "power")
+            .sum("digit", "count")
         )
+        sums, counts = Counter(), {}
+        for place, power, total, count in totals.collect():
+            sums[place] += total << _DIGIT_BITS * power
+            if power == 0:
+                counts[place] = count
         entries = self.entries.copy()
-        for place, total, count in totals.collect():
-            entries.flat[place] = int(total) // count
+        for place, count in counts.items():
+            entries.flat[place] = sums[place] // count
         return replace(self, entries=entries)
 
 
@@ -140,20 +160,19 @@ def fit_codebooks(vectors: DataFrame, settings: CodeSettings = CodeSettings()) -
 
     Means are rounded down, and an entry that nothing chose stays. With few vectors there are as few
     entries, and none without any. Null ids come last, and equal ids go by their vectors. Where
-    lengths differ, the most frequent one that the parts divide counts. A part too long for 64-bit
-    distances, about 1.4e9 after scaling, is an error.
+    lengths differ, the most frequent one that the parts divide counts.
     """
     usable = _usable(vectors).select("vec_id", _components().alias("embedding"))
     size = F.size("embedding")
     lengths = usable.where((size > 0) & (size % settings.parts == 0)).groupBy(size.alias("size"))
     usual = lengths.count().orderBy(F.desc("count"), "size").first()
     if usual is None:
-        return Codebooks(np.zeros((0, 0, 0), np.int64), settings.scale)
+        return Codebooks(np.zeros((0, 0, 0), object), settings.scale)
 
     training = usable.where(size == usual["size"])
     seeds = training.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(settings.entries)
-    first = pa.array([seed.embedding for seed in seeds.collect()])
-    codebooks = Codebooks(_parts(first, settings.parts, settings.scale), settings.scale)
+    first = _parts(pa.array([seed.embedding for seed in seeds.collect()]), settings.parts)
+    codebooks = Codebooks(_whole_numbers(first, settings.scale), settings.scale)
     for _ in range(settings.rounds):
         codebooks = codebooks._refined(training)
     return codebooks
@@ -167,9 +186,70 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.forall(_components(), lambda number: F.abs(number) < float("inf")))
 
 
-def _parts(embeddings: pa.Array, parts: int, scale: int) -> np.ndarray:
-    """Vectors of one length as whole numbers by part, vector and position."""
-    scaled = np.floor(embeddings.flatten().to_numpy() * scale).reshape(len(embeddings), parts, -1)
-    if np.square(scaled).sum(axis=2).max() > _MAX_SQUARED_LENGTH:
-        raise ValueError(f"A vector is too long for 64-bit distances at the scale {scale}.")
-    return scaled.swapaxes(0, 1).astype(np.int64, order="C")
+class _Assigned(NamedTuple):
+    """Some ``rows`` of a batch: their parts as whole numbers, and the entries nearest to these."""
+
+    rows: np.ndarray
+    points: np.ndarray
+    entries: np.ndarray
+    distances: np.ndarray
+
+
+class _PartSearch:
+    """Orchard's search in the codebook of one part, in 64 bits wherever these suffice.
+
+    If a point and any entry are short, the point's nearest entry is at most three times as long.
+    Longer entries are left out of its search, so an outlier slows down no vector but itself.
+    """
+
+    def __init__(self, entries: np.ndarray, scale: int) -> None:
+        self._entries, self._scale = entries, scale
+        squared_lengths = np.square(entries).sum(axis=1)
+        self._has_short = squared_lengths.min() <= _SHORT**2
+        self._near = np.flatnonzero(squared_lengths <= (4 * _SHORT) ** 2)
+
+    def assign(self, parts: np.ndarray) -> Iterator[_Assigned]:
+        with np.errstate(over="ignore"):
+            is_short = self._has_short & (np.linalg.norm(parts, axis=1) * self._scale <= _SHORT)
+        if len(rows := np.flatnonzero(is_short)):
+            points = np.floor(parts[rows] * self._scale).astype(np.int64)
+            found = self._near_book.nearest(points)
+            yield _Assigned(rows, points, self._near[found.entries], found.distances)
+        if len(rows := np.flatnonzero(~is_short)):
+            points = _whole_numbers(parts[rows], self._scale)
+            found = self._whole_book.nearest(points)
+            yield _Assigned(rows, points, found.entries, found.distances)
+
+    @cached_property
+    def _near_book(self) -> OrchardCodebook:
+        return OrchardCodebook(self._entries[self._near].astype(np.int64))
+
+    @cached_property
+    def _whole_book(self) -> OrchardCodebook:
+        return OrchardCodebook(self._entries)
+
+
+def _assignments(searches: list[_PartSearch], vectors: pa.Array) -> Iterator[tuple[int, _Assigned]]:
+    if len(vectors):
+        for place, parts in enumerate(_parts(vectors, len(searches))):
+            yield from ((place, found) for found in searches[place].assign(parts))
+
+
+def _parts(embeddings: pa.Array, parts: int) -> np.ndarray:
+    """The components of vectors of one length, by part, vector and position."""
+    return embeddings.flatten().to_numpy().reshape(len(embeddings), parts, -1).swapaxes(0, 1)
+
+
+def _whole_numbers(components: np.ndarray, scale: int) -> np.ndarray:
+    """``floor(scale * x)`` as Python's integers, also where the product exceeds a double."""
+
+    def scaled(x: float) -> int:
+        return int(x) * scale if x.is_integer() else math.floor(x * scale)
+
+    return np.frompyfunc(scaled, 1, 1)(components)
+
+
+def _digits(number: int) -> list[int]:
+    """Signed digits, lowest first. Spark adds them up one by one, which no sum can overflow."""
+    sign, shifts = -1 if number < 0 else 1, range(0, number.bit_length() or 1, _DIGIT_BITS)
+    return [sign * ((abs(number) >> shift) % (1 << _DIGIT_BITS)) for shift in shifts]
