@@ -66,7 +66,7 @@ def test_record_endings_and_blank_lines_never_change_a_value(spark, tmp_path, co
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-def test_a_large_csv_file_is_split_unless_values_may_span_lines(
+def test_a_small_csv_file_stays_whole_only_if_values_may_span_lines(
     spark, tmp_path, session_settings, multiline
 ):
     session_settings({"spark.sql.files.maxPartitionBytes": "200"})

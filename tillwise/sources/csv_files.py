@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from tillwise.sources.csv_records import read_records
 from tillwise.sources.files import child_path
 from tillwise.sources.schemas import require_columns
 
@@ -20,7 +21,7 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# A file whose values span lines is read by one task, so none that is written may grow large.
+# Small files are the cheapest to read back if their values span lines.
 _MAX_ROWS_PER_FILE = 1_000_000
 _SPANNING_LINES = {"multiLine": True, "lineSep": "\n"}
 _UNPARSED = "_unparsed_record"
@@ -49,14 +50,16 @@ def read_csv(
     schema: str | StructType,
     multiline: bool = True,
     crlf: bool = True,
+    max_whole_file_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Load the declared columns, found by their header names, by the same rules at any size.
 
     Records end in LF or CRLF, also mixed. Further columns, blank lines and a byte-order mark are
     ignored. A missing column, or a record that does not fit, is an error and never a silent null.
 
-    With ``multiline``, quoted values may hold line breaks and each file is read by one task.
-    Without it, files are split among tasks and such a value is an error. Turn ``crlf`` off for
+    With ``multiline``, quoted values may hold line breaks. Each file is then read by one task,
+    unless any exceeds ``max_whole_file_bytes``: then `read_records` splits them, at the cost of a
+    shuffle. Without it, files are always split and such a value is an error. Turn ``crlf`` off for
     files from `write_csv`, so that even a last value that ends in a carriage return keeps it.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -70,29 +73,52 @@ def read_csv(
     trimmed = {last: types.get(last, StringType())} if multiline and crlf else {}
     parsed = {name: kind for name, kind in types.items() if name not in trimmed}
     fields = [StructField(name, parsed.get(name, StringType())) for name in [*header, _UNPARSED]]
-    reader = spark.read.options(**options).schema(StructType(fields))
-    records = reader.csv(path).toDF(*names, _UNPARSED)
+    if multiline and _has_file_above(spark, path, max_whole_file_bytes):
+        records = read_records(spark, path)
+        rows = _parse(records, StructType(fields), options).toDF(*names, _UNPARSED)
+    else:
+        reader = spark.read.options(**options).schema(StructType(fields))
+        values = F.struct(*(name for name in types if name in names))
+        is_row = _is_row(F.input_file_name(), F.col(_UNPARSED), values)
+        rows = reader.csv(path).toDF(*names, _UNPARSED).where(is_row)
 
     absent = {name: F.lit(None).cast(types[name]) for name in types if name not in names}
-    return (
-        records.where(_is_row([name for name in types if name in names]))
-        .withColumns({name: _without_return(name, kind) for name, kind in trimmed.items()} | absent)
-        .select(*types)
-    )
+    cleaned = {name: _without_return(name, kind) for name, kind in trimmed.items()}
+    return rows.withColumns(cleaned | absent).select(*types)
+
+
+def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
+    """Only lists the files; their contents are not read."""
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where(F.col("length") > size).isEmpty()
+
+
+def _parse(records: DataFrame, schema: StructType, options: dict) -> DataFrame:
+    """The rows in a table from `read_records`. A header unlike the schema is an error."""
+    header = [name.lower() for name in schema.names[:-1]]
+    texts = [*(f"_{place}" for place in range(len(header))), _UNPARSED]
+    found = F.from_csv(F.lower("text"), ", ".join(f"{name} string" for name in texts), options)
+    expected = F.struct(*map(F.lit, header), F.lit(None).cast("string"))
+    message = F.format_string("CSV header does not conform to the schema in %s: %s", "file", "text")
+    is_data = F.when(~F.col("is_header"), True).when(found == expected, False)
+
+    # Inside a generator, a record is parsed once and checked before any filter of a query.
+    parsed = F.array(F.from_csv("text", schema.toDDL(), options))
+    rows = F.filter(parsed, lambda row: _is_row(F.col("file"), row[_UNPARSED], row))
+    return records.where(is_data.otherwise(F.raise_error(message))).select(F.inline(rows))
 
 
-def _is_row(names: list[str]) -> Column:
+def _is_row(file: Column, unparsed: Column, values: Column) -> Column:
     """False for a blank line and an error for a malformed record.
 
     Naming the file and the values keeps Spark from skipping either, so a fault is found whatever
     a query filters on or selects.
     """
-    values = F.struct(*names).cast("string")
     message = "Malformed record in %s: %s read as %s"
     return (
-        F.when(F.col(_UNPARSED).isNull(), True)
-        .when(F.col(_UNPARSED).rlike(r"^\s*$"), False)
-        .otherwise(F.raise_error(F.format_string(message, F.input_file_name(), _UNPARSED, values)))
+        F.when(unparsed.isNull(), True)
+        .when(unparsed.rlike(r"^\s*$"), False)
+        .otherwise(F.raise_error(F.format_string(message, file, unparsed, values.cast("string"))))
     )
 
 

@@ -19,7 +19,7 @@ class TableFolder(str):
     """The name of a folder that also says how its tables are stored. Pass it as any ``data_dir``.
 
     ``paths`` gives other locations for single tables. ``multiline`` names the CSV tables whose
-    values may span lines, beyond those with free text; their files are not split among tasks.
+    values may span lines, beyond those with free text; splitting their files takes a shuffle.
     ``crlf`` is as for `read_csv`.
     """
 
