@@ -105,3 +105,24 @@ def test_pruning_prefers_another_direction_to_a_nearer_point_behind_a_neighbour(
     points = mirrored(np.column_stack([np.cos(angles), np.sin(angles)]))
     kept = robust_prune(points, np.array([0]), np.array([[2, 3, 1]]), GraphSettings(degree=3))
     assert kept.tolist() == [[1, 3, len(points)]]
+
+
+def test_pruning_against_one_choice_at_a_time():
+    rng, settings = np.random.default_rng(3), GraphSettings(degree=12)
+    points = mirrored(rng.normal(size=(300, 5)))
+    candidates = np.array([rng.choice(np.arange(200, 301), 40, replace=False) for _ in range(200)])
+
+    def apart(one, other):
+        return math.dist(points[one, :-2], points[other, :-2])
+
+    def pruned(node):
+        nearest, kept = sorted({*candidates[node]} - {300}, key=lambda end: apart(node, end)), []
+        for factor in (1, settings.relaxation):
+            for place, end in enumerate(nearest):
+                nearer = {*kept} & {*nearest[: place + 1]}
+                if all(factor * apart(other, end) > apart(node, end) for other in nearer):
+                    kept.append(end)
+        return (kept + [300] * settings.degree)[: settings.degree]
+
+    found = robust_prune(points, np.arange(200), candidates, settings)
+    assert found.tolist() == [pruned(node) for node in range(200)]

@@ -22,6 +22,9 @@ BATCH = 256
 _EMPTY = np.iinfo(np.int64).max
 _NODE_MASK = (1 << 31) - 1
 _SHORTEST = 1e-3
+_REDUNDANT = np.uint8(2)
+# Vectors are gathered this many bytes at a time, so that they stay in the processor's cache.
+_CACHED_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -111,31 +114,45 @@ def _beam_search(
     The lower the product of a query and a point, the nearer they are. The search starts from the
     first ``entries`` nodes and keeps expanding the nearest open one.
     """
-    size = len(points)
+    size, room = edges.shape
     seen = np.zeros((len(queries), size + 1), bool)
     seen[:, :entries] = seen[:, size] = True
-    beam = np.full((len(queries), width + edges.shape[1]), _EMPTY)
+    seen, found = seen.ravel(), np.empty((len(queries), width), np.int64)
+    beam = np.full((len(queries), width + room), _EMPTY)
     beam[:, :entries] = _beam_entries(queries @ points[:entries].T, np.arange(entries))
-    visited = []
+    active, visited = np.arange(len(queries)), []
     while True:
         beam.sort(axis=1)
-        beam[:, width:] = _EMPTY
-        expanded = (beam[:, :width] & 1).astype(bool)
-        active = np.flatnonzero(~expanded.all(axis=1))
+        places = (beam[:, :width] & 1).argmin(axis=1)
+        nearest = beam[np.arange(len(beam)), places]
+        if (done := (nearest & 1).astype(bool)).any():
+            found[active[done]] = beam[done, :width]
+            beam, active, places, nearest = (a[~done] for a in (beam, active, places, nearest))
         if not len(active):
-            return np.minimum(beam[:, :width] >> 1 & _NODE_MASK, size), np.column_stack(visited)
-        places = expanded[active].argmin(axis=1)
-        beam[active, places] |= 1
-        nodes = beam[active, places] >> 1 & _NODE_MASK
+            return np.minimum(found >> 1 & _NODE_MASK, size), np.column_stack(visited)
+        beam[:, width:] = _EMPTY
+        beam[np.arange(len(beam)), places] = nearest | 1
         visited.append(np.full(len(queries), size))
-        visited[-1][active] = nodes
+        visited[-1][active] = nodes = nearest >> 1 & _NODE_MASK
 
-        neighbours = edges[nodes]
-        rows, columns = np.nonzero(~seen[active[:, None], neighbours])
-        asking, fresh = active[rows], neighbours[rows, columns]
-        seen[asking, fresh] = True
-        distances = np.einsum("ij,ij->i", points.take(fresh, axis=0), queries.take(asking, axis=0))
-        beam[asking, width + columns] = _beam_entries(distances, fresh)
+        neighbours = edges.take(nodes, axis=0)
+        marks = neighbours + (active * (size + 1))[:, None]
+        cells = np.flatnonzero(~seen.take(marks))
+        seen[marks.take(cells)] = True
+        rows, fresh = cells // room, neighbours.take(cells)
+        distances = _products(points, fresh, queries, active.take(rows))
+        beam.ravel()[cells + (rows + 1) * width] = _beam_entries(distances, fresh)
+
+
+def _products(
+    points: np.ndarray, nodes: np.ndarray, queries: np.ndarray, asking: np.ndarray
+) -> np.ndarray:
+    products = np.empty(len(nodes), np.float32)
+    step = max(_CACHED_BYTES // points[0].nbytes, 1)
+    for some in (slice(first, first + step) for first in range(0, len(nodes), step)):
+        pairs = points.take(nodes[some], axis=0), queries.take(asking[some], axis=0)
+        np.einsum("ij,ij->i", *pairs, out=products[some])
+    return products
 
 
 def robust_prune(
@@ -147,24 +164,33 @@ def robust_prune(
     left goes to those that only the relaxed rule admits.
     """
     size, rows = len(points), np.arange(len(nodes))
-    around = points.take(candidates, axis=0, mode="clip")
-    reach = _squared_distances(around, points[nodes])
-    nearness = reach.argsort(axis=1).argsort(axis=1)
-    # How much nearer to a candidate the best kept neighbour is, as a ratio of squared distances.
-    shadow = np.where(candidates < size, np.float32(0), np.float32(np.inf))
+    step = max(_CACHED_BYTES // (points[0].nbytes * candidates.shape[1]), 1)
+    some = (slice(first, first + step) for first in range(0, len(nodes), step))
+    compared = (_shadows(points, nodes[few], candidates[few], settings.relaxation) for few in some)
+    candidates, shadows = map(np.concatenate, zip(*compared))
+    tiers = np.where(candidates < size, np.uint8(0), _REDUNDANT)
     kept = np.full((len(nodes), settings.degree), size, np.int32)
     for place in range(settings.degree):
-        redundant = shadow >= settings.relaxation**2
-        tier = (shadow >= 1).view(np.int8) + redundant
-        choice = (nearness + tier * np.int32(candidates.shape[1])).argmin(axis=1)
-        kept[:, place] = np.where(redundant[rows, choice], size, candidates[rows, choice])
-        apart = _squared_distances(around, around[rows, choice])
-        beyond = reach >= reach[rows, choice][:, None]
-        shadow = np.maximum(shadow, beyond * reach / apart)
-        shadow[rows, choice] = np.inf
+        choice = tiers.argmin(axis=1)
+        kept[:, place] = np.where(tiers[rows, choice] < _REDUNDANT, candidates[rows, choice], size)
+        np.maximum(tiers, shadows[rows, choice], out=tiers)
+        tiers[rows, choice] = _REDUNDANT
     return kept
 
 
+def _shadows(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, relaxation: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The candidates, nearest first, and by how many of the two rules each excludes each other."""
+    around = points.take(candidates, axis=0, mode="clip")
+    reach = _positive(around @ _probes(points[nodes])[:, :, None])[:, :, 0]
+    candidates = np.take_along_axis(candidates, reach.argsort(axis=1), axis=1)
+    around, reach = points.take(candidates, axis=0, mode="clip"), np.sort(reach)[:, None]
+    apart = _positive(_probes(around) @ around.swapaxes(1, 2))
+    rules = (apart <= reach).view(np.uint8) + (apart <= reach / relaxation**2)
+    return candidates, rules * (reach >= reach.swapaxes(1, 2))
+
+
 def _link_back(
     points: np.ndarray, edges: np.ndarray, new: np.ndarray, settings: GraphSettings
 ) -> None:
@@ -202,11 +228,9 @@ def _with_ones(matrix: np.ndarray) -> np.ndarray:
 
 def _probes(points: np.ndarray) -> np.ndarray:
     """Rows whose product with a row of `mirrored` is the squared distance to it."""
-    return np.column_stack([-2 * points[:, :-2], points[:, -1], points[:, -2]])
-
-
-def _squared_distances(around: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return _positive((around @ _probes(centres)[:, :, None])[:, :, 0])
+    probes = -2 * points
+    probes[..., -2], probes[..., -1] = points[..., -1], points[..., -2]
+    return probes
 
 
 def _positive(distances: np.ndarray) -> np.ndarray:
