@@ -79,6 +79,17 @@ def test_odd_rows_over_many_lanes_and_shards(frame, with_clashing_columns, order
     assert rows_of(scores) == scores_by_formula(training, rows, settings)
 
 
+def test_more_lanes_and_shards_than_tasks(frame):
+    rng = random.Random(6)
+    rows = [(doc_id, prose(rng, 200, ["a", "b", "c"])) for doc_id in range(40)]
+    corpus = encode_corpus(frame(TEXTS, *rows), lane_tokens=500)
+    model = NgramModel.fit(corpus, NgramSettings(shard_ngrams=2000, passes=2, max_tasks=2))
+    scores = model.score(corpus)
+    assert min(corpus.count(), model.shards.count()) > 8
+    assert max(len(model.shards.inputFiles()), len(scores.inputFiles())) == 2
+    assert rows_of(scores) == scores_by_formula([text for _, text in rows], rows)
+
+
 def test_held_out_texts_score_above_their_shuffled_words(spark, frame, tmp_path):
     rng = random.Random(8)
     phrases = [words(rng, 5) for _ in range(40)]
@@ -106,3 +117,9 @@ def test_empty_tables(frame):
 def test_a_discount_above_one_is_refused():
     with pytest.raises(ValueError, match="discount"):
         replace(NgramSettings(), discount=1.5)
+
+
+@pytest.mark.parametrize("setting", ["shard_ngrams", "passes", "max_tasks"])
+def test_work_cannot_be_cut_into_no_parts(setting):
+    with pytest.raises(ValueError, match="There must be"):
+        NgramSettings(**{setting: 0})

@@ -45,7 +45,9 @@ class NgramSettings:
     plain word frequencies that the model is set against.
 
     A shard is fitted from about ``shard_ngrams`` occurrences. The shards are worked through in
-    ``passes``, each of which releases its shuffle. Neither setting changes any score.
+    ``passes``, each of which releases its shuffle. Every shard or lane gets a task of its own, up
+    to ``max_tasks``; beyond that a task takes several, one at a time. None of these three settings
+    changes any score.
     """
 
     order: int = 3
@@ -53,10 +55,13 @@ class NgramSettings:
     added_count: float = 0.1
     shard_ngrams: int = 3 << 20
     passes: int = 4
+    max_tasks: int = 1 << 16
 
     def __post_init__(self) -> None:
         if self.order < 1 or not 0 < self.discount <= 1:
             raise ValueError("The order must be at least 1, and the discount above 0 and up to 1.")
+        if min(self.shard_ngrams, self.passes, self.max_tasks) < 1:
+            raise ValueError("There must be a pass, a task, and room for an n-gram in a shard.")
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,7 @@ class _Layout:
 
     passes: int
     width: int
+    tasks: int
 
     def in_pass(self, keys: np.ndarray, number: int) -> np.ndarray:
         low, high = (-(-(edge << 32) // self.passes) << 32 for edge in (number, number + 1))
@@ -78,7 +84,7 @@ class _Layout:
         return packets, bounds
 
     def by_shard(self, packets: DataFrame) -> GroupedData:
-        return packets.repartitionById(self.width, F.col("shard")).groupBy("shard")
+        return packets.repartitionById(self.tasks, F.col("shard")).groupBy("shard")
 
 
 @dataclass(frozen=True)
@@ -134,8 +140,9 @@ class NgramModel:
             return _score_lane(lane, answers, settings)
 
         def scores() -> DataFrame:
-            lanes, sides = max(corpus.count(), 1), (corpus, _in_passes(layout, fetch))
-            left, right = (side.repartition(lanes, "lane").groupBy("lane") for side in sides)
+            tasks = min(max(corpus.count(), 1), settings.max_tasks)
+            sides = corpus, _in_passes(layout, fetch)
+            left, right = (side.repartition(tasks, "lane").groupBy("lane") for side in sides)
             return left.cogroup(right).applyInArrow(score_lane, _SCORES)
 
         with wide_rows(spark := corpus.sparkSession):
@@ -159,7 +166,8 @@ class NgramModel:
 def _layout(tokens: int, settings: NgramSettings) -> _Layout:
     shards = max(math.ceil(tokens * settings.order / settings.shard_ngrams), 1)
     passes = min(settings.passes, shards)
-    return _Layout(passes, math.ceil(shards / passes))
+    width = math.ceil(shards / passes)
+    return _Layout(passes, width, min(width, settings.max_tasks))
 
 
 def _in_passes(layout: _Layout, one_pass: Callable[[int], DataFrame]) -> DataFrame:
