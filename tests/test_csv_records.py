@@ -49,6 +49,17 @@ def test_stray_quotes_blank_lines_and_types_read_as_in_a_whole_file(spark, read_
         assert rows_of(read(str(path), "day date, name string")) == expected
 
 
+def test_unescaped_quotes_read_as_in_a_whole_file(spark, read_split, tmp_path):
+    # The badly quoted values are made up for this test.
+    values = ['"5" nails"', '"a "b" c"', '"" a"', '"," a""', '"a""" b"', '"a" ', '"a"b']
+    records = [f"{value},{value}{ending}" for value in values for ending in ("\n", "\r\n")]
+    path, schema = tmp_path / "tools.csv", "first string, last string"
+    path.write_bytes("".join(["first,last\n", *records * 20]).encode())
+    whole = rows_of(read_csv(spark, str(path), schema))
+    assert len(whole) == 20 * len(records)
+    assert rows_of(read_split(str(path), schema)) == whole
+
+
 def test_an_exported_master_comes_back_the_same(spark, read_split, small_dir, tmp_path):
     write_csv(RetailTables(spark, small_dir).customers.coalesce(1), str(tmp_path), "customers")
     path, schema = csv_path(str(tmp_path), "customers"), SCHEMAS["customer_master"]

@@ -24,6 +24,8 @@ _DIALECT = {
 # Small files are the cheapest to read back if their values span lines.
 _MAX_ROWS_PER_FILE = 1_000_000
 _SPANNING_LINES = {"multiLine": True, "lineSep": "\n"}
+# The only line ending that `from_csv` knows, whatever its options say.
+_END_OF_RECORD = "\uffff"
 _UNPARSED = "_unparsed_record"
 _STRICT = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": _UNPARSED}
 
@@ -102,9 +104,13 @@ def _parse(records: DataFrame, schema: StructType, options: dict) -> DataFrame:
     message = F.format_string("CSV header does not conform to the schema in %s: %s", "file", "text")
     is_data = F.when(~F.col("is_header"), True).when(found == expected, False)
 
+    def is_row(row: Column) -> Column:
+        return _is_row(F.col("file"), F.rtrim(row[_UNPARSED], F.lit(_END_OF_RECORD)), row)
+
+    # Without a line ending, the parser would add a quote to a last value that has stray ones.
+    record = F.concat("text", F.lit(_END_OF_RECORD))
     # Inside a generator, a record is parsed once and checked before any filter of a query.
-    parsed = F.array(F.from_csv("text", schema.toDDL(), options))
-    rows = F.filter(parsed, lambda row: _is_row(F.col("file"), row[_UNPARSED], row))
+    rows = F.filter(F.array(F.from_csv(record, schema.toDDL(), options)), is_row)
     return records.where(is_data.otherwise(F.raise_error(message))).select(F.inline(rows))
 
 
