@@ -160,7 +160,7 @@ class _TreeGrower:
 
     def model(self, trees: int | None = None, skipped: int = 0) -> BoostedTrees:
         """The first ``trees`` trees, by default all, without the ``skipped`` ones as one model."""
-        ensemble = _ensemble(self._spark, self._trees[skipped:trees], self._step, self._width)
+        ensemble = join_trees(self._spark, self._trees[skipped:trees], self._step, self._width)
         return BoostedTrees(self.mean, self._features, ensemble)
 
     def errors_on(self, examples: DataFrame) -> list[float]:
@@ -259,7 +259,7 @@ def _to_vector(features: Column, markers: int, marker: Column | float = 0.0) ->
     return array_to_vector(F.concat(features, F.array_repeat(F.lit(marker), markers)))
 
 
-def _ensemble(
+def join_trees(
     spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float, width: int
 ) -> GBTRegressionModel:
     """Join fitted trees into one model. Only the JVM class has a constructor for that."""

@@ -8,9 +8,10 @@ from functools import partial
 from typing import Any
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.binned_boosting import fit_binned_trees
 from tillwise.operators.boosting import BoostedTrees, BoostingReport, fit_boosted_trees
 from tillwise.operators.demand_features import DemandInputs, demand_features
 from tillwise.operators.encoding import CategoryCodes, feature_names
@@ -22,17 +23,28 @@ from tillwise.operators.panel import (
     selling_pairs,
     spread_series,
 )
-from tillwise.operators.time_split import plan_time_split
+from tillwise.operators.time_split import TimeSplit, plan_time_split
 from tillwise.settings import DemandSettings
 from tillwise.sources.files import child_path, exists, read_json, write_json
-from tillwise.workspace import checkpoint, local_frame, side_by_side, training_partitions
+from tillwise.workspace import (
+    checkpoint,
+    local_frame,
+    side_by_side,
+    training_partitions,
+    whole_waves,
+)
 
 PREDICTION = "predicted_qty"
+# MLlib keeps hundreds of bytes per row and visits every feature of every row on each tree level.
+MAX_MLLIB_ROWS = 2_000_000
 
 # MLlib trees take no nulls. Prices, margins and sizes are not negative, so this stands apart.
 _MISSING_NUMBER = -1.0
 # Trees pass over the training rows hundreds of times: small partitions would be all overhead.
 _PARTITION_ROWS = (20_000, 2_000_000)
+_BINNING_PARTITION_ROWS = 550_000
+# Candidate thresholds are placed by about this many rows, drawn from about this many series.
+_THRESHOLD_ROWS, _THRESHOLD_SERIES = 20_000, 2_000
 
 
 @dataclass(frozen=True)
@@ -55,8 +67,8 @@ class DemandModel:
     ) -> tuple[DemandModel, BoostingReport]:
         """Fit on the days before the test period, stopping early on the latest of their rows.
 
-        The features of those days are built in the partitions that training uses, which follow from
-        the data alone, and stored once. Raises `NotEnoughHistory` if no training row is left.
+        The features of those days are built in the partitions that training uses and stored once,
+        beyond `MAX_MLLIB_ROWS` as bins. Raises `NotEnoughHistory` if no training row is left.
         """
         # Every pair has a row on every day, so the pairs carry exactly the rows' categories.
         masters = inputs.products, inputs.stores
@@ -65,21 +77,9 @@ class DemandModel:
         fit_codes = partial(CategoryCodes.fit, pairs)
         split, codes = side_by_side(pairs.sparkSession, [plan_split, fit_codes])
 
-        partitions = training_partitions(split.fitting_rows, *_PARTITION_ROWS)
         before_test = replace(inputs, span=inputs.span.drop_last(settings.test_days))
-        features = demand_features(before_test, settings, partitions=partitions)
-        names = feature_names(features)
-        arranged = spread_series(codes.apply(features), partitions).sortWithinPartitions(SERIES_DAY)
-        examples = checkpoint(
-            arranged.select(
-                *SERIES,
-                codes.feature_array(names, _MISSING_NUMBER).alias("features"),
-                F.col(TARGET).cast("double").alias("label"),
-                (split.label() == "train").alias("is_train"),
-            )
-        )
-        train, validation = examples.where("is_train"), examples.where("NOT is_train")
-        trees, report = fit_boosted_trees(train, validation, settings.boosting)
+        fit_trees = _fit_on_bins if split.fitting_rows > MAX_MLLIB_ROWS else _fit_in_mllib
+        names, trees, report = fit_trees(before_test, settings, split, codes)
         return cls(settings.lags, settings.windows, names, codes, trees, asdict(settings)), report
 
     def latest_features(self, inputs: DemandInputs) -> DataFrame:
@@ -138,3 +138,46 @@ class DemandModel:
         codes = CategoryCodes(description["categorical"], table)
         lags, windows = tuple(description["lags"]), tuple(description["windows"])
         return cls(lags, windows, names, codes, trees, description.get("parameters", {}))
+
+
+def _fit_in_mllib(
+    inputs: DemandInputs, settings: DemandSettings, split: TimeSplit, codes: CategoryCodes
+) -> tuple[list[str], BoostedTrees, BoostingReport]:
+    """These trees depend on the partitions and their order, so both follow from the data alone."""
+    partitions = training_partitions(split.fitting_rows, *_PARTITION_ROWS)
+    features = demand_features(inputs, settings, partitions=partitions)
+    names = feature_names(features)
+    arranged = spread_series(codes.apply(features), partitions).sortWithinPartitions(SERIES_DAY)
+    examples = checkpoint(arranged.select(*SERIES, *_example_columns(names, split, codes)))
+    train, validation = examples.where("is_train"), examples.where("NOT is_train")
+    return names, *fit_boosted_trees(train, validation, settings.boosting)
+
+
+def _fit_on_bins(
+    inputs: DemandInputs, settings: DemandSettings, split: TimeSplit, codes: CategoryCodes
+) -> tuple[list[str], BoostedTrees, BoostingReport]:
+    """Thresholds are placed first, so that all rows are binned as their features are built."""
+    spark, rows = inputs.sales.sparkSession, split.fitting_rows
+
+    def one_in(ratio: float, keys: Sequence[str]) -> Column:
+        return F.xxhash64(F.lit(settings.boosting.seed), *keys) % max(int(ratio), 1) == 0
+
+    wanted = max(_THRESHOLD_ROWS, settings.boosting.max_bins**2)
+    built = min(max(_THRESHOLD_SERIES * split.fitting_days.days, wanted), rows)
+    is_drawn = one_in(rows / built, SERIES)
+    few = replace(inputs, sales=inputs.sales.where(is_drawn), batches=inputs.batches.where(is_drawn))
+    partitions = whole_waves(spark, rows, _BINNING_PARTITION_ROWS)
+    features = demand_features(inputs, settings, partitions=partitions)
+    drawn = demand_features(few, settings).where(one_in(built / wanted, SERIES_DAY))
+    names = feature_names(features)
+    columns = _example_columns(names, split, codes)
+    examples, sample = (codes.apply(table).select(*columns) for table in (features, drawn))
+    return names, *fit_binned_trees(examples, sample.where("is_train"), settings.boosting)
+
+
+def _example_columns(names: Sequence[str], split: TimeSplit, codes: CategoryCodes) -> list[Column]:
+    return [
+        codes.feature_array(names, _MISSING_NUMBER).alias("features"),
+        F.col(TARGET).cast("double").alias("label"),
+        (split.label() == "train").alias("is_train"),
+    ]

@@ -127,6 +127,12 @@ def partitions_for(spark: SparkSession, rows: int, min_rows: int, max_rows: int)
     return max(per_core, math.ceil(rows / max_rows), 1)
 
 
+def whole_waves(spark: SparkSession, rows: int, max_rows: int) -> int:
+    """The fewest partitions of at most ``max_rows`` that give every core equally many."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(rows / max_rows / cores), 1)
+
+
 def training_partitions(rows: int, min_rows: int, max_rows: int) -> int:
     """Partitions for a fit whose result depends on them, so they follow from the data alone.
 
