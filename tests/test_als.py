@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of, run_sql
+from tillwise.functions.matrices import Penalty, ridge_by_lookup
 from tillwise.operators.als import by_broadcast, by_joins
 from tillwise.operators.als import training as als
 from tillwise.operators.factors import FactorModel
@@ -98,6 +99,33 @@ def test_both_plans_follow_the_plain_solver(spark, awkward_dir, monkeypatch, lim
     np.testing.assert_allclose([row[2:] for row in rows_of(fit.loss_curve())], losses, rtol=1e-9)
 
 
+@pytest.mark.parametrize("rank", [4, 30])
+@pytest.mark.parametrize("weighted", [False, True], ids=["plain", "weighted"])
+def test_many_customers_solved_side_by_side_follow_the_plain_solver(rank, weighted):
+    chance = np.random.default_rng(0)
+    products, sizes = chance.normal(size=(50, rank)), chance.choice([1, 3, 16, 17, 40], 1500)
+    pairs = [(c, p) for c, size in enumerate(sizes) for p in chance.permutation(50)[:size]]
+    ratings, slots = chance.uniform(size=len(pairs)), np.array(pairs)[:, PRODUCT]
+    solved = ridge_by_lookup(products, slots, ratings, sizes, Penalty(PENALTY, weighted))
+    expected = solve_side(dict(zip(pairs, ratings)), CUSTOMER, products, weighted)
+    np.testing.assert_allclose(solved, list(expected.values()), rtol=0, atol=1e-9)
+
+
+def test_epochs_read_packed_blocks_and_not_a_row_per_customer(spark, monkeypatch):
+    read, run_epoch = [], by_broadcast._run_epoch
+
+    def counting(blocks, *others):
+        read.append(blocks.count())
+        return run_epoch(blocks, *others)
+
+    monkeypatch.setattr(by_broadcast, "_run_epoch", counting)
+    columns = "string(id) AS customer_id", "string(id % 50) AS product_id", "1D AS interaction"
+    bought = spark.range(4000).selectExpr(*columns)
+    fit = als.train_als(bought, bought, RecommenderSettings(rank=2, epochs=2))
+    assert fit.model.customers.count() == 4000
+    assert len(read) == 2 and max(read) <= 2
+
+
 def test_warm_start_runs_five_epochs_from_the_saved_products(spark, medium_dir):
     saved = as_dict(FactorModel.load(spark, medium_dir).products)
     *expected, _ = alternate(ratings_in(medium_dir), saved, epochs=5)

@@ -8,6 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Numbers that are gathered in one step: few enough to stay in the processor's cache.
+_STEP_NUMBERS = 1 << 18
+# Systems up to this size cost LAPACK more to enter than to solve, given at least this many.
+_SMALL_SYSTEM, _MANY_SYSTEMS = 16, 200
+
 
 class Penalty(NamedTuple):
     """What a regression pays for its squared length: ``strength`` once, or once per example."""
@@ -50,33 +55,64 @@ def list_sizes(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def ridge_by_group(examples: np.ndarray, sizes: np.ndarray, penalty: Penalty) -> np.ndarray:
-    """Solve one ridge regression for each run of ``sizes`` consecutive ``[inputs, target]`` rows.
+    """Solve one ridge regression per run of ``sizes`` consecutive ``[inputs, target]`` rows."""
+    inputs, targets = examples[:, :-1].copy(), examples[:, -1].copy()
+    return ridge_by_lookup(inputs, np.arange(len(inputs)), targets, sizes, penalty)
+
+
+def ridge_by_lookup(
+    table: np.ndarray, rows: np.ndarray, targets: np.ndarray, sizes: np.ndarray, penalty: Penalty
+) -> np.ndarray:
+    """`ridge_by_group` for examples whose inputs are the given ``rows`` of a ``table``.
 
     Groups of equal size are solved together. With fewer rows than inputs, as for most customers,
     the equivalent system in the rows' dimension is smaller and is solved instead.
     """
-    rank = examples.shape[1] - 1
+    rank = table.shape[1]
     starts = np.cumsum(sizes) - sizes
     solutions = np.empty((len(sizes), rank))
     for size in np.unique(sizes):
-        groups = np.flatnonzero(sizes == size)
-        stacked = examples[starts[groups, None] + np.arange(size)]
-        inputs, targets = stacked[..., :rank], stacked[..., rank:]
-        ridge = penalty.strength * penalty.weights(size) * np.eye(min(size, rank))
-        if size < rank:
-            solved = inputs.mT @ np.linalg.solve(inputs @ inputs.mT + ridge, targets)
-        else:
-            solved = np.linalg.solve(inputs.mT @ inputs + ridge, inputs.mT @ targets)
-        solutions[groups] = solved[..., 0]
+        alike, step = np.flatnonzero(sizes == size), _STEP_NUMBERS // (int(size) * rank + 1) + 1
+        ridge = penalty.strength * penalty.weights(size)
+        for groups in np.array_split(alike, -(-len(alike) // step)):
+            places = starts[groups, None] + np.arange(size)
+            inputs, wanted = table.take(rows.take(places), axis=0), targets.take(places)[..., None]
+            if size < rank:
+                solved = inputs.mT @ _solve_ridges(inputs @ inputs.mT, ridge, wanted)
+            else:
+                solved = _solve_ridges(inputs.mT @ inputs, ridge, inputs.mT @ wanted)
+            solutions[groups] = solved[..., 0]
     return solutions
 
 
-def add_moments(moments: np.ndarray, groups: np.ndarray, examples: np.ndarray) -> None:
-    """Add to ``moments[g]`` the cross-products of the example rows whose group is ``g``."""
-    order = np.argsort(groups, kind="stable")
-    present, starts = np.unique(groups[order], return_index=True)
-    for group, rows in zip(present, np.split(examples[order], starts[1:])):
-        moments[group] += rows.T @ rows
+def _solve_ridges(grams: np.ndarray, ridge: float, targets: np.ndarray) -> np.ndarray:
+    """Add ``ridge`` to the diagonals and solve. Many small systems are eliminated side by side."""
+    count, size, _ = grams.shape
+    np.einsum("gii->gi", grams)[...] += ridge
+    if size > _SMALL_SYSTEM or count < _MANY_SYSTEMS:
+        return np.linalg.solve(grams, targets)
+    lower = np.empty((size + 1, size, count))
+    lower[:size], lower[size] = grams.transpose(1, 2, 0), targets[..., 0].T
+    pivots, solved = np.einsum("iig->ig", lower[:size]), lower[size]
+    for row in range(1, size):
+        factors = lower[row, :row] / pivots[:row]
+        lower[row:, row] -= np.einsum("ikg,kg->ig", lower[row:, :row], factors)
+    for row in reversed(range(size)):
+        solved[row] /= pivots[row]
+        solved[:row] -= lower[row, :row] * solved[row]
+    return solved.T.copy()[..., None]
+
+
+def add_moments(
+    moments: np.ndarray, table: np.ndarray, rows: np.ndarray, targets: np.ndarray, sizes: np.ndarray
+) -> None:
+    """Add to ``moments`` each group's cross-products. Examples are as for `ridge_by_lookup`."""
+    padded, stops = np.column_stack([table, np.zeros(len(table))]), [0, *np.cumsum(sizes).tolist()]
+    for group in np.flatnonzero(sizes).tolist():
+        own = slice(stops[group], stops[group + 1])
+        examples = padded.take(rows[own], axis=0)
+        examples[:, -1] = targets[own]
+        moments[group] += examples.T @ examples
 
 
 def ridge_from_moments(

@@ -1,18 +1,19 @@
 """ALS for a catalogue that every task can hold, with any number of customers.
 
-Ratings are grouped by customer once and never move again. An epoch is one job: each task solves its
-customers against the broadcast product vectors and at once adds them into per-product sums. Only
-those sums are shuffled, so a best seller costs no more than any other product. Customer vectors
-follow from the product vectors, so none are stored between epochs and lineage does not grow.
+Ratings are grouped by customer and packed into blocks once, and are never moved or sorted again. An
+epoch is one job: each task solves its customers against the broadcast product vectors and at once
+adds them into per-product sums. Only those sums are shuffled, so a best seller costs no more than
+any other product. Customer vectors follow from the product vectors, so none are stored between
+epochs and lineage does not grow.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tillwise.functions.matrices import (
     Penalty,
     add_moments,
     list_sizes,
-    ridge_by_group,
+    ridge_by_lookup,
     ridge_from_moments,
     to_lists,
     to_matrix,
@@ -38,7 +39,7 @@ from tillwise.workspace import checkpoint, partitions_for
 # Most memory that a task may spend on per-product sums: about 17,000 products at rank 30.
 MAX_MOMENT_BYTES = 128 << 20
 MAX_PARTITION_RATINGS = 5_000_000
-# Ratings whose product vectors a task lays out at one time.
+# Ratings in one block.
 CHUNK_RATINGS = 200_000
 
 # Every partition sends sums for the whole catalogue, which a few ratings would not be worth.
@@ -70,31 +71,32 @@ def alternate(
         .agg(collect_sparse("slot", "interaction").alias("basket"))
         .select("customer_id", "basket.position", "basket.value")
         .toDF("customer_id", "slots", "ratings")
-    ).persist()
+        .sortWithinPartitions(F.size("slots"), "customer_id")
+    )
+    blocks = baskets.drop("customer_id").mapInArrow(_pack_blocks, "block binary").persist()
 
     penalty = Penalty(settings.penalty, settings.weighted_penalty)
     buyers, losses = catalogue["ratings"].to_numpy(), []
     for epoch in range(1, settings.epochs + 1):
         shared = spark.sparkContext.broadcast(vectors)
-        vectors, loss = _run_epoch(baskets, shared, buyers, solvers, penalty)
+        vectors, loss = _run_epoch(blocks, shared, buyers, solvers, penalty)
         losses.append(loss)
         if epoch < settings.epochs:
             shared.destroy()
 
     last_half_epoch = partial(_customer_vectors, shared, penalty)
     customers = checkpoint(baskets.mapInArrow(last_half_epoch, SCHEMAS["customer_factors"]))
-    baskets.unpersist()
+    blocks.unpersist()
     products = spark.createDataFrame(pa.table({"product_id": ids, "features": to_lists(vectors)}))
     return FactorModel(customers, products), losses
 
 
 def _run_epoch(
-    baskets: DataFrame, products: Broadcast, buyers: np.ndarray, solvers: int, penalty: Penalty
+    blocks: DataFrame, products: Broadcast, buyers: np.ndarray, solvers: int, penalty: Penalty
 ) -> tuple[np.ndarray, EpochLoss]:
     rank = products.value.shape[1]
     solved = (
-        baskets.drop("customer_id")
-        .mapInArrow(
+        blocks.mapInArrow(
             partial(_product_moments, products, penalty),
             "slab bigint, moments binary, customer_length double",
         )
@@ -110,35 +112,33 @@ def _run_epoch(
     return to_matrix(solved["vectors"], rank), loss
 
 
-class _SolvedBaskets(NamedTuple):
-    rows: pa.RecordBatch
-    sizes: np.ndarray
-    slots: np.ndarray
-    ratings: np.ndarray
-    vectors: np.ndarray
-
-
-def _solve_baskets(
-    products: np.ndarray, penalty: Penalty, batches: Iterator[pa.RecordBatch]
-) -> Iterator[_SolvedBaskets]:
-    """Solve the customers of a partition, a bounded number of ratings at a time."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The customers of a partition, a bounded number of ratings at a time."""
     for batch in batches:
         step = max(len(batch) * CHUNK_RATINGS // int(list_sizes(batch["slots"]).sum()), 1)
         for offset in range(0, len(batch), step):
-            rows = batch.slice(offset, step)
-            sizes = list_sizes(rows["slots"])
-            slots, ratings = (rows[name].flatten().to_numpy() for name in ("slots", "ratings"))
-            vectors = ridge_by_group(np.column_stack([products[slots], ratings]), sizes, penalty)
-            yield _SolvedBaskets(rows, sizes, slots, ratings, vectors)
+            yield batch.slice(offset, step)
+
+
+def _flatten(baskets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    slots, ratings = (baskets[name].flatten().to_numpy() for name in ("slots", "ratings"))
+    return slots, ratings, list_sizes(baskets["slots"])
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One value per chunk, so that epochs convert no rows, with its ratings' order by product."""
+    for slots, ratings, sizes in map(_flatten, _chunks(batches)):
+        slots = slots.astype(np.min_scalar_type(slots.max()))
+        order = np.argsort(slots, kind="stable").astype(np.int32)
+        yield pa.record_batch({"block": [pickle.dumps((slots, ratings, sizes, order))]})
 
 
 def _customer_vectors(
     products: Broadcast, penalty: Penalty, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for solved in _solve_baskets(products.value, penalty, batches):
-        yield pa.record_batch(
-            {"customer_id": solved.rows["customer_id"], "features": to_lists(solved.vectors)}
-        )
+    for baskets in _chunks(batches):
+        vectors = to_lists(ridge_by_lookup(products.value, *_flatten(baskets), penalty))
+        yield pa.record_batch({"customer_id": baskets["customer_id"], "features": vectors})
 
 
 def _product_moments(
@@ -148,11 +148,13 @@ def _product_moments(
     count, rank = products.value.shape
     moments = np.zeros((count, rank + 1, rank + 1))
     customer_length, bought = 0.0, np.zeros(count, bool)
-    for solved in _solve_baskets(products.value, penalty, batches):
-        buyers = np.repeat(solved.vectors, solved.sizes, axis=0)
-        add_moments(moments, solved.slots, np.column_stack([buyers, solved.ratings]))
-        bought[solved.slots] = True
-        customer_length += penalty.squared_length(solved.vectors, solved.sizes)
+    for block in (block for batch in batches for block in batch["block"]):
+        slots, ratings, sizes, order = pickle.loads(block.as_buffer())
+        vectors = ridge_by_lookup(products.value, slots, ratings, sizes, penalty)
+        buyers, sold = np.arange(len(sizes)).repeat(sizes), np.bincount(slots, minlength=count)
+        add_moments(moments, vectors, buyers.take(order), ratings.take(order), sold)
+        bought |= sold > 0
+        customer_length += penalty.squared_length(vectors, sizes)
 
     # The sums are symmetric, so one half is sent, and nothing for products without a buyer here.
     halves = moments[:, *np.triu_indices(rank + 1)]
