@@ -12,7 +12,12 @@ from tillwise.functions.calendar import DateSpan
 from tillwise.operators import panel
 from tillwise.operators.encoding import CategoryCodes, feature_names
 from tillwise.operators.expiry import add_expiry_features
-from tillwise.operators.history import add_history_features, in_date_order, next_day_features
+from tillwise.operators.history import (
+    add_history_features,
+    in_date_order,
+    next_day_features,
+    unpack_with_history,
+)
 from tillwise.operators.promotions import add_promotion_features
 from tillwise.operators.time_split import NotEnoughHistory, plan_time_split
 from tillwise.plans.features import demand_model_matrix, demand_time_split
@@ -113,6 +118,16 @@ def test_features_from_an_array_of_earlier_days_equal_those_from_windows(spark,
     assert_same_table(from_arrays.toArrow(), from_windows.toArrow())
 
 
+@pytest.mark.parametrize("windows", [(7, 14, 28), (7, 30), (2, 1)])
+def test_packed_series_get_exactly_the_features_that_windows_give(spark, awkward_dir, windows):
+    sales = RetailTables(spark, awkward_dir).sales
+    span = panel.demand_span(sales)
+    looked_up = unpack_with_history(panel.demand_series(sales, span), span, (1, 4), windows)
+    slid = add_history_features(panel.demand_panel(sales, span), (1, 4), windows)
+    assert looked_up.dtypes == slid.dtypes
+    assert rows_of(looked_up) == rows_of(slid)
+
+
 def test_a_day_does_not_affect_its_own_or_earlier_features(six_days):
     spike = F.when(F.col("date") == day(4), 99).otherwise(F.col("daily_qty"))
     plain, spiked = (

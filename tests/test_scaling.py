@@ -85,6 +85,14 @@ def test_the_expanded_panel_is_spread_out_sorted_once_and_never_shuffled(spark,
     assert result.rdd.getNumPartitions() == workspace.full_parallelism(spark)
 
 
+@pytest.mark.usefixtures("large_masters")
+def test_the_model_matrix_slides_no_window_and_codes_each_series_once(spark, awkward_dir):
+    plan = final_plan(features.demand_model_matrix(spark, awkward_dir))
+    after_expansion, _ = plan.split("Generate posexplode", 1)
+    assert "Window" not in after_expansion
+    assert re.findall(r"\w+Join", after_expansion) == ["BroadcastHashJoin", "SortMergeJoin"]
+
+
 def test_generated_feature_code_is_small_enough_for_the_jvm_to_compile(spark, awkward_dir, capsys):
     matrix = features.demand_model_matrix(spark, awkward_dir)
     matrix.collect()

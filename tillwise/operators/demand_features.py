@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import DateSpan, calendar_columns, sale_date
+from tillwise.operators.encoding import CategoryCodes
 from tillwise.operators.expiry import EXPIRY_FEATURES, add_expiry_features
-from tillwise.operators.history import add_history_features, drop_warmup_rows
+from tillwise.operators.history import drop_warmup_rows, unpack_with_history
 from tillwise.operators.masters import add_product_attributes
 from tillwise.operators.panel import (
     SERIES,
@@ -84,20 +85,25 @@ def demand_features(
     settings: DemandSettings = DemandSettings(),
     last_days: int | None = None,
     partitions: int | None = None,
+    codes: CategoryCodes | None = None,
 ) -> DataFrame:
     """One row per product, store and day after the warm-up, with the target and all features.
 
-    With ``last_days``, only those days and the history that they need are expanded.
+    With ``last_days``, only those days and the history that they need are expanded. With ``codes``,
+    rows also get the columns of `CategoryCodes.apply`, which are then looked up once per series.
     """
     wanted = inputs.span if last_days is None else inputs.span.tail(last_days)
     needed = inputs.span.tail(wanted.days + settings.lookback_days)
-    panel = attributed_panel(inputs.sales, inputs.products, inputs.stores, needed, partitions)
-    with_history = add_history_features(panel, settings.lags, settings.windows)
+    packed = demand_series(inputs.sales, needed)
+    series = add_master_attributes(packed, inputs.products, inputs.stores)
+    series = codes.apply(series) if codes else series
+    with_history = unpack_with_history(series, needed, settings.lags, settings.windows, partitions)
     rows = drop_warmup_rows(with_history, settings.lags).where(F.col("date") >= wanted.first)
     return add_date_features(rows, inputs, wanted, partitions).select(
-        *panel.columns,
+        *SERIES_DAY,
+        *series.drop(*SERIES).columns,
         *calendar_columns("date"),
-        *with_history.drop(*panel.columns).columns,
+        *with_history.drop("date", *series.columns).columns,
         *PROMOTION_FEATURES,
         *EXPIRY_FEATURES,
     )

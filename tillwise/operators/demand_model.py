@@ -164,14 +164,14 @@ def _fit_on_bins(
 
     wanted = max(_THRESHOLD_ROWS, settings.boosting.max_bins**2)
     built = min(max(_THRESHOLD_SERIES * split.fitting_days.days, wanted), rows)
-    is_drawn = one_in(rows / built, SERIES)
-    few = replace(inputs, sales=inputs.sales.where(is_drawn), batches=inputs.batches.where(is_drawn))
+    chosen = one_in(rows / built, SERIES)
+    few = replace(inputs, sales=inputs.sales.where(chosen), batches=inputs.batches.where(chosen))
     partitions = whole_waves(spark, rows, _BINNING_PARTITION_ROWS)
-    features = demand_features(inputs, settings, partitions=partitions)
-    drawn = demand_features(few, settings).where(one_in(built / wanted, SERIES_DAY))
-    names = feature_names(features)
+    features = demand_features(inputs, settings, partitions=partitions, codes=codes)
+    drawn = demand_features(few, settings, codes=codes).where(one_in(built / wanted, SERIES_DAY))
+    names = feature_names(features.drop(*codes.code_columns))
     columns = _example_columns(names, split, codes)
-    examples, sample = (codes.apply(table).select(*columns) for table in (features, drawn))
+    examples, sample = features.select(*columns), drawn.select(*columns)
     return names, *fit_binned_trees(examples, sample.where("is_train"), settings.boosting)
 
 

@@ -1,6 +1,7 @@
 """Lag and rolling features. They look only at earlier rows of the same series.
 
-Offsets count rows, which are days in a panel without gaps. All features share one sort.
+Offsets count rows, which are days in a panel without gaps. On a table of rows all features share
+one sort. Series that are still packed need none: their features are read off as they are expanded.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwise.operators.panel import SERIES, TARGET
+from tillwise.functions.calendar import DateSpan
+from tillwise.operators.panel import SERIES, TARGET, unpack_days
 from tillwise.settings import LAGS, ROLLING_WINDOWS
 
 STATISTICS = ("mean", "std", "max", "min")
 _MAX_BLOCKS = 8
+# The longest block whose summary, written out day by day, the JVM still compiles.
+_MAX_BLOCK_DAYS = 14
 
 
 def in_date_order(keys: Sequence[str] = SERIES) -> WindowSpec:
@@ -81,6 +85,34 @@ def add_history_features(
     return rolled.drop(*blocks, "_rows")
 
 
+def unpack_with_history(
+    series: DataFrame,
+    span: DateSpan,
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = ROLLING_WINDOWS,
+    partitions: int | None = None,
+) -> DataFrame:
+    """`unpack_days` and then `add_history_features`, to the last digit, but without windows.
+
+    A window would copy every wide row into a buffer and out again. Here each row reads its earlier
+    days from its series' array. Only windows that share no short block are still slid.
+    """
+    step = math.gcd(*windows)
+    if not windows or step > _MAX_BLOCK_DAYS or max(windows) > step * _MAX_BLOCKS:
+        return add_history_features(unpack_days(series, span, partitions=partitions), lags, windows)
+
+    today = span.position_of("date")
+    panel = unpack_days(series, span, partitions=partitions, derived={"_days": F.col(TARGET)})
+    rolled = panel.withColumns({f"lag_{lag}": F.get("_days", today - lag) for lag in lags})
+    blocks = [f"_block_{offset}" for offset in range(0, max(windows), step)]
+    for index, name in enumerate(blocks):
+        start, stop = (F.greatest(today - back * step, F.lit(0)) for back in (index + 1, index))
+        rolled = _add_summary(rolled, name, F.slice("_days", start + 1, stop - start), step)
+    for size in windows:
+        rolled = _pool_blocks(rolled, blocks[: size // step], size)
+    return rolled.drop(*blocks, "_days", "_rows")
+
+
 def next_day_features(
     latest_first: Column, lags: Sequence[int] = LAGS, windows: Sequence[int] = ROLLING_WINDOWS
 ) -> dict[str, Column]:
@@ -130,6 +162,30 @@ def _summarise(target: str, frame: WindowSpec) -> Column:
     )
 
 
+def _add_summary(frame: DataFrame, name: str, values: Column, most: int) -> DataFrame:
+    """`_summarise` for an array of up to ``most`` values, written out so that Spark compiles it.
+
+    The variance takes Welford's steps, as ``var_pop`` does.
+    """
+    first = F.coalesce(F.get(values, 0), F.lit(0.0))
+    frame = frame.withColumns({"_values": values, "_mean": first, "_spread": F.lit(0.0)})
+    for place in range(1, most):
+        gap = f"coalesce(get(_values, {place}) - _mean, 0D)"
+        move = f"{gap} / {place + 1}D"
+        steps = {"_mean": f"_mean + {move}", "_spread": f"_spread + {gap} * ({gap} - {move})"}
+        frame = frame.withColumns({column: F.expr(text) for column, text in steps.items()})
+    added = " + ".join(f"coalesce(get(_values, {place}), 0)" for place in range(most))
+    summary = (
+        f"struct(double(size(_values)) AS `rows`, double({added}) AS sum, "
+        f"try_divide({added}, size(_values)) AS mean, "
+        "try_divide(_spread, size(_values)) AS variance, "
+        "array_max(_values) AS max, array_min(_values) AS min)"
+    )
+    # Exploding the one summary starts a new generated method. All blocks in one would be too long.
+    alone = frame.withColumn(name, F.expr(summary)).withColumn(name, F.explode(F.array(name)))
+    return alone.drop("_values", "_mean", "_spread")
+
+
 def _pool_blocks(rolled: DataFrame, blocks: Sequence[str], size: int) -> DataFrame:
     """One window's statistics. Its spread is that within its blocks plus that between them."""
     mean, std, highest, lowest = _rolling_names(size)

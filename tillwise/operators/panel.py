@@ -8,7 +8,7 @@ expanded. Windows and joins by series reuse that partitioning and need no furthe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,19 +76,26 @@ def unpack_days(
     span: DateSpan,
     values: Sequence[str] = (TARGET,),
     partitions: int | None = None,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Expand packed series to one row per day of ``span``, with 0 where nothing was packed."""
+    """Expand packed series to one row per day of ``span``, with 0 where nothing was packed.
+
+    ``derived`` columns are computed once per series, and see ``values`` as arrays over all days.
+    """
+    derived = dict(derived or {})
     constants = [name for name in series.columns if name not in (*SERIES, *values)]
     every_day = F.posexplode(F.array_repeat(F.lit(0), span.days)).alias("_position", "_filler")
     return (
         spread_series(series, partitions)
         .withColumns({name: densify(name, span.days) for name in values})
+        .withColumns(derived)
         .select("*", every_day)
         .select(
             *SERIES,
             span.date_at("_position").alias("date"),
             *(F.get(name, "_position").alias(name) for name in values),
             *constants,
+            *derived,
         )
     )
 

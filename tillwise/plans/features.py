@@ -123,21 +123,21 @@ def demand_model_matrix(
 ) -> DataFrame:
     """The feature table as arrays of numbers; the feature order and the codes are stored."""
     inputs = DemandInputs.from_tables(RetailTables(spark, data_dir))
-    features = demand_features(inputs)
-    names = feature_names(features)
 
     # Every pair has a row on every day, so the pairs carry exactly the training rows' categories.
     days = fitting_days(inputs.span, DemandSettings())
     training_pairs = panel.selling_pairs(inputs.sales).where(F.lit(days.days > 0))
     attributed = panel.add_master_attributes(training_pairs, inputs.products, inputs.stores)
     codes = CategoryCodes.fit(attributed)
+    features = demand_features(inputs, codes=codes)
+    names = feature_names(features.drop(*codes.code_columns))
 
     run = Outputs(spark, output_dir, data_dir).start_run("demand_model_matrix")
     run.keep("category_codes", codes.table)
     run.keep("feature_names", local_frame(spark, enumerate(names), "position int, feature string"))
     run.finish({"cutoff": days.last}, {"feature_count": len(names)})
 
-    return codes.apply(features).select(
+    return features.select(
         *SERIES_DAY,
         TARGET,
         flag(F.col("date") > days.last).alias("is_test"),
