@@ -56,3 +56,7 @@ def finite(spark, awkward_dir):
 
 def test_the_backtest_covers_every_pair(finite, pairs):
     assert len(finite(forecasting.demand_forecast_backtest, "error")) == 3 * pairs
+
+
+def test_the_published_forecast_covers_every_pair(finite, pairs):
+    assert len(finite(forecasting.demand_forecast_job, "predicted_qty")) == 3 * pairs
