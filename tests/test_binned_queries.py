@@ -60,3 +60,7 @@ def test_the_backtest_covers_every_pair(finite, pairs):
 
 def test_the_published_forecast_covers_every_pair(finite, pairs):
     assert len(finite(forecasting.demand_forecast_job, "predicted_qty")) == 3 * pairs
+
+
+def test_the_planned_forecast_covers_every_pair(finite, pairs):
+    assert len(finite(forecasting.demand_forecast_planned_promotions, "predicted_qty")) == 3 * pairs
