@@ -68,3 +68,7 @@ def test_the_planned_forecast_covers_every_pair(finite, pairs):
 
 def test_the_metrics_count_every_test_row(finite, pairs):
     assert finite(forecasting.demand_model_metrics, "test_rows") == [10 * pairs]
+
+
+def test_the_recursive_forecast_covers_every_pair(finite, pairs):
+    assert len(finite(forecasting.demand_forecast_recursive, "predicted_qty")) == 3 * pairs
