@@ -72,3 +72,7 @@ def test_the_metrics_count_every_test_row(finite, pairs):
 
 def test_the_recursive_forecast_covers_every_pair(finite, pairs):
     assert len(finite(forecasting.demand_forecast_recursive, "predicted_qty")) == 3 * pairs
+
+
+def test_the_histogram_counts_every_test_row(finite, pairs):
+    assert sum(finite(forecasting.demand_residual_histogram, "row_count")) == 10 * pairs
