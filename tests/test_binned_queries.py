@@ -76,3 +76,7 @@ def test_the_recursive_forecast_covers_every_pair(finite, pairs):
 
 def test_the_histogram_counts_every_test_row(finite, pairs):
     assert sum(finite(forecasting.demand_residual_histogram, "row_count")) == 10 * pairs
+
+
+def test_every_test_row_has_a_residual(finite, pairs):
+    assert len(finite(forecasting.demand_test_residuals, "residual")) == 10 * pairs
