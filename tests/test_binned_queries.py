@@ -80,3 +80,8 @@ def test_the_histogram_counts_every_test_row(finite, pairs):
 
 def test_every_test_row_has_a_residual(finite, pairs):
     assert len(finite(forecasting.demand_test_residuals, "residual")) == 10 * pairs
+
+
+def test_the_saved_model_is_evaluated_week_by_week(finite, pairs):
+    weeks = finite(forecasting.saved_demand_model_evaluation_job, "test_rows", model_age_days=10)
+    assert sorted(weeks) == [3 * pairs, 7 * pairs, 10 * pairs]
