@@ -85,3 +85,9 @@ def test_every_test_row_has_a_residual(finite, pairs):
 def test_the_saved_model_is_evaluated_week_by_week(finite, pairs):
     weeks = finite(forecasting.saved_demand_model_evaluation_job, "test_rows", model_age_days=10)
     assert sorted(weeks) == [3 * pairs, 7 * pairs, 10 * pairs]
+
+
+def test_the_nightly_batch_publishes_every_pair(spark, awkward_dir, pairs):
+    settings = {"demand": SETTINGS, "recommender": RecommenderSettings(epochs=1)}
+    counts = nightly.nightly_batch_run(spark, awkward_dir, **settings).collect()
+    assert len(counts) == 3 and ("demand_forecast", pairs, 3 * pairs, 3 * pairs) in counts
