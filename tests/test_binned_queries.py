@@ -91,3 +91,8 @@ def test_the_nightly_batch_publishes_every_pair(spark, awkward_dir, pairs):
     settings = {"demand": SETTINGS, "recommender": RecommenderSettings(epochs=1)}
     counts = nightly.nightly_batch_run(spark, awkward_dir, **settings).collect()
     assert len(counts) == 3 and ("demand_forecast", pairs, 3 * pairs, 3 * pairs) in counts
+
+
+def test_the_saved_model_forecasts_every_pair(finite, pairs):
+    query = forecasting.saved_demand_model_forecast_job
+    assert len(finite(query, "predicted_qty", model_age_days=10)) == 3 * pairs
