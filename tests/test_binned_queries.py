@@ -96,3 +96,8 @@ def test_the_nightly_batch_publishes_every_pair(spark, awkward_dir, pairs):
 def test_the_saved_model_forecasts_every_pair(finite, pairs):
     query = forecasting.saved_demand_model_forecast_job
     assert len(finite(query, "predicted_qty", model_age_days=10)) == 3 * pairs
+
+
+def test_the_trends_cover_every_test_day(finite):
+    ranks = finite(forecasting.top_product_trends, "product_rank")
+    assert sorted(ranks) == sorted([*range(1, max(ranks) + 1)] * 10)
