@@ -6,7 +6,7 @@ import pytest
 
 from tillwise.operators import demand_model
 from tillwise.operators.demand_model import DemandModel
-from tillwise.operators.panel import selling_pairs
+from tillwise.operators.panel import demand_span, selling_pairs
 from tillwise.plans import forecasting, nightly
 from tillwise.plans.demand_study import DemandStudy
 from tillwise.settings import BoostingSettings, DemandSettings, RecommenderSettings
@@ -101,3 +101,8 @@ def test_the_saved_model_forecasts_every_pair(finite, pairs):
 def test_the_trends_cover_every_test_day(finite):
     ranks = finite(forecasting.top_product_trends, "product_rank")
     assert sorted(ranks) == sorted([*range(1, max(ranks) + 1)] * 10)
+
+
+def test_the_summary_counts_every_training_row(spark, awkward_dir, finite, pairs):
+    rows = pairs * (demand_span(RetailTables(spark, awkward_dir).sales).days - 14 - 10)
+    assert finite(forecasting.train_demand_model, "train_rows") == [rows - rows // 10]
