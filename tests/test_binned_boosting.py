@@ -61,6 +61,43 @@ def test_the_trees_are_those_that_mllib_grows(frame, monkeypatch):
     assert model.smallest_leaves(rows.sparkSession) == sizes and min(sizes) >= 20
 
 
+def test_later_roots_are_derived_and_deep_levels_read_only_the_rows_still_open(frame, monkeypatch):
+    chance = np.random.default_rng(2)
+    features = chance.integers(16, size=(4000, 3))
+    labels = (features[:, 0] == 15) * (300.0 + features[:, 1] * (features[:, 2] + 0.5))
+    rows = examples(frame, features, labels)
+    context = rows.sparkSession.sparkContext
+    roots, read = context.accumulator(0), context.accumulator(0)
+    histograms = bins.node_histograms
+
+    def counting(block, splits, nodes, width):
+        roots.add(0 if splits else len(block[1]))
+        read.add(len(block[1]) if splits else 0)
+        return histograms(block, splits, nodes, width)
+
+    monkeypatch.setattr(binned_boosting, "node_histograms", counting)
+    settings = BoostingSettings(max_trees=3, max_depth=4, feature_share=1.0)
+    model, report = fit(rows, rows, settings)
+    assert [tree.depth for tree in model.ensemble.trees] == [4, 4, 4]
+    assert roots.value == 4000 and read.value < 3 * 1.25 * 4000
+    expected = fit_boosted_trees(rows, rows, settings)[1].validation_curve
+    assert report.validation_curve == pytest.approx(expected, rel=1e-5)
+
+
+def test_neither_block_sizes_nor_shuffled_sums_change_the_trees(
+    frame, session_settings, monkeypatch
+):
+    train, validation = noisy(frame, 900, seed=0), noisy(frame, 300, seed=1)
+    settings = BoostingSettings(max_trees=3, max_depth=3, max_bins=300)
+    model, _ = fit(train, validation, settings)
+
+    session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    for name, value in {"BLOCK_ROWS": 50, "_JOINED_ROWS": 200, "_UNSHUFFLED_HISTOGRAMS": 0}.items():
+        monkeypatch.setattr(binned_boosting, name, value)
+    other, _ = fit(train, validation, settings)
+    assert other.ensemble.toDebugString == model.ensemble.toDebugString
+
+
 def test_training_stops_with_patience_whatever_the_layout(spark, frame):
     train, validation = noisy(frame, 600, seed=0), noisy(frame, 300, seed=1)
     settings = BoostingSettings(learning_rate=0.7, max_depth=2, patience=3)

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from tests.comparison import rows_of
 from tillwise.operators import demand_model
 from tillwise.operators.demand_model import DemandModel
 from tillwise.operators.panel import demand_span, selling_pairs
@@ -106,3 +107,15 @@ def test_the_trends_cover_every_test_day(finite):
 def test_the_summary_counts_every_training_row(spark, awkward_dir, finite, pairs):
     rows = pairs * (demand_span(RetailTables(spark, awkward_dir).sales).days - 14 - 10)
     assert finite(forecasting.train_demand_model, "train_rows") == [rows - rows // 10]
+
+
+@pytest.fixture(scope="module")
+def study(spark, awkward_dir):
+    return DemandStudy.fit(RetailTables(spark, awkward_dir), SETTINGS)
+
+
+def test_a_study_stores_the_features_of_two_days_only(spark, study, pairs):
+    folder = study.rows_of("last").inputFiles()[0].partition("/period=")[0]
+    assert spark.read.parquet(folder).count() == 2 * pairs
+    assert study.rows_of("between", "last").count() == 10 * pairs
+    assert rows_of(study.rows_of("cutoff").select("date").distinct()) == [(study.cutoff,)]

@@ -17,6 +17,8 @@ ROOT = 1
 MAX_COMBINATIONS = 4096
 # The rows that suggest which feature to try next. Only the size of a block depends on them.
 _PROBE_ROWS = 8192
+# A node with less than this share of a block is followed by row numbers instead of by a mask.
+_MASK_SHARE = 0.25
 
 Bundle = tuple[list[int], np.ndarray, np.ndarray]
 """Some features, the combinations of their bins, and each row's combination."""
@@ -80,48 +82,77 @@ def to_bundles(bins: np.ndarray) -> list[Bundle]:
     return bundles
 
 
+def single_bundles(bins: np.ndarray) -> list[Bundle]:
+    """Each feature as a bundle of its own, for rows that are sent down trees but never counted."""
+    table = np.arange(int(bins.max()) + 1).astype(bins.dtype)[:, None]
+    return [([feature], table, codes) for feature, codes in enumerate(bins)]
+
+
 def rows_of_nodes(block: Block, splits: Splits, nodes: Sequence[int]) -> list[np.ndarray]:
     """The rows that reach each of the nodes. Other branches are not followed."""
-    bundles, labels = block
-    on_the_way = {node >> up for node in nodes for up in range(node.bit_length())}
-    rows = {ROOT: np.arange(len(labels))}
-    for parent in sorted({node // 2 for node in on_the_way - {ROOT}}):
-        feature, last_bin = splits[parent]
-        features, table, codes = next(bundle for bundle in bundles if feature in bundle[0])
-        own = codes if parent == ROOT else codes.take(rows[parent])
-        goes_left = (table[:, features.index(feature)] <= last_bin).take(own)
-        for child in on_the_way & {2 * parent, 2 * parent + 1}:
-            rows[child] = rows[parent][~goes_left if child % 2 else goes_left]
-    return [rows[node] for node in nodes]
+    found = _reaching(block, splits, nodes)
+    return [np.flatnonzero(rows) if rows.dtype == bool else rows for rows in found]
+
+
+def keep_nodes(block: Block, splits: Splits, nodes: Sequence[int]) -> Block:
+    """The part of a block that reaches one of the nodes."""
+    rows = np.concatenate(rows_of_nodes(block, splits, nodes))
+    bundles = [(features, table, codes.take(rows)) for features, table, codes in block[0]]
+    return bundles, block[1].take(rows)
 
 
 def node_histograms(block: Block, splits: Splits, nodes: Sequence[int], width: int) -> np.ndarray:
     """Row counts and label sums, by ``[node, count or sum, feature, bin]``."""
     bundles, labels = block
-    rows, slots = slice(None), np.intp(0)
-    if splits:
-        found = rows_of_nodes(block, splits, nodes)
-        rows, slots = np.concatenate(found), np.repeat(np.arange(len(nodes)), [*map(len, found)])
-    labels = labels[rows]
-    totals = np.zeros((len(nodes), 2, sum(len(bundle[0]) for bundle in bundles), width))
+    found = rows_of_nodes(block, splits, nodes)
+    rows, slots = np.concatenate(found), np.repeat(np.arange(len(nodes)), [*map(len, found)])
+    # As the two parts of a complex number, a row's count and label are added in one step.
+    weights, keys = np.ones(len(rows), complex), np.empty_like(slots)
+    weights.imag = labels.take(rows)
+    totals = np.zeros((sum(len(bundle[0]) for bundle in bundles), len(nodes) * width), complex)
     for features, table, codes in bundles:
-        keys = slots * len(table) + codes[rows]
-        counts, sums = np.bincount(keys), np.bincount(keys, labels)
-        filled = np.flatnonzero(counts > 0)
-        slot, code = np.divmod(filled, len(table))
-        shape = (len(nodes), len(features), width)
-        cells = (slot * len(features) + np.arange(len(features))[:, None]) * width + table[code].T
-        for which, values in enumerate((counts, sums)):
-            weights = np.tile(values[filled].astype(float), len(features))
-            added = np.bincount(cells.ravel(), weights, len(nodes) * len(features) * width)
-            totals[:, which, features] = added.reshape(shape)
-    return totals
+        np.multiply(slots, len(table), out=keys)
+        keys += codes.take(rows)
+        by_code = np.zeros(len(nodes) * len(table), complex)
+        np.add.at(by_code, keys, weights)
+        filled = np.flatnonzero(by_code.real > 0)
+        slot, sums = filled // len(table), by_code.take(filled)
+        code, first_bin = filled - slot * len(table), slot * width
+        for feature, own in zip(features, table.T):
+            np.add.at(totals[feature], first_bin + own.take(code), sums)
+    by_node = totals.reshape(-1, len(nodes), width).swapaxes(0, 1)
+    return np.stack([by_node.real, by_node.imag], axis=1)
 
 
 def subtract_trees(trees: Sequence[tuple[Splits, Mapping[int, float]]], block: Block) -> Block:
     """The block with what is left of its labels by trees, each given as splits and leaf values."""
-    bundles, labels = block[0], block[1].copy()
+    bundles, labels = block[0], block[1].astype(np.promote_types(block[1].dtype, np.int64))
+    columns: dict[int, np.ndarray] = {}
     for splits, leaves in trees:
-        for rows, value in zip(rows_of_nodes(block, splits, list(leaves)), leaves.values()):
+        for rows, value in zip(_reaching(block, splits, list(leaves), columns), leaves.values()):
             labels[rows] -= value
     return bundles, labels
+
+
+def _reaching(
+    block: Block, splits: Splits, nodes: Sequence[int], columns: dict | None = None
+) -> list[np.ndarray]:
+    """Each node's rows, as a mask or as numbers. ``columns`` keeps the features decoded so far."""
+    bundles, labels = block
+    columns = {} if columns is None else columns
+    on_the_way = {node >> up for node in nodes for up in range(node.bit_length())}
+    rows = {ROOT: np.ones(len(labels), bool)}
+    for parent in sorted({node // 2 for node in on_the_way - {ROOT}}):
+        feature, last_bin = splits[parent]
+        features, table, codes = next(bundle for bundle in bundles if feature in bundle[0])
+        own, bin_of = rows[parent], table[:, features.index(feature)]
+        if own.dtype == bool and np.count_nonzero(own) < _MASK_SHARE * len(own):
+            own = np.flatnonzero(own)
+        is_mask = own.dtype == bool
+        if is_mask and feature not in columns:
+            columns[feature] = bin_of.take(codes)
+        goes_left = (columns[feature] if is_mask else bin_of.take(codes.take(own))) <= last_bin
+        for child in on_the_way & {2 * parent, 2 * parent + 1}:
+            goes = ~goes_left if child % 2 else goes_left
+            rows[child] = own & goes if is_mask else own.compress(goes)
+    return [rows[node] for node in nodes]

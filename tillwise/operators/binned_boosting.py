@@ -3,7 +3,9 @@
 The trees follow the rules of `boosting` and end up in the same kind of model. Every row is binned
 once and kept in a compact block. A level of a tree is one job: tasks add their rows into histograms
 per node, Spark sums those by node, and only the sums reach the driver. Of two siblings only the
-smaller is counted, since the other is what it leaves of their parent.
+smaller is counted, since the other is what it leaves of their parent, and only the first tree's
+root, since the next follows from the leaves. Once most rows have come to rest in leaves, the deeper
+levels read a cached copy of the others.
 """
 
 from __future__ import annotations
@@ -11,8 +13,7 @@ from __future__ import annotations
 import logging
 import math
 import pickle
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.serializers import FramedSerializer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,9 @@ from tillwise.functions.bins import (
     Block,
     Splits,
     bin_edges,
+    keep_nodes,
     node_histograms,
+    single_bundles,
     subtract_trees,
     to_bins,
     to_bundles,
@@ -43,13 +47,18 @@ from tillwise.workspace import checkpoint, whole_waves
 logger = logging.getLogger(__name__)
 
 BLOCK_ROWS = 500_000
-_TASK_ROWS = 5_000_000
+# Stored blocks are joined up to this size, so that more rows share each combination of bins.
+_JOINED_ROWS = 1_100_000
+_TASK_ROWS = 10_000_000
+# Up to this many histograms in all, the driver adds up those of the tasks without a shuffle.
+_UNSHUFFLED_HISTOGRAMS = 128
 # After this many trees the residuals are worked out from the stored blocks, which bounds lineage.
 _TREES_PER_RESTART = 16
 # Training residuals are multiples of a power of two, about this share of the labels' deviation.
 # Their sums are then exact, so the trees depend on neither the order nor the partitions of rows.
 _RESOLUTION = 2.0**-20
-_BLOCKS = "is_train boolean, rows bigint, label_sum double, block binary"
+_BLOCKS = "is_train boolean, rows bigint, label_sum double, labels binary, bins binary"
+_CODEC = "zstd"
 
 
 @dataclass
@@ -82,32 +91,37 @@ def fit_binned_trees(
         raise ValueError(f"There are no rows to {'validate' if True in sizes else 'train'} on.")
     (train_rows, mean), (validation_rows, _) = sizes[True], sizes[False]
 
-    def centred(condition: str, rows: int) -> RDD:
-        stored = blocks.where(condition).select("block").rdd
-        return stored.coalesce(whole_waves(spark, rows, _TASK_ROWS)).map(partial(_unpack, mean))
+    def stored(condition: str, rows: int) -> RDD:
+        own = blocks.where(condition).select("rows", "labels", "bins").rdd
+        return own.coalesce(whole_waves(spark, rows, _TASK_ROWS)).mapPartitions(_runs_of_blocks)
 
-    exact = centred("is_train", train_rows)
-    variance = exact.map(_squared_error).sum() / train_rows
-    unit = math.ldexp(_RESOLUTION, math.frexp(math.sqrt(variance))[1])
     width = max(2, 1 + max(map(len, edges)))
-    with (
-        closing(_Residuals(exact.map(partial(_round_labels, unit)))) as train,
-        closing(_Residuals(centred("NOT is_train", validation_rows))) as held_out,
-    ):
-        baseline = error = math.sqrt(held_out.squared_error() / validation_rows)
-        trees, errors, root = [], [], None
-        while len(trees) < min(best_tree_count(errors) + settings.patience, settings.max_trees):
-            if root is None:
-                root = train.histograms({}, [ROOT], width)[ROOT]
-            chance = np.random.default_rng([settings.seed % 2**64, len(trees)])
-            tree = _grow_tree(train, root, chance, settings, variance, unit)
-            if any(tree.leaves.values()):
+    bins_of = partial(_unpack, "bins", np.min_scalar_type(width - 1), len(edges))
+
+    def labels_of(run: list[Row]) -> np.ndarray:
+        return _unpack("labels", np.dtype(float), 1, run)[0] - mean
+
+    runs = stored("is_train", train_rows)
+    variance = runs.map(lambda run: _squared_error(labels_of(run))).sum() / train_rows
+    unit = math.ldexp(_RESOLUTION, math.frexp(math.sqrt(variance))[1])
+    labels = runs.map(lambda run: _narrow(np.round(labels_of(run) / unit)))
+    held_out = stored("NOT is_train", validation_rows).map(
+        lambda run: (single_bundles(bins_of(run)), labels_of(run))
+    )
+    with closing(_Residuals(runs.map(bins_of).map(to_bundles), labels, unit, width)) as train:
+        trees, errors, root = [], [], train.root_histogram()
+        while len(trees) < (
+            wanted := min(best_tree_count(errors) + settings.patience, settings.max_trees)
+        ):
+            # These trees are grown whatever their errors, so one pass validates them all.
+            for number in range(len(trees), wanted):
+                chance = np.random.default_rng([settings.seed % 2**64, number])
+                tree, root = _grow_tree(train, root, chance, settings, variance, unit)
                 train.subtract(tree)
-                held_out.subtract(tree)
-                root, error = None, math.sqrt(held_out.squared_error() / validation_rows)
-                logger.info("%d trees grown, validation RMSE %.4f", len(trees) + 1, error)
-            trees.append(tree)
-            errors.append(error)
+                trees.append(tree)
+            curve = held_out.map(partial(_error_curve, [(one.splits, one.leaves) for one in trees]))
+            baseline, *errors = np.sqrt(curve.reduce(add) / validation_rows).tolist()
+            logger.info("%d trees grown, lowest validation RMSE %.4f", len(trees), min(errors))
 
     best = best_tree_count(errors)
     kept = [_to_mllib(spark, tree, edges) for tree in trees[:best]]
@@ -115,45 +129,97 @@ def fit_binned_trees(
     return model, BoostingReport(train_rows, validation_rows, best, baseline, errors)
 
 
+class _CompressedBlocks(FramedSerializer):
+    """Pickles under LZ4, which Python expands faster than the JVM can hand it the plain bytes.
+
+    Blocks are not batched, since ``zip`` would send batches through Python once more to align them.
+    """
+
+    def dumps(self, block: object) -> bytes:
+        plain = pickle.dumps(block, pickle.HIGHEST_PROTOCOL)
+        return len(plain).to_bytes(8) + pa.compress(plain, "lz4_raw", asbytes=True)
+
+    def loads(self, stored: bytes) -> object:
+        size = int.from_bytes(stored[:8])
+        return pickle.loads(pa.decompress(memoryview(stored)[8:], size, "lz4_raw"))
+
+
 class _Residuals:
-    """Cached blocks with what the trees so far leave of their labels."""
+    """The training rows with what the trees so far leave of their labels, in whole ``unit``s.
+
+    The bins are cached once. Only the residuals, a fraction of their size, are cached anew for each
+    tree, together with the histograms that the same pass counted.
+    """
 
-    def __init__(self, blocks: RDD) -> None:
-        self._stored = blocks
-        self._trees: list[tuple[Splits, dict[int, float]]] = []
+    def __init__(self, bundles: RDD, labels: RDD, unit: float, width: int) -> None:
+        self._unit, self._width = unit, width
+        self._trees: list[tuple[Splits, dict[int, int]]] = []
+        self._applied = 0
         self._cached: list[RDD] = []
-        self._cache(blocks, [])
+        self._bundles = self._cache(bundles)
+        self._labels = self._residuals = self._cache(labels.map(lambda own: (own, None)))
+        # The blocks that the growing tree reads, and the share of all rows that they hold.
+        self._open, self._open_share = self._with_bins(self._labels), 1.0
 
     def subtract(self, tree: _Tree) -> None:
-        self._trees.append((tree.splits, tree.leaves))
-        if len(self._trees) % _TREES_PER_RESTART:
-            self._cache(self._cached[-1], self._trees[-1:])
-        else:
-            self._cache(self._stored, self._trees[:])
-
-    def squared_error(self) -> float:
-        total = self._cached[-1].map(_squared_error).sum()
-        self._release(keep=1)
-        return total
-
-    def histograms(self, splits: Splits, nodes: list[int], width: int) -> dict[int, np.ndarray]:
-        blocks = self._cached[-1]
-        shares = blocks.mapPartitions(partial(_task_histograms, dict(splits), nodes, width))
-        reducers = min(len(nodes), math.isqrt(blocks.getNumPartitions()))
-        totals = shares.reduceByKey(add, reducers).collectAsMap()
-        self._release(keep=1)
-        return {node: totals[slot] for slot, node in enumerate(nodes)}
+        """Take a finished tree off the residuals, in the first pass of the next one."""
+        if steps := {node: round(step / self._unit) for node, step in tree.leaves.items() if step}:
+            self._trees.append((tree.splits, steps))
+
+    def root_histogram(self) -> np.ndarray:
+        """The histogram of all rows, before any tree."""
+        return self._add_up(self._open.map(self._counter({}, [ROOT])), [ROOT])[ROOT]
+
+    def histograms(self, tree: _Tree, nodes: list[int], levels_left: int) -> dict[int, np.ndarray]:
+        """Count one child of each node that the tree's latest level split."""
+        count = self._counter(tree.splits, nodes)
+        if self._applied < len(self._trees):
+            return self._add_up(self._catch_up(count), nodes)
+        parents = [node // 2 for node in nodes]
+        share = sum(tree.totals[parent][0] for parent in parents) / tree.totals[ROOT][0]
+        # Copying a row costs about as much as reading it three times.
+        if 3 * share < levels_left * (self._open_share - share):
+            kept = self._open.map(partial(keep_nodes, splits=dict(tree.splits), nodes=parents))
+            self._open, self._open_share = self._cache(kept), share
+        return self._add_up(self._open.map(count), nodes)
 
     def close(self) -> None:
-        self._release(keep=0)
+        self._release(keep=[])
+
+    def _counter(self, splits: Splits, nodes: list[int]) -> Callable[[Block], np.ndarray]:
+        return partial(node_histograms, splits=dict(splits), nodes=nodes, width=self._width)
+
+    def _catch_up(self, count: Callable[[Block], np.ndarray]) -> RDD:
+        source, pending = self._residuals, self._trees[self._applied :]
+        if len(self._trees) // _TREES_PER_RESTART > self._applied // _TREES_PER_RESTART:
+            source, pending = self._labels, self._trees[:]
+        updated = self._with_bins(source).map(partial(_subtract_and_count, pending, count))
+        self._residuals, self._applied = self._cache(updated), len(self._trees)
+        self._open, self._open_share = self._with_bins(self._residuals), 1.0
+        return self._residuals.values()
+
+    def _with_bins(self, residuals: RDD) -> RDD:
+        return self._bundles.zip(residuals).map(lambda pair: (pair[0], pair[1][0]))
+
+    def _add_up(self, counted: RDD, nodes: list[int]) -> dict[int, np.ndarray]:
+        tasks = self._bundles.getNumPartitions()
+        if tasks * len(nodes) <= _UNSHUFFLED_HISTOGRAMS:
+            totals = counted.reduce(add)
+        else:
+            shares = counted.mapPartitions(_task_histograms)
+            totals = shares.reduceByKey(add, min(len(nodes), math.isqrt(tasks))).collectAsMap()
+        self._release(keep=[self._bundles, self._labels, self._residuals, self._open])
+        scale = np.array([1.0, self._unit])[:, None, None]
+        return {node: totals[slot] * scale for slot, node in enumerate(nodes)}
 
-    def _cache(self, blocks: RDD, trees: list) -> None:
-        remaining = blocks.map(partial(subtract_trees, trees))
-        self._cached.append(remaining.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+    def _cache(self, blocks: RDD) -> RDD:
+        compressed = blocks._reserialize(_CompressedBlocks())
+        self._cached.append(compressed.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        return compressed
 
-    def _release(self, keep: int) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
+    def _release(self, keep: list[RDD]) -> None:
+        for blocks in [own for own in self._cached if own not in keep]:
+            self._cached.remove(blocks.unpersist())
 
 
 def _grow_tree(
@@ -163,27 +229,31 @@ def _grow_tree(
     settings: BoostingSettings,
     variance: float,
     unit: float,
-) -> _Tree:
-    _, feature_count, width = root.shape
+) -> tuple[_Tree, np.ndarray]:
+    """A tree for the residuals with the histogram ``root``, and that of the residuals it leaves."""
+    feature_count = root.shape[1]
     tree, level = _Tree(totals={ROOT: root[:, 0].sum(axis=1).tolist()}), {ROOT: root}
-    for depth in range(1, settings.max_depth + 1):
+    next_root = root.copy()
+    for depth in range(settings.max_depth + 1):
         smaller = []
         for node, sums in sorted(level.items()):
-            drawn = chance.permutation(feature_count)
-            offered = np.sort(drawn[: math.ceil(settings.feature_share * feature_count)])
-            gain, place, last_bin, sides = _best_split(sums[:, offered], settings.min_leaf_rows)
-            if gain > 0 and gain >= settings.min_gain * variance:
-                tree.splits[node], tree.gains[node] = (int(offered[place]), last_bin), gain
-                tree.totals[2 * node], tree.totals[2 * node + 1] = sides
-                smaller.append(min(2 * node, 2 * node + 1, key=tree.totals.get))
-        if not smaller or depth == settings.max_depth:
+            if depth < settings.max_depth:
+                drawn = chance.permutation(feature_count)
+                offered = np.sort(drawn[: math.ceil(settings.feature_share * feature_count)])
+                gain, place, last_bin, sides = _best_split(sums[:, offered], settings.min_leaf_rows)
+                if gain > 0 and gain >= settings.min_gain * variance:
+                    tree.splits[node], tree.gains[node] = (int(offered[place]), last_bin), gain
+                    tree.totals[2 * node], tree.totals[2 * node + 1] = sides
+                    smaller.append(min(2 * node, 2 * node + 1, key=tree.totals.get))
+                    continue
+            rows, total = tree.totals[node]
+            tree.leaves[node] = round(settings.learning_rate * total / rows / unit) * unit
+            next_root[1] -= tree.leaves[node] * sums[0]
+        if not smaller:
             break
-        counted = train.histograms(tree.splits, smaller, width)
+        counted = train.histograms(tree, smaller, settings.max_depth - depth - 1)
         level = counted | {node ^ 1: level[node // 2] - own for node, own in counted.items()}
-    for node, (rows, total) in tree.totals.items():
-        if node not in tree.splits:
-            tree.leaves[node] = round(settings.learning_rate * total / rows / unit) * unit
-    return tree
+    return tree, next_root
 
 
 def _best_split(histogram: np.ndarray, min_leaf_rows: int) -> tuple[float, int, int, list]:
@@ -231,9 +301,10 @@ def _pack_blocks(
 
     def pack(is_train: bool) -> pa.RecordBatch:
         bins, labels = map(np.hstack, zip(*waiting.pop(is_train)))
-        block = zlib.compress(pickle.dumps((to_bundles(bins), labels)), 1)
-        values = [[is_train], [len(labels)], [labels.sum()], [block]]
-        return pa.record_batch(values, ["is_train", "rows", "label_sum", "block"])
+        arrays = labels.astype(float), bins
+        packed = ([pa.compress(array.tobytes(), _CODEC, asbytes=True)] for array in arrays)
+        values = [[is_train], [len(labels)], [labels.sum()], *packed]
+        return pa.record_batch(values, ["is_train", "rows", "label_sum", "labels", "bins"])
 
     for batch in batches:
         bins = to_bins(to_matrix(batch["features"], len(edges)), edges)
@@ -246,21 +317,50 @@ def _pack_blocks(
     yield from map(pack, list(waiting))
 
 
-def _unpack(mean: float, stored: Row) -> Block:
-    bundles, labels = pickle.loads(zlib.decompress(stored.block))
-    return bundles, labels - mean
+def _runs_of_blocks(blocks: Iterator[Row]) -> Iterator[list[Row]]:
+    run: list[Row] = []
+    for block in blocks:
+        if run and sum(own.rows for own in run) + block.rows > _JOINED_ROWS:
+            yield run
+            run = []
+        run.append(block)
+    if run:
+        yield run
+
+
+def _unpack(column: str, kind: np.dtype, height: int, run: list[Row]) -> np.ndarray:
+    """A column of some stored blocks as one array, with ``height`` values for each example."""
+    sizes = (height * block.rows * kind.itemsize for block in run)
+    plain = (pa.decompress(own[column], size, _CODEC, True) for own, size in zip(run, sizes))
+    return np.hstack([np.frombuffer(part, kind).reshape(height, -1) for part in plain])
+
+
+def _narrow(whole: np.ndarray) -> np.ndarray:
+    fits = max(-whole.min(), whole.max()) <= np.iinfo(np.int32).max
+    return whole.astype(np.int32 if fits else np.int64)
+
+
+def _subtract_and_count(
+    trees: list, count: Callable[[Block], np.ndarray], block: Block
+) -> tuple[np.ndarray, np.ndarray]:
+    remaining = subtract_trees(trees, block)
+    return _narrow(remaining[1]), count(remaining)
 
 
-def _round_labels(unit: float, block: Block) -> Block:
-    return block[0], np.round(block[1] / unit) * unit
+def _squared_error(residuals: np.ndarray) -> float:
+    return float(np.square(residuals).sum())
 
 
-def _squared_error(block: Block) -> float:
-    return float(np.square(block[1]).sum())
+def _error_curve(trees: list, block: Block) -> np.ndarray:
+    """A block's squared error before the first tree and after each."""
+    errors = [_squared_error(block[1])]
+    for splits, leaves in trees:
+        if moves := any(leaves.values()):
+            block = subtract_trees([(splits, leaves)], block)
+        errors.append(_squared_error(block[1]) if moves else errors[-1])
+    return np.array(errors)
 
 
-def _task_histograms(
-    splits: Splits, nodes: Sequence[int], width: int, blocks: Iterator[Block]
-) -> Iterator[tuple[int, np.ndarray]]:
-    totals = sum(node_histograms(block, splits, nodes, width) for block in blocks)
+def _task_histograms(counted: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    totals = sum(counted)
     return enumerate(totals if np.ndim(totals) else ())

@@ -30,15 +30,17 @@ DEMAND_JOB = "demand_forecast"
 
 @dataclass(frozen=True)
 class DemandStudy:
-    """A model, and the stored features from the last day before the test period on.
+    """A model, and the features from the last day before the test period on.
 
-    ``features`` is partitioned by ``period``, so a snapshot reads one day's files. There is a
-    ``report`` only if the study trained the model itself.
+    Only the first and the last of those days are stored, as ``snapshots`` that are partitioned by
+    ``period``. The days between are built as they are scored. There is a ``report`` only if the
+    study trained the model itself.
     """
 
     inputs: DemandInputs
     settings: DemandSettings
     features: DataFrame
+    snapshots: DataFrame
     model: DemandModel
     report: BoostingReport | None = None
 
@@ -47,8 +49,8 @@ class DemandStudy:
         """Build the features and train. Raises `NotEnoughHistory` if no training row is left."""
         inputs = DemandInputs.from_tables(tables)
         steps = (partial(step, inputs, settings) for step in (DemandModel.fit, _recent_features))
-        (model, report), features = side_by_side(tables.spark, steps)
-        return cls(inputs, settings, features, model, report)
+        (model, report), (features, snapshots) = side_by_side(tables.spark, steps)
+        return cls(inputs, settings, features, snapshots, model, report)
 
     @classmethod
     def of_saved_model(
@@ -57,7 +59,7 @@ class DemandStudy:
         """Build the features by a saved model's own lags and windows. Fits nothing."""
         model, inputs = DemandModel.load(tables.spark, model_dir), DemandInputs.from_tables(tables)
         settings = replace(settings, lags=model.lags, windows=model.windows)
-        return cls(inputs, settings, _recent_features(inputs, settings), model)
+        return cls(inputs, settings, *_recent_features(inputs, settings), model)
 
     @property
     def cutoff(self) -> dt.date:
@@ -65,8 +67,9 @@ class DemandStudy:
         return fitting_days(self.inputs.span, self.settings).last
 
     def rows_of(self, *periods: str) -> DataFrame:
-        """The stored features of the ``cutoff`` day, the days ``between``, or the ``last`` day."""
-        return self.features.where(F.col("period").isin(*periods)).drop("period")
+        """The features of the ``cutoff`` day, the days ``between``, or the ``last`` day."""
+        rows = self.features if "between" in periods else self.snapshots
+        return rows.where(F.col("period").isin(*periods)).drop("period")
 
     def training_summary(self) -> DataFrame:
         return training_summary(self.model, self.report)
@@ -198,9 +201,11 @@ def publish_saved_model_forecast(
     return forecast
 
 
-def _recent_features(inputs: DemandInputs, settings: DemandSettings) -> DataFrame:
+def _recent_features(inputs: DemandInputs, settings: DemandSettings) -> tuple[DataFrame, DataFrame]:
+    """The features from the cutoff on with their ``period``, and the two days that are stored."""
     recent = demand_features(inputs, settings, last_days=settings.test_days + 1)
     age = F.datediff(F.lit(inputs.span.last), "date")
     period = F.when(age == 0, "last").when(age < settings.test_days, "between")
     marked = recent.withColumn("period", period.otherwise("cutoff"))
-    return stage_as_parquet(marked, "demand-features", partition_by="period")
+    snapshots = marked.where(F.col("period") != "between")
+    return marked, stage_as_parquet(snapshots, "demand-features", partition_by="period")
