@@ -1,14 +1,16 @@
 """The demand queries with the trees that large panels get."""
 
 import math
+import re
+from dataclasses import replace
 
 import pytest
 
 from tests.comparison import rows_of
-from tillwise.operators import demand_model
+from tillwise.operators import demand_model, forecast_errors
 from tillwise.operators.demand_model import DemandModel
 from tillwise.operators.panel import demand_span, selling_pairs
-from tillwise.plans import forecasting, nightly
+from tillwise.plans import demand_study, forecasting, nightly
 from tillwise.plans.demand_study import DemandStudy
 from tillwise.settings import BoostingSettings, DemandSettings, RecommenderSettings
 from tillwise.sources.tables import RetailTables
@@ -119,3 +121,12 @@ def test_a_study_stores_the_features_of_two_days_only(spark, study, pairs):
     assert spark.read.parquet(folder).count() == 2 * pairs
     assert study.rows_of("between", "last").count() == 10 * pairs
     assert rows_of(study.rows_of("cutoff").select("date").distinct()) == [(study.cutoff,)]
+
+
+def test_residuals_look_categories_up_once_per_series(study, monkeypatch):
+    monkeypatch.setattr(demand_study, "checkpoint", lambda rows: rows)
+    residuals = replace(study).residuals
+    plan = residuals._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\w+Join", plan.partition("Generate posexplode")[0])) == 2
+    row_by_row = study.model.predict(study.rows_of("between", "last"))
+    assert rows_of(residuals) == rows_of(forecast_errors.residuals(row_by_row))

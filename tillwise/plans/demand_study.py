@@ -86,8 +86,9 @@ class DemandStudy:
     @cached_property
     def residuals(self) -> DataFrame:
         """One-day-ahead predictions for the test days. They are computed once and stored."""
-        test_rows = self.rows_of("between", "last")
-        return checkpoint(forecast_errors.residuals(self.model.predict(test_rows)))
+        days = max(self.settings.test_days, 1)
+        coded = demand_features(self.inputs, self.settings, last_days=days, codes=self.model.codes)
+        return checkpoint(forecast_errors.residuals(self.model.predict_coded(coded)))
 
     def earlier_mean(self) -> float:
         """The mean demand of the rows between the warm-up and the test period."""
