@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from tests.comparison import rows_of
-from tillwise.operators import demand_model, forecast_errors
+from tillwise.operators import demand_model, forecast_errors, forecasts
 from tillwise.operators.demand_model import DemandModel
 from tillwise.operators.panel import demand_span, selling_pairs
 from tillwise.plans import demand_study, forecasting, nightly
@@ -130,3 +130,17 @@ def test_residuals_look_categories_up_once_per_series(study, monkeypatch):
     assert len(re.findall(r"\w+Join", plan.partition("Generate posexplode")[0])) == 2
     row_by_row = study.model.predict(study.rows_of("between", "last"))
     assert rows_of(residuals) == rows_of(forecast_errors.residuals(row_by_row))
+
+
+def test_the_recursive_forecast_stores_attributes_once_and_not_per_day(study, monkeypatch):
+    per_day, checkpoint = set(), forecasts.checkpoint
+
+    def recording(rows):
+        per_day.update(rows.schema["_days"].dataType.elementType.names)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(forecasts, "checkpoint", recording)
+    shown = study.recursive_forecast().where("horizon_day = 3")
+    assert "is_on_promo" in per_day and not per_day & {"price", "region", "region_code"}
+    attributes = "product_id", "store_id", "price", "region"
+    assert rows_of(shown, *attributes) == rows_of(study.rows_of("last"), *attributes)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import reduce
 
@@ -57,31 +57,39 @@ def recursive_forecast(
     planned: DataFrame,
     inputs: DemandInputs,
     settings: DemandSettings = DemandSettings(),
+    fixed: Sequence[str] = (),
 ) -> DataFrame:
     """Score `planned_rows` a day at a time; each prediction enters the next day's history.
 
     Every series travels as one row with its recent demand and its remaining days, so a step needs
     no shuffle. The result keeps the features used and numbers the days in ``horizon_day``.
+    Columns named in ``fixed`` must not change within a series; they travel once instead of per day.
     """
     recent = inputs.span.tail(settings.lookback_days)
     latest_first = F.reverse(densify(TARGET, recent.days)).cast("array<double>")
     histories = demand_series(inputs.sales, recent).select(*SERIES, latest_first.alias("_history"))
     from_history = next_day_features(F.col("_history"), settings.lags, settings.windows)
-    day = F.struct("date", *planned.drop(*SERIES_DAY, *from_history).columns)
-    schedules = planned.groupBy(*SERIES).agg(F.sort_array(F.collect_list(day)).alias("_days"))
+    known = planned.drop(*SERIES_DAY, *from_history).columns
+    once = [name for name in known if name in ("snapshot_date", *fixed)]
+    day = F.struct("date", *(name for name in known if name not in once))
+    schedules = planned.groupBy(*SERIES).agg(
+        F.sort_array(F.collect_list(day)).alias("_days"), F.first(F.struct(*once)).alias("_fixed")
+    )
 
     state = checkpoint(histories.join(schedules.hint("merge"), SERIES))
     steps = []
     for _ in range(settings.horizon_days):
         today = state.select(
             *SERIES,
+            "_fixed",
+            "_fixed.*",
             F.inline(F.slice("_days", 1, 1)),
             F.slice("_days", 2, settings.horizon_days).alias("_days"),
             "_history",
-        )
+        ).select(*SERIES_DAY, *known, "_fixed", "_days", "_history")
         step = checkpoint(forecast(predict, today.withColumns(from_history)))
         state = step.withColumn("_history", F.array_prepend("_history", F.col(PREDICTION)))
-        steps.append(step.drop("_days", "_history"))
+        steps.append(step.drop("_fixed", "_days", "_history"))
     horizon_day = F.datediff("forecast_date", "snapshot_date")
     return reduce(DataFrame.union, steps).withColumn("horizon_day", horizon_day)
 

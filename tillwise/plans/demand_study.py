@@ -18,7 +18,7 @@ from tillwise.operators.demand_model import PREDICTION, DemandModel
 from tillwise.operators.forecast_errors import ACTUAL
 from tillwise.operators.forecasts import FORECAST_KEY
 from tillwise.operators.histogram import histogram
-from tillwise.operators.panel import product_sales
+from tillwise.operators.panel import PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES, product_sales
 from tillwise.operators.time_split import fitting_days
 from tillwise.settings import HORIZON_DAYS, DemandSettings
 from tillwise.sources.outputs import Outputs
@@ -125,7 +125,8 @@ class DemandStudy:
         """Like `planned_forecast`, with lags and rolling figures fed by earlier predictions."""
         coded = self.model.codes.apply(self._planned_rows())
         predict = self.model.predict_coded
-        return forecasts.recursive_forecast(predict, coded, self.inputs, self.settings)
+        fixed = [*PRODUCT_ATTRIBUTES, *STORE_ATTRIBUTES, *self.model.codes.code_columns]
+        return forecasts.recursive_forecast(predict, coded, self.inputs, self.settings, fixed)
 
     def backtest(self) -> DataFrame:
         """The `forecast` that would have been made at the cutoff, beside what was then sold."""
