@@ -10,7 +10,7 @@ from tests.comparison import rows_of
 from tillwise.operators import demand_model, forecast_errors, forecasts
 from tillwise.operators.demand_model import DemandModel
 from tillwise.operators.panel import demand_span, selling_pairs
-from tillwise.plans import demand_study, forecasting, nightly
+from tillwise.plans import demand_evaluation, demand_study, forecasting, nightly
 from tillwise.plans.demand_study import DemandStudy
 from tillwise.settings import BoostingSettings, DemandSettings, RecommenderSettings
 from tillwise.sources.tables import RetailTables
@@ -144,3 +144,10 @@ def test_the_recursive_forecast_stores_attributes_once_and_not_per_day(study, mo
     assert "is_on_promo" in per_day and not per_day & {"price", "region", "region_code"}
     attributes = "product_id", "store_id", "price", "region"
     assert rows_of(shown, *attributes) == rows_of(study.rows_of("last"), *attributes)
+
+
+def test_the_evaluation_looks_categories_up_once_per_series(study):
+    scored = demand_evaluation._scored_days(study.model, study.inputs, study.inputs.span.tail(10))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\w+Join", plan.partition("Generate posexplode")[0])) == 2
+    assert rows_of(scored, *study.residuals.columns) == rows_of(study.residuals)

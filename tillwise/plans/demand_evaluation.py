@@ -58,7 +58,7 @@ def evaluate_saved_model(
 def _scored_days(model: DemandModel, inputs: DemandInputs, days: DateSpan) -> DataFrame:
     """Residuals of every pair, new ones too, beside the pair's mean of the previous three weeks."""
     settings = DemandSettings(model.lags, tuple(sorted({*model.windows, BASELINE_DAYS})))
-    coded = model.codes.apply(demand_features(inputs, settings, last_days=days.days))
+    coded = demand_features(inputs, settings, last_days=days.days, codes=model.codes)
     scored = model.predict_coded(coded.withColumn("is_unseen", model.codes.has_unseen()))
     baseline = F.col(f"rolling_mean_{BASELINE_DAYS}").alias("baseline_qty")
     return forecast_errors.residuals(scored, "is_unseen", baseline)
