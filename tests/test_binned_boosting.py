@@ -137,3 +137,26 @@ def test_a_large_panel_is_fitted_whole_on_bins(spark, awkward_dir, tmp_path, mon
     assert model.trees.intercept == pytest.approx(train["daily_qty"].mean())
     assert report.validation_rmse == pytest.approx((errors**2).mean() ** 0.5, rel=1e-9)
     assert sum(model.trees.split_counts()) > 0
+
+
+def test_a_split_on_the_first_feature_of_a_bundle_decodes_no_column():
+    columns = np.random.default_rng(3).integers([[60], [9], [4]], size=(3, 5000)).astype(np.uint8)
+    block, decoded = (bins.to_bundles(columns), np.zeros(5000)), {}
+    (left,) = bins._reaching(block, {1: (0, 20)}, [2], decoded)
+    np.testing.assert_array_equal(left, columns[0] <= 20)
+    assert not decoded
+
+
+@pytest.mark.parametrize("scale", [1, 2**50], ids=["beside_the_count", "too_large_for_that"])
+def test_whole_labels_of_either_sign_are_summed_exactly(scale):
+    chance = np.random.default_rng(4)
+    columns = chance.integers(8, size=(2, 4096)).astype(np.uint8)
+    labels = chance.integers(-9, 5, size=4096)
+    stored = binned_boosting._CompressedBlocks()
+    block = stored.loads(stored.dumps((bins.to_bundles(columns), labels * scale)))
+    ((counts, sums),) = bins.node_histograms(block, {}, [bins.ROOT], 8)
+    np.testing.assert_array_equal(counts, [np.bincount(own) for own in columns])
+    np.testing.assert_array_equal(sums, [np.bincount(own, labels) * scale for own in columns])
+
+    nothing = stored.loads(stored.dumps(bins.keep_nodes(block, {1: (0, 7)}, [3])))
+    assert not bins.node_histograms(nothing, {}, [bins.ROOT], 8).any()

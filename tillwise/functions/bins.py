@@ -2,14 +2,15 @@
 
 Features that vary together, such as the parts of a date, are kept as one bundle: a table of the
 combinations of bins that occur in the block, and one small code per row. Nothing is lost, and a
-row is counted once per bundle instead of once per feature.
+row is counted once per bundle instead of once per feature. The combinations are sorted, so a split
+on a bundle's first feature is a plain comparison of the codes.
 
 Nodes are numbered from the root, 1; the children of node n are 2n and 2n + 1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 
@@ -21,7 +22,7 @@ _PROBE_ROWS = 8192
 _MASK_SHARE = 0.25
 
 Bundle = tuple[list[int], np.ndarray, np.ndarray]
-"""Some features, the combinations of their bins, and each row's combination."""
+"""Some features, the sorted combinations of their bins, and each row's combination."""
 
 Block = tuple[list[Bundle], np.ndarray]
 """The bundles of some rows, and their labels."""
@@ -70,11 +71,11 @@ def to_bundles(bins: np.ndarray) -> list[Bundle]:
             size, probed = len(table), codes[::step].copy()
             trials = (occurring(probe[one] * size + probed, widths[one] * size) for one in waiting)
             place = np.argmin([*map(np.count_nonzero, trials)])
-            keys = bins[waiting[place]].astype(np.intp) * size + codes
+            keys = codes * widths[waiting[place]] + bins[waiting[place]]
             seen = occurring(keys, widths[waiting[place]] * size)
             if np.count_nonzero(seen) > MAX_COMBINATIONS:
                 break
-            added, earlier = np.divmod(np.flatnonzero(seen), size)
+            earlier, added = np.divmod(np.flatnonzero(seen), widths[waiting[place]])
             table, codes = np.column_stack([table[earlier], added]), (np.cumsum(seen) - 1)[keys]
             features.append(waiting.pop(place))
         narrow = np.min_scalar_type(len(table) - 1)
@@ -106,22 +107,21 @@ def node_histograms(block: Block, splits: Splits, nodes: Sequence[int], width: i
     bundles, labels = block
     found = rows_of_nodes(block, splits, nodes)
     rows, slots = np.concatenate(found), np.repeat(np.arange(len(nodes)), [*map(len, found)])
-    # As the two parts of a complex number, a row's count and label are added in one step.
-    weights, keys = np.ones(len(rows), complex), np.empty_like(slots)
-    weights.imag = labels.take(rows)
-    totals = np.zeros((sum(len(bundle[0]) for bundle in bundles), len(nodes) * width), complex)
+    (weights, taken_apart), keys = _with_counts(labels.take(rows)), np.empty_like(slots)
+    feature_count = sum(len(bundle[0]) for bundle in bundles)
+    totals = np.zeros((feature_count, len(nodes) * width), weights.dtype)
     for features, table, codes in bundles:
         np.multiply(slots, len(table), out=keys)
         keys += codes.take(rows)
-        by_code = np.zeros(len(nodes) * len(table), complex)
+        by_code = np.zeros(len(nodes) * len(table), weights.dtype)
         np.add.at(by_code, keys, weights)
-        filled = np.flatnonzero(by_code.real > 0)
+        filled = np.flatnonzero(by_code != 0)
         slot, sums = filled // len(table), by_code.take(filled)
         code, first_bin = filled - slot * len(table), slot * width
         for feature, own in zip(features, table.T):
             np.add.at(totals[feature], first_bin + own.take(code), sums)
     by_node = totals.reshape(-1, len(nodes), width).swapaxes(0, 1)
-    return np.stack([by_node.real, by_node.imag], axis=1)
+    return np.stack(taken_apart(by_node), axis=1, dtype=float)
 
 
 def subtract_trees(trees: Sequence[tuple[Splits, Mapping[int, float]]], block: Block) -> Block:
@@ -130,10 +130,26 @@ def subtract_trees(trees: Sequence[tuple[Splits, Mapping[int, float]]], block: B
     columns: dict[int, np.ndarray] = {}
     for splits, leaves in trees:
         for rows, value in zip(_reaching(block, splits, list(leaves), columns), leaves.values()):
-            labels[rows] -= value
+            if rows.dtype == bool:
+                np.subtract(labels, value, out=labels, where=rows)
+            else:
+                np.subtract.at(labels, rows, value)
     return bundles, labels
 
 
+def _with_counts(labels: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], tuple]]:
+    """Numbers that add a row's count and label in one step, and how to take their sums apart.
+
+    Whole labels share 64 bits with the count if no sum can overflow. Others become complex.
+    """
+    bits = len(labels).bit_length()
+    if labels.dtype.kind == "i" and np.abs(labels, dtype=float).sum() < 2.0 ** (62 - bits):
+        return (labels.astype(np.int64) << bits) + 1, lambda sums: (sums % 2**bits, sums >> bits)
+    weights = np.ones(len(labels), complex)
+    weights.imag = labels
+    return weights, lambda sums: (sums.real, sums.imag)
+
+
 def _reaching(
     block: Block, splits: Splits, nodes: Sequence[int], columns: dict | None = None
 ) -> list[np.ndarray]:
@@ -149,9 +165,13 @@ def _reaching(
         if own.dtype == bool and np.count_nonzero(own) < _MASK_SHARE * len(own):
             own = np.flatnonzero(own)
         is_mask = own.dtype == bool
-        if is_mask and feature not in columns:
-            columns[feature] = bin_of.take(codes)
-        goes_left = (columns[feature] if is_mask else bin_of.take(codes.take(own))) <= last_bin
+        if feature == features[0]:
+            first_right = int(np.count_nonzero(bin_of <= last_bin))
+            goes_left = (codes if is_mask else codes.take(own)) < first_right
+        else:
+            if is_mask and feature not in columns:
+                columns[feature] = bin_of.take(codes)
+            goes_left = (columns[feature] if is_mask else bin_of.take(codes.take(own))) <= last_bin
         for child in on_the_way & {2 * parent, 2 * parent + 1}:
             goes = ~goes_left if child % 2 else goes_left
             rows[child] = own & goes if is_mask else own.compress(goes)

@@ -132,16 +132,20 @@ def fit_binned_trees(
 class _CompressedBlocks(FramedSerializer):
     """Pickles under LZ4, which Python expands faster than the JVM can hand it the plain bytes.
 
+    Each array is compressed on its own, and used where it was expanded without another copy.
     Blocks are not batched, since ``zip`` would send batches through Python once more to align them.
     """
 
     def dumps(self, block: object) -> bytes:
-        plain = pickle.dumps(block, pickle.HIGHEST_PROTOCOL)
-        return len(plain).to_bytes(8) + pa.compress(plain, "lz4_raw", asbytes=True)
+        arrays: list[pickle.PickleBuffer] = []
+        outline = pickle.dumps(block, pickle.HIGHEST_PROTOCOL, buffer_callback=arrays.append)
+        parts = [outline, *(array.raw() for array in arrays)]
+        packed = [(pa.compress(part, "lz4_raw", asbytes=True), len(part)) for part in parts]
+        return pickle.dumps(packed, pickle.HIGHEST_PROTOCOL)
 
     def loads(self, stored: bytes) -> object:
-        size = int.from_bytes(stored[:8])
-        return pickle.loads(pa.decompress(memoryview(stored)[8:], size, "lz4_raw"))
+        outline, *arrays = (pa.decompress(*part, "lz4_raw") for part in pickle.loads(stored))
+        return pickle.loads(outline, buffers=arrays)
 
 
 class _Residuals:
