@@ -1,5 +1,7 @@
 """Boosting on binned blocks, against plain counting and against MLlib's own trees."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -160,3 +162,27 @@ def test_whole_labels_of_either_sign_are_summed_exactly(scale):
 
     nothing = stored.loads(stored.dumps(bins.keep_nodes(block, {1: (0, 7)}, [3])))
     assert not bins.node_histograms(nothing, {}, [bins.ROOT], 8).any()
+
+
+def test_features_in_any_order_are_the_same_rows(spark, awkward_dir):
+    inputs = DemandInputs.from_tables(RetailTables(spark, awkward_dir))
+    unsorted, expected = demand_features(inputs, any_order=True), demand_features(inputs)
+    assert unsorted.dtypes == expected.dtypes and rows_of(unsorted) == rows_of(expected)
+
+
+def test_training_rows_are_binned_unsorted_by_code_that_the_jvm_compiles(
+    spark, awkward_dir, monkeypatch, capsys
+):
+    def inspect(blocks):
+        blocks.collect()
+        blocks.explain("codegen")
+        raise InterruptedError(blocks._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(demand_model, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(binned_boosting, "checkpoint", inspect)
+    with pytest.raises(InterruptedError) as plan:
+        DemandModel.fit(DemandInputs.from_tables(RetailTables(spark, awkward_dir)))
+    after_expansion, _ = str(plan.value).split("Generate posexplode", 1)
+    assert "Sort" not in after_expansion and "Exchange" not in after_expansion
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000

@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import DateSpan, calendar_columns, sale_date
 from tillwise.operators.encoding import CategoryCodes
-from tillwise.operators.expiry import EXPIRY_FEATURES, add_expiry_features
-from tillwise.operators.history import drop_warmup_rows, unpack_with_history
+from tillwise.operators.expiry import (
+    EXPIRY_FEATURES,
+    add_expiry_features,
+    join_expiry_calendars,
+    read_expiry_calendars,
+)
+from tillwise.operators.history import drop_warmup_rows, share_short_block, unpack_with_history
 from tillwise.operators.masters import add_product_attributes
 from tillwise.operators.panel import (
     SERIES,
@@ -73,11 +78,8 @@ def add_date_features(
     frame: DataFrame, inputs: DemandInputs, span: DateSpan, partitions: int | None = None
 ) -> DataFrame:
     """Add or replace the features that are known in advance: calendar, expiry and promotions."""
-    return (
-        frame.transform(add_expiry_features, inputs.batches, span, partitions=partitions)
-        .transform(add_promotion_features, inputs.promotions, span)
-        .withColumns(calendar_columns("date"))
-    )
+    with_expiry = add_expiry_features(frame, inputs.batches, span, partitions=partitions)
+    return _add_promotions_and_calendar(with_expiry, inputs, span)
 
 
 def demand_features(
@@ -86,22 +88,32 @@ def demand_features(
     last_days: int | None = None,
     partitions: int | None = None,
     codes: CategoryCodes | None = None,
+    any_order: bool = False,
 ) -> DataFrame:
     """One row per product, store and day after the warm-up, with the target and all features.
 
     With ``last_days``, only those days and the history that they need are expanded. With ``codes``,
     rows also get the columns of `CategoryCodes.apply`, which are then looked up once per series.
+    Each partition comes sorted by series; ``any_order`` spares that sort where the windows allow.
     """
     wanted = inputs.span if last_days is None else inputs.span.tail(last_days)
     needed = inputs.span.tail(wanted.days + settings.lookback_days)
     packed = demand_series(inputs.sales, needed)
     series = add_master_attributes(packed, inputs.products, inputs.stores)
     series = codes.apply(series) if codes else series
+    of_series = series.drop(*SERIES).columns
+    if unsorted := any_order and share_short_block(settings.windows):
+        spread = spread_series(series, partitions)
+        series = join_expiry_calendars(spread, inputs.batches, wanted, partitions=partitions)
     with_history = unpack_with_history(series, needed, settings.lags, settings.windows, partitions)
     rows = drop_warmup_rows(with_history, settings.lags).where(F.col("date") >= wanted.first)
-    return add_date_features(rows, inputs, wanted, partitions).select(
+    if unsorted:
+        rows = _add_promotions_and_calendar(read_expiry_calendars(rows, wanted), inputs, wanted)
+    else:
+        rows = add_date_features(rows, inputs, wanted, partitions)
+    return rows.select(
         *SERIES_DAY,
-        *series.drop(*SERIES).columns,
+        *of_series,
         *calendar_columns("date"),
         *with_history.drop("date", *series.columns).columns,
         *PROMOTION_FEATURES,
@@ -128,3 +140,10 @@ def carry_forward(snapshot: DataFrame, horizon_days: int = HORIZON_DAYS) -> Data
         )
         .withColumns({name: calendar[name] for name in MOVING_CALENDAR_FEATURES})
     )
+
+
+def _add_promotions_and_calendar(
+    rows: DataFrame, inputs: DemandInputs, span: DateSpan
+) -> DataFrame:
+    promoted = add_promotion_features(rows, inputs.promotions, span)
+    return promoted.withColumns(calendar_columns("date"))

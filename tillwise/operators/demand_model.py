@@ -167,8 +167,9 @@ def _fit_on_bins(
     chosen = one_in(rows / built, SERIES)
     few = replace(inputs, sales=inputs.sales.where(chosen), batches=inputs.batches.where(chosen))
     partitions = whole_waves(spark, rows, _BINNING_PARTITION_ROWS)
-    features = demand_features(inputs, settings, partitions=partitions, codes=codes)
-    drawn = demand_features(few, settings, codes=codes).where(one_in(built / wanted, SERIES_DAY))
+    features = demand_features(inputs, settings, partitions=partitions, codes=codes, any_order=True)
+    of_few = demand_features(few, settings, codes=codes, any_order=True)
+    drawn = of_few.where(one_in(built / wanted, SERIES_DAY))
     names = feature_names(features.drop(*codes.code_columns))
     columns = _example_columns(names, split, codes)
     examples, sample = features.select(*columns), drawn.select(*columns)

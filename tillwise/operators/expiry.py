@@ -32,18 +32,41 @@ def add_expiry_features(
     Each series gets one array with its nearest expiry for every day. The join is therefore by
     series alone: it adds no rows and leaves a panel of that many ``partitions`` as it is.
     """
+    joined = join_expiry_calendars(frame, batches, span, respect_transfer_date, partitions)
+    today = span.position_of("date")
+    features = _expiry_columns(F.get("_nearest_expiry", today) - today)
+    return joined.withColumns(features).drop("_nearest_expiry")
+
+
+def join_expiry_calendars(
+    frame: DataFrame,
+    batches: DataFrame,
+    span: DateSpan,
+    respect_transfer_date: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
+    """The join of `add_expiry_features` alone. It needs no ``date``, so series may be packed."""
     calendars = _expiry_calendars(batches, span, respect_transfer_date, partitions)
+    return frame.join(calendars.hint("merge"), SERIES, "left")
+
+
+def read_expiry_calendars(rows: DataFrame, span: DateSpan) -> DataFrame:
+    """Finish `add_expiry_features` for series that were expanded after `join_expiry_calendars`."""
     today = span.position_of("date")
-    days_left = F.get("_nearest_expiry", today) - today
-    warnings = (flag(days_left <= days) for days in WARNING_DAYS)
-    features = dict(zip(EXPIRY_FEATURES, [F.coalesce(days_left, F.lit(NO_EXPIRY)), *warnings]))
+    # Exploding the one value starts a new generated method, short enough for the JVM to compile.
+    days_left = F.explode(F.array(F.get("_nearest_expiry", today) - today))
     return (
-        frame.join(calendars.hint("merge"), SERIES, "left")
-        .withColumns(features)
-        .drop("_nearest_expiry")
+        rows.withColumn("_days_left", days_left)
+        .withColumns(_expiry_columns(F.col("_days_left")))
+        .drop("_nearest_expiry", "_days_left")
     )
 
 
+def _expiry_columns(days_left: Column) -> dict[str, Column]:
+    warnings = (flag(days_left <= days) for days in WARNING_DAYS)
+    return dict(zip(EXPIRY_FEATURES, [F.coalesce(days_left, F.lit(NO_EXPIRY)), *warnings]))
+
+
 def _expiry_calendars(
     batches: DataFrame, span: DateSpan, respect_transfer_date: bool, partitions: int | None
 ) -> DataFrame:

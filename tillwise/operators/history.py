@@ -85,6 +85,12 @@ def add_history_features(
     return rolled.drop(*blocks, "_rows")
 
 
+def share_short_block(windows: Sequence[int]) -> bool:
+    """Whether `unpack_with_history` can read these windows off a series without sorting rows."""
+    step = math.gcd(*windows)
+    return bool(windows) and step <= _MAX_BLOCK_DAYS and max(windows) <= step * _MAX_BLOCKS
+
+
 def unpack_with_history(
     series: DataFrame,
     span: DateSpan,
@@ -97,11 +103,10 @@ def unpack_with_history(
     A window would copy every wide row into a buffer and out again. Here each row reads its earlier
     days from its series' array. Only windows that share no short block are still slid.
     """
-    step = math.gcd(*windows)
-    if not windows or step > _MAX_BLOCK_DAYS or max(windows) > step * _MAX_BLOCKS:
+    if not share_short_block(windows):
         return add_history_features(unpack_days(series, span, partitions=partitions), lags, windows)
 
-    today = span.position_of("date")
+    step, today = math.gcd(*windows), span.position_of("date")
     panel = unpack_days(series, span, partitions=partitions, derived={"_days": F.col(TARGET)})
     rolled = panel.withColumns({f"lag_{lag}": F.get("_days", today - lag) for lag in lags})
     blocks = [f"_block_{offset}" for offset in range(0, max(windows), step)]
