@@ -16,6 +16,7 @@ from tillwise.operators.history import (
     add_history_features,
     in_date_order,
     next_day_features,
+    roll_and_unpack,
     unpack_with_history,
 )
 from tillwise.operators.promotions import add_promotion_features
@@ -181,3 +182,15 @@ def test_the_model_matrix_comes_with_its_feature_order_and_codes(spark, awkward_
     assert (len(names), names[0], names[-1]) == (47, "category", "year")
     codes = spark.read.parquet(str(run / "category_codes")).where("attribute = 'region'")
     assert rows_of(codes, "value", "code") == [("nan", 0), ("north", 1)]
+
+
+def test_rolling_statistics_are_worked_out_once_per_series(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tillwise.functions.rolling._STEP_DAYS", 1)
+    sales = RetailTables(spark, awkward_dir).sales
+    span = panel.demand_span(sales)
+    rows = roll_and_unpack(panel.demand_series(sales, span), span, partitions=1)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    after_expansion, before = plan.split("Generate posexplode", 1)
+    assert "Generate" not in after_expansion and "EvalPython" not in after_expansion
+    assert before.count("EvalPython") == 1
+    assert rows_of(rows) == rows_of(add_history_features(panel.demand_panel(sales, span)))

@@ -16,7 +16,12 @@ from tillwise.operators.expiry import (
     join_expiry_calendars,
     read_expiry_calendars,
 )
-from tillwise.operators.history import drop_warmup_rows, share_short_block, unpack_with_history
+from tillwise.operators.history import (
+    drop_warmup_rows,
+    roll_and_unpack,
+    share_short_block,
+    unpack_with_history,
+)
 from tillwise.operators.masters import add_product_attributes
 from tillwise.operators.panel import (
     SERIES,
@@ -102,10 +107,11 @@ def demand_features(
     series = add_master_attributes(packed, inputs.products, inputs.stores)
     series = codes.apply(series) if codes else series
     of_series = series.drop(*SERIES).columns
-    if unsorted := any_order and share_short_block(settings.windows):
+    if unsorted := any_order and needed.days > 0 and share_short_block(settings.windows):
         spread = spread_series(series, partitions)
         series = join_expiry_calendars(spread, inputs.batches, wanted, partitions=partitions)
-    with_history = unpack_with_history(series, needed, settings.lags, settings.windows, partitions)
+    unpack = roll_and_unpack if unsorted else unpack_with_history
+    with_history = unpack(series, needed, settings.lags, settings.windows, partitions)
     rows = drop_warmup_rows(with_history, settings.lags).where(F.col("date") >= wanted.first)
     if unsorted:
         rows = _add_promotions_and_calendar(read_expiry_calendars(rows, wanted), inputs, wanted)

@@ -7,12 +7,15 @@ one sort. Series that are still packed need none: their features are read off as
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillwise.functions.calendar import DateSpan
+from tillwise.functions.rolling import rolling_arrays
 from tillwise.operators.panel import SERIES, TARGET, unpack_days
 from tillwise.settings import LAGS, ROLLING_WINDOWS
 
@@ -118,6 +121,39 @@ def unpack_with_history(
     return rolled.drop(*blocks, "_days", "_rows")
 
 
+def roll_and_unpack(
+    series: DataFrame,
+    span: DateSpan,
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = ROLLING_WINDOWS,
+    partitions: int | None = None,
+) -> DataFrame:
+    """The rows of `unpack_with_history`, with each series' statistics worked out in one go.
+
+    It needs at least one day and one window. Spark forgets the partitioning after a Python step,
+    so this suits rows that are not joined or grouped by series again.
+    """
+    windows = list(dict.fromkeys(windows))
+    names = [name for size in windows for name in _rolling_names(size)]
+    value_type = series.schema[TARGET].dataType.elementType["value"].dataType
+    extreme = "bigint" if isinstance(value_type, IntegralType) else "double"
+    kinds = zip(names, ["double", "double", extreme, extreme] * len(windows))
+    days, today = span.days, span.position_of("date")
+
+    @F.arrow_udf(", ".join(f"{name} array<{kind}>" for name, kind in kinds))
+    def roll(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from rolling_arrays(batch, days, windows, names)
+
+    derived = {"_days": F.col(TARGET), "_rolled": roll(F.col(TARGET).cast(f"array<{extreme}>"))}
+    columns = {f"lag_{lag}": F.get("_days", today - lag) for lag in lags}
+    for name, statistic in zip(names, STATISTICS * len(windows)):
+        value = F.get(F.col("_rolled")[name], today)
+        columns[name] = value if statistic == "std" else F.when(today > 0, value)
+    panel = unpack_days(series, span, partitions=partitions, derived=derived)
+    return panel.withColumns(columns).drop(*derived)
+
+
 def next_day_features(
     latest_first: Column, lags: Sequence[int] = LAGS, windows: Sequence[int] = ROLLING_WINDOWS
 ) -> dict[str, Column]:
