@@ -1,6 +1,7 @@
 """Boosting on binned blocks, against plain counting and against MLlib's own trees."""
 
 import re
+import threading
 
 import numpy as np
 import pytest
@@ -186,3 +187,22 @@ def test_training_rows_are_binned_unsorted_by_code_that_the_jvm_compiles(
     assert "Sort" not in after_expansion and "Exchange" not in after_expansion
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8000
+
+
+def test_a_tree_is_handed_to_the_jvm_while_the_next_one_grows(frame, monkeypatch):
+    grow, convert = binned_boosting._grow_tree, binned_boosting._to_mllib
+    handed_over, seen = threading.Event(), []
+
+    def growing(*arguments):
+        seen.append(handed_over.wait(20 if seen else 0))
+        return grow(*arguments)
+
+    def converting(*arguments):
+        handed_over.set()
+        return convert(*arguments)
+
+    monkeypatch.setattr(binned_boosting, "_grow_tree", growing)
+    monkeypatch.setattr(binned_boosting, "_to_mllib", converting)
+    rows = noisy(frame, 300, seed=0)
+    fit(rows, rows, BoostingSettings(max_trees=2, max_depth=1))
+    assert seen == [False, True]

@@ -14,6 +14,7 @@ import logging
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
@@ -108,8 +109,11 @@ def fit_binned_trees(
     held_out = stored("NOT is_train", validation_rows).map(
         lambda run: (single_bundles(bins_of(run)), labels_of(run))
     )
-    with closing(_Residuals(runs.map(bins_of).map(to_bundles), labels, unit, width)) as train:
-        trees, errors, root = [], [], train.root_histogram()
+    with (
+        closing(_Residuals(runs.map(bins_of).map(to_bundles), labels, unit, width)) as train,
+        ThreadPoolExecutor(1) as converter,
+    ):
+        trees, converted, errors, root = [], [], [], train.root_histogram()
         while len(trees) < (
             wanted := min(best_tree_count(errors) + settings.patience, settings.max_trees)
         ):
@@ -119,12 +123,14 @@ def fit_binned_trees(
                 tree, root = _grow_tree(train, root, chance, settings, variance, unit)
                 train.subtract(tree)
                 trees.append(tree)
+                # This takes several calls to the JVM per node, which the cluster need not wait for.
+                converted.append(converter.submit(_to_mllib, spark, tree, edges))
             curve = held_out.map(partial(_error_curve, [(one.splits, one.leaves) for one in trees]))
             baseline, *errors = np.sqrt(curve.reduce(add) / validation_rows).tolist()
             logger.info("%d trees grown, lowest validation RMSE %.4f", len(trees), min(errors))
 
     best = best_tree_count(errors)
-    kept = [_to_mllib(spark, tree, edges) for tree in trees[:best]]
+    kept = [tree.result() for tree in converted[:best]]
     model = BoostedTrees(mean, len(edges), join_trees(spark, kept, 1.0, len(edges)))
     return model, BoostingReport(train_rows, validation_rows, best, baseline, errors)
 
