@@ -206,3 +206,16 @@ def test_a_tree_is_handed_to_the_jvm_while_the_next_one_grows(frame, monkeypatch
     rows = noisy(frame, 300, seed=0)
     fit(rows, rows, BoostingSettings(max_trees=2, max_depth=1))
     assert seen == [False, True]
+
+
+def test_trees_that_move_no_prediction_cost_no_validation_pass(frame, monkeypatch):
+    rows = examples(frame, [[n] for n in range(60)], [3.0] * 60)
+    read, error_curve = rows.sparkSession.sparkContext.accumulator(0), binned_boosting._error_curve
+
+    def counting(trees, block):
+        read.add(len(block[1]))
+        return error_curve(trees, block)
+
+    monkeypatch.setattr(binned_boosting, "_error_curve", counting)
+    _, report = fit(rows, rows.withColumn("label", F.lit(5.0)), BoostingSettings())
+    assert report.validation_curve == [2.0] * 51 and read.value == 60

@@ -92,8 +92,8 @@ def fit_binned_trees(
         raise ValueError(f"There are no rows to {'validate' if True in sizes else 'train'} on.")
     (train_rows, mean), (validation_rows, _) = sizes[True], sizes[False]
 
-    def stored(condition: str, rows: int) -> RDD:
-        own = blocks.where(condition).select("rows", "labels", "bins").rdd
+    def stored(condition: str, rows: int, columns: Sequence[str] = ("labels", "bins")) -> RDD:
+        own = blocks.where(condition).select("rows", *columns).rdd
         return own.coalesce(whole_waves(spark, rows, _TASK_ROWS)).mapPartitions(_runs_of_blocks)
 
     width = max(2, 1 + max(map(len, edges)))
@@ -102,8 +102,8 @@ def fit_binned_trees(
     def labels_of(run: list[Row]) -> np.ndarray:
         return _unpack("labels", np.dtype(float), 1, run)[0] - mean
 
-    runs = stored("is_train", train_rows)
-    variance = runs.map(lambda run: _squared_error(labels_of(run))).sum() / train_rows
+    runs, label_runs = stored("is_train", train_rows), stored("is_train", train_rows, ["labels"])
+    variance = label_runs.map(lambda run: _squared_error(labels_of(run))).sum() / train_rows
     unit = math.ldexp(_RESOLUTION, math.frexp(math.sqrt(variance))[1])
     labels = runs.map(lambda run: _narrow(np.round(labels_of(run) / unit)))
     held_out = stored("NOT is_train", validation_rows).map(
@@ -125,6 +125,9 @@ def fit_binned_trees(
                 trees.append(tree)
                 # This takes several calls to the JVM per node, which the cluster need not wait for.
                 converted.append(converter.submit(_to_mllib, spark, tree, edges))
+            if errors and not any(any(one.leaves.values()) for one in trees[len(errors) :]):
+                errors += errors[-1:] * (len(trees) - len(errors))
+                continue
             curve = held_out.map(partial(_error_curve, [(one.splits, one.leaves) for one in trees]))
             baseline, *errors = np.sqrt(curve.reduce(add) / validation_rows).tolist()
             logger.info("%d trees grown, lowest validation RMSE %.4f", len(trees), min(errors))
