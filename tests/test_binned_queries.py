@@ -151,3 +151,10 @@ def test_the_evaluation_looks_categories_up_once_per_series(study):
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"\w+Join", plan.partition("Generate posexplode")[0])) == 2
     assert rows_of(scored, *study.residuals.columns) == rows_of(study.residuals)
+
+
+def test_the_metrics_store_no_forecast_snapshots(spark, awkward_dir, study, tmp_path, monkeypatch):
+    study.model.save(str(tmp_path))
+    monkeypatch.delattr(demand_study, "stage_as_parquet")
+    metrics = forecasting.demand_model_metrics(spark, awkward_dir, str(tmp_path), SETTINGS)
+    assert metrics.first().asDict() == pytest.approx(study.metrics().first().asDict())

@@ -28,29 +28,60 @@ from tillwise.workspace import checkpoint, local_frame, side_by_side, stage_as_p
 DEMAND_JOB = "demand_forecast"
 
 
+@dataclass(frozen=True)
+class RecentFeatures:
+    """The features from the last day before the test period on, built when first asked for."""
+
+    inputs: DemandInputs
+    settings: DemandSettings
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """All those days, each with its ``period``: ``cutoff``, ``between`` or ``last``."""
+        test_days = self.settings.test_days
+        recent = demand_features(self.inputs, self.settings, last_days=test_days + 1)
+        age = F.datediff(F.lit(self.inputs.span.last), "date")
+        period = F.when(age == 0, "last").when(age < test_days, "between")
+        return recent.withColumn("period", period.otherwise("cutoff"))
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        """The first and the last of the days, stored by ``period``."""
+        ends = self.rows.where(F.col("period") != "between")
+        return stage_as_parquet(ends, "demand-features", partition_by="period")
+
+
 @dataclass(frozen=True)
 class DemandStudy:
-    """A model, and the features from the last day before the test period on.
+    """A model, and the ``recent`` features that its forecasts start from.
 
-    Only the first and the last of those days are stored, as ``snapshots`` that are partitioned by
-    ``period``. The days between are built as they are scored. There is a ``report`` only if the
-    study trained the model itself.
+    There is a ``report`` only if the study trained the model itself.
     """
 
     inputs: DemandInputs
     settings: DemandSettings
-    features: DataFrame
-    snapshots: DataFrame
+    recent: RecentFeatures
     model: DemandModel
     report: BoostingReport | None = None
 
     @classmethod
-    def fit(cls, tables: RetailTables, settings: DemandSettings = DemandSettings()) -> DemandStudy:
-        """Build the features and train. Raises `NotEnoughHistory` if no training row is left."""
+    def fit(
+        cls,
+        tables: RetailTables,
+        settings: DemandSettings = DemandSettings(),
+        will_forecast: bool = True,
+    ) -> DemandStudy:
+        """Build the features and train. Raises `NotEnoughHistory` if no training row is left.
+
+        With ``will_forecast``, the snapshots are stored during training instead of on first use.
+        """
         inputs = DemandInputs.from_tables(tables)
-        steps = (partial(step, inputs, settings) for step in (DemandModel.fit, _recent_features))
-        (model, report), (features, snapshots) = side_by_side(tables.spark, steps)
-        return cls(inputs, settings, features, snapshots, model, report)
+        recent = RecentFeatures(inputs, settings)
+        steps = [partial(DemandModel.fit, inputs, settings)]
+        if will_forecast:
+            steps.append(lambda: recent.snapshots)
+        model, report = side_by_side(tables.spark, steps)[0]
+        return cls(inputs, settings, recent, model, report)
 
     @classmethod
     def of_saved_model(
@@ -59,7 +90,7 @@ class DemandStudy:
         """Build the features by a saved model's own lags and windows. Fits nothing."""
         model, inputs = DemandModel.load(tables.spark, model_dir), DemandInputs.from_tables(tables)
         settings = replace(settings, lags=model.lags, windows=model.windows)
-        return cls(inputs, settings, *_recent_features(inputs, settings), model)
+        return cls(inputs, settings, RecentFeatures(inputs, settings), model)
 
     @property
     def cutoff(self) -> dt.date:
@@ -68,7 +99,7 @@ class DemandStudy:
 
     def rows_of(self, *periods: str) -> DataFrame:
         """The features of the ``cutoff`` day, the days ``between``, or the ``last`` day."""
-        rows = self.features if "between" in periods else self.snapshots
+        rows = self.recent.rows if "between" in periods else self.recent.snapshots
         return rows.where(F.col("period").isin(*periods)).drop("period")
 
     def training_summary(self) -> DataFrame:
@@ -78,7 +109,7 @@ class DemandStudy:
         """The validation error after each tree grown; ``kept`` is 1 for the trees in the model."""
         curve = enumerate(self.report.validation_curve, start=1)
         return local_frame(
-            self.features.sparkSession,
+            self.inputs.sales.sparkSession,
             [(trees, rmse, int(trees <= self.report.trees)) for trees, rmse in curve],
             "trees int, validation_rmse double, kept int",
         )
@@ -94,7 +125,8 @@ class DemandStudy:
         """The mean demand of the rows between the warm-up and the test period."""
         days = fitting_days(self.inputs.span, self.settings)
         sales = product_sales(self.inputs.sales).where(days.contains("date"))
-        return sales.agg(total("qty")).first()[0] / max(self.rows_of("last").count() * days.days, 1)
+        pairs = self.residuals.where(F.col("date") == self.inputs.span.last).count()
+        return sales.agg(total("qty")).first()[0] / max(pairs * days.days, 1)
 
     def metrics(self) -> DataFrame:
         """The test errors; ``baseline_rmse`` is that of always predicting the earlier mean."""
@@ -201,13 +233,3 @@ def publish_saved_model_forecast(
     forecast = forecasts.flag_high_demand(scored.select(*FORECAST_KEY, "features", PREDICTION))
     outputs.publish(DEMAND_JOB, forecast.drop("features"))
     return forecast
-
-
-def _recent_features(inputs: DemandInputs, settings: DemandSettings) -> tuple[DataFrame, DataFrame]:
-    """The features from the cutoff on with their ``period``, and the two days that are stored."""
-    recent = demand_features(inputs, settings, last_days=settings.test_days + 1)
-    age = F.datediff(F.lit(inputs.span.last), "date")
-    period = F.when(age == 0, "last").when(age < settings.test_days, "between")
-    marked = recent.withColumn("period", period.otherwise("cutoff"))
-    snapshots = marked.where(F.col("period") != "between")
-    return marked, stage_as_parquet(snapshots, "demand-features", partition_by="period")

@@ -95,7 +95,7 @@ def demand_test_residuals(
     settings: DemandSettings = DemandSettings(),
 ) -> DataFrame:
     """Actual demand, prediction and their difference for each row of the held-out 60 days."""
-    return _study(spark, data_dir, model_dir, settings).residuals
+    return _study(spark, data_dir, model_dir, settings, will_forecast=False).residuals
 
 
 def demand_model_metrics(
@@ -105,7 +105,7 @@ def demand_model_metrics(
     settings: DemandSettings = DemandSettings(),
 ) -> DataFrame:
     """RMSE, MAE, MAPE, WMAPE and R² of the demand model on the held-out 60 days."""
-    return _study(spark, data_dir, model_dir, settings).metrics()
+    return _study(spark, data_dir, model_dir, settings, will_forecast=False).metrics()
 
 
 def demand_feature_importance(
@@ -128,7 +128,7 @@ def demand_residual_histogram(
     settings: DemandSettings = DemandSettings(),
 ) -> DataFrame:
     """The demand model's test errors in 60 bins."""
-    return _study(spark, data_dir, model_dir, settings).residual_histogram()
+    return _study(spark, data_dir, model_dir, settings, will_forecast=False).residual_histogram()
 
 
 def top_product_trends(
@@ -138,7 +138,7 @@ def top_product_trends(
     settings: DemandSettings = DemandSettings(),
 ) -> DataFrame:
     """Actual against predicted daily demand for the five best sellers of the test period."""
-    return _study(spark, data_dir, model_dir, settings).top_product_trends()
+    return _study(spark, data_dir, model_dir, settings, will_forecast=False).top_product_trends()
 
 
 def demand_forecast_planned_promotions(
@@ -206,12 +206,16 @@ def approx_high_demand_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _study(
-    spark: SparkSession, data_dir: str, model_dir: str | None, settings: DemandSettings
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None,
+    settings: DemandSettings,
+    will_forecast: bool = True,
 ) -> DemandStudy:
     tables = RetailTables(spark, data_dir)
     if model_dir:
         return DemandStudy.of_saved_model(tables, model_dir, settings)
-    return DemandStudy.fit(tables, settings)
+    return DemandStudy.fit(tables, settings, will_forecast)
 
 
 def _train_on_older_sales(
