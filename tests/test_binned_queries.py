@@ -158,3 +158,11 @@ def test_the_metrics_store_no_forecast_snapshots(spark, awkward_dir, study, tmp_
     monkeypatch.delattr(demand_study, "stage_as_parquet")
     metrics = forecasting.demand_model_metrics(spark, awkward_dir, str(tmp_path), SETTINGS)
     assert metrics.first().asDict() == pytest.approx(study.metrics().first().asDict())
+
+
+@pytest.mark.parametrize("kind, joins", [("forecast", 0), ("planned_forecast", 2)])
+def test_forecasts_look_categories_up_once_per_series(study, monkeypatch, kind, joins):
+    monkeypatch.setattr(forecasts, "flag_high_demand", lambda rows: rows)
+    plan = getattr(study, kind)()._jdf.queryExecution().executedPlan().toString()
+    after_repeating, _ = plan.split("Generate explode", 1)
+    assert len(re.findall(r"\w+Join", after_repeating)) == joins

@@ -144,19 +144,18 @@ class DemandStudy:
 
     def forecast(self) -> DataFrame:
         """The horizon after the last sale, predicted from the last day's features."""
-        snapshot = self.rows_of("last")
-        return forecasts.flagged_forecast(self.model.predict, snapshot, self.settings.horizon_days)
+        predict, snapshot = self.model.predict_coded, self._coded_snapshot()
+        return forecasts.flagged_forecast(predict, snapshot, self.settings.horizon_days)
 
     def planned_forecast(self) -> DataFrame:
         """Like `forecast`, with each future day's own calendar, promotions and expiry dates."""
         shown = ["is_on_promo", "promo_discount", "days_until_nearest_expiry"]
-        predictions = forecasts.forecast(self.model.predict, self._planned_rows())
+        predictions = forecasts.forecast(self.model.predict_coded, self._planned_rows())
         return forecasts.flag_high_demand(predictions.select(*FORECAST_KEY, *shown, PREDICTION))
 
     def recursive_forecast(self) -> DataFrame:
         """Like `planned_forecast`, with lags and rolling figures fed by earlier predictions."""
-        coded = self.model.codes.apply(self._planned_rows())
-        predict = self.model.predict_coded
+        predict, coded = self.model.predict_coded, self._planned_rows()
         fixed = [*PRODUCT_ATTRIBUTES, *STORE_ATTRIBUTES, *self.model.codes.code_columns]
         return forecasts.recursive_forecast(predict, coded, self.inputs, self.settings, fixed)
 
@@ -168,8 +167,12 @@ class DemandStudy:
         past_forecast = forecasts.forecast(self.model.predict, rows)
         return forecast_errors.against_actuals(past_forecast, actuals)
 
+    def _coded_snapshot(self) -> DataFrame:
+        """Categories are looked up before a series is repeated for the days to come."""
+        return self.model.codes.apply(self.rows_of("last"))
+
     def _planned_rows(self) -> DataFrame:
-        snapshot = self.rows_of("last")
+        snapshot = self._coded_snapshot()
         return forecasts.planned_rows(snapshot, self.inputs, self.settings.horizon_days)
 
 
