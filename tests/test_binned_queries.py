@@ -166,3 +166,16 @@ def test_forecasts_look_categories_up_once_per_series(study, monkeypatch, kind,
     plan = getattr(study, kind)()._jdf.queryExecution().executedPlan().toString()
     after_repeating, _ = plan.split("Generate explode", 1)
     assert len(re.findall(r"\w+Join", after_repeating)) == joins
+
+
+def test_the_saved_model_looks_categories_up_once_per_series(finite, monkeypatch):
+    plans, checkpoint = [], forecasts.checkpoint
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(forecasts, "checkpoint", recording)
+    finite(forecasting.saved_demand_model_forecast_job, "predicted_qty", model_age_days=10)
+    after_repeating, _ = plans[-1].split("Generate explode", 1)
+    assert "Join" not in after_repeating

@@ -230,7 +230,7 @@ def publish_saved_model_forecast(
     """
     model = DemandModel.load(tables.spark, outputs.latest_model_folder(DEMAND_JOB))
     snapshot = model.latest_features(DemandInputs.from_tables(tables))
-    rows = model.codes.apply(carry_forward(snapshot, horizon_days))
+    rows = carry_forward(model.codes.apply(snapshot), horizon_days)
     shown = rows.withColumn("features", model.codes.feature_array(model.feature_names))
     scored = forecasts.forecast(model.predict_coded, shown)
     forecast = forecasts.flag_high_demand(scored.select(*FORECAST_KEY, "features", PREDICTION))
